@@ -1,0 +1,254 @@
+"""The layers of the price networks, as the array arithmetic that one task does on one batch.
+
+Spark ML has no neural regressor. A layer here holds only its sizes. Called with its weights and
+its input, it returns its output and a function that turns the output's gradient into the gradients
+of the input and the weights.
+"""
+
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+from forecourt.functions.pixels import windows
+
+
+class Batch(NamedTuple):
+    """Some rows' input columns. ``random`` is given while training and None while scoring."""
+
+    columns: dict[str, np.ndarray]
+    random: np.random.Generator | None = None
+
+
+class RowSums(NamedTuple):
+    """Values for a few rows of a matrix, such as the gradient of those that a batch looked up."""
+
+    rows: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def summed(rows: np.ndarray, values: np.ndarray) -> "RowSums":
+        """Add up the values that belong to the same row."""
+        order = np.argsort(rows, kind="stable")
+        distinct, starts = np.unique(rows[order], return_index=True)
+        return RowSums(distinct, np.add.reduceat(values[order], starts))
+
+
+@dataclass(frozen=True)
+class Layer:
+    """A layer that has no weights and keeps its input's width, unless a subclass says otherwise."""
+
+    def initial(self, width: int, random: np.random.Generator) -> tuple[dict, int]:
+        """Starting weights for inputs of a given width, and the width of the output."""
+        return {}, width
+
+
+@dataclass(frozen=True)
+class Dense(Layer):
+    """A fully connected layer, rectified unless ``linear``."""
+
+    units: int
+    linear: bool = False
+
+    def initial(self, width, random):
+        deviation = np.sqrt((0.01 if self.linear else 2) / width)
+        kernel = random.normal(0, deviation, (width, self.units))
+        return {"kernel": kernel, "bias": np.zeros(self.units)}, self.units
+
+    def __call__(self, weights, x, batch, added=0):
+        sums = x @ weights["kernel"] + (weights["bias"] + added)
+
+        def backward(gradient):
+            gradient = gradient if self.linear else gradient * (sums > 0)
+            own = {"kernel": x.T @ gradient, "bias": gradient.sum(axis=0)}
+            return gradient @ weights["kernel"].T, own
+
+        return (sums if self.linear else np.maximum(sums, 0)), backward
+
+
+@dataclass(frozen=True)
+class SlotDense(Layer):
+    """A rectified dense layer that also reads the one-hot indicators, given as ``hot_slots``.
+
+    Slots beyond ``slots`` share weights with earlier ones, which bounds the model's size.
+    """
+
+    units: int
+    slots: int
+
+    def initial(self, width, random):
+        dense, _ = Dense(self.units).initial(width, random)
+        return dense | {"table": np.zeros((self.slots, self.units))}, self.units
+
+    def __call__(self, weights, x, batch):
+        hot = batch.columns["hot_slots"]
+        used, slots = hot >= 0, hot % self.slots
+        added = np.einsum("rsu,rs->ru", weights["table"][slots], used.astype(x.dtype))
+        y, dense_backward = Dense(self.units)(weights, x, batch, added)
+
+        def backward(gradient):
+            below, own = dense_backward(gradient)
+            per_use = (gradient * (y > 0))[np.nonzero(used)[0]]
+            return below, own | {"table": RowSums.summed(slots[used], per_use)}
+
+        return y, backward
+
+
+@dataclass(frozen=True)
+class BatchNorm(Layer):
+    """Batch normalization (Ioffe and Szegedy, 2015). Training updates its running moments."""
+
+    momentum: float = 0.9
+
+    def initial(self, width, random):
+        zeros, ones = np.zeros(width), np.ones(width)
+        return {"scale": ones, "shift": zeros, "mean": zeros, "variance": ones}, width
+
+    def __call__(self, weights, x, batch):
+        mean, variance = weights["mean"], weights["variance"]
+        if batch.random:
+            mean, variance = x.mean(axis=0), x.var(axis=0)
+            weights["mean"] += (1 - self.momentum) * (mean - weights["mean"])
+            weights["variance"] += (1 - self.momentum) * (variance - weights["variance"])
+        deviation = np.sqrt(variance + 1e-3)
+        scores = (x - mean) / deviation
+
+        def backward(gradient):
+            own = {"scale": (gradient * scores).sum(axis=0), "shift": gradient.sum(axis=0)}
+            centred = gradient - (own["shift"] + scores * own["scale"]) / len(x)
+            return centred * (weights["scale"] / deviation), own
+
+        return scores * weights["scale"] + weights["shift"], backward
+
+
+@dataclass(frozen=True)
+class Dropout(Layer):
+    """Silences a random ``share`` of its inputs while training."""
+
+    share: float
+
+    def __call__(self, weights, x, batch):
+        if not batch.random:
+            return x, None
+        kept = (batch.random.random(x.shape, np.float32) >= self.share) / x.dtype.type(1 - self.share)
+        return x * kept, lambda gradient: (gradient * kept, {})
+
+
+@dataclass(frozen=True)
+class Embedding(Layer):
+    """A vector per word of the padded ``ids``, by position and then by row. Padding is skipped."""
+
+    units: int
+    words: int
+
+    def initial(self, width, random):
+        return {"table": random.normal(0, 0.02, (self.words + 1, self.units))}, self.units
+
+    def __call__(self, weights, x, batch):
+        ids = x.T[x.T > 0]
+        return weights["table"][ids], lambda gradient: (None, {"table": RowSums.summed(ids, gradient)})
+
+
+@dataclass(frozen=True)
+class Lstm(Layer):
+    """Long short-term memory (Hochreiter and Schmidhuber, 1997) over an embedding's words."""
+
+    units: int
+
+    def initial(self, width, random):
+        kernel = random.normal(0, np.sqrt(1 / width), (width, 4 * self.units))
+        recurrent = random.normal(0, np.sqrt(0.1 / self.units), (self.units, 4 * self.units))
+        # Units start out remembering for different spans, up to a whole description.
+        forget = np.log(np.geomspace(2, 256, self.units))
+        bias = np.concatenate([forget, np.zeros(3 * self.units)])
+        return {"kernel": kernel, "recurrent": recurrent, "bias": bias}, self.units
+
+    def __call__(self, weights, x, batch):
+        ids = batch.columns["ids"]
+        rows = np.nonzero(ids.T)[1]
+        ends = np.cumsum(np.count_nonzero(ids, axis=0))
+        steps = [slice(*span) for span in pairwise([0, *ends]) if span[0] < span[1]]
+        state, memory = np.zeros((2, len(ids), self.units), x.dtype)
+        state_before, memory_before, squashed = np.empty((3, len(x), self.units), x.dtype)
+        gates = x @ weights["kernel"] + weights["bias"]
+        forget, admit, emit, fresh = np.split(gates, 4, axis=1)
+        # One tanh serves all gates, since the logistic function is (1 + tanh(x / 2)) / 2.
+        half = np.repeat([0.5, 0.5, 0.5, 1], self.units).astype(x.dtype)
+        for step in steps:
+            own = rows[step]
+            state_before[step], memory_before[step] = state[own], memory[own]
+            sums = gates[step] + state_before[step] @ weights["recurrent"]
+            gates[step] = np.tanh(sums * half) * half + (1 - half)
+            memory[own] = kept = forget[step] * memory_before[step] + admit[step] * fresh[step]
+            squashed[step] = np.tanh(kept)
+            state[own] = emit[step] * squashed[step]
+
+        def backward(gradient):
+            slopes = np.hstack([memory_before, fresh, squashed, admit])
+            slopes *= half**2 - (gates - (1 - half)) ** 2
+            through_memory = emit * (1 - squashed**2)
+            of_state, of_memory = np.zeros((2, *state.shape), x.dtype)
+            for step in reversed(steps):
+                own = rows[step]
+                outer = gradient[step] + of_state[own]
+                inner = of_memory[own] + outer * through_memory[step]
+                slopes[step] *= np.concatenate([inner, inner, outer, inner], axis=1)
+                of_state[own], of_memory[own] = slopes[step] @ weights["recurrent"].T, inner * forget[step]
+            own = {"kernel": x.T @ slopes, "recurrent": state_before.T @ slopes, "bias": slopes.sum(axis=0)}
+            return slopes @ weights["kernel"].T, own
+
+        return emit * squashed, backward
+
+
+@dataclass(frozen=True)
+class WordPooling(Layer):
+    """Each row's sum over its words, divided by the root of their number; zeros if it has none."""
+
+    def __call__(self, weights, x, batch):
+        ids = batch.columns["ids"]
+        rows = np.nonzero(ids.T)[1]
+        shares = (np.count_nonzero(ids, axis=1)[rows, None] ** -0.5).astype(x.dtype)
+        y = np.zeros((len(ids), x.shape[1]), x.dtype)
+        having_words, sums = RowSums.summed(rows, x * shares)
+        y[having_words] = sums
+        return y, lambda gradient: (gradient[rows] * shares, {})
+
+
+@dataclass(frozen=True)
+class Convolution(Layer):
+    """Rectified 3 by 3 filters at every ``stride``-th position that lies wholly in the picture."""
+
+    units: int
+    stride: int = 1
+
+    def initial(self, width, random):
+        return Dense(self.units).initial(9 * width, random)
+
+    def __call__(self, weights, x, batch):
+        patches = windows(x, self.stride)
+        y, dense_backward = Dense(self.units)(weights, patches.reshape(-1, patches.shape[-1]), batch)
+
+        def backward(gradient):
+            of_patches, own = dense_backward(gradient.reshape(y.shape))
+            of_patches, below = of_patches.reshape(*patches.shape[:3], 3, 3, -1), np.zeros_like(x)
+            for row, column in np.ndindex(3, 3):
+                covered = below[:, row :: self.stride, column :: self.stride]
+                covered[:, : patches.shape[1], : patches.shape[2]] += of_patches[..., row, column, :]
+            return below, own
+
+        return y.reshape(*patches.shape[:3], -1), backward
+
+
+@dataclass(frozen=True)
+class GlobalAverage(Layer):
+    """Each channel's mean over the whole picture."""
+
+    def __call__(self, weights, x, batch):
+        def backward(gradient):
+            return np.broadcast_to(gradient[:, None, None] / (x.shape[1] * x.shape[2]), x.shape), {}
+
+        return x.mean(axis=(1, 2)), backward
+
+
+LAYERS = {layer.__name__: layer for layer in Layer.__subclasses__()}

@@ -1,0 +1,180 @@
+"""Fitting a network in stages, with early stopping, rate cuts and resumption after a stop."""
+
+import json
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import asdict, dataclass, field
+from functools import cache
+from typing import NamedTuple
+
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.functions.draws import SEED
+from forecourt.models.network import Network, NetworkModel, Weights
+from forecourt.models.shards import Optimizer, Shards, State, Sweep
+from forecourt.sources.storage import claim, is_done, mark_done, read_bytes, write_bytes
+from forecourt.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Stage:
+    """A run of epochs that starts at one learning rate.
+
+    An epoch gains if its hold-out MAPE is the stage's lowest so far. ``patience`` epochs without a
+    gain end the stage. ``cut_after`` epochs without a gain or a cut multiply the rate by ``cut_to``,
+    down to a thousandth of the first. ``frozen`` fixes the first layers of the named branches.
+    """
+
+    rate: float = 0.01
+    max_epochs: int = 500
+    patience: int = 85
+    cut_after: int = 25
+    cut_to: float = 0.5
+    frozen: Mapping[str, int] = field(default_factory=dict)
+
+
+class Epoch(NamedTuple):
+    """An epoch's learning rate, and the training and hold-out MAPE after it."""
+
+    epoch: int
+    rate: float
+    mape: float
+    val_mape: float | None
+
+    @property
+    def error(self) -> float:
+        """What the epoch is judged by: the training MAPE stands in if nothing is held out."""
+        return self.mape if self.val_mape is None else self.val_mape
+
+
+class StageHistory(NamedTuple):
+    """What happened in one stage."""
+
+    stage: int
+    start_val_mape: float | None
+    epochs: Sequence[Epoch]
+
+    @property
+    def best(self) -> Epoch:
+        """The first epoch with the lowest error."""
+        return min(self.epochs, key=lambda epoch: epoch.error)
+
+
+def run_stage(
+    stage: Stage,
+    state: State,
+    sweep: Callable[[State, float | None, int], Sweep],
+    on_gain: Callable[[State], None],
+) -> tuple[float | None, list[Epoch]]:
+    """Train until the stage ends; return the hold-out MAPE before it and its epochs.
+
+    The pass that measures an epoch also trains the next, which halves the number of passes. Only
+    when that measurement cuts the rate is the next epoch trained over again.
+    """
+    rate, epochs, lowest, last_gain, last_change = stage.rate, [], float("inf"), 0, 0
+    outcome = sweep(state, rate, 1)
+    start_val_mape = outcome.val_mape
+    for number in range(1, stage.max_epochs + 1):
+        state, is_last = outcome.state, number == stage.max_epochs
+        outcome = sweep(state, None if is_last else rate, number + 1)
+        epochs.append(Epoch(number, rate, outcome.mape, outcome.val_mape))
+        log.info("%s", epochs[-1])
+        if epochs[-1].error < lowest:
+            lowest, last_gain, last_change = epochs[-1].error, number, number
+            on_gain(state)
+        elif is_last or number - last_gain >= stage.patience:
+            break
+        elif number - last_change >= stage.cut_after:
+            rate, last_change = max(rate * stage.cut_to, stage.rate / 1000), number
+            outcome = sweep(state, rate, number + 1)
+    return start_val_mape, epochs
+
+
+class TrainedNetwork(NetworkModel):
+    """The best weights of all stages, with the history of each."""
+
+    def __init__(self, model: NetworkModel, histories: Sequence[StageHistory]):
+        super().__init__(model.network, model.weights)
+        self.histories = histories
+
+    def epochs(self, spark: SparkSession) -> DataFrame:
+        """One row per stage and epoch; ``is_best`` marks each stage's best."""
+        return small_table(
+            spark,
+            [(one.stage, *epoch, epoch == one.best) for one in self.histories for epoch in one.epochs],
+            "stage int, epoch int, rate double, mape double, val_mape double, is_best boolean",
+        )
+
+    def stages(self, spark: SparkSession) -> DataFrame:
+        """One row per stage: how it began, how long it ran and its best result."""
+        return small_table(
+            spark,
+            [
+                (one.stage, one.epochs[0].rate, len(one.epochs), one.best.epoch, one.start_val_mape, one.best.val_mape)
+                for one in self.histories
+            ],
+            "stage int, start_rate double, n_epochs int, best_epoch int,"
+            " start_val_mape double, best_val_mape double",
+        )
+
+
+class NetworkRegressor(Estimator):
+    """Fits a network to minimize MAPE, on examples with ``split``, ``price`` and ``copies``.
+
+    Each stage saves its best weights in ``folder/stage_<n>`` and the next starts from that file.
+    Stages that an earlier run finished there are not fitted again. ``initial`` gives starting
+    values for any of the weights, such as those of a saved or pretrained model.
+    """
+
+    def __init__(
+        self,
+        network: Network,
+        folder: str,
+        stages: Sequence[Stage] = (Stage(),),
+        optimizer: Optimizer = Optimizer(),
+        seed: int = SEED,
+        initial: Weights | None = None,
+    ):
+        super().__init__()
+        self.network, self.folder, self.stages = network, folder, stages
+        self.optimizer, self.seed, self.initial = optimizer, seed, initial or {}
+
+    def _fit(self, dataset: DataFrame) -> TrainedNetwork:
+        spark, histories = dataset.sparkSession, []
+        with ExitStack() as cleanup:
+
+            @cache
+            def shards() -> Shards:
+                return cleanup.enter_context(closing(Shards(dataset, self.network, self.optimizer, self.seed)))
+
+            for number, stage in enumerate(self.stages, start=1):
+                folder = self._folder(number)
+                settings = {"stage": asdict(stage), "optimizer": asdict(self.optimizer)}
+                claim(spark, folder, settings | {"layers": self.network.to_json(), "seed": self.seed})
+                if not is_done(spark, folder):
+                    outcome = self._fit_stage(spark, shards(), stage, number)
+                    write_bytes(spark, f"{folder}/history.json", json.dumps(outcome).encode())
+                    mark_done(spark, folder)
+                start, epochs = json.loads(read_bytes(spark, f"{folder}/history.json"))
+                histories.append(StageHistory(number, start, [Epoch(*epoch) for epoch in epochs]))
+        best = min(histories, key=lambda history: history.best.error)
+        return TrainedNetwork(NetworkModel.load(spark, self._folder(best.stage)), histories)
+
+    def _fit_stage(self, spark: SparkSession, shards: Shards, stage: Stage, number: int):
+        if number == 1:
+            weights = shards.initial_weights() | self.initial
+        else:
+            weights = NetworkModel.load(spark, self._folder(number - 1)).weights
+        return run_stage(
+            stage,
+            State.starting_from(weights),
+            lambda state, rate, epoch: shards.sweep(state, rate, (number, epoch), stage.frozen),
+            lambda state: NetworkModel(self.network, state.weights).save(spark, self._folder(number)),
+        )
+
+    def _folder(self, number: int) -> str:
+        return f"{self.folder}/stage_{number}"

@@ -1,0 +1,177 @@
+"""One training run: its inputs, its folder, and the models fitted in it.
+
+The folder holds the training sets, the encodings, and one subfolder per model. Whatever an earlier
+run with the same settings finished there is loaded instead of being made again.
+"""
+
+import logging
+from dataclasses import asdict
+from functools import cached_property
+
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions.numbers import round_price
+from forecourt.models import designs
+from forecourt.models.baseline import MedianBaseline, MedianBaselineModel
+from forecourt.models.designs import Effort
+from forecourt.models.network import Network
+from forecourt.models.shards import Optimizer
+from forecourt.models.training import NetworkRegressor, Stage, TrainedNetwork
+from forecourt.models.trees import BoostedTrees, BoostedTreesModel
+from forecourt.operators import examples, prices
+from forecourt.operators.augmentation import augment, only_steps
+from forecourt.operators.corpus import descriptions, tokenized
+from forecourt.operators.pictures import stored_filters
+from forecourt.operators.splits import HOLDOUT, SCORE, TRAIN, with_holdout
+from forecourt.operators.text_vectors import TextVectorizer
+from forecourt.operators.training_sets import EXAMPLE_KEY, TrainingSets
+from forecourt.operators.vocabulary import SequenceEncoder
+from forecourt.session import run_together
+from forecourt.sources.photos import read_pictures
+from forecourt.sources.price_files import write_price_files
+from forecourt.sources.storage import claim, is_done, mark_done, materialize, output_folder, save_table
+from forecourt.sources.tables import read_listings, read_table
+
+log = logging.getLogger(__name__)
+
+# Light and colour say something about a car's state, so fine-tuning leaves them as they are.
+FINETUNING_RECIPE = only_steps("flip", "rotate")
+
+# A fitted model, and the examples in the form in which it reads them.
+Fitted = tuple[Model, DataFrame]
+
+
+class Workshop:
+    """Builds each model's examples on demand and fits the model on them."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, effort: Effort, seed: int
+    ):
+        self.spark, self.data_dir, self.effort, self.seed = spark, data_dir, effort, seed
+        self.folder = folder = output_folder(spark, output_dir, "training_run")
+        self.listings = read_listings(spark, data_dir)
+        claim(spark, folder, {"data_dir": str(data_dir), "effort": asdict(effort), "seed": seed})
+        if effort != designs.FULL:
+            log.warning("This run fits reduced models: %s", effort)
+        if TrainingSets.exist(spark, folder):
+            self.sets = TrainingSets.load(spark, folder)
+        else:
+            self.sets = TrainingSets.build(*self.listings, folder, seed)
+        self._slots = self.sets.encoding.layout.count()
+
+    @cached_property
+    def attribute_examples(self) -> DataFrame:
+        """Each listing's encoded attributes."""
+        return materialize(self.sets.examples())
+
+    @cached_property
+    def text_examples(self) -> DataFrame:
+        """The same with the description's ``vector``, whose representation is saved."""
+        described = examples.with_words(self.sets.examples(), *self.listings)
+        vectors = TextVectorizer().fit(described.where(F.col("split") == TRAIN)).save(self.folder)
+        return vectors.transform(described).drop("words")
+
+    def baseline(self) -> DataFrame:
+        """The price guide's ``prediction`` for each held-out listing. It is fitted on raw rows."""
+        listings, folder = with_holdout(self.listings[0], seed=self.seed), f"{self.folder}/baseline/model"
+        if not is_done(self.spark, folder):
+            MedianBaseline().fit(listings.where(F.col("split") == TRAIN)).save(folder)
+            mark_done(self.spark, folder)
+        scored = MedianBaselineModel.load(self.spark, folder).transform(listings.where(F.col("split") == HOLDOUT))
+        return scored.select(*EXAMPLE_KEY, "price", "prediction").distinct()
+
+    def trees(self) -> Fitted:
+        """Boosted trees on the attributes."""
+        folder = f"{self.folder}/trees/model"
+        if is_done(self.spark, folder):
+            return BoostedTreesModel.load(self.spark, folder), self.attribute_examples
+        model = BoostedTrees(self.effort.trees, self.seed).fit(self.attribute_examples)
+        model.save(self.spark, folder)
+        mark_done(self.spark, folder)
+        return model, self.attribute_examples
+
+    def dense(self) -> Fitted:
+        """A dense network on the attributes."""
+        network = designs.dense_network(self._slots, self.effort)
+        rows, stages = self.attribute_examples, designs.DENSE_STAGES
+        return self._fit("dense", network, rows, stages, designs.DENSE_OPTIMIZER)
+
+    def text(self) -> Fitted:
+        """A network on attributes and descriptions."""
+        network = designs.text_network(self._slots, self.effort)
+        return self._fit("text", network, self.text_examples, designs.TEXT_STAGES)
+
+    def multimodal(self) -> Fitted:
+        """A network on attributes, descriptions and photos, also for listings without a photo."""
+        pictures = read_pictures(self.spark, self.data_dir)
+        rows = examples.with_photo_vectors(self.text_examples, pictures)
+        network = designs.multimodal_network(self._slots, self.effort)
+        return self._fit("multimodal", network, rows, designs.MULTIMODAL_STAGES)
+
+    def word_order(self) -> Fitted:
+        """A network that reads each description word by word, beside the attributes."""
+        sequences = SequenceEncoder().fit(tokenized(descriptions(*self.listings))).save(self.folder)
+        described = examples.with_words(self.sets.examples(), *self.listings)
+        rows = materialize(sequences.transform(described).drop("words"))
+        network = designs.word_order_network(self._slots, sequences.vocabulary.count(), self.effort)
+        return self._fit("word_order", network, rows, designs.TEXT_STAGES[:1])
+
+    def finetuned(self) -> Fitted:
+        """A network that reads the pixels through the stored photo model, which it goes on training."""
+        _, kernel, bias = stored_filters(read_table(self.spark, self.data_dir, "model_weights"))
+        network = designs.backbone_network(self._slots, len(bias), self.effort)
+        pictured = examples.with_pictures(self.sets.examples(), read_pictures(self.spark, self.data_dir))
+        weights, histories = {"pixels.0.kernel": kernel, "pixels.0.bias": bias}, []
+        stages = zip(self.effort.stages(designs.FINETUNING_STAGES), designs.FINETUNING_SIZES)
+        for number, (stage, size) in enumerate(stages, start=1):
+            seed, trains = self.seed + number, F.col("split") == TRAIN
+            rows = materialize(augment(pictured, FINETUNING_RECIPE, seed, self.effort.size(size), trains))
+            folder = f"{self.folder}/finetuned/photos_{number}"
+            model = NetworkRegressor(network, folder, [stage], designs.PICTURE_OPTIMIZER, seed, weights).fit(rows)
+            weights = model.weights
+            histories.append(model.histories[0]._replace(stage=number))
+        return self._recorded("finetuned", TrainedNetwork(model, histories)), rows
+
+    def predictions(self, fitted: Fitted) -> DataFrame:
+        """A model's ``prediction`` and ``rounded`` price for each hold-out and scoring listing."""
+        model, rows = fitted
+        kept = [name for name in (*EXAMPLE_KEY, "price", "has_photo") if name in rows.columns]
+        scored = model.transform(rows.where(F.col("split") != TRAIN)).select(*kept, "prediction")
+        return scored.withColumn("rounded", round_price(F.col("prediction")))
+
+    def submit(self, name: str, fitted: Fitted) -> DataFrame:
+        """Write a model's predictions, its hold-out errors, and its raw and rounded price files."""
+        folder = f"{self.folder}/{name}"
+        scored = save_table(self.predictions(fitted), folder, "predictions")
+        errors = scored.where(F.col("split") == HOLDOUT).agg(
+            *prices.error_aggregates(F.col("prediction"), F.col("price"))
+        )
+        files = {"prediction": name, "rounded": f"{name}_rounded"}
+        template = read_table(self.spark, self.data_dir, "submission_template")
+        lines = prices.on_template(template, scored.where(F.col("split") == SCORE))
+        errors, _ = run_together(
+            self.spark,
+            lambda: save_table(errors, folder, "holdout_errors").head(),
+            lambda: write_price_files(lines.withColumnsRenamed(files), folder, list(files.values())),
+        )
+        log.info("%s has a hold-out MAPE of %s on %s listings", name, errors["mape"], errors["n_scored"])
+        return scored
+
+    def _fit(
+        self,
+        name: str,
+        network: Network,
+        rows: DataFrame,
+        stages: tuple[Stage, ...],
+        optimizer: Optimizer = Optimizer(),
+    ) -> Fitted:
+        folder, stages = f"{self.folder}/{name}", self.effort.stages(stages)
+        model = NetworkRegressor(network, folder, stages, optimizer, self.seed).fit(rows)
+        return self._recorded(name, model), rows
+
+    def _recorded(self, name: str, model: TrainedNetwork) -> TrainedNetwork:
+        model.save(self.spark, f"{self.folder}/{name}/model")
+        save_table(model.epochs(self.spark).coalesce(1), f"{self.folder}/{name}", "history")
+        return model

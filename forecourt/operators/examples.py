@@ -18,6 +18,7 @@ from forecourt.operators.training_sets import sample_of
 from forecourt.sources.storage import materialize
 
 PHOTO_GRID = 4
+_BLANK_PICTURE = {"height": 1, "width": 1, "channels": 1, "pixels": b"\x80"}
 
 
 def described_listings(train: DataFrame, test: DataFrame, seed: int = SEED) -> DataFrame:
@@ -37,14 +38,22 @@ def with_words(examples: DataFrame, train: DataFrame, test: DataFrame) -> DataFr
     """Add the ``words`` of each example's description."""
     texts = tag_samples(train, test).select(*TEXT_KEY, "description").distinct()
     described = examples.withColumn("sample", sample_of(F.col("split"))).join(texts, TEXT_KEY)
-    return tokenized(spread(materialize(described.drop("sample"))))
+    return tokenized(materialize(spread(described.drop("sample"), like=train)))
 
 
 def with_photo_vectors(examples: DataFrame, pictures: DataFrame) -> DataFrame:
     """Add ``has_photo`` and the vector ``photo``: colours and that flag, or zeros without one."""
-    joined = examples.join(colour_vectors(pictures, PHOTO_GRID), "sell_id", "left")
+    joined = examples.join(materialize(colour_vectors(pictures, PHOTO_GRID)), "sell_id", "left")
     has_photo = F.col("photo").isNotNull()
     colours = F.coalesce("photo", F.array_repeat(F.lit(0).cast("float"), 3 * PHOTO_GRID**2))
     return joined.withColumns(
         {"has_photo": has_photo, "photo": F.array_append(colours, has_photo.cast("float"))}
     )
+
+
+def with_pictures(examples: DataFrame, pictures: DataFrame) -> DataFrame:
+    """Add ``has_photo`` and the picture's columns, with one grey pixel where there is none."""
+    joined = examples.join(pictures, "sell_id", "left")
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in _BLANK_PICTURE.items()}
+    pictured = joined.withColumns({"has_photo": F.col("pixels").isNotNull(), **filled})
+    return materialize(spread(pictured, like=pictures))

@@ -1,5 +1,6 @@
 """Tables and small files on storage that every executor can reach."""
 
+import json
 import logging
 import tempfile
 import threading
@@ -104,6 +105,16 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Record the settings that fill a folder, and refuse to resume one begun with other settings."""
+    location, content = f"{folder}/settings.json", json.dumps(settings, sort_keys=True).encode()
+    system, path = _locate(spark, location)
+    # A stop while the file was being written leaves only the start of it.
+    if system.exists(path) and not content.startswith(read_bytes(spark, location)):
+        raise ValueError(f"{folder} holds a run with other settings; choose a new folder")
+    write_bytes(spark, location, content)
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that a folder's contents are complete, as Spark's own writers do."""
     write_bytes(spark, f"{folder}/{_DONE_MARKER}", b"")
