@@ -4,14 +4,19 @@ A stack is a byte array of shape (pictures, height, width, 3), with blue first.
 array with one entry per picture, and no picture's result depends on the others in its stack.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _CUBIC = -0.75
+# Rotation places its samples to a 1024th of a pixel.
+_SUBPIXEL_BITS = 10
 _CLAHE_TILES = 10
 # Shares of blue, green and red in perceived brightness, in 256ths.
 _LUMA = (29, 150, 77)
-# Pixels worked on at a time where the temporaries would otherwise outgrow the processor's cache.
-_BAND = 8192
+# Values worked on at a time where the temporaries would otherwise outgrow the processor's cache.
+_BAND_VALUES = 1 << 16
 
 
 def resize(stack: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -19,7 +24,7 @@ def resize(stack: np.ndarray, height: int, width: int) -> np.ndarray:
     if stack.shape[1:3] == (height, width):
         return stack
     left, right, across, x_scale = _neighbours(stack.shape[2], width)
-    top, bottom, down, y_scale = _neighbours(stack.shape[1], height)
+    top, _, down, y_scale = _neighbours(stack.shape[1], height)
     scale = x_scale * y_scale
     kind = np.uint32 if scale < 1 << 24 else np.uint64
     lines = stack.reshape(*stack.shape[:2], -1)
@@ -27,39 +32,46 @@ def resize(stack: np.ndarray, height: int, width: int) -> np.ndarray:
     across, down = across.repeat(3).astype(kind), down[:, None].astype(kind)
     wide = lines.take(left, axis=2) * (x_scale - across) + lines.take(right, axis=2) * across
     # Unsigned slopes may wrap around; the sum that they go into is in range again.
-    mixed = (np.roll(wide, -1, axis=1) - wide).take(top, axis=1)
-    mixed *= down
-    mixed += (wide * y_scale + scale // 2).take(top, axis=1)
-    mixed //= scale
-    return mixed.astype(np.uint8).reshape(-1, height, width, 3)
+    starts, slopes = wide * y_scale + scale // 2, np.roll(wide, -1, axis=1) - wide
+    resized = np.empty((len(stack), height, 3 * width), np.uint8)
+    for band in _bands(height, 3 * width * len(stack)):
+        mixed = slopes.take(top[band], axis=1)
+        mixed *= down[band]
+        mixed += starts.take(top[band], axis=1)
+        mixed //= scale
+        resized[:, band] = mixed
+    return resized.reshape(-1, height, width, 3)
 
 
 def rotate(stack: np.ndarray, degrees: np.ndarray) -> np.ndarray:
     """Turn anticlockwise about the centre, with cubic interpolation and mirrored borders."""
     count, height, width, _ = stack.shape
-    angle = np.radians(degrees)
-    reach = np.hypot(height, width) * np.abs(np.sin(angle / 2)).max()
-    margin = int(reach) + 3
-    padded = _mirrored(stack, margin)
-    planes = np.moveaxis(padded, 3, 0).astype(np.float32, order="C").reshape(3, -1)
-    tall, stride = padded.shape[1:3]
-    dx = np.arange(width, dtype=np.float32) - (width - 1) / 2
-    turned = np.empty((count * height, width, 3), np.uint8)
-    for lines in _bands(count * height, width):
-        picture, row = np.divmod(np.arange(lines.start, lines.stop)[:, None], height)
-        cos, sin = (f(angle[picture]).astype(np.float32) for f in (np.cos, np.sin))
-        dy = row.astype(np.float32) - (height - 1) / 2
-        x, x_weights = _cubic_taps(dx * cos + ((width - 1) / 2 - dy * sin))
-        y, y_weights = _cubic_taps(dx * sin + ((height - 1) / 2 + dy * cos))
-        corner = (y + (picture * tall + margin)) * stride + (x + margin)
-        total = np.float32(0.5)
-        for j, y_weight in enumerate(y_weights):
-            taps = np.empty((4, 3, *corner.shape), np.float32)
-            for i, channel in np.ndindex(4, 3):
-                planes[channel, j * stride + i :].take(corner, out=taps[i, channel], mode="clip")
-            total = total + np.einsum("ic...,i...->c...", taps, x_weights) * y_weight
-        for channel, plane in enumerate(total.clip(0, 255)):
-            turned[lines, :, channel] = plane
+    angle = np.radians(degrees)[:, None]
+    margin = int(np.hypot(height, width) * np.abs(np.sin(angle / 2)).max()) + 3
+    planes = [_mirrored(stack[..., channel], margin) for channel in range(3)]
+    blocks, (tall, wide) = [_blocks(plane) for plane in planes], planes[0].shape[1:]
+
+    # Where an output pixel's block starts is a term for its column plus a term for its line.
+    def subpixels(position: np.ndarray) -> np.ndarray:
+        return np.rint(position * (1 << _SUBPIXEL_BITS)).astype(np.intp)
+
+    dx, dy = np.arange(width) - (width - 1) / 2, np.arange(height) - (height - 1) / 2
+    column_x, column_y = subpixels(dx * np.cos(angle)), subpixels(dx * np.sin(angle))
+    line_x = subpixels((width - 1) / 2 - dy * np.sin(angle)).reshape(-1, 1)
+    line_y = subpixels((height - 1) / 2 + dy * np.cos(angle)).reshape(-1, 1)
+    picture = np.arange(count).repeat(height)
+    origin = (picture[:, None] * tall + margin - 1) * wide + margin - 1
+
+    across, down = _cubic_weights()
+    turned, ones = np.empty((count * height, width, 3), np.uint8), np.ones(16, np.float32)
+    for band in _bands(count * height, 16 * width):
+        x, y = column_x[picture[band]] + line_x[band], column_y[picture[band]] + line_y[band]
+        corners = (origin[band] + (y >> _SUBPIXEL_BITS) * wide + (x >> _SUBPIXEL_BITS)).ravel()
+        weights = across.take(x.ravel() & len(across) - 1, axis=0)
+        weights *= down.take(y.ravel() & len(down) - 1, axis=0)
+        for channel in range(3):
+            values = (blocks[channel][corners].view(np.uint8).reshape(-1, 16) * weights) @ ones
+            turned[band, :, channel] = (values + 0.5).clip(0, 255).reshape(-1, width)
     return turned.reshape(stack.shape)
 
 
@@ -82,7 +94,9 @@ def shift_channels(stack: np.ndarray, *shifts: np.ndarray) -> np.ndarray:
     )
 
 
-def brightness_contrast(stack: np.ndarray, brightness: np.ndarray, contrast: np.ndarray):
+def brightness_contrast(
+    stack: np.ndarray, brightness: np.ndarray, contrast: np.ndarray
+) -> np.ndarray:
     """Multiply by 1 + contrast and add 255 * brightness."""
     return _looked_up(stack, (1 + contrast[:, None]) * np.arange(256) + 255 * brightness[:, None])
 
@@ -111,31 +125,36 @@ def clahe(stack: np.ndarray, clip: np.ndarray) -> np.ndarray:
     planes = [stack[..., channel].astype(np.uint16) for channel in range(3)]
     luma = sum(plane * share for plane, share in zip(planes, _LUMA, strict=True)) >> 8
     rows, columns = min(_CLAHE_TILES, height), min(_CLAHE_TILES, width)
-    level = luma + np.arange(count)[:, None, None] * (rows * columns * 256)
+    tiles = count * rows * columns
+    level = luma * np.intp(tiles) + np.arange(0, tiles, rows * columns)[:, None, None]
 
-    def cells(tile_rows: np.ndarray, tile_columns: np.ndarray) -> np.ndarray:
-        return level + (tile_rows[:, None] * (columns * 256) + tile_columns * 256)
+    def tile(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        return row[:, None] * columns + column
 
-    own = cells(np.arange(height) * rows // height, np.arange(width) * columns // width)
-    counts = np.bincount(own.ravel(), minlength=count * rows * columns * 256)
-    counts = counts.astype(np.float32).reshape(count, -1, 256)
-    area = counts.sum(axis=2, keepdims=True)
-    limit = np.maximum(np.floor(clip.astype(np.float32)[:, None, None] * area / 256), 1)
-    at_most = np.minimum(counts, limit).cumsum(axis=2)
-    at_most += (area - at_most[..., -1:]) * (np.arange(1, 257, dtype=np.float32) / 256)
-    curves = (at_most * (255 / area)).ravel()
+    own = level + tile(np.arange(height) * rows // height, np.arange(width) * columns // width)
+    counts = np.zeros((256, tiles), np.float32)
+    np.add.at(counts.ravel(), own.ravel(), np.float32(1))
+    curves = _limited_curves(counts, clip.astype(np.float32).repeat(rows * columns)).ravel()
 
     left, right, across, x_scale = _neighbours(columns, width)
     top, bottom, down, y_scale = _neighbours(rows, height)
-    upper, lower = (
-        _between(curves.take(cells(side, left)), curves.take(cells(side, right)), across / x_scale)
-        for side in (top, bottom)
-    )
-    change = np.rint(_between(upper, lower, down[:, None] / y_scale) - luma).astype(np.int16)
+    change = np.empty(luma.shape, np.int16)
+    for band in _bands(height, 4 * count * width):
+        upper_left, upper_right, lower_left, lower_right = (
+            curves.take(level[:, band] + tile(row[band], column))
+            for row in (top, bottom)
+            for column in (left, right)
+        )
+        upper = _between(upper_left, upper_right, across / x_scale)
+        lower = _between(lower_left, lower_right, across / x_scale)
+        mixed = _between(upper, lower, down[band, None] / y_scale)
+        change[:, band] = np.rint(mixed - luma[:, band])
     return _merged((plane.view(np.int16) + change).clip(0, 255) for plane in planes)
 
 
-def add_noise(stack: np.ndarray, mean: np.ndarray, variance: np.ndarray, seed: np.ndarray):
+def add_noise(
+    stack: np.ndarray, mean: np.ndarray, variance: np.ndarray, seed: np.ndarray
+) -> np.ndarray:
     """Add Gaussian noise to every value."""
     noise = np.empty(stack.shape, np.float32)
     for picture, own_seed in zip(noise, seed, strict=True):
@@ -165,20 +184,21 @@ def shift_hsv(stack: np.ndarray, hue: np.ndarray, saturation: np.ndarray, value:
 def motion_blur(stack: np.ndarray, length: np.ndarray, degrees: np.ndarray) -> np.ndarray:
     """Average along a line of ``length`` pixels, rounded, in the given direction."""
     height, width = stack.shape[1:3]
-    margin = int(length.max()) // 2 + 1
-    blurred = np.zeros(stack.shape, np.float32)
-    settings = zip(np.rint(length), np.radians(degrees), strict=True)
-    for result, padded, (taps, angle) in zip(blurred, _mirrored(stack, margin), settings, strict=True):
-        along = np.arange(taps) - (taps - 1) / 2
-        offsets = np.floor(np.outer(along, (np.sin(angle), np.cos(angle))) + 0.5).astype(int) + margin
-        for y, x in offsets:
-            result += padded[y : y + height, x : x + width]
-        result /= taps
-    return _as_bytes(blurred)
+    taps, margin = np.rint(length).astype(int), int(length.max()) // 2 + 1
+    along = np.arange(taps.max()) - (taps[:, None] - 1) / 2
+    rows, columns = (
+        np.floor(along * part(np.radians(degrees))[:, None] + 0.5).astype(int) + margin
+        for part in (np.sin, np.cos)
+    )
+    padded, sums = _mirrored(stack, margin), np.zeros(stack.shape, np.uint16)
+    for picture, used in enumerate(taps):
+        for y, x in zip(rows[picture, :used], columns[picture, :used], strict=True):
+            sums[picture] += padded[picture, y : y + height, x : x + width]
+    return _as_bytes(sums / _each(taps, 4))
 
 
 def grid_means(stack: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pixels per cell of a square grid, and each picture's channel means there, 0 if it is empty."""
+    """Pixels per cell of a square grid, and each picture's channel means there, or 0."""
     count, height, width, _ = stack.shape
     rows, columns = (-(-np.arange(cells + 1) * size // cells) for size in (height, width))
     lines = stack.reshape(count, height, -1)
@@ -191,18 +211,20 @@ def grid_means(stack: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
 
 def windows(stack: np.ndarray, stride: int = 1) -> np.ndarray:
     """Every ``stride``-th 3 by 3 window, along the last axis by row, column and channel."""
-    views = np.lib.stride_tricks.sliding_window_view(stack, (3, 3), axis=(1, 2))[:, ::stride, ::stride]
+    views = sliding_window_view(stack, (3, 3), axis=(1, 2))[:, ::stride, ::stride]
     return np.moveaxis(views, 3, 5).reshape(*views.shape[:3], -1)
 
 
 def pooled_responses(stack: np.ndarray, filters: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Each 3 by 3 filter's rectified response to values from 0 to 1, averaged over all windows."""
     count, height, width = len(stack), stack.shape[1] - 2, stack.shape[2] - 2
-    total = np.zeros((count, len(bias)))
-    for lines in _bands(height, width):
-        patches = windows(stack[:, lines.start : lines.stop + 2]).reshape(count, -1, len(filters))
-        responses = (filters.T / 255) @ patches.astype(float).transpose(0, 2, 1) + bias[:, None]
-        total += np.maximum(responses, 0).sum(axis=2)
+    planes, total = np.moveaxis(stack, 3, 1), np.zeros((count, len(bias)))
+    for band in _bands(height, len(filters) * width):
+        lines = planes[:, :, band.start : band.stop + 2].astype(float, order="C")
+        views = sliding_window_view(lines, (3, 3), axis=(2, 3)).transpose(0, 4, 5, 1, 2, 3)
+        for picture, patches in enumerate(views):
+            responses = (filters.T / 255) @ patches.reshape(len(filters), -1) + bias[:, None]
+            total[picture] += np.maximum(responses, 0).sum(axis=1)
     return total / (height * width)
 
 
@@ -213,23 +235,40 @@ def _neighbours(source: int, target: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return low, np.minimum(low + 1, source - 1), share, 2 * target
 
 
-def _cubic_taps(position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first of four source positions and their weights (Keys, 1981)."""
-    whole = np.floor(position)
-    t = position - whole
-    rest = 1 - t
-    outer = _CUBIC * t * rest
-    before, after, eased = outer * rest, outer * t, t * t * (3 - 2 * t)
-    return whole.astype(np.intp) - 1, np.stack([before, 1 - eased - after, eased - before, after])
+def _cubic_weights() -> tuple[np.ndarray, np.ndarray]:
+    """Per subpixel position, the weights of a block's bytes across and down (Keys, 1981)."""
+    t = np.arange(1 << _SUBPIXEL_BITS, dtype=np.float32) / (1 << _SUBPIXEL_BITS)
+    before, after, eased = _CUBIC * t * (1 - t) ** 2, _CUBIC * t * t * (1 - t), t * t * (3 - 2 * t)
+    taps = np.stack([before, 1 - eased - after, eased - before, after], axis=1)
+    return taps.repeat(4, axis=1), np.tile(taps, 4)
+
+
+def _blocks(planes: np.ndarray) -> np.ndarray:
+    """At each flat position, the 4 by 4 bytes that start there, column by column, as one item."""
+    flat, wide = planes.ravel(), planes.shape[-1]
+    columns = np.stack([flat[row * wide :][: len(flat) - 3 * wide] for row in range(4)], axis=1)
+    return np.ndarray(len(columns) - 3, "V16", columns, strides=(4,))
+
+
+def _limited_curves(counts: np.ndarray, clip: np.ndarray) -> np.ndarray:
+    """Turn counts by level and tile into new levels, in place. All levels share what is clipped."""
+    area = counts.sum(axis=0)
+    np.minimum(counts, np.maximum(np.floor(clip * area / 256), 1), out=counts)
+    counts += (area - counts.sum(axis=0)) / 256
+    for level in range(1, 256):
+        counts[level] += counts[level - 1]
+    counts *= 255 / area
+    return counts
 
 
-def _bands(lines: int, width: int) -> list[slice]:
-    step = max(_BAND // width, 1)
+def _bands(lines: int, values_per_line: int) -> list[slice]:
+    step = max(_BAND_VALUES // values_per_line, 1)
     return [slice(start, min(start + step, lines)) for start in range(0, lines, step)]
 
 
 def _mirrored(stack: np.ndarray, margin: int) -> np.ndarray:
-    return np.pad(stack, [(0, 0), (margin, margin), (margin, margin), (0, 0)], mode="symmetric")
+    margins = [(0, 0), (margin, margin), (margin, margin), (0, 0)]
+    return np.pad(stack, margins[: stack.ndim], mode="symmetric")
 
 
 def _looked_up(values: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -251,5 +290,5 @@ def _as_bytes(values: np.ndarray) -> np.ndarray:
     return np.rint(values).clip(0, 255).astype(np.uint8)
 
 
-def _merged(planes) -> np.ndarray:
+def _merged(planes: Iterable[np.ndarray]) -> np.ndarray:
     return np.stack(list(planes), axis=-1, dtype=np.uint8, casting="unsafe")

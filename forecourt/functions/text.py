@@ -1,5 +1,7 @@
 """Text expressions. All of them run in the JVM and read the whole text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,35 +12,43 @@ LATIN_SPELLING = {
     "п": "p", "р": "r", "с": "s", "т": "t", "у": "u", "ф": "f", "х": "kh", "ц": "z",
     "ч": "ch", "ш": "sh", "щ": "sh", "ы": "y", "э": "e", "ю": "yu", "я": "ya",
 }
-# The hard and soft signs: dropped when small, an underscore when capital.
-_SIGNS = "ъь"
+# The hard and soft signs: an underscore when capital, dropped when small.
+_SIGN_SPELLING = {"Ъ": "_", "Ь": "_", "ъ": "", "ь": ""}
+_SPELLING = {
+    **LATIN_SPELLING,
+    **{letter.upper(): latin for letter, latin in LATIN_SPELLING.items()},
+    **_SIGN_SPELLING,
+}
 
-# Space, tab, line feed and all ASCII punctuation and symbols but the apostrophe.
-_WORD_SEPARATOR = r"[ \t\n!-&(-/:-@\[-`{-~]"
-_DIGITS_MARKS_AND_SPACES = r"[ 0-9[^\p{L}\p{N}_\p{IsWhite_Space}]]+"
-_STRETCHED_CHARACTER = r"([^\n])\1{2,}+"
+# Space, tab, line feed and all ASCII punctuation and symbols but the apostrophe. Java tests a class
+# of listed characters with one lookup, which is twice as fast as testing ranges.
+_WORD_SEPARATORS = "".join(f"\\{mark}" for mark in f" \t\n{string.punctuation}" if mark != "'")
+# A space, an ASCII digit, or anything but a letter, a number, an underscore and white space.
+_BLANKED = r"[\P{L}&&[ 0-9[^\p{N}_\p{IsWhite_Space}]]]"
+# A run of those, unless it is a single space, which needs no replacing.
+_BLANKED_RUN = rf"{_BLANKED}(?:{_BLANKED}+|(?<! ))"
+_STRETCHED_CHARACTER = r"(?d)(.)\1\1++"
 
 
 def transliterate(text: Column) -> Column:
     """Russian text in lower-case Latin letters: "Владельцы" gives "vladelzy"."""
-    spelled = F.lower(F.regexp_replace(text, f"[{_SIGNS.upper()}]", "_"))
-    single = {letter: latin for letter, latin in LATIN_SPELLING.items() if len(latin) == 1}
-    spelled = F.translate(spelled, "".join(single) + _SIGNS, "".join(single.values()))
+    # One pass handles single letters and makes the others small; the dropped signs come last.
+    singles = [latin if len(latin) < 2 else letter.lower() for letter, latin in _SPELLING.items()]
+    spelled = F.translate(text, "".join(_SPELLING), "".join(singles))
     for letter, latin in LATIN_SPELLING.items():
-        if letter not in single:
+        if len(latin) > 1:
             spelled = F.replace(spelled, F.lit(letter), F.lit(latin))
-    return spelled
+    return F.lower(spelled)
 
 
 def latin_name(header: str) -> str:
     """A column name spelled as :func:`transliterate` spells values."""
-    spelled = header.translate(str.maketrans(dict.fromkeys(_SIGNS.upper(), "_"))).lower()
-    return spelled.translate(str.maketrans(LATIN_SPELLING | dict.fromkeys(_SIGNS, "")))
+    return header.translate(str.maketrans(_SPELLING)).lower()
 
 
 def normalize(text: Column) -> Column:
     """Lower-case text with single spaces in place of punctuation, symbols and ASCII digits."""
-    return F.lower(F.trim(F.regexp_replace(_or_empty(text), _DIGITS_MARKS_AND_SPACES, " ")))
+    return F.lower(F.trim(F.regexp_replace(_or_empty(text), _BLANKED_RUN, " ")))
 
 
 def squeeze(text: Column) -> Column:
@@ -48,7 +58,7 @@ def squeeze(text: Column) -> Column:
 
 def long_words(text: Column, shortest: int = 3) -> Column:
     """The pieces between Unicode white space that have at least ``shortest`` characters."""
-    return F.regexp_extract_all(text, F.lit(rf"\P{{IsWhite_Space}}{{{shortest},}}+"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"\P{{IsWhite_Space}}{{{shortest},}}"), 0)
 
 
 def spaced_words(text: Column) -> Column:
@@ -58,12 +68,12 @@ def spaced_words(text: Column) -> Column:
 
 def tokenize(text: Column) -> Column:
     """The lower-case words that a vocabulary counts. A null text has none."""
-    return F.array_remove(F.split(F.lower(_or_empty(text)), f"{_WORD_SEPARATOR}+"), "")
+    return F.regexp_extract_all(F.lower(_or_empty(text)), F.lit(f"[^{_WORD_SEPARATORS}]+"), 0)
 
 
 def is_one_token(word: Column) -> Column:
     """Whether :func:`tokenize` would leave a non-empty word as it is."""
-    return ~word.rlike(_WORD_SEPARATOR) & (F.lower(word) == word)
+    return ~word.rlike(f"[{_WORD_SEPARATORS}]") & (F.lower(word) == word)
 
 
 def pad_left(ids: Column, length: int) -> Column:

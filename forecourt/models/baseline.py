@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import floor_price
+from forecourt.operators.joins import lookup
 from forecourt.operators.quantiles import approx_medians, medians
 from forecourt.sources.storage import load_table, materialize, save_table
 
@@ -43,15 +44,15 @@ class MedianBaselineModel(Model):
         return cls(load_table(spark, folder, "price_guide"))
 
     def quote(self, listings: DataFrame) -> DataFrame:
-        """Each listing's guide price, if any, and the listings behind it. Works on streams too."""
-        return listings.join(self.guide, GUIDE_KEY, "left").select(
+        """Each listing's guide price, if any, and how many listings stand behind it."""
+        return lookup(listings, self.guide, GUIDE_KEY, "left").select(
             "sell_id",
             floor_price(F.col("median_price")).alias("price"),
             F.coalesce("n", F.lit(0)).alias("n_comparable"),
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        looked_up = dataset.join(self.guide.drop("n"), GUIDE_KEY, "left")
+        looked_up = lookup(dataset, self.guide.drop("n"), GUIDE_KEY, "left")
         fallback = medians(looked_up, [], "median_price").select("median").scalar()
         return looked_up.select(
             *dataset.columns,

@@ -1,7 +1,9 @@
 """The layers and stages of each price model, at full size and for quicker runs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from forecourt.models.adam import Adam
 from forecourt.models.layers import (
     BatchNorm,
     Convolution,
@@ -9,16 +11,21 @@ from forecourt.models.layers import (
     Dropout,
     Embedding,
     GlobalAverage,
+    Input,
     Layer,
     Lstm,
     SlotDense,
     WordPooling,
 )
 from forecourt.models.network import Network
-from forecourt.models.shards import Optimizer
-from forecourt.models.training import Stage
+from forecourt.models.shards import Batching
+from forecourt.models.stages import Design, Stage
 from forecourt.models.trees import TreeSettings
+from forecourt.operators.examples import PHOTO_VECTOR_SIZE
 from forecourt.operators.pictures import INPUT_SIZE, LARGE_SIZE, Size
+from forecourt.operators.text_vectors import VECTOR_SIZE
+from forecourt.operators.training_sets import NUMBER_COLUMNS
+from forecourt.operators.vocabulary import VOCABULARY_CAP
 
 # The learning rate at which each stage starts.
 TEXT_RATES = (0.01, 0.005, 0.002, 0.0002, 0.0001, 0.0000005)
@@ -29,99 +36,126 @@ TEXT_STAGES = tuple(Stage(rate, 500, patience=25, cut_after=10, cut_to=0.2) for
 MULTIMODAL_STAGES = tuple(
     Stage(rate, 100, patience=15, cut_after=25, cut_to=0.3) for rate in MULTIMODAL_RATES
 )
-# Fine-tuning frees the picture layers from the top down and ends on enlarged photos.
-FINETUNING_STAGES = tuple(
-    replace(stage, frozen={"pixels": layers}) for stage, layers in zip(MULTIMODAL_STAGES, (2, 1, 0))
-)
+# Per stage of fine-tuning: how many of the picture branch's layers are frozen, and the photos' size.
+FINETUNING_FROZEN = (3, 2, 0)
 FINETUNING_SIZES = (INPUT_SIZE, INPUT_SIZE, LARGE_SIZE)
-
-DENSE_OPTIMIZER = Optimizer(beta_1=0.992, epsilon=2e-6)
-PICTURE_OPTIMIZER = Optimizer(batch_size=30)
+# The layer of the picture branch that starts from pretrained filters.
+PRETRAINED_LAYER = "pixels.1"
 
 # More slots than this share weights, so that no data can make a model too large to broadcast.
 MAX_SLOTS = 16_384
-_OUTPUT = Dense(1, linear=True)
 
 
 @dataclass(frozen=True)
-class Effort:
+class Budget:
     """How much of the full-size models a run fits.
 
-    Layers have ``narrower`` times fewer units and photos ``narrower`` times shorter sides. If
-    given, ``epochs`` limits a first stage and ``refit_epochs`` each later one.
+    Layers have ``narrower`` times fewer units, and photos that many times shorter sides. Dropout
+    falls alike, since a narrow layer has no units to spare. If given, ``epochs`` limits a first
+    stage and ``refit_epochs`` each later one. Embeddings are learned for ranks below ``words``.
     """
 
     narrower: int = 1
     epochs: int | None = None
     refit_epochs: int | None = None
+    words: int = VOCABULARY_CAP
     trees: TreeSettings = TreeSettings()
 
-    def stages(self, full: tuple[Stage, ...]) -> tuple[Stage, ...]:
-        """The stages with this effort's limits on their epochs."""
+    def stages(self, full: Sequence[Stage]) -> tuple[Stage, ...]:
+        """The stages with this budget's limits on their epochs."""
         limits = [self.epochs, *[self.refit_epochs] * (len(full) - 1)]
         return tuple(
-            replace(stage, max_epochs=limit or stage.max_epochs) for stage, limit in zip(full, limits)
+            replace(stage, max_epochs=limit or stage.max_epochs)
+            for stage, limit in zip(full, limits, strict=True)
         )
 
     def size(self, full: Size) -> Size:
         """A picture size, scaled down."""
         return full[0] // self.narrower, full[1] // self.narrower
 
+    def dense(self, units: int, dropout: float) -> tuple[Layer, ...]:
+        """A rectified layer and its dropout, scaled down."""
+        return Dense(units // self.narrower), Dropout(dropout / self.narrower)
+
 
-FULL = Effort()
-QUICK = Effort(
+FULL = Budget()
+QUICK = Budget(
     narrower=8,
-    epochs=8,
+    epochs=6,
     refit_epochs=1,
-    trees=TreeSettings(depth=4, rate=0.2, max_trees=20, min_leaf_share=0.005),
+    words=1000,
+    trees=TreeSettings(depth=5, rate=0.25, max_trees=12, min_leaf_share=0.002),
 )
+BUDGETS = {"full": FULL, "quick": QUICK}
 
 
-def dense_network(slots: int, effort: Effort = FULL) -> Network:
+def dense_design(slots: int, budget: Budget = FULL) -> Design:
     """A feed-forward network over the attributes."""
-    wide, middle, narrow = _widths(effort)
-    attributes = (_first(wide, slots), BatchNorm(), Dropout(0.5), Dense(middle), Dropout(0.25))
-    return Network({"numbers": attributes}, (Dense(narrow), Dropout(0.5), _OUTPUT))
+    network = Network({"numbers": _attribute_branch(slots, budget, 0.5, 0.25)}, _head(budget))
+    return Design(network, budget.stages(DENSE_STAGES), Adam(beta_1=0.992, epsilon=2e-6))
 
 
-def text_network(slots: int, effort: Effort = FULL) -> Network:
+def text_design(slots: int, budget: Budget = FULL) -> Design:
     """One head over the attributes and the description's vector."""
-    wide, middle, narrow = _widths(effort)
-    branches = {
-        "numbers": (_first(wide, slots), BatchNorm(), Dropout(0.25), Dense(middle), Dropout(0.5)),
-        "vector": (Dense(narrow), Dropout(0.5)),
-    }
-    return Network(branches, (Dense(narrow), Dropout(0.5), _OUTPUT))
+    return Design(Network(_text_branches(slots, budget), _head(budget)), budget.stages(TEXT_STAGES))
 
 
-def multimodal_network(slots: int, effort: Effort = FULL) -> Network:
+def multimodal_design(slots: int, budget: Budget = FULL) -> Design:
     """The text network with a third branch for the photo's vector."""
-    text = text_network(slots, effort)
-    return Network({**text.branches, "photo": (Dense(_widths(effort)[1]), Dropout(0.5))}, text.head)
+    photo = (Input(PHOTO_VECTOR_SIZE), *budget.dense(512, 0.5))
+    network = Network(_text_branches(slots, budget) | {"photo": photo}, _head(budget))
+    return Design(network, budget.stages(MULTIMODAL_STAGES))
 
 
-def word_order_network(slots: int, words: int, effort: Effort = FULL) -> Network:
+def word_order_design(slots: int, budget: Budget = FULL) -> Design:
     """The text network with embeddings and two recurrent layers in place of the fixed vector."""
     # Recurrent layers cost their square at every word, so a reduced run narrows them more.
-    wide, middle, narrow = (max(units // effort.narrower, 8) for units in _widths(effort))
-    reader = (Embedding(narrow, words), Lstm(wide), Dropout(0.25), Lstm(middle), WordPooling())
-    return _beside_attributes(slots, effort, "ids", (*reader, Dense(_widths(effort)[2])))
-
-
-def backbone_network(slots: int, filters: int, effort: Effort = FULL) -> Network:
-    """Attributes beside a convolutional branch whose first layer takes pretrained filters."""
-    backbone = (Convolution(filters, stride=2), Convolution(2 * filters, stride=2), GlobalAverage())
-    return _beside_attributes(slots, effort, "pixels", (*backbone, BatchNorm(), Dense(_widths(effort)[1])))
-
-
-def _widths(effort: Effort) -> list[int]:
-    return [units // effort.narrower for units in (1024, 512, 256)]
-
-
-def _first(units: int, slots: int) -> Layer:
-    return SlotDense(units, min(max(slots, 1), MAX_SLOTS))
+    embedded, first, second = (max(units // budget.narrower**2, 8) for units in (256, 1024, 512))
+    reader = (
+        Embedding(embedded, budget.words),
+        Lstm(first),
+        Dropout(0.25 / budget.narrower),
+        Lstm(second),
+        WordPooling(),
+        *budget.dense(256, 0.5),
+    )
+    network = Network({"numbers": _attribute_branch(slots, budget), "ids": reader}, _head(budget))
+    return Design(network, budget.stages(TEXT_STAGES[:2]), batching=Batching(min_steps=16))
+
+
+def finetuning_design(slots: int, filters: int, budget: Budget = FULL) -> Design:
+    """The text network with a convolutional branch, which is unfrozen from the top down."""
+    backbone = (Input(3), Convolution(filters, stride=2), Convolution(2 * filters, stride=2))
+    pixels = (*backbone, GlobalAverage(), BatchNorm(), *budget.dense(512, 0.5))
+    stages = [
+        replace(stage, frozen={"pixels": layers})
+        for stage, layers in zip(MULTIMODAL_STAGES, FINETUNING_FROZEN)
+    ]
+    return Design(
+        Network(_text_branches(slots, budget) | {"pixels": pixels}, _head(budget)),
+        budget.stages(stages),
+        batching=Batching(batch_size=30 * budget.narrower, max_shard_rows=10_000 * budget.narrower),
+    )
+
+
+def _attribute_branch(
+    slots: int, budget: Budget, first_dropout: float = 0.25, second_dropout: float = 0.5
+) -> tuple[Layer, ...]:
+    return (
+        Input(len(NUMBER_COLUMNS)),
+        SlotDense(1024 // budget.narrower, min(max(slots, 1), MAX_SLOTS)),
+        BatchNorm(),
+        Dropout(first_dropout / budget.narrower),
+        *budget.dense(512, second_dropout),
+    )
+
+
+def _text_branches(slots: int, budget: Budget) -> dict[str, tuple[Layer, ...]]:
+    return {
+        "numbers": _attribute_branch(slots, budget),
+        "vector": (Input(VECTOR_SIZE), *budget.dense(256, 0.5)),
+    }
 
 
-def _beside_attributes(slots: int, effort: Effort, column: str, layers: tuple[Layer, ...]) -> Network:
-    text = text_network(slots, effort)
-    return Network({"numbers": text.branches["numbers"], column: (*layers, Dropout(0.5))}, text.head)
+def _head(budget: Budget) -> tuple[Layer, ...]:
+    return (*budget.dense(256, 0.5), Dense(1, linear=True))

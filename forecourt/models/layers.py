@@ -44,6 +44,19 @@ class Layer:
         return {}, width
 
 
+@dataclass(frozen=True)
+class Input(Layer):
+    """States the width of the column that a branch reads."""
+
+    width: int
+
+    def initial(self, width, random):
+        return {}, self.width
+
+    def __call__(self, weights, x, batch):
+        return x, lambda gradient: (gradient, {})
+
+
 @dataclass(frozen=True)
 class Dense(Layer):
     """A fully connected layer, rectified unless ``linear``."""
@@ -131,7 +144,8 @@ class Dropout(Layer):
     def __call__(self, weights, x, batch):
         if not batch.random:
             return x, None
-        kept = (batch.random.random(x.shape, np.float32) >= self.share) / x.dtype.type(1 - self.share)
+        draws = batch.random.random(x.shape, np.float32)
+        kept = (draws >= self.share) / x.dtype.type(1 - self.share)
         return x * kept, lambda gradient: (gradient * kept, {})
 
 
@@ -143,11 +157,15 @@ class Embedding(Layer):
     words: int
 
     def initial(self, width, random):
-        return {"table": random.normal(0, 0.02, (self.words + 1, self.units))}, self.units
+        return {"table": random.normal(0, 0.02, (self.words, self.units))}, self.units
 
     def __call__(self, weights, x, batch):
         ids = x.T[x.T > 0]
-        return weights["table"][ids], lambda gradient: (None, {"table": RowSums.summed(ids, gradient)})
+
+        def backward(gradient):
+            return None, {"table": RowSums.summed(ids, gradient)}
+
+        return weights["table"][ids], backward
 
 
 @dataclass(frozen=True)
@@ -162,7 +180,7 @@ class Lstm(Layer):
         # Units start out remembering for different spans, up to a whole description.
         forget = np.log(np.geomspace(2, 256, self.units))
         bias = np.concatenate([forget, np.zeros(3 * self.units)])
-        return {"kernel": kernel, "recurrent": recurrent, "bias": bias}, self.units
+        return {"kernel": kernel, "state_kernel": recurrent, "bias": bias}, self.units
 
     def __call__(self, weights, x, batch):
         ids = batch.columns["ids"]
@@ -178,7 +196,7 @@ class Lstm(Layer):
         for step in steps:
             own = rows[step]
             state_before[step], memory_before[step] = state[own], memory[own]
-            sums = gates[step] + state_before[step] @ weights["recurrent"]
+            sums = gates[step] + state_before[step] @ weights["state_kernel"]
             gates[step] = np.tanh(sums * half) * half + (1 - half)
             memory[own] = kept = forget[step] * memory_before[step] + admit[step] * fresh[step]
             squashed[step] = np.tanh(kept)
@@ -194,9 +212,10 @@ class Lstm(Layer):
                 outer = gradient[step] + of_state[own]
                 inner = of_memory[own] + outer * through_memory[step]
                 slopes[step] *= np.concatenate([inner, inner, outer, inner], axis=1)
-                of_state[own], of_memory[own] = slopes[step] @ weights["recurrent"].T, inner * forget[step]
-            own = {"kernel": x.T @ slopes, "recurrent": state_before.T @ slopes, "bias": slopes.sum(axis=0)}
-            return slopes @ weights["kernel"].T, own
+                of_state[own] = slopes[step] @ weights["state_kernel"].T
+                of_memory[own] = inner * forget[step]
+            kernels = {"kernel": x.T @ slopes, "state_kernel": state_before.T @ slopes}
+            return slopes @ weights["kernel"].T, kernels | {"bias": slopes.sum(axis=0)}
 
         return emit * squashed, backward
 

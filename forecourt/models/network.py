@@ -6,6 +6,7 @@ price positive and makes a step in the weights a relative change of it, which is
 
 import io
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -26,8 +27,8 @@ Weights = dict[str, np.ndarray]
 # Further columns that a branch's layers read.
 _COMPANIONS = {"numbers": ("hot_slots",), "pixels": ("height",)}
 _MAX_LOG_PRICE = 60.0
-# The error's slope is the ratio of prediction to price. Unbounded, one mistyped price would outweigh
-# its batch, and a network that prices everything near zero would never recover.
+# The error's slope is the ratio of prediction to price. Unbounded, one mistyped price would
+# outweigh its batch, and a network that prices everything near zero would never recover.
 _SLOPE_RANGE = (0.2, 5.0)
 _SCORING_ROWS, _SCORING_VALUES = 512, 2_000_000
 
@@ -44,19 +45,17 @@ class Network:
         """The columns that the network reads."""
         return [name for branch in self.branches for name in (branch, *_COMPANIONS.get(branch, ()))]
 
-    def initial_weights(self, example: pa.RecordBatch, log_price: float, seed: int) -> Weights:
-        """Random weights that suit rows like the example and price each near a typical price."""
+    def initial_weights(self, log_price: float, seed: int) -> Weights:
+        """Random weights that price every row near the given logarithm of a price."""
         random, weights = np.random.default_rng(seed), {}
 
-        def start(name: str, layers: Sequence[Layer], width: int) -> int:
+        def start(name: str, layers: Sequence[Layer], width: int = 0) -> int:
             for place, layer in enumerate(layers):
                 parts, width = layer.initial(width, random)
                 weights.update({f"{name}.{place}.{part}": value for part, value in parts.items()})
             return width
 
-        columns = self._arrays(example, np.float32)
-        widths = [start(name, layers, columns[name].shape[-1]) for name, layers in self.branches.items()]
-        start(HEAD, self.head, sum(widths))
+        start(HEAD, self.head, sum(start(name, layers) for name, layers in self.branches.items()))
         weights[f"{HEAD}.{len(self.head) - 1}.bias"] += log_price
         return {name: value.astype(np.float32) for name, value in weights.items()}
 
@@ -92,10 +91,11 @@ class Network:
 
     def to_json(self) -> str:
         """The layers as text that :meth:`from_json` reads."""
-        parts = {**self.branches, HEAD: self.head}
-        return json.dumps(
-            {name: [[type(one).__name__, asdict(one)] for one in layers] for name, layers in parts.items()}
-        )
+        parts = {
+            name: [[type(layer).__name__, asdict(layer)] for layer in layers]
+            for name, layers in {**self.branches, HEAD: self.head}.items()
+        }
+        return json.dumps(parts)
 
     @classmethod
     def from_json(cls, text: str | bytes) -> "Network":
@@ -106,15 +106,18 @@ class Network:
         }
         return cls(head=parts.pop(HEAD), branches=parts)
 
-    def _forward(self, weights: Weights, rows: pa.RecordBatch, random):
+    def _forward(self, weights: Weights, rows: pa.RecordBatch, random: np.random.Generator | None):
+        """The prices, each layer's way back by branch, and the width of each branch's output."""
         batch, tapes = Batch(self._arrays(rows, next(iter(weights.values())).dtype), random), {}
+        by_layer = defaultdict(dict)
+        for key, value in weights.items():
+            layer_name, _, part = key.rpartition(".")
+            by_layer[layer_name][part] = value
 
         def run(name: str, layers: Sequence[Layer], x: np.ndarray) -> np.ndarray:
             tapes[name] = []
             for place, layer in enumerate(layers):
-                prefix = f"{name}.{place}."
-                own = {key[len(prefix) :]: value for key, value in weights.items() if key.startswith(prefix)}
-                x, backward = layer(own, x, batch)
+                x, backward = layer(by_layer[f"{name}.{place}"], x, batch)
                 tapes[name].append(backward if random else None)
             return x
 
@@ -122,7 +125,7 @@ class Network:
         log_prices = run(HEAD, self.head, np.hstack(ends))[:, 0]
         return np.exp(np.minimum(log_prices, _MAX_LOG_PRICE)), tapes, [end.shape[1] for end in ends]
 
-    def _arrays(self, rows: pa.RecordBatch, precision) -> dict[str, np.ndarray]:
+    def _arrays(self, rows: pa.RecordBatch, precision: np.dtype) -> dict[str, np.ndarray]:
         columns = {}
         for name in self.inputs:
             if name in ("hot_slots", "ids"):
@@ -163,6 +166,7 @@ class NetworkModel(Model):
         @F.arrow_udf("double")
         def network_price(*columns: pa.Array) -> pa.Array:
             weights = {name: value.astype(float) for name, value in shared.value.items()}
-            return pa.array(network.prices(weights, pa.record_batch(list(columns), network.inputs)).round(2))
+            rows = pa.record_batch(list(columns), network.inputs)
+            return pa.array(network.prices(weights, rows).round(2))
 
         return dataset.withColumn("prediction", network_price(*network.inputs))

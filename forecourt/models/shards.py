@@ -7,8 +7,9 @@ however many shards there are.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.layers import RowSums
-from forecourt.models.network import Network, Weights
+from forecourt.models.adam import Adam, Descent, State
+from forecourt.models.network import Network
 from forecourt.operators.partitions import unfold_copies
 from forecourt.operators.splits import HOLDOUT, TRAIN
 
 _SUMS = ("n_train", "train_error", "n_holdout", "holdout_error")
 _RESULT_COLUMNS = ", ".join(f"{name} double" for name in _SUMS) + ", state binary"
-_FAN_IN = 16
-# Adam moves every weight about as far, so a unit's sum moves with its number of inputs. Wider layers
-# take proportionally smaller steps, and one rate suits all sizes (Yang et al., Tensor Programs V).
-_FULL_RATE_INPUTS = 32
+_RESULTS_PER_MERGE = 16
+_MAX_COLLECTED_BYTES = 128 << 20
+_MIN_BATCH_SIZE = 16
 
 
 @dataclass(frozen=True)
-class Optimizer:
-    """Adam's settings, and how the rows are dealt out.
+class Batching:
+    """How the training rows are dealt out to shards and batches.
 
     A table gets one shard per ``min_shard_rows`` until it has ``usual_shards``, and more only when
     they would exceed ``max_shard_rows``. Batches shrink where a shard would otherwise take fewer
@@ -39,50 +39,22 @@ class Optimizer:
     """
 
     batch_size: int = 512
-    beta_1: float = 0.9
-    beta_2: float = 0.999
-    epsilon: float = 1e-7
-    min_steps: int = 24
-    min_shard_rows: int = 1000
+    min_steps: int = 32
+    min_shard_rows: int = 500
     usual_shards: int = 8
-    max_shard_rows: int = 500_000
+    max_shard_rows: int = 200_000
 
     def shards_for(self, rows: int) -> int:
         """The number of shards. It depends on the rows alone, so no cluster changes the result."""
         wanted = min(math.ceil(rows / self.min_shard_rows), self.usual_shards)
         return max(wanted, math.ceil(rows / self.max_shard_rows), 2)
 
-
-@dataclass(frozen=True)
-class State:
-    """The weights, Adam's two moments of each, and the steps taken, as one vector to average."""
-
-    shapes: Mapping[str, tuple[int, ...]]
-    vector: np.ndarray
-
-    @staticmethod
-    def starting_from(weights: Weights) -> "State":
-        """The given weights with no steps taken."""
-        flat = np.concatenate([value.ravel() for value in weights.values()], dtype=np.float32)
-        shapes = {name: value.shape for name, value in weights.items()}
-        return State(shapes, np.pad(flat, (0, 2 * len(flat) + 1)))
-
-    def parts(self) -> list[Weights]:
-        """Named views of the weights, the first moments and the second moments."""
-        ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()])
-        return [
-            {name: flat.reshape(self.shapes[name]) for name, flat in zip(self.shapes, np.split(part, ends))}
-            for part in self.vector[:-1].reshape(3, -1)
-        ]
-
-    @property
-    def weights(self) -> Weights:
-        """The weights alone."""
-        return self.parts()[0]
+    def batch_size_for(self, shard_rows: int) -> int:
+        """The rows per step in a shard of the given size."""
+        return min(max(shard_rows // self.min_steps, _MIN_BATCH_SIZE), self.batch_size)
 
 
-@dataclass(frozen=True)
-class Sweep:
+class PassResult(NamedTuple):
     """The errors of the weights that a pass began with, and the state that it trained from them."""
 
     mape: float
@@ -93,26 +65,29 @@ class Sweep:
 class Shards:
     """The priced training and hold-out examples, shuffled by key and cached until :meth:`close`.
 
-    ``examples`` should be a stored table with ``copies``, from which Spark can rebuild any shard
-    that is lost with its executor.
+    ``examples`` should derive from stored tables, from which Spark can rebuild any shard that is
+    lost with its executor. The ``copies`` of a listing all count, and go to different shards.
     """
 
-    def __init__(self, examples: DataFrame, network: Network, optimizer: Optimizer, seed: int):
-        self.network, self.optimizer, self.seed = network, optimizer, seed
+    def __init__(
+        self, examples: DataFrame, network: Network, adam: Adam, batching: Batching, seed: int
+    ):
+        self._network, self._adam, self._seed = network, adam, seed
         trains = F.col("split") == TRAIN
         priced = examples.where(F.col("split").isin(TRAIN, HOLDOUT) & (F.col("price") > 0))
-        n_train, self._log_price = priced.where(trains).agg(F.sum("copies"), F.avg(F.log("price"))).head()
+        n_train, log_price = priced.where(trains).agg(F.sum("copies"), F.avg(F.log("price"))).head()
         if not n_train:
             raise ValueError("There are no training rows with a positive price")
-        self.count = optimizer.shards_for(n_train)
-        self._batch_size = min(max(n_train // (self.count * optimizer.min_steps), 16), optimizer.batch_size)
+        self.typical_log_price = round(log_price, 3)
+        self.count = batching.shards_for(n_train)
+        self._batch_size = batching.batch_size_for(n_train // self.count)
+        self._steps = math.ceil(n_train / self.count / self._batch_size)
         self._rows = (
             unfold_copies(priced)
-            .withColumn("order", F.xxhash64(F.lit(seed), "sell_id", "copy"))
-            .select("order", trains.alias("trains"), "price", *network.inputs)
+            .withColumns({"order": F.xxhash64(F.lit(seed), "sell_id", "copy"), "trains": trains})
             .repartition(self.count, "order")
             .sortWithinPartitions("order")
-            .drop("order")
+            .drop("order", "copy")
             .persist()
         )
 
@@ -120,68 +95,60 @@ class Shards:
         """Free the cached rows."""
         self._rows.unpersist()
 
-    def initial_weights(self) -> Weights:
-        """Random starting weights for these examples."""
-        example = self._rows.limit(1).toArrow().combine_chunks().to_batches()[0]
-        return self.network.initial_weights(example, self._log_price, self.seed)
-
-    def sweep(
-        self, state: State, rate: float | None, label: tuple[int, ...], frozen: Mapping[str, int]
-    ) -> Sweep:
+    def run_pass(
+        self,
+        state: State,
+        rate: float | None,
+        label: tuple[int, ...],
+        frozen: Mapping[str, int],
+        prepare: Callable[[DataFrame], DataFrame],
+    ) -> PassResult:
         """Measure the state's weights and, given a ``rate``, train one epoch on in the same pass.
 
         ``label`` seeds the epoch's shuffling and dropout, so a retried task repeats itself.
+        ``prepare`` turns the cached rows into the network's inputs and must not shuffle them.
         """
-        network, optimizer, batch_size = self.network, self.optimizer, self._batch_size
-        shapes, seed = state.shapes, (self.seed, *label)
+        network, adam, batch_size, steps = self._network, self._adam, self._batch_size, self._steps
+        shapes, seed = state.shapes, (self._seed, *label)
         shared = self._rows.sparkSession.sparkContext.broadcast(state.vector)
 
-        def sweep_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pass_over_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             random = np.random.default_rng((*seed, TaskContext.get().partitionId()))
-            measured, trained = State(shapes, shared.value).weights, State(shapes, shared.value.copy())
-            sums = np.zeros(len(_SUMS))
+            start = State(shapes, shared.value)
+            descent, sums = Descent(adam, start, steps), np.zeros(len(_SUMS))
             for batch in batches:
                 trains = batch["trains"].to_numpy(zero_copy_only=False)
-                errors = np.abs(network.prices(measured, batch) / batch["price"].to_numpy() - 1)
+                errors = abs(network.prices(start.weights, batch) / batch["price"].to_numpy() - 1)
                 sums += trains.sum(), errors[trains].sum(), (~trains).sum(), errors[~trains].sum()
-                if rate is not None and trains.any():
-                    order = random.permutation(np.flatnonzero(trains))
-                    steps = map(batch.take, np.array_split(order, math.ceil(len(order) / batch_size)))
-                    _descend(trained, network, steps, optimizer, rate, frozen, random)
-            yield _result(sums, trained.vector[: 0 if rate is None else None])
-
-        results, parts = self._rows.mapInArrow(sweep_shard, _RESULT_COLUMNS), self.count
-        while parts > _FAN_IN:
-            parts = math.ceil(parts / _FAN_IN)
-            results = results.repartition(parts).mapInArrow(_averaged, _RESULT_COLUMNS)
-        (total,) = next(_averaged(results.toArrow().to_batches())).to_pylist()
+                if rate is None or not trains.any():
+                    continue
+                order = random.permutation(np.flatnonzero(trains))
+                for places in np.array_split(order, math.ceil(len(order) / batch_size)):
+                    rows = batch.take(places)
+                    descent.step(network.gradients(descent.weights, rows, random, frozen), rate)
+            yield _result(sums, np.zeros(0) if rate is None else descent.result().vector)
+
+        inputs = prepare(self._rows).select("trains", "price", *network.inputs)
+        total = self._merged(inputs.mapInArrow(pass_over_shard, _RESULT_COLUMNS), state)
         shared.destroy()
-        return Sweep(
+        return PassResult(
             total["train_error"] / total["n_train"],
             total["holdout_error"] / total["n_holdout"] if total["n_holdout"] else None,
             None if rate is None else State(shapes, np.frombuffer(total["state"], np.float32)),
         )
 
-
-def _descend(state, network, batches, optimizer, rate, frozen, random) -> None:
-    """Take a step of Adam (Kingma and Ba, 2015) per batch. Unused rows of tables stay as they are."""
-    weights, means, squares = state.parts()
-    for rows in batches:
-        state.vector[-1] += 1
-        steps = float(state.vector[-1])
-        size = rate * math.sqrt(1 - optimizer.beta_2**steps) / (1 - optimizer.beta_1**steps)
-        for name, found in network.gradients(weights, rows, random, frozen).items():
-            where, gradient = found if isinstance(found, RowSums) else (slice(None), found)
-            mean = gradient + optimizer.beta_1 * (means[name][where] - gradient)
-            square = gradient**2 + optimizer.beta_2 * (squares[name][where] - gradient**2)
-            means[name][where], squares[name][where] = mean, square
-            damping = min(_FULL_RATE_INPUTS / len(mean), 1) if name.endswith("kernel") else 1
-            weights[name][where] -= size * damping * mean / (np.sqrt(square) + optimizer.epsilon)
+    def _merged(self, results: DataFrame, state: State) -> dict:
+        collected = min(_MAX_COLLECTED_BYTES // state.vector.nbytes, _RESULTS_PER_MERGE)
+        parts = self.count
+        while parts > max(collected, 1):
+            parts = math.ceil(parts / _RESULTS_PER_MERGE)
+            results = results.repartition(parts).mapInArrow(_averaged, _RESULT_COLUMNS)
+        return next(_averaged(results.toArrow().to_batches())).to_pylist()[0]
 
 
 def _result(sums: np.ndarray, vector: np.ndarray) -> pa.RecordBatch:
-    row = dict(zip(_SUMS, sums.tolist(), strict=True)) | {"state": vector.astype(np.float32).tobytes()}
-    return pa.RecordBatch.from_pylist([row])
+    row = dict(zip(_SUMS, sums.tolist(), strict=True))
+    return pa.RecordBatch.from_pylist([row | {"state": vector.astype(np.float32).tobytes()}])
 
 
 def _averaged(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,8 @@ from forecourt.functions.arrays import as_matrix
 from forecourt.functions.numbers import round_price
 from forecourt.operators.cleaning import CATEGORY_FEATURES, with_features
 from forecourt.operators.encoding import NUMERIC_FEATURES
+from forecourt.operators.joins import lookup
+from forecourt.sources.storage import materialize
 
 NUMERIC_INPUTS = (*NUMERIC_FEATURES, "has_ownership")
 LAYERS = (1, 2, 3)
@@ -32,7 +34,9 @@ class StoredNetwork(Model):
     A larger one stays a table, and each of its layers is a join and a sum.
     """
 
-    def __init__(self, weights: DataFrame, name: str = "price", max_cells: int = MAX_BROADCAST_CELLS):
+    def __init__(
+        self, weights: DataFrame, name: str = "price", max_cells: int = MAX_BROADCAST_CELLS
+    ):
         super().__init__()
         own = weights.where(F.col("model_name") == name).drop("model_name")
         self._numbers = _scaled_inputs(own)
@@ -74,9 +78,9 @@ class StoredNetwork(Model):
         )
         for layer in LAYERS:
             total = F.sum(F.col("value") * F.col("weight"))
-            units = (
-                units.union(bias)
-                .join(self._connections.where(F.col("layer") == layer), "from_unit")
+            connections = self._connections.where(F.col("layer") == layer)
+            units = materialize(
+                lookup(units.union(bias), connections, ["from_unit"])
                 .groupBy("sell_id", F.col("to_unit").alias("from_unit"))
                 .agg((total if layer == LAYERS[-1] else F.greatest(total, F.lit(0))).alias("value"))
             )

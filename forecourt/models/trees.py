@@ -9,17 +9,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import as_matrix
 from forecourt.functions.draws import SEED
 from forecourt.operators.splits import HOLDOUT, TRAIN
+from forecourt.operators.training_sets import NUMBER_COLUMNS
 from forecourt.sources.storage import read_bytes, shared_folder, write_bytes
 from forecourt.sources.tables import small_table
 
+_CANDIDATE_SPLITS = 64
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -46,9 +50,14 @@ class CurvePoint(NamedTuple):
 
 
 class BoostedTreesModel(Model):
-    """Fitted trees and their ``curve``. ``transform`` adds the ``prediction`` of the best prefix."""
+    """Fitted trees, the ``slots`` that they read and their hold-out ``curve``.
+
+    ``transform`` adds the ``prediction`` of the trees up to the lowest MAPE.
+    """
 
-    def __init__(self, ensemble: GBTRegressionModel, slots: Sequence[int], curve: Sequence[CurvePoint]):
+    def __init__(
+        self, ensemble: GBTRegressionModel, slots: Sequence[int], curve: Sequence[CurvePoint]
+    ):
         super().__init__()
         self.ensemble, self.slots, self.curve = ensemble, slots, curve
 
@@ -87,7 +96,7 @@ class BoostedTreesModel(Model):
         def tree_price(leaves: pa.Array) -> pa.Array:
             return pa.array(_staged_prices(leaves, values)[:, -1])
 
-        reached = _with_leaves(self.ensemble, dataset.withColumn("features", _features(self.slots)))
+        reached = _with_leaves(self.ensemble, _with_features(dataset, self.slots))
         return reached.select(*dataset.columns, tree_price("leaves").alias("prediction"))
 
 
@@ -110,13 +119,12 @@ class BoostedTrees(Estimator):
         leaf_size = max(int(settings.min_leaf_share * n_listings), 1)
         uses = training.select(F.explode("hot_slots").alias("slot")).groupBy("slot").count()
         slots = sorted(row["slot"] for row in uses.where(F.col("count") >= leaf_size).collect())
-        rows = priced.select(
-            "split", "price", "copies", _features(slots).alias("features"), F.log("price").alias("label")
-        )
+        rows = _with_features(priced, slots).withColumn("label", F.log("price"))
         booster = GBTRegressor(
             lossType="absolute",
             weightCol="copies",
             maxDepth=settings.depth,
+            maxBins=_CANDIDATE_SPLITS,
             stepSize=settings.rate,
             minInstancesPerNode=leaf_size,
             seed=self.seed,
@@ -145,11 +153,16 @@ def stopping_point(curve: Sequence[CurvePoint], patience: int) -> int | None:
     return None
 
 
-def _features(slots: Sequence[int]) -> Column:
-    indicators = F.transform(
-        F.lit(np.array(slots, np.int32)), lambda slot: F.array_contains("hot_slots", slot).cast("double")
-    )
-    return array_to_vector(F.concat("numbers", indicators))
+def _with_features(examples: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """Add the sparse vector ``features``: the numbers, then an indicator for each of the slots."""
+    numbers = {name: F.col("numbers")[place] for place, name in enumerate(NUMBER_COLUMNS)}
+    rows = examples.withColumns(numbers | {"_slots": F.col("hot_slots").cast("array<string>")})
+    parts = list(numbers)
+    if slots:
+        names = [str(slot) for slot in slots]
+        rows = CountVectorizerModel.from_vocabulary(names, "_slots", "_indicators").transform(rows)
+        parts.append("_indicators")
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
 
 
 def _with_leaves(ensemble: GBTRegressionModel, rows: DataFrame) -> DataFrame:
@@ -186,11 +199,9 @@ def _curve(ensemble: GBTRegressionModel, holdout: DataFrame) -> list[CurvePoint]
         yield pa.record_batch([np.arange(1, len(values) + 1), *sums], columns)
 
     columns = ["n_trees", "n", "relative", "squared", "absolute"]
-    parts = (
-        _with_leaves(ensemble, holdout)
-        .select("price", "copies", "leaves")
-        .mapInArrow(error_sums, "n_trees bigint, n double, relative double, squared double, absolute double")
-    )
+    schema = "n_trees bigint, n double, relative double, squared double, absolute double"
+    reached = _with_leaves(ensemble, holdout).select("price", "copies", "leaves")
+    parts = reached.mapInArrow(error_sums, schema)
     relative, squared, absolute = (F.try_divide(F.sum(name), F.sum("n")) for name in columns[2:])
     points = parts.groupBy("n_trees").agg(relative, F.sqrt(squared), absolute)
     return sorted(CurvePoint(*row) for row in points.collect())

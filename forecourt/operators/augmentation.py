@@ -50,7 +50,8 @@ class Step:
             return stack
         pick, *shares = draws[chosen, 1:].T
         strength = np.take(self.strengths, (pick * len(self.strengths)).astype(int))
-        settings = [(low + shares[i] * (high - low)) * strength for i, (low, high) in enumerate(self.ranges)]
+        spans = zip(shares, self.ranges)
+        settings = [(low + share * (high - low)) * strength for share, (low, high) in spans]
         if chosen.all():
             return self.alter(stack, *settings)
         result = stack.copy()
@@ -60,7 +61,7 @@ class Step:
 
 Recipe = Sequence[Step]
 
-# The training recipe: its steps in order, with their probabilities and the ranges of their settings.
+# The training recipe: its steps in order, with their probabilities and their settings' ranges.
 FULL_RECIPE: Recipe = (
     Step("clahe", 0.25, pixels.clahe, [(1, 10)]),
     Step("channel_shuffle", 0.25, pixels.reorder_channels, [(0, 1)] * 3),
@@ -99,12 +100,13 @@ def augment(
     size: Size | None = None,
     where: Column | None = None,
     with_pixels: bool = True,
+    with_digests: bool = False,
 ) -> DataFrame:
     """Give each picture one random pass of a recipe, after resizing it to ``size`` if given.
 
-    Adds ``applied``, the steps drawn, with ``before_md5`` and ``pixels_md5``, the digests before and
-    after them. Draws differ by ``sell_id`` and, if there is such a column, by ``variant``. Rows
-    that fail ``where`` draw no step. Without ``with_pixels`` only the digests are returned.
+    Adds ``applied``, the steps drawn. Draws differ by ``sell_id`` and, if there is such a column,
+    by ``variant``. Rows that fail ``where`` draw no step. ``with_digests`` adds ``before_md5`` and
+    ``pixels_md5``, which describe the picture before and after the steps.
     """
 
     def altered(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
@@ -112,11 +114,13 @@ def augment(
         draws = as_matrix(rows["_draws"]).reshape(len(stack), len(recipe), _DRAWS_PER_STEP)
         for place, step in enumerate(recipe):
             result = step.apply(result, draws[:, place])
-        earlier = digests(before)
-        later = earlier if result is before else digests(result)
-        return as_picture_columns(result) | {"before_md5": earlier, "pixels_md5": later}
+        made = as_picture_columns(result) if with_pixels else {}
+        if with_digests:
+            made["before_md5"] = digests(before)
+            made["pixels_md5"] = made["before_md5"] if result is before else digests(result)
+        return made
 
-    columns = dict.fromkeys(["before_md5", "pixels_md5"], "string")
+    columns = {"before_md5": "string", "pixels_md5": "string"} if with_digests else {}
     columns |= PICTURE_COLUMNS if with_pixels else {}
     drawn = _with_draws(pictures, recipe, seed, F.lit(True) if where is None else where)
     return map_pictures(drawn, altered, columns, size or (1, 1)).drop("_draws")

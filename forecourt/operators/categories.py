@@ -1,11 +1,16 @@
 """Frequencies of category values, and values that one table has and another lacks."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import LABELLED, SCORING, tag_samples
+from forecourt.operators.joins import lookup
 from forecourt.operators.ordering import ranked
+from forecourt.operators.quantiles import box_stats
 from forecourt.operators.reshape import Columns, category_cells
+from forecourt.sources.storage import materialize
 
 CATEGORY_KEY = ["column_name", "category"]
 
@@ -34,11 +39,27 @@ def top_categories(rows: DataFrame, columns: Columns, k: int) -> DataFrame:
 
 
 def rows_in_top_categories(rows: DataFrame, column: str, k: int) -> DataFrame:
-    """The rows whose value is among the column's ``k`` most frequent, with its ``n`` and ``rank``."""
+    """The rows with one of the column's ``k`` commonest values, with its ``n`` and ``rank``."""
     top = top_categories(rows, [column], k).select(F.col("category").alias(column), "n", "rank")
     return rows.join(F.broadcast(top), column)
 
 
+def top_category_boxes(
+    rows: DataFrame, columns: Columns, shown: Mapping[str, int], target: str
+) -> DataFrame:
+    """Box-plot numbers of the target for each column's ``shown`` most frequent categories."""
+    names, most = F.lit(list(shown)), max(shown.values())
+    position = F.array_position(names, F.col("column_name")).cast("int")
+    # Boxes are numbered so that their names need not go through the sort with every value.
+    boxes = materialize(
+        top_categories(rows, columns, most)
+        .where(F.col("rank") <= F.element_at(F.lit(list(shown.values())), position))
+        .select(*CATEGORY_KEY, (position * most + F.col("rank")).alias("box"))
+    )
+    values = lookup(category_cells(rows, columns, [target]), boxes, CATEGORY_KEY)
+    return boxes.join(box_stats(values, ["box"], target), "box").drop("box")
+
+
 def unseen_categories(train: DataFrame, test: DataFrame, columns: Columns) -> DataFrame:
     """The values, null included, that ``test`` has and ``train`` never shows.
 

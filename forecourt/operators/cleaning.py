@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, StringType
 
 from forecourt.functions import listing_fields as fields
 from forecourt.functions.numbers import finite, shifted_log, square_root
+from forecourt.operators.joins import lookup
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import LISTING_COLUMNS
 
@@ -30,7 +31,7 @@ CLEAN_COLUMNS = (
 
 
 def tag_samples(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Both tables as stored, told apart by ``sample``. A column that one of them lacks is null."""
+    """Both tables as they are, told apart by ``sample``. A column that one lacks is null."""
     return train.select(F.lit(LABELLED).alias("sample"), "*").unionByName(
         test.select(F.lit(SCORING).alias("sample"), "*"), allowMissingColumns=True
     )
@@ -39,7 +40,7 @@ def tag_samples(train: DataFrame, test: DataFrame) -> DataFrame:
 def replace_maximum(
     rows: DataFrame, column: str, replacement: int | float, above: float | None = None
 ) -> DataFrame:
-    """Replace every value equal to the column's greatest; with ``above``, only if it is higher."""
+    """Replace every value equal to the column's greatest; with ``above``, only if it is more."""
     value = F.col(column)
     is_top = value == rows.select(F.max(column)).scalar()
     if above is not None:
@@ -126,7 +127,7 @@ def with_problems(
     ``photographed`` holds the ``sell_id`` of every readable picture.
     """
     pictured = materialize(photographed.groupBy("sell_id").agg(F.count("*").alias("n_photos")))
-    checked = with_parsed_fields(listings).join(pictured, "sell_id", "left")
+    checked = with_parsed_fields(lookup(listings, pictured, ["sell_id"], "left"))
     problems = {
         "no_owners": F.col("vladelzy").isNull(),
         "no_name": F.col("name").isNull(),

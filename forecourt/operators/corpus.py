@@ -26,9 +26,9 @@ def tokenized(texts: DataFrame, column: str = "description") -> DataFrame:
 
 
 def with_kept_text(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Add ``kept_text``, the normalized description less short and stop words, and ``n_words``."""
+    """Add ``kept_text``, the normalized text less short and stop words, and its ``n_words``."""
     dictionary = Dictionary(_dropped(stopwords).distinct())
-    kept = dictionary.translate(texts.withColumn("words", _candidates()), "words", "words", "keep")
+    kept = dictionary.translate(texts, _candidates(), "words", unknown="keep")
     results = {"kept_text": F.array_join("words", " "), "n_words": F.size("words")}
     return kept.withColumns(results).drop("words")
 
@@ -41,7 +41,7 @@ def with_lemma_text(texts: DataFrame, stopwords: DataFrame, lemmas: DataFrame) -
     )
     preferred = F.min(F.struct("choice", "value"))["value"].alias("value")
     dictionary = Dictionary(choices.groupBy("word").agg(preferred))
-    forms = dictionary.translate(texts.withColumn("words", _candidates()), "words", "words", "keep")
+    forms = dictionary.translate(texts, _candidates(), "words", unknown="keep")
     return forms.withColumn("lemma_text", F.array_join("words", " ")).drop("words")
 
 
@@ -55,7 +55,7 @@ def out_of_band_words(corpus: DataFrame, band: tuple[int, int] = RANK_BAND) -> D
 def clean_corpus(
     texts: DataFrame, stopwords: DataFrame, lemmas: DataFrame, band: tuple[int, int] = RANK_BAND
 ) -> DataFrame:
-    """Replace ``description`` by ``clean_text``, its lemmas less those out of band, and ``n_words``.
+    """Replace ``description`` by ``clean_text``, the lemmas that rank in the band, and ``n_words``.
 
     The words to remove grow with the corpus while the band has a fixed size, so the band is what
     is looked up. A word that ranking splits, such as one with an underscore, has no rank and stays.
@@ -64,7 +64,7 @@ def clean_corpus(
     leading = rank_words(tokenized(lemmatized, "lemma_text"), limit=band[1])
     in_band = leading.where(F.col("rank") >= band[0]).select("word", F.lit(True).alias("value"))
     words = lemmatized.withColumn("words", text.spaced_words(F.col("lemma_text")))
-    marked = Dictionary(materialize(in_band)).translate(words, "words", "in_band", unknown="null")
+    marked = Dictionary(materialize(in_band)).translate(words, F.col("words"), "in_band", "null")
     kept = F.zip_with(
         "words", "in_band", lambda word, found: F.when(found | ~text.is_one_token(word), word)
     )
@@ -76,8 +76,10 @@ def clean_corpus(
 
 
 def _candidates() -> Column:
+    """The normalized words of a description that are long enough to keep."""
     return text.long_words(text.squeeze(text.normalize(F.col("description"))))
 
 
 def _dropped(stopwords: DataFrame) -> DataFrame:
+    """Dictionary entries that drop the stop words."""
     return stopwords.select("word", F.lit(None).cast("string").alias("value"))

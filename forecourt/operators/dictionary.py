@@ -5,39 +5,38 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from forecourt.operators.joins import fits_broadcast, lookup
 from forecourt.sources.storage import materialize
 
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 16
-
 Unknown = Literal["keep", "drop", "null"]
 
 
 class Dictionary:
     """A table of ``word`` and ``value``, with one row per word, prepared for lookups.
 
-    Its size is measured first. A small dictionary is sent to every task, and texts are translated
-    where they are. A larger one is joined to the words of each distinct text.
+    Within the broadcast limit it is sent to every task and texts are translated where they are,
+    without a shuffle. That takes an Arrow function, as Spark searches its maps entry by entry. A
+    larger dictionary is joined to the words of each distinct text.
     """
 
-    def __init__(self, entries: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, entries: DataFrame):
         entries = entries.select("word", "value")
         self._result_type = ArrayType(entries.schema["value"].dataType)
-        size = F.sum(F.octet_length(F.concat_ws("", "word", "value")) + _BYTES_PER_ENTRY)
-        if (entries.agg(size).head()[0] or 0) <= max_bytes:
+        self._shared = self._stored = None
+        if fits_broadcast(entries):
             self._shared = entries.sparkSession.sparkContext.broadcast(entries.toArrow())
         else:
-            self._shared, self._stored = None, materialize(entries)
+            self._stored = materialize(entries.withColumn("known", F.lit(True)))
 
-    def translate(self, rows: DataFrame, words: str, into: str, unknown: Unknown) -> DataFrame:
+    def translate(self, rows: DataFrame, words: Column, into: str, unknown: Unknown) -> DataFrame:
         """Add the array ``into``, with the value of each word of the non-null array ``words``.
 
         A word that the dictionary lacks is kept as it is, dropped, or gives null. In the first two
-        cases, a word whose value is null is dropped; in the last, the result lines up with ``words``.
+        cases, a word whose value is null is dropped; in the last, values line up with their words.
         """
         if self._shared is None:
             return self._by_join(rows, words, into, unknown)
@@ -49,23 +48,23 @@ class Dictionary:
 
         return rows.withColumn(into, translate_words(words))
 
-    def _by_join(self, rows: DataFrame, words: str, into: str, unknown: Unknown) -> DataFrame:
+    def _by_join(self, rows: DataFrame, words: Column, into: str, unknown: Unknown) -> DataFrame:
         keyed = rows.withColumn("_text", F.unhex(F.sha2(F.to_json(words), 256)))
+        texts = materialize(keyed.select("_text", words.alias("words")).dropDuplicates(["_text"]))
+        occurrences = texts.select("_text", F.posexplode("words").alias("place", "word"))
         value = F.col("value")
         if unknown == "keep":
             value = F.when(F.col("known"), value).otherwise(F.col("word"))
         in_order = F.sort_array(F.collect_list(F.struct("place", value.alias("value"))))["value"]
         # A group is the words of one text, however many rows repeat that text.
         translated = materialize(
-            keyed.select("_text", words)
-            .dropDuplicates(["_text"])
-            .select("_text", F.posexplode(words).alias("place", "word"))
-            .join(self._stored.withColumn("known", F.lit(True)), "word", "left")
+            lookup(occurrences, self._stored, ["word"], "left")
             .groupBy("_text")
             .agg((in_order if unknown == "null" else F.array_compact(in_order)).alias("_values"))
         )
         values = F.coalesce("_values", F.array().cast(self._result_type))
-        return keyed.join(translated, "_text", "left").withColumn(into, values).drop("_text", "_values")
+        found = lookup(keyed, translated, ["_text"], "left")
+        return found.withColumn(into, values).drop("_text", "_values")
 
 
 def _translate(texts: pa.Array, entries: pa.Table, unknown: Unknown) -> pa.Array:

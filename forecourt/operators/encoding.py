@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.categories import CATEGORY_KEY, count_categories
 from forecourt.operators.cleaning import CATEGORY_FEATURES
+from forecourt.operators.dictionary import Dictionary
+from forecourt.operators.joins import fits_broadcast, lookup
 from forecourt.operators.ordering import ranked
-from forecourt.operators.reshape import category_cells
+from forecourt.operators.reshape import category_cells, summary_rows
 from forecourt.session import run_together
 from forecourt.sources.storage import load_table, materialize, save_table
 
@@ -31,7 +33,7 @@ def scaler_statistics(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURE
         )
         for name in features
     ]
-    return rows.agg(F.array(*summaries).alias("features")).select(F.inline("features"))
+    return summary_rows(rows, summaries)
 
 
 def standard_scores(statistics: DataFrame) -> dict[str, Column]:
@@ -59,7 +61,7 @@ def level_name(column_name: Column, category: Column) -> Column:
 
 
 def label_encode(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and column: the value's sorted ``code``, -1 for null, and its z-score."""
+    """Per input row and column: the value's sorted ``code``, -1 for null, and its z-score."""
     counts = count_categories(rows, columns)
     code = F.when(F.col("category").isNull(), -1).otherwise(F.col("rank") - 1).cast("int")
     codes = ranked(counts, ["column_name"], [F.asc_nulls_last("category")]).withColumn("code", code)
@@ -76,7 +78,7 @@ def label_encode(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -
         codes.join(F.broadcast(moments), "column_name").select(level, code, scaled.alias("scaled"))
     )
     cells = category_cells(rows, columns, keep).select(*keep, "column_name", level)
-    return cells.join(dictionary, "level").drop("level")
+    return lookup(cells, dictionary, ["level"]).drop("level")
 
 
 class FeatureEncoding(Model):
@@ -108,17 +110,22 @@ class FeatureEncoding(Model):
         return cls(load_table(spark, folder, "scaler_statistics"), layout, columns)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        levels = self.layout.select(level_name(F.col("column_name"), F.col("category")), "slot")
-        joined, slots = dataset, []
-        # While the layout is under the broadcast threshold, one broadcast serves all these joins.
-        for name in self.columns:
-            level, slot = f"_{name}_level", f"_{name}_slot"
-            matches = level_name(F.lit(name), F.col(name)) == F.col(level)
-            joined = joined.join(levels.toDF(level, slot), matches, "left")
-            slots.append(slot)
-        hot_slots = F.array_compact(F.array(*slots)).alias("hot_slots")
-        scores = standard_scores(self.statistics)
-        return joined.select(*dataset.columns, hot_slots).withColumns(scores)
+        return self._with_hot_slots(dataset).withColumns(standard_scores(self.statistics))
+
+    def _with_hot_slots(self, rows: DataFrame) -> DataFrame:
+        slots = self.layout.select(level_name(F.col("column_name"), F.col("category")), "slot")
+        levels = {name: level_name(F.lit(name), F.col(name)) for name in self.columns}
+        if not fits_broadcast(self.layout):
+            words = F.array(*levels.values()).cast("array<string>")
+            dictionary = Dictionary(slots.toDF("word", "value"))
+            return dictionary.translate(rows, words, "hot_slots", unknown="drop")
+        # Spark sends the layout once and uses it for all these joins.
+        joined = rows
+        for name, level in levels.items():
+            own = F.broadcast(slots.toDF(f"_{name}_level", f"_{name}_slot"))
+            joined = joined.join(own, level == F.col(f"_{name}_level"), "left")
+        found = F.array(*(F.coalesce(f"_{name}_slot", F.lit(-1)) for name in levels))
+        return joined.select(*rows.columns, F.array_remove(found, -1).alias("hot_slots"))
 
 
 class FeatureEncoder(Estimator):

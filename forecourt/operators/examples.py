@@ -11,13 +11,16 @@ from forecourt.functions.draws import SEED
 from forecourt.operators.cleaning import combine_listings, tag_samples, with_features
 from forecourt.operators.corpus import TEXT_KEY, tokenized
 from forecourt.operators.encoding import scaler_statistics, standard_scores
+from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import spread
 from forecourt.operators.pictures import colour_vectors
 from forecourt.operators.splits import TRAIN, with_model_split
 from forecourt.operators.training_sets import sample_of
 from forecourt.sources.storage import materialize
 
-PHOTO_GRID = 4
+_PHOTO_GRID = 4
+# Three numbers per grid cell, and a flag for having a photo at all.
+PHOTO_VECTOR_SIZE = 3 * _PHOTO_GRID**2 + 1
 _BLANK_PICTURE = {"height": 1, "width": 1, "channels": 1, "pixels": b"\x80"}
 
 
@@ -35,25 +38,35 @@ def described_listings(train: DataFrame, test: DataFrame, seed: int = SEED) -> D
 
 
 def with_words(examples: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
-    """Add the ``words`` of each example's description."""
-    texts = tag_samples(train, test).select(*TEXT_KEY, "description").distinct()
-    described = examples.withColumn("sample", sample_of(F.col("split"))).join(texts, TEXT_KEY)
-    return tokenized(materialize(spread(described.drop("sample"), like=train)))
+    """Add the ``words`` of each example's description. Folding and joining share one shuffle."""
+    texts = tag_samples(train, test).select(*TEXT_KEY, "description").dropDuplicates(TEXT_KEY)
+    keyed = examples.withColumn("sample", sample_of(F.col("split")))
+    # Spark takes every string for a few bytes, and would broadcast descriptions of any length.
+    described = texts.join(keyed.hint("merge"), TEXT_KEY).drop("sample")
+    return tokenized(materialize(spread(described)))
 
 
-def with_photo_vectors(examples: DataFrame, pictures: DataFrame) -> DataFrame:
+def photo_vectors(pictures: DataFrame) -> DataFrame:
+    """A stored table of each picture's colours, as the vector ``photo``."""
+    return materialize(colour_vectors(pictures, _PHOTO_GRID))
+
+
+def with_photo_vectors(examples: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add ``has_photo`` and the vector ``photo``: colours and that flag, or zeros without one."""
-    joined = examples.join(materialize(colour_vectors(pictures, PHOTO_GRID)), "sell_id", "left")
     has_photo = F.col("photo").isNotNull()
-    colours = F.coalesce("photo", F.array_repeat(F.lit(0).cast("float"), 3 * PHOTO_GRID**2))
-    return joined.withColumns(
+    colours = F.coalesce("photo", F.array_repeat(F.lit(0).cast("float"), PHOTO_VECTOR_SIZE - 1))
+    return lookup(examples, vectors, ["sell_id"], "left").withColumns(
         {"has_photo": has_photo, "photo": F.array_append(colours, has_photo.cast("float"))}
     )
 
 
+def join_pictures(examples: DataFrame, pictures: DataFrame, how: str = "inner") -> DataFrame:
+    """Join pictures at their stored size. Neither side is ever broadcast."""
+    return examples.join(pictures.hint("merge"), "sell_id", how)
+
+
 def with_pictures(examples: DataFrame, pictures: DataFrame) -> DataFrame:
     """Add ``has_photo`` and the picture's columns, with one grey pixel where there is none."""
-    joined = examples.join(pictures, "sell_id", "left")
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in _BLANK_PICTURE.items()}
-    pictured = joined.withColumns({"has_photo": F.col("pixels").isNotNull(), **filled})
-    return materialize(spread(pictured, like=pictures))
+    joined = join_pictures(examples, pictures, "left")
+    return spread(materialize(joined.withColumns({"has_photo": F.isnotnull("pixels"), **filled})))

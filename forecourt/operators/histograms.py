@@ -1,7 +1,6 @@
 """Histograms of many measures at once.
 
 Each takes two passes: one finds the bounds, one row per measure and group, and the other counts.
-``groups`` is meant for tags with a handful of values, such as the sample.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import shifted_log
+from forecourt.operators.joins import lookup
 from forecourt.operators.reshape import Columns, measure_cells
 from forecourt.sources.storage import materialize
 
@@ -33,7 +33,7 @@ def step_histograms(
     low, high, step, last = (F.col(name) for name in ("low", "high", "step", "last_edge"))
     hundredth = F.greatest(_quotient(high - low, F.lit(100)), F.lit(1))
     reach = high - low + 1
-    bounds = (
+    bounds = materialize(
         _bounds(values, keys, F.col("value"))
         .withColumn("step", F.coalesce(_by_measure(steps).cast(_EXACT), hundredth.cast(_EXACT)))
         .withColumn("last_edge", _quotient(reach, step) - (reach % step == 0).cast("int"))
@@ -43,7 +43,7 @@ def step_histograms(
     closes_last_bin = (edge == last) & (distance % step == 0) & (last > 0)
     place = F.when(closes_last_bin, last - 1).otherwise(F.least(edge, last))
     bins = (
-        values.join(bounds, keys)
+        lookup(values, bounds, keys)
         .groupBy(*keys, low, step, last, place.alias("bin"))
         .agg(F.sum("count").alias("n"))
     )
@@ -81,7 +81,8 @@ def log_histograms(
     def edge_at_or_below(point: Column) -> Column:
         # Division can land one edge off the sums that define the edges.
         guess = F.floor((point - low) / step)
-        return guess + F.when(edge(guess) > point, -1).when(edge(guess + 1) <= point, 1).otherwise(0)
+        correction = F.when(edge(guess) > point, -1).when(edge(guess + 1) <= point, 1).otherwise(0)
+        return guess + correction
 
     bounds = materialize(
         _bounds(cells, keys, F.col("shifted"))
@@ -94,7 +95,7 @@ def log_histograms(
         .when((log == edge(last)) & (last > 0), last - 1)
         .otherwise(F.least(edge_at_or_below(log), last))
     )
-    bins = cells.join(bounds, keys).groupBy(*keys, low, step, last, place.alias("bin")).count()
+    bins = lookup(cells, bounds, keys).groupBy(*keys, low, step, last, place.alias("bin")).count()
     number = F.col("bin")
     return bins.select(
         *keys,
@@ -116,7 +117,7 @@ def paired_histograms(rows: DataFrame, measures: Columns, bins: int = 25) -> Dat
         _bounds(cells, keys, value).withColumns({"low": low - margin, "high": high + margin})
     )
     place = F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1)).cast("int")
-    counts = cells.join(F.broadcast(bounds), keys).groupBy(*keys, place.alias("bin")).count()
+    counts = lookup(cells, bounds, keys).groupBy(*keys, place.alias("bin")).count()
     grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return grid.join(F.broadcast(counts), [*keys, "bin"], "left").select(
         *keys,

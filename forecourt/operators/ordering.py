@@ -1,8 +1,8 @@
 """Ranks and running totals over groups of any size.
 
 A plain window sorts each group in one task. Here the rows are first cut into ranges of similar
-size along the sort order. Each range is then summed in its own task, and only one subtotal per
-range and group is needed to place it after the ranges before it.
+size along the sort order. Each range is handled by its own task, and only one subtotal per range
+and group is needed to place it after the ranges before it.
 """
 
 from collections.abc import Sequence
@@ -14,50 +14,49 @@ from forecourt.sources.storage import materialize
 
 Order = Sequence[str | Column]
 
+# A piece is the part of a group that lies in one range.
+_PIECE = ["_group", "_range"]
 
-def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Order, weight: Column, below: int | None = None
+
+def ranked(
+    rows: DataFrame, groups: Sequence[str], order: Order, limit: int | None = None
 ) -> DataFrame:
-    """Add ``preceding``, the weight of the group's earlier rows, and ``total``, that of them all.
+    """Add ``rank``, from 1 without gaps, and the group's ``total`` of rows; stop at ``limit``.
 
-    ``order`` must leave no ties within a group. With ``below``, only rows whose preceding weight
-    is less are returned, and later ranges are never sorted.
+    ``order`` must leave no ties within a group.
     """
-    # Range bounds come from a sample, so the assignment is stored before it is read twice.
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ranged = _stored(in_order.withColumn("_place", F.monotonically_increasing_id()), groups)
+    pieces = ranged.groupBy(*_PIECE).agg(
+        F.count("*").alias("subtotal"), F.min("_place").alias("_first_place")
     )
-    in_one_range = len(ranged.inputFiles()) <= 1
-    # A struct joins on null fields too; its constant field lets the list of groups be empty.
-    ranged = ranged.withColumn("_group", F.struct(F.col("_range").isNull(), *groups))
-    piece = Window.partitionBy("_group", "_range")
-    if in_one_range:
-        placed = ranged.withColumns({"_offset": F.lit(0), "total": F.sum(weight).over(piece)})
-    else:
-        placed = ranged.join(_range_offsets(ranged, weight), ["_group", "_range"])
-    if below is not None:
-        placed = placed.where(F.col("_offset") < below)
-    so_far = F.sum(weight).over(piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    totals = placed.select(
-        *rows.columns, (F.col("_offset") + so_far - weight).alias("preceding"), "total"
-    )
-    return totals if below is None else totals.where(F.col("preceding") < below)
+    rank = F.col("_offset") + F.col("_place") - F.col("_first_place") + 1
+    ranks = ranged.join(_placed(pieces), _PIECE).select(*rows.columns, rank.alias("rank"), "total")
+    return ranks if limit is None else ranks.where(F.col("rank") <= limit)
 
 
-def ranked(
-    rows: DataFrame, groups: Sequence[str], order: Order, limit: int | None = None
-) -> DataFrame:
-    """Add ``rank``, from 1 without gaps, and the group's ``total`` of rows; stop at ``limit``."""
-    totals = running_totals(rows, groups, order, F.lit(1), below=limit)
-    return totals.select(*rows.columns, (F.col("preceding") + 1).alias("rank"), "total")
+def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
+    """Add ``preceding``, the weight of the group's earlier rows, and ``total``, that of them all.
+
+    ``order`` must leave no ties within a group.
+    """
+    ranged = _stored(rows.repartitionByRange(*groups, *order), groups)
+    pieces = ranged.groupBy(*_PIECE).agg(F.sum(weight).alias("subtotal"))
+    so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    preceding = F.col("_offset") + F.sum(weight).over(so_far) - F.col(weight)
+    placed = ranged.join(_placed(pieces), _PIECE)
+    return placed.select(*rows.columns, preceding.alias("preceding"), "total")
 
 
-def _range_offsets(ranged: DataFrame, weight: Column) -> DataFrame:
+def _stored(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add each row's piece. Range bounds come from a sample, so storing is what fixes them."""
+    stored = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    # A struct joins on null fields too.
+    return stored.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``_offset`` in its group, and the group's ``total``."""
     group = Window.partitionBy("_group")
-    subtotals = ranged.groupBy("_group", "_range").agg(F.sum(weight).alias("subtotal"))
-    return subtotals.select(
-        "_group",
-        "_range",
-        (F.sum("subtotal").over(group.orderBy("_range")) - F.col("subtotal")).alias("_offset"),
-        F.sum("subtotal").over(group).alias("total"),
-    )
+    offset = F.sum("subtotal").over(group.orderBy("_range")) - F.col("subtotal")
+    return pieces.withColumns({"_offset": offset, "total": F.sum("subtotal").over(group)})

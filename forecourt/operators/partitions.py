@@ -1,35 +1,26 @@
 """Keeping work spread evenly, whether the input is tiny or one key holds most of it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SMALL_BYTES_PER_CORE = 8 << 20
-_COPIES_PER_CHUNK = 1000
-
+from forecourt.sources.storage import stored_bytes
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner expects so few bytes that a shuffle costs less than idle cores do."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= _SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+_SMALL_BYTES_PER_CORE = 16 << 20
+_COPIES_PER_CHUNK = 1000
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
-    A large input already comes in many splits and is returned as it is. The planner overrates
-    joins, so for those ``like`` names a table of about the same size.
+    A large input already comes in many splits and is returned as it is.
     """
-    if rows.isStreaming or not is_small(rows if like is None else like):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if stored_bytes(rows) > _SMALL_BYTES_PER_CORE * cores else rows.repartition(cores)
 
 
-def fold_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with its number of ``copies``. Rows equal in the keys must be equal."""
-    others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*others, F.count("*").alias("copies"))
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``. They are folded before the shuffle."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def unfold_copies(rows: DataFrame) -> DataFrame:
@@ -43,7 +34,7 @@ def unfold_copies(rows: DataFrame) -> DataFrame:
     many = (
         rows.where(copies > _COPIES_PER_CHUNK)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, start)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
     chunk = F.sequence(start, F.least(start + _COPIES_PER_CHUNK, copies) - 1)
     return few.unionByName(many).withColumn("copy", F.explode(chunk)).drop("_start", "copies")

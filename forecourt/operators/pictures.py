@@ -138,9 +138,8 @@ def stored_filters(
     filters = dict(per_filter.orderBy("to_unit").head(MAX_FILTERS + 1))
     if len(filters) > MAX_FILTERS:
         raise ValueError(f"Model {name!r} has more than {MAX_FILTERS} filters in one layer")
-    matrix = np.array(
-        [[inputs.get(unit, 0.0) for inputs in filters.values()] for unit in (*FILTER_INPUTS, "bias")]
-    )
+    units = (*FILTER_INPUTS, "bias")
+    matrix = np.array([[inputs.get(unit, 0.0) for inputs in filters.values()] for unit in units])
     return list(filters), matrix[:-1], matrix[-1]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import finite, mean_of, round_price
-from forecourt.operators.reshape import category_cells
+from forecourt.operators.reshape import category_cells, summary_rows
 
 MODELS = ("trees", "dense", "text", "multimodal")
 BLENDS = {"blend_all": MODELS, "blend_nets": ("dense", "text", "multimodal")}
@@ -78,6 +78,22 @@ def error_aggregates(price: Column, label: Column) -> list[Column]:
     ]
 
 
+def merged_error_aggregates() -> list[Column]:
+    """The same aggregates over rows that each hold :func:`error_aggregates` of a part."""
+    count = F.col("n_scored")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(count * value), F.sum(count))
+
+    return [
+        F.sum(count).alias("n_scored"),
+        F.sum("n_skipped").alias("n_skipped"),
+        mean(F.col("mape")).alias("mape"),
+        mean(F.col("mae")).alias("mae"),
+        F.sqrt(mean(F.col("rmse") ** 2)).alias("rmse"),
+    ]
+
+
 def error_metrics(lines: DataFrame, listings: DataFrame) -> DataFrame:
     """The errors of each model's current prices, raw and rounded."""
     price = F.col("price")
@@ -94,7 +110,8 @@ def error_metrics(lines: DataFrame, listings: DataFrame) -> DataFrame:
 def errors_by_segment(lines: DataFrame, listings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each model's MAPE and number of over-priced listings per value of the given columns."""
     price, label = F.col("price"), F.col("label")
-    scored = current_prices(lines).where(price.isNotNull()).join(labels(listings, columns), "sell_id")
+    priced = current_prices(lines).where(price.isNotNull())
+    scored = priced.join(labels(listings, columns), "sell_id")
     return (
         category_cells(scored, columns, ["model_name", "price", "label"])
         .where(F.col("category").isNotNull())
@@ -117,7 +134,7 @@ def compare_candidates(scored: DataFrame, candidates: Sequence[str]) -> DataFram
         )
         for name in candidates
     ]
-    return scored.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return summary_rows(scored, results)
 
 
 class MapeEvaluator(Evaluator):
@@ -128,7 +145,8 @@ class MapeEvaluator(Evaluator):
         self.prediction, self.label = prediction, label
 
     def _evaluate(self, dataset: DataFrame) -> float | None:
-        return dataset.agg(F.avg(relative_error(F.col(self.prediction), F.col(self.label)))).head()[0]
+        error = relative_error(F.col(self.prediction), F.col(self.label))
+        return dataset.agg(F.avg(error)).head()[0]
 
     def isLargerBetter(self) -> bool:
         return False

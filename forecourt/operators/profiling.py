@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import finite, shifted_log
-from forecourt.operators.reshape import category_cells
+from forecourt.operators.reshape import category_cells, summary_rows
 from forecourt.sources.tables import small_table
 
 # The greatest number of distinct values in each class; anything above is "other".
@@ -139,4 +139,4 @@ def _per_column(rows: DataFrame, aggregates: dict[str, list[Column]]) -> DataFra
     results = [
         F.struct(F.lit(name).alias("column_name"), *values) for name, values in aggregates.items()
     ]
-    return rows.agg(F.array(*results).alias("columns")).select(F.inline("columns"))
+    return summary_rows(rows, results)

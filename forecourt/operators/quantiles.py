@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import finite, total_of
+from forecourt.operators.joins import lookup
 from forecourt.operators.ordering import running_totals
 from forecourt.operators.reshape import measure_cells
 from forecourt.sources.storage import materialize
@@ -22,7 +23,7 @@ FENCE_REACH = 1.5
 def distribution(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """Each group's distinct finite values with their ``count``, ``preceding`` and ``total``."""
     counts = _finite_values(rows, groups, column).groupBy(*groups, "value").count()
-    return running_totals(counts, groups, ["value"], F.col("count"))
+    return running_totals(counts, groups, ["value"], "count")
 
 
 def quantile(fraction: float) -> Column:
@@ -84,7 +85,7 @@ def box_outliers(rows: DataFrame, groups: Sequence[str], column: str) -> DataFra
     fences = materialize(summary.select(*groups, "low_fence", "high_fence"))
     value = finite(F.col(column))
     side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
-    return rows.join(fences, list(groups)).withColumn("side", side).where(F.col("side").isNotNull())
+    return lookup(rows, fences, groups).withColumn("side", side).where(F.col("side").isNotNull())
 
 
 def fill_with_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -156,6 +157,6 @@ def _values_with_summary(
 ) -> tuple[DataFrame, list[Column]]:
     """Distinct values beside their group's summary, and aggregates that carry the summary on."""
     values = distribution(rows, groups, column).withColumn("_key", F.struct(F.lit(0), *groups))
-    summary = _summary(values, ["_key"])
+    summary = materialize(_summary(values, ["_key"]))
     kept = [F.first(name).alias(name) for name in summary.columns if name != "_key"]
-    return values.join(summary, "_key"), kept
+    return lookup(values, summary, ["_key"]), kept

@@ -26,7 +26,14 @@ def measure_cells(rows: DataFrame, columns: Columns, keep: Sequence[str] = ()) -
     return cells.where(F.abs("value") < float("inf"))
 
 
-def _cells(rows, columns, keep, label: str, content: str, kind: str) -> DataFrame:
+def summary_rows(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
+    """One row per struct of aggregates, all from one pass. An empty input gives them too."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def _cells(
+    rows: DataFrame, columns: Columns, keep: Sequence[str], label: str, content: str, kind: str
+) -> DataFrame:
     values = {name: value.cast(kind) for name, value in named(columns).items()}
     exploded = rows.select(*keep, F.posexplode(F.array(*values.values())).alias("_place", content))
     return exploded.select(*keep, F.get(F.lit(list(values)), "_place").alias(label), content)

@@ -21,7 +21,7 @@ def with_holdout(
 def with_model_split(
     listings: DataFrame, percent: int = HOLDOUT_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Split tagged listings into training, hold-out and scoring rows; the last lose their price."""
+    """Split tagged listings into training, hold-out and scoring rows. The last get no price."""
     scoring = F.col("sample") == SCORING
     return with_holdout(listings, "sell_id", percent, seed).withColumns(
         {

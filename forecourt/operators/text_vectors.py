@@ -7,15 +7,14 @@ entries by hashing, so no word of a text is left out and the vocabulary needs no
 
 import math
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import total_of
-from forecourt.sources.storage import load_table, save_table
+from forecourt.sources.storage import is_done, load_table, save_table, table_path
 
 VECTOR_SIZE = 256
 _TABLE = "telling_words"
@@ -41,12 +40,17 @@ class TextVectorModel(Model):
         """Read a model written by :meth:`save`."""
         return cls(load_table(spark, folder, _TABLE), size)
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        """Whether :meth:`save` has finished in the folder."""
+        return is_done(spark, table_path(folder, _TABLE))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         telling = sorted(row["word"] for row in self.telling_words.head(self.size // 2))
-        hashing = HashingTF(
+        hashed = HashingTF(
             inputCol="words", outputCol="_hashed", numFeatures=self.size - len(telling), binary=True
-        )
-        rows = Normalizer(inputCol="_hashed", outputCol="_shared").transform(hashing.transform(dataset))
+        ).transform(dataset)
+        rows = Normalizer(inputCol="_hashed", outputCol="_shared").transform(hashed)
         parts = ["_shared"]
         if telling:
             own = CountVectorizerModel.from_vocabulary(telling, "words", "_own", binary=True)
@@ -66,8 +70,8 @@ class TextVectorizer(Estimator):
         self.size = size
 
     def _fit(self, dataset: DataFrame) -> TextVectorModel:
-        priced = dataset.where(F.col("price") > 0)
-        unexplained = F.log("price") - _linear_log_price(priced)
+        priced = _with_expected_log_price(dataset.where(F.col("price") > 0))
+        unexplained = F.log("price") - F.col("expected")
         residual = F.greatest(F.least(unexplained, F.lit(_RESIDUAL_LIMIT)), F.lit(-_RESIDUAL_LIMIT))
         residuals = priced.select(residual.alias("residual"), "words")
         centred = F.col("residual") - residuals.select(F.avg("residual")).scalar()
@@ -85,14 +89,11 @@ class TextVectorizer(Estimator):
         return TextVectorModel(strongest, self.size)
 
 
-def _linear_log_price(priced: DataFrame) -> Column:
-    """The least-squares fit of ln(price) on ``numbers``, from one pass that sums their products."""
-    terms = F.concat(F.array(F.log("price"), F.lit(1.0)), "numbers")
-    products = F.flatten(F.transform("terms", lambda a: F.transform("terms", lambda b: a * b)))
-    cells = priced.select(terms.alias("terms")).select(F.posexplode(products).alias("cell", "product"))
-    sums = np.array([total for _, total in sorted(cells.groupBy("cell").sum("product").collect())])
-    if not len(sums):
-        return F.lit(0.0)
-    moments = sums.reshape(math.isqrt(len(sums)), -1)
-    constant, *slopes = np.linalg.lstsq(moments[1:, 1:], moments[1:, 0], rcond=1e-9)[0].tolist()
-    return total_of(F.lit(constant), *(F.col("numbers")[i] * slope for i, slope in enumerate(slopes)))
+def _with_expected_log_price(priced: DataFrame) -> DataFrame:
+    """Add ``expected``, the least-squares fit of ln(price) on ``numbers``."""
+    if priced.isEmpty():
+        return priced.withColumn("expected", F.lit(0.0))
+    rows = priced.withColumns({"features": array_to_vector("numbers"), "label": F.log("price")})
+    # Some numbers are nearly functions of others. A slight penalty keeps the solution unique.
+    regression = LinearRegression(solver="normal", regParam=1e-6, predictionCol="expected")
+    return regression.fit(rows.select("features", "label")).transform(rows)

@@ -58,13 +58,13 @@ class TrainingSets:
 
     def examples(self) -> DataFrame:
         """One row per split and listing: ``price``, ``numbers``, ``hot_slots`` and ``copies``."""
-        return fold_copies(as_examples(self.rows), EXAMPLE_KEY)
+        return with_numbers(fold_copies(self.rows))
 
 
-def as_examples(encoded: DataFrame) -> DataFrame:
-    """Encoded listings with their numeric inputs gathered into the array ``numbers``."""
+def with_numbers(encoded: DataFrame) -> DataFrame:
+    """Gather the numeric inputs of encoded listings into the array ``numbers``."""
     numbers = F.array(*(F.col(name).cast("double") for name in NUMBER_COLUMNS))
-    return encoded.select(*EXAMPLE_KEY, "price", numbers.alias("numbers"), "hot_slots")
+    return encoded.withColumn("numbers", numbers).drop(*NUMBER_COLUMNS)
 
 
 def sample_of(split: Column) -> Column:

@@ -7,13 +7,14 @@ the first two must be copies.
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import pad_left
 from forecourt.operators.cleaning import LABELLED, SCORING
 from forecourt.operators.dictionary import Dictionary
 from forecourt.operators.ordering import ranked
+from forecourt.operators.reshape import summary_rows
 from forecourt.sources.storage import is_done, load_table, save_table, table_path
 
 # Ids stay below this number; 0 is padding.
@@ -40,7 +41,8 @@ def rank_words(corpus: DataFrame, limit: int | None = None) -> DataFrame:
     earliest, order = [], [F.desc("n")]
     for sample in (SCORING, LABELLED):
         text = F.when(is_first & (F.col("sample") == sample), F.col("sell_id"))
-        earliest += [F.min(text).alias(f"text_{sample}"), F.min_by("place", text).alias(f"place_{sample}")]
+        earliest.append(F.min(text).alias(f"text_{sample}"))
+        earliest.append(F.min_by("place", text).alias(f"place_{sample}"))
         order += [F.asc_nulls_last(f"text_{sample}"), F.asc(f"place_{sample}")]
     counts = occurrences.groupBy("word").agg(
         F.count_if(~is_first).alias("n"), F.count_if(is_first).alias("n_docs"), *earliest
@@ -64,7 +66,8 @@ def frequent_words(corpus: DataFrame, share: float = 0.001, error: float = 0.000
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n")
     )
     merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total")
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("n").alias("total"),
     )
     estimates = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("word", "n"), "total"
@@ -105,7 +108,7 @@ class SequenceEncoding(Model):
         if self._dictionary is None:
             entries = self.vocabulary.select("word", F.col("rank").cast("int").alias("value"))
             self._dictionary = Dictionary(entries)
-        return self._dictionary.translate(corpus, "words", "ranks", unknown="drop")
+        return self._dictionary.translate(corpus, F.col("words"), "ranks", unknown="drop")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         sequences = {"n_ids": F.size("ranks"), "ids": pad_left(F.col("ranks"), self.length)}
@@ -113,7 +116,7 @@ class SequenceEncoding(Model):
 
 
 class SequenceEncoder(Estimator):
-    """Fits a :class:`SequenceEncoding` on the words of a corpus that rank below ``cap``."""
+    """Fits a :class:`SequenceEncoding` on the words that rank below ``cap``. Save it before use."""
 
     def __init__(self, cap: int = VOCABULARY_CAP, length: int = SEQUENCE_LENGTH):
         super().__init__()
@@ -123,19 +126,17 @@ class SequenceEncoder(Estimator):
         return SequenceEncoding(rank_words(dataset, limit=self.cap - 1), self.length)
 
 
-def coverage(
-    corpus: DataFrame, encoding: SequenceEncoding, caps: Sequence[int]
-) -> DataFrame:
+def coverage(corpus: DataFrame, encoding: SequenceEncoding, caps: Sequence[int]) -> DataFrame:
     """Per sample and vocabulary cap: how many words and rows survive the cap and the length."""
 
-    def kept_below(cap: int):
+    def kept_below(cap: int) -> Column:
         return F.size(F.filter("ranks", lambda rank: rank < cap)).alias(f"kept_{cap}")
 
     sizes = encoding.with_ranks(corpus).select(
         "sample", F.size("words").alias("n_words"), *map(kept_below, caps)
     )
 
-    def summary(sample: int, cap: int):
+    def summary(sample: int, cap: int) -> Column:
         own, kept = F.col("sample") == sample, F.col(f"kept_{cap}")
         totals = {
             "n_words": F.col("n_words"),
@@ -144,11 +145,8 @@ def coverage(
             "n_empty": (kept == 0).cast("int"),
             "n_cut": (kept > encoding.length).cast("int"),
         }
-        return F.struct(
-            F.lit(sample).alias("sample"),
-            F.lit(cap).alias("cap"),
-            *(F.zeroifnull(F.sum(F.when(own, value))).alias(name) for name, value in totals.items()),
-        )
+        sums = [F.zeroifnull(F.sum(F.when(own, part))).alias(name) for name, part in totals.items()]
+        return F.struct(F.lit(sample).alias("sample"), F.lit(cap).alias("cap"), *sums)
 
     summaries = [summary(sample, cap) for sample in (LABELLED, SCORING) for cap in caps]
-    return sizes.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return summary_rows(sizes, summaries)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.listing_fields import defined_displacement, short_name
 from forecourt.operators import categories, cleaning, histograms, profiling, quantiles, significance
 from forecourt.operators.cleaning import SCORING, tag_samples
-from forecourt.operators.reshape import category_cells, measure_cells, named
+from forecourt.operators.reshape import measure_cells, named
 from forecourt.session import run_together
 from forecourt.sources.storage import materialize, output_folder, save_table
 from forecourt.sources.tables import read_listings, read_table
@@ -25,12 +25,12 @@ NEGLIGIBLE_P_VALUE = 1e-9
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of both listing tables: type, nulls, distinct values and their class."""
+    """Profile each column of both listing tables: type, nulls, distinct values and their class."""
     return tag_samples(*map(profiling.profile_columns, read_listings(spark, data_dir)))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns of both listing tables that have gaps, in one pass and without a profile."""
+    """List the columns of both listing tables that have gaps, without the cost of a profile."""
     return tag_samples(*map(profiling.null_counts, read_listings(spark, data_dir)))
 
 
@@ -128,13 +128,9 @@ def top_category_listings(spark: SparkSession, data_dir: str, models: int = 10)
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize price per frequent category with quartiles, whiskers and outlier counts."""
-    listings, key = _owned(spark, data_dir), categories.CATEGORY_KEY
     columns = {name: value for name, value in _category_columns().items() if name != "enginepower"}
-    shown = categories.top_categories(listings, columns, 15).where(
-        (F.col("rank") <= 10) | F.col("column_name").isin(*WIDER_BOX_PLOTS)
-    )
-    prices = category_cells(listings, columns, ["price"]).join(F.broadcast(shown), key, "left_semi")
-    return quantiles.box_stats(prices, key, "price")
+    shown = {name: 15 if name in WIDER_BOX_PLOTS else 10 for name in columns}
+    return categories.top_category_boxes(_owned(spark, data_dir), columns, shown, "price")
 
 
 def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

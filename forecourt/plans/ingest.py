@@ -4,18 +4,32 @@ Bad input never stops them; it goes to a quarantine table with a reason. Each jo
 tables, so running it again after a stop doubles nothing.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import lookup
 from forecourt.session import run_together
 from forecourt.sources import archives, jpeg, listing_csv
 from forecourt.sources.photos import is_readable, read_pictures
 from forecourt.sources.storage import materialize, output_folder, require_apart, save_table
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import TABLES, read_table
+
+# The input table that each delivered CSV file fills.
+_DELIVERED_TABLES = {
+    "train_listings": listing_csv.TRAIN_FILE,
+    "test_listings": listing_csv.TEST_FILE,
+    "submission_template": listing_csv.TEMPLATE_FILE,
+}
 
 
 def archive_unpack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the archives into the table ``members``, flattening paths, and list what was written."""
+    """Unpack the archives, flattening member paths, and list what was written.
+
+    The table ``members`` holds every member's bytes under ``verdict=unpacked``, and each unreadable
+    archive with its ``problem`` under ``verdict=quarantined``.
+    """
     folder = output_folder(spark, output_dir, "archive_unpack")
     unpacked = archives.unpack(read_table(spark, data_dir, "archives"))
     verdict = F.when(F.col("problem").isNull(), "unpacked").otherwise("quarantined")
@@ -56,11 +70,10 @@ def photo_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     files = read_table(spark, data_dir, "photo_files")
     inspected = materialize(jpeg.inspect(files))
     decoded = jpeg.decode_shots(files, jpeg.latest_shots(inspected))
-    faulty = inspected.select("file_path", jpeg.fault().alias("reason")).dropna()
     run_together(
         spark,
         lambda: save_table(decoded, folder, "decoded_photos"),
-        lambda: save_table(faulty, folder, "quarantined_files"),
+        lambda: save_table(jpeg.faulty_files(inspected), folder, "quarantined_files"),
     )
     return inspected.drop("written_at")
 
@@ -68,7 +81,7 @@ def photo_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def photo_store_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a new ``photos`` table with the JPEG files merged in, and say what became of each listing.
+    """Write a new ``photos`` table with the JPEG files merged in, and list what each listing got.
 
     A listing's latest readable file beats its stored picture, so merging twice changes nothing.
     """
@@ -76,7 +89,72 @@ def photo_store_merge(
     require_apart(spark, folder, data_dir)
     files = read_table(spark, data_dir, "photo_files")
     shots = materialize(jpeg.latest_shots(materialize(jpeg.inspect(files))))
-    kept = read_pictures(spark, data_dir).join(shots.select("sell_id"), "sell_id", "left_anti")
+    kept = lookup(read_pictures(spark, data_dir), shots.select("sell_id"), ["sell_id"], "left_anti")
     save_table(kept.unionByName(jpeg.decode_shots(files, shots)), folder, "photos")
     stored = read_table(spark, data_dir, "photos").where(is_readable())
     return jpeg.merge_actions(stored.select("sell_id", "height", "width").distinct(), shots)
+
+
+def archive_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the ``archives`` table into the input tables of the other jobs, and count their rows.
+
+    Writes ``train_listings``, ``test_listings``, ``submission_template`` and ``photos``, beside
+    ``quarantined_records`` and ``quarantined_files``. A listing that is delivered more than once
+    is kept once, as the archive with the greatest id has it.
+    """
+    folder = output_folder(spark, output_dir, "archive_import")
+    require_apart(spark, folder, data_dir)
+    return _import_archives(read_table(spark, data_dir, "archives"), folder)
+
+
+def zip_folder_import(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Do the same for the zip files below a folder. Of two deliveries, the later file wins."""
+    return _import_archives(archives.read_archive_folder(spark, data_dir), output_dir)
+
+
+def unpacked_folder_import(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Turn a folder with the three CSV files and ``img/<sell_id>.jpg`` into the input tables."""
+    tables = {
+        name: listing_csv.read_csv(spark, f"{data_dir}/{file}", file)
+        for name, file in _DELIVERED_TABLES.items()
+    }
+    files = jpeg.read_photo_folder(spark, f"{data_dir}/img")
+    return _save_and_count(spark, tables | _photo_tables(files), output_dir)
+
+
+def _import_archives(deliveries: DataFrame, folder: str) -> DataFrame:
+    def listing_tables() -> dict[str, DataFrame]:
+        records = materialize(listing_csv.archived_records(deliveries))
+        tables = {"quarantined_records": records.dropna(subset="problem")}
+        for name, file in _DELIVERED_TABLES.items():
+            latest = F.max(F.struct("archive_id", *TABLES[name])).alias("latest")
+            versions = listing_csv.good_records(records, file).groupBy("sell_id").agg(latest)
+            tables[name] = versions.select("latest.*").drop("archive_id")
+        return tables
+
+    def photo_tables() -> dict[str, DataFrame]:
+        members = archives.unpack(deliveries).where(F.col("path").endswith(".jpg"))
+        files = members.select(
+            F.concat_ws("/", "archive_id", "path").alias("file_path"),
+            F.col("archive_id").alias("written_at"),
+            "content",
+        )
+        return _photo_tables(materialize(files))
+
+    spark = deliveries.sparkSession
+    listings, photos = run_together(spark, listing_tables, photo_tables)
+    return _save_and_count(spark, listings | photos, folder)
+
+
+def _photo_tables(files: DataFrame) -> dict[str, DataFrame]:
+    inspected = materialize(jpeg.inspect(files))
+    photos = jpeg.decode_shots(files, jpeg.latest_shots(inspected))
+    return {"photos": photos, "quarantined_files": jpeg.faulty_files(inspected)}
+
+
+def _save_and_count(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    def save(name: str) -> DataFrame:
+        stored = save_table(tables[name], folder, name)
+        return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(save, name) for name in tables)))

@@ -1,31 +1,31 @@
 """Jobs that fit the learned price models.
 
-Unless given ``effort=FULL``, they fit the reduced models of :data:`forecourt.models.designs.QUICK`:
+Unless given ``budget=FULL``, they fit the reduced models of :data:`forecourt.models.designs.QUICK`:
 narrower layers, fewer epochs, and fewer and shallower trees at a higher rate. Each run logs that
 and records it in ``settings.json``. Hold-out prices only steer rates, stopping and the model kept.
 Run again with the same ``output_dir``, a job resumes after the last finished stage or model.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED
-from forecourt.functions.numbers import round_price
-from forecourt.models.baseline import MedianBaseline
-from forecourt.models.designs import QUICK, Effort
+from forecourt.models.designs import QUICK, Budget
 from forecourt.models.network import NetworkModel
-from forecourt.models.workshop import Workshop
+from forecourt.models.run import Fitted, TrainingRun
 from forecourt.operators import prices
 from forecourt.operators.cleaning import clean_listings
 from forecourt.operators.encoding import FeatureEncoding
 from forecourt.operators.prices import BLEND_COLUMNS, BLENDS, MODELS
-from forecourt.operators.splits import HOLDOUT, TRAIN, with_holdout, with_model_split
-from forecourt.operators.training_sets import EXAMPLE_KEY, as_examples
+from forecourt.operators.reshape import summary_rows
+from forecourt.operators.splits import HOLDOUT, TRAIN, with_model_split
+from forecourt.operators.training_sets import EXAMPLE_KEY, with_numbers
 from forecourt.session import run_together
 from forecourt.sources.price_files import read_price_files, write_price_files
-from forecourt.sources.storage import output_folder, save_table
+from forecourt.sources.storage import save_table
 from forecourt.sources.tables import read_table
 
 
@@ -33,63 +33,63 @@ def boosted_trees_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit boosted trees on the attributes, score the other listings and write the price files."""
-    shop = Workshop(spark, data_dir, output_dir, effort, seed)
-    return shop.submit("trees", shop.trees())
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.submit(run.trees())
 
 
 def boosting_curve(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
     """Track hold-out MAPE, RMSE and MAE as trees are added, and mark the best number of trees."""
-    model, _ = Workshop(spark, data_dir, output_dir, effort, seed).trees()
-    return model.curve_table(spark)
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.trees().model.curve_table(spark)
 
 
 def dense_network_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit a dense network on the attributes, score with its best weights and write the price files."""
-    shop = Workshop(spark, data_dir, output_dir, effort, seed)
-    return shop.submit("dense", shop.dense())
+    """Fit a dense network on the attributes, score with its best weights, write the price files."""
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.submit(run.dense())
 
 
 def training_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the dense network and return each epoch's rate and its training and hold-out MAPE."""
-    model, _ = Workshop(spark, data_dir, output_dir, effort, seed).dense()
-    return model.epochs(spark).drop("stage")
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.dense().model.epochs(spark).drop("stage")
 
 
 def model_store_round_trip(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
     """Save the dense network with its encoding, and price listings again from those files alone."""
-    shop = Workshop(spark, data_dir, output_dir, effort, seed)
-    before = shop.predictions(shop.dense()).drop("rounded")
-    listings = with_model_split(clean_listings(*shop.listings), seed=seed)
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    before = run.dense().predictions().drop("rounded")
+    listings = with_model_split(clean_listings(*run.listings), seed=seed)
     after = score_with_saved_network(
-        listings.where(F.col("split") != TRAIN).distinct(), shop.folder
+        listings.where(F.col("split") != TRAIN).distinct(), run.folder
     ).select(*EXAMPLE_KEY, F.col("prediction").alias("reloaded_prediction"))
     return before.join(after, EXAMPLE_KEY)
 
@@ -98,95 +98,98 @@ def score_with_saved_network(cleaned: DataFrame, run_folder: str) -> DataFrame:
     """Add the ``prediction`` of a run's dense network to cleaned listings, in any session."""
     spark = cleaned.sparkSession
     encoded = FeatureEncoding.load(spark, run_folder).transform(cleaned)
-    return NetworkModel.load(spark, f"{run_folder}/dense/model").transform(as_examples(encoded))
+    return NetworkModel.load(spark, f"{run_folder}/dense/model").transform(with_numbers(encoded))
 
 
 def text_tabular_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit one network on attributes and descriptions, in six stages, and write the price files."""
-    shop = Workshop(spark, data_dir, output_dir, effort, seed)
-    return shop.submit("text", shop.text())
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.submit(run.text())
 
 
 def staged_refit(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the text network at falling rates and return how each stage began and ended."""
-    model, _ = Workshop(spark, data_dir, output_dir, effort, seed).text()
-    return model.stages(spark)
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.text().model.stages(spark)
 
 
 def multimodal_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit one network on attributes, descriptions and photos, in seven stages, and write the files."""
-    shop = Workshop(spark, data_dir, output_dir, effort, seed)
-    return shop.submit("multimodal", shop.multimodal())
+    """Fit one network on attributes, descriptions and photos, in stages; write the price files."""
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.submit(run.multimodal())
 
 
 def word_order_regressor(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit embeddings and recurrent layers jointly with the attribute layers, and score the rest."""
-    shop = Workshop(spark, data_dir, output_dir, effort, seed)
-    return shop.predictions(shop.word_order())
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.word_order().predictions()
 
 
 def photo_backbone_finetune(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fine-tune the stored photo model inside a price network, stage by stage, and score the rest."""
-    shop = Workshop(spark, data_dir, output_dir, effort, seed)
-    return shop.predictions(shop.finetuned())
+    """Fine-tune the stored photo model inside a price network, in stages, and score the rest."""
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.finetuned().predictions()
 
 
 def full_valuation_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK,
+    budget: Budget = QUICK,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit all five models, write every price file and blend, and compare them on one hold-out."""
     for name in ("photos", "submission_template"):
         read_table(spark, data_dir, name)
-    shop = Workshop(spark, data_dir, output_dir, effort, seed)
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
 
-    def submit_all(shared_examples: str, *names: str) -> list[DataFrame]:
-        getattr(shop, shared_examples)
-        fits = [partial(lambda name: shop.submit(name, getattr(shop, name)()), name) for name in names]
-        return run_together(spark, *fits)
+    def submit_in_turn(*fits: Callable[[], Fitted]) -> list[DataFrame]:
+        return [run.submit(fit()) for fit in fits]
 
+    # Models that share their examples go one after the other; the rest go side by side.
     baseline, tabular, described = run_together(
         spark,
-        shop.baseline,
-        lambda: submit_all("attribute_examples", "trees", "dense"),
-        lambda: submit_all("text_examples", "text", "multimodal"),
+        run.baseline,
+        lambda: submit_in_turn(run.trees, run.dense),
+        lambda: submit_in_turn(run.text, run.multimodal),
     )
-    _write_blends(spark, shop.folder)
     scored = dict(zip(("baseline", *MODELS), (baseline, *tabular, *described), strict=True))
-    return save_table(_comparison(scored), shop.folder, "comparison")
+    _, comparison = run_together(
+        spark,
+        lambda: _write_blends(spark, run.folder),
+        lambda: save_table(_comparison(scored), run.folder, "comparison"),
+    )
+    return comparison
 
 
 def _write_blends(spark: SparkSession, folder: str) -> None:
@@ -198,19 +201,24 @@ def _write_blends(spark: SparkSession, folder: str) -> None:
 
 
 def _comparison(scored: dict[str, DataFrame]) -> DataFrame:
-    first, *others = scored
-    judged = scored[first].where(F.col("price") > 0).select("sell_id", F.col("price").alias("label"), F.col("prediction").alias(first))
-    for name in others:
-        held_out = scored[name].where((F.col("split") == HOLDOUT) & (F.col("price") > 0))
-        judged = judged.join(held_out.select("sell_id", F.col("prediction").alias(name)), "sell_id")
-    judged = prices.with_blends(judged).withColumn(f"{first}_rounded", round_price(F.col(first)))
+    """The errors of each model and blend on the priced hold-out listings that all have scored."""
+
+    def held_out(name: str) -> DataFrame:
+        rows = scored[name].where((F.col("split") == HOLDOUT) & (F.col("price") > 0))
+        return rows.select("sell_id", "price", F.col("prediction").alias(name))
+
+    def mape(column: str) -> Column:
+        return F.avg(prices.relative_error(F.col(column), F.col("price")))
+
+    judged = reduce(lambda left, right: left.join(right, ["sell_id", "price"]), map(held_out, scored))
     results = [
         F.struct(
             F.lit(name).alias("model_name"),
             F.count("*").alias("n_scored"),
-            F.avg(prices.relative_error(F.col(name), F.col("label"))).alias("mape"),
-            F.avg(prices.relative_error(F.col(f"{name}_rounded"), F.col("label"))).alias("rounded_mape"),
+            mape(name).alias("mape"),
+            mape(f"{name}_rounded").alias("rounded_mape"),
         )
         for name in (*scored, *BLENDS)
     ]
-    return judged.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    candidates = prices.with_blends(judged).withColumns(prices.rounded_prices(["baseline"]))
+    return summary_rows(candidates, results)

@@ -21,7 +21,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or fetch a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("forecourt").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,13 +7,22 @@ JVMs and without an imaging library, a small Java function calls the same reader
 import io
 import threading
 import zipfile
+from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import lookup
+from forecourt.operators.partitions import spread
 from forecourt.sources.photos import PHOTO_COLUMNS
-from forecourt.sources.storage import intermediate_folder, is_done, mark_done, write_bytes
+from forecourt.sources.storage import (
+    intermediate_folder,
+    is_done,
+    mark_done,
+    materialize,
+    write_bytes,
+)
 
 _FUNCTION, _CLASS = "forecourt_decode_jpeg", "forecourt.JpegDecoder"
 _RESULT = "height int, width int, pixels binary, mean_b double, mean_g double, mean_r double"
@@ -47,32 +56,34 @@ def decode(files: DataFrame) -> DataFrame:
 
 def inspect(files: DataFrame) -> DataFrame:
     """What :func:`decode` finds, without the pixels."""
-    return decode(files).drop("channels", "pixels")
+    return decode(spread(files)).drop("channels", "pixels")
 
 
-def fault() -> Column:
-    """Why an inspected file cannot enter the store, or null if it can."""
-    return F.when(~F.col("readable"), "unreadable").when(F.col("sell_id").isNull(), "misnamed")
+def faulty_files(inspected: DataFrame) -> DataFrame:
+    """The inspected files that cannot enter the store, with the ``reason``."""
+    return inspected.select("file_path", _fault().alias("reason")).dropna()
 
 
 def latest_shots(inspected: DataFrame) -> DataFrame:
     """Each listing's usable file that was written last; of equals, the greatest path."""
     latest = F.max(F.struct("written_at", "file_path", "height", "width")).alias("latest")
-    usable = inspected.where(fault().isNull())
+    usable = inspected.where(_fault().isNull())
     return usable.groupBy("sell_id").agg(latest).select("sell_id", "latest.*").drop("written_at")
 
 
 def decode_shots(files: DataFrame, shots: DataFrame) -> DataFrame:
     """The chosen files as rows of the photo store.
 
-    They are picked out while still compressed and decoded again, which costs less than storing and
-    shuffling raw pixels until the choice is known.
+    They are decoded again, which costs less than storing and shuffling raw pixels until the choice
+    is known. Most files are chosen, so it is the few others that are looked up and left out.
     """
-    return decode(files.join(shots, "file_path", "left_semi")).select(*PHOTO_COLUMNS)
+    others = materialize(files.select("file_path").join(shots, "file_path", "left_anti"))
+    chosen = lookup(files, others, ["file_path"], "left_anti")
+    return decode(spread(chosen)).select(*PHOTO_COLUMNS)
 
 
 def merge_actions(pictures: DataFrame, shots: DataFrame) -> DataFrame:
-    """Per listing, whether its stored picture is "kept" or a shot is "added" or has "replaced" it."""
+    """Per listing, whether its stored picture is "kept", "replaced" by a shot, or one "added"."""
     stored = pictures.select("sell_id", F.struct("height", "width").alias("stored"))
     keeps = F.col("file_path").isNull()
     action = F.when(keeps, "kept").when(F.col("stored").isNull(), "added").otherwise("replaced")
@@ -84,6 +95,10 @@ def merge_actions(pictures: DataFrame, shots: DataFrame) -> DataFrame:
     )
 
 
+def _fault() -> Column:
+    return F.when(~F.col("readable"), "unreadable").when(F.col("sell_id").isNull(), "misnamed")
+
+
 def _register_decoder(spark: SparkSession) -> None:
     """Compile the Java function with the compiler that Spark ships, and hand it to executors."""
     with _registration_lock:
@@ -102,7 +117,7 @@ def _register_decoder(spark: SparkSession) -> None:
         session.udf().register(_FUNCTION, function, result)
 
 
-def _as_jar(classes) -> bytes:
+def _as_jar(classes: Mapping[str, bytes]) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as jar:
         for name in classes:

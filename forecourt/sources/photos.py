@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.partitions import is_small, spread
+from forecourt.operators.joins import fits_broadcast
+from forecourt.operators.partitions import spread
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import TABLES, read_table
 
 PHOTO_COLUMNS = tuple(TABLES["photos"])
-# Two numbers are broadcast per repeated listing, about 80 MB at this limit.
-MAX_BROADCAST_REPEATS = 5_000_000
 
 
 def is_readable() -> Column:
@@ -21,13 +20,12 @@ def is_readable() -> Column:
 
 
 def read_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listing with a readable picture, laid out over tasks for work on its pixels."""
+    """One row per listing with a readable picture, spread over tasks for work on its pixels."""
     photos = read_table(spark, data_dir, "photos")
-    distinct = photos.dropDuplicates(["sell_id"]) if is_small(photos) else first_copies(photos)
-    return spread(distinct.where(is_readable()).select(*PHOTO_COLUMNS))
+    return spread(first_copies(photos).where(is_readable()).select(*PHOTO_COLUMNS))
 
 
-def first_copies(photos: DataFrame, max_repeats: int = MAX_BROADCAST_REPEATS) -> DataFrame:
+def first_copies(photos: DataFrame) -> DataFrame:
     """One row per ``sell_id`` of a Parquet scan, without shuffling pixels if that can be avoided.
 
     A pass over the ids alone picks one stored position for each repeated listing. While there are
@@ -40,7 +38,7 @@ def first_copies(photos: DataFrame, max_repeats: int = MAX_BROADCAST_REPEATS) ->
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    if repeats.count() > max_repeats:
+    if not fits_broadcast(repeats):
         return photos.dropDuplicates(["sell_id"])
     return (
         placed.join(F.broadcast(repeats), "sell_id", "left")

@@ -1,10 +1,13 @@
 """Price files: CSV outputs headed ``sell_id,price``, one folder ``prices/name=<name>`` each."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.sources.storage import replacing_writer
+
 
 def write_price_files(prices: DataFrame, folder: str, names: Sequence[str]) -> None:
     """Write each named column as a price file, all in one pass, replacing an earlier set.
@@ -12,19 +15,17 @@ def write_price_files(prices: DataFrame, folder: str, names: Sequence[str]) -> N
     A null price is an empty field. Every part file carries the header.
     """
     lines = prices.unpivot("sell_id", list(names), "name", "price")
-    writer = lines.withColumn("price", _plain_number(F.col("price"))).write.partitionBy("name")
-    writer.csv(f"{folder}/prices", mode="overwrite", header=True)
+    lines = lines.withColumn("price", _plain_number(F.col("price")))
+    replacing_writer(lines).partitionBy("name").csv(f"{folder}/prices", header=True)
 
 
-def read_price_files(spark: SparkSession, folders: Sequence[str], names: Sequence[str]) -> DataFrame:
+def read_price_files(
+    spark: SparkSession, folders: Sequence[str], names: Sequence[str]
+) -> DataFrame:
     """Read price files from the given folders into one row per listing and one column per name."""
     reader = spark.read.schema("sell_id bigint, price double, name string")
-    lines, *others = (
-        reader.csv(f"{folder}/prices", header=True, enforceSchema=False, mode="FAILFAST")
-        for folder in folders
-    )
-    for other in others:
-        lines = lines.unionByName(other)
+    reader = reader.options(header=True, enforceSchema=False, mode="FAILFAST")
+    lines = reduce(DataFrame.unionByName, (reader.csv(f"{folder}/prices") for folder in folders))
     columns = [F.max(F.when(F.col("name") == name, F.col("price"))).alias(name) for name in names]
     return lines.groupBy("sell_id").agg(*columns)
 

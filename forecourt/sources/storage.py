@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -44,12 +44,17 @@ def require_apart(spark: SparkSession, output_dir: str, data_dir: str) -> None:
         raise ValueError(f"The output would replace the input in {data_dir}")
 
 
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose output takes the place of all of an earlier one, whatever the session says."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def save_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``folder/name.parquet`` in place of any earlier version, and read it back."""
     path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    replacing_writer(rows).parquet(path, partitionBy=list(partition_by))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
@@ -70,15 +75,22 @@ def intermediate_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where they outlive any executor.
+    """Compute ``rows`` once, into the shared folder.
 
-    The stored table also has a known size. When it is joined, Spark broadcasts it only if it is
-    under the broadcast threshold, and otherwise shuffles it in a way that lets adaptive execution
-    split the other side's hot keys, which it cannot do next to a live aggregate.
+    The stored table outlives any executor, has no lineage, and has a size that can be checked.
     """
     return save_table(rows, intermediate_folder(rows.sparkSession), uuid.uuid4().hex)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The total size of the files that ``rows`` is computed from. Runs no job.
+
+    A source of unknown size counts as huge.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def discard_intermediates(spark: SparkSession) -> None:
     """Delete what this process has materialized. DataFrames built on it stop working."""
     system, path = _locate(spark, intermediate_folder(spark))
@@ -106,7 +118,7 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
 
 
 def claim(spark: SparkSession, folder: str, settings: dict) -> None:
-    """Record the settings that fill a folder, and refuse to resume one begun with other settings."""
+    """Record the settings that fill a folder, and refuse to resume one begun with others."""
     location, content = f"{folder}/settings.json", json.dumps(settings, sort_keys=True).encode()
     system, path = _locate(spark, location)
     # A stop while the file was being written leaves only the start of it.

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.sources.storage import load_table
+from forecourt.sources.storage import load_table, table_path
+
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 LISTING_COLUMNS = {
     "sell_id": "bigint",
@@ -101,15 +103,15 @@ def read_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return train, read_table(spark, data_dir, "test_listings")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read one of :data:`TABLES` as a stream of arriving files, with its declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of :data:`TABLES` as a stream of arriving files, with its declared schema.
+
+    A backlog is taken in batches of bounded size, so a stop never costs more than one of them.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
     # A plain path would have to be a folder; a pattern may also match a single file.
-    return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}}}.parquet")
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def small_table(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import finite, total_of
-from forecourt.models.baseline import MedianBaseline
+from forecourt.models.baseline import GUIDE_KEY, MedianBaseline
 from forecourt.models.stored_network import StoredNetwork
 from forecourt.operators import cleaning, prices
 from forecourt.operators.categories import CATEGORY_KEY
 from forecourt.operators.corpus import tokenized
 from forecourt.operators.encoding import level_name
+from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import spread
 from forecourt.operators.reshape import category_cells
 from forecourt.operators.vocabulary import SequenceEncoder, SequenceEncoding
@@ -31,12 +32,13 @@ def stream_listing_store(
     """Keep a parsed table of labelled listings with one row each, however often they arrive."""
     arrivals = cleaning.with_known_owners(stream_table(spark, data_dir, "train_listings"))
     parsed = cleaning.with_parsed_fields(arrivals).select(
-        "sell_id", "model_info", "productiondate", "mileage", finite(F.col("price")).alias("price"),
-        "power", "litres", "months", "has_ownership", "short_name",
+        *("sell_id", "model_info", "productiondate", "mileage"),
+        finite(F.col("price")).alias("price"),
+        *("power", "litres", "months", "has_ownership", "short_name"),
     )
     # The upsert absorbs later copies, so the stream needs no state that grows with the table.
-    table = _table(spark, output_dir, "stream_listing_store", "sell_id")
-    return table.catch_up(parsed, lambda batch: batch.distinct())
+    table = _table(spark, output_dir, "stream_listing_store", keys=["sell_id"])
+    return table.catch_up(parsed, DataFrame.distinct)
 
 
 def stream_baseline_scoring(
@@ -45,7 +47,8 @@ def stream_baseline_scoring(
     """Quote a guide price for each new listing, from the medians of labelled listings."""
     model = MedianBaseline().fit(read_table(spark, data_dir, "train_listings"))
     table = _table(spark, output_dir, "stream_baseline_scoring")
-    return table.catch_up(stream_table(spark, data_dir, "test_listings"), model.quote)
+    arrivals = stream_table(spark, data_dir, "test_listings").select("sell_id", *GUIDE_KEY)
+    return table.catch_up(arrivals, model.quote)
 
 
 def stream_network_scoring(
@@ -71,8 +74,8 @@ def stream_description_sequences(
     encoding = SequenceEncoding.load(spark, table.folder)
 
     def encode(batch: DataFrame) -> DataFrame:
-        n_dropped = F.size("words") - F.col("n_ids")
-        return encoding.transform(tokenized(batch)).select("sell_id", n_dropped.alias("n_dropped"), "ids")
+        n_dropped = (F.size("words") - F.col("n_ids")).alias("n_dropped")
+        return encoding.transform(tokenized(spread(batch))).select("sell_id", n_dropped, "ids")
 
     arrivals = stream_table(spark, data_dir, "test_listings").select("sell_id", "description")
     return table.catch_up(arrivals, encode)
@@ -97,7 +100,8 @@ def stream_unseen_categories(
     def unseen(batch: DataFrame) -> DataFrame:
         return batch.select("*", level).join(known, "level", "left_anti").drop("level")
 
-    return _table(spark, output_dir, "stream_unseen_categories", *CATEGORY_KEY).catch_up(counts, unseen)
+    table = _table(spark, output_dir, "stream_unseen_categories", keys=CATEGORY_KEY)
+    return table.catch_up(counts, unseen)
 
 
 def stream_blend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,23 +109,31 @@ def stream_blend(spark: SparkSession, data_dir: str, output_dir: str | None = No
     current = prices.current_prices_by_model(stream_table(spark, data_dir, "submitted_prices"))
     n_models = total_of(*(F.col(model).isNotNull().cast("int") for model in prices.MODELS))
     blends = current.withColumns({"n_models": n_models, **prices.blended_prices()})
-    return _table(spark, output_dir, "stream_blend", "sell_id").catch_up(blends.drop(*prices.MODELS))
+    table = _table(spark, output_dir, "stream_blend", keys=["sell_id"])
+    return table.catch_up(blends.drop(*prices.MODELS))
 
 
 def stream_error_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each model's errors per UTC day current as its estimates of known prices arrive."""
-    labels = materialize(prices.labels(read_table(spark, data_dir, "train_listings")))
+    labels = prices.labels(read_table(spark, data_dir, "train_listings"))
     days = F.floor(F.unix_micros("written_at") / _MICROSECONDS_PER_DAY).cast("int")
-    metrics = (
-        stream_table(spark, data_dir, "backtest_prices")
-        .join(labels, "sell_id", "left")
-        .groupBy("model_name", F.date_from_unix_date(days).alias("day"))
-        .agg(*prices.error_aggregates(F.col("price"), F.col("label")))
-    )
-    return _table(spark, output_dir, "stream_error_metrics", "model_name", "day").catch_up(metrics)
+    arrivals = stream_table(spark, data_dir, "backtest_prices")
+    key = ["model_name", "day"]
+
+    def measure(batch: DataFrame) -> DataFrame:
+        # Only the batch's own labels are looked up, so they mostly fit a broadcast.
+        wanted = materialize(labels.join(batch.select("sell_id").distinct(), "sell_id"))
+        scored = lookup(batch, wanted, ["sell_id"], "left")
+        return scored.groupBy(*key).agg(*prices.error_aggregates(F.col("price"), F.col("label")))
+
+    def add_up(metrics: DataFrame) -> DataFrame:
+        return metrics.groupBy(*key).agg(*prices.merged_error_aggregates())
+
+    table = _table(spark, output_dir, "stream_error_metrics", combine=add_up)
+    return table.catch_up(arrivals.withColumn("day", F.date_from_unix_date(days)), measure)
 
 
-def _table(spark: SparkSession, output_dir: str | None, job: str, *keys: str) -> StreamTable:
-    return StreamTable(spark, f"{output_folder(spark, output_dir, job)}/{job}", keys)
+def _table(spark: SparkSession, output_dir: str | None, job: str, **options) -> StreamTable:
+    return StreamTable(spark, f"{output_folder(spark, output_dir, job)}/{job}", **options)

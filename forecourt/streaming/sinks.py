@@ -5,8 +5,10 @@ there. Spark replays an unfinished batch with the same number and rows, so nothi
 doubled, and readers see finished folders only.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from forecourt.sources.storage import done_folders
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -23,31 +27,33 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table in ``folder``. With ``keys``, a batch's rows replace earlier rows with their keys.
+    """A table in ``folder`` to which batches are appended, unless one of these is given:
 
-    An upsert writes only the changed rows, and a read picks each key's latest. Every
-    ``snapshot_every`` batches the whole table is written instead, and reads start from there.
+    - ``keys``: a batch's rows replace earlier rows with their keys. Only the changed rows are
+      written and a read picks each key's latest, so a small batch never rewrites a large table.
+      Every ``snapshot_every`` batches the whole table is written, and reads start from there.
+    - ``combine``: the table is a summary, which each batch replaces by ``combine`` of its earlier
+      rows and the batch's together.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str] = ()
+    combine: Transform | None = None
     snapshot_every: int = 100
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the rows of one micro-batch, which must be unique by the keys if there are any."""
-        if self.keys and number and number % self.snapshot_every == 0:
-            versions = self._versions(before=number).unionByName(rows.withColumn("batch", F.lit(number)))
-            self._latest(versions).write.parquet(self._path("snapshots", number), mode="overwrite")
-        else:
-            rows.write.parquet(self._path("changes", number), mode="overwrite")
+        kind = _CHANGES
+        if self.combine or (self.keys and (number + 1) % self.snapshot_every == 0):
+            parts = [*self._parts(before=number), rows.withColumn("batch", F.lit(number))]
+            kind, rows = _SNAPSHOTS, (self.combine or _unchanged)(self._current(parts))
+        rows.write.parquet(self._path(kind, number), mode="overwrite")
 
     def read(self) -> DataFrame | None:
         """The table's current rows, or None before its first batch."""
-        versions = self._versions(before=float("inf"))
-        if versions is None:
-            return None
-        return self._latest(versions) if self.keys else versions.drop("batch")
+        parts = self._parts(before=math.inf)
+        return self._current(parts) if parts else None
 
     def follow(
         self, stream: DataFrame, per_batch: Transform = _unchanged, **trigger
@@ -69,22 +75,28 @@ class StreamTable:
     def _path(self, kind: str, number: int | str) -> str:
         return f"{self.folder}/{kind}/batch={number}"
 
-    def _versions(self, before: float) -> DataFrame | None:
-        def finished(kind: str) -> list[int]:
-            names = done_folders(self.spark, self._path(kind, "*"))
-            return sorted(n for name in names if (n := int(name.partition("=")[2])) < before)
-
-        def rows_of(kind: str, numbers: list[int]) -> DataFrame | None:
-            reader = self.spark.read.option("basePath", f"{self.folder}/{kind}")
-            return reader.parquet(*(self._path(kind, n) for n in numbers)) if numbers else None
+    def _parts(self, before: float) -> list[DataFrame]:
+        """The newest snapshot and the changes since, with each row's ``batch``."""
 
-        newest = finished("snapshots")[-1:]
-        snapshot = rows_of("snapshots", newest)
-        changes = rows_of("changes", [n for n in finished("changes") if [n] > newest])
-        if snapshot is None or changes is None:
-            return changes if snapshot is None else snapshot
-        return snapshot.unionByName(changes)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
+        def finished(kind: str, after: int = -1) -> list[int]:
+            names = done_folders(self.spark, self._path(kind, "*"))
+            numbers = sorted(int(name.partition("=")[2]) for name in names)
+            return [number for number in numbers if after < number < before]
+
+        snapshot = finished(_SNAPSHOTS)[-1:]
+        wanted = {_SNAPSHOTS: snapshot, _CHANGES: finished(_CHANGES, *snapshot)}
+        return [
+            self.spark.read.option("basePath", f"{self.folder}/{kind}").parquet(
+                *(self._path(kind, number) for number in numbers)
+            )
+            for kind, numbers in wanted.items()
+            if numbers
+        ]
+
+    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
+        versions = reduce(DataFrame.unionByName, parts)
+        if not self.keys:
+            return versions.drop("batch")
         values = [name for name in versions.columns if name not in (*self.keys, "batch")]
-        return versions.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))
+        latest = F.max_by(F.struct(*values), "batch").alias("latest")
+        return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")

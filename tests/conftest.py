@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from forecourt.operators.joins import BROADCAST_LIMIT_SETTING
 from forecourt.session import build_session
 from tests.awkward import write_awkward_tables
 
@@ -53,20 +54,24 @@ def configure(spark):
 
     def change(settings):
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: many ranges and no automatic broadcast."""
+    """Make small tables take the paths of large ones: many ranges, salted joins, no broadcasts."""
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            BROADCAST_LIMIT_SETTING: "0",
         }
     )
