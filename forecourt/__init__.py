@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Task code travels with each job, so executors need NumPy and PyArrow but not this package.
+# Task code that names one of its modules takes that whole module along, so prefer single names.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -57,7 +57,7 @@ def significance_screen(
     ]
     if unsettled:
         remaining = categories.where(F.col("column_name").isin(unsettled))
-        for row in _least_p(remaining.drop("rank", "total")).collect():
+        for row in least_p_values(remaining.drop("rank", "total")).collect():
             found[row["column_name"]]["least_p"] = row["least_p"]
 
     verdicts = []
@@ -75,6 +75,20 @@ def significance_screen(
     )
 
 
+def least_p_values(moments: DataFrame) -> DataFrame:
+    """Per column, the lowest p-value of all its pairs, from tests of the contenders alone.
+
+    ``moments`` holds each category's ``n`` rows, and the ``size``, ``mean`` and summed squared
+    deviations (``squares``) of its target values.
+    """
+    salt = F.pmod(F.xxhash64("category"), F.lit(_FRONTIER_SALTS))
+    contenders = _frontier(_frontier(moments.where(F.col("size") > 0), salt))
+    tests = _tested(_tiled_pairs(rank_categories(contenders)))
+    strongest = tests.groupBy("column_name", "df").agg(F.max(F.abs("t")).alias("t"))
+    p_values = strongest.withColumn("p", two_sided_p(F.col("t"), F.col("df")))
+    return p_values.groupBy("column_name").agg(F.min("p").alias("least_p"))
+
+
 def _passes(p_value: float | None, alpha_percent: int, k: int) -> bool:
     return p_value is not None and p_value <= alpha_percent / 100 / (k * (k - 1) // 2)
 
@@ -140,16 +154,6 @@ def _against_commonest(categories: DataFrame) -> DataFrame:
     )
 
 
-def _least_p(moments: DataFrame) -> DataFrame:
-    """One row per column: the lowest p-value of all its pairs."""
-    salt = F.pmod(F.xxhash64("category"), F.lit(_FRONTIER_SALTS))
-    contenders = _frontier(_frontier(moments.where(F.col("size") > 0), salt))
-    tests = _tested(_tiled_pairs(rank_categories(contenders)))
-    strongest = tests.groupBy("column_name", "df").agg(F.max(F.abs("t")).alias("t"))
-    p_values = strongest.withColumn("p", two_sided_p(F.col("t"), F.col("df")))
-    return p_values.groupBy("column_name").agg(F.min("p").alias("least_p"))
-
-
 def _frontier(moments: DataFrame, *salt: Column) -> DataFrame:
     """Drop the categories that a like-sized one outdoes against every possible partner.
 

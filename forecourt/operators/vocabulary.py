@@ -65,7 +65,8 @@ def frequent_words(corpus: DataFrame, share: float = 0.001, error: float = 0.000
     sketches = words.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n")
     )
-    merged = sketches.agg(
+    # Spark fails to combine no sketches at all; with a grouping key it never has to.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n").alias("total"),
     )

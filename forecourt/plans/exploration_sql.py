@@ -162,9 +162,11 @@ FROM (SELECT *, unnest(range(25))::INT AS bin FROM bounds)
 LEFT JOIN placed USING (measure, form, bin) GROUP BY ALL
 """
 
+# A row of nulls counts for nothing, but keeps every cell of the matrix when there are no others.
 CORRELATION_MATRIX = f"""
 WITH clean AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS line FROM ({CLEAN_LISTINGS}) WHERE sample = 1),
+    SELECT *, row_number() OVER () AS line FROM ({CLEAN_LISTINGS}) WHERE sample = 1
+    UNION ALL BY NAME SELECT 0 AS line),
 cells AS ({stacked("clean", _MEASURES, "measure", "{}::DOUBLE AS v", "line,")}),
 forms AS (
     SELECT line, measure, 'raw' AS form, v FROM cells

@@ -104,7 +104,8 @@ translate(
 def lower_case(text: str) -> str:
     """Unicode's full lower-casing, of which DuckDB lacks the dotted I and the final sigma."""
     cased = r"\p{Lu}\p{Ll}"
-    return rf"lower(regexp_replace(replace({text}, 'İ', 'i̇'), '([{cased}])Σ([^{cased}]|$)', '\1ς\2', 'g'))"
+    dotted = f"replace({text}, 'İ', 'i̇')"
+    return rf"lower(regexp_replace({dotted}, '([{cased}])Σ([^{cased}]|$)', '\1ς\2', 'g'))"
 
 
 def _transliterated(name: str) -> str:
@@ -120,7 +121,7 @@ _FILLED = ("mileage", "modeldate", "numberofdoors", "productiondate", "price")
 
 MEDIAN_FILL = f"""
 SELECT sell_id,
-       {", ".join(f"coalesce({name}, median({name}::DOUBLE) OVER ()) AS {name}" for name in _FILLED)},
+       {", ".join(map("coalesce({0}, median({0}::DOUBLE) OVER ()) AS {0}".format, _FILLED))},
        {" + ".join(f"({name} IS NULL)::INT" for name in _FILLED)} AS n_missing
 FROM (SELECT * REPLACE ({FINITE_PRICE} AS price) FROM train_listings)
 """
@@ -152,11 +153,11 @@ SELECT sell_id, row_number() OVER (ORDER BY {SHUFFLE_KEY}, sell_id) AS place,
 FROM (SELECT DISTINCT sell_id FROM train_listings)
 """
 
+_MOMENTS = "count({0}) AS n, avg({0}) AS mean, stddev_pop({0}) AS stddev"
+
 SCALER_STATISTICS = f"""
 WITH clean AS ({CLEAN_LISTINGS})
-SELECT feature, count(value) AS n, avg(value) AS mean, stddev_pop(value) AS stddev
-FROM ({stacked("clean", NUMERIC_FEATURES, "feature", "{}::DOUBLE AS value")})
-GROUP BY feature
+{stacked("clean", NUMERIC_FEATURES, "feature", _MOMENTS)}
 """
 
 _LAYOUT_OF_FITTED = f"""

@@ -5,7 +5,9 @@ import pytest
 
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING
 from forecourt.session import build_session
+from forecourt.sources.tables import TABLES
 from tests.awkward import write_awkward_tables
+from tests.support import write_table
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +49,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        write_table(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""
@@ -75,3 +85,10 @@ def as_if_large(configure):
             BROADCAST_LIMIT_SETTING: "0",
         }
     )
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test twice: as it is, and as if its tables were large."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
