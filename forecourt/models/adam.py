@@ -11,7 +11,7 @@ from forecourt.models.network import Weights
 
 # Adam moves every weight about as far, so a unit's sum moves with its number of inputs. Wider
 # layers take proportionally smaller steps, and one rate suits all sizes (Yang et al., 2022).
-_FULL_RATE_INPUTS = 32
+_FULL_RATE_INPUTS = 24
 _SNAPSHOTS = 8
 
 

@@ -36,7 +36,7 @@ TEXT_STAGES = tuple(Stage(rate, 500, patience=25, cut_after=10, cut_to=0.2) for
 MULTIMODAL_STAGES = tuple(
     Stage(rate, 100, patience=15, cut_after=25, cut_to=0.3) for rate in MULTIMODAL_RATES
 )
-# Per stage of fine-tuning: how many of the picture branch's layers are frozen, and the photos' size.
+# Per stage of fine-tuning: how many layers of the picture branch are frozen, and the photos' size.
 FINETUNING_FROZEN = (3, 2, 0)
 FINETUNING_SIZES = (INPUT_SIZE, INPUT_SIZE, LARGE_SIZE)
 # The layer of the picture branch that starts from pretrained filters.
@@ -44,6 +44,9 @@ PRETRAINED_LAYER = "pixels.1"
 
 # More slots than this share weights, so that no data can make a model too large to broadcast.
 MAX_SLOTS = 16_384
+# With heavier dropout at the end of a branch, the head comes to expect its noise, and when scoring
+# without it pulls all prices towards the mean.
+_BRANCH_DROPOUT = 0.1
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ BUDGETS = {"full": FULL, "quick": QUICK}
 
 def dense_design(slots: int, budget: Budget = FULL) -> Design:
     """A feed-forward network over the attributes."""
-    network = Network({"numbers": _attribute_branch(slots, budget, 0.5, 0.25)}, _head(budget))
+    network = Network({"numbers": _attribute_branch(slots, budget, 0.5, 0.25)}, _head(budget, 0.5))
     return Design(network, budget.stages(DENSE_STAGES), Adam(beta_1=0.992, epsilon=2e-6))
 
 
@@ -102,7 +105,7 @@ def text_design(slots: int, budget: Budget = FULL) -> Design:
 
 def multimodal_design(slots: int, budget: Budget = FULL) -> Design:
     """The text network with a third branch for the photo's vector."""
-    photo = (Input(PHOTO_VECTOR_SIZE), *budget.dense(512, 0.5))
+    photo = (Input(PHOTO_VECTOR_SIZE), *budget.dense(512, _BRANCH_DROPOUT))
     network = Network(_text_branches(slots, budget) | {"photo": photo}, _head(budget))
     return Design(network, budget.stages(MULTIMODAL_STAGES))
 
@@ -111,22 +114,16 @@ def word_order_design(slots: int, budget: Budget = FULL) -> Design:
     """The text network with embeddings and two recurrent layers in place of the fixed vector."""
     # Recurrent layers cost their square at every word, so a reduced run narrows them more.
     embedded, first, second = (max(units // budget.narrower**2, 8) for units in (256, 1024, 512))
-    reader = (
-        Embedding(embedded, budget.words),
-        Lstm(first),
-        Dropout(0.25 / budget.narrower),
-        Lstm(second),
-        WordPooling(),
-        *budget.dense(256, 0.5),
-    )
-    network = Network({"numbers": _attribute_branch(slots, budget), "ids": reader}, _head(budget))
-    return Design(network, budget.stages(TEXT_STAGES[:2]), batching=Batching(min_steps=16))
+    reader = (Embedding(embedded, budget.words), Lstm(first), Lstm(second), WordPooling())
+    words = (*reader, BatchNorm(), *budget.dense(256, _BRANCH_DROPOUT))
+    network = Network({"numbers": _attribute_branch(slots, budget), "ids": words}, _head(budget))
+    return Design(network, budget.stages(TEXT_STAGES[:3]), batching=Batching(min_steps=16))
 
 
 def finetuning_design(slots: int, filters: int, budget: Budget = FULL) -> Design:
     """The text network with a convolutional branch, which is unfrozen from the top down."""
     backbone = (Input(3), Convolution(filters, stride=2), Convolution(2 * filters, stride=2))
-    pixels = (*backbone, GlobalAverage(), BatchNorm(), *budget.dense(512, 0.5))
+    pixels = (*backbone, GlobalAverage(), BatchNorm(), *budget.dense(512, _BRANCH_DROPOUT))
     stages = [
         replace(stage, frozen={"pixels": layers})
         for stage, layers in zip(MULTIMODAL_STAGES, FINETUNING_FROZEN)
@@ -139,23 +136,23 @@ def finetuning_design(slots: int, filters: int, budget: Budget = FULL) -> Design
 
 
 def _attribute_branch(
-    slots: int, budget: Budget, first_dropout: float = 0.25, second_dropout: float = 0.5
+    slots: int, budget: Budget, first_dropout: float = 0.25, last_dropout: float = _BRANCH_DROPOUT
 ) -> tuple[Layer, ...]:
     return (
         Input(len(NUMBER_COLUMNS)),
         SlotDense(1024 // budget.narrower, min(max(slots, 1), MAX_SLOTS)),
         BatchNorm(),
         Dropout(first_dropout / budget.narrower),
-        *budget.dense(512, second_dropout),
+        *budget.dense(512, last_dropout),
     )
 
 
 def _text_branches(slots: int, budget: Budget) -> dict[str, tuple[Layer, ...]]:
     return {
         "numbers": _attribute_branch(slots, budget),
-        "vector": (Input(VECTOR_SIZE), *budget.dense(256, 0.5)),
+        "vector": (Input(VECTOR_SIZE), *budget.dense(256, _BRANCH_DROPOUT)),
     }
 
 
-def _head(budget: Budget) -> tuple[Layer, ...]:
-    return (*budget.dense(256, 0.5), Dense(1, linear=True))
+def _head(budget: Budget, dropout: float = 0.25) -> tuple[Layer, ...]:
+    return (*budget.dense(256, dropout), Dense(1, linear=True))

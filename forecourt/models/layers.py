@@ -177,8 +177,8 @@ class Lstm(Layer):
     def initial(self, width, random):
         kernel = random.normal(0, np.sqrt(1 / width), (width, 4 * self.units))
         recurrent = random.normal(0, np.sqrt(0.1 / self.units), (self.units, 4 * self.units))
-        # Units start out remembering for different spans, up to a whole description.
-        forget = np.log(np.geomspace(2, 256, self.units))
+        # Units start out remembering for different spans, from one word to a short phrase.
+        forget = np.log(np.geomspace(0.1, 4, self.units))
         bias = np.concatenate([forget, np.zeros(3 * self.units)])
         return {"kernel": kernel, "state_kernel": recurrent, "bias": bias}, self.units
 
@@ -246,17 +246,18 @@ class Convolution(Layer):
 
     def __call__(self, weights, x, batch):
         patches = windows(x, self.stride)
-        y, dense_backward = Dense(self.units)(weights, patches.reshape(-1, patches.shape[-1]), batch)
+        _, height, width, inputs = patches.shape
+        y, dense_backward = Dense(self.units)(weights, patches.reshape(-1, inputs), batch)
 
         def backward(gradient):
             of_patches, own = dense_backward(gradient.reshape(y.shape))
-            of_patches, below = of_patches.reshape(*patches.shape[:3], 3, 3, -1), np.zeros_like(x)
-            for row, column in np.ndindex(3, 3):
+            of_patches, below = of_patches.reshape(len(x), height, width, 9, -1), np.zeros_like(x)
+            for tap, (row, column) in enumerate(np.ndindex(3, 3)):
                 covered = below[:, row :: self.stride, column :: self.stride]
-                covered[:, : patches.shape[1], : patches.shape[2]] += of_patches[..., row, column, :]
+                covered[:, :height, :width] += of_patches[..., tap, :]
             return below, own
 
-        return y.reshape(*patches.shape[:3], -1), backward
+        return y.reshape(len(x), height, width, -1), backward
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,9 @@ from forecourt.functions.numbers import round_price
 from forecourt.models import designs
 from forecourt.models.baseline import MedianBaseline, MedianBaselineModel
 from forecourt.models.designs import FULL, Budget
-from forecourt.models.stages import Design, NetworkRegressor, TrainedNetwork
-from forecourt.models.trees import BoostedTrees, BoostedTreesModel
+from forecourt.models.saved import SavedRun
+from forecourt.models.stages import Design, NetworkRegressor
+from forecourt.models.trees import BoostedTrees
 from forecourt.operators import examples, prices
 from forecourt.operators.augmentation import augment, only_steps
 from forecourt.operators.corpus import descriptions, tokenized
@@ -69,6 +70,7 @@ class TrainingRun:
         self.spark, self.data_dir, self.budget, self.seed = spark, data_dir, budget, seed
         self.listings = read_listings(spark, data_dir)
         self.folder = storage.output_folder(spark, output_dir, "training_run")
+        self.saved = SavedRun(spark, self.folder)
         settings = {"data_dir": str(data_dir), "budget": asdict(budget), "seed": seed}
         storage.claim(spark, self.folder, settings)
         if budget != FULL:
@@ -92,13 +94,12 @@ class TrainingRun:
         else:
             training = described.where(F.col("split") == TRAIN)
             vectors = TextVectorizer().fit(training).save(self.folder)
-        rows = vectors.transform(described).drop("words")
-        return rows.withColumn("vector", F.col("vector").cast("array<float>"))
+        return examples.with_text_vectors(described, vectors)
 
     def baseline(self) -> DataFrame:
         """The price guide's ``prediction`` for each held-out listing. It is fitted on raw rows."""
         listings = with_holdout(self.listings[0], seed=self.seed)
-        folder = self.model_folder("baseline")
+        folder = self.saved.model_folder("baseline")
         if not is_done(self.spark, folder):
             MedianBaseline().fit(listings.where(F.col("split") == TRAIN)).save(folder)
             mark_done(self.spark, folder)
@@ -108,9 +109,9 @@ class TrainingRun:
 
     def trees(self) -> Fitted:
         """Boosted trees on the attributes."""
-        folder = self.model_folder("trees")
+        folder = self.saved.model_folder("trees")
         if is_done(self.spark, folder):
-            model = BoostedTreesModel.load(self.spark, folder)
+            model = self.saved.model("trees")
         else:
             model = BoostedTrees(self.budget.trees, self.seed).fit(self.attribute_examples)
             model.save(self.spark, folder)
@@ -163,12 +164,17 @@ class TrainingRun:
             initial={f"{layer}.kernel": kernel, f"{layer}.bias": bias},
             prepare=prepare,
         )
-        return Fitted(name, model, prepare(rows.where(F.col("split") != TRAIN), model.best_stage, 0))
+        unseen = rows.where(F.col("split") != TRAIN)
+        return Fitted(name, model, prepare(unseen, model.best_stage, epoch=0))
 
     def submit(self, fitted: Fitted) -> DataFrame:
-        """Write a model's predictions, its hold-out errors, and its raw and rounded price files."""
+        """Write a model's predictions, its hold-out errors, and its raw and rounded price files.
+
+        They come from the model as read back from its files, which are what is handed on.
+        """
         name, folder = fitted.name, f"{self.folder}/{fitted.name}"
-        scored = save_table(fitted.predictions(), folder, "predictions")
+        reloaded = Fitted(name, self.saved.model(name), fitted.examples)
+        scored = save_table(reloaded.predictions(), folder, "predictions")
         errors = scored.where((F.col("split") == HOLDOUT) & (F.col("price") > 0)).agg(
             *prices.error_aggregates(F.col("prediction"), F.col("price"))
         )
@@ -183,10 +189,6 @@ class TrainingRun:
         log.info("%s: hold-out MAPE %s on %s listings", name, report["mape"], report["n_scored"])
         return scored
 
-    def model_folder(self, name: str) -> str:
-        """Where the named model is saved."""
-        return f"{self.folder}/{name}/model"
-
     @cached_property
     def _slots(self) -> int:
         return self.sets.encoding.layout.count()
@@ -197,7 +199,8 @@ class TrainingRun:
 
     def _fit(self, name: str, design: Design, rows: DataFrame, **options) -> Fitted:
         folder = f"{self.folder}/{name}"
-        model: TrainedNetwork = NetworkRegressor(design, folder, self.seed, **options).fit(rows)
-        model.save(self.spark, self.model_folder(name))
+        model = NetworkRegressor(design, folder, self.seed, **options).fit(rows)
+        model.save(self.spark, self.saved.model_folder(name))
+        mark_done(self.spark, self.saved.model_folder(name))
         save_table(model.epochs(self.spark).coalesce(1), folder, "history")
         return Fitted(name, model, rows)

@@ -29,7 +29,8 @@ class Stage:
 
     An epoch gains if its hold-out MAPE is the stage's lowest so far. ``patience`` epochs without a
     gain end the stage. ``cut_after`` epochs without a gain or a cut multiply the rate by
-    ``cut_to``, down to a thousandth of the first. ``frozen`` fixes the named branches' first layers.
+    ``cut_to``, down to a thousandth of the first. ``frozen`` says how many of a branch's first
+    layers stay as they are.
     """
 
     rate: float = 0.01
@@ -164,17 +165,22 @@ class NetworkRegressor(Estimator):
         for number, stage in stages.items():
             settings = asdict(design) | {"stages": asdict(stage), "seed": self.seed}
             claim(spark, self._folder(number), settings)
+        fitted = {}
         if pending := [number for number in stages if not is_done(spark, self._folder(number))]:
             shards = Shards(dataset, design.network, design.adam, design.batching, self.seed)
             with closing(shards):
                 for number in pending:
-                    self._fit_stage(spark, shards, stages[number], number)
+                    fitted[number] = self._fit_stage(spark, shards, stages[number], number)
         histories = {number: self._history(spark, number) for number in stages}
         best = min(histories, key=lambda number: histories[number].best.error)
-        return TrainedNetwork(NetworkModel.load(spark, self._folder(best)), histories, best)
-
-    def _fit_stage(self, spark: SparkSession, shards: Shards, stage: Stage, number: int) -> None:
-        network, folder = self.design.network, self._folder(number)
+        model = fitted.get(best) or NetworkModel.load(spark, self._folder(best))
+        return TrainedNetwork(model, histories, best)
+
+    def _fit_stage(
+        self, spark: SparkSession, shards: Shards, stage: Stage, number: int
+    ) -> NetworkModel:
+        """Run a stage, saving the weights at each gain, and return the best as it is in memory."""
+        network, folder, best = self.design.network, self._folder(number), None
         if number == 1:
             weights = network.initial_weights(shards.typical_log_price, self.seed) | self.initial
         else:
@@ -187,11 +193,14 @@ class NetworkRegressor(Estimator):
             return shards.run_pass(state, rate, (number, epoch), stage.frozen, prepare)
 
         def save(state: State) -> None:
-            NetworkModel(network, state.weights).save(spark, folder)
+            nonlocal best
+            best = NetworkModel(network, state.weights)
+            best.save(spark, folder)
 
         history = run_stage(stage, State.starting_from(weights), run_pass, save)
         write_bytes(spark, f"{folder}/history.json", json.dumps(history).encode())
         mark_done(spark, folder)
+        return best
 
     def _history(self, spark: SparkSession, number: int) -> StageHistory:
         start, epochs = json.loads(read_bytes(spark, f"{self._folder(number)}/history.json"))

@@ -118,7 +118,7 @@ def _cells(connections: DataFrame) -> int:
 
 
 def _as_matrices(connections: pd.DataFrame) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
-    """Indicator names, their weights with a last row of zeros, and each layer with its bias first."""
+    """Indicator names, their weights with a last row of zeros, and each layer, bias first."""
 
     def matrix(layer: int, sources: list, targets: list) -> np.ndarray:
         own = connections[connections["layer"] == layer]

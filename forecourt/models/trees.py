@@ -1,4 +1,4 @@
-"""Boosted trees on ln(price), stopped and cut back by the hold-out MAPE of the prices themselves."""
+"""Boosted trees on ln(price), stopped and cut back by the hold-out MAPE of the plain prices."""
 
 import json
 import re
@@ -76,6 +76,20 @@ class BoostedTreesModel(Model):
             "n_trees int, mape double, rmse double, mae double, is_best boolean",
         )
 
+    def importances(self, layout: DataFrame) -> DataFrame:
+        """Each ``attribute``'s share of the trees' gain. A category's indicators are added up."""
+        shares = self.ensemble.featureImportances.toArray().tolist()
+        numbers = [(name.removeprefix("z_"), None) for name in NUMBER_COLUMNS]
+        features = [*numbers, *((None, slot) for slot in self.slots)]
+        gains = small_table(
+            layout.sparkSession,
+            [(*feature, share) for feature, share in zip(features, shares, strict=True)],
+            "number string, slot int, share double",
+        )
+        attribute = F.coalesce("number", "column_name").alias("attribute")
+        named = gains.join(layout, "slot", "left")
+        return named.groupBy(attribute).agg(F.sum("share").alias("importance"))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees, the slots that they read and the curve."""
         self.ensemble.write().overwrite().save(f"{folder}/ensemble")

@@ -127,7 +127,7 @@ def augment(
 
 
 def apply_singly(pictures: DataFrame, settings: Mapping[str, Sequence[float]]) -> DataFrame:
-    """One row per picture and named ``step`` of the full recipe, applied alone at fixed settings."""
+    """One row per picture and named ``step`` of the recipe, applied alone at fixed settings."""
     kernels = {step.name: step.alter for step in only_steps(*settings)}
 
     def altered(stack: np.ndarray, rows: pa.RecordBatch) -> dict:

@@ -65,11 +65,12 @@ def clean_corpus(
     in_band = leading.where(F.col("rank") >= band[0]).select("word", F.lit(True).alias("value"))
     words = lemmatized.withColumn("words", text.spaced_words(F.col("lemma_text")))
     marked = Dictionary(materialize(in_band)).translate(words, F.col("words"), "in_band", "null")
-    kept = F.zip_with(
-        "words", "in_band", lambda word, found: F.when(found | ~text.is_one_token(word), word)
-    )
+
+    def stays(word: Column, place: Column) -> Column:
+        return F.get("in_band", place) | ~text.is_one_token(word)
+
     return (
-        marked.withColumn("words", F.array_compact(kept))
+        marked.withColumn("words", F.filter("words", stays))
         .withColumns({"clean_text": F.array_join("words", " "), "n_words": F.size("words")})
         .drop("lemma_text", "words", "in_band")
     )

@@ -15,6 +15,7 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import spread
 from forecourt.operators.pictures import colour_vectors
 from forecourt.operators.splits import TRAIN, with_model_split
+from forecourt.operators.text_vectors import TextVectorModel
 from forecourt.operators.training_sets import sample_of
 from forecourt.sources.storage import materialize
 
@@ -46,6 +47,12 @@ def with_words(examples: DataFrame, train: DataFrame, test: DataFrame) -> DataFr
     return tokenized(materialize(spread(described)))
 
 
+def with_text_vectors(examples: DataFrame, vectors: TextVectorModel) -> DataFrame:
+    """Replace ``words`` by their ``vector``, in the single precision in which networks train."""
+    rows = vectors.transform(examples).drop("words")
+    return rows.withColumn("vector", F.col("vector").cast("array<float>"))
+
+
 def photo_vectors(pictures: DataFrame) -> DataFrame:
     """A stored table of each picture's colours, as the vector ``photo``."""
     return materialize(colour_vectors(pictures, _PHOTO_GRID))

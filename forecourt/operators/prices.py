@@ -58,7 +58,7 @@ def usable_label(price: Column) -> Column:
 def labels(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per listing with a usable ``label``."""
     labelled = listings.select("sell_id", usable_label(F.col("price")).alias("label"), *keep)
-    return labelled.where(F.col("label").isNotNull()).distinct()
+    return labelled.where(F.col("label").isNotNull()).dropDuplicates(["sell_id"])
 
 
 def relative_error(price: Column, label: Column) -> Column:
@@ -125,7 +125,7 @@ def errors_by_segment(lines: DataFrame, listings: DataFrame, columns: Sequence[s
 
 
 def compare_candidates(scored: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """One row per price column of ``scored``: the number of rows, and the MAPE against ``label``."""
+    """One row per price column of ``scored``: its number of rows and MAPE against ``label``."""
     results = [
         F.struct(
             F.lit(name).alias("candidate"),

@@ -14,7 +14,7 @@ lines AS MATERIALIZED (
 
 
 def ranked_words(texts: str, fitted_on: str = "true") -> str:
-    """Definitions of ``<texts>_words``, ``<texts>_ranks`` and ``<texts>_ids`` for a table of texts."""
+    """Define ``<texts>_words``, ``<texts>_ranks`` and ``<texts>_ids`` for a table of texts."""
     return rf"""
     {texts}_words AS (
         SELECT line, unnest(words) AS word, generate_subscripts(words, 1) AS place

@@ -177,8 +177,8 @@ def exploration_report(
         unseen_categories, numeric_profile, extreme_listings, step_histograms, log_histograms,
         paired_histograms, correlation_matrix, price_box_stats, significance_screen,
     )
-    written = run_together(spark, write_profiles, *(partial(write_section, job) for job in sections))
-    return reduce(DataFrame.union, written)
+    writers = [write_profiles, *(partial(write_section, job) for job in sections)]
+    return reduce(DataFrame.union, run_together(spark, *writers))
 
 
 def _compared(profile: DataFrame) -> DataFrame:

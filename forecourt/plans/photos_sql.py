@@ -9,6 +9,10 @@ SELECT DISTINCT sample, sell_id,
 FROM ({BOTH_LISTINGS}) ANTI JOIN ({READABLE_PICTURES}) USING (sell_id)
 """
 
+PHOTO_SIZES = f"""
+SELECT height, width, channels, count(*) AS n_photos FROM ({READABLE_PICTURES}) GROUP BY ALL
+"""
+
 _CHANNEL_VALUES = f"""
 SELECT sell_id, height, width, place // (width * channels) AS y, place // channels % width AS x,
        unnest(if(channels = 1, [0, 1, 2], [place % 3])) AS channel, ('0x' || digits)::INT AS value
@@ -28,7 +32,8 @@ FROM ({_CHANNEL_VALUES}) GROUP BY ALL
 _TAPS = list(enumerate(FILTER_INPUTS))
 
 _WINDOW_BYTES = ", ".join(
-    f"lead(value, {tap // 9} * 3 * width + {tap % 9}) OVER picture AS byte_{tap}" for tap, _ in _TAPS
+    f"lead(value, {tap // 9} * 3 * width + {tap % 9}) OVER picture AS byte_{tap}"
+    for tap, _ in _TAPS
 )
 _TAP_WEIGHTS = ", ".join(
     f"coalesce(max(weight) FILTER (from_unit = '{unit}'), 0) AS weight_{tap}"

@@ -13,7 +13,7 @@ from forecourt.operators import cleaning, encoding, quantiles, splits
 from forecourt.operators.partitions import spread
 from forecourt.operators.training_sets import TrainingSets
 from forecourt.sources.photos import is_readable
-from forecourt.sources.storage import output_folder, save_table
+from forecourt.sources.storage import materialize, output_folder, save_table
 from forecourt.sources.tables import read_listings, read_table
 
 
@@ -100,7 +100,8 @@ def owned_listing_numbers(
     """Filter labelled listings, with ``months`` added, and keep their columns of one type."""
     months = listing_fields.ownership_months(F.col("vladenie"))
     listings = read_table(spark, data_dir, "train_listings").withColumn("months", months)
-    return listings.where(condition).select(cleaning.columns_of_type(listings, column_type, exclude))
+    columns = cleaning.columns_of_type(listings, column_type, exclude)
+    return listings.where(condition).select(columns)
 
 
 def first_listings(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
@@ -115,14 +116,11 @@ def sample_listings(
 ) -> DataFrame:
     """Draw a repeatable handful of listings to look at, with their prices and photo sizes."""
     listings = read_table(spark, data_dir, "train_listings").select("sell_id", "price")
-    drawn = splits.sample_rows(listings, size, seed=seed)
-    sizes = (
-        read_table(spark, data_dir, "photos")
-        .where(is_readable())
-        .join(F.broadcast(drawn), "sell_id", "left_semi")
-        .select("sell_id", "height", "width")
-        .distinct()
-    )
+    drawn = materialize(splits.sample_rows(listings, size, seed=seed))
+    # As a plain filter, the few ids let Parquet skip the pixels of nearly all other listings.
+    is_drawn = F.col("sell_id").isin([row["sell_id"] for row in drawn.head(size)])
+    photos = read_table(spark, data_dir, "photos").where(is_drawn & is_readable())
+    sizes = photos.select("sell_id", "height", "width").distinct()
     return drawn.join(F.broadcast(sizes), "sell_id", "left").select(
         "sell_id", "draw", "price", "height", "width"
     )

@@ -7,22 +7,21 @@ Run again with the same ``output_dir``, a job resumes after the last finished st
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED
 from forecourt.models.designs import QUICK, Budget
-from forecourt.models.network import NetworkModel
 from forecourt.models.run import Fitted, TrainingRun
+from forecourt.models.saved import SavedRun
 from forecourt.operators import prices
 from forecourt.operators.cleaning import clean_listings
-from forecourt.operators.encoding import FeatureEncoding
 from forecourt.operators.prices import BLEND_COLUMNS, BLENDS, MODELS
 from forecourt.operators.reshape import summary_rows
 from forecourt.operators.splits import HOLDOUT, TRAIN, with_model_split
-from forecourt.operators.training_sets import EXAMPLE_KEY, with_numbers
+from forecourt.operators.training_sets import EXAMPLE_KEY
 from forecourt.session import run_together
 from forecourt.sources.price_files import read_price_files, write_price_files
 from forecourt.sources.storage import save_table
@@ -53,6 +52,18 @@ def boosting_curve(
     return run.trees().model.curve_table(spark)
 
 
+def attribute_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = QUICK,
+    seed: int = SEED,
+) -> DataFrame:
+    """Show which attributes the boosted trees rely on, to decide which are worth collecting."""
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.trees().model.importances(run.sets.encoding.layout)
+
+
 def dense_network_submission(
     spark: SparkSession,
     data_dir: str,
@@ -88,17 +99,10 @@ def model_store_round_trip(
     run = TrainingRun(spark, data_dir, output_dir, budget, seed)
     before = run.dense().predictions().drop("rounded")
     listings = with_model_split(clean_listings(*run.listings), seed=seed)
-    after = score_with_saved_network(
-        listings.where(F.col("split") != TRAIN).distinct(), run.folder
-    ).select(*EXAMPLE_KEY, F.col("prediction").alias("reloaded_prediction"))
-    return before.join(after, EXAMPLE_KEY)
-
-
-def score_with_saved_network(cleaned: DataFrame, run_folder: str) -> DataFrame:
-    """Add the ``prediction`` of a run's dense network to cleaned listings, in any session."""
-    spark = cleaned.sparkSession
-    encoded = FeatureEncoding.load(spark, run_folder).transform(cleaned)
-    return NetworkModel.load(spark, f"{run_folder}/dense/model").transform(with_numbers(encoded))
+    unseen = listings.where(F.col("split") != TRAIN).distinct()
+    after = SavedRun(spark, run.folder).with_prices(unseen, ["dense"])
+    reloaded = after.select(*EXAMPLE_KEY, F.col("dense").alias("reloaded_prediction"))
+    return before.join(reloaded, EXAMPLE_KEY)
 
 
 def text_tabular_submission(
@@ -210,7 +214,7 @@ def _comparison(scored: dict[str, DataFrame]) -> DataFrame:
     def mape(column: str) -> Column:
         return F.avg(prices.relative_error(F.col(column), F.col("price")))
 
-    judged = reduce(lambda left, right: left.join(right, ["sell_id", "price"]), map(held_out, scored))
+    judged = reduce(partial(DataFrame.join, on=["sell_id", "price"]), map(held_out, scored))
     results = [
         F.struct(
             F.lit(name).alias("model_name"),

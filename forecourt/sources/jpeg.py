@@ -9,6 +9,7 @@ import threading
 import zipfile
 from collections.abc import Mapping
 from importlib import resources
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,12 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import spread
 from forecourt.sources.photos import PHOTO_COLUMNS
-from forecourt.sources.storage import (
-    intermediate_folder,
-    is_done,
-    mark_done,
-    materialize,
-    write_bytes,
-)
+from forecourt.sources.storage import materialize
 
 _FUNCTION, _CLASS = "forecourt_decode_jpeg", "forecourt.JpegDecoder"
 _RESULT = "height int, width int, pixels binary, mean_b double, mean_g double, mean_r double"
 _registration_lock = threading.Lock()
+_registered_sessions = WeakSet()
 
 
 def read_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,24 +98,21 @@ def _fault() -> Column:
 def _register_decoder(spark: SparkSession) -> None:
     """Compile the Java function with the compiler that Spark ships, and hand it to executors."""
     with _registration_lock:
-        if spark.catalog.functionExists(_FUNCTION):
+        if spark in _registered_sessions:
             return
         compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
         compiler.cook(resources.files(__package__).joinpath("JpegDecoder.java").read_text("utf-8"))
-        folder = f"{intermediate_folder(spark)}/jpeg-decoder"
-        if not is_done(spark, folder):
-            write_bytes(spark, f"{folder}/forecourt-jpeg.jar", _as_jar(compiler.getBytecodes()))
-            mark_done(spark, folder)
-        spark.sql(f'ADD JAR "{folder}/forecourt-jpeg.jar"')
-        session = spark._jsparkSession
         function = compiler.getClassLoader().loadClass(_CLASS).newInstance()
         result = spark._jvm.org.apache.spark.sql.types.StructType.fromDDL(_RESULT)
-        session.udf().register(_FUNCTION, function, result)
+        spark._jsparkSession.addArtifact(_as_jar(compiler.getBytecodes()), "forecourt-jpeg.jar")
+        spark._jsparkSession.udf().register(_FUNCTION, function, result)
+        _registered_sessions.add(spark)
 
 
 def _as_jar(classes: Mapping[str, bytes]) -> bytes:
+    """A jar without timestamps: a session accepts an artifact again only if it is the same."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as jar:
-        for name in classes:
-            jar.writestr(f"{name.replace('.', '/')}.class", bytes(classes[name]))
+        for name in sorted(classes):
+            jar.writestr(zipfile.ZipInfo(f"{name.replace('.', '/')}.class"), bytes(classes[name]))
     return content.getvalue()

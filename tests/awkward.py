@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 from forecourt.models.stored_network import NUMERIC_INPUTS
 from forecourt.operators.pictures import FILTER_INPUTS
+from forecourt.sources.tables import TABLES
 from tests.support import write_table
 
 NAN, INF = float("nan"), float("inf")
@@ -18,12 +19,16 @@ CHOICES = {
         "2.0 LTR", "undefined LTR", "Undefined LTR", " 1.6 LTR", "2,0 LTR", "3 LTR", "1. LTR",
         "4.45  LTR", "LTR", None,
     ],
-    "enginepower": ["190 BHP", "90 л.с", "184.5 BHP", "1234567890 BHP", "75\n BHP", "", " 300 N12", None],
+    "enginepower": [
+        "190 BHP", "90 л.с", "184.5 BHP", "1234567890 BHP", "75\n BHP", "", " 300 N12", None,
+    ],
     "fueltype": ["бензин"],
     "mileage": [0, -1, -7, 1, 2, 15_000, 120_500, 999_999, None],
     "modeldate": [1975, 2005, 2012, 2019, 2020, 2021, None],
     "model_info": ["TARVO", "TARVO", "TARVO", "tarvo", "D'OR", "X=1", "", None],
-    "name": ["K22 2.0d AT", "2.0 AT 4WD", "Terra 4WD", "Electro AT", "🚗 A\n 1.6 AT", " AT", "", None],
+    "name": [
+        "K22 2.0d AT", "2.0 AT 4WD", "Terra 4WD", "Electro AT", "🚗 A\n 1.6 AT", " AT", "", None,
+    ],
     "numberofdoors": [0, 2, 4, 5, None],
     "productiondate": [2010, 2011, 2020, -1, None],
     "vehicleconfiguration": [None],
@@ -38,6 +43,7 @@ CHOICES = {
     "rul": ["Левый", "Правый", None],
 }
 PRICES = [0.0, -0.0, -4500.0, NAN, INF, -INF, None, 25_000.0, 35_000.0, 1e6, 1e6, 4e7]
+SHAPES = [(6, 8, 3), (5, 3, 1), (1, 1, 3), (2, 9, 3), (3, 3, 3)]
 PHRASES = [
     "Оооочень ХОРОШИЙ класс, 2008 г.в.!!!", "it's", "snake_case_word", "ΟΔΟΣ", "İstanbul", "м²",
     "۱۲۳", "ёлка", "🚗🚗🚗", "𝐀𝐀𝐀𝐀бв", "\n\n\n", "\r\r\r\n", "\t\t\t", "а\xa0бвг где",
@@ -66,7 +72,8 @@ def write_awkward_tables(folder):
     draw.shuffle(train)
     write_table(folder, "train_listings", train)
     write_table(folder, "test_listings", test)
-    write_table(folder, "submission_template", [{"sell_id": i, "price": 1.0} for i in range(192, 245)])
+    template = [{"sell_id": sell_id, "price": 1.0} for sell_id in range(192, 245)]
+    write_table(folder, "submission_template", template)
     write_table(folder, "photos", _photos(draw))
     write_table(folder, "submitted_prices", _price_lines(draw, range(185, 240)))
     write_table(folder, "backtest_prices", _price_lines(draw, [*range(150, 205), 7777]))
@@ -86,7 +93,7 @@ def write_awkward_tables(folder):
 
 def _photos(draw):
     def photo(sell_id):
-        height, width, channels = draw.choice([(6, 8, 3), (5, 3, 1), (1, 1, 3), (2, 9, 3), (3, 3, 3)])
+        height, width, channels = draw.choice(SHAPES)
         pixels = draw.randbytes(height * width * channels)
         damage = draw.choice(
             [{}] * 12
@@ -136,4 +143,4 @@ def _weights(draw):
         ("photo", 1, "1,1,2", "f3", 1.0),
         ("photo", 2, "f0", "g0", 1.0),
     ]
-    return [dict(zip(("model_name", "layer", "from_unit", "to_unit", "weight"), row)) for row in rows]
+    return [dict(zip(TABLES["model_weights"], row)) for row in rows]

@@ -35,7 +35,8 @@ def digest(picture):
 
 def resize(picture, height, width):
     def neighbours(place, source, target):
-        position = min(max(Fraction(2 * place + 1, 2) * source / target - Fraction(1, 2), 0), source - 1)
+        position = Fraction(2 * place + 1, 2) * source / target - Fraction(1, 2)
+        position = min(max(position, 0), source - 1)
         low = math.floor(position)
         return [(low, 1 - (position - low)), (min(low + 1, source - 1), position - low)]
 

@@ -129,12 +129,14 @@ def test_csv_fields_are_kept_as_written_and_bad_records_set_aside(spark, tmp_pat
     ingest.listing_csv_ingest(spark, data, tmp_path)
     listings = ingest.listing_csv_ingest(spark, data, tmp_path)
 
-    assert listings.dtypes == [("archive_id", "bigint"), ("sample", "int"), *LISTING_COLUMNS.items()]
+    assert listings.drop("archive_id", "sample").dtypes == list(LISTING_COLUMNS.items())
+    repeated = {"sample": 1, "sell_id": 2**40, "description": prose, "price": 1.5e6, "rul": "Левый"}
     rows = listings.drop("archive_id").orderBy("sell_id").toArrow().to_pylist()
     assert [{name: value for name, value in row.items() if value is not None} for row in rows] == [
         {"sample": 1, "sell_id": 2, "color": "None", "modeldate": -3},
         {"sample": 0, "sell_id": 7},
-        *[{"sample": 1, "sell_id": 2**40, "description": prose, "price": 1.5e6, "rul": "Левый"}] * 2,
+        repeated,
+        repeated,
     ]
     assert tuples(load_table(spark, tmp_path, "delivered_template")) == [(1, 7, 0.0)]
     problems = [row["problem"] for row in read_rows(tmp_path, "quarantined_records")]

@@ -89,7 +89,7 @@ def scripted_stage(stage, errors):
 def test_plateaus_cut_the_rate_and_then_end_the_stage():
     stage = Stage(rate=1.0, max_epochs=99, patience=5, cut_after=2, cut_to=0.5)
     history, saved = scripted_stage(stage, [1, 9, 8, 8, 8, 7, 7, 7, 7, 7, 7, 0])
-    assert [epoch.rate for epoch in history.epochs] == [1, 1, 1, 1, 0.5, 0.5, 0.5, 0.25, 0.25, 0.125]
+    assert [epoch.rate for epoch in history.epochs] == [1] * 4 + [0.5] * 3 + [0.25, 0.25, 0.125]
     assert (history.start_val_mape, history.best.epoch) == (1, 5)
     assert saved == [[1], [1, 1], [1, 1, 1, 1, 0.5]]
 

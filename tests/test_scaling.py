@@ -111,16 +111,21 @@ def test_the_screen_finds_the_strongest_pair_without_testing_all(spark):
     def squares(values):
         return float(np.var(values) * len(values))
 
+    def t_test(a, b):
+        df = len(a) + len(b) - 2
+        variance = (squares(a) + squares(b)) / df * (1 / len(a) + 1 / len(b))
+        return float(np.mean(a) - np.mean(b)) / variance**0.5, df
+
     moments = [
         (name, str(place), len(values), len(values), float(np.mean(values)), squares(values))
         for name, categories in columns.items()
         for place, values in enumerate(categories)
     ]
     tests = [
-        (name, float((np.mean(a) - np.mean(b)) / (pooled / df * (1 / len(a) + 1 / len(b))) ** 0.5), df)
+        (name, *t_test(a, b))
         for name, categories in columns.items()
         for a, b in combinations(categories, 2)
-        if (pooled := squares(a) + squares(b)) and (df := len(a) + len(b) - 2)
+        if squares(a) + squares(b) > 0
     ]
     expected = (
         small_table(spark, tests, "column_name string, t double, df bigint")

@@ -17,7 +17,7 @@ from forecourt.models.stages import NetworkRegressor
 from forecourt.models.trees import BoostedTrees, TreeSettings
 from forecourt.operators.pictures import stored_filters
 from forecourt.operators.prices import BLENDS, MODELS
-from forecourt.plans import descriptions, training
+from forecourt.plans import descriptions, pricing, training
 from forecourt.plans.preparation_sql import TRAINING_SETS
 from forecourt.plans.pricing_sql import BASELINE_HOLDOUT_MAPE
 from forecourt.sources.tables import read_table
@@ -75,7 +75,7 @@ def test_price_files_cover_the_template_and_blends_agree_with_them(medium_dir, r
             assert prices == {sell_id: scored.get(sell_id) for sell_id in template}
         for blend, members in BLENDS.items():
             parts = {sell_id: [files[model][sell_id] for model in members] for sell_id in template}
-            means = {key: None if None in own else sum(own) / len(own) for key, own in parts.items()}
+            means = {key: None if None in own else np.mean(own) for key, own in parts.items()}
             assert price_file(run_folder, blend + suffix) == pytest.approx(means)
 
 
@@ -110,8 +110,9 @@ class TestFromSavedModels:
         assert [row["n_trees"] for row in curve] == list(range(1, QUICK.trees.max_trees + 1))
         assert best["mape"] == min(row["mape"] for row in curve) < curve[0]["mape"]
         _, model, examples = TrainingRun(spark, medium_dir, run_folder, QUICK).trees()
-        held_out = trees._with_features(examples.where("split = 'holdout' AND price > 0"), model.slots)
-        rows = model.ensemble.setPredictionCol("log_price").transform(held_out).toPandas()
+        held_out = examples.where("split = 'holdout' AND price > 0")
+        ensemble = model.ensemble.setPredictionCol("log_price")
+        rows = ensemble.transform(trees._with_features(held_out, model.slots)).toPandas()
         rows = rows.loc[rows.index.repeat(rows["copies"])]
         misses = abs(np.exp(rows["log_price"]) - rows["price"])
         expected = (misses / rows["price"]).mean(), (misses**2).mean() ** 0.5, misses.mean()
@@ -122,6 +123,23 @@ class TestFromSavedModels:
         assert scored.where("NOT abs(reloaded_prediction / prediction - 1) <= 1e-7").isEmpty()
         assert holdout_mape(scored) == pytest.approx(errors["dense"])
 
+    def test_new_listings_get_the_prices_of_the_run(self, spark, medium_dir, run_folder):
+        listings = read_rows(medium_dir, "test_listings")
+        top = max(row["mileage"] or 0 for row in listings)
+        owned = [row for row in listings if row["vladelzy"]]
+        untouched = {row["sell_id"] for row in owned if row["mileage"] != top}
+        rows = pricing.saved_run_scoring(spark, medium_dir, run_folder).collect()
+        assert len(rows) == len(listings)
+        for model in MODELS:
+            found = {row["sell_id"]: row[model] for row in rows if row["sell_id"] in untouched}
+            submitted = price_file(run_folder, model)
+            assert found == pytest.approx({sell_id: submitted[sell_id] for sell_id in untouched})
+
+    def test_age_matters_more_to_the_trees_than_colour(self, spark, medium_dir, run_folder):
+        shares = dict(training.attribute_importance(spark, medium_dir, run_folder).collect())
+        assert len(shares) == 21 and sum(shares.values()) == pytest.approx(1)
+        assert shares["productiondate"] + shares["log_productiondate"] > 5 * shares["color"]
+
 
 def test_a_run_stopped_in_a_stage_resumes_there(spark, tiny_dir, tmp_path, monkeypatch):
     fit_stage, fitted = NetworkRegressor._fit_stage, []
@@ -130,7 +148,7 @@ def test_a_run_stopped_in_a_stage_resumes_there(spark, tiny_dir, tmp_path, monke
         fitted.append(number)
         if fitted == [1, 2, 3]:
             raise RuntimeError("stopped by the test")
-        fit_stage(regressor, session, shards, stage, number)
+        return fit_stage(regressor, session, shards, stage, number)
 
     undisturbed = training.staged_refit(spark, tiny_dir, budget=BRIEF)
     monkeypatch.setattr(NetworkRegressor, "_fit_stage", stop_once_in_stage_3)
@@ -141,8 +159,8 @@ def test_a_run_stopped_in_a_stage_resumes_there(spark, tiny_dir, tmp_path, monke
 
 
 def test_boosting_stops_once_patience_runs_out(spark, tiny_dir):
-    settings = TreeSettings(depth=2, rate=0.6, max_trees=1000, patience=2)
-    curve = training.boosting_curve(spark, tiny_dir, budget=replace(QUICK, trees=settings)).collect()
+    budget = replace(QUICK, trees=TreeSettings(depth=2, rate=0.6, max_trees=1000, patience=2))
+    curve = training.boosting_curve(spark, tiny_dir, budget=budget).collect()
     assert [row["is_best"] for row in curve][-3:] == [True, False, False]
 
 
@@ -157,8 +175,8 @@ def test_boosting_stops_once_patience_runs_out(spark, tiny_dir):
 )
 def test_every_awkward_listing_gets_a_finite_price(spark, awkward_dir, job):
     scored = job(spark, awkward_dir, budget=BRIEF)
-    expected = f"SELECT DISTINCT split, sell_id, price FROM ({TRAINING_SETS}) WHERE split <> 'train'"
-    assert_same_rows(scored.select("split", "sell_id", "price"), run_sql(expected, awkward_dir))
+    unseen = f"SELECT DISTINCT split, sell_id, price FROM ({TRAINING_SETS}) WHERE split <> 'train'"
+    assert_same_rows(scored.select("split", "sell_id", "price"), run_sql(unseen, awkward_dir))
     for row in scored.collect():
         assert math.isfinite(row["prediction"]) and row["rounded"] == round(row["prediction"], -4)
 
@@ -167,8 +185,10 @@ def test_holdout_prices_are_never_fitted(spark, tiny_dir, tmp_path):
     sets = run_sql(TRAINING_SETS, tiny_dir).to_pylist()
     held_out = {row["sell_id"] for row in sets if row["split"] == "holdout"}
     listings = read_rows(tiny_dir, "train_listings")
-    changed = [row | {"price": 1.0} if row["sell_id"] in held_out and row["price"] else row for row in listings]
-    write_table(tmp_path, "train_listings", changed)
+    for row in listings:
+        if row["sell_id"] in held_out and row["price"]:
+            row["price"] = 1.0
+    write_table(tmp_path, "train_listings", listings)
     write_table(tmp_path, "test_listings", read_rows(tiny_dir, "test_listings"))
     first, second = (
         TrainingRun(spark, folder, budget=replace(BRIEF, epochs=1)).text().model.epochs(spark)
@@ -182,8 +202,8 @@ def test_fine_tuning_frees_the_pretrained_filters_last(spark, small_dir, tmp_pat
     scored = training.photo_backbone_finetune(spark, small_dir, tmp_path)
     assert holdout_mape(scored) < 0.5 * run_sql(BASELINE_HOLDOUT_MAPE, small_dir)["mape"][0].as_py()
     _, pretrained, _ = stored_filters(read_table(spark, small_dir, "model_weights"))
-    stages = [NetworkModel.load(spark, f"{tmp_path}/finetuned/stage_{n}").weights for n in (1, 2, 3)]
-    lower, upper = ([weights[f"pixels.{n}.kernel"] for weights in stages] for n in (1, 2))
+    stages = [NetworkModel.load(spark, f"{tmp_path}/finetuned/stage_{n}") for n in (1, 2, 3)]
+    lower, upper = ([stage.weights[f"pixels.{n}.kernel"] for stage in stages] for n in (1, 2))
     assert [np.allclose(kernel, pretrained) for kernel in lower] == [True, True, False]
     assert not np.allclose(upper[0], upper[1])
 
