@@ -2,12 +2,15 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models.designs import BUDGETS, Budget
+from forecourt.models.designs import FULL, QUICK, Budget
+from forecourt.models.trees import TreeSettings
 from forecourt.plans import (
     descriptions,
     evaluation,
@@ -63,8 +66,6 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that parsed arguments name, then save and print its result as they ask."""
     options = dict(vars(arguments))
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
-    if "budget" in options:
-        options["budget"] = BUDGETS[options["budget"]]
     result = jobs()[name](spark, **options)
     if save:
         result.write.parquet(table_path(save, name))
@@ -84,13 +85,24 @@ def main(argv: Sequence[str] | None = None) -> None:
             discard_intermediates(spark)
 
 
+def _budget(text: str) -> Budget:
+    if named := {"full": FULL, "quick": QUICK}.get(text):
+        return named
+    try:
+        changes = json.loads(Path(text).read_text("utf-8"))
+        return Budget(**changes | {"trees": TreeSettings(**changes.get("trees", {}))})
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     required = parameter.default is parameter.empty
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind is Budget:
-        command.add_argument(flag, choices=BUDGETS, default="full", help="default: full")
+        choices = "full (the default), quick, or a JSON file of changes to the full budget"
+        command.add_argument(flag, type=_budget, default="full", help=choices)
     elif kind in _OPTION_TYPES:
         command.add_argument(
             flag,

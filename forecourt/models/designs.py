@@ -89,7 +89,6 @@ QUICK = Budget(
     words=1000,
     trees=TreeSettings(depth=5, rate=0.25, max_trees=12, min_leaf_share=0.002),
 )
-BUDGETS = {"full": FULL, "quick": QUICK}
 
 
 def dense_design(slots: int, budget: Budget = FULL) -> Design:

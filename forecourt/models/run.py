@@ -1,7 +1,7 @@
 """One training run: its inputs, its folder, and the models fitted in it.
 
 The folder holds the training sets, the encodings, and one subfolder per model. Whatever an earlier
-run with the same settings finished there is loaded instead of being made again.
+run with the same listings and settings finished there is loaded instead of being made again.
 """
 
 import logging
@@ -71,7 +71,12 @@ class TrainingRun:
         self.listings = read_listings(spark, data_dir)
         self.folder = storage.output_folder(spark, output_dir, "training_run")
         self.saved = SavedRun(spark, self.folder)
-        settings = {"data_dir": str(data_dir), "budget": asdict(budget), "seed": seed}
+        settings = {
+            "data_dir": str(data_dir),
+            "listing_bytes": [storage.stored_bytes(table) for table in self.listings],
+            "budget": asdict(budget),
+            "seed": seed,
+        }
         storage.claim(spark, self.folder, settings)
         if budget != FULL:
             log.warning("This run fits reduced models: %s", budget)

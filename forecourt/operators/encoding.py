@@ -129,7 +129,7 @@ class FeatureEncoding(Model):
 
 
 class FeatureEncoder(Estimator):
-    """Fits a :class:`FeatureEncoding`. Save it before use, or each use computes it anew."""
+    """Fits a :class:`FeatureEncoding` of the named numeric and categorical columns."""
 
     def __init__(
         self,
@@ -140,5 +140,9 @@ class FeatureEncoder(Estimator):
         self.numeric, self.categorical = numeric, categorical
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoding:
-        layout = one_hot_layout(dataset, self.categorical)
-        return FeatureEncoding(scaler_statistics(dataset, self.numeric), layout, self.categorical)
+        statistics, layout = run_together(
+            dataset.sparkSession,
+            lambda: materialize(scaler_statistics(dataset, self.numeric)),
+            lambda: one_hot_layout(dataset, self.categorical),
+        )
+        return FeatureEncoding(statistics, layout, self.categorical)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources.storage import materialize, stored_bytes
@@ -10,12 +10,13 @@ from forecourt.sources.storage import materialize, stored_bytes
 # The session setting for the largest table, in stored bytes, that is sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.forecourt.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
+# The share of the rows from which hot keys are told. It decides where rows go, never which stay.
+_PROBED_SHARE = 0.02
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table, or a selection or summary of one, is within the broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return stored_bytes(table) <= int(limit)
+    return stored_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,29 +24,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     A table within the broadcast limit is broadcast. With a larger one both sides are shuffled, and
     each key that holds more rows than one task should is salted over as many tasks as it needs.
+    While each task's part of the table is within the limit, the rows are not sorted either.
     """
-    keys = list(keys)
+    spark, keys = rows.sparkSession, list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # As a struct, a null key can be found to be hot like any other.
-    key = F.struct(*keys)
-    hot = F.broadcast(materialize(_hot_keys(rows.select(key.alias("_key")))))
+    key = F.struct(*keys).alias("_key")
+    hot = F.broadcast(materialize(_hot_keys(rows.select(key), tasks)))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key).join(hot, "_key", "left")
+        marked = side.select("*", key).join(hot, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # Copies of a row differ only in where they are read, so that is what they are salted by.
     salted = with_salt(rows, F.spark_partition_id() % salts)
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    strategy = "shuffle_hash" if stored_bytes(table) <= tasks * _broadcast_limit(spark) else "merge"
+    return salted.join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _hot_keys(keys: DataFrame, tasks: int) -> DataFrame:
     """The keys with more than one task's share of the rows, so fewer than there are tasks."""
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = keys.groupBy("_key").count()
+    counts = keys.sample(_PROBED_SHARE, seed=0).groupBy("_key").count()
     total = counts.select(F.sum("count")).scalar()
     salts = F.ceil(F.col("count") / total * tasks).cast("int")
     return counts.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.sources.storage import stored_bytes
 
 _SMALL_BYTES_PER_CORE = 16 << 20
-_COPIES_PER_CHUNK = 1000
+_FEW_COPIES = 1000
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -30,11 +30,13 @@ def unfold_copies(rows: DataFrame) -> DataFrame:
     shuffled. ``rows`` is read twice, so it should be a stored table.
     """
     copies, start = F.col("copies"), F.col("_start")
-    few = rows.where(copies <= _COPIES_PER_CHUNK).withColumn("_start", F.lit(0).cast("bigint"))
+    # The root keeps both the list of chunks and each chunk short, however many copies there are.
+    size = F.greatest(F.ceil(F.sqrt(copies)), F.lit(_FEW_COPIES))
+    few = rows.where(copies <= _FEW_COPIES).withColumn("_start", F.lit(0).cast("bigint"))
     many = (
-        rows.where(copies > _COPIES_PER_CHUNK)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
+        rows.where(copies > _FEW_COPIES)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, size)))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
-    chunk = F.sequence(start, F.least(start + _COPIES_PER_CHUNK, copies) - 1)
+    chunk = F.sequence(start, F.least(start + size, copies) - 1)
     return few.unionByName(many).withColumn("copy", F.explode(chunk)).drop("_start", "copies")

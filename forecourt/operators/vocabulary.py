@@ -117,7 +117,7 @@ class SequenceEncoding(Model):
 
 
 class SequenceEncoder(Estimator):
-    """Fits a :class:`SequenceEncoding` on the words that rank below ``cap``. Save it before use."""
+    """Fits a :class:`SequenceEncoding` on the words that rank below ``cap``."""
 
     def __init__(self, cap: int = VOCABULARY_CAP, length: int = SEQUENCE_LENGTH):
         super().__init__()

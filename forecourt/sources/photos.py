@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import fits_broadcast
+from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import spread
 from forecourt.sources.storage import materialize
 from forecourt.sources.tables import TABLES, read_table
@@ -38,10 +38,5 @@ def first_copies(photos: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    if not fits_broadcast(repeats):
-        return photos.dropDuplicates(["sell_id"])
-    return (
-        placed.join(F.broadcast(repeats), "sell_id", "left")
-        .where(F.col("chosen").isNull() | (F.col("chosen") == F.col("place")))
-        .select(*photos.columns)
-    )
+    is_chosen = F.col("chosen").isNull() | (F.col("chosen") == F.col("place"))
+    return lookup(placed, repeats, ["sell_id"], "left").where(is_chosen).select(*photos.columns)

@@ -123,7 +123,7 @@ def claim(spark: SparkSession, folder: str, settings: dict) -> None:
     system, path = _locate(spark, location)
     # A stop while the file was being written leaves only the start of it.
     if system.exists(path) and not content.startswith(read_bytes(spark, location)):
-        raise ValueError(f"{folder} holds a run with other settings; choose a new folder")
+        raise ValueError(f"{folder} holds a run with other settings or input; choose a new folder")
     write_bytes(spark, location, content)
 
 

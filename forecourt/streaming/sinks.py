@@ -6,7 +6,7 @@ doubled, and readers see finished folders only.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,14 +46,18 @@ class StreamTable:
         """Store the rows of one micro-batch, which must be unique by the keys if there are any."""
         kind = _CHANGES
         if self.combine or (self.keys and (number + 1) % self.snapshot_every == 0):
-            parts = [*self._parts(before=number), rows.withColumn("batch", F.lit(number))]
-            kind, rows = _SNAPSHOTS, (self.combine or _unchanged)(self._current(parts))
+            earlier = self._versions(self._batches(before=number))
+            current = self._latest([*earlier, rows.withColumn("batch", F.lit(number))])
+            kind, rows = _SNAPSHOTS, (self.combine or _unchanged)(current)
         rows.write.parquet(self._path(kind, number), mode="overwrite")
 
     def read(self) -> DataFrame | None:
         """The table's current rows, or None before its first batch."""
-        parts = self._parts(before=math.inf)
-        return self._current(parts) if parts else None
+        batches = self._batches(before=math.inf)
+        if not batches:
+            return None
+        versions = self._versions(batches)
+        return versions[0].drop("batch") if len(batches) == 1 else self._latest(versions)
 
     def follow(
         self, stream: DataFrame, per_batch: Transform = _unchanged, **trigger
@@ -75,8 +79,8 @@ class StreamTable:
     def _path(self, kind: str, number: int | str) -> str:
         return f"{self.folder}/{kind}/batch={number}"
 
-    def _parts(self, before: float) -> list[DataFrame]:
-        """The newest snapshot and the changes since, with each row's ``batch``."""
+    def _batches(self, before: float) -> dict[int, str]:
+        """The kind of each batch to be read: the newest snapshot, and the changes since."""
 
         def finished(kind: str, after: int = -1) -> list[int]:
             names = done_folders(self.spark, self._path(kind, "*"))
@@ -84,16 +88,19 @@ class StreamTable:
             return [number for number in numbers if after < number < before]
 
         snapshot = finished(_SNAPSHOTS)[-1:]
-        wanted = {_SNAPSHOTS: snapshot, _CHANGES: finished(_CHANGES, *snapshot)}
-        return [
-            self.spark.read.option("basePath", f"{self.folder}/{kind}").parquet(
-                *(self._path(kind, number) for number in numbers)
-            )
-            for kind, numbers in wanted.items()
-            if numbers
-        ]
-
-    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
+        changes = finished(_CHANGES, *snapshot)
+        return dict.fromkeys(snapshot, _SNAPSHOTS) | dict.fromkeys(changes, _CHANGES)
+
+    def _versions(self, batches: Mapping[int, str]) -> list[DataFrame]:
+        """Their rows, each with its ``batch``, in one DataFrame per kind."""
+
+        def read(kind: str) -> DataFrame:
+            paths = [self._path(kind, number) for number in batches if batches[number] == kind]
+            return self.spark.read.option("basePath", f"{self.folder}/{kind}").parquet(*paths)
+
+        return [read(kind) for kind in sorted(set(batches.values()))]
+
+    def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
         versions = reduce(DataFrame.unionByName, parts)
         if not self.keys:
             return versions.drop("batch")

@@ -9,6 +9,8 @@ import pytest
 
 import forecourt
 from forecourt import cli
+from forecourt.models.designs import FULL, QUICK, Budget
+from forecourt.models.trees import TreeSettings
 from tests.support import read_rows
 
 
@@ -16,11 +18,22 @@ def test_options_come_from_the_parameters_of_the_job():
     parse = cli.build_parser().parse_args
     assert parse(["holdout_split", "in", "--percent", "20"]).percent == 20
     assert parse(["listing_validation", "in", "--strict", "--output-dir", "out"]).strict
-    assert parse(["full_valuation_run", "in"]).budget == "full"
     with pytest.raises(SystemExit):
         parse(["zip_folder_import", "in"])
 
 
+def test_the_budget_is_full_unless_named_or_read_from_a_file(tmp_path):
+    def budget(*options):
+        return cli.build_parser().parse_args(["full_valuation_run", "in", *options]).budget
+
+    file = tmp_path / "budget.json"
+    file.write_text('{"epochs": 40, "trees": {"max_trees": 300}}')
+    assert (budget(), budget("--budget", "quick")) == (FULL, QUICK)
+    assert budget("--budget", str(file)) == Budget(epochs=40, trees=TreeSettings(max_trees=300))
+    with pytest.raises(SystemExit):
+        budget("--budget", "slow")
+
+
 def test_the_help_lists_every_job_with_its_purpose():
     text = cli.build_parser().format_help()
     assert all(name in text and job.__doc__ for name, job in cli.jobs().items())

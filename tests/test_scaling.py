@@ -35,11 +35,15 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_splits_hot_keys(spark, lopsided, as_if_large, how):
+@pytest.mark.parametrize(("excess", "join"), [(2, "ShuffledHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_too_large_to_broadcast_splits_hot_keys(
+    spark, lopsided, as_if_large, configure, how, excess, join
+):
     table = materialize(spark.range(0, 500, 2).select(F.col("id").alias("key"), F.lit("x")))
+    configure({BROADCAST_LIMIT_SETTING: str(stored_bytes(table) // excess)})
     found = lookup(lopsided, table, ["key"], how)
     assert_same_rows(found, lopsided.join(table, "key", how))
-    assert "SortMergeJoin" in physical_plan(found)
+    assert join in physical_plan(found)
     hot = "key IS NULL" if how == "left_anti" else "key = 0"
     tasks = materialize(found.withColumn("task", F.spark_partition_id())).where(hot)
     assert tasks.select("task").distinct().count() > 1
