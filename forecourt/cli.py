@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from forecourt.models.designs import FULL, QUICK, Budget
 from forecourt.models.trees import TreeSettings
@@ -30,7 +30,18 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     ingest, exploration, preparation, descriptions, photos, pricing, training, evaluation, streams
 )
-_OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
+# How an option's words are read, by the parameter's annotation, and how many it takes if not one.
+_OPTION_TYPES = {
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    str | Column: str,
+    tuple[int, int]: int,
+    Sequence[int]: int,
+    Sequence[str]: str,
+}
+_OPTION_COUNTS = {tuple[int, int]: 2, Sequence[int]: "+", Sequence[str]: "+"}
 
 
 def jobs() -> dict[str, Job]:
@@ -107,6 +118,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(
             flag,
             type=_OPTION_TYPES[kind],
+            nargs=_OPTION_COUNTS.get(kind),
             required=required,
             default=argparse.SUPPRESS,
             help=None if required else f"default: {parameter.default}",

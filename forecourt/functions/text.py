@@ -68,7 +68,7 @@ def spaced_words(text: Column) -> Column:
 
 def tokenize(text: Column) -> Column:
     """The lower-case words that a vocabulary counts. A null text has none."""
-    return F.regexp_extract_all(F.lower(_or_empty(text)), F.lit(f"[^{_WORD_SEPARATORS}]+"), 0)
+    return F.array_remove(F.split(F.lower(_or_empty(text)), f"[{_WORD_SEPARATORS}]+"), "")
 
 
 def is_one_token(word: Column) -> Column:

@@ -21,7 +21,6 @@ from forecourt.models.network import Network
 from forecourt.models.shards import Batching
 from forecourt.models.stages import Design, Stage
 from forecourt.models.trees import TreeSettings
-from forecourt.operators.examples import PHOTO_VECTOR_SIZE
 from forecourt.operators.pictures import INPUT_SIZE, LARGE_SIZE, Size
 from forecourt.operators.text_vectors import VECTOR_SIZE
 from forecourt.operators.training_sets import NUMBER_COLUMNS
@@ -102,9 +101,9 @@ def text_design(slots: int, budget: Budget = FULL) -> Design:
     return Design(Network(_text_branches(slots, budget), _head(budget)), budget.stages(TEXT_STAGES))
 
 
-def multimodal_design(slots: int, budget: Budget = FULL) -> Design:
-    """The text network with a third branch for the photo's vector."""
-    photo = (Input(PHOTO_VECTOR_SIZE), *budget.dense(512, _BRANCH_DROPOUT))
+def multimodal_design(slots: int, photo_width: int, budget: Budget = FULL) -> Design:
+    """The text network with a third branch for the photo's vector and the flag for having one."""
+    photo = (Input(photo_width + 1), *budget.dense(512, _BRANCH_DROPOUT))
     network = Network(_text_branches(slots, budget) | {"photo": photo}, _head(budget))
     return Design(network, budget.stages(MULTIMODAL_STAGES))
 

@@ -6,7 +6,6 @@ run with the same listings and settings finished there is loaded instead of bein
 
 import logging
 from dataclasses import asdict
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -18,6 +17,7 @@ from forecourt.functions.numbers import round_price
 from forecourt.models import designs
 from forecourt.models.baseline import MedianBaseline, MedianBaselineModel
 from forecourt.models.designs import FULL, Budget
+from forecourt.models.photo_encoders import Backbone, ColourGrid
 from forecourt.models.saved import SavedRun
 from forecourt.models.stages import Design, NetworkRegressor
 from forecourt.models.trees import BoostedTrees
@@ -29,7 +29,7 @@ from forecourt.operators.splits import HOLDOUT, SCORE, TRAIN, with_holdout
 from forecourt.operators.text_vectors import TextVectorizer, TextVectorModel
 from forecourt.operators.training_sets import EXAMPLE_KEY, TrainingSets
 from forecourt.operators.vocabulary import SequenceEncoder, SequenceEncoding
-from forecourt.session import run_together
+from forecourt.session import computed_once, run_together
 from forecourt.sources import storage
 from forecourt.sources.photos import read_pictures
 from forecourt.sources.price_files import write_price_files
@@ -57,7 +57,11 @@ class Fitted(NamedTuple):
 
 
 class TrainingRun:
-    """Builds each model's examples on demand and fits the model on them."""
+    """Builds each model's examples on demand and fits the model on them.
+
+    ``backbone_file`` names a pretrained ONNX network through which the multimodal model sees the
+    photos. Without one it sees their colours on a grid.
+    """
 
     def __init__(
         self,
@@ -66,18 +70,24 @@ class TrainingRun:
         output_dir: str | None = None,
         budget: Budget = FULL,
         seed: int = SEED,
+        backbone_file: str | None = None,
     ):
         self.spark, self.data_dir, self.budget, self.seed = spark, data_dir, budget, seed
         self.listings = read_listings(spark, data_dir)
         self.folder = storage.output_folder(spark, output_dir, "training_run")
         self.saved = SavedRun(spark, self.folder)
+        backbone = Backbone.read(spark, backbone_file) if backbone_file else None
+        self.photo_encoder = backbone or ColourGrid()
         settings = {
             "data_dir": str(data_dir),
             "listing_bytes": [storage.stored_bytes(table) for table in self.listings],
             "budget": asdict(budget),
             "seed": seed,
+            "backbone_sha256": backbone and backbone.digest,
         }
         storage.claim(spark, self.folder, settings)
+        if backbone:
+            backbone.save(spark, self.folder)
         if budget != FULL:
             log.warning("This run fits reduced models: %s", budget)
         if TrainingSets.exist(spark, self.folder):
@@ -85,12 +95,12 @@ class TrainingRun:
         else:
             self.sets = TrainingSets.build(*self.listings, self.folder, seed)
 
-    @cached_property
+    @computed_once
     def attribute_examples(self) -> DataFrame:
         """Each listing's encoded attributes."""
         return materialize(self.sets.examples())
 
-    @cached_property
+    @computed_once
     def text_examples(self) -> DataFrame:
         """The same with the description's ``vector``, whose representation is saved."""
         described = examples.with_words(self.sets.examples(), *self.listings)
@@ -134,11 +144,15 @@ class TrainingRun:
 
     def multimodal(self) -> Fitted:
         """A network on attributes, descriptions and photos, also for listings without a photo."""
+        encoder = self.photo_encoder
         described, photo_vectors = run_together(
-            self.spark, lambda: self.text_examples, lambda: examples.photo_vectors(self._pictures)
+            self.spark,
+            lambda: self.text_examples,
+            lambda: materialize(encoder.transform(self._pictures)),
         )
-        rows = examples.with_photo_vectors(described, photo_vectors)
-        return self._fit("multimodal", designs.multimodal_design(self._slots, self.budget), rows)
+        rows = examples.with_photo_vectors(described, photo_vectors, encoder.width)
+        design = designs.multimodal_design(self._slots, encoder.width, self.budget)
+        return self._fit("multimodal", design, rows)
 
     def word_order(self) -> Fitted:
         """A network that reads each description word by word, beside the attributes."""
@@ -194,11 +208,11 @@ class TrainingRun:
         log.info("%s: hold-out MAPE %s on %s listings", name, report["mape"], report["n_scored"])
         return scored
 
-    @cached_property
+    @computed_once
     def _slots(self) -> int:
         return self.sets.encoding.layout.count()
 
-    @cached_property
+    @computed_once
     def _pictures(self) -> DataFrame:
         return read_pictures(self.spark, self.data_dir)
 

@@ -6,6 +6,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.network import NetworkModel
+from forecourt.models.photo_encoders import saved_photo_encoder
 from forecourt.models.trees import BoostedTreesModel
 from forecourt.operators import examples
 from forecourt.operators.corpus import tokenized
@@ -13,7 +14,7 @@ from forecourt.operators.encoding import FeatureEncoding
 from forecourt.operators.prices import MODELS
 from forecourt.operators.text_vectors import TextVectorModel
 from forecourt.operators.training_sets import with_numbers
-from forecourt.sources.storage import is_done
+from forecourt.sources.storage import is_done, materialize
 
 
 class SavedRun:
@@ -47,7 +48,9 @@ class SavedRun:
             vectors = TextVectorModel.load(self.spark, self.folder)
             rows = examples.with_text_vectors(tokenized(rows), vectors)
         if "multimodal" in names:
-            rows = examples.with_photo_vectors(rows, examples.photo_vectors(pictures))
+            encoder = saved_photo_encoder(self.spark, self.folder)
+            photo_vectors = materialize(encoder.transform(pictures))
+            rows = examples.with_photo_vectors(rows, photo_vectors, encoder.width)
         for name in names:
             rows = self.model(name).transform(rows).withColumnRenamed("prediction", name)
         return rows

@@ -13,6 +13,8 @@ from forecourt.operators.joins import fits_broadcast, lookup
 from forecourt.sources.storage import materialize
 
 Unknown = Literal["keep", "drop", "null"]
+# Word lists compress so well that their stored size alone says too little.
+MAX_SHARED_WORDS = 2_000_000
 
 
 class Dictionary:
@@ -27,8 +29,9 @@ class Dictionary:
         entries = entries.select("word", "value")
         self._result_type = ArrayType(entries.schema["value"].dataType)
         self._shared = self._stored = None
-        if fits_broadcast(entries):
-            self._shared = entries.sparkSession.sparkContext.broadcast(entries.toArrow())
+        table = entries.limit(MAX_SHARED_WORDS + 1).toArrow() if fits_broadcast(entries) else None
+        if table is not None and len(table) <= MAX_SHARED_WORDS:
+            self._shared = entries.sparkSession.sparkContext.broadcast(table.combine_chunks())
         else:
             self._stored = materialize(entries.withColumn("known", F.lit(True)))
 

@@ -13,15 +13,11 @@ from forecourt.operators.corpus import TEXT_KEY, tokenized
 from forecourt.operators.encoding import scaler_statistics, standard_scores
 from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import spread
-from forecourt.operators.pictures import colour_vectors
 from forecourt.operators.splits import TRAIN, with_model_split
 from forecourt.operators.text_vectors import TextVectorModel
 from forecourt.operators.training_sets import sample_of
 from forecourt.sources.storage import materialize
 
-_PHOTO_GRID = 4
-# Three numbers per grid cell, and a flag for having a photo at all.
-PHOTO_VECTOR_SIZE = 3 * _PHOTO_GRID**2 + 1
 _BLANK_PICTURE = {"height": 1, "width": 1, "channels": 1, "pixels": b"\x80"}
 
 
@@ -53,17 +49,12 @@ def with_text_vectors(examples: DataFrame, vectors: TextVectorModel) -> DataFram
     return rows.withColumn("vector", F.col("vector").cast("array<float>"))
 
 
-def photo_vectors(pictures: DataFrame) -> DataFrame:
-    """A stored table of each picture's colours, as the vector ``photo``."""
-    return materialize(colour_vectors(pictures, _PHOTO_GRID))
-
-
-def with_photo_vectors(examples: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add ``has_photo`` and the vector ``photo``: colours and that flag, or zeros without one."""
+def with_photo_vectors(examples: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """Add ``has_photo`` and ``photo``: the stored vector of ``width``, or zeros, then that flag."""
     has_photo = F.col("photo").isNotNull()
-    colours = F.coalesce("photo", F.array_repeat(F.lit(0).cast("float"), PHOTO_VECTOR_SIZE - 1))
+    numbers = F.coalesce("photo", F.array_repeat(F.lit(0).cast("float"), width))
     return lookup(examples, vectors, ["sell_id"], "left").withColumns(
-        {"has_photo": has_photo, "photo": F.array_append(colours, has_photo.cast("float"))}
+        {"has_photo": has_photo, "photo": F.array_append(numbers, has_photo.cast("float"))}
     )
 
 

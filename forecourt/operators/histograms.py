@@ -1,6 +1,7 @@
 """Histograms of many measures at once.
 
-Each takes two passes: one finds the bounds, one row per measure and group, and the other counts.
+The rows are read once, by :func:`count_values`. Every kind of histogram is made from those counts,
+so bins are worked out once per distinct value and several kinds can share the pass.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,31 +10,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import shifted_log
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, with_known_size
+from forecourt.operators.quantiles import value_counts
 from forecourt.operators.reshape import Columns, measure_cells
-from forecourt.sources.storage import materialize
 
 _EXACT = "decimal(36,16)"
 
 
+def count_values(rows: DataFrame, groups: Sequence[str], measures: Columns) -> DataFrame:
+    """A stored table of the ``count`` of each finite ``value`` of each ``measure``, per group."""
+    return value_counts(measure_cells(rows, measures, groups), [*groups, "measure"], "value")
+
+
 def step_histograms(
-    rows: DataFrame, groups: Sequence[str], steps: Mapping[str, float | None]
+    counts: DataFrame, groups: Sequence[str], steps: Mapping[str, float | None]
 ) -> DataFrame:
-    """Count each measure in bins of its step, in exact decimal arithmetic.
+    """Add up each measure's counts in bins of its step, in exact decimal arithmetic.
 
     Edges run from the least value while below the greatest plus 1, and the last bin includes its
     right edge. Values beyond it are counted in an overflow row rather than lost. A step of None is
     a hundredth of the range in whole units, at least 1.
     """
     keys = [*groups, "measure"]
-    cells = measure_cells(rows, list(steps), groups)
-    # Decimal arithmetic is slow, so it is done once per distinct value.
-    counts = materialize(cells.groupBy(*keys, "value").count())
-    values = counts.withColumn("value", F.col("value").cast(_EXACT))
+    values = _only(counts, list(steps)).withColumn("value", F.col("value").cast(_EXACT))
     low, high, step, last = (F.col(name) for name in ("low", "high", "step", "last_edge"))
     hundredth = F.greatest(_quotient(high - low, F.lit(100)), F.lit(1))
     reach = high - low + 1
-    bounds = materialize(
+    bounds = with_known_size(
         _bounds(values, keys, F.col("value"))
         .withColumn("step", F.coalesce(_by_measure(steps).cast(_EXACT), hundredth.cast(_EXACT)))
         .withColumn("last_edge", _quotient(reach, step) - (reach % step == 0).cast("int"))
@@ -57,7 +60,7 @@ def step_histograms(
 
 
 def log_histograms(
-    rows: DataFrame, groups: Sequence[str], scales: Mapping[str, tuple[float | Column, float]]
+    counts: DataFrame, groups: Sequence[str], scales: Mapping[str, tuple[float | Column, float]]
 ) -> DataFrame:
     """Count ln(x) in bins whose edges span ln(offset + x); ``scales`` gives offset and step.
 
@@ -67,7 +70,7 @@ def log_histograms(
     keys = [*groups, "measure"]
     offset = _by_measure({name: scale[0] for name, scale in scales.items()})
     cells = (
-        measure_cells(rows, list(scales), groups)
+        _only(counts, list(scales))
         .withColumns({"shifted": shifted_log(F.col("value"), offset), "log": F.log("value")})
         .where(F.col("shifted").isNotNull())
     )
@@ -84,7 +87,7 @@ def log_histograms(
         correction = F.when(edge(guess) > point, -1).when(edge(guess + 1) <= point, 1).otherwise(0)
         return guess + correction
 
-    bounds = materialize(
+    bounds = with_known_size(
         _bounds(cells, keys, F.col("shifted"))
         .withColumn("step", _by_measure({name: scale[1] for name, scale in scales.items()}))
         .withColumn("last_edge", edge_at_or_below(high))
@@ -95,38 +98,47 @@ def log_histograms(
         .when((log == edge(last)) & (last > 0), last - 1)
         .otherwise(F.least(edge_at_or_below(log), last))
     )
-    bins = lookup(cells, bounds, keys).groupBy(*keys, low, step, last, place.alias("bin")).count()
+    bins = (
+        lookup(cells, bounds, keys)
+        .groupBy(*keys, low, step, last, place.alias("bin"))
+        .agg(F.sum("count").alias("n"))
+    )
     number = F.col("bin")
     return bins.select(
         *keys,
         "bin",
         F.when(number < 0, "under").when(number == last, "over").otherwise("bin").alias("kind"),
         F.when(number >= 0, edge(number)).alias("left_edge"),
-        F.col("count").alias("n"),
+        "n",
     )
 
 
-def paired_histograms(rows: DataFrame, measures: Columns, bins: int = 25) -> DataFrame:
+def paired_histograms(counts: DataFrame, measures: Sequence[str], bins: int = 25) -> DataFrame:
     """Count each measure, raw and as ln(1 + x), in equal bins, the empty ones included."""
     keys = ["measure", "form"]
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     forms = F.stack(F.lit(2), F.lit("raw"), value, F.lit("log"), shifted_log(value))
-    cells = measure_cells(rows, measures).select("measure", forms.alias("form", "value")).dropna()
+    cells = _only(counts, measures).select("measure", "count", forms.alias("form", "value"))
+    cells = cells.where(value.isNotNull())
     margin = F.when(low == high, 0.5).otherwise(0.0)
-    bounds = materialize(
+    bounds = with_known_size(
         _bounds(cells, keys, value).withColumns({"low": low - margin, "high": high + margin})
     )
     place = F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1)).cast("int")
-    counts = lookup(cells, bounds, keys).groupBy(*keys, place.alias("bin")).count()
-    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return grid.join(F.broadcast(counts), [*keys, "bin"], "left").select(
-        *keys,
-        "bin",
-        (low + F.col("bin") * (high - low) / bins).alias("left_edge"),
-        F.coalesce("count", F.lit(0)).alias("n"),
+    filled = lookup(cells, bounds, keys).withColumn("bin", place).drop("value")
+    every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
+    left_edge = low + F.col("bin") * (high - low) / bins
+    return (
+        filled.unionByName(bounds.select("*", every_bin, F.lit(0).alias("count")))
+        .groupBy(*keys, "bin", left_edge.alias("left_edge"))
+        .agg(F.sum("count").alias("n"))
     )
 
 
+def _only(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return counts.where(F.col("measure").isin(*measures))
+
+
 def _bounds(cells: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     return cells.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"))
 

@@ -19,6 +19,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Prepare a summary for :func:`lookup`. Unless its sources are small, only storing it tells."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or any left join of ``rows`` to a stored ``table`` without hot keys of its own.
 
@@ -31,12 +36,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return rows.join(F.broadcast(table), keys, how)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # As a struct, a null key can be found to be hot like any other.
-    key = F.struct(*keys).alias("_key")
+    key = F.struct(*keys).alias("_probe")
     hot = F.broadcast(materialize(_hot_keys(rows.select(key), tasks)))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key).join(hot, "_key", "left")
+        marked = side.select("*", key).join(hot, "_probe", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # Copies of a row differ only in where they are read, so that is what they are salted by.
@@ -52,7 +57,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _hot_keys(keys: DataFrame, tasks: int) -> DataFrame:
     """The keys with more than one task's share of the rows, so fewer than there are tasks."""
-    counts = keys.sample(_PROBED_SHARE, seed=0).groupBy("_key").count()
+    counts = keys.sample(_PROBED_SHARE, seed=0).groupBy("_probe").count()
     total = counts.select(F.sum("count")).scalar()
     salts = F.ceil(F.col("count") / total * tasks).cast("int")
-    return counts.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1)
+    return counts.select("_probe", salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -1,15 +1,17 @@
 """Ranks and running totals over groups of any size.
 
-A plain window sorts each group in one task. Here the rows are first cut into ranges of similar
-size along the sort order. Each range is handled by its own task, and only one subtotal per range
-and group is needed to place it after the ranges before it.
+A plain window sorts each group in one task, so it is used only for a table that has been stored
+and found small. A larger one is cut into ranges of similar size along the sort order. Each range is
+handled by its own task, and only one subtotal per range and group is needed to place it after the
+ranges before it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forecourt.operators.partitions import fits_one_task
 from forecourt.sources.storage import materialize
 
 Order = Sequence[str | Column]
@@ -25,27 +27,48 @@ def ranked(
 
     ``order`` must leave no ties within a group.
     """
-    in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    ranged = _stored(in_order.withColumn("_place", F.monotonically_increasing_id()), groups)
-    pieces = ranged.groupBy(*_PIECE).agg(
-        F.count("*").alias("subtotal"), F.min("_place").alias("_first_place")
-    )
-    rank = F.col("_offset") + F.col("_place") - F.col("_first_place") + 1
-    ranks = ranged.join(_placed(pieces), _PIECE).select(*rows.columns, rank.alias("rank"), "total")
+    table = materialize(rows)
+    if fits_one_task(table):
+        counted = _totals_in_one_task(table, groups, order, F.lit(1))
+    else:
+        counted = _counts_by_range(table, groups, order)
+    ranks = counted.select(*rows.columns, (F.col("preceding") + 1).alias("rank"), "total")
     return ranks if limit is None else ranks.where(F.col("rank") <= limit)
 
 
-def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
+def running_totals(table: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
     """Add ``preceding``, the weight of the group's earlier rows, and ``total``, that of them all.
 
-    ``order`` must leave no ties within a group.
+    ``table`` should be stored, and ``order`` must leave no ties within a group.
     """
-    ranged = _stored(rows.repartitionByRange(*groups, *order), groups)
+    if fits_one_task(table):
+        return _totals_in_one_task(table, groups, order, F.col(weight))
+    ranged = _stored(table.repartitionByRange(*groups, *order), groups)
     pieces = ranged.groupBy(*_PIECE).agg(F.sum(weight).alias("subtotal"))
-    so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    preceding = F.col("_offset") + F.sum(weight).over(so_far) - F.col(weight)
+    preceding = F.col("_offset") + _sum_before(F.col(weight), Window.partitionBy(*_PIECE), order)
     placed = ranged.join(_placed(pieces), _PIECE)
-    return placed.select(*rows.columns, preceding.alias("preceding"), "total")
+    return placed.select(*table.columns, preceding.alias("preceding"), "total")
+
+
+def _totals_in_one_task(
+    table: DataFrame, groups: Sequence[str], order: Order, weight: Column
+) -> DataFrame:
+    """The whole table is one range, so there are no offsets to find."""
+    piece = Window.partitionBy("_range", *groups)
+    totals = {"preceding": _sum_before(weight, piece, order), "total": F.sum(weight).over(piece)}
+    ranged = table.coalesce(1).withColumn("_range", F.spark_partition_id())
+    return ranged.withColumns(totals).drop("_range")
+
+
+def _counts_by_range(table: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Running totals of rows. Numbering rows as they are sorted spares a second shuffle."""
+    in_order = table.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ranged = _stored(in_order.withColumn("_place", F.monotonically_increasing_id()), groups)
+    pieces = ranged.groupBy(*_PIECE).agg(
+        F.count("*").alias("subtotal"), F.min("_place").alias("_first_place")
+    )
+    preceding = F.col("_offset") + F.col("_place") - F.col("_first_place")
+    return ranged.join(_placed(pieces), _PIECE).withColumn("preceding", preceding)
 
 
 def _stored(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -58,5 +81,10 @@ def _stored(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _placed(pieces: DataFrame) -> DataFrame:
     """Add each piece's ``_offset`` in its group, and the group's ``total``."""
     group = Window.partitionBy("_group")
-    offset = F.sum("subtotal").over(group.orderBy("_range")) - F.col("subtotal")
+    offset = _sum_before(F.col("subtotal"), group, ["_range"])
     return pieces.withColumns({"_offset": offset, "total": F.sum("subtotal").over(group)})
+
+
+def _sum_before(weight: Column, within: WindowSpec, order: Order) -> Column:
+    so_far = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(weight).over(so_far) - weight

@@ -1,21 +1,42 @@
 """Keeping work spread evenly, whether the input is tiny or one key holds most of it."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.storage import stored_bytes
+from forecourt.sources.storage import materialize, stored_bytes
+
+# The session setting for the largest summary, in stored bytes, that a single task may finish.
+SINGLE_TASK_LIMIT_SETTING = "spark.forecourt.maxSingleTaskBytes"
+DEFAULT_SINGLE_TASK_LIMIT = 2 << 20
 
 _SMALL_BYTES_PER_CORE = 16 << 20
+_BYTES_PER_SPLIT = 128 << 20
 _FEW_COPIES = 1000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work on each row.
+def spread(rows: DataFrame, tasks: int = 0) -> DataFrame:
+    """Deal an input out to all cores, and to at least ``tasks``, before costly work on each row.
 
-    A large input already comes in many splits and is returned as it is.
+    An input that is large enough to come in so many splits is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if stored_bytes(rows) > _SMALL_BYTES_PER_CORE * cores else rows.repartition(cores)
+    if stored_bytes(rows) > max(_SMALL_BYTES_PER_CORE * cores, _BYTES_PER_SPLIT * tasks):
+        return rows
+    return rows.repartition(max(math.ceil(tasks / cores), 1) * cores)
+
+
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether a stored table is so small that sharing out work on it costs more than it saves."""
+    limit = table.sparkSession.conf.get(SINGLE_TASK_LIMIT_SETTING, str(DEFAULT_SINGLE_TASK_LIMIT))
+    return stored_bytes(table) <= int(limit)
+
+
+def store_summary(summary: DataFrame) -> DataFrame:
+    """Store an aggregate. If it proves small it is read by one task, and needs no more shuffles."""
+    table = materialize(summary)
+    return table.coalesce(1) if fits_one_task(table) else table
 
 
 def fold_copies(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Work on tables of decoded pictures. Pixels stay on the executors."""
 
 import hashlib
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, product
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions import pixels
 from forecourt.functions.arrays import as_binary, as_lists
+from forecourt.operators.partitions import spread
 from forecourt.sources.photos import is_readable
 from forecourt.sources.tables import ddl
 
@@ -28,12 +30,23 @@ PICTURE_COLUMNS = {"height": "int", "width": "int", "channels": "int", "pixels":
 FILTER_INPUTS = tuple(",".join(place) for place in product("012", repeat=3))
 MAX_FILTERS = 4096
 
-_PIXELS_PER_STACK = 100_000
+# About a minute of augmenting.
+_PIXELS_PER_TASK = 400_000_000
+_PIXELS_PER_STACK, _PICTURES_PER_STACK = 1_000_000, 128
 _BYTES_PER_BATCH = 16 << 20
 
 Work = Callable[[np.ndarray, pa.RecordBatch], dict]
 
 
+def spread_by_work(pictures: DataFrame, count: int, size: Size) -> DataFrame:
+    """Deal about ``count`` pictures out by the pixels that they will have at ``size``.
+
+    Spark sizes tasks by stored bytes, which would give one task a million thumbnails to enlarge.
+    Pictures that are stored large come in enough splits already and are not shuffled.
+    """
+    return spread(pictures, math.ceil(count * math.prod(size) / _PIXELS_PER_TASK))
+
+
 def map_pictures(
     pictures: DataFrame, work: Work, columns: dict[str, str], size: Size = (1, 1)
 ) -> DataFrame:
@@ -116,18 +129,6 @@ def grid_features(pictures: DataFrame, cells: int = 4) -> DataFrame:
     )
 
 
-def colour_vectors(pictures: DataFrame, cells: int = 4) -> DataFrame:
-    """A ``photo`` vector per picture: each grid cell's brightness and its red and blue casts."""
-
-    def vectors(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
-        enough = pixels.resize(stack, *np.maximum(stack.shape[1:3], cells).tolist())
-        blue, green, red = np.moveaxis(pixels.grid_means(enough, cells)[1], 3, 0) / 32
-        parts = np.stack([(blue + green + red) / 3 - 4, red - green, blue - green], axis=1)
-        return {"photo": as_lists(parts.reshape(len(stack), -1).astype(np.float32))}
-
-    return map_pictures(pictures, vectors, {"photo": "array<float>"})
-
-
 def stored_filters(
     weights: DataFrame, name: str = "photo"
 ) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -178,8 +179,8 @@ def _stacks(batch: pa.RecordBatch, size: Size) -> Iterator[tuple[np.ndarray, pa.
     for place, shape in enumerate(zip(*sizes, strict=True)):
         by_shape[shape].append(place)
     for (height, width, channels), places in by_shape.items():
-        at_once = max(_PIXELS_PER_STACK // max(height * width, size[0] * size[1], 256), 1)
-        for some in batched(places, at_once):
+        fitting = _PIXELS_PER_STACK // max(height * width, math.prod(size))
+        for some in batched(places, min(max(fitting, 1), _PICTURES_PER_STACK)):
             rows = batch.take(pa.array(some))
             content = np.frombuffer(b"".join(rows["pixels"].to_pylist()), np.uint8)
             stack = content.reshape(-1, height, width, channels)

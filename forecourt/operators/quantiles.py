@@ -11,39 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import finite, total_of
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, with_known_size
 from forecourt.operators.ordering import running_totals
+from forecourt.operators.partitions import store_summary
 from forecourt.operators.reshape import measure_cells
-from forecourt.sources.storage import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_REACH = 1.5
 
 
-def distribution(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
-    """Each group's distinct finite values with their ``count``, ``preceding`` and ``total``."""
-    counts = _finite_values(rows, groups, column).groupBy(*groups, "value").count()
-    return running_totals(counts, groups, ["value"], "count")
-
-
-def quantile(fraction: float) -> Column:
-    """An aggregate over a :func:`distribution`: the value at position ``fraction * (n - 1)``."""
-    position = (F.col("total") - 1) * fraction
-    low, high = (
-        F.max(F.when(F.col("preceding") <= place, F.col("value")))
-        for place in (F.floor(position), F.ceil(position))
-    )
-    share = F.max(position % 1)
-    return F.when(low == high, low).otherwise(low * (1 - share) + high * share)
+def value_counts(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    """A stored table of each group's distinct finite ``value``s with their ``count``."""
+    return store_summary(_finite_values(rows, groups, column).groupBy(*groups, "value").count())
 
 
 def medians(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """The number ``n`` of each group's finite values and their exact ``median``."""
-    return (
-        distribution(rows, groups, column)
-        .groupBy(*groups)
-        .agg(F.sum("count").alias("n"), quantile(0.5).alias("median"))
-    )
+    return _summary(value_counts(rows, groups, column), groups).select(*groups, "n", "median")
 
 
 def describe(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
@@ -81,8 +65,8 @@ def box_stats(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
 
 def box_outliers(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """The rows strictly outside their group's fences, with the fences and the ``side`` passed."""
-    summary = _summary(distribution(rows, groups, column), groups)
-    fences = materialize(summary.select(*groups, "low_fence", "high_fence"))
+    summary = _summary(value_counts(rows, groups, column), groups)
+    fences = with_known_size(summary.select(*groups, "low_fence", "high_fence"))
     value = finite(F.col(column))
     side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
     return lookup(rows, fences, groups).withColumn("side", side).where(F.col("side").isNotNull())
@@ -142,13 +126,24 @@ def _with_fences(quartiles: DataFrame) -> DataFrame:
     )
 
 
-def _summary(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    quartiles = [quantile(fraction).alias(name) for name, fraction in QUARTILES.items()]
+def _quantile(fraction: float) -> Column:
+    """An aggregate over values with running totals: the one at position ``fraction * (n - 1)``."""
+    position = (F.col("total") - 1) * fraction
+    low, high = (
+        F.max(F.when(F.col("preceding") <= place, F.col("value")))
+        for place in (F.floor(position), F.ceil(position))
+    )
+    share = F.max(position % 1)
+    return F.when(low == high, low).otherwise(low * (1 - share) + high * share)
+
+
+def _summary(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    quartiles = [_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()]
     mean = F.sum(F.col("value") * (F.col("count") / F.col("total")))
     return _with_fences(
-        values.groupBy(*groups).agg(
-            F.sum("count").alias("n"), mean.alias("mean"), *_extent(), *quartiles
-        )
+        running_totals(counts, groups, ["value"], "count")
+        .groupBy(*groups)
+        .agg(F.sum("count").alias("n"), mean.alias("mean"), *_extent(), *quartiles)
     )
 
 
@@ -156,7 +151,9 @@ def _values_with_summary(
     rows: DataFrame, groups: Sequence[str], column: str
 ) -> tuple[DataFrame, list[Column]]:
     """Distinct values beside their group's summary, and aggregates that carry the summary on."""
-    values = distribution(rows, groups, column).withColumn("_key", F.struct(F.lit(0), *groups))
-    summary = materialize(_summary(values, ["_key"]))
+    counts = value_counts(rows, groups, column)
+    # A struct joins on null fields too.
+    key = F.struct(F.lit(0), *groups)
+    summary = with_known_size(_summary(counts, groups).withColumn("_key", key).drop(*groups))
     kept = [F.first(name).alias(name) for name in summary.columns if name != "_key"]
-    return lookup(values, summary, ["_key"]), kept
+    return lookup(counts.withColumn("_key", key), summary, ["_key"]), kept

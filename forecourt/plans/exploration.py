@@ -1,5 +1,6 @@
 """Jobs that describe the listing tables before any model is fitted."""
 
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,13 +8,26 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.listing_fields import defined_displacement, short_name
 from forecourt.operators import categories, cleaning, histograms, profiling, quantiles, significance
-from forecourt.operators.cleaning import SCORING, tag_samples
+from forecourt.operators.cleaning import LABELLED, SCORING, tag_samples, with_known_owners
+from forecourt.operators.partitions import store_summary
 from forecourt.operators.reshape import measure_cells, named
 from forecourt.session import run_together
-from forecourt.sources.storage import materialize, output_folder, save_table
-from forecourt.sources.tables import read_listings, read_table
+from forecourt.sources.storage import output_folder
+from forecourt.sources.tables import read_listings, read_table, save_and_count
 
 STORED_MEASURES = ("mileage", "modeldate", "numberofdoors", "productiondate", "price")
+# The width of each measure's bins. None stands for a hundredth of its range.
+HISTOGRAM_STEPS = {
+    "mileage": None,
+    "modeldate": 1,
+    "productiondate": 1,
+    "months": 1,
+    "numberofdoors": 0.5,
+    "litres": 0.1,
+    "power": 10,
+}
+# The measures whose shape is compared with that of their logarithm.
+PAIRED_MEASURES = ("mileage", "modeldate", "productiondate", "months", "litres", "power")
 # Attributes with few enough categories for a report on every two of them.
 COMPARED_CATEGORIES = (
     "bodytype", "brand", "color", "fueltype", "model_info",
@@ -26,7 +40,7 @@ NEGLIGIBLE_P_VALUE = 1e-9
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each column of both listing tables: type, nulls, distinct values and their class."""
-    return tag_samples(*map(profiling.profile_columns, read_listings(spark, data_dir)))
+    return _profile(*read_listings(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,66 +60,46 @@ def compare_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the category values that scoring listings have and labelled listings never show."""
-    train, test = read_listings(spark, data_dir)
-    return categories.unseen_categories(train, test, cleaning.text_categories(test))
+    return _unseen(*read_listings(spark, data_dir))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each numeric attribute before repair, with exact quartiles and outlier verdicts."""
-    return quantiles.describe(_raw_measures(spark, data_dir), ["sample", "measure"], "value")
+    return _described(*read_listings(spark, data_dir))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate each numeric attribute's quartiles and fences in one pass."""
-    measures = _raw_measures(spark, data_dir)
+    measures = _raw_measures(*read_listings(spark, data_dir))
     return quantiles.approx_describe(measures, ["sample", "measure"], "value", rank_error)
 
 
 def extreme_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull out each table's listings with the highest mileage or the oldest model year."""
-    extremes = partial(cleaning.extreme_rows, highest=["mileage"], lowest=["modeldate"])
-    return tag_samples(*map(extremes, read_listings(spark, data_dir))).select(
-        "sample", "extreme", "sell_id", "mileage", "modeldate", "productiondate", "model_info",
-        "description",
-    )
+    return _extremes(*read_listings(spark, data_dir))
 
 
 def step_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cleaned numeric attribute in bins of a fixed width, per table."""
-    steps = {
-        "mileage": None,
-        "modeldate": 1,
-        "productiondate": 1,
-        "months": 1,
-        "numberofdoors": 0.5,
-        "litres": 0.1,
-        "power": 10,
-    }
-    listings = _cleaned(spark, data_dir).withColumn("months", _stated_months())
-    return histograms.step_histograms(listings, ["sample"], steps)
+    return _in_steps(_value_counts(*read_listings(spark, data_dir), HISTOGRAM_STEPS))
 
 
 def log_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the skewed attributes in bins on a logarithmic scale, per table."""
-    offsets_and_steps = {
-        "mileage": (1.0, 0.1),
-        "modeldate": (0.0, 0.0005),
-        "power": (1.0, 0.05),
-        "litres": (F.when(F.col("sample") == SCORING, 1.3).otherwise(1.4), 0.05),
-    }
-    return histograms.log_histograms(_cleaned(spark, data_dir), ["sample"], offsets_and_steps)
+    counts = _value_counts(*read_listings(spark, data_dir), _log_scales())
+    return histograms.log_histograms(counts, ["sample"], _log_scales())
 
 
 def paired_histograms(spark: SparkSession, data_dir: str, bins: int = 25) -> DataFrame:
     """Compare the shape of each attribute of labelled listings with that of its logarithm."""
-    measures = ["mileage", "modeldate", "productiondate", "months", "litres", "power"]
-    return histograms.paired_histograms(_cleaned_labelled(spark, data_dir), measures, bins)
+    listings = _labelled(cleaning.clean_listings(*read_listings(spark, data_dir)))
+    counts = histograms.count_values(listings, [], PAIRED_MEASURES)
+    return histograms.paired_histograms(counts, PAIRED_MEASURES, bins)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate price and all numeric attributes with each other, raw and after logarithms."""
-    measures = [*STORED_MEASURES, "months", "litres", "power"]
-    return profiling.correlations(_cleaned_labelled(spark, data_dir), measures)
+    return _correlations(*read_listings(spark, data_dir))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +108,11 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.rank_categories(counts).drop("total")
 
 
+def top_categories(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Show the most frequent values of every categorical attribute, without ranking the rest."""
+    return categories.top_categories(_owned(spark, data_dir), _category_columns(), size)
+
+
 def top_category_listings(spark: SparkSession, data_dir: str, models: int = 10) -> DataFrame:
     """Keep only the listings of the most frequent car models."""
     return categories.rows_in_top_categories(_owned(spark, data_dir), "model_info", models).select(
@@ -128,9 +127,7 @@ def top_category_listings(spark: SparkSession, data_dir: str, models: int = 10)
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize price per frequent category with quartiles, whiskers and outlier counts."""
-    columns = {name: value for name, value in _category_columns().items() if name != "enginepower"}
-    shown = {name: 15 if name in WIDER_BOX_PLOTS else 10 for name in columns}
-    return categories.top_category_boxes(_owned(spark, data_dir), columns, shown, "price")
+    return _boxes(_owned(spark, data_dir))
 
 
 def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +146,7 @@ def pairwise_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def significance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each categorical attribute whether it affects price, at 1%, 5% and 10%."""
-    return significance.significance_screen(_owned(spark, data_dir), _category_columns(), "price")
+    return _screened(_owned(spark, data_dir))
 
 
 def exploration_report(
@@ -157,55 +154,114 @@ def exploration_report(
 ) -> DataFrame:
     """Run the whole exploration, write one table per section and return their row counts.
 
-    Nothing is written unless both inputs have the expected columns. A rerun replaces the tables.
+    Sections that need the same counts share one pass, and the passes run side by side. Nothing is
+    written unless both inputs have the expected columns. A rerun replaces the tables.
     """
-    read_listings(spark, data_dir)
+    train, test = read_listings(spark, data_dir)
     folder = output_folder(spark, output_dir, "exploration_report")
 
-    def write(section: str, rows: DataFrame) -> DataFrame:
-        stored = save_table(rows, folder, section)
-        return stored.agg(F.lit(section).alias("section"), F.count("*").alias("n_rows"))
-
-    def write_profiles() -> DataFrame:
-        profile = materialize(table_profile(spark, data_dir))
-        return write("table_profile", profile).union(write("compare_profiles", _compared(profile)))
+    def profiles() -> dict[str, DataFrame]:
+        profile = store_summary(_profile(train, test))
+        return {"table_profile": profile, "compare_profiles": _compared(profile)}
+
+    def shapes() -> dict[str, DataFrame]:
+        counts = _value_counts(train, test, {*HISTOGRAM_STEPS, *_log_scales(), *PAIRED_MEASURES})
+        return {
+            "step_histograms": _in_steps(counts),
+            "log_histograms": histograms.log_histograms(counts, ["sample"], _log_scales()),
+            "paired_histograms": histograms.paired_histograms(_labelled(counts), PAIRED_MEASURES),
+        }
+
+    def write(sections: Callable[[], dict[str, DataFrame]]) -> DataFrame:
+        return save_and_count(spark, sections(), folder)
+
+    passes = (
+        profiles,
+        shapes,
+        lambda: {"unseen_categories": _unseen(train, test)},
+        lambda: {"numeric_profile": _described(train, test)},
+        lambda: {"extreme_listings": _extremes(train, test)},
+        lambda: {"correlation_matrix": _correlations(train, test)},
+        lambda: {"price_box_stats": _boxes(with_known_owners(train))},
+        lambda: {"significance_screen": _screened(with_known_owners(train))},
+    )
+    written = run_together(spark, *(partial(write, sections) for sections in passes))
+    return reduce(DataFrame.union, written).withColumnRenamed("table_name", "section")
 
-    def write_section(job) -> DataFrame:
-        return write(job.__name__, job(spark, data_dir))
 
-    sections = (
-        unseen_categories, numeric_profile, extreme_listings, step_histograms, log_histograms,
-        paired_histograms, correlation_matrix, price_box_stats, significance_screen,
-    )
-    writers = [write_profiles, *(partial(write_section, job) for job in sections)]
-    return reduce(DataFrame.union, run_together(spark, *writers))
+def _profile(train: DataFrame, test: DataFrame) -> DataFrame:
+    return tag_samples(profiling.profile_columns(train), profiling.profile_columns(test))
 
 
 def _compared(profile: DataFrame) -> DataFrame:
-    scoring = F.col("sample") == SCORING
-    return profiling.compare_profiles(profile.where(~scoring), profile.where(scoring))
+    return profiling.compare_profiles(_labelled(profile), profile.where(F.col("sample") == SCORING))
+
+
+def _unseen(train: DataFrame, test: DataFrame) -> DataFrame:
+    return categories.unseen_categories(train, test, cleaning.text_categories(test))
 
 
-def _stated_months() -> Column:
-    return F.when(F.col("months") > 0, F.col("months"))
+def _described(train: DataFrame, test: DataFrame) -> DataFrame:
+    return quantiles.describe(_raw_measures(train, test), ["sample", "measure"], "value")
 
 
-def _raw_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = cleaning.with_parsed_fields(tag_samples(*read_listings(spark, data_dir)))
-    measures = named([*STORED_MEASURES, "power", "litres"]) | {"months": _stated_months()}
+def _raw_measures(train: DataFrame, test: DataFrame) -> DataFrame:
+    stated_months = F.when(F.col("months") > 0, F.col("months"))
+    measures = named([*STORED_MEASURES, "power", "litres"]) | {"months": stated_months}
+    listings = cleaning.with_parsed_fields(tag_samples(train, test))
     return measure_cells(listings, measures, ["sample"])
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings(*read_listings(spark, data_dir))
+def _extremes(train: DataFrame, test: DataFrame) -> DataFrame:
+    extremes = partial(cleaning.extreme_rows, highest=["mileage"], lowest=["modeldate"])
+    return tag_samples(extremes(train), extremes(test)).select(
+        "sample", "extreme", "sell_id", "mileage", "modeldate", "productiondate", "model_info",
+        "description",
+    )
+
+
+def _value_counts(train: DataFrame, test: DataFrame, measures: Iterable[str]) -> DataFrame:
+    listings = cleaning.clean_listings(train, test)
+    return histograms.count_values(listings, ["sample"], sorted(measures))
+
+
+def _in_steps(counts: DataFrame) -> DataFrame:
+    """The histograms of fixed width. No months of ownership means that none were stated."""
+    stated = counts.where((F.col("measure") != "months") | (F.col("value") > 0))
+    return histograms.step_histograms(stated, ["sample"], HISTOGRAM_STEPS)
+
+
+def _log_scales() -> dict[str, tuple[float | Column, float]]:
+    """The offset and the step of each logarithmic histogram."""
+    return {
+        "mileage": (1.0, 0.1),
+        "modeldate": (0.0, 0.0005),
+        "power": (1.0, 0.05),
+        "litres": (F.when(F.col("sample") == SCORING, 1.3).otherwise(1.4), 0.05),
+    }
+
+
+def _correlations(train: DataFrame, test: DataFrame) -> DataFrame:
+    measures = [*STORED_MEASURES, "months", "litres", "power"]
+    return profiling.correlations(_labelled(cleaning.clean_listings(train, test)), measures)
+
+
+def _boxes(owned: DataFrame) -> DataFrame:
+    columns = {name: value for name, value in _category_columns().items() if name != "enginepower"}
+    shown = {name: 15 if name in WIDER_BOX_PLOTS else 10 for name in columns}
+    return categories.top_category_boxes(owned, columns, shown, "price")
+
+
+def _screened(owned: DataFrame) -> DataFrame:
+    return significance.significance_screen(owned, _category_columns(), "price")
 
 
-def _cleaned_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cleaned(spark, data_dir).where(F.col("sample") != SCORING)
+def _labelled(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("sample") == LABELLED)
 
 
 def _owned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.with_known_owners(read_table(spark, data_dir, "train_listings"))
+    return with_known_owners(read_table(spark, data_dir, "train_listings"))
 
 
 def _category_columns() -> dict[str, Column]:

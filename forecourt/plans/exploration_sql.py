@@ -198,6 +198,8 @@ ranked AS (
 
 CATEGORY_COUNTS = f"WITH {_RANKED} SELECT column_name, category, n, rank FROM ranked"
 
+TOP_CATEGORIES = f"SELECT * REPLACE (rank::INT AS rank) FROM ({CATEGORY_COUNTS}) WHERE rank <= 10"
+
 TOP_CATEGORY_LISTINGS = f"""
 WITH {_RANKED}
 SELECT sell_id, model_info, rank::INT AS model_rank, n AS model_rows, productiondate, price

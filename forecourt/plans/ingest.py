@@ -4,8 +4,6 @@ Bad input never stops them; it goes to a quarantine table with a reason. Each jo
 tables, so running it again after a stop doubles nothing.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from forecourt.session import run_together
 from forecourt.sources import archives, jpeg, listing_csv
 from forecourt.sources.photos import is_readable, read_pictures
 from forecourt.sources.storage import materialize, output_folder, require_apart, save_table
-from forecourt.sources.tables import TABLES, read_table
+from forecourt.sources.tables import TABLES, read_table, save_and_count
 
 # The input table that each delivered CSV file fills.
 _DELIVERED_TABLES = {
@@ -119,7 +117,7 @@ def unpacked_folder_import(spark: SparkSession, data_dir: str, output_dir: str)
         for name, file in _DELIVERED_TABLES.items()
     }
     files = jpeg.read_photo_folder(spark, f"{data_dir}/img")
-    return _save_and_count(spark, tables | _photo_tables(files), output_dir)
+    return save_and_count(spark, tables | _photo_tables(files), output_dir)
 
 
 def _import_archives(deliveries: DataFrame, folder: str) -> DataFrame:
@@ -143,18 +141,10 @@ def _import_archives(deliveries: DataFrame, folder: str) -> DataFrame:
 
     spark = deliveries.sparkSession
     listings, photos = run_together(spark, listing_tables, photo_tables)
-    return _save_and_count(spark, listings | photos, folder)
+    return save_and_count(spark, listings | photos, folder)
 
 
 def _photo_tables(files: DataFrame) -> dict[str, DataFrame]:
     inspected = materialize(jpeg.inspect(files))
     photos = jpeg.decode_shots(files, jpeg.latest_shots(inspected))
     return {"photos": photos, "quarantined_files": jpeg.faulty_files(inspected)}
-
-
-def _save_and_count(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    def save(name: str) -> DataFrame:
-        stored = save_table(tables[name], folder, name)
-        return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-
-    return reduce(DataFrame.union, run_together(spark, *(partial(save, name) for name in tables)))

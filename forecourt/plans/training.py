@@ -6,7 +6,6 @@ and records it in ``settings.json``. Hold-out prices only steer rates, stopping
 Run again with the same ``output_dir``, a job resumes after the last finished stage or model.
 """
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED
 from forecourt.models.designs import QUICK, Budget
-from forecourt.models.run import Fitted, TrainingRun
+from forecourt.models.run import TrainingRun
 from forecourt.models.saved import SavedRun
 from forecourt.operators import prices
 from forecourt.operators.cleaning import clean_listings
@@ -135,9 +134,10 @@ def multimodal_submission(
     output_dir: str | None = None,
     budget: Budget = QUICK,
     seed: int = SEED,
+    backbone_file: str | None = None,
 ) -> DataFrame:
     """Fit one network on attributes, descriptions and photos, in stages; write the price files."""
-    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed, backbone_file)
     return run.submit(run.multimodal())
 
 
@@ -171,23 +171,21 @@ def full_valuation_run(
     output_dir: str | None = None,
     budget: Budget = QUICK,
     seed: int = SEED,
+    backbone_file: str | None = None,
 ) -> DataFrame:
     """Fit all five models, write every price file and blend, and compare them on one hold-out."""
     for name in ("photos", "submission_template"):
         read_table(spark, data_dir, name)
-    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
-
-    def submit_in_turn(*fits: Callable[[], Fitted]) -> list[DataFrame]:
-        return [run.submit(fit()) for fit in fits]
-
-    # Models that share their examples go one after the other; the rest go side by side.
-    baseline, tabular, described = run_together(
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed, backbone_file)
+    predictions = run_together(
         spark,
         run.baseline,
-        lambda: submit_in_turn(run.trees, run.dense),
-        lambda: submit_in_turn(run.text, run.multimodal),
+        lambda: run.submit(run.trees()),
+        lambda: run.submit(run.dense()),
+        lambda: run.submit(run.text()),
+        lambda: run.submit(run.multimodal()),
     )
-    scored = dict(zip(("baseline", *MODELS), (baseline, *tabular, *described), strict=True))
+    scored = dict(zip(("baseline", *MODELS), predictions, strict=True))
     _, comparison = run_together(
         spark,
         lambda: _write_blends(spark, run.folder),

@@ -1,7 +1,9 @@
 """The Spark session that the jobs are tuned for, and running several jobs on it at once."""
 
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,3 +36,18 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def computed_once(compute: Callable[[Any], Any]) -> property:
+    """A cached property for which actions that run together wait, instead of each computing it."""
+    name = compute.__name__
+
+    @wraps(compute)
+    def get(owner: Any) -> Any:
+        cache = vars(owner)
+        with cache.setdefault(f"{name}_lock", threading.Lock()):
+            if name not in cache:
+                cache[name] = compute(owner)
+        return cache[name]
+
+    return property(get)

@@ -39,7 +39,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def require_apart(spark: SparkSession, output_dir: str, data_dir: str) -> None:
     """Refuse an output folder that is the input folder, for jobs whose tables share a name."""
-    places = (_locate(spark, str(folder)) for folder in (output_dir, data_dir))
+    places = (_locate(spark, folder) for folder in (output_dir, data_dir))
     if len({system.makeQualified(path).toString() for system, path in places}) == 1:
         raise ValueError(f"The output would replace the input in {data_dir}")
 
@@ -79,7 +79,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The stored table outlives any executor, has no lineage, and has a size that can be checked.
     """
-    return save_table(rows, intermediate_folder(rows.sparkSession), uuid.uuid4().hex)
+    spark = rows.sparkSession
+    path = table_path(intermediate_folder(spark), uuid.uuid4().hex)
+    # With a light codec, whatever the session prefers, stored bytes stay near those in memory.
+    rows.write.parquet(path, compression="snappy")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -117,12 +121,17 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """A file's length in bytes, or None if there is no such file."""
+    system, path = _locate(spark, location)
+    return system.getFileStatus(path).getLen() if system.exists(path) else None
+
+
 def claim(spark: SparkSession, folder: str, settings: dict) -> None:
     """Record the settings that fill a folder, and refuse to resume one begun with others."""
     location, content = f"{folder}/settings.json", json.dumps(settings, sort_keys=True).encode()
-    system, path = _locate(spark, location)
     # A stop while the file was being written leaves only the start of it.
-    if system.exists(path) and not content.startswith(read_bytes(spark, location)):
+    if file_size(spark, location) and not content.startswith(read_bytes(spark, location)):
         raise ValueError(f"{folder} holds a run with other settings or input; choose a new folder")
     write_bytes(spark, location, content)
 
@@ -134,8 +143,7 @@ def mark_done(spark: SparkSession, folder: str) -> None:
 
 def is_done(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark writer or :func:`mark_done` has finished the folder."""
-    system, path = _locate(spark, f"{folder}/{_DONE_MARKER}")
-    return system.exists(path)
+    return file_size(spark, f"{folder}/{_DONE_MARKER}") is not None
 
 
 def done_folders(spark: SparkSession, pattern: str) -> list[str]:
@@ -145,5 +153,5 @@ def done_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,13 +1,15 @@
 """The input tables: their declared columns, and readers that check them."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.sources.storage import load_table, table_path
+from forecourt.session import run_together
+from forecourt.sources.storage import load_table, save_table, table_path
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -114,6 +116,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def save_and_count(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Write named tables side by side, and list each ``table_name`` with ``n_rows`` read back."""
+
+    def save(name: str) -> tuple[str, int]:
+        return name, save_table(tables[name], folder, name).count()
+
+    counts = run_together(spark, *(partial(save, name) for name in tables))
+    return small_table(spark, counts, "table_name string, n_rows bigint")
+
+
 def small_table(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few known rows. Going through Arrow spares a job on Python workers."""
     columns = StructType.fromDDL(schema)

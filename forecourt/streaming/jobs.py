@@ -117,15 +117,16 @@ def stream_error_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each model's errors per UTC day current as its estimates of known prices arrive."""
-    labels = prices.labels(read_table(spark, data_dir, "train_listings"))
+    listings = read_table(spark, data_dir, "train_listings").select("sell_id", "price")
     days = F.floor(F.unix_micros("written_at") / _MICROSECONDS_PER_DAY).cast("int")
     arrivals = stream_table(spark, data_dir, "backtest_prices")
     key = ["model_name", "day"]
 
     def measure(batch: DataFrame) -> DataFrame:
-        # Only the batch's own labels are looked up, so they mostly fit a broadcast.
-        wanted = materialize(labels.join(batch.select("sell_id").distinct(), "sell_id"))
-        scored = lookup(batch, wanted, ["sell_id"], "left")
+        # The listings are cut down to the batch's own first, so a small batch shuffles only those.
+        wanted = materialize(batch.select("sell_id").distinct())
+        labels = materialize(prices.labels(lookup(listings, wanted, ["sell_id"], "left_semi")))
+        scored = lookup(batch, labels, ["sell_id"], "left")
         return scored.groupBy(*key).agg(*prices.error_aggregates(F.col("price"), F.col("label")))
 
     def add_up(metrics: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING
+from forecourt.operators.partitions import SINGLE_TASK_LIMIT_SETTING
 from forecourt.session import build_session
 from forecourt.sources.tables import TABLES
 from tests.awkward import write_awkward_tables
@@ -83,6 +84,7 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             BROADCAST_LIMIT_SETTING: "0",
+            SINGLE_TASK_LIMIT_SETTING: "0",
         }
     )
 

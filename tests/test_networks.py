@@ -21,7 +21,7 @@ from forecourt.sources.storage import materialize
 TINY = Budget(narrower=64, words=9)
 DESIGNS = {
     "dense": designs.dense_design(6, TINY),
-    "multimodal": designs.multimodal_design(6, TINY),
+    "multimodal": designs.multimodal_design(6, 48, TINY),
     "word_order": designs.word_order_design(6, TINY),
     "finetuning": designs.finetuning_design(6, 2, TINY),
 }
