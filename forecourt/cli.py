@@ -76,11 +76,11 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that parsed arguments name, then save and print its result as they ask."""
     options = dict(vars(arguments))
-    name, save, show = (options.pop(key) for key in ("job", "save", "show"))
-    result = jobs()[name](spark, **options)
+    job, save, show = (options.pop(key) for key in ("job", "save", "show"))
+    result = jobs()[job](spark, **options)
     if save:
-        result.write.parquet(table_path(save, name))
-        result = load_table(spark, save, name)
+        result.write.parquet(table_path(save, job))
+        result = load_table(spark, save, job)
     result.show(show, truncate=40)
 
 

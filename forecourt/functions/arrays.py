@@ -6,7 +6,7 @@ import pyarrow as pa
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """A non-empty column of equally long lists as one row each."""
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
 
 
 def as_padded_matrix(lists: pa.Array, filler: int) -> np.ndarray:

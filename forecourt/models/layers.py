@@ -30,9 +30,9 @@ class RowSums(NamedTuple):
     @staticmethod
     def summed(rows: np.ndarray, values: np.ndarray) -> "RowSums":
         """Add up the values that belong to the same row."""
-        order = np.argsort(rows, kind="stable")
-        distinct, starts = np.unique(rows[order], return_index=True)
-        return RowSums(distinct, np.add.reduceat(values[order], starts))
+        distinct, places = np.unique(rows, return_inverse=True)
+        sums = [np.bincount(places, column) for column in np.ascontiguousarray(values.T)]
+        return RowSums(distinct, np.array(sums, values.dtype).T)
 
 
 @dataclass(frozen=True)
@@ -96,14 +96,17 @@ class SlotDense(Layer):
 
     def __call__(self, weights, x, batch):
         hot = batch.columns["hot_slots"]
-        used, slots = hot >= 0, hot % self.slots
-        added = np.einsum("rsu,rs->ru", weights["table"][slots], used.astype(x.dtype))
+        # Only the slots that this batch uses get a column, so a step's cost ignores all others.
+        used, columns = np.unique(hot[hot >= 0] % self.slots, return_inverse=True)
+        indicators = np.zeros((len(x), len(used)), x.dtype)
+        cells = np.nonzero(hot >= 0)[0] * len(used) + columns
+        np.add.at(indicators.ravel(), cells, x.dtype.type(1))
+        added = indicators @ weights["table"][used]
         y, dense_backward = Dense(self.units)(weights, x, batch, added)
 
         def backward(gradient):
             below, own = dense_backward(gradient)
-            per_use = (gradient * (y > 0))[np.nonzero(used)[0]]
-            return below, own | {"table": RowSums.summed(slots[used], per_use)}
+            return below, own | {"table": RowSums(used, indicators.T @ (gradient * (y > 0)))}
 
         return y, backward
 

@@ -23,9 +23,12 @@ from forecourt.sources.storage import read_bytes, write_bytes
 HEAD = "head"
 # Weights are named "<branch>.<position of the layer>.<part>".
 Weights = dict[str, np.ndarray]
+# Input columns by name, each with one entry per row along its first axis.
+Arrays = dict[str, np.ndarray]
 
 # Further columns that a branch's layers read.
 _COMPANIONS = {"numbers": ("hot_slots",), "pixels": ("height",)}
+_INDEX_COLUMNS = ("hot_slots", "ids")
 _MAX_LOG_PRICE = 60.0
 # The error's slope is the ratio of prediction to price. Unbounded, one mistyped price would
 # outweigh its batch, and a network that prices everything near zero would never recover.
@@ -59,23 +62,37 @@ class Network:
         weights[f"{HEAD}.{len(self.head) - 1}.bias"] += log_price
         return {name: value.astype(np.float32) for name, value in weights.items()}
 
+    def arrays(self, rows: pa.RecordBatch) -> Arrays:
+        """The input columns of some rows."""
+        columns = {}
+        for name in self.inputs:
+            if name in _INDEX_COLUMNS:
+                columns[name] = as_padded_matrix(rows[name], filler=-1)
+            elif name == "pixels":
+                content = np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8)
+                columns[name] = content.reshape(len(rows), rows["height"][0].as_py(), -1, 3)
+            elif name in self.branches:
+                columns[name] = as_matrix(rows[name])
+        return columns
+
     def prices(self, weights: Weights, rows: pa.RecordBatch) -> np.ndarray:
         """The price of each row, computed a bounded number of values at a time."""
         step = int(np.clip(_SCORING_VALUES * len(rows) // max(rows.nbytes, 1), 1, _SCORING_ROWS))
-        parts = (rows.slice(start, step) for start in range(0, len(rows), step))
+        parts = (self.arrays(rows.slice(start, step)) for start in range(0, len(rows), step))
         return np.concatenate([[], *(self._forward(weights, part, None)[0] for part in parts)])
 
     def gradients(
         self,
         weights: Weights,
-        rows: pa.RecordBatch,
+        inputs: Arrays,
+        labels: np.ndarray,
         random: np.random.Generator,
         frozen: Mapping[str, int],
     ) -> dict:
-        """The gradient of the rows' MAPE, but for the first ``frozen`` layers of each branch."""
-        prices, tapes, widths = self._forward(weights, rows, random)
-        ratio = prices / rows["price"].to_numpy()
-        slope = np.sign(ratio - 1) * ratio.clip(*_SLOPE_RANGE) / len(rows)
+        """The gradient of some rows' MAPE, but for the first ``frozen`` layers of each branch."""
+        prices, tapes, widths = self._forward(weights, inputs, random)
+        ratio = prices / labels
+        slope = np.sign(ratio - 1) * ratio.clip(*_SLOPE_RANGE) / len(labels)
         found = {}
 
         def unwind(name: str, gradient: np.ndarray) -> np.ndarray:
@@ -106,10 +123,11 @@ class Network:
         }
         return cls(head=parts.pop(HEAD), branches=parts)
 
-    def _forward(self, weights: Weights, rows: pa.RecordBatch, random: np.random.Generator | None):
+    def _forward(self, weights: Weights, inputs: Arrays, random: np.random.Generator | None):
         """The prices, each layer's way back by branch, and the width of each branch's output."""
-        batch, tapes = Batch(self._arrays(rows, next(iter(weights.values())).dtype), random), {}
-        by_layer = defaultdict(dict)
+        precision = next(iter(weights.values())).dtype
+        batch = Batch({name: _as_input(name, inputs[name], precision) for name in inputs}, random)
+        by_layer, tapes = defaultdict(dict), {}
         for key, value in weights.items():
             layer_name, _, part = key.rpartition(".")
             by_layer[layer_name][part] = value
@@ -125,18 +143,11 @@ class Network:
         log_prices = run(HEAD, self.head, np.hstack(ends))[:, 0]
         return np.exp(np.minimum(log_prices, _MAX_LOG_PRICE)), tapes, [end.shape[1] for end in ends]
 
-    def _arrays(self, rows: pa.RecordBatch, precision: np.dtype) -> dict[str, np.ndarray]:
-        columns = {}
-        for name in self.inputs:
-            if name in ("hot_slots", "ids"):
-                columns[name] = as_padded_matrix(rows[name], filler=-1)
-            elif name == "pixels":
-                content = np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8)
-                shape = (len(rows), rows["height"][0].as_py(), -1, 3)
-                columns[name] = content.reshape(shape).astype(precision) / 255
-            elif name in self.branches:
-                columns[name] = as_matrix(rows[name]).astype(precision)
-        return columns
+
+def _as_input(name: str, values: np.ndarray, precision: np.dtype) -> np.ndarray:
+    if name in _INDEX_COLUMNS:
+        return values
+    return values.astype(precision) / 255 if name == "pixels" else np.asarray(values, precision)
 
 
 class NetworkModel(Model):

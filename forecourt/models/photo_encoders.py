@@ -104,6 +104,7 @@ def _open(content: bytes) -> tuple[Size, Callable[[np.ndarray], np.ndarray]]:
         # One picture at a time also suits networks that were exported for a batch of one.
         inputs = np.moveaxis(stack, 3, channel_axis).astype(np.float32, order="C")
         outputs = np.concatenate([session.run(None, {source.name: one[None]})[0] for one in inputs])
-        return (outputs.mean(axis=sides) if outputs.ndim == 4 else outputs).astype(np.float32)
+        means = outputs.mean(axis=sides, dtype=float) if outputs.ndim == 4 else outputs
+        return means.astype(np.float32)
 
     return (declared if all(isinstance(side, int) for side in declared) else INPUT_SIZE), pooled

@@ -173,8 +173,8 @@ class TrainingRun:
 
         def prepare(rows: DataFrame, stage: int, epoch: int) -> DataFrame:
             size = self.budget.size(designs.FINETUNING_SIZES[stage - 1])
-            variants = rows.withColumn("variant", F.lit(f"{stage}.{epoch}"))
-            return augment(variants, FINETUNING_RECIPE, self.seed, size, F.col("split") == TRAIN)
+            marks = {"variant": F.lit(f"{stage}.{epoch}"), "augmented": F.col("split") == TRAIN}
+            return augment(rows.withColumns(marks), FINETUNING_RECIPE, self.seed, size)
 
         name, model, rows = self._fit(
             "finetuned",

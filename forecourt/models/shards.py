@@ -62,6 +62,39 @@ class PassResult(NamedTuple):
     state: State | None
 
 
+@dataclass(frozen=True)
+class _Trainer:
+    """What a task does with its shard in every pass."""
+
+    network: Network
+    adam: Adam
+    batch_size: int
+    steps: int
+
+    def __call__(
+        self,
+        batches: Iterable[pa.RecordBatch],
+        state: tuple[Mapping[str, tuple[int, ...]], np.ndarray],
+        rate: float | None,
+        seed: tuple[int, ...],
+        frozen: Mapping[str, int],
+    ) -> pa.RecordBatch:
+        network, start, random = self.network, State(*state), np.random.default_rng(seed)
+        descent, sums = Descent(self.adam, start, self.steps), np.zeros(len(_SUMS))
+        for batch in batches:
+            trains, labels = np.asarray(batch["trains"]), np.asarray(batch["price"])
+            errors = abs(network.prices(start.weights, batch) / labels - 1)
+            sums += trains.sum(), errors[trains].sum(), (~trains).sum(), errors[~trains].sum()
+            if rate is None or not trains.any():
+                continue
+            columns, order = network.arrays(batch), random.permutation(np.flatnonzero(trains))
+            for rows in np.array_split(order, math.ceil(len(order) / self.batch_size)):
+                inputs = {name: values[rows] for name, values in columns.items()}
+                gradients = network.gradients(descent.weights, inputs, labels[rows], random, frozen)
+                descent.step(gradients, rate)
+        return _result(sums, np.zeros(0) if rate is None else descent.result().vector)
+
+
 class Shards:
     """The priced training and hold-out examples, shuffled by key and cached until :meth:`close`.
 
@@ -72,7 +105,7 @@ class Shards:
     def __init__(
         self, examples: DataFrame, network: Network, adam: Adam, batching: Batching, seed: int
     ):
-        self._network, self._adam, self._seed = network, adam, seed
+        self._inputs, self._seed = network.inputs, seed
         trains = F.col("split") == TRAIN
         priced = examples.where(F.col("split").isin(TRAIN, HOLDOUT) & (F.col("price") > 0))
         n_train, log_price = priced.where(trains).agg(F.sum("copies"), F.avg(F.log("price"))).head()
@@ -80,8 +113,10 @@ class Shards:
             raise ValueError("There are no training rows with a positive price")
         self.typical_log_price = round(log_price, 3)
         self.count = batching.shards_for(n_train)
-        self._batch_size = batching.batch_size_for(n_train // self.count)
-        self._steps = math.ceil(n_train / self.count / self._batch_size)
+        batch_size = batching.batch_size_for(n_train // self.count)
+        trainer = _Trainer(network, adam, batch_size, math.ceil(n_train / self.count / batch_size))
+        # The code goes to the executors once; each pass then sends only numbers.
+        self._trainer = examples.sparkSession.sparkContext.broadcast(trainer)
         self._rows = (
             unfold_copies(priced)
             .withColumns({"order": F.xxhash64(F.lit(seed), "sell_id", "copy"), "trains": trains})
@@ -94,6 +129,7 @@ class Shards:
     def close(self) -> None:
         """Free the cached rows."""
         self._rows.unpersist()
+        self._trainer.destroy()
 
     def run_pass(
         self,
@@ -108,33 +144,21 @@ class Shards:
         ``label`` seeds the epoch's shuffling and dropout, so a retried task repeats itself.
         ``prepare`` turns the cached rows into the network's inputs and must not shuffle them.
         """
-        network, adam, batch_size, steps = self._network, self._adam, self._batch_size, self._steps
-        shapes, seed = state.shapes, (self._seed, *label)
-        shared = self._rows.sparkSession.sparkContext.broadcast(state.vector)
+        trainer, seed = self._trainer, (self._seed, *label)
+        shared = self._rows.sparkSession.sparkContext.broadcast((state.shapes, state.vector))
 
         def pass_over_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random = np.random.default_rng((*seed, TaskContext.get().partitionId()))
-            start = State(shapes, shared.value)
-            descent, sums = Descent(adam, start, steps), np.zeros(len(_SUMS))
-            for batch in batches:
-                trains = batch["trains"].to_numpy(zero_copy_only=False)
-                errors = abs(network.prices(start.weights, batch) / batch["price"].to_numpy() - 1)
-                sums += trains.sum(), errors[trains].sum(), (~trains).sum(), errors[~trains].sum()
-                if rate is None or not trains.any():
-                    continue
-                order = random.permutation(np.flatnonzero(trains))
-                for places in np.array_split(order, math.ceil(len(order) / batch_size)):
-                    rows = batch.take(places)
-                    descent.step(network.gradients(descent.weights, rows, random, frozen), rate)
-            yield _result(sums, np.zeros(0) if rate is None else descent.result().vector)
-
-        inputs = prepare(self._rows).select("trains", "price", *network.inputs)
+            own_seed = (*seed, TaskContext.get().partitionId())
+            yield trainer.value(batches, shared.value, rate, own_seed, frozen)
+
+        inputs = prepare(self._rows).select("trains", "price", *self._inputs)
         total = self._merged(inputs.mapInArrow(pass_over_shard, _RESULT_COLUMNS), state)
         shared.destroy()
+        averaged = State(state.shapes, np.frombuffer(total["state"], np.float32))
         return PassResult(
             total["train_error"] / total["n_train"],
             total["holdout_error"] / total["n_holdout"] if total["n_holdout"] else None,
-            None if rate is None else State(shapes, np.frombuffer(total["state"], np.float32)),
+            None if rate is None else averaged,
         )
 
     def _merged(self, results: DataFrame, state: State) -> dict:

@@ -5,7 +5,7 @@ and the step. The pixel work is then a pure function of each row, so results are
 partitioning and after any retry.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,20 @@ from forecourt.operators.pictures import (
     map_pictures,
 )
 
+# What each step does. A kernel takes a stack of pictures and one array per setting.
+KERNELS = {
+    "clahe": pixels.clahe,
+    "channel_shuffle": pixels.reorder_channels,
+    "equalize": pixels.equalize,
+    "noise": pixels.add_noise,
+    "flip": pixels.flip,
+    "hsv_shift": pixels.shift_hsv,
+    "motion_blur": pixels.motion_blur,
+    "rgb_shift": pixels.shift_channels,
+    "brightness_contrast": pixels.brightness_contrast,
+    "gamma": pixels.gamma,
+    "rotate": pixels.rotate,
+}
 _MAX_SETTINGS = 3
 # Per step: whether it applies, which strength it takes, and its settings.
 _DRAWS_PER_STEP = 2 + _MAX_SETTINGS
@@ -31,18 +45,21 @@ _DRAWS_PER_STEP = 2 + _MAX_SETTINGS
 
 @dataclass(frozen=True)
 class Step:
-    """One alteration of a recipe.
+    """One alteration of a recipe, named after one of :data:`KERNELS`.
 
-    ``alter`` takes a stack and one array per setting. Each of up to three settings is uniform in
-    its range, times one of ``strengths`` picked at random.
+    Each of the kernel's settings is uniform in its range, times one of ``strengths`` picked at
+    random.
     """
 
     name: str
     probability: float
-    alter: Callable[..., np.ndarray]
     ranges: Sequence[tuple[float, float]] = ()
     strengths: Sequence[float] = (1.0,)
 
+    def alter(self, stack: np.ndarray, *settings: np.ndarray) -> np.ndarray:
+        """Alter all pictures of a stack, each at its own settings."""
+        return KERNELS[self.name](stack, *settings)
+
     def apply(self, stack: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """Alter those pictures of a stack whose draws select this step."""
         chosen = draws[:, 0] < self.probability
@@ -63,17 +80,17 @@ Recipe = Sequence[Step]
 
 # The training recipe: its steps in order, with their probabilities and their settings' ranges.
 FULL_RECIPE: Recipe = (
-    Step("clahe", 0.25, pixels.clahe, [(1, 10)]),
-    Step("channel_shuffle", 0.25, pixels.reorder_channels, [(0, 1)] * 3),
-    Step("equalize", 0.25, pixels.equalize),
-    Step("noise", 0.25, pixels.add_noise, [(-10, -10), (10, 500), (0, 2**53)]),
-    Step("flip", 0.5, pixels.flip),
-    Step("hsv_shift", 0.5, pixels.shift_hsv, [(-20, 20)] * 3),
-    Step("motion_blur", 0.25, pixels.motion_blur, [(3, 7), (0, 180)]),
-    Step("rgb_shift", 0.5, pixels.shift_channels, [(-20, 20)] * 3),
-    Step("brightness_contrast", 0.5, pixels.brightness_contrast, [(-1, 1)] * 2, (0.2, 0.1)),
-    Step("gamma", 0.25, pixels.gamma, [(1.0, 1.3)]),
-    Step("rotate", 0.5, pixels.rotate, [(-5, 5)]),
+    Step("clahe", 0.25, [(1, 10)]),
+    Step("channel_shuffle", 0.25, [(0, 1)] * 3),
+    Step("equalize", 0.25),
+    Step("noise", 0.25, [(-10, -10), (10, 500), (0, 2**53)]),
+    Step("flip", 0.5),
+    Step("hsv_shift", 0.5, [(-20, 20)] * 3),
+    Step("motion_blur", 0.25, [(3, 7), (0, 180)]),
+    Step("rgb_shift", 0.5, [(-20, 20)] * 3),
+    Step("brightness_contrast", 0.5, [(-1, 1)] * 2, (0.2, 0.1)),
+    Step("gamma", 0.25, [(1.0, 1.3)]),
+    Step("rotate", 0.5, [(-5, 5)]),
 )
 
 
@@ -94,45 +111,45 @@ def with_variants(pictures: DataFrame, variants: int) -> DataFrame:
 
 
 def augment(
-    pictures: DataFrame,
-    recipe: Recipe = FULL_RECIPE,
-    seed: int = SEED,
-    size: Size | None = None,
-    where: Column | None = None,
-    with_pixels: bool = True,
-    with_digests: bool = False,
+    pictures: DataFrame, recipe: Recipe = FULL_RECIPE, seed: int = SEED, size: Size | None = None
 ) -> DataFrame:
     """Give each picture one random pass of a recipe, after resizing it to ``size`` if given.
 
-    Adds ``applied``, the steps drawn. Draws differ by ``sell_id`` and, if there is such a column,
-    by ``variant``. Rows that fail ``where`` draw no step. ``with_digests`` adds ``before_md5`` and
-    ``pixels_md5``, which describe the picture before and after the steps.
+    Adds ``applied``, the steps drawn. Draws differ by ``sell_id``. Two more columns count if they
+    are there: draws also differ by ``variant``, and rows whose ``augmented`` is false draw no step.
     """
 
     def altered(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
-        before = result = pixels.resize(stack, *size) if size else stack
-        draws = as_matrix(rows["_draws"]).reshape(len(stack), len(recipe), _DRAWS_PER_STEP)
-        for place, step in enumerate(recipe):
-            result = step.apply(result, draws[:, place])
-        made = as_picture_columns(result) if with_pixels else {}
-        if with_digests:
-            made["before_md5"] = digests(before)
-            made["pixels_md5"] = made["before_md5"] if result is before else digests(result)
-        return made
-
-    columns = {"before_md5": "string", "pixels_md5": "string"} if with_digests else {}
-    columns |= PICTURE_COLUMNS if with_pixels else {}
-    drawn = _with_draws(pictures, recipe, seed, F.lit(True) if where is None else where)
-    return map_pictures(drawn, altered, columns, size or (1, 1)).drop("_draws")
+        resized = pixels.resize(stack, *size) if size else stack
+        return as_picture_columns(_follow(recipe, resized, rows))
+
+    drawn = _with_draws(pictures, recipe, seed)
+    return map_pictures(drawn, altered, PICTURE_COLUMNS, size or (1, 1), consumed=["_draws"])
+
+
+def augmented_digests(pictures: DataFrame, recipe: Recipe, seed: int, size: Size) -> DataFrame:
+    """Like :func:`augment`, but the large results never leave the Python workers.
+
+    ``resized_md5`` and ``pixels_md5`` describe each picture before and after the steps.
+    """
+
+    def described(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
+        resized = pixels.resize(stack, *size)
+        result, before = _follow(recipe, resized, rows), digests(resized)
+        after = before if result is resized else digests(result)
+        return {"resized_md5": before, "pixels_md5": after}
+
+    drawn = _with_draws(pictures, recipe, seed)
+    columns = {"resized_md5": "string", "pixels_md5": "string"}
+    return map_pictures(drawn, described, columns, size, consumed=["_draws"])
 
 
 def apply_singly(pictures: DataFrame, settings: Mapping[str, Sequence[float]]) -> DataFrame:
     """One row per picture and named ``step`` of the recipe, applied alone at fixed settings."""
-    kernels = {step.name: step.alter for step in only_steps(*settings)}
 
     def altered(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
         results = {
-            name: as_binary(kernels[name](stack, *(np.full(len(stack), value) for value in values)))
+            name: as_binary(KERNELS[name](stack, *(np.full(len(stack), value) for value in values)))
             for name, values in settings.items()
         }
         return results | {"height": rows["height"], "width": rows["width"]}
@@ -143,14 +160,22 @@ def apply_singly(pictures: DataFrame, settings: Mapping[str, Sequence[float]]) -
     return steps.select("sell_id", "step", "height", "width", "pixels")
 
 
-def _with_draws(pictures: DataFrame, recipe: Recipe, seed: int, where: Column) -> DataFrame:
+def _follow(recipe: Recipe, stack: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+    draws = as_matrix(rows["_draws"]).reshape(len(stack), len(recipe), _DRAWS_PER_STEP)
+    for place, step in enumerate(recipe):
+        stack = step.apply(stack, draws[:, place])
+    return stack
+
+
+def _with_draws(pictures: DataFrame, recipe: Recipe, seed: int) -> DataFrame:
+    augmented = F.col("augmented") if "augmented" in pictures.columns else F.lit(True)
     variant = F.col("variant") if "variant" in pictures.columns else F.lit(1)
     names = F.lit([step.name for step in recipe]).cast("array<string>")
     probabilities = F.lit([float(step.probability) for step in recipe]).cast("array<double>")
 
     def draws_for(name: Column) -> Column:
         def draw(number: Column) -> Column:
-            return F.when(where, uniform(F.col("_key"), name, number)).otherwise(1.0)
+            return F.when(augmented, uniform(F.col("_key"), name, number)).otherwise(1.0)
 
         return F.transform(F.sequence(F.lit(1), F.lit(_DRAWS_PER_STEP)), draw)
 

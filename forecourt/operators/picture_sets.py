@@ -1,0 +1,77 @@
+"""Stored pictures that are read at a model's input size, after one random pass of a recipe.
+
+An enlarged thumbnail takes a hundred times its own space and holds nothing new. So only pictures
+that shrink are resized before they are stored. Enlarging and augmenting depend on nothing but the
+row and the saved settings, and are left to the tasks that read the set. Every read gives the same
+pixels.
+"""
+
+import json
+import math
+from dataclasses import astuple, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.functions.draws import SEED
+from forecourt.functions.pixels import resize
+from forecourt.operators.augmentation import Recipe, Step, augment, augmented_digests
+from forecourt.operators.pictures import (
+    PICTURE_COLUMNS,
+    Size,
+    as_picture_columns,
+    map_pictures,
+    spread_by_work,
+)
+from forecourt.sources.storage import load_table, read_bytes, save_table, write_bytes
+
+
+@dataclass(frozen=True)
+class PictureSet:
+    """Stored ``rows`` with a ``sell_id`` and a picture each, and how to prepare the pictures."""
+
+    rows: DataFrame
+    size: Size
+    recipe: Recipe
+    seed: int
+
+    @classmethod
+    def save(
+        cls,
+        pictures: DataFrame,
+        folder: str,
+        name: str,
+        size: Size,
+        recipe: Recipe = (),
+        seed: int = SEED,
+    ) -> "PictureSet":
+        """Write readable pictures, with any other columns, as a table beside its settings."""
+
+        def no_larger(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
+            shrinks = math.prod(stack.shape[1:3]) > math.prod(size)
+            return as_picture_columns(resize(stack, *size) if shrinks else stack)
+
+        stored = save_table(map_pictures(pictures, no_larger, PICTURE_COLUMNS), folder, name)
+        settings = {"size": size, "recipe": [astuple(step) for step in recipe], "seed": seed}
+        write_bytes(pictures.sparkSession, f"{folder}/{name}.json", json.dumps(settings).encode())
+        return cls(stored, size, recipe, seed)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, name: str) -> "PictureSet":
+        """Open a set written by :meth:`save`."""
+        settings = json.loads(read_bytes(spark, f"{folder}/{name}.json"))
+        size, recipe = tuple(settings["size"]), [Step(*step) for step in settings["recipe"]]
+        return cls(load_table(spark, folder, name), size, recipe, settings["seed"])
+
+    def sources(self) -> DataFrame:
+        """The stored rows, dealt out to as many tasks as preparing their pictures calls for."""
+        return spread_by_work(self.rows, self.rows.count(), self.size)
+
+    def pictures(self) -> DataFrame:
+        """The rows with their prepared pictures, and the steps ``applied``."""
+        return augment(self.sources(), self.recipe, self.seed, self.size)
+
+    def digests(self) -> DataFrame:
+        """The same rows with ``resized_md5`` and ``pixels_md5`` in place of the pictures."""
+        return augmented_digests(self.sources(), self.recipe, self.seed, self.size)

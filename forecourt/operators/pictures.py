@@ -48,15 +48,20 @@ def spread_by_work(pictures: DataFrame, count: int, size: Size) -> DataFrame:
 
 
 def map_pictures(
-    pictures: DataFrame, work: Work, columns: dict[str, str], size: Size = (1, 1)
+    pictures: DataFrame,
+    work: Work,
+    columns: dict[str, str],
+    size: Size = (1, 1),
+    consumed: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each row's readable picture by the ``columns`` that ``work`` makes from it.
 
     ``work`` is given a stack of equally sized three-channel pictures with their rows, and returns
     one value per picture for each column. ``size`` is how large it may make them; it bounds how
-    many are held at once. The rows' other columns are passed through.
+    many are held at once. The rows' other columns are passed through, unless ``consumed``.
     """
-    passed = [name for name in pictures.columns if name not in PICTURE_COLUMNS | columns]
+    replaced = {*PICTURE_COLUMNS, *columns, *consumed}
+    passed = [name for name in pictures.columns if name not in replaced]
     schema = StructType([*pictures.select(*passed).schema, *StructType.fromDDL(ddl(columns))])
     arrow_schema = to_arrow_schema(schema)
 
@@ -89,19 +94,16 @@ def digests(stack: np.ndarray) -> list[str]:
     return [hashlib.md5(picture).hexdigest() for picture in np.ascontiguousarray(stack)]
 
 
-def resize(pictures: DataFrame, size: Size = INPUT_SIZE, with_pixels: bool = True) -> DataFrame:
-    """Resize pictures, ignoring their aspect ratio, and add ``pixels_md5`` and the channel means.
+def describe_resized(pictures: DataFrame, size: Size = INPUT_SIZE) -> DataFrame:
+    """Replace each picture by the ``pixels_md5`` and the channel means that it has at ``size``."""
 
-    Without ``with_pixels`` the large results are described but never leave the Python workers.
-    """
-
-    def resized(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
+    def described(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
         result = pixels.resize(stack, *size)
         means = dict(zip(CHANNEL_MEANS, pixels.grid_means(result, 1)[1][:, 0, 0].T, strict=True))
-        return as_picture_columns(result) | means | {"pixels_md5": digests(result)}
+        return means | {"pixels_md5": digests(result)}
 
     columns = {"pixels_md5": "string"} | dict.fromkeys(CHANNEL_MEANS, "double")
-    return map_pictures(pictures, resized, (PICTURE_COLUMNS if with_pixels else {}) | columns, size)
+    return map_pictures(pictures, described, columns, size)
 
 
 def grid_features(pictures: DataFrame, cells: int = 4) -> DataFrame:

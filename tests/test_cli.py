@@ -18,6 +18,8 @@ def test_options_come_from_the_parameters_of_the_job():
     parse = cli.build_parser().parse_args
     assert parse(["holdout_split", "in", "--percent", "20"]).percent == 20
     assert parse(["listing_validation", "in", "--strict", "--output-dir", "out"]).strict
+    assert parse(["resize_photos", "in", "--size", "24", "32"]).size == [24, 32]
+    assert parse(["vocabulary_coverage", "in", "--caps", "10", "20", "30"]).caps == [10, 20, 30]
     with pytest.raises(SystemExit):
         parse(["zip_folder_import", "in"])
 

@@ -47,12 +47,13 @@ def test_gradients_equal_finite_differences_of_the_mape(name):
     network, rows, random = DESIGNS[name].network, random_rows(), np.random.default_rng(1)
     start = network.initial_weights(0.0, seed=1)
     weights = {key: value + random.normal(0, 0.05, value.shape) for key, value in start.items()}
+    inputs, labels = network.arrays(rows), rows["price"].to_numpy()
 
     def mape(changed):
-        prices, *_ = network._forward(weights | changed, rows, np.random.default_rng(2))
-        return np.abs(prices / rows["price"].to_numpy() - 1).mean()
+        prices, *_ = network._forward(weights | changed, inputs, np.random.default_rng(2))
+        return np.abs(prices / labels - 1).mean()
 
-    gradients = network.gradients(weights, rows, np.random.default_rng(2), frozen={})
+    gradients = network.gradients(weights, inputs, labels, np.random.default_rng(2), frozen={})
     assert set(gradients) == {key for key in weights if not key.endswith(("mean", "variance"))}
     for key, found in gradients.items():
         where, gradient = found if isinstance(found, RowSums) else (slice(None), found)

@@ -8,8 +8,9 @@ import pytest
 
 from forecourt.functions import pixels
 from forecourt.operators.augmentation import FULL_RECIPE, LIGHT_RECIPE, only_steps
+from forecourt.operators.pictures import LARGE_SIZE, spread_by_work
 from forecourt.plans import descriptions_sql, photos, preparation_sql
-from forecourt.sources.photos import first_copies
+from forecourt.sources.photos import first_copies, read_pictures
 from forecourt.sources.tables import read_table
 from tests import by_hand
 from tests.by_hand import digest, picture_of
@@ -21,6 +22,11 @@ def stored(awkward_dir):
     return by_hand.stored_pictures(awkward_dir)
 
 
+def prepared(spark, folder, name, key=lambda row: row["sell_id"]):
+    rows = photos.prepared_pictures(spark, folder, name).collect()
+    return {key(row): picture_of(row) for row in rows}
+
+
 def assert_drawn_as_often_as_promised(rows, recipe):
     names = [step.name for step in recipe]
     assert all(row["applied"] == [name for name in names if name in row["applied"]] for row in rows)
@@ -34,7 +40,7 @@ def test_resized_pixels_are_stored_and_unreadable_pictures_reported(
     spark, awkward_dir, stored, tmp_path
 ):
     rows = photos.resize_photos(spark, awkward_dir, tmp_path, size=(4, 7)).collect()
-    written = {row["sell_id"]: picture_of(row) for row in read_rows(tmp_path, "resized_photos")}
+    written = prepared(spark, tmp_path, "resized_photos")
     assert sorted(row["sell_id"] for row in rows) == sorted(stored)
     for sell_id, source_height, source_width, pixels_md5, *means in rows:
         expected = by_hand.resize(stored[sell_id], 4, 7)
@@ -46,6 +52,19 @@ def test_resized_pixels_are_stored_and_unreadable_pictures_reported(
     assert sorted(reported) == sorted(everyone - set(stored))
 
 
+def test_a_picture_is_stored_at_the_smaller_of_its_two_sizes(spark, awkward_dir, stored, tmp_path):
+    photos.resize_photos(spark, awkward_dir, tmp_path, size=(4, 7))
+    sizes = {row["sell_id"]: len(row["pixels"]) for row in read_rows(tmp_path, "resized_photos")}
+    assert sizes == {sell_id: min(picture.size, 4 * 7 * 3) for sell_id, picture in stored.items()}
+
+
+def test_tasks_grow_in_number_with_the_pixels_to_be_made(spark, awkward_dir):
+    sources = read_pictures(spark, awkward_dir)
+    few, many = (spread_by_work(sources, count, LARGE_SIZE) for count in (100, 10_000_000))
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert many.rdd.getNumPartitions() > 3000
+
+
 def test_the_default_size_is_320_by_240(spark, awkward_dir, stored):
     row = photos.resize_photos(spark, awkward_dir).where("sell_id = 7777").head()
     assert row["pixels_md5"] == digest(pixels.resize(stored[7777][None], 240, 320))
@@ -97,7 +116,7 @@ def test_large_photos_are_resized_then_altered_and_stored(spark, awkward_dir, st
     rows = photos.augment_large_photos(spark, awkward_dir, tmp_path)
     assert tuples(rows) == tuples(photos.augment_large_photos(spark, awkward_dir))
     assert_drawn_as_often_as_promised(rows.collect(), LIGHT_RECIPE)
-    written = {row["sell_id"]: picture_of(row) for row in read_rows(tmp_path, "large_photos")}
+    written = prepared(spark, tmp_path, "large_photos")
     assert written.keys() == stored.keys()
     for sell_id, resized_md5, applied, pixels_md5 in rows.collect():
         assert resized_md5 == digest(pixels.resize(stored[sell_id][None], 336, 448))
@@ -115,7 +134,7 @@ def test_examples_align_features_words_and_photo(spark, awkward_dir, stored, tmp
         return row["split"], row["sell_id"]
 
     listings = {key(row): row for row in sets}
-    carried = {key(row): picture_of(row) for row in read_rows(tmp_path, "examples")}
+    carried = prepared(spark, tmp_path, "examples", key)
     assert Counter(map(key, rows)) == Counter(key(row) for row in sets if row["sell_id"] in stored)
     for row in rows:
         split, sell_id, price, *numbers, hot_slots = listings[key(row)].values()

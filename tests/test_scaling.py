@@ -13,7 +13,7 @@ from forecourt.models.stored_network import StoredNetwork
 from forecourt.operators import ordering, quantiles, significance
 from forecourt.operators.dictionary import Dictionary
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
-from forecourt.operators.partitions import fold_copies, unfold_copies
+from forecourt.operators.partitions import SINGLE_TASK_LIMIT_SETTING, fold_copies, unfold_copies
 from forecourt.plans import descriptions, exploration, preparation
 from forecourt.plans.pricing_sql import STORED_NETWORK_SCORING
 from forecourt.sources.storage import materialize, stored_bytes
@@ -69,6 +69,19 @@ def test_ranks_equal_those_of_a_window_but_share_out_the_sort(lopsided, as_if_la
     assert_same_rows(ordering.ranked(lopsided, groups, order, 9000), expected.where("rank <= 9000"))
 
 
+@pytest.mark.parametrize("groups", [[], ["key"]])
+def test_only_a_table_within_the_limit_is_ranked_by_one_task(lopsided, configure, groups):
+    size = stored_bytes(materialize(lopsided))
+
+    def ranked_within(limit):
+        configure({SINGLE_TASK_LIMIT_SETTING: str(limit)})
+        return ordering.ranked(lopsided, groups, [F.desc("value"), "id"])
+
+    at_once, by_range = ranked_within(size), ranked_within(size - 1)
+    assert "Exchange" not in physical_plan(at_once) and "Coalesce" not in physical_plan(by_range)
+    assert_same_rows(at_once, by_range)
+
+
 def test_quartiles_are_exact_when_a_group_spans_many_tasks(lopsided, as_if_large):
     exact = [F.percentile("value", p).alias(name) for name, p in quantiles.QUARTILES.items()]
     expected = lopsided.groupBy("key").agg(F.stddev("value").alias("stddev"), *exact)
@@ -96,6 +109,14 @@ def test_dictionaries_of_either_size_translate_alike(spark, either_size, unknown
     assert tuples(found.select("id", "words")) == [(1, expected), (1, expected), (2, [])]
 
 
+def test_a_dictionary_of_few_bytes_but_many_words_is_joined(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.operators.dictionary.MAX_SHARED_WORDS", 1)
+    entries = small_table(spark, [("a", "A"), ("b", "B")], "word string, value string")
+    rows = small_table(spark, [(list("bac"),)], "words array<string>")
+    found = Dictionary(entries).translate(rows, F.col("words"), "words", "keep")
+    assert tuples(found) == [(["B", "A", "c"],)] and "Arrow" not in physical_plan(found)
+
+
 def test_a_network_too_large_for_matrices_scores_alike_by_joins(spark, awkward_dir, either_size):
     network = StoredNetwork(read_table(spark, awkward_dir, "model_weights"), max_cells=0)
     scored = network.transform(read_table(spark, awkward_dir, "test_listings"))
