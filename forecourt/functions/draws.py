@@ -14,10 +14,18 @@ def shuffle_key(key: Column, seed: int = SEED) -> Column:
 
 def is_held_out(key: Column, percent: int = HOLDOUT_PERCENT, seed: int = SEED) -> Column:
     """True for about ``percent`` of all keys, whatever other keys there are."""
-    leading = F.conv(F.substring(shuffle_key(key, seed), 1, 8), 16, 10).cast("bigint")
-    return leading % 100 < percent
+    return _leading_digits(key, seed) % 100 < percent
+
+
+def hash_share(key: Column, seed: int = SEED) -> Column:
+    """About the share of all keys that :func:`shuffle_key` sorts before this one; below 1."""
+    return _leading_digits(key, seed) / 16**8
 
 
 def uniform(*keys: Column) -> Column:
     """A number from 0 up to 1 that depends on the keys alone."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
+
+
+def _leading_digits(key: Column, seed: int) -> Column:
+    return F.conv(F.substring(shuffle_key(key, seed), 1, 8), 16, 10).cast("bigint")

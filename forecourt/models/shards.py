@@ -79,6 +79,7 @@ class _Trainer:
         seed: tuple[int, ...],
         frozen: Mapping[str, int],
     ) -> pa.RecordBatch:
+        """Sum the errors of the state's weights over the shard, and train on from them."""
         network, start, random = self.network, State(*state), np.random.default_rng(seed)
         descent, sums = Descent(self.adam, start, self.steps), np.zeros(len(_SUMS))
         for batch in batches:

@@ -19,7 +19,7 @@ from forecourt.functions.arrays import as_matrix
 from forecourt.functions.draws import SEED
 from forecourt.operators.splits import HOLDOUT, TRAIN
 from forecourt.operators.training_sets import NUMBER_COLUMNS
-from forecourt.sources.storage import read_bytes, shared_folder, write_bytes
+from forecourt.sources.storage import materialize, read_bytes, shared_folder, write_bytes
 from forecourt.sources.tables import small_table
 
 _CANDIDATE_SPLITS = 64
@@ -133,7 +133,9 @@ class BoostedTrees(Estimator):
         leaf_size = max(int(settings.min_leaf_share * n_listings), 1)
         uses = training.select(F.explode("hot_slots").alias("slot")).groupBy("slot").count()
         slots = sorted(row["slot"] for row in uses.where(F.col("count") >= leaf_size).collect())
-        rows = _with_features(priced, slots).withColumn("label", F.log("price"))
+        # Every fit scans its rows three times before the first tree, so they are assembled once.
+        kept = ["split", "price", "copies", "features", F.log("price").alias("label")]
+        rows = materialize(_with_features(priced, slots).select(*kept))
         booster = GBTRegressor(
             lossType="absolute",
             weightCol="copies",

@@ -1,6 +1,8 @@
 """From raw listing tables to one cleaned table, and the checks that find unusable listings."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,9 +116,13 @@ def extreme_rows(
     rows: DataFrame, highest: Sequence[str] = (), lowest: Sequence[str] = ()
 ) -> DataFrame:
     """All rows tied at a column's greatest or least value, once per ``extreme`` that they meet."""
-    rules = {f"max_{name}": F.col(name) == rows.select(F.max(name)).scalar() for name in highest}
-    rules |= {f"min_{name}": F.col(name) == rows.select(F.min(name)).scalar() for name in lowest}
-    return rows.withColumn("extreme", F.explode(_rules_met(rules)))
+    labels = [*(f"max_{name}" for name in highest), *(f"min_{name}" for name in lowest)]
+    bounds = rows.agg(*map(F.max, highest), *map(F.min, lowest)).head()
+    sought = zip(labels, (*highest, *lowest), bounds, strict=True)
+    rules = {label: F.col(name) == F.lit(bound) for label, name, bound in sought}
+    # The filter reaches the scan, which then skips the row groups that hold no extreme.
+    extremes = rows.where(reduce(or_, rules.values()))
+    return extremes.withColumn("extreme", F.explode(_rules_met(rules)))
 
 
 def with_problems(

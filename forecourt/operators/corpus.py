@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import text
 from forecourt.operators.cleaning import tag_samples
 from forecourt.operators.dictionary import Dictionary
-from forecourt.operators.partitions import spread
+from forecourt.operators.partitions import spread_scan
 from forecourt.operators.vocabulary import rank_words
 from forecourt.sources.storage import materialize
 
@@ -17,7 +17,7 @@ RANK_BAND = (100, 5000)
 
 def descriptions(train: DataFrame, test: DataFrame) -> DataFrame:
     """``sample``, ``sell_id`` and ``description`` of every row of both listing tables."""
-    return spread(tag_samples(train, test).select(*TEXT_KEY, "description"))
+    return spread_scan(tag_samples(train, test).select(*TEXT_KEY, "description"))
 
 
 def tokenized(texts: DataFrame, column: str = "description") -> DataFrame:
@@ -57,17 +57,17 @@ def clean_corpus(
 ) -> DataFrame:
     """Replace ``description`` by ``clean_text``, the lemmas that rank in the band, and ``n_words``.
 
-    The words to remove grow with the corpus while the band has a fixed size, so the band is what
-    is looked up. A word that ranking splits, such as one with an underscore, has no rank and stays.
+    The rare words grow with the corpus, so only the fixed number up to the band's end are looked
+    up. A word that ranking splits, such as one with an underscore, has no rank and stays.
     """
     lemmatized = materialize(with_lemma_text(texts, stopwords, lemmas).drop("description"))
     leading = rank_words(tokenized(lemmatized, "lemma_text"), limit=band[1])
-    in_band = leading.where(F.col("rank") >= band[0]).select("word", F.lit(True).alias("value"))
+    in_band = leading.select("word", (F.col("rank") >= band[0]).alias("value"))
     words = lemmatized.withColumn("words", text.spaced_words(F.col("lemma_text")))
     marked = Dictionary(materialize(in_band)).translate(words, F.col("words"), "in_band", "null")
 
     def stays(word: Column, place: Column) -> Column:
-        return F.get("in_band", place) | ~text.is_one_token(word)
+        return F.coalesce(F.get("in_band", place), ~text.is_one_token(word))
 
     return (
         marked.withColumn("words", F.filter("words", stays))

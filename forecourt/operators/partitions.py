@@ -12,7 +12,10 @@ SINGLE_TASK_LIMIT_SETTING = "spark.forecourt.maxSingleTaskBytes"
 DEFAULT_SINGLE_TASK_LIMIT = 2 << 20
 
 _SMALL_BYTES_PER_CORE = 16 << 20
+_UNPROBED_BYTES_PER_CORE = 4 << 20
 _BYTES_PER_SPLIT = 128 << 20
+# How many times one core's share of the rows a split may hold before a shuffle pays.
+_TOLERATED_SHARES = 1.5
 _FEW_COPIES = 1000
 
 
@@ -27,6 +30,22 @@ def spread(rows: DataFrame, tasks: int = 0) -> DataFrame:
     return rows.repartition(max(math.ceil(tasks / cores), 1) * cores)
 
 
+def spread_scan(rows: DataFrame) -> DataFrame:
+    """Like :func:`spread`, for rows that come straight from files and may have many copies.
+
+    Copies take next to no space, so one split can hold a third of a large table's rows. A count
+    per split, which reads no column, tells whether that calls for a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes(rows) <= _UNPROBED_BYTES_PER_CORE * cores:
+        return rows.repartition(cores)
+    per_split = rows.groupBy(F.spark_partition_id()).count()
+    splits, largest, total = per_split.agg(F.count("*"), F.max("count"), F.sum("count")).head()
+    if splits and largest > _TOLERATED_SHARES * total / cores:
+        return rows.repartition(math.ceil(splits / cores) * cores)
+    return rows
+
+
 def fits_one_task(table: DataFrame) -> bool:
     """Whether a stored table is so small that sharing out work on it costs more than it saves."""
     limit = table.sparkSession.conf.get(SINGLE_TASK_LIMIT_SETTING, str(DEFAULT_SINGLE_TASK_LIMIT))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.draws import HOLDOUT_PERCENT, SEED, is_held_out, shuffle_key
+from forecourt.functions.draws import HOLDOUT_PERCENT, SEED, hash_share, is_held_out, shuffle_key
 from forecourt.operators.cleaning import SCORING
 from forecourt.operators.ordering import ranked
+from forecourt.sources.tables import small_table
 
 TRAIN, HOLDOUT, SCORE = "train", "holdout", "score"
+_CANDIDATES_PER_DRAW = 100
 
 
 def with_holdout(
@@ -43,11 +45,20 @@ def exact_holdout(
 
 
 def sample_rows(rows: DataFrame, size: int, key: str = "sell_id", seed: int = SEED) -> DataFrame:
-    """Draw a handful of distinct rows, or all if there are fewer, numbered from 1 in ``draw``."""
-    first = _shuffled(rows, key, seed).orderBy("shuffle_key", key).limit(size)
-    drawn = F.sort_array(F.collect_list(F.struct("shuffle_key", *rows.columns)))
-    places = first.agg(drawn.alias("drawn")).select(F.posexplode("drawn").alias("place", "row"))
-    return places.select("row.*", (F.col("place") + 1).alias("draw")).drop("shuffle_key")
+    """Draw a handful of distinct rows, or all if there are fewer, numbered from 1 in ``draw``.
+
+    The drawn rows are those with the lowest hashes, so only rows below a bound are shuffled. Where
+    copies leave too few distinct ones there, the bound is raised until there are enough.
+    """
+    n_rows, candidates = rows.count(), _CANDIDATES_PER_DRAW * size
+    while True:
+        low = hash_share(F.col(key), seed) * n_rows < candidates
+        first = _shuffled(rows.where(low), key, seed).orderBy("shuffle_key", key).head(size)
+        if len(first) == size or candidates >= n_rows:
+            break
+        candidates *= _CANDIDATES_PER_DRAW
+    drawn = [(*row[:-1], draw) for draw, row in enumerate(first, start=1)]
+    return small_table(rows.sparkSession, drawn, f"{rows.schema.toDDL()}, draw int")
 
 
 def _shuffled(rows: DataFrame, key: str, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from forecourt.operators import corpus
 from forecourt.operators.cleaning import tag_samples, with_known_owners
 from forecourt.operators.corpus import RANK_BAND, TEXT_KEY, tokenized
 from forecourt.operators.examples import described_listings
-from forecourt.operators.partitions import spread
+from forecourt.operators.partitions import spread_scan
 from forecourt.operators.splits import with_model_split
 from forecourt.operators.text_vectors import TextVectorizer
 from forecourt.operators.vocabulary import (
@@ -90,7 +90,7 @@ def clean_sequences(
 ) -> DataFrame:
     """Clean all descriptions, fit and save a vocabulary on them, and encode the models' rows."""
     listings = with_model_split(tag_samples(*read_listings(spark, data_dir)))
-    texts = spread(listings.select(*TEXT_KEY, "split", "vladelzy", "description"))
+    texts = spread_scan(listings.select(*TEXT_KEY, "split", "vladelzy", "description"))
     cleaned = materialize(corpus.clean_corpus(texts, *_word_lists(spark, data_dir)))
     words = tokenized(cleaned, "clean_text")
     folder = output_folder(spark, output_dir, "clean_sequences")

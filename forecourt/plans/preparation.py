@@ -10,10 +10,10 @@ from forecourt.functions import listing_fields
 from forecourt.functions.draws import HOLDOUT_PERCENT, SEED
 from forecourt.functions.text import transliterate
 from forecourt.operators import cleaning, encoding, quantiles, splits
-from forecourt.operators.partitions import spread
+from forecourt.operators.partitions import spread_scan
 from forecourt.operators.training_sets import TrainingSets
 from forecourt.sources.photos import is_readable
-from forecourt.sources.storage import materialize, output_folder, save_table
+from forecourt.sources.storage import output_folder, save_table
 from forecourt.sources.tables import read_listings, read_table
 
 
@@ -79,7 +79,7 @@ def transliterate_text(
     columns: Sequence[str] = ("bodytype", "color", "pts", "description"),
 ) -> DataFrame:
     """Write the Cyrillic labels and text of labelled listings in lower-case Latin letters."""
-    texts = spread(read_table(spark, data_dir, "train_listings").select("sell_id", *columns))
+    texts = spread_scan(read_table(spark, data_dir, "train_listings").select("sell_id", *columns))
     return texts.withColumns({name: transliterate(F.col(name)) for name in columns})
 
 
@@ -116,7 +116,7 @@ def sample_listings(
 ) -> DataFrame:
     """Draw a repeatable handful of listings to look at, with their prices and photo sizes."""
     listings = read_table(spark, data_dir, "train_listings").select("sell_id", "price")
-    drawn = materialize(splits.sample_rows(listings, size, seed=seed))
+    drawn = splits.sample_rows(listings, size, seed=seed)
     # As a plain filter, the few ids let Parquet skip the pixels of nearly all other listings.
     is_drawn = F.col("sell_id").isin([row["sell_id"] for row in drawn.head(size)])
     photos = read_table(spark, data_dir, "photos").where(is_drawn & is_readable())

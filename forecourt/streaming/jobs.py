@@ -16,7 +16,7 @@ from forecourt.operators.categories import CATEGORY_KEY
 from forecourt.operators.corpus import tokenized
 from forecourt.operators.encoding import level_name
 from forecourt.operators.joins import lookup
-from forecourt.operators.partitions import spread
+from forecourt.operators.partitions import spread, spread_scan
 from forecourt.operators.reshape import category_cells
 from forecourt.operators.vocabulary import SequenceEncoder, SequenceEncoding
 from forecourt.sources.storage import materialize, output_folder
@@ -70,7 +70,7 @@ def stream_description_sequences(
         labelled = read_table(spark, data_dir, "train_listings").select(
             F.lit(cleaning.LABELLED).alias("sample"), "sell_id", "description"
         )
-        SequenceEncoder().fit(tokenized(spread(labelled))).save(table.folder)
+        SequenceEncoder().fit(tokenized(spread_scan(labelled))).save(table.folder)
     encoding = SequenceEncoding.load(spark, table.folder)
 
     def encode(batch: DataFrame) -> DataFrame:

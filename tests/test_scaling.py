@@ -1,5 +1,6 @@
 """What keeps jobs sound on large and lopsided tables, shown on tables that are only lopsided."""
 
+import hashlib
 import random
 from itertools import combinations
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.student import two_sided_p
 from forecourt.models.stored_network import StoredNetwork
-from forecourt.operators import ordering, quantiles, significance
+from forecourt.operators import ordering, quantiles, significance, splits
 from forecourt.operators.dictionary import Dictionary
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
 from forecourt.operators.partitions import SINGLE_TASK_LIMIT_SETTING, fold_copies, unfold_copies
@@ -18,7 +19,7 @@ from forecourt.plans import descriptions, exploration, preparation
 from forecourt.plans.pricing_sql import STORED_NETWORK_SCORING
 from forecourt.sources.storage import materialize, stored_bytes
 from forecourt.sources.tables import read_table, small_table
-from tests.support import assert_same_rows, physical_plan, run_sql, tuples
+from tests.support import assert_same_rows, physical_plan, run_sql, tuples, write_table
 
 
 @pytest.fixture
@@ -181,7 +182,43 @@ def test_attribute_jobs_read_no_descriptions_and_stay_in_the_jvm(spark, tiny_dir
     assert "description" not in plan and "Python" not in plan and "Arrow" not in plan
 
 
-def test_row_wise_jobs_do_not_shuffle_large_inputs(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr("forecourt.operators.partitions._SMALL_BYTES_PER_CORE", 0)
-    for job in (descriptions.lemmatize_descriptions, descriptions.description_sequences):
-        assert "Exchange" not in physical_plan(job(spark, tiny_dir))
+def listings_in_parts(folder, ids_by_part):
+    """Write labelled listings as one file per list of ids, each of which becomes a split."""
+    write_table(folder, "test_listings", [])
+    for number, ids in enumerate(ids_by_part):
+        listings = [{"sell_id": sell_id, "description": f"слово {sell_id}"} for sell_id in ids]
+        write_table(folder / f"train_listings.parquet/part={number}", "train_listings", listings)
+    for name in ("stopwords", "lemmas"):
+        write_table(folder, name, [])
+
+
+@pytest.mark.parametrize(
+    "job", [descriptions.lemmatize_descriptions, descriptions.description_sequences]
+)
+class TestRowWiseJobsOnLargeInputs:
+    @pytest.fixture(autouse=True)
+    def even_parts(self, spark, monkeypatch):
+        monkeypatch.setattr("forecourt.operators.partitions._UNPROBED_BYTES_PER_CORE", 0)
+        cores = spark.sparkContext.defaultParallelism
+        return [range(100 * part, 100 * part + 100) for part in range(cores)]
+
+    def test_even_splits_are_not_shuffled(self, spark, tmp_path, even_parts, job):
+        listings_in_parts(tmp_path, even_parts)
+        assert "Exchange" not in physical_plan(job(spark, tmp_path))
+
+    def test_a_split_full_of_copies_is_dealt_out(self, spark, tmp_path, even_parts, job):
+        listings_in_parts(tmp_path, [*even_parts[1:], [7] * 5000])
+        assert largest_task_share(job(spark, tmp_path)) < 1.2 / len(even_parts)
+
+
+def test_a_sample_is_complete_when_nearly_all_rows_are_copies(spark):
+    rows = spark.range(100_000).select(F.least("id", F.lit(20)).alias("sell_id"))
+    in_order = sorted(range(21), key=lambda key: hashlib.md5(b"42:%d" % key).hexdigest())
+    drawn = splits.sample_rows(rows, 3).orderBy("draw").collect()
+    assert [row["sell_id"] for row in drawn] == in_order[:3]
+
+
+def test_the_search_for_extremes_reaches_the_scan(spark, tiny_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    plan = physical_plan(exploration.extreme_listings(spark, tiny_dir))
+    assert plan.count("PushedFilters: [Or(EqualTo(mileage") == 2
