@@ -1,8 +1,19 @@
-"""Conversions between Arrow columns and NumPy arrays that do not go through Python objects."""
+"""Helpers for tasks that work on NumPy arrays. No conversion goes through Python objects."""
 
 import numpy as np
 import pyarrow as pa
 
+_KEPT_BYTES = 30_000_000
+
+
+def keep_freed_memory() -> None:
+    """Make this process reuse the memory of large temporary arrays.
+
+    The C library returns such memory to the system at once, unless it has seen a still larger block
+    being freed. Fetching it again for every picture takes a fifth of an augmenting task's time.
+    """
+    np.empty(_KEPT_BYTES, np.uint8)
+
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """A non-empty column of equally long lists as one row each."""

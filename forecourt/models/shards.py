@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import keep_freed_memory
 from forecourt.models.adam import Adam, Descent, State
 from forecourt.models.network import Network
 from forecourt.operators.partitions import unfold_copies
@@ -80,6 +81,7 @@ class _Trainer:
         frozen: Mapping[str, int],
     ) -> pa.RecordBatch:
         """Sum the errors of the state's weights over the shard, and train on from them."""
+        keep_freed_memory()
         network, start, random = self.network, State(*state), np.random.default_rng(seed)
         descent, sums = Descent(self.adam, start, self.steps), np.zeros(len(_SUMS))
         for batch in batches:

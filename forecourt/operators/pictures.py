@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.functions import pixels
-from forecourt.functions.arrays import as_binary, as_lists
+from forecourt.functions.arrays import as_binary, as_lists, keep_freed_memory
 from forecourt.operators.partitions import spread
 from forecourt.sources.photos import is_readable
 from forecourt.sources.tables import ddl
@@ -32,7 +32,7 @@ MAX_FILTERS = 4096
 
 # About a minute of augmenting.
 _PIXELS_PER_TASK = 400_000_000
-_PIXELS_PER_STACK, _PICTURES_PER_STACK = 1_000_000, 128
+_PIXELS_PER_STACK, _PICTURES_PER_STACK = 250_000, 128
 _BYTES_PER_BATCH = 16 << 20
 
 Work = Callable[[np.ndarray, pa.RecordBatch], dict]
@@ -66,6 +66,7 @@ def map_pictures(
     arrow_schema = to_arrow_schema(schema)
 
     def work_on_pictures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         results, held = [], 0
         for batch in batches:
             for stack, rows in _stacks(batch, size):
