@@ -5,6 +5,7 @@ its input, it returns its output and a function that turns the output's gradient
 of the input and the weights.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,6 +14,9 @@ import numpy as np
 
 from forecourt.functions.pixels import windows
 
+# Turns the gradient of a layer's output into those of its input and of its weights.
+Backward = Callable[[np.ndarray], tuple[np.ndarray, dict]]
+
 
 class Batch(NamedTuple):
     """Some rows' input columns. ``random`` is given while training and None while scoring."""
@@ -43,6 +47,10 @@ class Layer:
         """Starting weights for inputs of a given width, and the width of the output."""
         return {}, width
 
+    def __call__(self, weights: dict, x: np.ndarray, batch: Batch) -> tuple[np.ndarray, Backward]:
+        """The layer's output for the input ``x``, and the way back for its gradient."""
+        raise NotImplementedError
+
 
 @dataclass(frozen=True)
 class Input(Layer):

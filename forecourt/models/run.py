@@ -90,10 +90,13 @@ class TrainingRun:
             backbone.save(spark, self.folder)
         if budget != FULL:
             log.warning("This run fits reduced models: %s", budget)
-        if TrainingSets.exist(spark, self.folder):
-            self.sets = TrainingSets.load(spark, self.folder)
-        else:
-            self.sets = TrainingSets.build(*self.listings, self.folder, seed)
+
+    @computed_once
+    def sets(self) -> TrainingSets:
+        """The encoded listings that all learned models share."""
+        if TrainingSets.exist(self.spark, self.folder):
+            return TrainingSets.load(self.spark, self.folder)
+        return TrainingSets.build(*self.listings, self.folder, self.seed)
 
     @computed_once
     def attribute_examples(self) -> DataFrame:

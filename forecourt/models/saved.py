@@ -11,6 +11,7 @@ from forecourt.models.trees import BoostedTreesModel
 from forecourt.operators import examples
 from forecourt.operators.corpus import tokenized
 from forecourt.operators.encoding import FeatureEncoding
+from forecourt.operators.joins import lookup
 from forecourt.operators.prices import MODELS
 from forecourt.operators.text_vectors import TextVectorModel
 from forecourt.operators.training_sets import with_numbers
@@ -49,7 +50,10 @@ class SavedRun:
             rows = examples.with_text_vectors(tokenized(rows), vectors)
         if "multimodal" in names:
             encoder = saved_photo_encoder(self.spark, self.folder)
-            photo_vectors = materialize(encoder.transform(pictures))
+            # The store may dwarf the listings to be priced, and encoding a picture is costly.
+            wanted = materialize(listings.select("sell_id").distinct())
+            own = lookup(pictures, wanted, ["sell_id"], "left_semi")
+            photo_vectors = materialize(encoder.transform(own))
             rows = examples.with_photo_vectors(rows, photo_vectors, encoder.width)
         for name in names:
             rows = self.model(name).transform(rows).withColumnRenamed("prediction", name)

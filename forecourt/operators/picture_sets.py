@@ -7,23 +7,13 @@ pixels.
 """
 
 import json
-import math
 from dataclasses import astuple, dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.draws import SEED
-from forecourt.functions.pixels import resize
 from forecourt.operators.augmentation import Recipe, Step, augment, augmented_digests
-from forecourt.operators.pictures import (
-    PICTURE_COLUMNS,
-    Size,
-    as_picture_columns,
-    map_pictures,
-    spread_by_work,
-)
+from forecourt.operators.pictures import Size, spread_by_work
 from forecourt.sources.storage import load_table, read_bytes, save_table, write_bytes
 
 
@@ -46,13 +36,11 @@ class PictureSet:
         recipe: Recipe = (),
         seed: int = SEED,
     ) -> "PictureSet":
-        """Write readable pictures, with any other columns, as a table beside its settings."""
+        """Write readable pictures, with any other columns, as a table beside its settings.
 
-        def no_larger(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
-            shrinks = math.prod(stack.shape[1:3]) > math.prod(size)
-            return as_picture_columns(resize(stack, *size) if shrinks else stack)
-
-        stored = save_table(map_pictures(pictures, no_larger, PICTURE_COLUMNS), folder, name)
+        Pass them through :func:`forecourt.operators.pictures.shrink` first, ahead of any join.
+        """
+        stored = save_table(pictures, folder, name)
         settings = {"size": size, "recipe": [astuple(step) for step in recipe], "seed": seed}
         write_bytes(pictures.sparkSession, f"{folder}/{name}.json", json.dumps(settings).encode())
         return cls(stored, size, recipe, seed)

@@ -95,6 +95,16 @@ def digests(stack: np.ndarray) -> list[str]:
     return [hashlib.md5(picture).hexdigest() for picture in np.ascontiguousarray(stack)]
 
 
+def shrink(pictures: DataFrame, size: Size) -> DataFrame:
+    """Resize the pictures that have fewer pixels at ``size``, and leave the others as they are."""
+
+    def no_larger(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
+        shrinks = math.prod(stack.shape[1:3]) > math.prod(size)
+        return as_picture_columns(pixels.resize(stack, *size) if shrinks else stack)
+
+    return map_pictures(pictures, no_larger, PICTURE_COLUMNS)
+
+
 def describe_resized(pictures: DataFrame, size: Size = INPUT_SIZE) -> DataFrame:
     """Replace each picture by the ``pixels_md5`` and the channel means that it has at ``size``."""
 
