@@ -16,10 +16,24 @@ def keep_freed_memory() -> None:
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
-    """A non-empty column of equally long lists as one row each."""
+    """A non-empty column of equally long lists, or of :func:`packed_floats`, as one row each."""
+    if lists.type in (pa.binary(), pa.large_binary()):
+        return as_bytes(lists).view(np.float32)
     return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
 
 
+def packed_floats(lists: pa.Array) -> pa.Array:
+    """Equally long lists as one binary value each, which Spark copies instead of converting."""
+    return as_binary(as_matrix(lists).astype(np.float32).view(np.uint8))
+
+
+def as_bytes(values: pa.Array) -> np.ndarray:
+    """A non-empty column of equally long binary values as one row of bytes each."""
+    width = len(values[0].as_py())
+    fixed = values.cast(pa.binary(width))
+    return np.ndarray((len(fixed), width), np.uint8, fixed.buffers()[1], fixed.offset * width)
+
+
 def as_padded_matrix(lists: pa.Array, filler: int) -> np.ndarray:
     """A column of integer lists as one row each, the shorter ones ending in ``filler``."""
     lengths = lists.value_lengths().to_numpy()

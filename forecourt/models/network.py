@@ -16,7 +16,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import as_matrix, as_padded_matrix
+from forecourt.functions.arrays import as_bytes, as_matrix, as_padded_matrix
 from forecourt.models.layers import LAYERS, Batch, Layer
 from forecourt.sources.storage import read_bytes, write_bytes
 
@@ -69,8 +69,8 @@ class Network:
             if name in _INDEX_COLUMNS:
                 columns[name] = as_padded_matrix(rows[name], filler=-1)
             elif name == "pixels":
-                content = np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8)
-                columns[name] = content.reshape(len(rows), rows["height"][0].as_py(), -1, 3)
+                height = rows["height"][0].as_py()
+                columns[name] = as_bytes(rows[name]).reshape(len(rows), height, -1, 3)
             elif name in self.branches:
                 columns[name] = as_matrix(rows[name])
         return columns

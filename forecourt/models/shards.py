@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import keep_freed_memory
+from forecourt.functions.arrays import keep_freed_memory, packed_floats
 from forecourt.models.adam import Adam, Descent, State
 from forecourt.models.network import Network
 from forecourt.operators.partitions import unfold_copies
@@ -118,14 +118,19 @@ class Shards:
         self.count = batching.shards_for(n_train)
         batch_size = batching.batch_size_for(n_train // self.count)
         trainer = _Trainer(network, adam, batch_size, math.ceil(n_train / self.count / batch_size))
-        # The code goes to the executors once; each pass then sends only numbers.
-        self._trainer = examples.sparkSession.sparkContext.broadcast(trainer)
+        # The code goes to the executors once; each pass then sends only numbers. A plain broadcast
+        # would only name the trainer's classes, which executors without this package cannot load.
+        self._trainer = examples.sparkSession.sparkContext.broadcast(cloudpickle.dumps(trainer))
+        # Every pass hands all rows to Python, which for long vectors would take much of its time.
+        pack = F.arrow_udf(packed_floats, "binary")
+        vectors = {name: pack(name) for name, kind in examples.dtypes if kind == "array<float>"}
         self._rows = (
             unfold_copies(priced)
             .withColumns({"order": F.xxhash64(F.lit(seed), "sell_id", "copy"), "trains": trains})
             .repartition(self.count, "order")
             .sortWithinPartitions("order")
             .drop("order", "copy")
+            .withColumns(vectors)
             .persist()
         )
 
@@ -152,7 +157,7 @@ class Shards:
 
         def pass_over_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own_seed = (*seed, TaskContext.get().partitionId())
-            yield trainer.value(batches, shared.value, rate, own_seed, frozen)
+            yield cloudpickle.loads(trainer.value)(batches, shared.value, rate, own_seed, frozen)
 
         inputs = prepare(self._rows).select("trains", "price", *self._inputs)
         total = self._merged(inputs.mapInArrow(pass_over_shard, _RESULT_COLUMNS), state)

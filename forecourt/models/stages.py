@@ -82,6 +82,7 @@ def run_stage(
     state: State,
     run_pass: Callable[[State, float | None, int], PassResult],
     on_gain: Callable[[State], None],
+    name: str = "stage",
 ) -> StageHistory:
     """Train until the stage ends. ``run_pass`` takes a state, a rate and the epoch to train.
 
@@ -95,7 +96,7 @@ def run_stage(
         state, is_last = result.state, number == stage.max_epochs
         result = run_pass(state, None if is_last else rate, number + 1)
         epochs.append(Epoch(number, rate, result.mape, result.val_mape))
-        log.info("%s", epochs[-1])
+        log.info("%s: %s", name, epochs[-1])
         if epochs[-1].error < lowest:
             lowest, last_gain, last_change = epochs[-1].error, number, number
             on_gain(state)
@@ -197,7 +198,7 @@ class NetworkRegressor(Estimator):
             best = NetworkModel(network, state.weights)
             best.save(spark, folder)
 
-        history = run_stage(stage, State.starting_from(weights), run_pass, save)
+        history = run_stage(stage, State.starting_from(weights), run_pass, save, name=folder)
         write_bytes(spark, f"{folder}/history.json", json.dumps(history).encode())
         mark_done(spark, folder)
         return best

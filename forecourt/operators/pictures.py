@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.functions import pixels
-from forecourt.functions.arrays import as_binary, as_lists, keep_freed_memory
+from forecourt.functions.arrays import as_binary, as_bytes, as_lists, keep_freed_memory
 from forecourt.operators.partitions import spread
 from forecourt.sources.photos import is_readable
 from forecourt.sources.tables import ddl
@@ -195,6 +195,5 @@ def _stacks(batch: pa.RecordBatch, size: Size) -> Iterator[tuple[np.ndarray, pa.
         fitting = _PIXELS_PER_STACK // max(height * width, math.prod(size))
         for some in batched(places, min(max(fitting, 1), _PICTURES_PER_STACK)):
             rows = batch.take(pa.array(some))
-            content = np.frombuffer(b"".join(rows["pixels"].to_pylist()), np.uint8)
-            stack = content.reshape(-1, height, width, channels)
+            stack = as_bytes(rows["pixels"]).reshape(-1, height, width, channels)
             yield (stack if channels == 3 else stack.repeat(3, axis=3)), rows

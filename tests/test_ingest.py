@@ -89,7 +89,11 @@ def test_member_paths_keep_their_last_directory(name, path):
     assert flattened_path(name) == path
 
 
-def test_unpacking_keeps_the_last_member_and_quarantines_damage(spark, tmp_path):
+@pytest.mark.parametrize("kept_bytes", [1000, 4], ids=["in memory", "streamed"])
+def test_unpacking_keeps_the_last_member_and_quarantines_damage(
+    spark, tmp_path, monkeypatch, kept_bytes
+):
+    monkeypatch.setattr("forecourt.sources.archives._KEPT_BYTES_PER_ARCHIVE", kept_bytes)
     sound = zipped({"a/": "", "a/img/1.jpg": "old", "b/img/1.jpg": "new", "../empty": ""})
     corrupt = zipped({"fine": "fine", "hit": "payload"}).replace(b"payload", b"paylOad")
     data = write_archives(tmp_path / "in", sound, sound, None, sound[:-9], b"text", corrupt)

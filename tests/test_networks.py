@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import packed_floats
 from forecourt.models import designs, shards
 from forecourt.models.adam import State
 from forecourt.models.designs import FULL, Budget
@@ -62,6 +63,14 @@ def test_gradients_equal_finite_differences_of_the_mape(name):
         assert change / 2 == pytest.approx((gradient * step[where]).sum(), rel=1e-4, abs=1e-14), key
 
 
+def test_packed_vectors_give_the_same_prices():
+    network, rows = DESIGNS["multimodal"].network, random_rows()
+    packed = {name: packed_floats(rows[name]) for name in ("vector", "photo")}
+    repacked = pa.record_batch({name: packed.get(name, rows[name]) for name in network.inputs})
+    weights = network.initial_weights(0.0, seed=1)
+    assert (network.prices(weights, repacked[2:6]) == network.prices(weights, rows[2:6])).all()
+
+
 @pytest.mark.parametrize("name", DESIGNS)
 def test_layers_survive_a_round_trip_through_text(name):
     assert Network.from_json(DESIGNS[name].network.to_json()) == DESIGNS[name].network
