@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.sources.storage import materialize, stored_bytes
+from forecourt.sources.storage import materialize, stored_bytes, stored_rows
 
 # The session setting for the largest table, in stored bytes, that is sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.forecourt.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
+# However well a row compresses, it counts as this many bytes against that limit.
+_LEAST_ROW_BYTES = 32
 # The share of the rows from which hot keys are told. It decides where rows go, never which stay.
 _PROBED_SHARE = 0.02
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table, or a selection or summary of one, is within the broadcast limit."""
-    return stored_bytes(table) <= _broadcast_limit(table.sparkSession)
+    limit = _broadcast_limit(table.sparkSession)
+    return stored_bytes(table) <= limit and stored_rows(table) * _LEAST_ROW_BYTES <= limit
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:
@@ -27,28 +30,29 @@ def with_known_size(summary: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or any left join of ``rows`` to a stored ``table`` without hot keys of its own.
 
-    A table within the broadcast limit is broadcast. With a larger one both sides are shuffled, and
-    each key that holds more rows than one task should is salted over as many tasks as it needs.
-    While each task's part of the table is within the limit, the rows are not sorted either.
+    A table within the broadcast limit is broadcast. With a larger one both sides are shuffled, but
+    for the keys that hold more rows than one task should. Their rows are dealt out by position, and
+    only their few rows of the table are broadcast. While each task's part of the table is within
+    the limit, the rows are not sorted either.
     """
     spark, keys = rows.sparkSession, list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if stored_bytes(table) <= tasks * _broadcast_limit(spark) else "merge"
     # As a struct, a null key can be found to be hot like any other.
-    key = F.struct(*keys).alias("_probe")
-    hot = F.broadcast(materialize(_hot_keys(rows.select(key), tasks)))
-    salts = F.coalesce("_salts", F.lit(1))
+    key = F.struct(*keys)
+    hot = materialize(_hot_keys(rows.select(key.alias("_probe")), tasks))
+    if hot.isEmpty():
+        return rows.join(table.hint(strategy), keys, how)
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key).join(hot, "_probe", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    def part(side: DataFrame, which: str) -> DataFrame:
+        return side.join(F.broadcast(hot), key == hot["_probe"], which)
 
-    # Copies of a row differ only in where they are read, so that is what they are salted by.
-    salted = with_salt(rows, F.spark_partition_id() % salts)
-    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    strategy = "shuffle_hash" if stored_bytes(table) <= tasks * _broadcast_limit(spark) else "merge"
-    return salted.join(repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+    usual = part(rows, "left_anti").join(table.hint(strategy), keys, how)
+    # Unlike a salt made from row numbers, this deals a retried task's rows as it did before.
+    dealt = part(rows, "left_semi").repartition(tasks)
+    return usual.union(dealt.join(F.broadcast(part(table, "left_semi")), keys, how))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -59,5 +63,4 @@ def _hot_keys(keys: DataFrame, tasks: int) -> DataFrame:
     """The keys with more than one task's share of the rows, so fewer than there are tasks."""
     counts = keys.sample(_PROBED_SHARE, seed=0).groupBy("_probe").count()
     total = counts.select(F.sum("count")).scalar()
-    salts = F.ceil(F.col("count") / total * tasks).cast("int")
-    return counts.select("_probe", salts.alias("_salts")).where(F.col("_salts") > 1)
+    return counts.where(F.col("count") > total / tasks).select("_probe")

@@ -91,8 +91,14 @@ def stored_bytes(rows: DataFrame) -> int:
 
     A source of unknown size counts as huge.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(rows))
+
+
+def stored_rows(rows: DataFrame) -> int:
+    """The total rows of the tables that ``rows`` is computed from. Reads only Parquet footers."""
+    spark = rows.sparkSession
+    as_table = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows
+    return sum(as_table(spark._jsparkSession, source).count() for source in _sources(rows))
 
 
 def discard_intermediates(spark: SparkSession) -> None:
@@ -152,6 +158,11 @@ def done_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(path) or []]
 
 
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

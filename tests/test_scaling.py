@@ -50,8 +50,21 @@ def test_a_lookup_too_large_to_broadcast_splits_hot_keys(
     assert tasks.select("task").distinct().count() > 1
 
 
+def test_a_hot_key_held_in_one_split_reaches_several_tasks(spark, as_if_large):
+    copies = spark.range(0, 20_000, 1, 1).select(F.lit(7).cast("bigint").alias("key"))
+    table = materialize(spark.range(100).select(F.col("id").alias("key"), F.lit("x")))
+    found = lookup(copies, table, ["key"])
+    assert found.count() == 20_000
+    assert largest_task_share(found) < 0.2
+
+
+def test_a_table_that_compresses_well_is_judged_by_its_rows(spark):
+    table = materialize(spark.range(3_000_000).select(F.lit(0).alias("key")))
+    assert stored_bytes(table) < 1 << 20 and not fits_broadcast(table)
+
+
 def test_the_broadcast_limit_is_held_against_the_stored_size(lopsided, configure):
-    table = materialize(lopsided)
+    table = materialize(lopsided.withColumn("note", F.sha2(F.col("id").cast("string"), 256)))
     configure({BROADCAST_LIMIT_SETTING: str(stored_bytes(table))})
     assert fits_broadcast(table.select("key")) and not fits_broadcast(table.union(table))
 
