@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from forecourt.functions.arrays import keep_freed_memory
 from forecourt.llm.runs import content_of, cut_bytes, offsets_of
@@ -64,7 +64,14 @@ def load_model(spark: SparkSession, location: str) -> PieceModel:
             value = int(entry.piece.strip("<>"), 16)
             byte_ids[value], surfaces[number] = number, bytes([value])
     surfaces[trainer.unk_id] = trainer.unk_surface.encode()
-    normalizer = ModelProto(normalizer_spec=rules).SerializeToString()
+    # The library only maps characters. Spaces are dealt with here, in the same way for all models.
+    character_map = NormalizerSpec(
+        precompiled_charsmap=rules.precompiled_charsmap,
+        add_dummy_prefix=False,
+        remove_extra_whitespaces=False,
+        escape_whitespaces=False,
+    )
+    normalizer = ModelProto(normalizer_spec=character_map).SerializeToString()
     return PieceModel(
         pieces,
         surfaces,
