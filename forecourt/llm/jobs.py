@@ -107,7 +107,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _language_fold().alias("held_out"), "lang_pred", "score")
 
 
-def fit_corpus_languages(docs: DataFrame) -> language_id.LanguageModel:
+def fit_corpus_languages(docs: DataFrame) -> language_id.LanguageClassifier:
     """Learn the languages of the documents outside the held-out fold."""
     return language_id.fit_languages(docs.where(~_language_fold()))
 

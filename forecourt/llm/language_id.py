@@ -34,7 +34,7 @@ _LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageClassifier:
     """For each n-gram slot that a landmark holds, its weight in every language's regression."""
 
     languages: tuple[str, ...]
@@ -72,7 +72,7 @@ def fit_languages(
     landmarks: int = 256,
     longest_gram: int = 4,
     ridge: float = 1e-5,
-) -> LanguageModel:
+) -> LanguageClassifier:
     """Fit on ``text`` and ``lang`` of about ``rows_per_language`` rows, drawn by ``doc_id``.
 
     Rows without a language or a letter teach nothing. The languages take turns in supplying the
@@ -81,13 +81,13 @@ def fit_languages(
     sample = _sample(docs, rows_per_language)
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
-        return LanguageModel((), longest_gram, np.empty(0, int), np.empty((0, 0), np.float32))
+        return LanguageClassifier((), longest_gram, np.empty(0, int), np.empty((0, 0), np.float32))
     slots, presence = _landmarks(sample, landmarks, longest_gram)
     gram, targets = _normal_equations(sample, languages, longest_gram, slots, presence)
 
-    scales = 1 / np.sqrt(presence.sum(axis=0))
-    unit = presence * scales.astype(np.float32)
-    spectrum, basis = np.linalg.eigh((unit.T @ unit).astype(float))
+    parts, scales = np.array_split(presence, 64), 1 / np.sqrt(presence.sum(axis=0))
+    in_common = sum(part.T @ part.astype(float) for part in parts)
+    spectrum, basis = np.linalg.eigh(in_common * np.outer(scales, scales))
     # Landmarks that copy others add no direction.
     kept = spectrum > 1e-4
     to_features = scales[:, None] * basis[:, kept] / np.sqrt(spectrum[kept])
@@ -95,16 +95,19 @@ def fit_languages(
     penalty = ridge * np.trace(covariance) * np.eye(len(covariance))
     duals = to_features @ np.linalg.solve(covariance + penalty, to_features.T @ targets)
     # Kernel rows times duals equal presence rows times this product, which is taken only once.
-    return LanguageModel(languages, longest_gram, slots, presence @ duals.astype(np.float32))
+    weights = np.concatenate([part @ duals.astype(np.float32) for part in parts])
+    return LanguageClassifier(languages, longest_gram, slots, weights)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, replacing columns of those names."""
     found = model.predict(docs.sparkSession, F.col("text"))
     return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageClassifier, min_score: float = 0.5
+) -> DataFrame:
     """Drop the rows that are ``und`` or score below ``min_score``. No text is shuffled.
 
     A model that knows no language can only drop the texts that have no letter.
