@@ -4,6 +4,7 @@ Spark deals the vectors into shards, builds their graphs side by side and stores
 Each block of queries is searched in every shard, and the lists are merged as in exact search.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -16,14 +17,18 @@ from forecourt.llm.pruned_graph import beam_search, build_graph
 from forecourt.llm.runs import offsets_of, owners_of
 from forecourt.llm.tiles import Arrays, Blocks, is_finite, pack, search_tiles
 
-SHARD_ROWS = 1 << 13
-
+# A search costs far less than in proportion to its shard, so shards grow with the root of the
+# table. The largest takes a task a few minutes to build.
+_LEAST_SHARD_ROWS, _MOST_SHARD_ROWS = 1 << 13, 1 << 17
+# The beam for the least shards, and the power of their size by which it widens. That keeps recall
+# near 0.95 even on vectors without any structure.
+_LEAST_BEAM, _BEAM_GROWTH = 128, 0.4
 _QUERY_ROWS = 1 << 12
 
 
 def build_index(
     vectors: DataFrame,
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
     degree: int = 32,
     beam_width: int = 64,
     relaxation: float = 1.2,
@@ -31,20 +36,23 @@ def build_index(
     """Index every row of ``id`` and ``vector``. Equal vectors in a shard share one point.
 
     Rows take no part if their id is null, or their vector is null, zero or has a null or non-finite
-    component. Missing components count as 0, and a repeated id once. A query's work falls almost in
-    proportion as ``shard_rows`` rises, so make shards as large as a task's memory allows.
+    component. Missing components count as 0, and a repeated id once.
     """
+    if shard_rows is None:
+        shard_rows = min(max(32 * math.isqrt(vectors.count()), _LEAST_SHARD_ROWS), _MOST_SHARD_ROWS)
     build = partial(_index_shard, degree=degree, width=beam_width, relaxation=relaxation)
     return pack(_usable(vectors), shard_rows, build)
 
 
-def search_index(index: Blocks, queries: DataFrame, k: int, beam_width: int = 128) -> DataFrame:
+def search_index(
+    index: Blocks, queries: DataFrame, k: int, beam_width: int | None = None
+) -> DataFrame:
     """The ``k`` largest inner products found for each query among the rows of another id.
 
     Returns ``query_id``, ``rank``, ``id`` and ``score``, computed from the original vectors in
     double precision. Ties go to the smaller id. Queries take part as rows do in the index.
     """
-    search = partial(_search_shard, k=k, width=max(beam_width, 2 * k + 2))
+    search = partial(_search_shard, k=k, width=beam_width)
     return search_tiles(pack(_usable(queries), _QUERY_ROWS), index, search, k, "double")
 
 
@@ -78,8 +86,12 @@ def _index_shard(shard: Arrays, degree: int, width: int, relaxation: float) -> A
     }
 
 
-def _search_shard(block: Arrays, shard: Arrays, k: int, width: int) -> tuple[np.ndarray, ...]:
+def _search_shard(
+    block: Arrays, shard: Arrays, k: int, width: int | None
+) -> tuple[np.ndarray, ...]:
     keep_freed_memory()
+    widening = max(len(shard["vectors"]) / _LEAST_SHARD_ROWS, 1) ** _BEAM_GROWTH
+    width = max(width or round(_LEAST_BEAM * widening), 2 * k + 2)
     vectors, points = shard["vectors"].astype(float), _on_sphere(shard["vectors"])
     asking = np.zeros((len(block["ids"]), points.shape[1]))
     shared = min(block["vectors"].shape[1], vectors.shape[1])
