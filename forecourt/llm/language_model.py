@@ -21,6 +21,7 @@ from forecourt.llm.ngram_counts import (
     count_ngrams,
 )
 from forecourt.llm.runs import owners_of, run_offsets
+from forecourt.llm.stages import store
 
 MAX_ORDER = 4
 
@@ -77,7 +78,7 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     totals = tallies.groupBy("bucket", "cell").agg(F.sum("seen").alias("seen"))
     fitted = totals.groupBy("bucket").applyInArrow(maximise, "bucket bigint, weights array<double>")
     table = _even_weights(order)
-    for row in fitted.collect():
+    for row in store(fitted).collect():
         table[row.bucket] = row.weights
     return table
 
