@@ -14,6 +14,8 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 _LEAST_ROW_BYTES = 32
 # The share of the rows from which hot keys are told. It decides where rows go, never which stay.
 _PROBED_SHARE = 0.02
+# The size of a Bloom filter, in 64-bit words. It lets through 1% of other keys at 5 million keys.
+_FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -55,6 +57,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return usual.union(dealt.join(F.broadcast(part(table, "left_semi")), keys, how))
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` for heavy rows of which few have a match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is sent instead, and only the
+    rows that pass it are shuffled. ``rows`` is then read twice.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, "left")
+    word = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_WORDS)).alias("_word")
+    one, places = F.lit(1).cast("bigint"), (F.hash(F.lit(n), *keys) for n in range(3))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = materialize(table.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    likely, others = (probed.where(test).select(*rows.columns) for test in (passes, ~passes))
+    return lookup(likely, table, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from forecourt.sources.storage import replacing_writer
 
 
-def write_price_files(prices: DataFrame, folder: str, names: Sequence[str]) -> None:
+def write_price_files(
+    prices: DataFrame, folder: str, names: Sequence[str], per: Sequence[str] = ()
+) -> None:
     """Write each named column as a price file, all in one pass, replacing an earlier set.
 
-    A null price is an empty field. Every part file carries the header.
+    A null price is an empty field. Every part file carries the header. Each value of the columns
+    ``per`` gets a folder with a set of its own.
     """
-    lines = prices.unpivot("sell_id", list(names), "name", "price")
+    lines = prices.unpivot([*per, "sell_id"], list(names), "name", "price")
     lines = lines.withColumn("price", _plain_number(F.col("price")))
-    replacing_writer(lines).partitionBy("name").csv(f"{folder}/prices", header=True)
+    replacing_writer(lines).partitionBy(*per, "name").csv(f"{folder}/prices", header=True)
 
 
 def read_price_files(

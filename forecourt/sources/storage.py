@@ -5,9 +5,12 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -15,6 +18,7 @@ log = logging.getLogger(__name__)
 _INTERMEDIATES = f"intermediates-{uuid.uuid4().hex}"
 _DONE_MARKER = "_SUCCESS"
 _folder_lock = threading.Lock()
+_scratch_folder = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,11 +54,11 @@ def replacing_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def save_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
     """Write ``folder/name.parquet`` in place of any earlier version, and read it back."""
     path = table_path(folder, name)
-    replacing_writer(rows).parquet(path, partitionBy=list(partition_by))
+    replacing_writer(rows).options(**options).parquet(path, partitionBy=list(partition_by))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
@@ -80,12 +84,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     The stored table outlives any executor, has no lineage, and has a size that can be checked.
     """
     spark = rows.sparkSession
-    path = table_path(intermediate_folder(spark), uuid.uuid4().hex)
+    path = table_path(_scratch_folder.get() or intermediate_folder(spark), uuid.uuid4().hex)
     # With a light codec, whatever the session prefers, stored bytes stay near those in memory.
     rows.write.parquet(path, compression="snappy")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block what this thread has materialized in it."""
+    folder = f"{intermediate_folder(spark)}/{uuid.uuid4().hex}"
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        delete_own_folder(spark, folder)
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The total size of the files that ``rows`` is computed from. Runs no job.
 
@@ -103,10 +119,22 @@ def stored_rows(rows: DataFrame) -> int:
 
 def discard_intermediates(spark: SparkSession) -> None:
     """Delete what this process has materialized. DataFrames built on it stop working."""
-    system, path = _locate(spark, intermediate_folder(spark))
+    delete_own_folder(spark, intermediate_folder(spark))
+
+
+def delete_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself made in this process."""
+    system, path = _locate(spark, folder)
     system.delete(path, True)
 
 
+def fingerprint(spark: SparkSession, folder: str, names: Sequence[str]) -> int:
+    """A number that changes when any file of the named tables is added, removed or rewritten."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(folder, name) for name in names])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).head()[0]
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file, such as a model's weights, to any file system Spark can write to."""
     system, path = _locate(spark, location)
@@ -142,6 +170,11 @@ def claim(spark: SparkSession, folder: str, settings: dict) -> None:
     write_bytes(spark, location, content)
 
 
+def claimed_settings(spark: SparkSession, folder: str) -> dict:
+    """The settings that :func:`claim` has recorded for a folder."""
+    return json.loads(read_bytes(spark, f"{folder}/settings.json"))
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that a folder's contents are complete, as Spark's own writers do."""
     write_bytes(spark, f"{folder}/{_DONE_MARKER}", b"")

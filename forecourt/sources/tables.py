@@ -69,6 +69,7 @@ TABLES = {
         "to_unit": "string",
         "weight": "double",
     },
+    "image_networks": {"model_name": "string", "content": "binary"},
 }
 
 

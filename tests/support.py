@@ -32,9 +32,9 @@ def read_rows(folder, name):
 
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 
