@@ -22,22 +22,22 @@ _DELIVERED_TABLES = {
 }
 
 
-def archive_unpack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_unpack(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    part_bytes: int = archives.PART_BYTES,
+) -> DataFrame:
     """Unpack the archives, flattening member paths, and list what was written.
 
-    The table ``members`` holds every member's bytes under ``verdict=unpacked``, and each unreadable
-    archive with its ``problem`` under ``verdict=quarantined``.
+    The table ``members`` holds every member's bytes, in numbered parts, under ``verdict=unpacked``,
+    and each unreadable archive with its ``problem`` under ``verdict=quarantined``.
     """
     folder = output_folder(spark, output_dir, "archive_unpack")
-    unpacked = archives.unpack(read_table(spark, data_dir, "archives"))
+    unpacked = archives.unpack(read_table(spark, data_dir, "archives"), part_bytes)
     verdict = F.when(F.col("problem").isNull(), "unpacked").otherwise("quarantined")
     members = save_table(unpacked.withColumn("verdict", verdict), folder, "members", ["verdict"])
-    return members.where(F.col("verdict") == "unpacked").select(
-        "archive_id",
-        "path",
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.md5("content").alias("content_md5"),
-    )
+    return members.select("archive_id", "path", "size_bytes", "content_md5").dropna()
 
 
 def listing_csv_ingest(
@@ -73,7 +73,7 @@ def photo_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
         lambda: save_table(decoded, folder, "decoded_photos"),
         lambda: save_table(jpeg.faulty_files(inspected), folder, "quarantined_files"),
     )
-    return inspected.drop("written_at")
+    return inspected.drop("written_at", "too_large")
 
 
 def photo_store_merge(
@@ -131,9 +131,8 @@ def _import_archives(deliveries: DataFrame, folder: str) -> DataFrame:
         return tables
 
     def photo_tables() -> dict[str, DataFrame]:
-        members = archives.unpack(deliveries).where(F.col("path").endswith(".jpg"))
-        files = members.select(
-            F.concat_ws("/", "archive_id", "path").alias("file_path"),
+        files = archives.photo_files(deliveries).select(
+            F.concat_ws("/", "archive_id", "file_path").alias("file_path"),
             F.col("archive_id").alias("written_at"),
             "content",
         )

@@ -7,7 +7,7 @@ JVMs and without an imaging library, a small Java function calls the same reader
 import io
 import threading
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from importlib import resources
 from weakref import WeakSet
 
@@ -19,6 +19,11 @@ from forecourt.operators.partitions import spread
 from forecourt.sources.photos import PHOTO_COLUMNS
 from forecourt.sources.storage import materialize
 
+# The session setting for the largest picture that is decoded. Decoding takes ten bytes per pixel,
+# and a few forged bytes can claim any size. Larger pictures are set aside as "too large".
+MAX_PIXELS_SETTING = "spark.forecourt.maxPicturePixels"
+DEFAULT_MAX_PIXELS = 200_000_000
+
 _FUNCTION, _CLASS = "forecourt_decode_jpeg", "forecourt.JpegDecoder"
 _RESULT = "height int, width int, pixels binary, mean_b double, mean_g double, mean_r double"
 _registration_lock = threading.Lock()
@@ -39,12 +44,16 @@ def listing_of(file_path: Column) -> Column:
 
 
 def decode(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``sell_id``, ``readable``, the picture and its channel means."""
+    """Replace ``content`` by ``sell_id``, ``readable``, ``too_large``, the picture and means."""
     _register_decoder(files.sparkSession)
-    return files.withColumn("picture", F.call_function(_FUNCTION, "content")).select(
+    limit = F.lit(files.sparkSession.conf.get(MAX_PIXELS_SETTING, str(DEFAULT_MAX_PIXELS)))
+    picture = F.call_function(_FUNCTION, "content", limit.cast("bigint"))
+    readable = F.col("picture.height").isNotNull()
+    return files.withColumn("picture", picture).select(
         *(name for name in files.columns if name != "content"),
         listing_of(F.col("file_path")).alias("sell_id"),
-        F.col("picture").isNotNull().alias("readable"),
+        readable.alias("readable"),
+        (F.col("picture").isNotNull() & ~readable).alias("too_large"),
         F.lit(3).alias("channels"),
         "picture.*",
     )
@@ -55,9 +64,9 @@ def inspect(files: DataFrame) -> DataFrame:
     return decode(spread(files)).drop("channels", "pixels")
 
 
-def faulty_files(inspected: DataFrame) -> DataFrame:
+def faulty_files(inspected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The inspected files that cannot enter the store, with the ``reason``."""
-    return inspected.select("file_path", _fault().alias("reason")).dropna()
+    return inspected.select(*keep, "file_path", _fault().alias("reason")).dropna()
 
 
 def latest_shots(inspected: DataFrame) -> DataFrame:
@@ -92,7 +101,11 @@ def merge_actions(pictures: DataFrame, shots: DataFrame) -> DataFrame:
 
 
 def _fault() -> Column:
-    return F.when(~F.col("readable"), "unreadable").when(F.col("sell_id").isNull(), "misnamed")
+    return (
+        F.when(F.col("too_large"), "too large")
+        .when(~F.col("readable"), "unreadable")
+        .when(F.col("sell_id").isNull(), "misnamed")
+    )
 
 
 def _register_decoder(spark: SparkSession) -> None:

@@ -14,6 +14,7 @@ import pytest
 from forecourt.plans import ingest, pricing
 from forecourt.sources import listing_csv
 from forecourt.sources.archives import flattened_path
+from forecourt.sources.jpeg import MAX_PIXELS_SETTING
 from forecourt.sources.listing_csv import HEADERS
 from forecourt.sources.storage import load_table
 from forecourt.sources.tables import LISTING_COLUMNS, read_table
@@ -110,6 +111,38 @@ def test_unpacking_keeps_the_last_member_and_quarantines_damage(
     assert sorted(row["archive_id"] for row in written if row["problem"]) == [3, 4, 5, 6]
 
 
+def test_a_large_member_is_stored_in_parts(spark, tmp_path):
+    members = {"large": bytes(range(250)) * 10, "even": b"x" * 2000, "small": b"y"}
+    data = write_archives(tmp_path / "in", zipped(members))
+    assert set(tuples(ingest.archive_unpack(spark, data, tmp_path, part_bytes=1000))) == {
+        (1, path, len(whole), hashlib.md5(whole).hexdigest()) for path, whole in members.items()
+    }
+    parts = sorted(read_rows(tmp_path, "members"), key=lambda row: row["part"])
+    joined = {path: b"".join(p["content"] for p in parts if p["path"] == path) for path in members}
+    assert joined == members and len(parts) == 6
+
+
+def test_a_member_beyond_two_gigabytes_costs_its_archive_nothing(spark, tmp_path):
+    content, megabyte = io.BytesIO(), bytes(1 << 20)
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("padding.bin", "w", force_zip64=True) as member:
+            for _ in range(2049):
+                member.write(megabyte)
+        archive.writestr("test.csv", csv_text("test.csv", {"sell_id": 7}))
+    listings = ingest.listing_csv_ingest(spark, write_archives(tmp_path, content.getvalue()))
+    assert tuples(listings.select("sell_id")) == [(7,)]
+
+
+def test_a_lone_carriage_return_is_data_and_invalid_text_is_reported(spark, tmp_path):
+    records = [{"sell_id": 1, "name": "one|two"}, {"sell_id": 2, "name": "b?d"}, {"sell_id": 3}]
+    content = csv_text("test.csv", *records).encode().replace(b"|", b"\r").replace(b"?", b"\xff")
+    data = write_archives(tmp_path / "in", zipped({"test.csv": content}))
+    listings = ingest.listing_csv_ingest(spark, data, tmp_path)
+    assert tuples(listings.select("sell_id", "name")) == [(1, "one\rtwo"), (3, None)]
+    (reported,) = read_rows(tmp_path, "quarantined_records")
+    assert (reported["record"], reported["problem"]) == (2, "invalid UTF-8")
+
+
 def test_csv_fields_are_kept_as_written_and_bad_records_set_aside(spark, tmp_path):
     prose = ' Line one,\r\n"two" \\ three\n'
     train = csv_text(
@@ -200,6 +233,28 @@ def test_photo_files_are_decoded_or_quarantined(spark, jpeg, tmp_path):
     assert reasons == {"misnamed": 2, "unreadable": 5}
 
 
+def test_four_inks_become_three_colours(spark, tmp_path):
+    java, content = spark._jvm, spark._jvm.java.io.ByteArrayOutputStream()
+    raster = java.java.awt.image.Raster.createInterleavedRaster(0, 16, 8, 4, None)
+    # Files hold the inks inverted: no cyan, half magenta, all yellow and a fifth of black.
+    raster.setDataElements(0, 0, 16, 8, bytes([255, 128, 0, 204]) * 128)
+    writer = java.javax.imageio.ImageIO.getImageWritersByFormatName("jpeg").next()
+    stream = java.javax.imageio.stream.MemoryCacheImageOutputStream(content)
+    writer.setOutput(stream)
+    writer.write(java.javax.imageio.IIOImage(raster, None, None))
+    stream.close()
+    data = write_files(tmp_path, [("1.jpg", 1, bytes(content.toByteArray()))])
+    (row,) = ingest.photo_ingest(spark, data).collect()
+    assert row["readable"] and row[-3:] == pytest.approx((0, 102, 204), abs=3)
+
+
+def test_a_picture_beyond_the_limit_has_its_own_reason(spark, jpeg, tmp_path, configure):
+    configure({MAX_PIXELS_SETTING: "128"})
+    data = write_files(tmp_path / "in", [("1.jpg", 1, jpeg(RED)), ("2.jpg", 1, jpeg(RED, 9))])
+    ingest.photo_ingest(spark, data, tmp_path)
+    assert tuples(load_table(spark, tmp_path, "quarantined_files")) == [("2.jpg", "too large")]
+
+
 def test_decoded_pixels_equal_those_of_the_image_data_source(spark, tiny_dir, tmp_path):
     (tmp_path / "img").mkdir()
     report = ingest.photo_ingest(spark, tiny_dir, tmp_path).dropna().collect()
