@@ -15,7 +15,7 @@ from forecourt.operators import cleaning, prices
 from forecourt.operators.categories import CATEGORY_KEY
 from forecourt.operators.corpus import tokenized
 from forecourt.operators.encoding import level_name
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import fits_broadcast, lookup
 from forecourt.operators.partitions import spread, spread_scan
 from forecourt.operators.reshape import category_cells
 from forecourt.operators.vocabulary import SequenceEncoder, SequenceEncoding
@@ -117,15 +117,17 @@ def stream_error_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each model's errors per UTC day current as its estimates of known prices arrive."""
-    listings = read_table(spark, data_dir, "train_listings").select("sell_id", "price")
+    known = materialize(prices.labels(read_table(spark, data_dir, "train_listings")))
     days = F.floor(F.unix_micros("written_at") / _MICROSECONDS_PER_DAY).cast("int")
     arrivals = stream_table(spark, data_dir, "backtest_prices")
     key = ["model_name", "day"]
 
     def measure(batch: DataFrame) -> DataFrame:
-        # The listings are cut down to the batch's own first, so a small batch shuffles only those.
-        wanted = materialize(batch.select("sell_id").distinct())
-        labels = materialize(prices.labels(lookup(listings, wanted, ["sell_id"], "left_semi")))
+        labels = known
+        if not fits_broadcast(known):
+            # The labels are cut down to the batch's own first, so a small batch shuffles nothing.
+            wanted = materialize(batch.select("sell_id").distinct())
+            labels = materialize(lookup(known, wanted, ["sell_id"], "left_semi"))
         scored = lookup(batch, labels, ["sell_id"], "left")
         return scored.groupBy(*key).agg(*prices.error_aggregates(F.col("price"), F.col("label")))
 

@@ -7,14 +7,14 @@ doubled, and readers see finished folders only.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.sources.storage import done_folders
+from forecourt.sources.storage import delete_own_folder, done_folders, scratch
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +34,9 @@ class StreamTable:
       Every ``snapshot_every`` batches the whole table is written, and reads start from there.
     - ``combine``: the table is a summary, which each batch replaces by ``combine`` of its earlier
       rows and the batch's together.
+
+    The folders that this object has written are deleted once they are two snapshots old, so a long
+    stream keeps a bounded number. Those of earlier runs are left alone.
     """
 
     spark: SparkSession
@@ -41,15 +44,20 @@ class StreamTable:
     keys: Sequence[str] = ()
     combine: Transform | None = None
     snapshot_every: int = 100
+    _written: dict[int, str] = field(default_factory=dict, init=False, compare=False)
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the rows of one micro-batch, which must be unique by the keys if there are any."""
-        kind = _CHANGES
+        kind, needed = _CHANGES, {}
         if self.combine or (self.keys and (number + 1) % self.snapshot_every == 0):
-            earlier = self._versions(self._batches(before=number))
-            current = self._latest([*earlier, rows.withColumn("batch", F.lit(number))])
-            kind, rows = _SNAPSHOTS, (self.combine or _unchanged)(current)
+            needed = self._batches(before=number)
+            versions = [*self._versions(needed), rows.withColumn("batch", F.lit(number))]
+            kind, rows = _SNAPSHOTS, (self.combine or _unchanged)(self._latest(versions))
         rows.write.parquet(self._path(kind, number), mode="overwrite")
+        self._written[number] = self._path(kind, number)
+        # What a snapshot was made from stays, for a replay of its batch and for reads under way.
+        for old in [old for old in self._written if old < min(needed, default=0)]:
+            delete_own_folder(self.spark, self._written.pop(old))
 
     def read(self) -> DataFrame | None:
         """The table's current rows, or None before its first batch."""
@@ -63,10 +71,15 @@ class StreamTable:
         self, stream: DataFrame, per_batch: Transform = _unchanged, **trigger
     ) -> StreamingQuery:
         """Start feeding the table from a stream, resuming from its checkpoint if it has one."""
+
+        def take_in(rows: DataFrame, number: int) -> None:
+            with scratch(self.spark):
+                self.write(per_batch(rows), number)
+
         writer = (
             stream.writeStream.outputMode("update" if self.keys else "append")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda rows, number: self.write(per_batch(rows), number))
+            .foreachBatch(take_in)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

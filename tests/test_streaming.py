@@ -78,3 +78,13 @@ def test_reads_start_at_the_last_snapshot_and_skip_unfinished_batches(spark, tmp
     assert folders == {"batch=5", "batch=6", "batch=7"}
     (tmp_path / "changes/batch=7/_SUCCESS").unlink()
     assert dict(tuples(table.read())) == before
+
+
+def test_a_long_stream_keeps_few_of_its_own_folders_and_all_of_earlier_runs(spark, tmp_path):
+    earlier, later = (StreamTable(spark, str(tmp_path), ["key"], snapshot_every=3) for _ in "ab")
+    for number in range(15):
+        rows = small_table(spark, [(number % 4, number)], "key int, value int")
+        (later if number else earlier).write(rows, number)
+    kept = {int(path.name.partition("=")[2]) for path in tmp_path.glob("*/batch=*")}
+    assert kept == {0, 11, 12, 13, 14}
+    assert dict(tuples(later.read())) == {0: 12, 1: 13, 2: 14, 3: 11}
