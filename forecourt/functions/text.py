@@ -76,6 +76,11 @@ def is_one_token(word: Column) -> Column:
     return ~word.rlike(f"[{_WORD_SEPARATORS}]") & (F.lower(word) == word)
 
 
+def is_among(word: Column, members: list[str]) -> Column:
+    """Like ``isin``, which takes several calls to the JVM for each member."""
+    return Column(word._jc.isInCollection(members))
+
+
 def pad_left(ids: Column, length: int) -> Column:
     """The last ``length`` ids, with zeros in front when there are fewer."""
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), ids), -length, length)

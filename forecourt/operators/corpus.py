@@ -1,5 +1,7 @@
 """Cleaning descriptions: stop words, dictionary forms, and words too common or too rare."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from forecourt.sources.storage import materialize
 TEXT_KEY = ["sample", "sell_id"]
 # The first and the last frequency rank that corpus cleaning keeps.
 RANK_BAND = (100, 5000)
+# Up to so many words become a set in the plan itself. Longer lists are looked up like any table.
+_MAX_LISTED_WORDS = 20_000
 
 
 def descriptions(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -25,23 +29,16 @@ def tokenized(texts: DataFrame, column: str = "description") -> DataFrame:
     return texts.withColumn("words", text.tokenize(F.col(column))).drop(column)
 
 
-def with_kept_text(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Add ``kept_text``, the normalized text less short and stop words, and its ``n_words``."""
-    dictionary = Dictionary(_dropped(stopwords).distinct())
-    kept = dictionary.translate(texts, _candidates(), "words", unknown="keep")
-    results = {"kept_text": F.array_join("words", " "), "n_words": F.size("words")}
-    return kept.withColumns(results).drop("words")
-
-
 def with_lemma_text(texts: DataFrame, stopwords: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """Add ``lemma_text``: the kept words, each in its preferred dictionary form if it has one."""
-    # A stop word's null choice sorts before any other, so its null lemma wins and drops the word.
-    choices = lemmas.withColumnRenamed("lemma", "value").unionByName(
-        _dropped(stopwords), allowMissingColumns=True
-    )
-    preferred = F.min(F.struct("choice", "value"))["value"].alias("value")
-    dictionary = Dictionary(choices.groupBy("word").agg(preferred))
-    forms = dictionary.translate(texts, _candidates(), "words", unknown="keep")
+    """Add ``kept_words``, the normalized words less short and stop words, and ``lemma_text``.
+
+    That has each kept word in its preferred dictionary form, if it has one.
+    """
+    candidates = text.long_words(text.squeeze(text.normalize(F.col("description"))))
+    kept = _filter_words(texts, candidates, stopwords, lambda word, listed: ~listed, "kept_words")
+    preferred = F.min(F.struct("choice", "lemma"))["lemma"].alias("value")
+    dictionary = Dictionary(lemmas.groupBy("word").agg(preferred))
+    forms = dictionary.translate(kept, F.col("kept_words"), "words", unknown="keep")
     return forms.withColumn("lemma_text", F.array_join("words", " ")).drop("words")
 
 
@@ -60,27 +57,34 @@ def clean_corpus(
     The rare words grow with the corpus, so only the fixed number up to the band's end are looked
     up. A word that ranking splits, such as one with an underscore, has no rank and stays.
     """
-    lemmatized = materialize(with_lemma_text(texts, stopwords, lemmas).drop("description"))
+    forms = with_lemma_text(texts, stopwords, lemmas)
+    lemmatized = materialize(forms.drop("description", "kept_words"))
     leading = rank_words(tokenized(lemmatized, "lemma_text"), limit=band[1])
-    in_band = leading.select("word", (F.col("rank") >= band[0]).alias("value"))
-    words = lemmatized.withColumn("words", text.spaced_words(F.col("lemma_text")))
-    marked = Dictionary(materialize(in_band)).translate(words, F.col("words"), "in_band", "null")
+    in_band = leading.where(F.col("rank") >= band[0])
 
-    def stays(word: Column, place: Column) -> Column:
-        return F.coalesce(F.get("in_band", place), ~text.is_one_token(word))
+    def stays(word: Column, listed: Column) -> Column:
+        return listed | ~text.is_one_token(word)
 
     return (
-        marked.withColumn("words", F.filter("words", stays))
+        _filter_words(lemmatized, text.spaced_words(F.col("lemma_text")), in_band, stays, "words")
         .withColumns({"clean_text": F.array_join("words", " "), "n_words": F.size("words")})
-        .drop("lemma_text", "words", "in_band")
+        .drop("lemma_text", "words")
     )
 
 
-def _candidates() -> Column:
-    """The normalized words of a description that are long enough to keep."""
-    return text.long_words(text.squeeze(text.normalize(F.col("description"))))
-
-
-def _dropped(stopwords: DataFrame) -> DataFrame:
-    """Dictionary entries that drop the stop words."""
-    return stopwords.select("word", F.lit(None).cast("string").alias("value"))
+def _filter_words(
+    rows: DataFrame,
+    words: Column,
+    listed: DataFrame,
+    stays: Callable[[Column, Column], Column],
+    into: str,
+) -> DataFrame:
+    """Add the array ``into``, with each word that ``stays``, given whether it is ``listed``."""
+    known = listed.select("word").head(_MAX_LISTED_WORDS + 1)
+    if len(known) <= _MAX_LISTED_WORDS:
+        members = [row["word"] for row in known]
+        return rows.withColumn(into, F.filter(words, lambda w: stays(w, text.is_among(w, members))))
+    dictionary = Dictionary(listed.select("word", F.lit(True).alias("value")).distinct())
+    marked = dictionary.translate(rows.withColumn(into, words), F.col(into), "_listed", "null")
+    kept = F.filter(into, lambda word, place: stays(word, F.get("_listed", place).isNotNull()))
+    return marked.withColumn(into, kept).drop("_listed")

@@ -1,8 +1,10 @@
 """Looking up every word of a text in a table, keeping the words' order and repeats."""
 
+from collections.abc import Iterator
 from typing import Literal
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -13,8 +15,6 @@ from forecourt.operators.joins import fits_broadcast, lookup
 from forecourt.sources.storage import materialize
 
 Unknown = Literal["keep", "drop", "null"]
-# Word lists compress so well that their stored size alone says too little.
-MAX_SHARED_WORDS = 2_000_000
 
 
 class Dictionary:
@@ -29,9 +29,8 @@ class Dictionary:
         entries = entries.select("word", "value")
         self._result_type = ArrayType(entries.schema["value"].dataType)
         self._shared = self._stored = None
-        table = entries.limit(MAX_SHARED_WORDS + 1).toArrow() if fits_broadcast(entries) else None
-        if table is not None and len(table) <= MAX_SHARED_WORDS:
-            self._shared = entries.sparkSession.sparkContext.broadcast(table.combine_chunks())
+        if fits_broadcast(entries):
+            self._shared = entries.sparkSession.sparkContext.broadcast(entries.toArrow())
         else:
             self._stored = materialize(entries.withColumn("known", F.lit(True)))
 
@@ -46,8 +45,11 @@ class Dictionary:
         shared = self._shared
 
         @F.arrow_udf(self._result_type)
-        def translate_words(texts: pa.Array) -> pa.Array:
-            return _translate(texts, shared.value, unknown)
+        def translate_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # The index keeps its hash table, so a task builds that once.
+            index = pd.Index(shared.value["word"].to_numpy())
+            values = shared.value["value"].combine_chunks()
+            return (_translate(texts, index, values, unknown) for texts in batches)
 
         return rows.withColumn(into, translate_words(words))
 
@@ -70,10 +72,12 @@ class Dictionary:
         return found.withColumn(into, values).drop("_text", "_values")
 
 
-def _translate(texts: pa.Array, entries: pa.Table, unknown: Unknown) -> pa.Array:
+def _translate(texts: pa.Array, index: pd.Index, entries: pa.Array, unknown: Unknown) -> pa.Array:
     words = texts.flatten()
-    found = pc.index_in(words, entries["word"].combine_chunks())
-    values = entries["value"].combine_chunks().take(found)
+    coded = words.dictionary_encode()
+    places = index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+    found = pa.array(places, mask=places < 0).take(coded.indices)
+    values = entries.take(found)
     if unknown == "keep":
         values = pc.if_else(found.is_valid(), values, words)
     offsets = np.append(0, np.cumsum(texts.value_lengths().to_numpy()))

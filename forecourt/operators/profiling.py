@@ -13,6 +13,7 @@ from forecourt.sources.tables import small_table
 # The greatest number of distinct values in each class; anything above is "other".
 CARDINALITY_CLASSES = {"binary": 2, "categorical": 20, "large_categorical": 50}
 _DIGEST_LENGTH = 64
+_ROUNDING = 1e-14
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -91,34 +92,30 @@ def approx_distinct_counts(rows: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` of every two measures, raw and after ln(1 + x), over rows that have both."""
+    """Pearson's ``r`` of every two measures, raw and after ln(1 + x), over rows that have both.
+
+    One wide aggregate gathers all co-moments, so each task hands on a single row.
+    """
     forms = {"raw": finite, "log": lambda value: shifted_log(finite(value))}
-    series = [(form, name) for form in forms for name in measures]
-    cells = [
-        (i, j)
-        for i, j in combinations_with_replacement(range(len(series)), 2)
-        if series[i][0] == series[j][0]
-    ]
-    numbers = rows.select(F.array(*(forms[form](F.col(name)) for form, name in series)).alias("v"))
-    a, b = (F.get("v", F.get(F.lit(list(side)), "cell")) for side in zip(*cells, strict=True))
-    pairs = (
-        numbers.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(cells) - 1))))
-        .select("cell", a.alias("a"), b.alias("b"))
-        .dropna()
-    )
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    r = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
-    found = pairs.groupBy("cell").agg(F.count("*").alias("n"), F.when(varies, r).alias("r"))
+    series = {(form, name): f"{form}_{i}" for form in forms for i, name in enumerate(measures)}
+    numbers = rows.select(*(forms[f](F.col(m)).alias(series[f, m]) for f, m in series))
+
+    def pearson(a: str, b: str) -> Column:
+        n, squares = F.regr_count(a, b), {a: F.regr_sxx(b, a), b: F.regr_sxx(a, b)}
+        # Merged variances of equal values can come out a hair above zero.
+        varies = [squares[side] > n * (_ROUNDING * F.max(F.abs(side))) ** 2 for side in (a, b)]
+        r = F.regr_sxy(a, b) / F.sqrt(squares[a] * squares[b]) if a != b else F.lit(1.0)
+        return F.struct(n.alias("n"), F.when(varies[0] & varies[1], r).alias("r"))
+
+    cells = [(form, *pair) for form in forms for pair in combinations_with_replacement(measures, 2)]
+    found = F.array(*(pearson(series[form, a], series[form, b]) for form, a, b in cells))
+    by_cell = numbers.agg(found.alias("all")).select(F.posexplode("all").alias("cell", "found"))
     matrix = small_table(
         rows.sparkSession,
-        [
-            (cell, *series[first], series[second][1])
-            for cell, (i, j) in enumerate(cells)
-            for first, second in {(i, j), (j, i)}
-        ],
+        [(i, form, *pair) for i, (form, a, b) in enumerate(cells) for pair in {(a, b), (b, a)}],
         "cell int, form string, measure_a string, measure_b string",
     )
-    return matrix.join(F.broadcast(found), "cell", "left").fillna({"n": 0}).drop("cell")
+    return by_cell.join(F.broadcast(matrix), "cell").select(*matrix.columns[1:], "found.*")
 
 
 def _filled(name: str, kind: str) -> Column:

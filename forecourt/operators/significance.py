@@ -4,7 +4,7 @@ The rows are read once, into a count, a mean and a sum of squared deviations per
 compare those summaries; input rows are never paired.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import finite
 from forecourt.functions.student import two_sided_p
 from forecourt.operators.categories import CATEGORY_KEY, rank_categories
+from forecourt.operators.ordering import ranked
 from forecourt.operators.reshape import Columns, category_cells, named
+from forecourt.sources.storage import materialize
 from forecourt.sources.tables import small_table
 
 # Categories are compared tile by tile, so that no join key holds more than this many on a side.
 _TILE = 512
 _FRONTIER_SALTS = 256
+_MOMENTS = ("category", "size", "mean", "squares")
 
 
 def pairwise_ttests(rows: DataFrame, columns: Columns, target: str) -> DataFrame:
@@ -46,18 +49,18 @@ def significance_screen(
 
     Each level is divided by the number of pairs (Bonferroni). The verdicts are exact, yet few pairs
     are tested. First every category meets its column's commonest one, which settles most columns
-    that matter. In the others, only categories that could be in the most significant pair meet.
+    that matter. In the others, only categories that could form a significant pair meet.
     """
     categories = rank_categories(_moments(rows, columns, target))
     found = {row["column_name"]: row.asDict() for row in _against_commonest(categories).collect()}
-    unsettled = [
-        name
+    unsettled = {
+        name: _level(max(alpha_percents), column["k"])
         for name, column in found.items()
         if column["k"] > 2 and not _passes(column["least_p"], min(alpha_percents), column["k"])
-    ]
+    }
     if unsettled:
-        remaining = categories.where(F.col("column_name").isin(unsettled))
-        for row in least_p_values(remaining.drop("rank", "total")).collect():
+        remaining = categories.where(F.col("column_name").isin(*unsettled))
+        for row in least_p_values(remaining.drop("rank", "total"), unsettled).collect():
             found[row["column_name"]]["least_p"] = row["least_p"]
 
     verdicts = []
@@ -75,22 +78,56 @@ def significance_screen(
     )
 
 
-def least_p_values(moments: DataFrame) -> DataFrame:
-    """Per column, the lowest p-value of all its pairs, from tests of the contenders alone.
+def least_p_values(moments: DataFrame, levels: Mapping[str, float]) -> DataFrame:
+    """Per column, the lowest p-value of all its pairs, provided that it is within its level.
 
-    ``moments`` holds each category's ``n`` rows, and the ``size``, ``mean`` and summed squared
-    deviations (``squares``) of its target values.
+    Any other column has a value above its level, or no row. ``moments`` holds the ``size``,
+    ``mean`` and summed squared deviations (``squares``) of each category's target values.
     """
-    salt = F.pmod(F.xxhash64("category"), F.lit(_FRONTIER_SALTS))
-    contenders = _frontier(_frontier(moments.where(F.col("size") > 0), salt))
-    tests = _tested(_tiled_pairs(rank_categories(contenders)))
+    tests = _tested(contending_pairs(moments, levels))
     strongest = tests.groupBy("column_name", "df").agg(F.max(F.abs("t")).alias("t"))
     p_values = strongest.withColumn("p", two_sided_p(F.col("t"), F.col("df")))
     return p_values.groupBy("column_name").agg(F.min("p").alias("least_p"))
 
 
+def contending_pairs(moments: DataFrame, levels: Mapping[str, float]) -> DataFrame:
+    """The pairs of categories, ``a`` and ``b``, that might be a column's most significant one.
+
+    Categories are cut into tiles of similar size and mean. Two tiles meet only if the best of their
+    extremes, taken together, would reach the column's level.
+    """
+    salt = F.pmod(F.xxhash64("category"), F.lit(_FRONTIER_SALTS))
+    contenders = _frontier(_frontier(moments.where(F.col("size") > 0), salt))
+    in_order = ranked(contenders, ["column_name"], ["size", "mean", "category"])
+    tiled = materialize(in_order.withColumn("tile", F.ceil(F.col("rank") / _TILE)))
+    tiles = tiled.groupBy("column_name", F.col("tile").alias("rank")).agg(
+        F.ceil(F.max("total") / _TILE).alias("total"),
+        F.max("size").alias("size"),
+        F.min("squares").alias("squares"),
+        F.min("mean").alias("low"),
+        F.max("mean").alias("high"),
+    )
+    a, b = F.col("a"), F.col("b")
+    gap, df = F.greatest(a["high"] - b["low"], b["high"] - a["low"]), a["size"] + b["size"] - 2
+    variance = F.try_divide(a["squares"] + b["squares"], df) * (1 / a["size"] + 1 / b["size"])
+    least_p = F.coalesce(two_sided_p(F.try_divide(gap, F.sqrt(variance)), df), F.lit(0.0))
+    level = F.map_from_arrays(F.lit([*levels]), F.lit([*levels.values()]))[F.col("column_name")]
+    promising = _tiled_pairs(tiles, ["size", "squares", "low", "high"], with_itself=True).where(
+        (gap > 0) & (least_p <= level * (1 + 1e-9))
+    )
+    pairs = promising.select("column_name", a["rank"].alias("tile_a"), b["rank"].alias("tile_b"))
+    for side in "ab":
+        members = tiled.select("column_name", F.col("tile").alias(f"tile_{side}"), _side(side))
+        pairs = pairs.join(members, ["column_name", f"tile_{side}"])
+    return pairs.where(a["rank"] < b["rank"])
+
+
+def _level(alpha_percent: int, k: int) -> float:
+    return alpha_percent / 100 / (k * (k - 1) // 2)
+
+
 def _passes(p_value: float | None, alpha_percent: int, k: int) -> bool:
-    return p_value is not None and p_value <= alpha_percent / 100 / (k * (k - 1) // 2)
+    return p_value is not None and p_value <= _level(alpha_percent, k)
 
 
 def _moments(rows: DataFrame, columns: Columns, target: str) -> DataFrame:
@@ -109,8 +146,8 @@ def _moments(rows: DataFrame, columns: Columns, target: str) -> DataFrame:
     )
 
 
-def _side(name: str) -> Column:
-    return F.struct("category", "rank", "size", "mean", "squares").alias(name)
+def _side(name: str, fields: Sequence[str] = _MOMENTS) -> Column:
+    return F.struct("rank", *fields).alias(name)
 
 
 def _tested(pairs: DataFrame) -> DataFrame:
@@ -122,24 +159,26 @@ def _tested(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"df": df, "t": F.when(defined, (a["mean"] - b["mean"]) / error)})
 
 
-def _tiled_pairs(categories: DataFrame) -> DataFrame:
+def _tiled_pairs(
+    categories: DataFrame, fields: Sequence[str] = _MOMENTS, with_itself: bool = False
+) -> DataFrame:
     """Each ranked category beside those ranked after it, spread over tasks by tile."""
     own, last = (F.floor((F.col(name) - 1) / _TILE) for name in ("rank", "total"))
     tile = ["column_name", "tile_a", "tile_b"]
     first = categories.select(
         "column_name", own.alias("tile_a"), F.explode(F.sequence(own, last)).alias("tile_b"),
-        _side("a"),
+        _side("a", fields),
     )
     second = categories.select(
         "column_name", F.explode(F.sequence(F.lit(0), own)).alias("tile_a"), own.alias("tile_b"),
-        _side("b"),
+        _side("b", fields),
     )
     # The output dwarfs the input, by whose size adaptive execution would choose too few tasks.
     tasks = categories.sparkSession.sparkContext.defaultParallelism
     pairs = first.repartition(tasks, *tile).join(
         second.repartition(tasks, *tile).hint("merge"), tile
     )
-    return pairs.where(F.col("a.rank") < F.col("b.rank"))
+    return pairs.where(F.col("a.rank") < F.col("b.rank") + int(with_itself))
 
 
 def _against_commonest(categories: DataFrame) -> DataFrame:

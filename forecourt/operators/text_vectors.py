@@ -1,23 +1,27 @@
 """A fixed-length vector per description, learned from what words say about price.
 
 A word is telling if the listings that use it cost clearly more or less than their numeric
-attributes explain. Each telling word gets an entry of its own. All other words share the remaining
-entries by hashing, so no word of a text is left out and the vocabulary needs no cap.
+attributes explain. The most telling words get an entry each, in up to half of the vector. All other
+known words share the remaining entries by hashing, so the vocabulary needs no cap.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import as_lists
+from forecourt.operators.dictionary import Dictionary
+from forecourt.session import computed_once
 from forecourt.sources.storage import is_done, load_table, save_table, table_path
 
 VECTOR_SIZE = 256
-_TABLE = "telling_words"
+_TABLE = "word_evidence"
 # Mistyped prices must not make a word look telling, so residuals of ln(price) are cut off here.
 _RESIDUAL_LIMIT = math.log(2)
 # Standard errors from zero at which a word counts as telling; chance gives one in 1.7 million.
@@ -25,15 +29,23 @@ _EVIDENCE_NEEDED = 5.0
 
 
 class TextVectorModel(Model):
-    """The telling words of a corpus. ``transform`` adds ``vector`` to rows that have ``words``."""
+    """The evidence on every word of a corpus.
 
-    def __init__(self, telling_words: DataFrame, size: int = VECTOR_SIZE):
+    ``transform`` adds ``vector`` to rows that have ``words``. Unknown words add nothing to it.
+    """
+
+    def __init__(self, words: DataFrame, size: int = VECTOR_SIZE):
         super().__init__()
-        self.telling_words, self.size = telling_words, size
+        self.words, self.size = words, size
+
+    @property
+    def telling_words(self) -> DataFrame:
+        """Every telling ``word``, with its ``n_listings``, ``price_effect`` and ``evidence``."""
+        return self.words.where(F.col("evidence") >= _EVIDENCE_NEEDED)
 
     def save(self, folder: str) -> "TextVectorModel":
-        """Write the telling words and return the model as read back from them."""
-        return TextVectorModel(save_table(self.telling_words, folder, _TABLE), self.size)
+        """Write the words and return the model as read back from them."""
+        return TextVectorModel(save_table(self.words, folder, _TABLE), self.size)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, size: int = VECTOR_SIZE) -> "TextVectorModel":
@@ -45,24 +57,36 @@ class TextVectorModel(Model):
         """Whether :meth:`save` has finished in the folder."""
         return is_done(spark, table_path(folder, _TABLE))
 
+    @computed_once
+    def _entries(self) -> tuple[Dictionary, int]:
+        """Each word's entry in the vector, and how many of the first entries have one word only."""
+        strongest = self.telling_words.orderBy(F.round("evidence", 6).desc(), "word")
+        own = sorted(row["word"] for row in strongest.head(self.size // 2))
+        place = F.array_position(F.lit(own).cast("array<string>"), F.col("word"))
+        shared = len(own) + F.pmod(F.xxhash64("word"), F.lit(self.size - len(own)))
+        entry = F.when(place > 0, place - 1).otherwise(shared).cast("int")
+        return Dictionary(self.words.select("word", entry.alias("value"))), len(own)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        telling = sorted(row["word"] for row in self.telling_words.head(self.size // 2))
-        hashed = HashingTF(
-            inputCol="words", outputCol="_hashed", numFeatures=self.size - len(telling), binary=True
-        ).transform(dataset)
-        rows = Normalizer(inputCol="_hashed", outputCol="_shared").transform(hashed)
-        parts = ["_shared"]
-        if telling:
-            own = CountVectorizerModel.from_vocabulary(telling, "words", "_own", binary=True)
-            rows, parts = own.transform(rows), ["_own", *parts]
-        vector = F.concat(*(vector_to_array(F.col(part)) for part in parts))
-        return rows.select(*dataset.columns, vector.alias("vector"))
+        (dictionary, n_own), size = self._entries, self.size
+
+        @F.arrow_udf("array<float>")
+        def text_vector(entries: pa.Array) -> pa.Array:
+            vectors = np.zeros((len(entries), size), np.float32)
+            vectors[entries.value_parent_indices(), entries.flatten()] = 1
+            shared = vectors[:, n_own:]
+            shared /= np.sqrt(np.maximum(shared.sum(axis=1, keepdims=True), 1))
+            return as_lists(vectors)
+
+        rows = dictionary.translate(dataset, F.col("words"), "vector", unknown="drop")
+        return rows.withColumn("vector", text_vector("vector"))
 
 
 class TextVectorizer(Estimator):
-    """Fits a :class:`TextVectorModel` on training rows with ``words``, ``numbers`` and ``price``.
+    """Fits a :class:`TextVectorModel` on rows with ``words``, ``numbers`` and ``price``.
 
-    Each listing should come once: its copies are no further evidence.
+    Each listing should come once, as its copies are no further evidence. A row without a positive
+    price only makes its words known.
     """
 
     def __init__(self, size: int = VECTOR_SIZE):
@@ -70,30 +94,29 @@ class TextVectorizer(Estimator):
         self.size = size
 
     def _fit(self, dataset: DataFrame) -> TextVectorModel:
-        priced = _with_expected_log_price(dataset.where(F.col("price") > 0))
         unexplained = F.log("price") - F.col("expected")
-        residual = F.greatest(F.least(unexplained, F.lit(_RESIDUAL_LIMIT)), F.lit(-_RESIDUAL_LIMIT))
-        residuals = priced.select(residual.alias("residual"), "words")
+        limited = F.greatest(F.least(unexplained, F.lit(_RESIDUAL_LIMIT)), F.lit(-_RESIDUAL_LIMIT))
+        residual = F.when(F.col("price") > 0, limited).alias("residual")
+        residuals = _with_expected_log_price(dataset).select(residual, "words")
         centred = F.col("residual") - residuals.select(F.avg("residual")).scalar()
         uses = residuals.withColumn("residual", centred).select(
             "residual", F.explode(F.array_distinct("words")).alias("word")
         )
         evidence = F.try_divide(F.abs(F.sum("residual")), F.sqrt(F.sum(F.col("residual") ** 2)))
         words = uses.groupBy("word").agg(
-            F.count("*").alias("n_listings"),
+            F.count("residual").alias("n_listings"),
             F.expm1(F.avg("residual")).alias("price_effect"),
             evidence.alias("evidence"),
         )
-        telling = words.where(F.col("evidence") >= _EVIDENCE_NEEDED)
-        strongest = telling.orderBy(F.round("evidence", 6).desc(), "word").limit(self.size // 2)
-        return TextVectorModel(strongest, self.size)
+        return TextVectorModel(words, self.size)
 
 
-def _with_expected_log_price(priced: DataFrame) -> DataFrame:
+def _with_expected_log_price(listings: DataFrame) -> DataFrame:
     """Add ``expected``, the least-squares fit of ln(price) on ``numbers``."""
+    rows = listings.withColumns({"features": array_to_vector("numbers"), "label": F.log("price")})
+    priced = rows.where(F.col("price") > 0).select("features", "label")
     if priced.isEmpty():
-        return priced.withColumn("expected", F.lit(0.0))
-    rows = priced.withColumns({"features": array_to_vector("numbers"), "label": F.log("price")})
+        return listings.withColumn("expected", F.lit(0.0))
     # Some numbers are nearly functions of others. A slight penalty keeps the solution unique.
     regression = LinearRegression(solver="normal", regParam=1e-6, predictionCol="expected")
-    return regression.fit(rows.select("features", "label")).transform(rows)
+    return regression.fit(priced).transform(rows)

@@ -35,10 +35,9 @@ def normalize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemmatize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop stop words and short words from descriptions and put the rest in dictionary form."""
-    stopwords, lemmas = _word_lists(spark, data_dir)
-    kept = corpus.with_kept_text(_descriptions(spark, data_dir), stopwords)
-    lemmatized = corpus.with_lemma_text(kept, stopwords, lemmas)
-    return lemmatized.select(*TEXT_KEY, "kept_text", "lemma_text", "n_words")
+    texts = corpus.with_lemma_text(_descriptions(spark, data_dir), *_word_lists(spark, data_dir))
+    kept_text = F.array_join("kept_words", " ").alias("kept_text")
+    return texts.select(*TEXT_KEY, kept_text, "lemma_text", F.size("kept_words").alias("n_words"))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +121,8 @@ def description_vectors(
     listings = described_listings(*read_listings(spark, data_dir))
     folder = output_folder(spark, output_dir, "description_vectors")
     model = TextVectorizer().fit(listings).save(folder)
-    return model.transform(listings).select(*TEXT_KEY, F.size("words").alias("n_words"), "vector")
+    n_words, vector = F.size("words").alias("n_words"), F.col("vector").cast("array<double>")
+    return model.transform(listings).select(*TEXT_KEY, n_words, vector)
 
 
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What keeps jobs sound on large and lopsided tables, shown on tables that are only lopsided."""
 
 import hashlib
+import math
 import random
 from itertools import combinations
 
@@ -124,7 +125,7 @@ def test_dictionaries_of_either_size_translate_alike(spark, either_size, unknown
 
 
 def test_a_dictionary_of_few_bytes_but_many_words_is_joined(spark, monkeypatch):
-    monkeypatch.setattr("forecourt.operators.dictionary.MAX_SHARED_WORDS", 1)
+    monkeypatch.setattr("forecourt.operators.joins._LEAST_ROW_BYTES", 20 << 20)
     entries = small_table(spark, [("a", "A"), ("b", "B")], "word string, value string")
     rows = small_table(spark, [(list("bac"),)], "words array<string>")
     found = Dictionary(entries).translate(rows, F.col("words"), "words", "keep")
@@ -172,10 +173,32 @@ def test_the_screen_finds_the_strongest_pair_without_testing_all(spark):
         .agg(F.log(F.min(two_sided_p(F.col("t"), F.col("df")))).alias("least_p"))
     )
     schema = "column_name string, category string, n long, size long, mean double, squares double"
-    found = significance.least_p_values(small_table(spark, moments, schema))
+    # Each level barely admits its column's best pair, so most pairs of tiles are passed over.
+    levels = {name: 1.01 * math.exp(least) for name, least in expected.collect()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(significance, "_TILE", 3)
+        found = significance.least_p_values(small_table(spark, moments, schema), levels)
     assert_same_rows(found.withColumn("least_p", F.log("least_p")), expected)
 
 
+def test_a_column_whose_scatter_rises_with_its_mean_is_settled_without_its_pairs(spark):
+    moments = spark.range(20_000).select(
+        F.lit("column").alias("column_name"),
+        F.col("id").cast("string").alias("category"),
+        F.lit(5).alias("size"),
+        (1e6 + 10 * F.col("id")).alias("mean"),
+        ((1e5 + F.col("id")) ** 2).alias("squares"),
+    )
+    assert significance.contending_pairs(moments, {"column": 0.1 / 2e8}).isEmpty()
+
+
+def test_a_stop_list_too_long_for_the_plan_gives_the_same_words(spark, awkward_dir, monkeypatch):
+    in_the_jvm = descriptions.clean_corpus(spark, awkward_dir)
+    assert "Python" not in physical_plan(in_the_jvm)
+    monkeypatch.setattr("forecourt.operators.corpus._MAX_LISTED_WORDS", 1)
+    assert_same_rows(descriptions.clean_corpus(spark, awkward_dir), in_the_jvm)
+
+
 @pytest.mark.parametrize(
     "job",
     [
