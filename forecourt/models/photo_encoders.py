@@ -11,11 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import as_lists
 from forecourt.functions.pixels import grid_means, resize
 from forecourt.operators.pictures import INPUT_SIZE, Size, map_pictures
 from forecourt.sources.storage import file_size, read_bytes, write_bytes
+from forecourt.sources.tables import read_table
 
 # Every Python worker holds a copy of the backbone.
 MAX_BACKBONE_BYTES = 256 << 20
@@ -25,9 +27,14 @@ _BACKBONE_FILE = "backbone.onnx"
 class ColourGrid(Transformer):
     """The brightness and the red and blue casts of each cell of a square grid. Needs no model."""
 
+    digest = None
+
     def __init__(self, cells: int = 4):
         super().__init__()
-        self.cells, self.width = cells, 3 * cells**2
+        self.cells, self.size, self.width = cells, (cells, cells), 3 * cells**2
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """There is nothing to keep: a folder without a backbone stands for the grid."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         cells = self.cells
@@ -45,25 +52,26 @@ class Backbone(Transformer):
     """A pretrained image network in ONNX format, whose output is averaged over the picture.
 
     It is given blue, green and red from 0 to 255, first or last as its input declares, so any
-    scaling belongs in the network. Pictures are resized to its input, or to the usual size if it
-    takes any. Needs ``onnxruntime`` here and on the executors.
+    scaling belongs in the network. Pictures are resized to its input, or to ``size`` if it takes
+    any. Needs ``onnxruntime`` here and on the executors.
     """
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, size: Size = INPUT_SIZE):
         super().__init__()
         self.content, self.digest = content, hashlib.sha256(content).hexdigest()
-        self.size, pooled = _open(content)
+        declared, pooled = _open(content)
+        self.size = declared or tuple(size)
         self.width = pooled(np.zeros((1, *self.size, 3), np.uint8)).shape[1]
 
     @classmethod
-    def read(cls, spark: SparkSession, location: str) -> "Backbone":
+    def read(cls, spark: SparkSession, location: str, size: Size = INPUT_SIZE) -> "Backbone":
         """Read an ONNX file from any file system that Spark can reach."""
         if (file_size(spark, location) or 0) > MAX_BACKBONE_BYTES:
             raise ValueError(f"{location} is larger than {MAX_BACKBONE_BYTES} bytes")
-        return cls(read_bytes(spark, location))
+        return cls(read_bytes(spark, location), size)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Keep a copy in a run's folder, for :func:`saved_photo_encoder`."""
+        """Keep a copy in a model's folder, for :func:`saved_photo_encoder`."""
         write_bytes(spark, f"{folder}/{_BACKBONE_FILE}", self.content)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -75,20 +83,37 @@ class Backbone(Transformer):
             pooled = pooled or _open(shared.value)[1]
             return {"photo": as_lists(pooled(resize(stack, *size)))}
 
-        return map_pictures(dataset, vectors, {"photo": "array<float>"}, size)
+        return map_pictures(dataset, vectors, {"photo": "array<double>"}, size)
 
 
 PhotoEncoder = ColourGrid | Backbone
 
 
+def find_backbone(
+    spark: SparkSession,
+    data_dir: str,
+    file: str | None = None,
+    name: str = "backbone",
+    size: Size = INPUT_SIZE,
+) -> Backbone:
+    """The network in an ONNX ``file``, or else the named one in the table ``image_networks``."""
+    if file:
+        return Backbone.read(spark, file, size)
+    named = read_table(spark, data_dir, "image_networks").where(F.col("model_name") == name)
+    found = named.where(F.length("content") <= MAX_BACKBONE_BYTES).select("content").head()
+    if found is None:
+        raise ValueError(f"There is no image network {name!r} of up to {MAX_BACKBONE_BYTES} bytes")
+    return Backbone(bytes(found["content"]), size)
+
+
 def saved_photo_encoder(spark: SparkSession, folder: str) -> PhotoEncoder:
     """The backbone that a run has saved, or else the colour grid."""
     location = f"{folder}/{_BACKBONE_FILE}"
     return ColourGrid() if file_size(spark, location) is None else Backbone.read(spark, location)
 
 
-def _open(content: bytes) -> tuple[Size, Callable[[np.ndarray], np.ndarray]]:
-    """The picture size that a network reads, and a function from such pictures to vectors."""
+def _open(content: bytes) -> tuple[Size | None, Callable[[np.ndarray], np.ndarray]]:
+    """The picture size that a network insists on, and a function from pictures to vectors."""
     import onnxruntime
 
     # Spark already runs one task per core.
@@ -104,7 +129,6 @@ def _open(content: bytes) -> tuple[Size, Callable[[np.ndarray], np.ndarray]]:
         # One picture at a time also suits networks that were exported for a batch of one.
         inputs = np.moveaxis(stack, 3, channel_axis).astype(np.float32, order="C")
         outputs = np.concatenate([session.run(None, {source.name: one[None]})[0] for one in inputs])
-        means = outputs.mean(axis=sides, dtype=float) if outputs.ndim == 4 else outputs
-        return means.astype(np.float32)
+        return outputs.mean(axis=sides if outputs.ndim == 4 else (), dtype=float)
 
-    return (declared if all(isinstance(side, int) for side in declared) else INPUT_SIZE), pooled
+    return (declared if all(isinstance(side, int) for side in declared) else None), pooled

@@ -127,20 +127,17 @@ def augment(
     return map_pictures(drawn, altered, PICTURE_COLUMNS, size or (1, 1), consumed=["_draws"])
 
 
-def augmented_digests(pictures: DataFrame, recipe: Recipe, seed: int, size: Size) -> DataFrame:
-    """Like :func:`augment`, but the large results never leave the Python workers.
-
-    ``resized_md5`` and ``pixels_md5`` describe each picture before and after the steps.
-    """
+def augment_with_digests(pictures: DataFrame, recipe: Recipe, seed: int, size: Size) -> DataFrame:
+    """Like :func:`augment`, with ``resized_md5`` from before the steps and ``pixels_md5``."""
 
     def described(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
         resized = pixels.resize(stack, *size)
         result, before = _follow(recipe, resized, rows), digests(resized)
         after = before if result is resized else digests(result)
-        return {"resized_md5": before, "pixels_md5": after}
+        return {"resized_md5": before, "pixels_md5": after} | as_picture_columns(result)
 
     drawn = _with_draws(pictures, recipe, seed)
-    columns = {"resized_md5": "string", "pixels_md5": "string"}
+    columns = {"resized_md5": "string", "pixels_md5": "string"} | PICTURE_COLUMNS
     return map_pictures(drawn, described, columns, size, consumed=["_draws"])
 
 

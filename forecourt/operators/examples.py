@@ -1,4 +1,4 @@
-"""Aligning each listing's features with its description and its photo, by key.
+"""Bringing each listing's features together with its description and its photo.
 
 Copies of a listing are folded into one row before any join and unfolded afterwards, so a listing
 that makes up much of a table still sends one row through each join.
@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED
-from forecourt.operators.cleaning import combine_listings, tag_samples, with_features
+from forecourt.operators.cleaning import combine_listings, with_features, with_known_owners
 from forecourt.operators.corpus import TEXT_KEY, tokenized
-from forecourt.operators.encoding import scaler_statistics, standard_scores
+from forecourt.operators.encoding import FeatureEncoding, scaler_statistics, standard_scores
 from forecourt.operators.joins import lookup
-from forecourt.operators.partitions import spread
+from forecourt.operators.partitions import fold_copies, spread
 from forecourt.operators.splits import TRAIN, with_model_split
 from forecourt.operators.text_vectors import TextVectorModel
-from forecourt.operators.training_sets import sample_of
+from forecourt.operators.training_sets import EXAMPLE_KEY, NUMBER_COLUMNS, with_numbers
 from forecourt.sources.storage import materialize
 
-_BLANK_PICTURE = {"height": 1, "width": 1, "channels": 1, "pixels": b"\x80"}
+
+def split_listings(train: DataFrame, test: DataFrame, seed: int = SEED) -> DataFrame:
+    """Both tables with their ``split`` and derived features, and still with all their columns."""
+    return with_model_split(with_features(combine_listings(train, test)), seed=seed)
 
 
 def described_listings(train: DataFrame, test: DataFrame, seed: int = SEED) -> DataFrame:
     """Each distinct listing's ``words`` and ``numbers``, with a ``price`` on training rows only."""
-    listings = with_model_split(with_features(combine_listings(train, test)), seed=seed)
+    listings = split_listings(train, test, seed)
     trains = (F.col("split") == TRAIN) & F.col("vladelzy").isNotNull()
     rows = listings.select(
         *TEXT_KEY,
@@ -34,37 +37,44 @@ def described_listings(train: DataFrame, test: DataFrame, seed: int = SEED) -> D
     return tokenized(materialize(spread(rows.dropDuplicates(TEXT_KEY))))
 
 
-def with_words(examples: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
-    """Add the ``words`` of each example's description. Folding and joining share one shuffle."""
-    texts = tag_samples(train, test).select(*TEXT_KEY, "description").dropDuplicates(TEXT_KEY)
-    keyed = examples.withColumn("sample", sample_of(F.col("split")))
-    # Spark takes every string for a few bytes, and would broadcast descriptions of any length.
-    described = texts.join(keyed.hint("merge"), TEXT_KEY).drop("sample")
-    return tokenized(materialize(spread(described)))
+def described_examples(
+    listings: DataFrame, encoding: FeatureEncoding, text: str = "description"
+) -> DataFrame:
+    """The stored examples of :func:`split_listings`. Their text is carried along, not joined."""
+    encoded = encoding.transform(with_known_owners(listings))
+    rows = encoded.select(*EXAMPLE_KEY, "price", *NUMBER_COLUMNS, "hot_slots", text)
+    return materialize(spread(with_numbers(fold_copies(rows))))
 
 
-def with_text_vectors(examples: DataFrame, vectors: TextVectorModel) -> DataFrame:
-    """Replace ``words`` by their ``vector``, in the single precision in which networks train."""
-    rows = vectors.transform(examples).drop("words")
-    return rows.withColumn("vector", F.col("vector").cast("array<float>"))
+def with_text_vectors(
+    examples: DataFrame, vectors: TextVectorModel, text: str = "description"
+) -> DataFrame:
+    """Add the ``vector`` of a text column."""
+    words = tokenized(examples.withColumn("_text", F.col(text)), "_text")
+    return vectors.transform(words).drop("words")
 
 
-def with_photo_vectors(examples: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """Add ``has_photo`` and ``photo``: the stored vector of ``width``, or zeros, then that flag."""
-    has_photo = F.col("photo").isNotNull()
-    numbers = F.coalesce("photo", F.array_repeat(F.lit(0).cast("float"), width))
-    return lookup(examples, vectors, ["sell_id"], "left").withColumns(
-        {"has_photo": has_photo, "photo": F.array_append(numbers, has_photo.cast("float"))}
-    )
+def photo_statistics(vectors: DataFrame) -> DataFrame:
+    """The ``mean`` and the ``stddev`` of each ``entry`` of the vectors in ``photo``."""
+    cells = vectors.select(F.posexplode("photo").alias("entry", "value"))
+    moments = F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev")
+    return cells.groupBy("entry").agg(*moments)
 
 
-def join_pictures(examples: DataFrame, pictures: DataFrame, how: str = "inner") -> DataFrame:
-    """Join pictures at their stored size. Neither side is ever broadcast."""
-    return examples.join(pictures.hint("merge"), "sell_id", how)
+def with_photo_vectors(
+    examples: DataFrame, vectors: DataFrame, statistics: DataFrame, width: int
+) -> DataFrame:
+    """Add ``has_photo`` and ``photo``: the standardized vector, or zeros, and then that flag.
 
-
-def with_pictures(examples: DataFrame, pictures: DataFrame) -> DataFrame:
-    """Add ``has_photo`` and the picture's columns, with one grey pixel where there is none."""
-    filled = {name: F.coalesce(name, F.lit(value)) for name, value in _BLANK_PICTURE.items()}
-    joined = join_pictures(examples, pictures, "left")
-    return spread(materialize(joined.withColumns({"has_photo": F.isnotnull("pixels"), **filled})))
+    ``vectors`` is a stored table of ``photo`` and the key columns by which examples find theirs.
+    """
+    means, scales = [0.0] * width, [0.0] * width
+    for entry, mean, stddev in statistics.select("entry", "mean", "stddev").collect():
+        # Together, the entries then vary as much as one attribute does.
+        means[entry], scales[entry] = mean, 1 / max(stddev, 1e-6) / width**0.5
+    centred = F.zip_with(F.coalesce("photo", F.lit(means)), F.lit(means), lambda x, mean: x - mean)
+    scores = F.zip_with(centred, F.lit(scales), lambda x, scale: F.round(x * scale, 5))
+    has_photo = F.col("photo").isNotNull()
+    photo = F.array_append(scores, has_photo.cast("double")).cast("array<float>")
+    found = lookup(examples, vectors, vectors.drop("photo").columns, "left")
+    return found.withColumns({"has_photo": has_photo, "photo": photo})

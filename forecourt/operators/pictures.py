@@ -8,7 +8,7 @@ from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from forecourt.functions import pixels
 from forecourt.functions.arrays import as_binary, as_bytes, as_lists, keep_freed_memory
 from forecourt.operators.partitions import spread
-from forecourt.sources.photos import is_readable
-from forecourt.sources.tables import ddl
+from forecourt.sources.photos import is_readable, read_pictures
+from forecourt.sources.tables import ddl, read_table
 
 # Picture sizes are (height, width).
 Size = tuple[int, int]
@@ -47,6 +47,12 @@ def spread_by_work(pictures: DataFrame, count: int, size: Size) -> DataFrame:
     return spread(pictures, math.ceil(count * math.prod(size) / _PIXELS_PER_TASK))
 
 
+def read_pictures_for(spark: SparkSession, data_dir: str, size: Size) -> DataFrame:
+    """The store's readable pictures, in as many tasks as working on them at ``size`` calls for."""
+    count = read_table(spark, data_dir, "photos").count()
+    return spread_by_work(read_pictures(spark, data_dir), count, size)
+
+
 def map_pictures(
     pictures: DataFrame,
     work: Work,
@@ -105,16 +111,16 @@ def shrink(pictures: DataFrame, size: Size) -> DataFrame:
     return map_pictures(pictures, no_larger, PICTURE_COLUMNS)
 
 
-def describe_resized(pictures: DataFrame, size: Size = INPUT_SIZE) -> DataFrame:
-    """Replace each picture by the ``pixels_md5`` and the channel means that it has at ``size``."""
+def resize(pictures: DataFrame, size: Size = INPUT_SIZE) -> DataFrame:
+    """Bring each picture to ``size``, and add its ``pixels_md5`` and its channel means."""
 
-    def described(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
+    def resized(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
         result = pixels.resize(stack, *size)
         means = dict(zip(CHANNEL_MEANS, pixels.grid_means(result, 1)[1][:, 0, 0].T, strict=True))
-        return means | {"pixels_md5": digests(result)}
+        return means | {"pixels_md5": digests(result)} | as_picture_columns(result)
 
-    columns = {"pixels_md5": "string"} | dict.fromkeys(CHANNEL_MEANS, "double")
-    return map_pictures(pictures, described, columns, size)
+    columns = {"pixels_md5": "string"} | dict.fromkeys(CHANNEL_MEANS, "double") | PICTURE_COLUMNS
+    return map_pictures(pictures, resized, columns, size)
 
 
 def grid_features(pictures: DataFrame, cells: int = 4) -> DataFrame:

@@ -3,13 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import sparse_lookup
 from forecourt.operators.partitions import spread
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import materialize, save_table
 from forecourt.sources.tables import TABLES, read_table
 
 PHOTO_COLUMNS = tuple(TABLES["photos"])
 
+# A prepared picture takes hundreds of kilobytes. Small row groups, whose size is checked at every
+# row, bound the memory of both the writer and later readers.
+_PICTURE_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary#pixels": "false",
+}
+
 
 def is_readable() -> Column:
     """Whether a photo row's sizes are sound and agree with its number of bytes. Never null."""
@@ -25,11 +35,15 @@ def read_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(first_copies(photos).where(is_readable()).select(*PHOTO_COLUMNS))
 
 
+def save_pictures(pictures: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table with large pictures as plain, compressed Parquet, and read it back."""
+    return save_table(pictures, folder, name, **_PICTURE_FILES)
+
+
 def first_copies(photos: DataFrame) -> DataFrame:
-    """One row per ``sell_id`` of a Parquet scan, without shuffling pixels if that can be avoided.
+    """One row per ``sell_id`` of a Parquet scan. Pictures that come once are not shuffled.
 
-    A pass over the ids alone picks one stored position for each repeated listing. While there are
-    few enough of those to broadcast, the other copies are filtered out where they are read.
+    A pass over the ids alone picks one stored position for each repeated listing.
     """
     placed = photos.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     repeats = materialize(
@@ -39,4 +53,4 @@ def first_copies(photos: DataFrame) -> DataFrame:
         .drop("copies")
     )
     is_chosen = F.col("chosen").isNull() | (F.col("chosen") == F.col("place"))
-    return lookup(placed, repeats, ["sell_id"], "left").where(is_chosen).select(*photos.columns)
+    return sparse_lookup(placed, repeats, ["sell_id"]).where(is_chosen).select(*photos.columns)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.functions import pixels
 from forecourt.operators.augmentation import FULL_RECIPE, LIGHT_RECIPE, only_steps
@@ -22,9 +23,9 @@ def stored(awkward_dir):
     return by_hand.stored_pictures(awkward_dir)
 
 
-def prepared(spark, folder, name, key=lambda row: row["sell_id"]):
-    rows = photos.prepared_pictures(spark, folder, name).collect()
-    return {key(row): picture_of(row) for row in rows}
+def prepared(folder, name, key=lambda row: row["sell_id"]):
+    """The pictures in a table, as any Parquet reader finds them."""
+    return {key(row): picture_of(row) for row in read_rows(folder, name)}
 
 
 def assert_drawn_as_often_as_promised(rows, recipe):
@@ -40,7 +41,7 @@ def test_resized_pixels_are_stored_and_unreadable_pictures_reported(
     spark, awkward_dir, stored, tmp_path
 ):
     rows = photos.resize_photos(spark, awkward_dir, tmp_path, size=(4, 7)).collect()
-    written = prepared(spark, tmp_path, "resized_photos")
+    written = prepared(tmp_path, "resized_photos")
     assert sorted(row["sell_id"] for row in rows) == sorted(stored)
     for sell_id, source_height, source_width, pixels_md5, *means in rows:
         expected = by_hand.resize(stored[sell_id], 4, 7)
@@ -52,12 +53,6 @@ def test_resized_pixels_are_stored_and_unreadable_pictures_reported(
     assert sorted(reported) == sorted(everyone - set(stored))
 
 
-def test_a_picture_is_stored_at_the_smaller_of_its_two_sizes(spark, awkward_dir, stored, tmp_path):
-    photos.resize_photos(spark, awkward_dir, tmp_path, size=(4, 7))
-    sizes = {row["sell_id"]: len(row["pixels"]) for row in read_rows(tmp_path, "resized_photos")}
-    assert sizes == {sell_id: min(picture.size, 4 * 7 * 3) for sell_id, picture in stored.items()}
-
-
 def test_tasks_grow_in_number_with_the_pixels_to_be_made(spark, awkward_dir):
     sources = read_pictures(spark, awkward_dir)
     few, many = (spread_by_work(sources, count, LARGE_SIZE) for count in (100, 10_000_000))
@@ -116,7 +111,7 @@ def test_large_photos_are_resized_then_altered_and_stored(spark, awkward_dir, st
     rows = photos.augment_large_photos(spark, awkward_dir, tmp_path)
     assert tuples(rows) == tuples(photos.augment_large_photos(spark, awkward_dir))
     assert_drawn_as_often_as_promised(rows.collect(), LIGHT_RECIPE)
-    written = prepared(spark, tmp_path, "large_photos")
+    written = prepared(tmp_path, "large_photos")
     assert written.keys() == stored.keys()
     for sell_id, resized_md5, applied, pixels_md5 in rows.collect():
         assert resized_md5 == digest(pixels.resize(stored[sell_id][None], 336, 448))
@@ -134,7 +129,7 @@ def test_examples_align_features_words_and_photo(spark, awkward_dir, stored, tmp
         return row["split"], row["sell_id"]
 
     listings = {key(row): row for row in sets}
-    carried = prepared(spark, tmp_path, "examples", key)
+    carried = prepared(tmp_path, "examples", key)
     assert Counter(map(key, rows)) == Counter(key(row) for row in sets if row["sell_id"] in stored)
     for row in rows:
         split, sell_id, price, *numbers, hot_slots = listings[key(row)].values()
@@ -152,3 +147,12 @@ def test_copies_are_dropped_without_shuffling_pixels(spark, awkward_dir):
     distinct = first_copies(read_table(spark, awkward_dir, "photos"))
     assert tuples(distinct) == tuples(run_sql("SELECT DISTINCT * FROM photos", awkward_dir))
     assert "hashpartitioning" not in physical_plan(distinct)
+
+
+def test_in_a_large_store_only_repeated_pictures_are_shuffled(spark, small_dir, as_if_large):
+    distinct = first_copies(read_table(spark, small_dir, "photos"))
+    assert tuples(distinct) == tuples(run_sql("SELECT DISTINCT * FROM photos", small_dir))
+    assert "hashpartitioning" not in physical_plan(distinct).rpartition("\n   +- ")[2]
+    shuffled = distinct.withColumn("task", F.spark_partition_id()).where("task < 8")
+    repeated = run_sql("SELECT sell_id FROM photos GROUP BY 1 HAVING count(*) > 1", small_dir)
+    assert set(tuples(shuffled.select("sell_id"))) <= set(tuples(repeated)) != set()
