@@ -209,12 +209,6 @@ def grid_means(stack: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return sizes, sums / np.maximum(sizes, 1)[..., None]
 
 
-def windows(stack: np.ndarray, stride: int = 1) -> np.ndarray:
-    """Every ``stride``-th 3 by 3 window, along the last axis by row, column and channel."""
-    views = sliding_window_view(stack, (3, 3), axis=(1, 2))[:, ::stride, ::stride]
-    return np.moveaxis(views, 3, 5).reshape(*views.shape[:3], -1)
-
-
 def pooled_responses(stack: np.ndarray, filters: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Each 3 by 3 filter's rectified response to values from 0 to 1, averaged over all windows."""
     count, height, width = len(stack), stack.shape[1] - 2, stack.shape[2] - 2

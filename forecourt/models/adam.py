@@ -1,18 +1,28 @@
 """The steps of Adam (Kingma and Ba, 2015) that one task takes between two averagings."""
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-from forecourt.models.layers import RowSums
-from forecourt.models.network import Weights
+from forecourt.models.network import SLOT_ROWS, Arrays, Weights
 
-# Adam moves every weight about as far, so a unit's sum moves with its number of inputs. Wider
-# layers take proportionally smaller steps, and one rate suits all sizes (Yang et al., 2022).
-_FULL_RATE_INPUTS = 24
-_SNAPSHOTS = 8
+# Every weight array, stacked with Adam's two moments of it, and under STEPS the steps taken.
+State = dict[str, np.ndarray]
+STEPS = "steps"
+
+# How much of the moments that batch normalization keeps for scoring each batch replaces.
+_NORM_UPDATE = 0.1
+
+
+def starting_state(weights: Weights) -> State:
+    """The given weights with no steps taken."""
+    stacked = {name: np.stack([value, 0 * value, 0 * value]) for name, value in weights.items()}
+    return stacked | {STEPS: np.zeros(1, np.float32)}
+
+
+def weights_of(state: State) -> Weights:
+    """Views of a state's weights."""
+    return {name: stack[0] for name, stack in state.items() if name != STEPS}
 
 
 @dataclass(frozen=True)
@@ -23,74 +33,17 @@ class Adam:
     beta_2: float = 0.999
     epsilon: float = 1e-7
 
-
-@dataclass(frozen=True)
-class State:
-    """The weights, Adam's two moments of each, and the steps taken, as one vector to average."""
-
-    shapes: Mapping[str, tuple[int, ...]]
-    vector: np.ndarray
-
-    @staticmethod
-    def starting_from(weights: Weights) -> "State":
-        """The given weights with no steps taken."""
-        flat = np.concatenate([value.ravel() for value in weights.values()], dtype=np.float32)
-        shapes = {name: value.shape for name, value in weights.items()}
-        return State(shapes, np.pad(flat, (0, 2 * len(flat) + 1)))
-
-    @property
-    def flat_weights(self) -> np.ndarray:
-        """A view of all weights in a row."""
-        return self.vector[: len(self.vector) // 3]
-
-    @property
-    def weights(self) -> Weights:
-        """Named views of the weights."""
-        return self._named(self.flat_weights)
-
-    @property
-    def moments(self) -> list[Weights]:
-        """Named views of the first moments and of the second moments."""
-        return [self._named(flat) for flat in self.vector[:-1].reshape(3, -1)[1:]]
-
-    def _named(self, flat: np.ndarray) -> Weights:
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes.values()]))
-        return {name: part.reshape(self.shapes[name]) for name, part in zip(self.shapes, parts)}
-
-
-class Descent:
-    """About ``expected_steps`` steps on a copy of a state.
-
-    Its result has the mean of the weights over the later half of the steps, which is far less noisy
-    than the last of them (Polyak and Juditsky, 1992).
-    """
-
-    def __init__(self, adam: Adam, start: State, expected_steps: int):
-        self._adam, self._state = adam, State(start.shapes, start.vector.copy())
-        self.weights, (self._means, self._squares) = self._state.weights, self._state.moments
-        self._snapshot_steps = np.linspace(expected_steps // 2, expected_steps, _SNAPSHOTS).round()
-        self._taken, self._snapshots, self._snapshot_sum = 0, 0, 0.0
-
-    def step(self, gradients: Mapping[str, np.ndarray | RowSums], rate: float) -> None:
-        """Move against the gradients. Rows of a table that the batch did not use stay put."""
-        adam = self._adam
-        self._state.vector[-1] += 1
-        steps = float(self._state.vector[-1])
-        size = rate * math.sqrt(1 - adam.beta_2**steps) / (1 - adam.beta_1**steps)
-        for name, found in gradients.items():
-            where, gradient = found if isinstance(found, RowSums) else (slice(None), found)
-            mean = gradient + adam.beta_1 * (self._means[name][where] - gradient)
-            square = gradient**2 + adam.beta_2 * (self._squares[name][where] - gradient**2)
-            self._means[name][where], self._squares[name][where] = mean, square
-            damping = min(_FULL_RATE_INPUTS / len(mean), 1) if name.endswith("kernel") else 1
-            self.weights[name][where] -= size * damping * mean / (np.sqrt(square) + adam.epsilon)
-        self._taken += 1
-        if self._taken in self._snapshot_steps:
-            self._snapshots += 1
-            self._snapshot_sum = self._snapshot_sum + self._state.flat_weights
-
-    def result(self) -> State:
-        """End the descent and return its state."""
-        last = self._state.flat_weights
-        last[:] = (self._snapshot_sum + last) / (self._snapshots + 1)
-        return self._state
+    def step(self, state: State, gradients: Weights, seen: Arrays, rate: float) -> None:
+        """Move ``state`` against the gradients of the batch ``seen``. Unused slots stay put."""
+        state[STEPS] += 1
+        steps = state[STEPS].item()
+        for name, gradient in gradients.items():
+            rows = seen["slots"] if name == SLOT_ROWS else slice(None)
+            weight, mean, square = stack = state[name][:, rows]
+            mean += (1 - self.beta_1) * (gradient - mean)
+            square += (1 - self.beta_2) * (gradient**2 - square)
+            size = np.sqrt(square / (1 - self.beta_2**steps)) + self.epsilon
+            weight -= rate / (1 - self.beta_1**steps) * mean / size
+            state[name][:, rows] = stack
+        for name in ("norm.mean", "norm.variance"):
+            state[name][0] += max(_NORM_UPDATE, 1 / steps) * (seen[name] - state[name][0])

@@ -1,30 +1,21 @@
-"""The layers and stages of each price model, at full size and for quicker runs."""
+"""The sizes and stages of each price network, at full size and for quicker runs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from forecourt.models.adam import Adam
-from forecourt.models.layers import (
-    BatchNorm,
-    Convolution,
-    Dense,
-    Dropout,
-    Embedding,
-    GlobalAverage,
-    Input,
-    Layer,
-    Lstm,
-    SlotDense,
-    WordPooling,
-)
-from forecourt.models.network import Network
+from forecourt.models.network import FIRST, JOINT, SECOND, Network
 from forecourt.models.shards import Batching
 from forecourt.models.stages import Design, Stage
 from forecourt.models.trees import TreeSettings
-from forecourt.operators.pictures import INPUT_SIZE, LARGE_SIZE, Size
 from forecourt.operators.text_vectors import VECTOR_SIZE
 from forecourt.operators.training_sets import NUMBER_COLUMNS
-from forecourt.operators.vocabulary import VOCABULARY_CAP
+
+UNITS = {FIRST: 1024, SECOND: 512, "vector": 256, "photo": 512, JOINT: 256}
+DENSE_DROPOUT = {FIRST: 0.5, SECOND: 0.25, JOINT: 0.5}
+# With heavier dropout at the end of a branch, the joint layer comes to expect its noise, and when
+# scoring without it pulls all prices towards the mean.
+JOINT_DROPOUT = {FIRST: 0.25, SECOND: 0.1, "vector": 0.1, "photo": 0.1, JOINT: 0.25}
 
 # The learning rate at which each stage starts.
 TEXT_RATES = (0.01, 0.005, 0.002, 0.0002, 0.0001, 0.0000005)
@@ -35,122 +26,81 @@ TEXT_STAGES = tuple(Stage(rate, 500, patience=25, cut_after=10, cut_to=0.2) for
 MULTIMODAL_STAGES = tuple(
     Stage(rate, 100, patience=15, cut_after=25, cut_to=0.3) for rate in MULTIMODAL_RATES
 )
-# Per stage of fine-tuning: how many layers of the picture branch are frozen, and the photos' size.
-FINETUNING_FROZEN = (3, 2, 0)
-FINETUNING_SIZES = (INPUT_SIZE, INPUT_SIZE, LARGE_SIZE)
-# The layer of the picture branch that starts from pretrained filters.
-PRETRAINED_LAYER = "pixels.1"
-
-# More slots than this share weights, so that no data can make a model too large to broadcast.
-MAX_SLOTS = 16_384
-# With heavier dropout at the end of a branch, the head comes to expect its noise, and when scoring
-# without it pulls all prices towards the mean.
-_BRANCH_DROPOUT = 0.1
 
 
 @dataclass(frozen=True)
 class Budget:
-    """How much of the full-size models a run fits.
+    """How much of the full-size models a run fits. No budget changes what the models read.
 
-    Layers have ``narrower`` times fewer units, and photos that many times shorter sides. Dropout
-    falls alike, since a narrow layer has no units to spare. If given, ``epochs`` limits a first
-    stage and ``refit_epochs`` each later one. Embeddings are learned for ranks below ``words``.
+    Layers have ``narrower`` times fewer units. If given, ``epochs`` limits a first stage and
+    ``refit_epochs`` each later one, and photos are augmented anew for each of the first
+    ``photo_passes`` stages instead of for every epoch.
     """
 
     narrower: int = 1
     epochs: int | None = None
     refit_epochs: int | None = None
-    words: int = VOCABULARY_CAP
+    photo_passes: int | None = None
+    batch_size: int = 512
     trees: TreeSettings = TreeSettings()
 
-    def stages(self, full: Sequence[Stage]) -> tuple[Stage, ...]:
-        """The stages with this budget's limits on their epochs."""
+    def design(self, network: Network, full: Sequence[Stage], adam: Adam = Adam()) -> Design:
+        """How a network is trained in the given stages, within this budget."""
         limits = [self.epochs, *[self.refit_epochs] * (len(full) - 1)]
-        return tuple(
+        stages = tuple(
             replace(stage, max_epochs=limit or stage.max_epochs)
             for stage, limit in zip(full, limits, strict=True)
         )
+        return Design(network, stages, adam, Batching(self.batch_size))
 
-    def size(self, full: Size) -> Size:
-        """A picture size, scaled down."""
-        return full[0] // self.narrower, full[1] // self.narrower
-
-    def dense(self, units: int, dropout: float) -> tuple[Layer, ...]:
-        """A rectified layer and its dropout, scaled down."""
-        return Dense(units // self.narrower), Dropout(dropout / self.narrower)
+    def photo_pass(self, stage: int, epoch: int) -> int:
+        """The number, from 1, of the pass of augmentation that an epoch trains on."""
+        if self.photo_passes:
+            return min(stage, self.photo_passes)
+        return (epoch - 1) * len(MULTIMODAL_STAGES) + stage
 
 
 FULL = Budget()
 QUICK = Budget(
     narrower=8,
-    epochs=6,
-    refit_epochs=1,
-    words=1000,
-    trees=TreeSettings(depth=5, rate=0.25, max_trees=12, min_leaf_share=0.002),
+    epochs=10,
+    refit_epochs=2,
+    photo_passes=2,
+    trees=TreeSettings(depth=5, rate=0.25, max_trees=12),
 )
 
 
 def dense_design(slots: int, budget: Budget = FULL) -> Design:
     """A feed-forward network over the attributes."""
-    network = Network({"numbers": _attribute_branch(slots, budget, 0.5, 0.25)}, _head(budget, 0.5))
-    return Design(network, budget.stages(DENSE_STAGES), Adam(beta_1=0.992, epsilon=2e-6))
+    network = _network(slots, {}, DENSE_DROPOUT, budget)
+    return budget.design(network, DENSE_STAGES, Adam(beta_1=0.992, epsilon=2e-6))
 
 
 def text_design(slots: int, budget: Budget = FULL) -> Design:
-    """One head over the attributes and the description's vector."""
-    return Design(Network(_text_branches(slots, budget), _head(budget)), budget.stages(TEXT_STAGES))
+    """One joint layer over the attributes and the description's vector."""
+    network = _network(slots, {"vector": VECTOR_SIZE}, JOINT_DROPOUT, budget)
+    return budget.design(network, TEXT_STAGES)
 
 
 def multimodal_design(slots: int, photo_width: int, budget: Budget = FULL) -> Design:
     """The text network with a third branch for the photo's vector and the flag for having one."""
-    photo = (Input(photo_width + 1), *budget.dense(512, _BRANCH_DROPOUT))
-    network = Network(_text_branches(slots, budget) | {"photo": photo}, _head(budget))
-    return Design(network, budget.stages(MULTIMODAL_STAGES))
-
-
-def word_order_design(slots: int, budget: Budget = FULL) -> Design:
-    """The text network with embeddings and two recurrent layers in place of the fixed vector."""
-    # Recurrent layers cost their square at every word, so a reduced run narrows them more.
-    embedded, first, second = (max(units // budget.narrower**2, 8) for units in (256, 1024, 512))
-    reader = (Embedding(embedded, budget.words), Lstm(first), Lstm(second), WordPooling())
-    words = (*reader, BatchNorm(), *budget.dense(256, _BRANCH_DROPOUT))
-    network = Network({"numbers": _attribute_branch(slots, budget), "ids": words}, _head(budget))
-    return Design(network, budget.stages(TEXT_STAGES[:3]), batching=Batching(min_steps=16))
-
-
-def finetuning_design(slots: int, filters: int, budget: Budget = FULL) -> Design:
-    """The text network with a convolutional branch, which is unfrozen from the top down."""
-    backbone = (Input(3), Convolution(filters, stride=2), Convolution(2 * filters, stride=2))
-    pixels = (*backbone, GlobalAverage(), BatchNorm(), *budget.dense(512, _BRANCH_DROPOUT))
-    stages = [
-        replace(stage, frozen={"pixels": layers})
-        for stage, layers in zip(MULTIMODAL_STAGES, FINETUNING_FROZEN)
-    ]
-    return Design(
-        Network(_text_branches(slots, budget) | {"pixels": pixels}, _head(budget)),
-        budget.stages(stages),
-        batching=Batching(batch_size=30 * budget.narrower, max_shard_rows=10_000 * budget.narrower),
-    )
+    vectors = {"vector": VECTOR_SIZE, "photo": photo_width + 1}
+    return budget.design(_network(slots, vectors, JOINT_DROPOUT, budget), MULTIMODAL_STAGES)
 
 
-def _attribute_branch(
-    slots: int, budget: Budget, first_dropout: float = 0.25, last_dropout: float = _BRANCH_DROPOUT
-) -> tuple[Layer, ...]:
-    return (
-        Input(len(NUMBER_COLUMNS)),
-        SlotDense(1024 // budget.narrower, min(max(slots, 1), MAX_SLOTS)),
-        BatchNorm(),
-        Dropout(first_dropout / budget.narrower),
-        *budget.dense(512, last_dropout),
-    )
-
+def further_design(network: Network, rate: float, budget: Budget = FULL) -> Design:
+    """One more stage for a network that has been trained before."""
+    later_stage = replace(budget, epochs=budget.refit_epochs)
+    return later_stage.design(network, [replace(TEXT_STAGES[1], rate=rate)])
 
-def _text_branches(slots: int, budget: Budget) -> dict[str, tuple[Layer, ...]]:
-    return {
-        "numbers": _attribute_branch(slots, budget),
-        "vector": (Input(VECTOR_SIZE), *budget.dense(256, _BRANCH_DROPOUT)),
-    }
 
-
-def _head(budget: Budget, dropout: float = 0.25) -> tuple[Layer, ...]:
-    return (*budget.dense(256, dropout), Dense(1, linear=True))
+def _network(
+    slots: int, vectors: Mapping[str, int], dropout: Mapping[str, float], budget: Budget
+) -> Network:
+    layers = (FIRST, SECOND, *vectors, JOINT)
+    return Network(
+        slots,
+        widths={"numbers": len(NUMBER_COLUMNS), **vectors},
+        units={name: UNITS[name] // budget.narrower for name in layers},
+        dropout={name: dropout[name] for name in layers},
+    )

@@ -1,13 +1,12 @@
-"""A price network: one branch of layers per input column, joined under one head.
+"""The price network, and the arithmetic that one task does with it on one batch.
 
-The head ends in one linear unit, which is read as the logarithm of the price. That keeps every
-price positive and makes a step in the weights a relative change of it, which is what MAPE counts.
+Spark ML has no neural regressor. This one has a fixed shape: two layers over the attributes, one
+over each further vector, a joint layer over all of those, and one linear output.
 """
 
 import io
 import json
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -16,138 +15,143 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import as_bytes, as_matrix, as_padded_matrix
-from forecourt.models.layers import LAYERS, Batch, Layer
+from forecourt.functions.arrays import as_matrix, as_padded_matrix
 from forecourt.sources.storage import read_bytes, write_bytes
 
-HEAD = "head"
-# Weights are named "<branch>.<position of the layer>.<part>".
+FIRST, SECOND, JOINT, OUTPUT = "first", "second", "joint", "output"
+# The first layer's weights for the one-hot indicators, with one row per slot.
+SLOT_ROWS = "first.slots"
+
+# Weights are named "<layer>.<part>".
 Weights = dict[str, np.ndarray]
 # Input columns by name, each with one entry per row along its first axis.
 Arrays = dict[str, np.ndarray]
 
-# Further columns that a branch's layers read.
-_COMPANIONS = {"numbers": ("hot_slots",), "pixels": ("height",)}
-_INDEX_COLUMNS = ("hot_slots", "ids")
-_MAX_LOG_PRICE = 60.0
-# The error's slope is the ratio of prediction to price. Unbounded, one mistyped price would
-# outweigh its batch, and a network that prices everything near zero would never recover.
-_SLOPE_RANGE = (0.2, 5.0)
-_SCORING_ROWS, _SCORING_VALUES = 512, 2_000_000
+_VARIANCE_FLOOR = 1e-3
+_SCORING_ROWS = 512
 
 
 @dataclass(frozen=True)
 class Network:
-    """The layers of a network. ``branches`` is keyed by the column that each branch reads."""
+    """The sizes of a network.
+
+    It reads ``hot_slots`` and the columns in ``widths``: ``numbers`` and any further vectors.
+    ``units`` and ``dropout`` are keyed by layer, and a vector's layer has the vector's name. All
+    hidden layers are rectified, and the first is batch-normalized (Ioffe and Szegedy, 2015).
+    """
 
-    branches: Mapping[str, Sequence[Layer]]
-    head: Sequence[Layer]
+    slots: int
+    widths: Mapping[str, int]
+    units: Mapping[str, int]
+    dropout: Mapping[str, float]
 
     @property
     def inputs(self) -> list[str]:
         """The columns that the network reads."""
-        return [name for branch in self.branches for name in (branch, *_COMPANIONS.get(branch, ()))]
-
-    def initial_weights(self, log_price: float, seed: int) -> Weights:
-        """Random weights that price every row near the given logarithm of a price."""
-        random, weights = np.random.default_rng(seed), {}
+        return ["hot_slots", *self.widths]
 
-        def start(name: str, layers: Sequence[Layer], width: int = 0) -> int:
-            for place, layer in enumerate(layers):
-                parts, width = layer.initial(width, random)
-                weights.update({f"{name}.{place}.{part}": value for part, value in parts.items()})
-            return width
-
-        start(HEAD, self.head, sum(start(name, layers) for name, layers in self.branches.items()))
-        weights[f"{HEAD}.{len(self.head) - 1}.bias"] += log_price
+    @property
+    def _branches(self) -> list[str]:
+        """The layers that feed the joint one."""
+        return [SECOND, *(name for name in self.widths if name != "numbers")]
+
+    def initial_weights(self, typical_price: float, seed: int) -> Weights:
+        """Random weights that price every row at ``typical_price``, the unit of the output."""
+        random, units = np.random.default_rng(seed), self.units
+        fan_in = {
+            **self.widths,
+            FIRST: self.widths["numbers"],
+            SECOND: units[FIRST],
+            JOINT: sum(units[name] for name in self._branches),
+        }
+        zeros, ones = np.zeros(units[FIRST]), np.ones(units[FIRST])
+        weights = {
+            SLOT_ROWS: np.zeros((self.slots, units[FIRST]), np.float32),
+            **{"norm.scale": ones, "norm.shift": zeros, "norm.mean": zeros, "norm.variance": ones},
+            "output.kernel": np.zeros((units[JOINT], 1)),
+            "output.bias": np.ones(1),
+            "output.unit": np.array([typical_price]),
+        }
+        for name, size in units.items():
+            deviation = np.sqrt(2 / (fan_in[name] + size))
+            weights[f"{name}.kernel"] = random.normal(0, deviation, (fan_in[name], size))
+            weights[f"{name}.bias"] = np.zeros(size)
         return {name: value.astype(np.float32) for name, value in weights.items()}
 
     def arrays(self, rows: pa.RecordBatch) -> Arrays:
         """The input columns of some rows."""
-        columns = {}
-        for name in self.inputs:
-            if name in _INDEX_COLUMNS:
-                columns[name] = as_padded_matrix(rows[name], filler=-1)
-            elif name == "pixels":
-                height = rows["height"][0].as_py()
-                columns[name] = as_bytes(rows[name]).reshape(len(rows), height, -1, 3)
-            elif name in self.branches:
-                columns[name] = as_matrix(rows[name])
-        return columns
+        slots = as_padded_matrix(rows["hot_slots"], filler=-1)
+        return {"hot_slots": slots} | {name: as_matrix(rows[name]) for name in self.widths}
 
     def prices(self, weights: Weights, rows: pa.RecordBatch) -> np.ndarray:
-        """The price of each row, computed a bounded number of values at a time."""
-        step = int(np.clip(_SCORING_VALUES * len(rows) // max(rows.nbytes, 1), 1, _SCORING_ROWS))
-        parts = (self.arrays(rows.slice(start, step)) for start in range(0, len(rows), step))
-        return np.concatenate([[], *(self._forward(weights, part, None)[0] for part in parts)])
-
-    def gradients(
-        self,
-        weights: Weights,
-        inputs: Arrays,
-        labels: np.ndarray,
-        random: np.random.Generator,
-        frozen: Mapping[str, int],
-    ) -> dict:
-        """The gradient of some rows' MAPE, but for the first ``frozen`` layers of each branch."""
-        prices, tapes, widths = self._forward(weights, inputs, random)
-        ratio = prices / labels
-        slope = np.sign(ratio - 1) * ratio.clip(*_SLOPE_RANGE) / len(labels)
+        """The price of each row, computed a bounded number at a time."""
+        starts = range(0, len(rows), _SCORING_ROWS)
+        parts = (self.arrays(rows.slice(start, _SCORING_ROWS)) for start in starts)
+        return np.concatenate([[], *(self.forward(weights, part)["prices"] for part in parts)])
+
+    def forward(
+        self, weights: Weights, inputs: Arrays, random: np.random.Generator | None = None
+    ) -> Arrays:
+        """The ``prices`` and what their gradient needs. ``random`` is given only while training."""
+        precision, seen = weights[SLOT_ROWS].dtype, {}
+
+        def dense(name: str, x: np.ndarray, added=0) -> np.ndarray:
+            x = seen[f"{name}.input"] = np.asarray(x, precision)
+            sums = x @ weights[f"{name}.kernel"] + weights[f"{name}.bias"] + added
+            seen[f"{name}.active"] = (sums > 0) | (name == OUTPUT)
+            return sums * seen[f"{name}.active"]
+
+        def dropout(name: str, x: np.ndarray) -> np.ndarray:
+            if random is None:
+                return x
+            kept = random.random(x.shape, np.float32) >= self.dropout[name]
+            seen[f"{name}.kept"] = kept / precision.type(1 - self.dropout[name])
+            return x * seen[f"{name}.kept"]
+
+        seen["slots"], seen["indicators"] = _indicators(inputs["hot_slots"], precision)
+        x = dense(FIRST, inputs["numbers"], seen["indicators"] @ weights[SLOT_ROWS][seen["slots"]])
+        seen["norm.mean"] = x.mean(axis=0) if random else weights["norm.mean"]
+        seen["norm.variance"] = x.var(axis=0) if random else weights["norm.variance"]
+        seen["scores"] = (x - seen["norm.mean"]) / np.sqrt(seen["norm.variance"] + _VARIANCE_FLOOR)
+        x = dropout(FIRST, seen["scores"] * weights["norm.scale"] + weights["norm.shift"])
+        ends = [dropout(name, dense(name, inputs.get(name, x))) for name in self._branches]
+        output = dense(OUTPUT, dropout(JOINT, dense(JOINT, np.hstack(ends))))
+        return seen | {"prices": output[:, 0] * weights["output.unit"]}
+
+    def gradients(self, weights: Weights, seen: Arrays, labels: np.ndarray) -> Weights:
+        """The gradient of a batch's MAPE. That of the slots has rows only for ``seen["slots"]``."""
         found = {}
 
-        def unwind(name: str, gradient: np.ndarray) -> np.ndarray:
-            for place in reversed(range(frozen.get(name, 0), len(tapes[name]))):
-                gradient, parts = tapes[name][place](gradient)
-                found.update({f"{name}.{place}.{part}": value for part, value in parts.items()})
+        def back(name: str, gradient: np.ndarray) -> np.ndarray:
+            gradient = gradient * seen[f"{name}.active"]
+            found[f"{name}.kernel"] = seen[f"{name}.input"].T @ gradient
+            found[f"{name}.bias"] = gradient.sum(axis=0)
             return gradient
 
-        joined = unwind(HEAD, slope.astype(prices.dtype)[:, None])
-        for name, gradient in zip(self.branches, np.split(joined, np.cumsum(widths), axis=1)):
-            unwind(name, gradient)
+        def through(name: str, gradient: np.ndarray) -> np.ndarray:
+            return back(name, gradient * seen.get(f"{name}.kept", 1)) @ weights[f"{name}.kernel"].T
+
+        slope = np.sign(seen["prices"] - labels) * weights["output.unit"] / labels / len(labels)
+        joined = through(JOINT, through(OUTPUT, slope.astype(seen["prices"].dtype)[:, None]))
+        bounds = np.cumsum([self.units[name] for name in self._branches])
+        second, *others = np.hsplit(joined, bounds[:-1])
+        for name, gradient in zip(self._branches[1:], others):
+            back(name, gradient * seen[f"{name}.kept"])
+
+        gradient, scores = through(SECOND, second) * seen["first.kept"], seen["scores"]
+        found["norm.scale"], found["norm.shift"] = (gradient * scores).sum(0), gradient.sum(0)
+        gradient -= (found["norm.shift"] + scores * found["norm.scale"]) / len(labels)
+        gradient *= weights["norm.scale"] / np.sqrt(seen["norm.variance"] + _VARIANCE_FLOOR)
+        found[SLOT_ROWS] = seen["indicators"].T @ back(FIRST, gradient)
         return found
 
-    def to_json(self) -> str:
-        """The layers as text that :meth:`from_json` reads."""
-        parts = {
-            name: [[type(layer).__name__, asdict(layer)] for layer in layers]
-            for name, layers in {**self.branches, HEAD: self.head}.items()
-        }
-        return json.dumps(parts)
 
-    @classmethod
-    def from_json(cls, text: str | bytes) -> "Network":
-        """The network that :meth:`to_json` described."""
-        parts = {
-            name: tuple(LAYERS[kind](**sizes) for kind, sizes in layers)
-            for name, layers in json.loads(text).items()
-        }
-        return cls(head=parts.pop(HEAD), branches=parts)
-
-    def _forward(self, weights: Weights, inputs: Arrays, random: np.random.Generator | None):
-        """The prices, each layer's way back by branch, and the width of each branch's output."""
-        precision = next(iter(weights.values())).dtype
-        batch = Batch({name: _as_input(name, inputs[name], precision) for name in inputs}, random)
-        by_layer, tapes = defaultdict(dict), {}
-        for key, value in weights.items():
-            layer_name, _, part = key.rpartition(".")
-            by_layer[layer_name][part] = value
-
-        def run(name: str, layers: Sequence[Layer], x: np.ndarray) -> np.ndarray:
-            tapes[name] = []
-            for place, layer in enumerate(layers):
-                x, backward = layer(by_layer[f"{name}.{place}"], x, batch)
-                tapes[name].append(backward if random else None)
-            return x
-
-        ends = [run(name, layers, batch.columns[name]) for name, layers in self.branches.items()]
-        log_prices = run(HEAD, self.head, np.hstack(ends))[:, 0]
-        return np.exp(np.minimum(log_prices, _MAX_LOG_PRICE)), tapes, [end.shape[1] for end in ends]
-
-
-def _as_input(name: str, values: np.ndarray, precision: np.dtype) -> np.ndarray:
-    if name in _INDEX_COLUMNS:
-        return values
-    return values.astype(precision) / 255 if name == "pixels" else np.asarray(values, precision)
+def _indicators(hot_slots: np.ndarray, precision: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that a batch uses, and a column for each. Its cost thus ignores all others."""
+    used, columns = np.unique(hot_slots[hot_slots >= 0], return_inverse=True)
+    indicators = np.zeros((len(hot_slots), len(used)), precision)
+    indicators[np.nonzero(hot_slots >= 0)[0], columns] = 1
+    return used, indicators
 
 
 class NetworkModel(Model):
@@ -158,26 +162,26 @@ class NetworkModel(Model):
         self.network, self.weights = network, weights
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the layers and the weights as one file in the folder."""
+        """Write the sizes and the weights as one file in the folder."""
         content = io.BytesIO()
-        np.savez(content, layers=self.network.to_json(), **self.weights)
+        np.savez(content, sizes=json.dumps(asdict(self.network)), **self.weights)
         write_bytes(spark, f"{folder}/network.npz", content.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NetworkModel":
         """Read a model written by :meth:`save`, to score with or to train further."""
         stored = dict(np.load(io.BytesIO(read_bytes(spark, f"{folder}/network.npz"))))
-        return cls(Network.from_json(stored.pop("layers").item()), stored)
+        return cls(Network(**json.loads(stored.pop("sizes").item())), stored)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        network, shared = self.network, dataset.sparkSession.sparkContext.broadcast(self.weights)
-
         # Matrix products round differently from one position in a batch to another. Working in
         # double precision and keeping two decimals gives equal rows equal prices all the same.
+        precise = {name: value.astype(float) for name, value in self.weights.items()}
+        network, shared = self.network, dataset.sparkSession.sparkContext.broadcast(precise)
+
         @F.arrow_udf("double")
         def network_price(*columns: pa.Array) -> pa.Array:
-            weights = {name: value.astype(float) for name, value in shared.value.items()}
             rows = pa.record_batch(list(columns), network.inputs)
-            return pa.array(network.prices(weights, rows).round(2))
+            return pa.array(network.prices(shared.value, rows).round(2))
 
         return dataset.withColumn("prediction", network_price(*network.inputs))

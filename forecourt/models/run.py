@@ -1,10 +1,11 @@
 """One training run: its inputs, its folder, and the models fitted in it.
 
 The folder holds the training sets, the encodings, and one subfolder per model. Whatever an earlier
-run with the same listings and settings finished there is loaded instead of being made again.
+run finished there from the same files and settings is loaded instead of being made again.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 from typing import NamedTuple
 
@@ -17,30 +18,27 @@ from forecourt.functions.numbers import round_price
 from forecourt.models import designs
 from forecourt.models.baseline import MedianBaseline, MedianBaselineModel
 from forecourt.models.designs import FULL, Budget
-from forecourt.models.photo_encoders import Backbone, ColourGrid
-from forecourt.models.saved import SavedRun
-from forecourt.models.stages import Design, NetworkRegressor
+from forecourt.models.photo_encoders import Backbone, ColourGrid, PhotoEncoder
+from forecourt.models.saved import PHOTO_STATISTICS, SavedRun
+from forecourt.models.stages import Design, NetworkRegressor, Variants
 from forecourt.models.trees import BoostedTrees
 from forecourt.operators import examples, prices
-from forecourt.operators.augmentation import augment, only_steps
-from forecourt.operators.corpus import descriptions, tokenized
-from forecourt.operators.pictures import stored_filters
+from forecourt.operators.augmentation import FULL_RECIPE, augment
+from forecourt.operators.corpus import clean_corpus, tokenized
+from forecourt.operators.joins import lookup
+from forecourt.operators.partitions import spread
+from forecourt.operators.pictures import read_pictures_for
 from forecourt.operators.splits import HOLDOUT, SCORE, TRAIN, with_holdout
 from forecourt.operators.text_vectors import TextVectorizer, TextVectorModel
 from forecourt.operators.training_sets import EXAMPLE_KEY, TrainingSets
-from forecourt.operators.vocabulary import SequenceEncoder, SequenceEncoding
 from forecourt.session import computed_once, run_together
 from forecourt.sources import storage
-from forecourt.sources.photos import read_pictures
 from forecourt.sources.price_files import write_price_files
 from forecourt.sources.storage import is_done, mark_done, materialize, save_table
-from forecourt.sources.tables import read_listings, read_table
+from forecourt.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Light and colour say something about a car's state, so fine-tuning leaves them as they are.
-FINETUNING_RECIPE = only_steps("flip", "rotate")
-
 
 class Fitted(NamedTuple):
     """A fitted model, its name in the run, and the examples in the form in which it reads them."""
@@ -49,18 +47,18 @@ class Fitted(NamedTuple):
     model: Model
     examples: DataFrame
 
-    def predictions(self) -> DataFrame:
-        """The ``prediction`` and ``rounded`` price of each hold-out and scoring listing."""
-        kept = [*EXAMPLE_KEY, "price", *{"has_photo"}.intersection(self.examples.columns)]
-        scored = self.model.transform(self.examples.where(F.col("split") != TRAIN))
-        return scored.select(*kept, "prediction", round_price(F.col("prediction")).alias("rounded"))
+    def predictions(self, splits: Sequence[str] = (HOLDOUT, SCORE)) -> DataFrame:
+        """The ``prediction`` and ``rounded`` price of each listing in the given splits."""
+        told = [name for name in ("has_photo", "clean_text") if name in self.examples.columns]
+        scored = self.model.transform(self.examples.where(F.col("split").isin(*splits)))
+        rounded = round_price(F.col("prediction")).alias("rounded")
+        return scored.select(*EXAMPLE_KEY, "price", *told, "prediction", rounded)
 
 
 class TrainingRun:
     """Builds each model's examples on demand and fits the model on them.
 
-    ``backbone_file`` names a pretrained ONNX network through which the multimodal model sees the
-    photos. Without one it sees their colours on a grid.
+    With ``labelled_only``, the run needs no listings to be priced: it fits models for later use.
     """
 
     def __init__(
@@ -70,24 +68,15 @@ class TrainingRun:
         output_dir: str | None = None,
         budget: Budget = FULL,
         seed: int = SEED,
-        backbone_file: str | None = None,
+        labelled_only: bool = False,
     ):
         self.spark, self.data_dir, self.budget, self.seed = spark, data_dir, budget, seed
-        self.listings = read_listings(spark, data_dir)
+        names = ["train_listings"] if labelled_only else ["train_listings", "test_listings"]
+        train, *test = (read_table(spark, data_dir, name) for name in names)
+        self.listings = train, test[0] if test else train.drop("price").limit(0)
         self.folder = storage.output_folder(spark, output_dir, "training_run")
         self.saved = SavedRun(spark, self.folder)
-        backbone = Backbone.read(spark, backbone_file) if backbone_file else None
-        self.photo_encoder = backbone or ColourGrid()
-        settings = {
-            "data_dir": str(data_dir),
-            "listing_bytes": [storage.stored_bytes(table) for table in self.listings],
-            "budget": asdict(budget),
-            "seed": seed,
-            "backbone_sha256": backbone and backbone.digest,
-        }
-        storage.claim(spark, self.folder, settings)
-        if backbone:
-            backbone.save(spark, self.folder)
+        self._claim(self.folder, names, budget=asdict(budget), seed=seed)
         if budget != FULL:
             log.warning("This run fits reduced models: %s", budget)
 
@@ -106,13 +95,9 @@ class TrainingRun:
     @computed_once
     def text_examples(self) -> DataFrame:
         """The same with the description's ``vector``, whose representation is saved."""
-        described = examples.with_words(self.sets.examples(), *self.listings)
-        if TextVectorModel.exists(self.spark, self.folder):
-            vectors = TextVectorModel.load(self.spark, self.folder)
-        else:
-            training = described.where(F.col("split") == TRAIN)
-            vectors = TextVectorizer().fit(training).save(self.folder)
-        return examples.with_text_vectors(described, vectors)
+        listings = examples.split_listings(*self.listings, self.seed)
+        rows = self._with_vectors(listings, "description", self.folder)
+        return materialize(rows.drop("description"))
 
     def baseline(self) -> DataFrame:
         """The price guide's ``prediction`` for each held-out listing. It is fitted on raw rows."""
@@ -131,7 +116,8 @@ class TrainingRun:
         if is_done(self.spark, folder):
             model = self.saved.model("trees")
         else:
-            model = BoostedTrees(self.budget.trees, self.seed).fit(self.attribute_examples)
+            booster = BoostedTrees(self._slots, self.budget.trees, self.seed)
+            model = booster.fit(self.attribute_examples)
             model.save(self.spark, folder)
             mark_done(self.spark, folder)
         return Fitted("trees", model, self.attribute_examples)
@@ -145,84 +131,120 @@ class TrainingRun:
         """A network on attributes and descriptions."""
         return self._fit("text", designs.text_design(self._slots, self.budget), self.text_examples)
 
-    def multimodal(self) -> Fitted:
-        """A network on attributes, descriptions and photos, also for listings without a photo."""
-        encoder = self.photo_encoder
-        described, photo_vectors = run_together(
-            self.spark,
-            lambda: self.text_examples,
-            lambda: materialize(encoder.transform(self._pictures)),
+    def clean_text(self) -> Fitted:
+        """The same network on cleaned and lemmatized descriptions."""
+        folder, word_lists = f"{self.folder}/clean_text", ["stopwords", "lemmas"]
+        tables = [read_table(self.spark, self.data_dir, name) for name in word_lists]
+        self._claim(folder, word_lists)
+        listings = clean_corpus(spread(examples.split_listings(*self.listings, self.seed)), *tables)
+        rows = materialize(self._with_vectors(listings, "clean_text", folder))
+        return self._fit("clean_text", designs.text_design(self._slots, self.budget), rows)
+
+    def multimodal(self, backbone: Backbone | None = None) -> Fitted:
+        """A network on attributes, descriptions and photos, also for listings without a photo.
+
+        It sees the photos through a pretrained ``backbone``, or else as their colours on a grid.
+        """
+        encoder = backbone or ColourGrid()
+        described, (vectors, statistics) = run_together(
+            self.spark, lambda: self.text_examples, lambda: self._pooled("multimodal", encoder)
         )
-        rows = examples.with_photo_vectors(described, photo_vectors, encoder.width)
+        rows = examples.with_photo_vectors(described, vectors, statistics, encoder.width)
         design = designs.multimodal_design(self._slots, encoder.width, self.budget)
         return self._fit("multimodal", design, rows)
 
-    def word_order(self) -> Fitted:
-        """A network that reads each description word by word, beside the attributes."""
-        if not SequenceEncoding.exists(self.spark, self.folder):
-            corpus = tokenized(descriptions(*self.listings))
-            SequenceEncoder(self.budget.words).fit(corpus).save(self.folder)
-        described = examples.with_words(self.sets.examples(), *self.listings)
-        rows = SequenceEncoding.load(self.spark, self.folder).transform(described).drop("words")
-        return self._fit("word_order", designs.word_order_design(self._slots, self.budget), rows)
-
-    def finetuned(self) -> Fitted:
-        """A network that reads the pixels through the stored photo model and goes on training it.
+    def augmented(self, backbone: Backbone) -> tuple[Fitted, DataFrame]:
+        """The multimodal network, trained on photos that are augmented before the backbone.
 
-        Photos are kept at their stored size. Each epoch resizes them and augments them anew.
+        Also returns the ``photo`` vector that each example had in the first epoch.
         """
-        _, kernel, bias = stored_filters(read_table(self.spark, self.data_dir, "model_weights"))
-        layer = designs.PRETRAINED_LAYER
-
-        def prepare(rows: DataFrame, stage: int, epoch: int) -> DataFrame:
-            size = self.budget.size(designs.FINETUNING_SIZES[stage - 1])
-            marks = {"variant": F.lit(f"{stage}.{epoch}"), "augmented": F.col("split") == TRAIN}
-            return augment(rows.withColumns(marks), FINETUNING_RECIPE, self.seed, size)
-
-        name, model, rows = self._fit(
-            "finetuned",
-            designs.finetuning_design(self._slots, len(bias), self.budget),
-            examples.with_pictures(self.text_examples, self._pictures),
-            initial={f"{layer}.kernel": kernel, f"{layer}.bias": bias},
-            prepare=prepare,
+        described, (plain, statistics) = run_together(
+            self.spark, lambda: self.text_examples, lambda: self._pooled("augmented", backbone)
         )
-        unseen = rows.where(F.col("split") != TRAIN)
-        return Fitted(name, model, prepare(unseen, model.best_stage, epoch=0))
+        trains, keys = F.col("split") == TRAIN, described.select(EXAMPLE_KEY)
+        training = materialize(keys.where(trains))
+        pictures = lookup(self._pictures(backbone), training, ["sell_id"])
+        unaltered = lookup(keys.where(~trains), plain, ["sell_id"])
+
+        def vectors(number: int) -> DataFrame:
+            marked = pictures.withColumn("variant", F.lit(number))
+            altered = backbone.transform(augment(marked, FULL_RECIPE, self.seed, backbone.size))
+            return materialize(altered.select(*EXAMPLE_KEY, "photo").unionByName(unaltered))
 
-    def submit(self, fitted: Fitted) -> DataFrame:
-        """Write a model's predictions, its hold-out errors, and its raw and rounded price files.
+        def with_photos(own: DataFrame) -> DataFrame:
+            return examples.with_photo_vectors(described, own, statistics, backbone.width)
+
+        def of_pass(number: int) -> DataFrame:
+            return with_photos(first if number == 1 else vectors(number))
+
+        first, passes = vectors(1), Variants(self.budget.photo_pass, of_pass)
+        design = designs.multimodal_design(self._slots, backbone.width, self.budget)
+        return self._fit("augmented", design, with_photos(plain), variants=passes), first
+
+    def evaluate(self, fitted: Fitted, splits: Sequence[str] = (HOLDOUT, SCORE)) -> DataFrame:
+        """Write a model's predictions and its hold-out errors, and return the former.
 
         They come from the model as read back from its files, which are what is handed on.
         """
         name, folder = fitted.name, f"{self.folder}/{fitted.name}"
         reloaded = Fitted(name, self.saved.model(name), fitted.examples)
-        scored = save_table(reloaded.predictions(), folder, "predictions")
-        errors = scored.where((F.col("split") == HOLDOUT) & (F.col("price") > 0)).agg(
-            *prices.error_aggregates(F.col("prediction"), F.col("price"))
-        )
-        files = {"prediction": name, "rounded": f"{name}_rounded"}
+        scored = save_table(reloaded.predictions(splits), folder, "predictions")
+        report = save_table(holdout_errors(scored), folder, "holdout_errors").head()
+        log.info("%s: hold-out MAPE %s on %s listings", name, report["mape"], report["n_scored"])
+        return scored
+
+    def submit(self, fitted: Fitted, splits: Sequence[str] = (HOLDOUT, SCORE)) -> DataFrame:
+        """:meth:`evaluate` a model, and write its raw and rounded price files."""
         template = read_table(self.spark, self.data_dir, "submission_template")
+        name, scored = fitted.name, self.evaluate(fitted, splits)
+        files = {"prediction": name, "rounded": f"{name}_rounded"}
         lines = prices.on_template(template, scored.where(F.col("split") == SCORE))
-        report, _ = run_together(
-            self.spark,
-            lambda: save_table(errors, folder, "holdout_errors").head(),
-            lambda: write_price_files(lines.withColumnsRenamed(files), folder, [*files.values()]),
-        )
-        log.info("%s: hold-out MAPE %s on %s listings", name, report["mape"], report["n_scored"])
+        named = lines.select("sell_id", *files).withColumnsRenamed(files)
+        write_price_files(named, f"{self.folder}/{name}", [*files.values()])
         return scored
 
     @computed_once
     def _slots(self) -> int:
         return self.sets.encoding.layout.count()
 
-    @computed_once
-    def _pictures(self) -> DataFrame:
-        return read_pictures(self.spark, self.data_dir)
+    def _claim(self, folder: str, tables: Sequence[str], **settings) -> None:
+        files = storage.fingerprint(self.spark, self.data_dir, tables)
+        storage.claim(self.spark, folder, settings | {"tables": tables, "files": files})
 
-    def _fit(self, name: str, design: Design, rows: DataFrame, **options) -> Fitted:
+    def _with_vectors(self, listings: DataFrame, text: str, folder: str) -> DataFrame:
+        """Examples with the vector of a text column, whose representation lies in ``folder``."""
+        described = examples.described_examples(listings, self.sets.encoding, text)
+        if not TextVectorModel.exists(self.spark, folder):
+            training = tokenized(described.where(F.col("split") == TRAIN), text)
+            TextVectorizer().fit(training).save(folder)
+        return examples.with_text_vectors(described, TextVectorModel.load(self.spark, folder), text)
+
+    def _pictures(self, encoder: PhotoEncoder) -> DataFrame:
+        return read_pictures_for(self.spark, self.data_dir, encoder.size)
+
+    def _pooled(self, name: str, encoder: PhotoEncoder) -> tuple[DataFrame, DataFrame]:
+        """Every photo's vector and their statistics. The model's folder keeps how they are made."""
         folder = f"{self.folder}/{name}"
-        model = NetworkRegressor(design, folder, self.seed, **options).fit(rows)
-        model.save(self.spark, self.saved.model_folder(name))
-        mark_done(self.spark, self.saved.model_folder(name))
-        save_table(model.epochs(self.spark).coalesce(1), folder, "history")
-        return Fitted(name, model, rows)
+        self._claim(folder, ["photos"], backbone_sha256=encoder.digest)
+        encoder.save(self.spark, folder)
+        vectors = materialize(encoder.transform(self._pictures(encoder)))
+        return vectors, save_table(examples.photo_statistics(vectors), folder, PHOTO_STATISTICS)
+
+    def _fit(self, name: str, design: Design, rows: DataFrame, **options) -> Fitted:
+        regressor = NetworkRegressor(design, f"{self.folder}/{name}", self.seed, **options)
+        return Fitted(name, fit_and_save(regressor, rows), rows)
+
+
+def fit_and_save(regressor: NetworkRegressor, rows: DataFrame) -> Model:
+    """Fit a network, and save its best weights as ``model`` beside the table ``history``."""
+    spark, folder, model = rows.sparkSession, regressor.folder, regressor.fit(rows)
+    model.save(spark, f"{folder}/model")
+    mark_done(spark, f"{folder}/model")
+    save_table(model.epochs(spark).coalesce(1), folder, "history")
+    return model
+
+
+def holdout_errors(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """The errors of a column of predictions on the held-out rows with a positive price."""
+    judged = scored.where((F.col("split") == HOLDOUT) & (F.col("price") > 0))
+    return judged.agg(*prices.error_aggregates(F.col(prediction), F.col("price")))

@@ -9,52 +9,69 @@ from forecourt.models.network import NetworkModel
 from forecourt.models.photo_encoders import saved_photo_encoder
 from forecourt.models.trees import BoostedTreesModel
 from forecourt.operators import examples
-from forecourt.operators.corpus import tokenized
 from forecourt.operators.encoding import FeatureEncoding
-from forecourt.operators.joins import lookup
 from forecourt.operators.prices import MODELS
 from forecourt.operators.text_vectors import TextVectorModel
 from forecourt.operators.training_sets import with_numbers
-from forecourt.sources.storage import is_done, materialize
+from forecourt.sources.storage import claimed_settings, is_done, load_table, materialize
+
+PHOTO_STATISTICS = "photo_statistics"
 
 
 class SavedRun:
-    """The encodings and models in a run's folder. Nothing here is fitted again."""
+    """The encodings and models in a run's folder. Nothing here is fitted again, or written."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder = spark, str(folder)
+
+    @property
+    def seed(self) -> int:
+        """The seed that decided which listings the run held out."""
+        return claimed_settings(self.spark, self.folder)["seed"]
 
     def model_folder(self, name: str) -> str:
         """Where the named model is saved."""
         return f"{self.folder}/{name}/model"
 
     def finished_models(self) -> list[str]:
-        """Which of the four learned models the run has saved."""
-        return [name for name in MODELS if is_done(self.spark, self.model_folder(name))]
+        """Which of the four learned models the run has saved. None at all is an error."""
+        if not (names := [name for name in MODELS if is_done(self.spark, self.model_folder(name))]):
+            raise ValueError(f"{self.folder} holds no finished model")
+        return names
 
     def model(self, name: str) -> Model:
         """The named model, as read from its files."""
         kind = BoostedTreesModel if name == "trees" else NetworkModel
         return kind.load(self.spark, self.model_folder(name))
 
+    def predictions(self, name: str) -> DataFrame:
+        """The prices that the named model gave in the run itself."""
+        return load_table(self.spark, f"{self.folder}/{name}", "predictions")
+
+    def text_examples(self, train: DataFrame, test: DataFrame) -> DataFrame:
+        """The stored examples that the run's encodings make of any two raw listing tables."""
+        listings = examples.split_listings(train, test, self.seed)
+        rows = examples.described_examples(listings, FeatureEncoding.load(self.spark, self.folder))
+        vectors = TextVectorModel.load(self.spark, self.folder)
+        return materialize(examples.with_text_vectors(rows, vectors).drop("description"))
+
     def with_prices(
         self, listings: DataFrame, names: Sequence[str], pictures: DataFrame | None = None
     ) -> DataFrame:
-        """Add a column of prices for each named model to cleaned listings.
+        """Add a column of prices for each named model to listings with their derived features.
 
-        The text model also reads their ``description``, and the multimodal one ``pictures`` too.
+        The text model also reads their ``description``. The multimodal one reads ``pictures`` too,
+        whose other columns are the key by which a listing finds its own, and adds ``has_photo``.
         """
         rows = with_numbers(FeatureEncoding.load(self.spark, self.folder).transform(listings))
         if {"text", "multimodal"}.intersection(names):
-            vectors = TextVectorModel.load(self.spark, self.folder)
-            rows = examples.with_text_vectors(tokenized(rows), vectors)
+            rows = examples.with_text_vectors(rows, TextVectorModel.load(self.spark, self.folder))
         if "multimodal" in names:
-            encoder = saved_photo_encoder(self.spark, self.folder)
-            # The store may dwarf the listings to be priced, and encoding a picture is costly.
-            wanted = materialize(listings.select("sell_id").distinct())
-            own = lookup(pictures, wanted, ["sell_id"], "left_semi")
-            photo_vectors = materialize(encoder.transform(own))
-            rows = examples.with_photo_vectors(rows, photo_vectors, encoder.width)
+            folder = f"{self.folder}/multimodal"
+            encoder = saved_photo_encoder(self.spark, folder)
+            vectors = materialize(encoder.transform(pictures))
+            statistics = load_table(self.spark, folder, PHOTO_STATISTICS)
+            rows = examples.with_photo_vectors(rows, vectors, statistics, encoder.width)
         for name in names:
             rows = self.model(name).transform(rows).withColumnRenamed("prediction", name)
         return rows

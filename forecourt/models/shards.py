@@ -2,13 +2,15 @@
 
 Each task starts from the same weights and runs Adam over its own shard. The shards' results are
 then averaged by their row counts (Zinkevich et al., "Parallelized Stochastic Gradient Descent",
-2010). The average is formed in a tree of tasks, so only a few copies of the weights ever come back,
-however many shards there are.
+2010). A shard returns only the slots that it used, and each slot is averaged over those shards. The
+average is formed in a tree of tasks, so only a few copies of the weights ever come back.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import keep_freed_memory, packed_floats
-from forecourt.models.adam import Adam, Descent, State
-from forecourt.models.network import Network
+from forecourt.models.adam import Adam, State, weights_of
+from forecourt.models.network import SLOT_ROWS, Arrays, Network
 from forecourt.operators.partitions import unfold_copies
 from forecourt.operators.splits import HOLDOUT, TRAIN
 
-_SUMS = ("n_train", "train_error", "n_holdout", "holdout_error")
-_RESULT_COLUMNS = ", ".join(f"{name} double" for name in _SUMS) + ", state binary"
+# Every task holds the weights and their moments. A larger model is refused, and never cut down.
+MAX_STATE_BYTES = 1 << 30
+
 _RESULTS_PER_MERGE = 16
 _MAX_COLLECTED_BYTES = 128 << 20
-_MIN_BATCH_SIZE = 16
 
 
 @dataclass(frozen=True)
@@ -35,25 +37,19 @@ class Batching:
     """How the training rows are dealt out to shards and batches.
 
     A table gets one shard per ``min_shard_rows`` until it has ``usual_shards``, and more only when
-    they would exceed ``max_shard_rows``. Batches shrink where a shard would otherwise take fewer
-    than ``min_steps`` steps between two averagings.
+    they would exceed ``max_shard_rows``. Every batch but a shard's last has ``batch_size`` rows.
     """
 
     batch_size: int = 512
-    min_steps: int = 32
-    min_shard_rows: int = 500
+    min_shard_rows: int = 8192
     usual_shards: int = 8
     max_shard_rows: int = 200_000
 
     def shards_for(self, rows: int) -> int:
         """The number of shards. It depends on the rows alone, so no cluster changes the result."""
-        wanted = min(math.ceil(rows / self.min_shard_rows), self.usual_shards)
+        wanted = min(rows // self.min_shard_rows, self.usual_shards)
         return max(wanted, math.ceil(rows / self.max_shard_rows), 2)
 
-    def batch_size_for(self, shard_rows: int) -> int:
-        """The rows per step in a shard of the given size."""
-        return min(max(shard_rows // self.min_steps, _MIN_BATCH_SIZE), self.batch_size)
-
 
 class PassResult(NamedTuple):
     """The errors of the weights that a pass began with, and the state that it trained from them."""
@@ -64,38 +60,53 @@ class PassResult(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Trainer:
+class Trainer:
     """What a task does with its shard in every pass."""
 
     network: Network
     adam: Adam
     batch_size: int
-    steps: int
 
     def __call__(
-        self,
-        batches: Iterable[pa.RecordBatch],
-        state: tuple[Mapping[str, tuple[int, ...]], np.ndarray],
-        rate: float | None,
-        seed: tuple[int, ...],
-        frozen: Mapping[str, int],
-    ) -> pa.RecordBatch:
-        """Sum the errors of the state's weights over the shard, and train on from them."""
+        self, shard: Iterable[pa.RecordBatch], start: State, rate: float | None, seed: tuple
+    ) -> dict:
+        """The summed errors of the starting weights and, given a rate, the state trained on."""
         keep_freed_memory()
-        network, start, random = self.network, State(*state), np.random.default_rng(seed)
-        descent, sums = Descent(self.adam, start, self.steps), np.zeros(len(_SUMS))
-        for batch in batches:
-            trains, labels = np.asarray(batch["trains"]), np.asarray(batch["price"])
-            errors = abs(network.prices(start.weights, batch) / labels - 1)
-            sums += trains.sum(), errors[trains].sum(), (~trains).sum(), errors[~trains].sum()
-            if rate is None or not trains.any():
-                continue
-            columns, order = network.arrays(batch), random.permutation(np.flatnonzero(trains))
-            for rows in np.array_split(order, math.ceil(len(order) / self.batch_size)):
-                inputs = {name: values[rows] for name, values in columns.items()}
-                gradients = network.gradients(descent.weights, inputs, labels[rows], random, frozen)
-                descent.step(gradients, rate)
-        return _result(sums, np.zeros(0) if rate is None else descent.result().vector)
+        network, random, sums = self.network, np.random.default_rng(seed), np.zeros(4)
+
+        def measured() -> Iterator[pa.RecordBatch]:
+            for rows in shard:
+                trains, labels = np.asarray(rows["trains"]), np.asarray(rows["price"])
+                errors = abs(network.prices(weights_of(start), rows) / labels - 1)
+                sums[:] += trains.sum(), errors @ trains, (~trains).sum(), errors @ ~trains
+                if rate is not None and trains.any():
+                    yield rows.take(random.permutation(np.flatnonzero(trains)))
+
+        state = {name: stack.copy() for name, stack in start.items()}
+        weights, used = weights_of(state), np.zeros(network.slots, bool)
+        for batch in self._batches(measured()):
+            seen = network.forward(weights, batch, random)
+            self.adam.step(state, network.gradients(weights, seen, batch["price"]), seen, rate)
+            used[seen["slots"]] = True
+        return {
+            "sums": sums,
+            "state": state | {SLOT_ROWS: state[SLOT_ROWS][:, used]},
+            "slots": np.flatnonzero(used),
+            "votes": np.full(used.sum(), sums[0]),
+        }
+
+    def _batches(self, parts: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
+        def columns(rows: pa.RecordBatch) -> Arrays:
+            return self.network.arrays(rows) | {"price": np.asarray(rows["price"])}
+
+        rest = []
+        for part in parts:
+            rows = pa.concat_batches([*rest, part])
+            whole = len(rows) - len(rows) % self.batch_size
+            for start in range(0, whole, self.batch_size):
+                yield columns(rows.slice(start, self.batch_size))
+            rest = [rows[whole:]] if whole < len(rows) else []
+        yield from map(columns, rest)
 
 
 class Shards:
@@ -108,29 +119,27 @@ class Shards:
     def __init__(
         self, examples: DataFrame, network: Network, adam: Adam, batching: Batching, seed: int
     ):
-        self._inputs, self._seed = network.inputs, seed
-        trains = F.col("split") == TRAIN
+        self._seed, trains = seed, F.col("split") == TRAIN
         priced = examples.where(F.col("split").isin(TRAIN, HOLDOUT) & (F.col("price") > 0))
         n_train, log_price = priced.where(trains).agg(F.sum("copies"), F.avg(F.log("price"))).head()
         if not n_train:
             raise ValueError("There are no training rows with a positive price")
-        self.typical_log_price = round(log_price, 3)
+        self.typical_price = math.exp(round(log_price, 3))
         self.count = batching.shards_for(n_train)
-        batch_size = batching.batch_size_for(n_train // self.count)
-        trainer = _Trainer(network, adam, batch_size, math.ceil(n_train / self.count / batch_size))
         # The code goes to the executors once; each pass then sends only numbers. A plain broadcast
         # would only name the trainer's classes, which executors without this package cannot load.
-        self._trainer = examples.sparkSession.sparkContext.broadcast(cloudpickle.dumps(trainer))
+        trainer = cloudpickle.dumps(Trainer(network, adam, batching.batch_size))
+        self._trainer = examples.sparkSession.sparkContext.broadcast(trainer)
         # Every pass hands all rows to Python, which for long vectors would take much of its time.
         pack = F.arrow_udf(packed_floats, "binary")
-        vectors = {name: pack(name) for name, kind in examples.dtypes if kind == "array<float>"}
+        vectors = {name: pack(name) for name in network.widths if name != "numbers"}
+        order = F.xxhash64(F.lit(seed), "sell_id", "copy", F.when(trains, F.col("price")))
         self._rows = (
             unfold_copies(priced)
-            .withColumns({"order": F.xxhash64(F.lit(seed), "sell_id", "copy"), "trains": trains})
+            .withColumns({"order": order, "trains": trains, **vectors})
             .repartition(self.count, "order")
             .sortWithinPartitions("order")
-            .drop("order", "copy")
-            .withColumns(vectors)
+            .select("trains", "price", *network.inputs)
             .persist()
         )
 
@@ -139,57 +148,67 @@ class Shards:
         self._rows.unpersist()
         self._trainer.destroy()
 
-    def run_pass(
-        self,
-        state: State,
-        rate: float | None,
-        label: tuple[int, ...],
-        frozen: Mapping[str, int],
-        prepare: Callable[[DataFrame], DataFrame],
-    ) -> PassResult:
+    def run_pass(self, state: State, rate: float | None, label: tuple[int, ...]) -> PassResult:
         """Measure the state's weights and, given a ``rate``, train one epoch on in the same pass.
 
         ``label`` seeds the epoch's shuffling and dropout, so a retried task repeats itself.
-        ``prepare`` turns the cached rows into the network's inputs and must not shuffle them.
         """
+        if (size := sum(stack.nbytes for stack in state.values())) > MAX_STATE_BYTES:
+            raise ValueError(f"Training takes {size} bytes per task; choose a narrower first layer")
         trainer, seed = self._trainer, (self._seed, *label)
-        shared = self._rows.sparkSession.sparkContext.broadcast((state.shapes, state.vector))
+        shared = self._rows.sparkSession.sparkContext.broadcast(state)
 
         def pass_over_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own_seed = (*seed, TaskContext.get().partitionId())
-            yield cloudpickle.loads(trainer.value)(batches, shared.value, rate, own_seed, frozen)
+            yield _as_row(cloudpickle.loads(trainer.value)(batches, shared.value, rate, own_seed))
 
-        inputs = prepare(self._rows).select("trains", "price", *self._inputs)
-        total = self._merged(inputs.mapInArrow(pass_over_shard, _RESULT_COLUMNS), state)
+        total = self._merged(self._rows.mapInArrow(pass_over_shard, "result binary"), size)
         shared.destroy()
-        averaged = State(state.shapes, np.frombuffer(total["state"], np.float32))
+        slot_rows = state[SLOT_ROWS].copy()
+        slot_rows[:, total["slots"]] = total["state"][SLOT_ROWS]
+        n_train, train_error, n_holdout, holdout_error = total["sums"].tolist()
         return PassResult(
-            total["train_error"] / total["n_train"],
-            total["holdout_error"] / total["n_holdout"] if total["n_holdout"] else None,
-            None if rate is None else averaged,
+            train_error / n_train,
+            holdout_error / n_holdout if n_holdout else None,
+            None if rate is None else total["state"] | {SLOT_ROWS: slot_rows},
         )
 
-    def _merged(self, results: DataFrame, state: State) -> dict:
-        collected = min(_MAX_COLLECTED_BYTES // state.vector.nbytes, _RESULTS_PER_MERGE)
-        parts = self.count
+    def _merged(self, results: DataFrame, result_bytes: int) -> dict:
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if total := _averaged(batches):
+                yield _as_row(total)
+
+        collected, parts = min(_MAX_COLLECTED_BYTES // result_bytes, _RESULTS_PER_MERGE), self.count
         while parts > max(collected, 1):
             parts = math.ceil(parts / _RESULTS_PER_MERGE)
-            results = results.repartition(parts).mapInArrow(_averaged, _RESULT_COLUMNS)
-        return next(_averaged(results.toArrow().to_batches())).to_pylist()[0]
-
-
-def _result(sums: np.ndarray, vector: np.ndarray) -> pa.RecordBatch:
-    row = dict(zip(_SUMS, sums.tolist(), strict=True))
-    return pa.RecordBatch.from_pylist([row | {"state": vector.astype(np.float32).tobytes()}])
-
-
-def _averaged(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge results into one: the sums are added and the states averaged by training rows."""
-    sums, weighted = np.zeros(len(_SUMS)), None
-    for batch in results:
-        for row in batch.to_pylist():
-            sums += [row[name] for name in _SUMS]
-            share = np.frombuffer(row["state"], np.float32).astype(float) * row["n_train"]
-            weighted = share if weighted is None else weighted + share
-    if weighted is not None:
-        yield _result(sums, weighted / max(sums[0], 1))
+            results = results.repartition(parts).mapInArrow(merge, results.schema)
+        return _averaged(results.toArrow().to_batches())
+
+
+def _as_row(result: dict) -> pa.RecordBatch:
+    return pa.record_batch({"result": [pickle.dumps(result)]})
+
+
+def _averaged(batches: Iterable[pa.RecordBatch]) -> dict | None:
+    results = (pickle.loads(cell.as_py()) for batch in batches for cell in batch["result"])
+    return reduce(_average, results, next(results, None))
+
+
+def _average(*pair: dict) -> dict:
+    """Two results as one. ``votes`` counts the training rows of the shards that used each slot."""
+    first, second = pair
+    sums, slots = first["sums"] + second["sums"], np.union1d(first["slots"], second["slots"])
+    share = float(second["sums"][0] / max(sums[0], 1))
+    state = {
+        name: stack + share * (second["state"][name] - stack)
+        for name, stack in first["state"].items()
+        if name != SLOT_ROWS
+    }
+    votes = np.zeros(len(slots))
+    rows = state[SLOT_ROWS] = np.zeros((3, len(slots), first["state"][SLOT_ROWS].shape[2]), "f4")
+    for result in pair:
+        own = np.searchsorted(slots, result["slots"])
+        votes[own] += result["votes"]
+        shares = (result["votes"] / votes[own]).astype("f4")[:, None]
+        rows[:, own] += shares * (result["state"][SLOT_ROWS] - rows[:, own])
+    return {"sums": sums, "state": state, "slots": slots, "votes": votes}

@@ -3,24 +3,31 @@
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import closing
-from dataclasses import asdict, dataclass, field
+from contextlib import ExitStack, closing
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.draws import SEED
-from forecourt.models.adam import Adam, State
+from forecourt.models.adam import Adam, State, starting_state, weights_of
 from forecourt.models.network import Network, NetworkModel, Weights
 from forecourt.models.shards import Batching, PassResult, Shards
-from forecourt.sources.storage import claim, is_done, mark_done, read_bytes, write_bytes
+from forecourt.sources.storage import claim, is_done, mark_done, read_bytes, scratch, write_bytes
 from forecourt.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# Turns examples into the network's inputs for the numbered stage and epoch, without a shuffle.
-Preparation = Callable[[DataFrame, int, int], DataFrame]
+
+class Variants(NamedTuple):
+    """Examples that change while training runs, such as those with augmented pictures.
+
+    ``number`` tells the variant for a stage and an epoch, and ``examples`` makes that variant.
+    """
+
+    number: Callable[[int, int], int]
+    examples: Callable[[int], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -29,8 +36,7 @@ class Stage:
 
     An epoch gains if its hold-out MAPE is the stage's lowest so far. ``patience`` epochs without a
     gain end the stage. ``cut_after`` epochs without a gain or a cut multiply the rate by
-    ``cut_to``, down to a thousandth of the first. ``frozen`` says how many of a branch's first
-    layers stay as they are.
+    ``cut_to``, down to a thousandth of the first.
     """
 
     rate: float = 0.01
@@ -38,7 +44,6 @@ class Stage:
     patience: int = 85
     cut_after: int = 25
     cut_to: float = 0.5
-    frozen: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -143,9 +148,8 @@ class NetworkRegressor(Estimator):
     """Fits a design to minimize MAPE, on examples with ``split``, ``price`` and ``copies``.
 
     Each stage saves its best weights in ``folder/stage_<n>`` and the next starts from that file.
-    Stages that an earlier run finished there are not fitted again. ``initial`` gives starting
-    values for any of the weights, such as those of a saved or pretrained model. ``prepare`` is for
-    inputs that differ by stage or epoch, such as augmented pictures.
+    Stages that an earlier run finished there are not fitted again. ``initial`` gives the weights to
+    start from, such as those of a saved model. ``variants`` take the place of the given examples.
     """
 
     def __init__(
@@ -154,11 +158,11 @@ class NetworkRegressor(Estimator):
         folder: str,
         seed: int = SEED,
         initial: Weights | None = None,
-        prepare: Preparation = lambda rows, stage, epoch: rows,
+        variants: Variants | None = None,
     ):
         super().__init__()
         self.design, self.folder, self.seed = design, folder, seed
-        self.initial, self.prepare = initial or {}, prepare
+        self.initial, self.variants = initial, variants
 
     def _fit(self, dataset: DataFrame) -> TrainedNetwork:
         spark, design = dataset.sparkSession, self.design
@@ -166,39 +170,40 @@ class NetworkRegressor(Estimator):
         for number, stage in stages.items():
             settings = asdict(design) | {"stages": asdict(stage), "seed": self.seed}
             claim(spark, self._folder(number), settings)
-        fitted = {}
-        if pending := [number for number in stages if not is_done(spark, self._folder(number))]:
-            shards = Shards(dataset, design.network, design.adam, design.batching, self.seed)
-            with closing(shards):
-                for number in pending:
-                    fitted[number] = self._fit_stage(spark, shards, stages[number], number)
+        variants = self.variants or Variants(lambda stage, epoch: 1, lambda number: dataset)
+        with closing(_ShardSupply(spark, variants, design, self.seed)) as shards:
+            fitted = {
+                number: self._fit_stage(spark, shards, stage, number)
+                for number, stage in stages.items()
+                if not is_done(spark, self._folder(number))
+            }
         histories = {number: self._history(spark, number) for number in stages}
         best = min(histories, key=lambda number: histories[number].best.error)
         model = fitted.get(best) or NetworkModel.load(spark, self._folder(best))
         return TrainedNetwork(model, histories, best)
 
     def _fit_stage(
-        self, spark: SparkSession, shards: Shards, stage: Stage, number: int
+        self, spark: SparkSession, shards: "_ShardSupply", stage: Stage, number: int
     ) -> NetworkModel:
         """Run a stage, saving the weights at each gain, and return the best as it is in memory."""
         network, folder, best = self.design.network, self._folder(number), None
         if number == 1:
-            weights = network.initial_weights(shards.typical_log_price, self.seed) | self.initial
+            typical_price = shards.of(number, 1).typical_price
+            weights = self.initial or network.initial_weights(typical_price, self.seed)
         else:
             weights = NetworkModel.load(spark, self._folder(number - 1)).weights
 
         def run_pass(state: State, rate: float | None, epoch: int) -> PassResult:
-            def prepare(rows: DataFrame) -> DataFrame:
-                return self.prepare(rows, number, epoch)
-
-            return shards.run_pass(state, rate, (number, epoch), stage.frozen, prepare)
+            return shards.of(number, min(epoch, stage.max_epochs)).run_pass(
+                state, rate, (number, epoch)
+            )
 
         def save(state: State) -> None:
             nonlocal best
-            best = NetworkModel(network, state.weights)
+            best = NetworkModel(network, weights_of(state))
             best.save(spark, folder)
 
-        history = run_stage(stage, State.starting_from(weights), run_pass, save, name=folder)
+        history = run_stage(stage, starting_state(weights), run_pass, save, name=folder)
         write_bytes(spark, f"{folder}/history.json", json.dumps(history).encode())
         mark_done(spark, folder)
         return best
@@ -209,3 +214,24 @@ class NetworkRegressor(Estimator):
 
     def _folder(self, number: int) -> str:
         return f"{self.folder}/stage_{number}"
+
+
+class _ShardSupply:
+    """The shards of the variant in use. Those of the last one, and its tables, are freed first."""
+
+    def __init__(self, spark: SparkSession, variants: Variants, design: Design, seed: int):
+        self._spark, self._variants = spark, variants
+        self._settings = design.network, design.adam, design.batching, seed
+        self._held, self._number, self._shards = ExitStack(), None, None
+
+    def of(self, stage: int, epoch: int) -> Shards:
+        if (number := self._variants.number(stage, epoch)) != self._number:
+            self.close()
+            self._held.enter_context(scratch(self._spark))
+            self._shards = Shards(self._variants.examples(number), *self._settings)
+            self._held.callback(self._shards.close)
+            self._number = number
+        return self._shards
+
+    def close(self) -> None:
+        self._held.close()

@@ -1,43 +1,36 @@
 """Boosted trees on ln(price), stopped and cut back by the hold-out MAPE of the plain prices."""
 
 import json
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, batched
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import as_matrix
 from forecourt.functions.draws import SEED
 from forecourt.operators.splits import HOLDOUT, TRAIN
 from forecourt.operators.training_sets import NUMBER_COLUMNS
-from forecourt.sources.storage import materialize, read_bytes, shared_folder, write_bytes
+from forecourt.sources.storage import materialize, read_bytes, scratch, shared_folder, write_bytes
 from forecourt.sources.tables import small_table
 
 _CANDIDATE_SPLITS = 64
+_TREES_PER_PASS = 50
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting ends at ``max_trees``, or ``patience`` trees after the lowest hold-out MAPE.
-
-    Each leaf holds at least ``min_leaf_share`` of the training listings. A rarer indicator could
-    never be split on, so this also bounds the number of features, however many levels there are.
-    """
+    """Boosting ends at ``max_trees``, or ``patience`` trees after the lowest hold-out MAPE."""
 
     depth: int = 8
     rate: float = 0.019
     max_trees: int = 100_000
     patience: int = 500
-    min_leaf_share: float = 0.001
+    min_leaf_rows: int = 5
 
 
 class CurvePoint(NamedTuple):
@@ -50,26 +43,18 @@ class CurvePoint(NamedTuple):
 
 
 class BoostedTreesModel(Model):
-    """Fitted trees, the ``slots`` that they read and their hold-out ``curve``.
+    """The trees up to the lowest hold-out MAPE, and the ``curve`` of all that were fitted.
 
-    ``transform`` adds the ``prediction`` of the trees up to the lowest MAPE.
+    ``transform`` adds their ``prediction``, in the JVM and without a shuffle.
     """
 
-    def __init__(
-        self, ensemble: GBTRegressionModel, slots: Sequence[int], curve: Sequence[CurvePoint]
-    ):
+    def __init__(self, ensemble: GBTRegressionModel, curve: Sequence[CurvePoint]):
         super().__init__()
-        self.ensemble, self.slots, self.curve = ensemble, slots, curve
-
-    @property
-    def n_trees(self) -> int:
-        """The number of trees kept: those up to the lowest MAPE, or all if nothing was held out."""
-        measured = [point for point in self.curve if point.mape is not None]
-        return min(measured, key=lambda point: point.mape, default=self.curve[-1]).n_trees
+        self.ensemble, self.curve = ensemble, curve
 
     def curve_table(self, spark: SparkSession) -> DataFrame:
         """The curve, with ``is_best`` marking the number of trees kept."""
-        best = self.n_trees
+        best = self.ensemble.getNumTrees
         return small_table(
             spark,
             [(*point, point.n_trees == best) for point in self.curve],
@@ -78,84 +63,76 @@ class BoostedTreesModel(Model):
 
     def importances(self, layout: DataFrame) -> DataFrame:
         """Each ``attribute``'s share of the trees' gain. A category's indicators are added up."""
-        shares = self.ensemble.featureImportances.toArray().tolist()
-        numbers = [(name.removeprefix("z_"), None) for name in NUMBER_COLUMNS]
-        features = [*numbers, *((None, slot) for slot in self.slots)]
-        gains = small_table(
-            layout.sparkSession,
-            [(*feature, share) for feature, share in zip(features, shares, strict=True)],
-            "number string, slot int, share double",
+        spark, used = layout.sparkSession, self.ensemble.featureImportances
+        shares = zip(used.indices.tolist(), used.values.tolist(), strict=True)
+        gains = small_table(spark, shares, "feature int, share double")
+        numbers = enumerate(name.removeprefix("z_") for name in NUMBER_COLUMNS)
+        features = small_table(spark, numbers, "feature int, attribute string").union(
+            layout.select(F.col("slot") + len(NUMBER_COLUMNS), "column_name")
         )
-        attribute = F.coalesce("number", "column_name").alias("attribute")
-        named = gains.join(layout, "slot", "left")
-        return named.groupBy(attribute).agg(F.sum("share").alias("importance"))
+        named = features.join(gains, "feature", "left").fillna({"share": 0.0})
+        return named.groupBy("attribute").agg(F.sum("share").alias("importance"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees, the slots that they read and the curve."""
+        """Write the trees and the curve."""
         self.ensemble.write().overwrite().save(f"{folder}/ensemble")
-        details = {"slots": self.slots, "curve": self.curve}
-        write_bytes(spark, f"{folder}/trees.json", json.dumps(details).encode())
+        write_bytes(spark, f"{folder}/curve.json", json.dumps(self.curve).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedTreesModel":
         """Read a model written by :meth:`save`."""
-        details = json.loads(read_bytes(spark, f"{folder}/trees.json"))
-        curve = [CurvePoint(*point) for point in details["curve"]]
-        return cls(GBTRegressionModel.load(f"{folder}/ensemble"), details["slots"], curve)
+        points = json.loads(read_bytes(spark, f"{folder}/curve.json"))
+        curve = [CurvePoint(*point) for point in points]
+        return cls(GBTRegressionModel.load(f"{folder}/ensemble"), curve)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = _leaf_values(self.ensemble)[: self.n_trees]
-
-        @F.arrow_udf("double")
-        def tree_price(leaves: pa.Array) -> pa.Array:
-            return pa.array(_staged_prices(leaves, values)[:, -1])
-
-        reached = _with_leaves(self.ensemble, _with_features(dataset, self.slots))
-        return reached.select(*dataset.columns, tree_price("leaves").alias("prediction"))
+        rows = _with_features(dataset, self.ensemble.numFeatures - len(NUMBER_COLUMNS))
+        price = F.exp("prediction").alias("prediction")
+        return self.ensemble.transform(rows).select(*dataset.columns, price)
 
 
 class BoostedTrees(Estimator):
-    """Fits a :class:`BoostedTreesModel` on examples with ``split``, ``price`` and ``copies``."""
+    """Fits on examples with ``split``, ``price`` and ``copies``. Every slot is a feature."""
 
-    def __init__(self, settings: TreeSettings = TreeSettings(), seed: int = SEED):
+    def __init__(self, slots: int, settings: TreeSettings = TreeSettings(), seed: int = SEED):
         super().__init__()
-        self.settings, self.seed = settings, seed
+        self.slots, self.settings, self.seed = slots, settings, seed
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        settings, context = self.settings, dataset.sparkSession.sparkContext
+        settings, spark = self.settings, dataset.sparkSession
         # Boosting cuts its own lineage every few trees, provided that it knows where.
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(shared_folder(dataset.sparkSession))
-        priced = dataset.where(F.col("price") > 0)
-        training = priced.where(F.col("split") == TRAIN)
-        if not (n_listings := training.count()):
-            raise ValueError("There are no training rows with a positive price")
-        leaf_size = max(int(settings.min_leaf_share * n_listings), 1)
-        uses = training.select(F.explode("hot_slots").alias("slot")).groupBy("slot").count()
-        slots = sorted(row["slot"] for row in uses.where(F.col("count") >= leaf_size).collect())
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
         # Every fit scans its rows three times before the first tree, so they are assembled once.
         kept = ["split", "price", "copies", "features", F.log("price").alias("label")]
-        rows = materialize(_with_features(priced, slots).select(*kept))
+        rows = materialize(_with_features(dataset.where("price > 0"), self.slots).select(*kept))
+        training, holdout = (rows.where(F.col("split") == split) for split in (TRAIN, HOLDOUT))
+        if training.isEmpty():
+            raise ValueError("There are no training rows with a positive price")
         booster = GBTRegressor(
             lossType="absolute",
             weightCol="copies",
             maxDepth=settings.depth,
             maxBins=_CANDIDATE_SPLITS,
             stepSize=settings.rate,
-            minInstancesPerNode=leaf_size,
+            minInstancesPerNode=settings.min_leaf_rows,
             seed=self.seed,
         )
         # Spark can neither add trees to a model nor wait out a plateau. Doubling the number of
         # trees until patience runs out costs at most twice the last fit.
         n_trees = 2 * settings.patience
         while True:
-            booster.setMaxIter(min(n_trees, settings.max_trees))
-            ensemble = booster.fit(rows.where(F.col("split") == TRAIN))
-            curve = _curve(ensemble, rows.where(F.col("split") == HOLDOUT))
+            ensemble = booster.setMaxIter(min(n_trees, settings.max_trees)).fit(training)
+            with scratch(spark):
+                curve = _curve(ensemble, holdout)
             end = stopping_point(curve, settings.patience)
             if end or n_trees >= settings.max_trees:
-                return BoostedTreesModel(ensemble, slots, curve[:end])
+                break
             n_trees *= 2
+        curve = curve[:end]
+        measured = [point for point in curve if point.mape is not None]
+        best = min(measured, key=lambda point: point.mape, default=curve[-1])
+        return BoostedTreesModel(_first_trees(spark, ensemble, best.n_trees), curve)
 
 
 def stopping_point(curve: Sequence[CurvePoint], patience: int) -> int | None:
@@ -169,55 +146,40 @@ def stopping_point(curve: Sequence[CurvePoint], patience: int) -> int | None:
     return None
 
 
-def _with_features(examples: DataFrame, slots: Sequence[int]) -> DataFrame:
-    """Add the sparse vector ``features``: the numbers, then an indicator for each of the slots."""
+def _with_features(examples: DataFrame, slots: int) -> DataFrame:
+    """Add the sparse vector ``features``: the numbers, then an indicator for each slot."""
     numbers = {name: F.col("numbers")[place] for place, name in enumerate(NUMBER_COLUMNS)}
     rows = examples.withColumns(numbers | {"_slots": F.col("hot_slots").cast("array<string>")})
     parts = list(numbers)
     if slots:
-        names = [str(slot) for slot in slots]
+        names = list(map(str, range(slots)))
         rows = CountVectorizerModel.from_vocabulary(names, "_slots", "_indicators").transform(rows)
         parts.append("_indicators")
     return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
 
 
-def _with_leaves(ensemble: GBTRegressionModel, rows: DataFrame) -> DataFrame:
-    reached = ensemble.setLeafCol("leaves").setPredictionCol("").transform(rows)
-    return reached.withColumn("leaves", vector_to_array(F.col("leaves"), "float32"))
-
-
-def _leaf_values(ensemble: GBTRegressionModel) -> np.ndarray:
-    """What each leaf adds, by tree and leaf number. PySpark shows leaves only in this listing."""
-    listings = re.split(r"\n\s*Tree \d+", ensemble.toDebugString)[1:]
-    leaves = [list(map(float, re.findall(r"Predict: (\S+)", tree))) for tree in listings]
-    most = max(map(len, leaves))
-    values = np.array([np.pad(tree, (0, most - len(tree))) for tree in leaves])
-    return values * np.array(ensemble.treeWeights)[:, None]
-
-
-def _staged_prices(leaves: pa.Array, values: np.ndarray) -> np.ndarray:
-    """Each row's price after each tree."""
-    reached = as_matrix(leaves)[:, : len(values)].astype(np.intp)
-    return np.exp(values[np.arange(len(values)), reached].cumsum(axis=1))
+def _first_trees(spark: SparkSession, whole: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """An ensemble of the first trees of another. PySpark does not expose that constructor."""
+    trees, weights = whole._java_obj.trees()[:count], whole._java_obj.treeWeights()[:count]
+    constructor = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    return GBTRegressionModel(constructor(whole.uid, trees, weights, whole.numFeatures))
 
 
 def _curve(ensemble: GBTRegressionModel, holdout: DataFrame) -> list[CurvePoint]:
-    """The errors of every prefix of the trees, from one pass over the hold-out."""
-    values = _leaf_values(ensemble)
-
-    def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((4, len(values)))
-        for batch in batches:
-            price, copies = batch["price"].to_numpy(), batch["copies"].to_numpy()
-            errors = np.abs(_staged_prices(batch["leaves"], values) - price[:, None])
-            sums[0] += copies.sum()
-            sums[1:] += (copies / price) @ errors, copies @ errors**2, copies @ errors
-        yield pa.record_batch([np.arange(1, len(values) + 1), *sums], columns)
-
-    columns = ["n_trees", "n", "relative", "squared", "absolute"]
-    schema = "n_trees bigint, n double, relative double, squared double, absolute double"
-    reached = _with_leaves(ensemble, holdout).select("price", "copies", "leaves")
-    parts = reached.mapInArrow(error_sums, schema)
-    relative, squared, absolute = (F.try_divide(F.sum(name), F.sum("n")) for name in columns[2:])
-    points = parts.groupBy("n_trees").agg(relative, F.sqrt(squared), absolute)
-    return sorted(CurvePoint(*row) for row in points.collect())
+    """The errors of every prefix of the trees. Each pass adds some trees to the stored sums."""
+    rows, curve = holdout.select("price", "copies", "features", F.lit(0.0).alias("total")), []
+    for some in batched(zip(ensemble.trees, ensemble.treeWeights), _TREES_PER_PASS):
+        rows, terms = materialize(rows) if curve else rows, [F.col("total")]
+        for place, (tree, weight) in enumerate(some):
+            rows = tree.setPredictionCol(f"tree_{place}").transform(rows)
+            terms.append(F.col(f"tree_{place}") * weight)
+        totals = list(accumulate(terms))[1:]
+        staged = rows.select("price", "copies", F.posexplode(F.array(*totals)))
+        miss, copies = F.abs(F.exp("col") - F.col("price")), F.col("copies")
+        kinds = miss / F.col("price"), miss**2, miss
+        mape, squared, mae = (F.sum(copies * error) / F.sum(copies) for error in kinds)
+        errors = staged.groupBy("pos").agg(F.struct(mape, F.sqrt(squared), mae))
+        found, before = dict(errors.collect()), len(curve)
+        curve += [CurvePoint(before + i + 1, *found.get(i, ())) for i in range(len(some))]
+        rows = rows.select("price", "copies", "features", totals[-1].alias("total"))
+    return curve

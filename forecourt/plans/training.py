@@ -1,9 +1,8 @@
 """Jobs that fit the learned price models.
 
-Unless given ``budget=FULL``, they fit the reduced models of :data:`forecourt.models.designs.QUICK`:
-narrower layers, fewer epochs, and fewer and shallower trees at a higher rate. Each run logs that
-and records it in ``settings.json``. Hold-out prices only steer rates, stopping and the model kept.
-Run again with the same ``output_dir``, a job resumes after the last finished stage or model.
+They fit the full-size models unless given a smaller ``budget``, which a run logs and records in its
+``settings.json``. Hold-out prices only steer rates, stopping and the model kept. Run again with the
+same ``output_dir`` and input files, a job resumes after the last finished stage or model.
 """
 
 from functools import partial, reduce
@@ -12,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED
-from forecourt.models.designs import QUICK, Budget
+from forecourt.models.designs import FULL, Budget
+from forecourt.models.photo_encoders import Backbone, find_backbone
 from forecourt.models.run import TrainingRun
 from forecourt.models.saved import SavedRun
 from forecourt.operators import prices
 from forecourt.operators.cleaning import clean_listings
 from forecourt.operators.prices import BLEND_COLUMNS, BLENDS, MODELS
 from forecourt.operators.reshape import summary_rows
-from forecourt.operators.splits import HOLDOUT, TRAIN, with_model_split
+from forecourt.operators.splits import HOLDOUT, SCORE, TRAIN, with_model_split
 from forecourt.operators.training_sets import EXAMPLE_KEY
 from forecourt.session import run_together
 from forecourt.sources.price_files import read_price_files, write_price_files
@@ -31,7 +31,7 @@ def boosted_trees_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit boosted trees on the attributes, score the other listings and write the price files."""
@@ -43,7 +43,7 @@ def boosting_curve(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
     """Track hold-out MAPE, RMSE and MAE as trees are added, and mark the best number of trees."""
@@ -55,7 +55,7 @@ def attribute_importance(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
     """Show which attributes the boosted trees rely on, to decide which are worth collecting."""
@@ -67,7 +67,7 @@ def dense_network_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit a dense network on the attributes, score with its best weights, write the price files."""
@@ -79,7 +79,7 @@ def training_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the dense network and return each epoch's rate and its training and hold-out MAPE."""
@@ -91,7 +91,7 @@ def model_store_round_trip(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
     """Save the dense network with its encoding, and price listings again from those files alone."""
@@ -108,7 +108,7 @@ def text_tabular_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit one network on attributes and descriptions, in six stages, and write the price files."""
@@ -120,7 +120,7 @@ def staged_refit(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the text network at falling rates and return how each stage began and ended."""
@@ -132,58 +132,68 @@ def multimodal_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
     backbone_file: str | None = None,
 ) -> DataFrame:
     """Fit one network on attributes, descriptions and photos, in stages; write the price files."""
-    run = TrainingRun(spark, data_dir, output_dir, budget, seed, backbone_file)
-    return run.submit(run.multimodal())
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    return run.submit(run.multimodal(backbone_file and Backbone.read(spark, backbone_file)))
 
 
-def word_order_regressor(
+def augmented_backbone_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
+    backbone_file: str | None = None,
 ) -> DataFrame:
-    """Fit embeddings and recurrent layers jointly with the attribute layers, and score the rest."""
+    """Fit the multimodal network on augmented photos, seen through a frozen pretrained network.
+
+    Every listing is priced from its unaltered photo. Its ``photo_vector`` is the one that the first
+    epoch saw, which for a training listing comes from an augmented picture.
+    """
+    backbone = find_backbone(spark, data_dir, backbone_file)
     run = TrainingRun(spark, data_dir, output_dir, budget, seed)
-    return run.word_order().predictions()
+    fitted, vectors = run.augmented(backbone)
+    scored = run.submit(fitted, (TRAIN, HOLDOUT, SCORE)).join(vectors, EXAMPLE_KEY, "left")
+    photo_vector = F.col("photo").alias("photo_vector")
+    return scored.select(*EXAMPLE_KEY, "price", "has_photo", photo_vector, "prediction", "rounded")
 
 
-def photo_backbone_finetune(
+def clean_text_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fine-tune the stored photo model inside a price network, in stages, and score the rest."""
+    """Fit the text network on cleaned and lemmatized descriptions, and write the price files."""
     run = TrainingRun(spark, data_dir, output_dir, budget, seed)
-    return run.finetuned().predictions()
+    return run.submit(run.clean_text())
 
 
 def full_valuation_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = SEED,
     backbone_file: str | None = None,
 ) -> DataFrame:
     """Fit all five models, write every price file and blend, and compare them on one hold-out."""
     for name in ("photos", "submission_template"):
         read_table(spark, data_dir, name)
-    run = TrainingRun(spark, data_dir, output_dir, budget, seed, backbone_file)
+    backbone = backbone_file and Backbone.read(spark, backbone_file)
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
     predictions = run_together(
         spark,
         run.baseline,
         lambda: run.submit(run.trees()),
         lambda: run.submit(run.dense()),
         lambda: run.submit(run.text()),
-        lambda: run.submit(run.multimodal()),
+        lambda: run.submit(run.multimodal(backbone)),
     )
     scored = dict(zip(("baseline", *MODELS), predictions, strict=True))
     _, comparison = run_together(

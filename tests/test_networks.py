@@ -1,5 +1,6 @@
 """Gradients, the rules that steer a stage, and training that is spread over shards."""
 
+import json
 from contextlib import closing
 from dataclasses import replace
 
@@ -10,21 +11,18 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import packed_floats
 from forecourt.models import designs, shards
-from forecourt.models.adam import State
-from forecourt.models.designs import FULL, Budget
-from forecourt.models.layers import Dense, Dropout, RowSums, SlotDense
-from forecourt.models.network import Network
-from forecourt.models.shards import Batching, PassResult, Shards
-from forecourt.models.stages import NetworkRegressor, Stage, run_stage
+from forecourt.models.adam import STEPS, Adam, starting_state, weights_of
+from forecourt.models.designs import FULL, QUICK, Budget
+from forecourt.models.network import SLOT_ROWS
+from forecourt.models.shards import Batching, PassResult, Shards, Trainer
+from forecourt.models.stages import NetworkRegressor, Stage, Variants, run_stage
 from forecourt.operators.prices import MapeEvaluator
-from forecourt.sources.storage import materialize
+from forecourt.sources.storage import file_size, materialize
 
-TINY = Budget(narrower=64, words=9)
+TINY = Budget(narrower=32, batch_size=64)
 DESIGNS = {
-    "dense": designs.dense_design(6, TINY),
-    "multimodal": designs.multimodal_design(6, 48, TINY),
-    "word_order": designs.word_order_design(6, TINY),
-    "finetuning": designs.finetuning_design(6, 2, TINY),
+    "dense": designs.dense_design(9, TINY),
+    "multimodal": designs.multimodal_design(9, 48, TINY),
 }
 
 
@@ -36,55 +34,83 @@ def random_rows(count=7):
         | {
             "price": random.uniform(0.5, 2, count),
             "hot_slots": [random.permutation(9)[: row % 4].tolist() for row in range(count)],
-            "ids": [[0] * (6 - row) + random.integers(1, 9, row).tolist() for row in range(count)],
-            "height": [9] * count,
-            "pixels": [random.bytes(9 * 12 * 3) for _ in range(count)],
+            "trains": [True] * count,
         }
     )
 
 
+def random_weights(network):
+    random, start = np.random.default_rng(1), network.initial_weights(1.0, seed=1)
+    return {key: value + random.normal(0, 0.05, value.shape) for key, value in start.items()}
+
+
 @pytest.mark.parametrize("name", DESIGNS)
 def test_gradients_equal_finite_differences_of_the_mape(name):
     network, rows, random = DESIGNS[name].network, random_rows(), np.random.default_rng(1)
-    start = network.initial_weights(0.0, seed=1)
-    weights = {key: value + random.normal(0, 0.05, value.shape) for key, value in start.items()}
-    inputs, labels = network.arrays(rows), rows["price"].to_numpy()
+    weights, inputs = random_weights(network), network.arrays(rows)
+    # Prices that are far off weigh in fully, as they do in the error itself.
+    labels = rows["price"].to_numpy() * [1, 1, 1, 1, 1, 30, 0.03]
+
+    def forward(changed):
+        return network.forward(weights | changed, inputs, np.random.default_rng(2))
 
     def mape(changed):
-        prices, *_ = network._forward(weights | changed, inputs, np.random.default_rng(2))
-        return np.abs(prices / labels - 1).mean()
+        return np.abs(forward(changed)["prices"] / labels - 1).mean()
 
-    gradients = network.gradients(weights, inputs, labels, np.random.default_rng(2), frozen={})
-    assert set(gradients) == {key for key in weights if not key.endswith(("mean", "variance"))}
-    for key, found in gradients.items():
-        where, gradient = found if isinstance(found, RowSums) else (slice(None), found)
+    seen = forward({})
+    gradients = network.gradients(weights, seen, labels)
+    assert set(weights) - set(gradients) == {"norm.mean", "norm.variance", "output.unit"}
+    for key, gradient in gradients.items():
+        where = seen["slots"] if key == SLOT_ROWS else slice(None)
         step = random.normal(0, 1e-7, weights[key].shape)
         change = mape({key: weights[key] + step}) - mape({key: weights[key] - step})
         assert change / 2 == pytest.approx((gradient * step[where]).sum(), rel=1e-4, abs=1e-14), key
 
 
+def test_two_adam_steps_worked_by_hand():
+    start = {"second.kernel": np.ones((1024, 1)), "norm.mean": [0.0], "norm.variance": [1.0]}
+    state = starting_state({name: np.array(value) for name, value in start.items()})
+    for gradient, expected in ((2.0, 0.99), (-1.0, 0.9873366)):
+        Adam().step(state, {"second.kernel": np.full((1024, 1), gradient)}, start, rate=0.01)
+        assert weights_of(state)["second.kernel"] == pytest.approx(np.full((1024, 1), expected))
+
+
 def test_packed_vectors_give_the_same_prices():
     network, rows = DESIGNS["multimodal"].network, random_rows()
     packed = {name: packed_floats(rows[name]) for name in ("vector", "photo")}
     repacked = pa.record_batch({name: packed.get(name, rows[name]) for name in network.inputs})
-    weights = network.initial_weights(0.0, seed=1)
+    weights = {name: value.astype("f4") for name, value in random_weights(network).items()}
     assert (network.prices(weights, repacked[2:6]) == network.prices(weights, rows[2:6])).all()
 
 
-@pytest.mark.parametrize("name", DESIGNS)
-def test_layers_survive_a_round_trip_through_text(name):
-    assert Network.from_json(DESIGNS[name].network.to_json()) == DESIGNS[name].network
+def test_twenty_thousand_levels_stay_distinct_and_a_shard_returns_only_its_own():
+    network = designs.dense_design(20_000, TINY).network
+    weights, rows = random_weights(network), random_rows(1).take([0] * 20_000)
+    rows = rows.drop_columns("hot_slots").append_column("hot_slots", [[n] for n in range(20_000)])
+    assert len(set(network.prices(weights, rows))) == 20_000
+    shard = [rows.take([3, 16_387, 19_999])]
+    result = Trainer(network, Adam(), 512)(shard, starting_state(weights), 0.01, (1,))
+    assert result["slots"].tolist() == [3, 16_387, 19_999]
+    assert result["state"][SLOT_ROWS].shape == (3, 3, 32)
 
 
 def test_the_full_dense_network_has_its_stated_sizes():
     design = designs.dense_design(100, FULL)
-    layers = [*design.network.branches["numbers"], *design.network.head]
-    units = [layer.units for layer in layers if isinstance(layer, Dense | SlotDense)]
-    assert units == [1024, 512, 256, 1]
-    assert [layer.share for layer in layers if isinstance(layer, Dropout)] == [0.5, 0.25, 0.5]
+    weights = design.network.initial_weights(1.0, seed=1)
+    kernels = [weights[f"{name}.kernel"].shape for name in ("first", "second", "joint", "output")]
+    assert kernels == [(11, 1024), (1024, 512), (512, 256), (256, 1)]
+    assert list(design.network.dropout.values()) == [0.5, 0.25, 0.5]
     assert (design.stages, design.batching.batch_size) == ((Stage(0.01, 500, 85, 25, 0.5),), 512)
 
 
+def test_a_quick_run_differs_only_in_units_and_epochs():
+    full, quick = (designs.multimodal_design(100, 48, budget) for budget in (FULL, QUICK))
+    network = replace(quick.network, units=full.network.units)
+    stages = tuple(replace(stage, max_epochs=100) for stage in quick.stages)
+    assert replace(quick, network=network, stages=stages) == full
+    assert min(stage.max_epochs for stage in quick.stages) > 1
+
+
 def scripted_stage(stage, errors):
     """Run a stage whose state is the list of rates used so far, with given hold-out errors."""
     saved = []
@@ -112,43 +138,70 @@ def test_the_rate_has_a_floor_and_the_stage_an_epoch_limit():
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    """Prices follow one number and the order of two words. One listing is a third of the rows."""
-    number, swapped = F.sin("id"), F.xxhash64("id") > 0
+    """Prices follow one number and one category. One listing is a third of the rows."""
+    number, cheap = F.sin("id"), F.col("id") % 6 < 3
     return materialize(
         spark.range(2000).select(
             F.when(F.col("id") % 8 == 7, "holdout").otherwise("train").alias("split"),
             F.col("id").alias("sell_id"),
-            (F.exp(number / 3) * F.when(swapped, 5e5).otherwise(1e6)).alias("price"),
+            (F.exp(number / 3) * F.when(cheap, 5e5).otherwise(1e6)).alias("price"),
             F.when(F.col("id") == 0, 1000).otherwise(1).cast("bigint").alias("copies"),
             F.array_repeat(number, 11).alias("numbers"),
             F.array((F.col("id") % 6).cast("int")).alias("hot_slots"),
-            F.when(swapped, F.lit([0, 2, 1, 3])).otherwise(F.lit([0, 1, 2, 3])).alias("ids"),
         )
     )
 
 
-def test_word_order_alone_can_inform_the_price(examples, tmp_path):
-    design = designs.word_order_design(6, Budget(narrower=16, epochs=8, refit_epochs=2, words=9))
+def test_a_real_fit_cuts_its_rate_and_stops_early(examples, tmp_path):
+    design = replace(DESIGNS["dense"], stages=[Stage(0.01, 500, patience=4, cut_after=2)])
     model = NetworkRegressor(design, str(tmp_path)).fit(examples)
+    history = model.histories[1]
+    assert len(history.epochs) == history.best.epoch + 4 < 500
+    assert history.epochs[-1].rate == history.best.rate / 2
     error = MapeEvaluator().evaluate(model.transform(examples.where("split = 'holdout'")))
-    assert error == pytest.approx(model.histories[model.best_stage].best.val_mape, rel=1e-4)
-    # Blind to the order, no model gets below a quarter.
-    assert error < 0.1
+    assert error == pytest.approx(history.best.val_mape, rel=1e-4) and error < 0.15
+
+
+def test_the_batch_size_used_is_the_one_recorded(examples, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    design = replace(DESIGNS["dense"], stages=[Stage(max_epochs=1)], batching=Batching())
+    model = NetworkRegressor(design, str(tmp_path)).fit(examples)
+    recorded = json.loads((tmp_path / "stage_1/settings.json").read_text())["batching"]
+    with closing(Shards(examples, design.network, design.adam, Batching(**recorded), 1)) as sharded:
+        trained = sharded.run_pass(starting_state(model.weights), 0.01, (1, 1)).state
+    # Each of the two shards has about 1,375 rows.
+    assert (recorded["batch_size"], trained[STEPS]) == (512, 3)
+
+
+def test_each_variant_is_made_once_and_its_tables_are_freed(spark, examples, tmp_path):
+    files = {}
+
+    def variant(number):
+        table = materialize(examples)
+        assert files.setdefault(number, table.inputFiles()[0]) in table.inputFiles()
+        return table
+
+    design = replace(DESIGNS["dense"], stages=[Stage(max_epochs=2)] * 2)
+    variants = Variants(FULL.photo_pass, variant)
+    NetworkRegressor(design, str(tmp_path), variants=variants).fit(examples)
+    assert len(files) == 4 and min(files) == 1
+    assert all(file_size(spark, file) is None for file in files.values())
 
 
 def test_results_merged_in_a_tree_equal_those_merged_at_once(examples, monkeypatch):
     design, batching = DESIGNS["dense"], Batching(max_shard_rows=250)
-    state = State.starting_from(design.network.initial_weights(13.0, seed=1))
+    state = starting_state(design.network.initial_weights(7e5, seed=1))
     with closing(Shards(examples, design.network, design.adam, batching, seed=1)) as sharded:
         assert sharded.count == 11
-        at_once = sharded.run_pass(state, 0.01, (1, 1), {}, lambda rows: rows)
+        at_once = sharded.run_pass(state, 0.01, (1, 1))
         monkeypatch.setattr(shards, "_RESULTS_PER_MERGE", 3)
         monkeypatch.setattr(shards, "_MAX_COLLECTED_BYTES", 0)
         # As after the loss of every executor, the shards have to be built again.
         examples.sparkSession.catalog.clearCache()
-        in_a_tree = sharded.run_pass(state, 0.01, (1, 1), {}, lambda rows: rows)
+        in_a_tree = sharded.run_pass(state, 0.01, (1, 1))
     assert in_a_tree[:2] == pytest.approx(at_once[:2])
-    assert in_a_tree.state.vector == pytest.approx(at_once.state.vector, rel=1e-5, abs=1e-7)
+    for name, stack in at_once.state.items():
+        assert in_a_tree.state[name] == pytest.approx(stack, rel=1e-5, abs=1e-7)
 
 
 def test_every_copy_counts_and_training_needs_no_holdout(examples, tmp_path):
