@@ -19,6 +19,7 @@ from forecourt.plans import (
     photos,
     preparation,
     pricing,
+    reuse,
     training,
 )
 from forecourt.session import build_session
@@ -28,7 +29,8 @@ from forecourt.streaming import jobs as streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    ingest, exploration, preparation, descriptions, photos, pricing, training, evaluation, streams
+    ingest, exploration, preparation, descriptions, photos,
+    pricing, training, reuse, evaluation, streams,
 )
 # How an option's words are read, by the parameter's annotation, and how many it takes if not one.
 _OPTION_TYPES = {

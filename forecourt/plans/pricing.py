@@ -5,15 +5,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED
 from forecourt.models.baseline import MedianBaseline, price_guide
-from forecourt.models.saved import SavedRun
 from forecourt.models.stored_network import StoredNetwork
 from forecourt.operators import prices
-from forecourt.operators.cleaning import with_features
-from forecourt.operators.partitions import spread
 from forecourt.operators.prices import BLEND_COLUMNS, MODELS
 from forecourt.operators.splits import HOLDOUT, TRAIN, with_holdout
 from forecourt.session import run_together
-from forecourt.sources.photos import read_pictures
 from forecourt.sources.price_files import read_price_files, write_price_files
 from forecourt.sources.storage import materialize, output_folder, save_table
 from forecourt.sources.tables import read_listings, read_table
@@ -69,19 +65,6 @@ def stored_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.transform(read_table(spark, data_dir, "test_listings"))
 
 
-def saved_run_scoring(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    """Price every scoring listing with each model that an earlier training run has saved.
-
-    Each listing is priced alone, so none is dropped and its mileage stays as it is.
-    """
-    saved = SavedRun(spark, run_dir)
-    if not (names := saved.finished_models()):
-        raise ValueError(f"{run_dir} holds no finished model")
-    listings = with_features(spread(read_table(spark, data_dir, "test_listings")))
-    pictures = read_pictures(spark, data_dir) if "multimodal" in names else None
-    return saved.with_prices(listings, names, pictures).select("sell_id", *names)
-
-
 def export_submissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

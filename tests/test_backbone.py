@@ -1,5 +1,6 @@
 """Reading photos through a pretrained network. The networks here are made up for the tests."""
 
+import shutil
 from dataclasses import replace
 from functools import partial
 
@@ -11,13 +12,14 @@ from forecourt.models import photo_encoders
 from forecourt.models.designs import QUICK
 from forecourt.models.photo_encoders import Backbone
 from forecourt.operators.pictures import INPUT_SIZE
-from forecourt.plans import photos, pricing, training
+from forecourt.plans import photos, reuse, training
 from tests import by_hand
-from tests.support import read_rows
+from tests.support import read_rows, write_table
 
 # Five colour filters, each a mix of blue, green and red.
 MIXES = np.random.default_rng(0).normal(0, 0.01, (3, 5)).astype(np.float32)
 FLOAT = 1
+BRIEF = replace(QUICK, narrower=16, epochs=1, refit_epochs=1)
 
 
 def message(*fields):
@@ -79,15 +81,24 @@ def test_features_are_the_mean_responses_at_the_size_that_the_network_reads(
         assert found[sell_id] == pytest.approx(expected, rel=1e-5, abs=1e-6)
 
 
-def test_a_run_keeps_its_backbone_for_new_listings(spark, tiny_dir, tmp_path, backbone_file):
-    folder, budget = tmp_path / "run", replace(QUICK, narrower=16, epochs=1)
-    submit = partial(training.multimodal_submission, spark, tiny_dir, folder, budget)
+def test_a_run_keeps_its_backbone_and_refuses_to_resume_with_other_photos(
+    spark, tiny_dir, tmp_path, backbone_file
+):
+    data, folder = tmp_path / "in", tmp_path / "run"
+    data.mkdir()
+    for name in ("train_listings", "test_listings", "submission_template", "photos"):
+        shutil.copyfile(f"{tiny_dir}/{name}.parquet", data / f"{name}.parquet")
+    submit = partial(training.multimodal_submission, spark, data, folder, BRIEF)
     scored = submit(backbone_file=backbone_file)
-    backbone_file.write_bytes(CHANNELS_LAST)
-    with pytest.raises(ValueError, match="other settings"):
+    with pytest.raises(ValueError, match="other settings or input"):
+        submit()
+    write_table(data, "photos", read_rows(tiny_dir, "photos")[1:])
+    with pytest.raises(ValueError, match="other settings or input"):
         submit(backbone_file=backbone_file)
 
-    again = dict(pricing.saved_run_scoring(spark, tiny_dir, folder).collect())
+    backbone_file.write_bytes(CHANNELS_LAST)
+    quotes = reuse.saved_run_scoring(spark, tiny_dir, folder).where("split = 'score'")
+    again = dict(quotes.select("sell_id", "prediction").collect())
     mileage = {row["sell_id"]: row["mileage"] or 0 for row in read_rows(tiny_dir, "test_listings")}
     rows = scored.where("split = 'score' AND has_photo").collect()
     unrepaired = [row for row in rows if mileage[row["sell_id"]] < max(mileage.values())]
@@ -95,6 +106,21 @@ def test_a_run_keeps_its_backbone_for_new_listings(spark, tiny_dir, tmp_path, ba
     assert all(again[row["sell_id"]] == pytest.approx(row["prediction"]) for row in unrepaired)
 
 
+def test_only_training_photos_are_augmented(spark, tiny_dir):
+    plain = dict(photos.backbone_features(spark, tiny_dir).collect())
+    rows = training.augmented_backbone_submission(spark, tiny_dir, budget=BRIEF).collect()
+    assert all(np.isfinite(row["prediction"]) for row in rows)
+    assert all(r["has_photo"] == bool(r["photo_vector"]) == (r["sell_id"] in plain) for r in rows)
+    altered = [row["split"] for row in rows if row["photo_vector"] != plain.get(row["sell_id"])]
+    assert set(altered) == {"train"}
+    assert len(altered) > 0.9 * sum(row["has_photo"] for row in rows if row["split"] == "train")
+
+
+def test_a_missing_network_is_an_error(spark, tiny_dir):
+    with pytest.raises(ValueError, match="no image network 'absent'"):
+        photos.backbone_features(spark, tiny_dir, network="absent")
+
+
 def test_a_network_too_large_for_every_worker_is_refused(spark, backbone_file, monkeypatch):
     monkeypatch.setattr(photo_encoders, "MAX_BACKBONE_BYTES", len(CHANNELS_FIRST) - 1)
     with pytest.raises(ValueError, match="larger than"):

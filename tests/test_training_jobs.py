@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from forecourt.models import designs, trees
 from forecourt.models.designs import QUICK
-from forecourt.models.network import NetworkModel
 from forecourt.models.run import TrainingRun
 from forecourt.models.stages import NetworkRegressor
-from forecourt.models.trees import BoostedTrees, TreeSettings
-from forecourt.operators.pictures import stored_filters
+from forecourt.models.trees import BoostedTrees, BoostedTreesModel, TreeSettings
 from forecourt.operators.prices import BLENDS, MODELS
-from forecourt.plans import descriptions, pricing, training
+from forecourt.operators.text_vectors import TextVectorizer
+from forecourt.plans import descriptions, reuse, training, trials
+from forecourt.plans.descriptions_sql import CLEAN_CORPUS
 from forecourt.plans.preparation_sql import TRAINING_SETS
 from forecourt.plans.pricing_sql import BASELINE_HOLDOUT_MAPE
-from forecourt.sources.tables import read_table
-from tests.support import assert_same_rows, read_rows, run_sql, tuples, write_table
+from forecourt.sources.tables import small_table
+from tests.support import assert_same_rows, physical_plan, read_rows, run_sql, tuples, write_table
 
-BRIEF = replace(QUICK, narrower=16, epochs=2, trees=TreeSettings(depth=2, max_trees=2))
+BRIEF = replace(
+    QUICK, narrower=16, epochs=2, refit_epochs=1, trees=TreeSettings(depth=2, max_trees=2)
+)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,7 @@ def run_folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def errors(spark, medium_dir, run_folder):
     """Fit everything once. Jobs given the same folder find their models already there."""
-    rows = training.full_valuation_run(spark, medium_dir, run_folder).collect()
+    rows = trials.full_valuation_run(spark, medium_dir, output_dir=run_folder).collect()
     return {row["model_name"]: row["mape"] for row in rows}
 
 
@@ -82,21 +84,21 @@ def test_price_files_cover_the_template_and_blends_agree_with_them(medium_dir, r
 @pytest.mark.usefixtures("nothing_is_fitted")
 class TestFromSavedModels:
     def test_the_whole_run_resumes(self, spark, medium_dir, run_folder, errors):
-        rows = training.full_valuation_run(spark, medium_dir, run_folder).collect()
+        rows = training.full_valuation_run(spark, medium_dir, run_folder, QUICK).collect()
         assert {row["model_name"]: row["mape"] for row in rows} == pytest.approx(errors)
 
     def test_other_settings_are_refused(self, spark, medium_dir, run_folder):
         with pytest.raises(ValueError, match="other settings"):
-            training.dense_network_submission(spark, medium_dir, run_folder, seed=1)
+            training.dense_network_submission(spark, medium_dir, run_folder, QUICK, seed=1)
 
     def test_each_stage_starts_from_the_best_of_the_last(self, spark, medium_dir, run_folder):
-        stages = training.staged_refit(spark, medium_dir, run_folder).collect()
+        stages = training.staged_refit(spark, medium_dir, run_folder, QUICK).collect()
         assert tuple(row["start_rate"] for row in stages) == designs.TEXT_RATES
         for earlier, later in pairwise(stages):
             assert later["start_val_mape"] == pytest.approx(earlier["best_val_mape"], rel=1e-9)
 
     def test_the_best_epoch_is_the_one_kept(self, spark, medium_dir, run_folder):
-        epochs = training.training_history(spark, medium_dir, run_folder).collect()
+        epochs = training.training_history(spark, medium_dir, run_folder, QUICK).collect()
         (best,) = (row for row in epochs if row["is_best"])
         assert [row["epoch"] for row in epochs] == list(range(1, QUICK.epochs + 1))
         assert best["val_mape"] == min(row["val_mape"] for row in epochs)
@@ -105,38 +107,52 @@ class TestFromSavedModels:
         assert holdout_mape(scored) == pytest.approx(best["val_mape"], rel=1e-5)
 
     def test_the_curve_measures_the_prices_that_spark_predicts(self, spark, medium_dir, run_folder):
-        curve = training.boosting_curve(spark, medium_dir, run_folder).collect()
+        curve = training.boosting_curve(spark, medium_dir, run_folder, QUICK).collect()
         (best,) = (row for row in curve if row["is_best"])
         assert [row["n_trees"] for row in curve] == list(range(1, QUICK.trees.max_trees + 1))
         assert best["mape"] == min(row["mape"] for row in curve) < curve[0]["mape"]
         _, model, examples = TrainingRun(spark, medium_dir, run_folder, QUICK).trees()
         held_out = examples.where("split = 'holdout' AND price > 0")
-        ensemble = model.ensemble.setPredictionCol("log_price")
-        rows = ensemble.transform(trees._with_features(held_out, model.slots)).toPandas()
+        scored = model.transform(held_out)
+        assert "Python" not in physical_plan(scored)
+        rows = scored.toPandas()
         rows = rows.loc[rows.index.repeat(rows["copies"])]
-        misses = abs(np.exp(rows["log_price"]) - rows["price"])
+        misses = abs(rows["prediction"] - rows["price"])
         expected = (misses / rows["price"]).mean(), (misses**2).mean() ** 0.5, misses.mean()
-        assert curve[-1][1:4] == pytest.approx(expected)
+        assert best[1:4] == pytest.approx(expected)
 
     def test_saved_files_alone_give_the_same_prices(self, spark, medium_dir, run_folder, errors):
-        scored = training.model_store_round_trip(spark, medium_dir, run_folder)
+        scored = training.model_store_round_trip(spark, medium_dir, run_folder, QUICK)
         assert scored.where("NOT abs(reloaded_prediction / prediction - 1) <= 1e-7").isEmpty()
         assert holdout_mape(scored) == pytest.approx(errors["dense"])
 
-    def test_new_listings_get_the_prices_of_the_run(self, spark, medium_dir, run_folder):
+    def test_deliveries_are_priced_about_as_well_as_the_holdout(
+        self, spark, medium_dir, run_folder, errors
+    ):
+        quotes = reuse.delivery_pricing(spark, medium_dir, run_folder).where("price > 0").toPandas()
+        for blend in BLENDS:
+            assert abs(quotes[blend] / quotes["price"] - 1).mean() < 1.3 * errors[blend]
+
+    def test_new_listings_get_the_prices_of_the_run(self, spark, medium_dir, run_folder, tmp_path):
         listings = read_rows(medium_dir, "test_listings")
         top = max(row["mileage"] or 0 for row in listings)
         owned = [row for row in listings if row["vladelzy"]]
         untouched = {row["sell_id"] for row in owned if row["mileage"] != top}
-        rows = pricing.saved_run_scoring(spark, medium_dir, run_folder).collect()
-        assert len(rows) == len(listings)
+        before = {path: path.stat().st_mtime_ns for path in run_folder.rglob("*")}
+        rows = reuse.saved_run_scoring(spark, medium_dir, run_folder, tmp_path / "new").toPandas()
+        assert before == {path: path.stat().st_mtime_ns for path in run_folder.rglob("*")}
+        assert (rows["split"] == "score").sum() == len(MODELS) * len(listings)
+        at_top = "SELECT sell_id FROM train_listings QUALIFY mileage = max(mileage) OVER ()"
+        repaired = rows["sell_id"].isin(run_sql(at_top, medium_dir)["sell_id"].to_pylist())
+        held_out = rows[~repaired].dropna(subset="run_prediction")
+        assert len(held_out) and np.allclose(held_out["prediction"], held_out["run_prediction"])
         for model in MODELS:
-            found = {row["sell_id"]: row[model] for row in rows if row["sell_id"] in untouched}
-            submitted = price_file(run_folder, model)
-            assert found == pytest.approx({sell_id: submitted[sell_id] for sell_id in untouched})
+            found, submitted = price_file(tmp_path, model), price_file(run_folder, model)
+            assert None not in found.values()
+            assert [found[i] for i in untouched] == pytest.approx([submitted[i] for i in untouched])
 
     def test_age_matters_more_to_the_trees_than_colour(self, spark, medium_dir, run_folder):
-        shares = dict(training.attribute_importance(spark, medium_dir, run_folder).collect())
+        shares = dict(training.attribute_importance(spark, medium_dir, run_folder, QUICK).collect())
         assert len(shares) == 21 and sum(shares.values()) == pytest.approx(1)
         assert shares["productiondate"] + shares["log_productiondate"] > 5 * shares["color"]
 
@@ -158,10 +174,28 @@ def test_a_run_stopped_in_a_stage_resumes_there(spark, tiny_dir, tmp_path, monke
     assert fitted == [1, 2, 3, 3, 4, 5, 6]
 
 
-def test_boosting_stops_once_patience_runs_out(spark, tiny_dir):
+def test_boosting_stops_once_patience_runs_out_and_saves_the_best_trees(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(trees, "_TREES_PER_PASS", 3)
     budget = replace(QUICK, trees=TreeSettings(depth=2, rate=0.6, max_trees=1000, patience=2))
-    curve = training.boosting_curve(spark, tiny_dir, budget=budget).collect()
+    curve = training.boosting_curve(spark, tiny_dir, tmp_path, budget).collect()
     assert [row["is_best"] for row in curve][-3:] == [True, False, False]
+    saved = BoostedTreesModel.load(spark, f"{tmp_path}/trees/model")
+    assert len(saved.ensemble.trees) == len(curve) - 2
+
+
+def test_a_rare_slot_reaches_the_trees(spark):
+    is_rare = F.col("id") < 6
+    examples = spark.range(20_000).select(
+        F.lit("train").alias("split"),
+        F.when(is_rare, 9e6).otherwise(1e6).alias("price"),
+        F.lit(1).alias("copies"),
+        F.array_repeat(F.lit(0.0), 11).alias("numbers"),
+        F.array(F.when(is_rare, 2).otherwise(0)).alias("hot_slots"),
+    )
+    model = BoostedTrees(slots=3, settings=TreeSettings(depth=1, max_trees=1)).fit(examples)
+    assert model.transform(examples).where("abs(prediction / price - 1) > 1e-6").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -169,8 +203,7 @@ def test_boosting_stops_once_patience_runs_out(spark, tiny_dir):
     [
         training.boosted_trees_submission,
         training.multimodal_submission,
-        training.word_order_regressor,
-        training.photo_backbone_finetune,
+        training.clean_text_submission,
     ],
 )
 def test_every_awkward_listing_gets_a_finite_price(spark, awkward_dir, job):
@@ -198,14 +231,12 @@ def test_holdout_prices_are_never_fitted(spark, tiny_dir, tmp_path):
     assert tuples(first.select("val_mape")) != tuples(second.select("val_mape"))
 
 
-def test_fine_tuning_frees_the_pretrained_filters_last(spark, small_dir, tmp_path):
-    scored = training.photo_backbone_finetune(spark, small_dir, tmp_path)
-    assert holdout_mape(scored) < 0.5 * run_sql(BASELINE_HOLDOUT_MAPE, small_dir)["mape"][0].as_py()
-    _, pretrained, _ = stored_filters(read_table(spark, small_dir, "model_weights"))
-    stages = [NetworkModel.load(spark, f"{tmp_path}/finetuned/stage_{n}") for n in (1, 2, 3)]
-    lower, upper = ([stage.weights[f"pixels.{n}.kernel"] for stage in stages] for n in (1, 2))
-    assert [np.allclose(kernel, pretrained) for kernel in lower] == [True, True, False]
-    assert not np.allclose(upper[0], upper[1])
+def test_cleaned_descriptions_are_what_the_network_reads(spark, small_dir):
+    scored = trials.clean_text_submission(spark, small_dir)
+    assert holdout_mape(scored) < 0.6 * run_sql(BASELINE_HOLDOUT_MAPE, small_dir)["mape"][0].as_py()
+    texts = f"SELECT sample = 0, sell_id, clean_text FROM ({CLEAN_CORPUS})"
+    used = scored.select(F.col("split") == "score", "sell_id", "clean_text")
+    assert set(tuples(used)) <= set(tuples(run_sql(texts, small_dir)))
 
 
 def test_description_vectors_explain_held_out_prices(spark, medium_dir):
@@ -234,6 +265,17 @@ def test_vectors_depend_on_the_words_alone(spark, tmp_path):
     assert first == second != other and wordless == [[0.0] * 256] * 2
 
 
+def test_all_telling_words_are_listed_and_unknown_words_add_nothing(spark):
+    rows = [([f"w{n % 200}"], [math.sin(n)], 1e6 * (1 + n % 2 / 2)) for n in range(8000)]
+    listings = small_table(spark, rows, "words array<string>, numbers array<double>, price double")
+    model = TextVectorizer().fit(listings)
+    assert model.telling_words.count() == 200
+    texts = [(["w1", "w199"],), (["w1", "unheard", "w199"],), (["unheard"],)]
+    vectors = model.transform(small_table(spark, texts, "words array<string>"))
+    known, padded, unknown = vectors.collect()
+    assert known["vector"] == padded["vector"] != unknown["vector"] == [0.0] * 256
+
+
 def test_a_planted_word_is_found_to_tell_the_price(spark, tmp_path):
     listings = [
         {
