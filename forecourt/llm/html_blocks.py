@@ -47,8 +47,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A reference beyond all characters, which Python would refuse to convert if it is long enough.
-_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
+# A character number so long that Python would refuse to convert it.
+_HUGE_NUMBER = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -99,7 +99,7 @@ class _Reader:
         self._parts, self._linked, self._in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
-        self._parts.append(unescape(_HUGE_REFERENCE.sub("�", text)))
+        self._parts.append(unescape(_HUGE_NUMBER.sub("\ufffd", text)))
         if self._in_link:
             self._linked += len(self._parts[-1].strip())
 

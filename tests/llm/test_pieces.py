@@ -86,7 +86,7 @@ def test_any_ids_can_be_decoded(spark, model_file):
     lists = [[1, *hello, 2], [], None, [stray_byte], [0], [None], [10**6], [-1]]
     table = small_table(spark, enumerate(lists), "number int, ids array<int>")
     rows = table.select("number", decode(F.col("ids"), load_model(spark, model_file))).collect()
-    assert [text for _, text in sorted(rows)] == ["hello", "", "", "�", *[" ⁇ "] * 4]
+    assert [text for _, text in sorted(rows)] == ["hello", "", "", "\ufffd", *[" ⁇ "] * 4]
 
 
 @pytest.mark.parametrize("kind", [TrainerSpec.UNIGRAM, TrainerSpec.BPE])

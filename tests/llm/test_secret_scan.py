@@ -116,7 +116,7 @@ def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     cases = {
         f'😀 token = "{key}" é': '😀 token = "[REDACTED]" é',
         f"{key} and {key}": "[REDACTED] and [REDACTED]",
-        f"secret=x.{key}.y;﻿next": "secret=[REDACTED];﻿next",
+        f"secret=x.{key}.y;\ufeffnext": "secret=[REDACTED];\ufeffnext",
         f"{'a' * 24}AKIA{'A' * 16}!": "[REDACTED]!",
         "nothing here": "nothing here",
         "": "",

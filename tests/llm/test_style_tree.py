@@ -37,7 +37,7 @@ def unmarked_page(number):
         ('<script>a = "</p><p>x"</script><STYLE>p {}</STYLE><!-- <p>x -->y', ["y"]),
         ('<title>T</title><p title="a > b" id=c>1 < 2 <3</P><hr>4', ["1 < 2 <3", "4"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></div>e", list("abcde")),
-        (f"&#{'9' * 5000};&#xD800;", ["��"]),
+        (f"&#{'9' * 5000};&#xD800;", ["\ufffd\ufffd"]),
         ("kept<script>never closed", ["kept"]),
         ('kept<a href="never closed', ["kept"]),
         ("<div>" * 5000 + "deep", ["deep"]),
