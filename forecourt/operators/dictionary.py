@@ -28,11 +28,9 @@ class Dictionary:
     def __init__(self, entries: DataFrame):
         entries = entries.select("word", "value")
         self._result_type = ArrayType(entries.schema["value"].dataType)
-        self._shared = self._stored = None
+        self._shared, self._entries = None, entries.withColumn("known", F.lit(True))
         if fits_broadcast(entries):
             self._shared = entries.sparkSession.sparkContext.broadcast(entries.toArrow())
-        else:
-            self._stored = materialize(entries.withColumn("known", F.lit(True)))
 
     def translate(self, rows: DataFrame, words: Column, into: str, unknown: Unknown) -> DataFrame:
         """Add the array ``into``, with the value of each word of the non-null array ``words``.
@@ -63,7 +61,7 @@ class Dictionary:
         in_order = F.sort_array(F.collect_list(F.struct("place", value.alias("value"))))["value"]
         # A group is the words of one text, however many rows repeat that text.
         translated = materialize(
-            lookup(occurrences, self._stored, ["word"], "left")
+            lookup(occurrences, self._entries, ["word"], "left")
             .groupBy("_text")
             .agg((in_order if unknown == "null" else F.array_compact(in_order)).alias("_values"))
         )
