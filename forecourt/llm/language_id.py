@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageClassifier, min_score: float = 0.5
+    docs: DataFrame, model: LanguageClassifier, min_score: float = 0.4
 ) -> DataFrame:
     """Drop the rows that are ``und`` or score below ``min_score``. No text is shuffled.
 
