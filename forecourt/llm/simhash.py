@@ -8,6 +8,7 @@ sample decides only where work is done, never what is found.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ _HASH_SEED = 42
 _SAMPLED_PER_SHARD = 64
 # Past so many sampled fingerprints, the shards grow instead of their number.
 _MAX_SAMPLE = 1 << 22
+# A descent visits most of a tree whatever it carries, so it carries many batches of fingerprints.
+_BATCHES_PER_DESCENT = 100
+_SHARDS_PER_BATCH = 256
+_ROLES = ("residents", "visitors")
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -105,22 +110,20 @@ def hamming_links(
     trees, leaves = zip(*(grow(sample, view, max_distance, per_leaf) for view in all_views))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch["fingerprint"].to_numpy().view(np.uint64)
-            for number, tree in enumerate(trees):
-                reached, residents, visitors = zip(*route(tree, values, values[:0]))
-                yield pa.record_batch(
-                    {
-                        "shard": np.array(reached, np.int32) * len(trees) + number,
-                        "residents": [part.tobytes() for part in residents],
-                        "visitors": [part.tobytes() for part in visitors],
-                    }
-                )
+        for some in batched(batches, _BATCHES_PER_DESCENT):
+            values = pa.concat_batches(some)["fingerprint"].to_numpy().view(np.uint64)
+            reached = (
+                (leaf * len(trees) + number, residents.tobytes(), visitors.tobytes())
+                for number, tree in enumerate(trees)
+                for leaf, residents, visitors in route(tree, values, values[:0])
+            )
+            for rows in batched(reached, _SHARDS_PER_BATCH):
+                shards, *members = map(list, zip(*rows))
+                yield pa.record_batch([np.int32(shards), *members], ["shard", *_ROLES])
 
     def link(shard: pa.Table) -> pa.Table:
         residents, visitors = (
-            content_of(shard[name].combine_chunks())[0].view(np.uint64)
-            for name in ("residents", "visitors")
+            content_of(shard[role].combine_chunks())[0].view(np.uint64) for role in _ROLES
         )
         view = all_views[shard["shard"][0].as_py() % len(all_views)]
         members, roots = link_shard(residents, visitors, view, max_distance).view(np.int64)

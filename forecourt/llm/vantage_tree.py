@@ -1,4 +1,4 @@
-"""Vantage-point trees over 64-bit fingerprints, as used on the driver and inside tasks.
+"""Vantage-point trees over 64-bit fingerprints, both across shards and within one.
 
 A split sends a fingerprint inside or outside by its Hamming distance to a vantage point. By the
 triangle inequality, two fingerprints within a radius of each other differ by no more than that in
