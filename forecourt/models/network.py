@@ -84,10 +84,11 @@ class Network:
         return {"hot_slots": slots} | {name: as_matrix(rows[name]) for name in self.widths}
 
     def prices(self, weights: Weights, rows: pa.RecordBatch) -> np.ndarray:
-        """The price of each row, computed a bounded number at a time."""
+        """The price of each row, never below 0, computed a bounded number at a time."""
         starts = range(0, len(rows), _SCORING_ROWS)
         parts = (self.arrays(rows.slice(start, _SCORING_ROWS)) for start in starts)
-        return np.concatenate([[], *(self.forward(weights, part)["prices"] for part in parts)])
+        outputs = (self.forward(weights, part)["prices"] for part in parts)
+        return np.maximum(np.concatenate([[], *outputs]), 0)
 
     def forward(
         self, weights: Weights, inputs: Arrays, random: np.random.Generator | None = None
