@@ -13,7 +13,6 @@ from forecourt.sources.tables import small_table
 # The greatest number of distinct values in each class; anything above is "other".
 CARDINALITY_CLASSES = {"binary": 2, "categorical": 20, "large_categorical": 50}
 _DIGEST_LENGTH = 64
-_ROUNDING = 1e-14
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -94,28 +93,53 @@ def approx_distinct_counts(rows: DataFrame, precision: int = 14) -> DataFrame:
 def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` of every two measures, raw and after ln(1 + x), over rows that have both.
 
-    One wide aggregate gathers all co-moments, so each task hands on a single row.
+    One wide aggregate sums the co-moments for each pattern of missing measures. A pair then adds up
+    the few patterns that have both of its measures.
     """
     forms = {"raw": finite, "log": lambda value: shifted_log(finite(value))}
-    series = {(form, name): f"{form}_{i}" for form in forms for i, name in enumerate(measures)}
-    numbers = rows.select(*(forms[f](F.col(m)).alias(series[f, m]) for f, m in series))
-
-    def pearson(a: str, b: str) -> Column:
-        n, squares = F.regr_count(a, b), {a: F.regr_sxx(b, a), b: F.regr_sxx(a, b)}
-        # Merged variances of equal values can come out a hair above zero.
-        varies = [squares[side] > n * (_ROUNDING * F.max(F.abs(side))) ** 2 for side in (a, b)]
-        r = F.regr_sxy(a, b) / F.sqrt(squares[a] * squares[b]) if a != b else F.lit(1.0)
-        return F.struct(n.alias("n"), F.when(varies[0] & varies[1], r).alias("r"))
-
-    cells = [(form, *pair) for form in forms for pair in combinations_with_replacement(measures, 2)]
-    found = F.array(*(pearson(series[form, a], series[form, b]) for form, a, b in cells))
-    by_cell = numbers.agg(found.alias("all")).select(F.posexplode("all").alias("cell", "found"))
+    series = [(form, name) for form in forms for name in measures]
+    cells = [
+        (i, j)
+        for i, j in combinations_with_replacement(range(len(series)), 2)
+        if series[i][0] == series[j][0]
+    ]
+    names = [f"v{i}" for i in range(len(series))]
+    numbers = rows.select(*(forms[form](F.col(name)) for form, name in series)).toDF(*names)
+    # Any origin gives the same r. One near the values keeps the sums of squares from cancelling.
+    origins = numbers.limit(1000).agg(*map(F.median, names)).head()
+    centred = numbers.select(*((F.col(v) - (o or 0.0)).alias(v) for v, o in zip(names, origins)))
+    totals = centred.groupBy(F.concat(*(F.isnull(v).cast("int") for v in names))).agg(
+        F.count("*").alias("n"),
+        F.array(*(F.sum(F.col(names[i]) * F.col(names[j])) for i, j in cells)).alias("products"),
+        *(F.array(*map(kind, names)).alias(kind.__name__) for kind in (F.sum, F.min, F.max)),
+    )
+
+    def side(places: Sequence[int]) -> tuple[Column, Column, Column]:
+        """One measure of each cell: its sum, its squared deviations, and whether it varies."""
+        own = F.lit(list(places))[F.col("cell")]
+        square = F.lit([cells.index((i, i)) for i in places])[F.col("cell")]
+        total, squares = F.sum(F.col("sum")[own]), F.sum(F.col("products")[square])
+        varies = F.min(F.col("min")[own]) < F.max(F.col("max")[own])
+        return total, squares - total * total / F.sum("n"), varies
+
+    (sum_a, squares_a, varies_a), (sum_b, squares_b, varies_b) = map(side, zip(*cells))
+    r = F.try_divide(F.sum("product") - sum_a * sum_b / F.sum("n"), F.sqrt(squares_a * squares_b))
+    found = (
+        totals.select("*", F.posexplode("products").alias("cell", "product"))
+        .where(F.col("product").isNotNull())
+        .groupBy("cell")
+        .agg(F.sum("n").alias("n"), F.when(varies_a & varies_b, r).alias("r"))
+    )
     matrix = small_table(
         rows.sparkSession,
-        [(i, form, *pair) for i, (form, a, b) in enumerate(cells) for pair in {(a, b), (b, a)}],
+        [
+            (cell, *series[first], series[second][1])
+            for cell, (i, j) in enumerate(cells)
+            for first, second in {(i, j), (j, i)}
+        ],
         "cell int, form string, measure_a string, measure_b string",
     )
-    return by_cell.join(F.broadcast(matrix), "cell").select(*matrix.columns[1:], "found.*")
+    return matrix.join(F.broadcast(found), "cell", "left").fillna({"n": 0}).drop("cell")
 
 
 def _filled(name: str, kind: str) -> Column:
