@@ -10,6 +10,8 @@ Counting is done by plain aggregations, so a host with a third of all pages is n
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,11 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+
 _TRAIT = pa.struct({"path": pa.int64(), "trait": pa.int64(), "chars": pa.int32()})
 
 
+class _Rating(NamedTuple):
+    presentation: float
+    content: float
+
+
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Add or replace ``text``: the blocks of each page's article, joined by empty lines.
 
@@ -91,11 +98,19 @@ def _node_traits(outlines: DataFrame) -> DataFrame:
 
 
 def _rate_pages(outlines: DataFrame, trees: DataFrame) -> DataFrame:
-    """For each page, the ``ratings`` of its elements in their order."""
+    """For each page, the ``ratings`` of its elements in their order, in two bytes each.
+
+    Stored, they would compress to next to nothing. Left as they are, they count as large as the
+    outlines when :func:`lookup` decides whether to broadcast them.
+    """
     elements = _node_traits(outlines).where(F.col("chars") == 0).select("page", "place", "node")
-    rated = lookup(elements, trees, ["node"], "left").fillna(1.0, ["presentation", "content"])
-    ratings = F.sort_array(F.collect_list(F.struct("place", "presentation", "content")))
-    return store(rated.groupBy("page").agg(ratings.alias("ratings")))
+    rated = lookup(elements, trees, ["node"], "left")
+    presentation, content = (
+        F.round(F.coalesce(name, F.lit(1.0)) * 255).cast("int") for name in _Rating._fields
+    )
+    rating = F.struct("place", F.lpad(F.hex(presentation * 256 + content), 4, "0").alias("digits"))
+    ratings = F.unhex(F.array_join(F.sort_array(F.collect_list(rating))["digits"], ""))
+    return rated.groupBy("page").agg(ratings.alias("ratings"))
 
 
 def _traits(sources: pa.Array) -> pa.Array:
@@ -118,7 +133,8 @@ def _traits(sources: pa.Array) -> pa.Array:
     return pa.array([of_page(html) for html in sources.to_pylist()], pa.list_(_TRAIT))
 
 
-def _prune(html: str, ratings: list[dict], threshold: float) -> str:
+def _prune(html: str, packed: bytes, threshold: float) -> str:
+    ratings = [_Rating(first / 255, second / 255) for first, second in batched(packed, 2)]
     elements, blocks = read_page(html)
     chars, linked = [0] * len(elements), [0] * len(elements)
     for block in blocks:
@@ -130,7 +146,7 @@ def _prune(html: str, ratings: list[dict], threshold: float) -> str:
 
 
 def _text_importances(
-    elements: list[Element], ratings: list[dict], chars: list[int], linked: list[int]
+    elements: list[Element], ratings: list[_Rating], chars: list[int], linked: list[int]
 ) -> list[float]:
     """The importance of the text that lies directly in each element."""
     mass = _branch_sums(elements, chars)
@@ -149,14 +165,14 @@ def _text_importances(
         elif element.is_landmark or (element.in_landmark and element.has_headline):
             importances.append(1.0)
         else:
-            entropy = max(ratings[number]["content"], _LEAST_IMPORTANCE)
+            entropy = max(ratings[number].content, _LEAST_IMPORTANCE)
             place = _OUTSIDE_LANDMARK if marked and not element.in_landmark else 1
             importances.append(entropy * place * (1 - linked[number] / chars[number]))
     return importances
 
 
 def _important_elements(
-    elements: list[Element], ratings: list[dict], chars: list[int], own: list[float], share: float
+    elements: list[Element], ratings: list[_Rating], chars: list[int], own: list, share: float
 ) -> list[bool]:
     """Whether each element's text stays: it and every branch around it must be important enough."""
     worth = [n * importance for n, importance in zip(chars, own)]
@@ -169,7 +185,7 @@ def _important_elements(
     mass, worth, stands = _branch_sums(elements, chars), _branch_sums(elements, worth), []
     for number, element in enumerate(elements):
         composite = _CONTENT_WEIGHT * worth[number] / max(mass[number], 1)
-        composite += (1 - _CONTENT_WEIGHT) * ratings[number]["presentation"]
+        composite += (1 - _CONTENT_WEIGHT) * ratings[number].presentation
         stands.append(number in trunk or (stands[element.parent] and composite >= bar))
     return [standing and importance > bar for standing, importance in zip(stands, own)]
 
