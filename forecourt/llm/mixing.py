@@ -39,8 +39,8 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Each row's ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
-        copies = with_known_size(self.placements.groupBy("document").count())
-        counted = lookup(self.sizes, copies, ["document"], "left")
+        copies = self.placements.groupBy("document").count()
+        counted = self.sizes.join(copies, "document", "left")
         rows = lookup(counted.withColumn("origin", _origin()), self.sources, ["origin"])
         taken = (F.coalesce("count", F.lit(0)) * F.col("size")).alias("taken")
         return rows.select("document.doc_id", "size", "source_size", "target", taken)
