@@ -147,6 +147,8 @@ def _pack(docs: DataFrame, trains: Column, block_bytes: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (_pack_block(batch[rows]) for rows in chunks(batch["text"], block_bytes))
+        # Later stages use the same workers, but NumPy's memory rather than Arrow's.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
