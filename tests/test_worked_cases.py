@@ -213,6 +213,14 @@ def test_photos(spark):
     assert_rows(means, (0, 0, 2, 5), (0, 1, 2, 30), (1, 0, 2, 1.5), (1, 1, 2, 3.5))
 
 
+def test_a_stored_filter_is_rectified_and_then_averaged(spark):
+    grey = bytes([0, 0, 0, 0, 0, 255, 51, 0, 0, 0, 0, 0])
+    photos = small_table(spark, [(1, 3, 4, 1, grey)], ddl(TABLES["photos"]))
+    centre = [("photo", 1, "1,1,0", "spot", 2), ("photo", 1, "bias", "spot", -1)]
+    weights = small_table(spark, centre, ddl(TABLES["model_weights"]))
+    assert_rows(pictures.model_features(photos, weights), (1, "spot", 0.5))
+
+
 @pytest.mark.parametrize("max_cells", [1000, 0], ids=["matrices", "joins"])
 def test_a_stored_network(spark, folder, max_cells):
     connections = [
