@@ -16,6 +16,7 @@ _PARAGRAPHS = frozenset(
 )
 _BLOCKS = _CONTAINERS | _PARAGRAPHS
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_TABLE_PARTS = ("tbody", "td", "tfoot", "th", "thead", "tr")
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -50,6 +51,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A character number so long that Python would refuse to convert it.
 _HUGE_NUMBER = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names that tell an element's topic or its neighbours, not what it is.
+_REMARK = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]*")
 
 
 @dataclass(slots=True)
@@ -64,6 +67,10 @@ class Element:
     has_headline: bool = False
     style: list[str] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(".")[0]
+
 
 class TextBlock(NamedTuple):
     """A run of text, the number of the element that holds it, and its characters inside links."""
@@ -136,13 +143,16 @@ class _Reader:
         if len(self._open_tags) > _MAX_DEPTH:
             return
         number = self._open_elements[-1]
-        parent, words = self.elements[number], _name_words(attributes) if attributes else ()
+        parent, words = self.elements[number], _name_words(name, attributes) if attributes else ()
         label = ".".join((name, *words))
         if parent.style[-1:] != [label]:
             parent.style.append(label)
         if name in _CONTAINERS or words:
-            self.elements.append(_element(number, parent, label, name, words))
-            number = len(self.elements) - 1
+            element = _element(number, parent, label, name, words)
+            # A table in the main content holds data, and stays or goes as a whole.
+            if element.is_furniture or not (name in _TABLE_PARTS and parent.in_landmark):
+                self.elements.append(element)
+                number = len(self.elements) - 1
         self.elements[number].has_headline |= name == "h1"
         self._open_tags.append(name)
         self._open_elements.append(number)
@@ -158,10 +168,12 @@ def _element(number: int, parent: Element, label: str, tag: str, words: tuple) -
     return Element(number, label, is_furniture, is_landmark, is_landmark or parent.in_landmark)
 
 
-def _name_words(attributes: str) -> tuple[str, ...]:
+def _name_words(tag: str, attributes: str) -> tuple[str, ...]:
     """The words in an element's role, id and classes, without the numbers that differ by page."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return ("hidden",)
-    names = " ".join(values.get(name, "") for name in ("role", "id", "class"))
+    # A heading's id is an anchor that repeats its text.
+    naming = ("role", "class") if tag in _HEADINGS else ("role", "id", "class")
+    names = _REMARK.sub("", " ".join(values.get(name, "") for name in naming))
     return tuple(sorted({word.lower() for word in _NAME_WORD.findall(names)}))

@@ -27,8 +27,8 @@ from forecourt.operators.joins import lookup
 _CONTENT_WEIGHT = 0.9
 # The least importance of any text. Where all pages say the same, the markup decides.
 _LEAST_IMPORTANCE = 0.05
-# The factor on text that lies outside the main content, on pages that mark theirs.
-_OUTSIDE_LANDMARK = 0.25
+# The factor on text that lies outside the article, on pages whose layout shows where that is.
+_OUTSIDE_ARTICLE = 0.25
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _TRAIT = pa.struct({"path": pa.int64(), "trait": pa.int64(), "chars": pa.int32()})
 
@@ -43,7 +43,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 
     ``pages`` has ``url`` and ``html``. A branch goes if its importance is below ``threshold`` times
     that of the page's most informative element. Entropy cannot expose what differs on every page,
-    such as readers' comments, so links and elements marked as page furniture count for nothing.
+    such as readers' comments, so links and elements marked as page furniture count for nothing,
+    and text outside the branch that holds the headline and its story counts for little.
 
     Null HTML gives an empty text. A page without a host is a site of its own. Equal pages of a host
     count once in its tree, and every row comes back with all its columns.
@@ -156,21 +157,45 @@ def _text_importances(
         # A wrapper of the headline and most of the text is no furniture, whatever it is called.
         wraps_page = headlines[number] and 2 * mass[number] > mass[0]
         muted.append(muted[element.parent] or (element.is_furniture and not wraps_page))
-    marked = any(n and e.in_landmark and not m for n, e, m in zip(chars, elements, muted))
+    worth = [
+        0 if is_muted else max(rating.content, _LEAST_IMPORTANCE) * (n - in_links)
+        for is_muted, rating, n, in_links in zip(muted, ratings, chars, linked)
+    ]
 
     importances = []
-    for number, element in enumerate(elements):
+    for number, (element, inside) in enumerate(zip(elements, _in_article(elements, worth))):
         if muted[number] or not chars[number]:
             importances.append(0.0)
-        elif element.is_landmark or (element.in_landmark and element.has_headline):
+        elif inside and (element.is_landmark or (element.in_landmark and element.has_headline)):
             importances.append(1.0)
         else:
-            entropy = max(ratings[number].content, _LEAST_IMPORTANCE)
-            place = _OUTSIDE_LANDMARK if marked and not element.in_landmark else 1
-            importances.append(entropy * place * (1 - linked[number] / chars[number]))
+            importances.append(worth[number] / chars[number] * (1 if inside else _OUTSIDE_ARTICLE))
     return importances
 
 
+def _in_article(elements: list[Element], worth: list[float]) -> list[bool]:
+    """Whether each element may be part of the article, given the ``worth`` of its own text.
+
+    Beside an ``article`` with a headline, other landmarks hold comments or teasers. A page without
+    landmarks has its article where the headline, paragraphs and most of the worth lie together, and
+    in that element's siblings of the same label. Failing that, it may be anywhere.
+    """
+    landmarks = [0]
+    for number, element in enumerate(elements[1:], 1):
+        landmarks.append(number if element.is_landmark else landmarks[element.parent])
+    headed = [n for n, element in enumerate(elements) if n and element.has_headline and worth[n]]
+    if filled := {landmark for landmark, own in zip(landmarks, worth) if landmark and own}:
+        stories = {landmarks[n] for n in headed if elements[landmarks[n]].tag == "article"}
+        return [landmark in (stories or filled) for landmark in landmarks]
+
+    lead = max((n for n in headed if "p" in elements[n].style), key=worth.__getitem__, default=0)
+    story, inside = elements[lead], [not lead or 2 * worth[lead] <= sum(worth)]
+    for element in elements[1:]:
+        continues = element.parent == story.parent and element.label == story.label
+        inside.append(inside[element.parent] or continues)
+    return inside
+
+
 def _important_elements(
     elements: list[Element], ratings: list[_Rating], chars: list[int], own: list, share: float
 ) -> list[bool]:

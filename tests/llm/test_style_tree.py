@@ -79,6 +79,44 @@ def test_furniture_goes_even_where_it_differs_on_every_page(spark):
     assert found == expected
 
 
+def test_comments_go_even_where_no_name_marks_them(spark):
+    layouts = [
+        "<main><article>{story}</article><div><div>{first}</div><div>{second}</div></div></main>",
+        "<article>{story}<article>{first}</article><article>{second}</article></article>",
+        "<article>{story}</article><article>{first}</article><article>{second}</article>",
+        '<div class="qa">{story}</div><div class="zk"><div>{first}</div><div>{second}</div></div>',
+    ]
+
+    def page(number, layout):
+        first, second = (f"<b>Reader</b><p>{prose(f'{n}-{number}', 20)}</p>" for n in (1, 2))
+        story = f"<h1>Title {number}</h1><p>{prose(number, 90)}</p>"
+        source = layout.format(story=story, first=first, second=second)
+        return f"https://s{layouts.index(layout)}.example/", source
+
+    found = extracted(spark, [page(*numbered) for numbered in enumerate(layouts * 2)])
+    assert found == [f"Title {n}\n\n{prose(n, 90)}" for n in range(2 * len(layouts))]
+
+
+def test_an_article_in_several_parts_stays_whole(spark):
+    layouts = [
+        "<main><h1>{}</h1><article><p>{}</article><article><p>{}</article></main>",
+        '<div class="qa"><h1>{}</h1><p>{}</div><div class="ad">Buy</div><div class="qa">{}</div>',
+        '<div class="qa"><h1>{}</h1><h2>{}</h2></div><div class="zk"><p>{}</div>',
+        '<article><h1>{}</h1><p>{}<h2 id="related-work">{}</h2></article>',
+        '<h1>{}</h1><div class="text has-sidebar tag-social"><p>{}<p>{}</div>',
+    ]
+    blocks = "Title", prose(0, 90), "The end"
+    found = extracted(spark, [(None, layout.format(*blocks)) for layout in layouts])
+    assert found == ["\n\n".join(blocks)] * len(layouts)
+
+
+def test_a_table_in_an_article_keeps_the_cells_that_other_pages_share(spark):
+    layout = '<article><h1>{}</h1><table><tr class="odd"><td>{}<td class="value">{}</table>'
+    articles = [(f"Title {number}", "Summary", prose(number)) for number in range(4)]
+    found = extracted(spark, [("//one.example", layout.format(*blocks)) for blocks in articles])
+    assert found == ["\n\n".join(blocks) for blocks in articles]
+
+
 def test_an_article_survives_its_copies_and_a_misnamed_wrapper(spark):
     copies = [f"<nav>Menu {n}</nav><div><p>{prose(0)}</div><!-- {n // 2} -->" for n in range(30)]
     wrapped = f"<form><nav>Menu</nav><div><h1>Title</h1>{prose(1)}</div></form>"
