@@ -1,9 +1,10 @@
 """Each corpus operator, with production settings, over the tables in a folder.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels``
-(``doc_id``, ``quality``), ``embeddings`` (``vec_id``, ``embedding``) and ``pages`` (``page_id``,
-``url``, ``html``). Jobs that learn hold out a fold of ids, so that their result shows how well they
-do on documents they have not seen. A row without an id is in no held-out fold.
+(``doc_id``, ``quality``), ``embeddings`` (``vec_id``, ``embedding``), ``pages`` (``page_id``,
+``url``, ``html``) and ``benchmark`` (``item_id``, ``text``). Jobs that learn hold out a fold of
+ids, so that their result shows how well they do on documents they have not seen. A row without an
+id is in no held-out fold.
 """
 
 import os
@@ -13,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import exact_search, graph_search, language_id, mixing, pieces, secret_scan
+from forecourt.llm.decontamination import find_contamination
 from forecourt.llm.language_model import score_documents
+from forecourt.llm.lexical_search import search_documents
 from forecourt.llm.quality import score_quality
+from forecourt.llm.resampling import resample
 from forecourt.llm.simhash import near_copy_groups
 from forecourt.llm.style_tree import extract_main_text
 from forecourt.sources.storage import load_table
@@ -107,6 +111,31 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _language_fold().alias("held_out"), "lang_pred", "score")
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the quarter of the documents of 20 words or more that is most like the benchmark."""
+    drawn = resample(_documents(spark, data_dir), _benchmark(spark, data_dir))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def lexical_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten documents that BM25 ranks highest for each benchmark item."""
+    return search_documents(_documents(spark, data_dir), _benchmark(spark, data_dir))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which documents share ten consecutive words with benchmark items, and with which."""
+    found = find_contamination(_documents(spark, data_dir), _benchmark(spark, data_dir))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def fit_corpus_languages(docs: DataFrame) -> language_id.LanguageClassifier:
     """Learn the languages of the documents outside the held-out fold."""
     return language_id.fit_languages(docs.where(~_language_fold()))
@@ -131,6 +160,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents")
 
 
+def _benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "benchmark")
+
+
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = load_table(spark, data_dir, "embeddings")
     return embeddings.select("vec_id", "embedding").toDF("id", "vector")

@@ -7,7 +7,8 @@ from tests.llm.corpus import SCHEMAS, prose, write_corpus_table
 # Names that the operators use for columns of their own.
 CLASHING = (
     "score lang_pred held_out size count row page member document ids spans fingerprint id vector "
-    "block shard position leads statistics label draw ratings trains text"
+    "block shard position leads statistics label draw ratings trains text words word weight rank "
+    "key length start place item term gains n_words n_hit item_ids"
 ).split()
 
 
@@ -37,7 +38,10 @@ def odd_corpus(spark, tmp_path_factory):
     pages = [(i, f"https://a.example/{i}", f"<nav>Menu</nav><p>{prose(i)}") for i in range(5)]
     pages += [pages[0], (None, None, None), (6, None, "<p>Hostless"), (7, "?", ""), (8, "", "<<")]
     pages += [(9, "https://a.example/long", "<div>" * 3000 + prose(103, 60_000))]
-    for name, rows in zip(SCHEMAS, (docs, labels, vectors, pages), strict=True):
+    items = [(2, docs[2][1]), (10, docs[2][1][:150]), (3, prose(101, 500)), (4, docs[1][1].upper())]
+    items += [items[0], (2, docs[0][1]), (None, prose(100)), (5, None), (6, ""), (7, "?!")]
+    items += [(8, "456"), (9, "Made up, for the test"), (11, "x" * 200_000), (12, "unheard of")]
+    for name, rows in zip(SCHEMAS, (docs, labels, vectors, pages, items), strict=True):
         write_corpus_table(folder, name, rows, CLASHING)
     return str(folder)
 

@@ -16,6 +16,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int",
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
 }
 SYLLABLES = {
     "north": ["sk", "ul", "bjo", "rn", "vik", "ha", "og"],
@@ -35,6 +36,14 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_SMALL_LETTERS))
 
 
+def terms(text):
+    return re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").translate(_SMALL_LETTERS))
+
+
+def items(spark, texts):
+    return small_table(spark, enumerate(texts), SCHEMAS["benchmark"])
+
+
 def documents(spark, texts):
     return small_table(spark, enumerate(texts), "doc_id bigint, text string").repartition(3)
 

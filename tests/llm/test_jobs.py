@@ -18,8 +18,15 @@ PER_DOCUMENT = [
     jobs.simhash_groups,
     jobs.source_mix,
     jobs.languages,
+    jobs.benchmark_overlap,
+]
+OTHERS = [
+    jobs.exact_neighbours,
+    jobs.approximate_neighbours,
+    jobs.page_texts,
+    jobs.importance_sample,
+    jobs.lexical_matches,
 ]
-OTHERS = [jobs.exact_neighbours, jobs.approximate_neighbours, jobs.page_texts]
 
 
 @pytest.mark.parametrize("job", PER_DOCUMENT)
