@@ -12,7 +12,7 @@ PHOTO_COLUMNS = tuple(TABLES["photos"])
 
 # A prepared picture takes hundreds of kilobytes. Small row groups, whose size is checked at every
 # row, bound the memory of both the writer and later readers.
-_PICTURE_FILES = {
+PICTURE_FILES = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(32 << 20),
@@ -37,7 +37,7 @@ def read_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_pictures(pictures: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table with large pictures as plain, compressed Parquet, and read it back."""
-    return save_table(pictures, folder, name, **_PICTURE_FILES)
+    return save_table(pictures, folder, name, **PICTURE_FILES)
 
 
 def first_copies(photos: DataFrame) -> DataFrame:

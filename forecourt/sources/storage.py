@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def require_apart(spark: SparkSession, output_dir: str, data_dir: str) -> None:
     """Refuse an output folder that is the input folder, for jobs whose tables share a name."""
-    places = (_locate(spark, folder) for folder in (output_dir, data_dir))
-    if len({system.makeQualified(path).toString() for system, path in places}) == 1:
+    if qualified(spark, output_dir) == qualified(spark, data_dir):
         raise ValueError(f"The output would replace the input in {data_dir}")
 
 
@@ -78,13 +78,18 @@ def intermediate_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{_INTERMEDIATES}"
 
 
+def new_intermediate(spark: SparkSession) -> str:
+    """An unused location, which goes with the enclosing :func:`scratch` or all intermediates."""
+    return f"{_scratch_folder.get() or intermediate_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder.
 
     The stored table outlives any executor, has no lineage, and has a size that can be checked.
     """
     spark = rows.sparkSession
-    path = table_path(_scratch_folder.get() or intermediate_folder(spark), uuid.uuid4().hex)
+    path = f"{new_intermediate(spark)}.parquet"
     # With a light codec, whatever the session prefers, stored bytes stay near those in memory.
     rows.write.parquet(path, compression="snappy")
     return spark.read.schema(rows.schema).parquet(path)
@@ -123,7 +128,7 @@ def discard_intermediates(spark: SparkSession) -> None:
 
 
 def delete_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller has itself made in this process."""
+    """Delete a folder or file that the caller has itself made in this process."""
     system, path = _locate(spark, folder)
     system.delete(path, True)
 
@@ -155,6 +160,33 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
+def publish(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file its name, in place of any file that has it, on the same file system."""
+    (system, source), (_, target) = _locate(spark, draft), _locate(spark, location)
+    if system.isDirectory(target):
+        raise ValueError(f"{location} is a folder")
+    if not system.rename(source, target):
+        # HDFS replaces a file only through its other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(source, target, options)
+
+
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The locations of the files directly in a folder whose names match a glob pattern."""
+    system, path = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in system.listStatus(path))
+    return [f"{folder}/{name}" for name in names if fnmatch(name, pattern)]
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and its whole path."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def file_size(spark: SparkSession, location: str) -> int | None:
     """A file's length in bytes, or None if there is no such file."""
     system, path = _locate(spark, location)
