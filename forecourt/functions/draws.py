@@ -17,6 +17,11 @@ def is_held_out(key: Column, percent: int = HOLDOUT_PERCENT, seed: int = SEED) -
     return _leading_digits(key, seed) % 100 < percent
 
 
+def fold_of(key: Column, folds: int, seed: int = SEED) -> Column:
+    """Which of several ``folds``, from 0, a key is in, whatever other keys there are."""
+    return (_leading_digits(key, seed) % folds).cast("int")
+
+
 def hash_share(key: Column, seed: int = SEED) -> Column:
     """About the share of all keys that :func:`shuffle_key` sorts before this one; below 1."""
     return _leading_digits(key, seed) / 16**8

@@ -45,5 +45,5 @@ class Adam:
             size = np.sqrt(square / (1 - self.beta_2**steps)) + self.epsilon
             weight -= rate / (1 - self.beta_1**steps) * mean / size
             state[name][:, rows] = stack
-        for name in ("norm.mean", "norm.variance"):
+        for name in state.keys() & seen.keys():
             state[name][0] += max(_NORM_UPDATE, 1 / steps) * (seen[name] - state[name][0])

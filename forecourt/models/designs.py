@@ -5,27 +5,32 @@ from dataclasses import dataclass, replace
 
 from forecourt.models.adam import Adam
 from forecourt.models.network import FIRST, JOINT, SECOND, Network
-from forecourt.models.shards import Batching
-from forecourt.models.stages import Design, Stage
+from forecourt.models.stages import Design, Stage, View
 from forecourt.models.trees import TreeSettings
+from forecourt.operators.augmentation import FULL_RECIPE, LIGHT_RECIPE
+from forecourt.operators.pictures import INPUT_SIZE, LARGE_SIZE
 from forecourt.operators.text_vectors import VECTOR_SIZE
 from forecourt.operators.training_sets import NUMBER_COLUMNS
 
 UNITS = {FIRST: 1024, SECOND: 512, "vector": 256, "photo": 512, JOINT: 256}
 DENSE_DROPOUT = {FIRST: 0.5, SECOND: 0.25, JOINT: 0.5}
-# With heavier dropout at the end of a branch, the joint layer comes to expect its noise, and when
-# scoring without it pulls all prices towards the mean.
-JOINT_DROPOUT = {FIRST: 0.25, SECOND: 0.1, "vector": 0.1, "photo": 0.1, JOINT: 0.25}
+JOINT_DROPOUT = {FIRST: 0.25, SECOND: 0.5, "vector": 0.5, "photo": 0.5, JOINT: 0.5}
+# With heavy dropout at the end of a narrow branch, the joint layer comes to expect its noise, and
+# when scoring without it pulls all prices towards the mean.
+LIGHT_DROPOUT = {FIRST: 0.25, SECOND: 0.1, "vector": 0.1, "photo": 0.1, JOINT: 0.25}
 
-# The learning rate at which each stage starts.
+# The learning rate at which each stage starts, and the multimodal stages' batch sizes.
 TEXT_RATES = (0.01, 0.005, 0.002, 0.0002, 0.0001, 0.0000005)
 MULTIMODAL_RATES = (0.01, 0.005, 0.001, 0.0005, 0.0001, 0.00005, 0.00001)
+MULTIMODAL_BATCHES = (30, 20, 20, 20, 20, 20, 10)
 
 DENSE_STAGES = (Stage(0.01, max_epochs=500, patience=85, cut_after=25, cut_to=0.5),)
 TEXT_STAGES = tuple(Stage(rate, 500, patience=25, cut_after=10, cut_to=0.2) for rate in TEXT_RATES)
 MULTIMODAL_STAGES = tuple(
-    Stage(rate, 100, patience=15, cut_after=25, cut_to=0.3) for rate in MULTIMODAL_RATES
+    Stage(rate, 100, patience=15, cut_after=25, cut_to=0.3, batch_size=batch_size)
+    for rate, batch_size in zip(MULTIMODAL_RATES, MULTIMODAL_BATCHES, strict=True)
 )
+USUAL_VIEW, LARGE_VIEW = View(INPUT_SIZE, FULL_RECIPE), View(LARGE_SIZE, LIGHT_RECIPE)
 
 
 @dataclass(frozen=True)
@@ -33,15 +38,14 @@ class Budget:
     """How much of the full-size models a run fits. No budget changes what the models read.
 
     Layers have ``narrower`` times fewer units. If given, ``epochs`` limits a first stage and
-    ``refit_epochs`` each later one, and photos are augmented anew for each of the first
-    ``photo_passes`` stages instead of for every epoch.
+    ``refit_epochs`` each later one. The ``light`` text and multimodal networks suit narrow layers:
+    they have :data:`LIGHT_DROPOUT`, and normalize their first layer.
     """
 
     narrower: int = 1
     epochs: int | None = None
     refit_epochs: int | None = None
-    photo_passes: int | None = None
-    batch_size: int = 512
+    light: bool = False
     trees: TreeSettings = TreeSettings()
 
     def design(self, network: Network, full: Sequence[Stage], adam: Adam = Adam()) -> Design:
@@ -51,22 +55,49 @@ class Budget:
             replace(stage, max_epochs=limit or stage.max_epochs)
             for stage, limit in zip(full, limits, strict=True)
         )
-        return Design(network, stages, adam, Batching(self.batch_size))
-
-    def photo_pass(self, stage: int, epoch: int) -> int:
-        """The number, from 1, of the pass of augmentation that an epoch trains on."""
-        if self.photo_passes:
-            return min(stage, self.photo_passes)
-        return (epoch - 1) * len(MULTIMODAL_STAGES) + stage
+        return Design(network, stages, adam)
 
 
 FULL = Budget()
 QUICK = Budget(
     narrower=8,
-    epochs=10,
+    epochs=12,
     refit_epochs=2,
-    photo_passes=2,
-    trees=TreeSettings(depth=5, rate=0.25, max_trees=12),
+    light=True,
+    trees=TreeSettings(depth=5, rate=0.25, patience=2, block_trees=10),
+)
+
+
+@dataclass(frozen=True)
+class Variation:
+    """A named change to a network: factors on its units and dropout, its depth and normalization."""
+
+    name: str
+    width: float = 1.0
+    dropout: float = 1.0
+    joint_layers: int = 1
+    normalized: bool = True
+
+    def of(self, design: Design) -> Design:
+        """The design with this change. Further joint layers repeat the first."""
+        network = design.network
+        repeats = {f"{JOINT}_{number}": JOINT for number in range(2, self.joint_layers + 1)}
+        layers = {name: name for name in network.units} | repeats
+        changed = replace(
+            network,
+            units={name: round(network.units[like] * self.width) for name, like in layers.items()},
+            dropout={name: network.dropout[like] * self.dropout for name, like in layers.items()},
+            normalized=network.normalized if self.normalized else (),
+        )
+        return replace(design, network=changed)
+
+
+VARIATIONS = (
+    Variation("standard"),
+    Variation("no_norm", normalized=False),
+    Variation("half_dropout", dropout=0.5),
+    Variation("narrow", width=0.5),
+    Variation("deeper", joint_layers=2),
 )
 
 
@@ -78,14 +109,26 @@ def dense_design(slots: int, budget: Budget = FULL) -> Design:
 
 def text_design(slots: int, budget: Budget = FULL) -> Design:
     """One joint layer over the attributes and the description's vector."""
-    network = _network(slots, {"vector": VECTOR_SIZE}, JOINT_DROPOUT, budget)
-    return budget.design(network, TEXT_STAGES)
+    dropout = LIGHT_DROPOUT if budget.light else JOINT_DROPOUT
+    return budget.design(_network(slots, {"vector": VECTOR_SIZE}, dropout, budget), TEXT_STAGES)
 
 
-def multimodal_design(slots: int, photo_width: int, budget: Budget = FULL) -> Design:
-    """The text network with a third branch for the photo's vector and the flag for having one."""
+def multimodal_design(
+    slots: int,
+    photo_width: int,
+    budget: Budget = FULL,
+    view: View | None = None,
+    last_view: View | None = None,
+) -> Design:
+    """The text network with a third branch for the photo's vector and the flag for having one.
+
+    With a ``view``, its stages train on augmented pictures, and the last may have a view of its own.
+    """
     vectors = {"vector": VECTOR_SIZE, "photo": photo_width + 1}
-    return budget.design(_network(slots, vectors, JOINT_DROPOUT, budget), MULTIMODAL_STAGES)
+    dropout, normalized = (LIGHT_DROPOUT, FIRST) if budget.light else (JOINT_DROPOUT, JOINT)
+    network = replace(_network(slots, vectors, dropout, budget), normalized=(normalized,))
+    *earlier, last = (replace(stage, view=view) for stage in MULTIMODAL_STAGES)
+    return budget.design(network, [*earlier, replace(last, view=last_view or view)])
 
 
 def further_design(network: Network, rate: float, budget: Budget = FULL) -> Design:

@@ -1,13 +1,15 @@
 """The price network, and the arithmetic that one task does with it on one batch.
 
 Spark ML has no neural regressor. This one has a fixed shape: two layers over the attributes, one
-over each further vector, a joint layer over all of those, and one linear output.
+over each further vector, one or more joint layers over all of those, and one linear output.
 """
 
 import io
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import as_matrix, as_padded_matrix
+from forecourt.sources.persistence import Persistent
 from forecourt.sources.storage import read_bytes, write_bytes
 
 FIRST, SECOND, JOINT, OUTPUT = "first", "second", "joint", "output"
 # The first layer's weights for the one-hot indicators, with one row per slot.
 SLOT_ROWS = "first.slots"
+# The least price that is quoted. It comes from the training prices, and no gradient moves it.
+FLOOR = "output.floor"
 
 # Weights are named "<layer>.<part>".
 Weights = dict[str, np.ndarray]
 # Input columns by name, each with one entry per row along its first axis.
 Arrays = dict[str, np.ndarray]
 
+_UNNORMALIZED = {"scale": 1, "shift": 0, "mean": 0, "variance": 1}
 _VARIANCE_FLOOR = 1e-3
+# The last layer has to grow this large, beside which Adam's steps of a fixed size shake it little.
+_TYPICAL_ACTIVATION = 10
+# Random weights are noise that training has to undo, so they start at this share of the usual size.
+_START_GAIN = 0.3
 _SCORING_ROWS = 512
 
 
@@ -36,47 +46,50 @@ class Network:
     """The sizes of a network.
 
     It reads ``hot_slots`` and the columns in ``widths``: ``numbers`` and any further vectors.
-    ``units`` and ``dropout`` are keyed by layer, and a vector's layer has the vector's name. All
-    hidden layers are rectified, and the first is batch-normalized (Ioffe and Szegedy, 2015).
+    ``units`` and ``dropout`` are keyed by layer. A vector's layer has the vector's name, and further
+    joint layers have names that start like the first. All hidden layers are rectified, and those in
+    ``normalized`` are then batch-normalized (Ioffe and Szegedy, 2015).
     """
 
     slots: int
     widths: Mapping[str, int]
     units: Mapping[str, int]
     dropout: Mapping[str, float]
+    normalized: Sequence[str] = (FIRST,)
 
     @property
     def inputs(self) -> list[str]:
         """The columns that the network reads."""
         return ["hot_slots", *self.widths]
 
-    @property
-    def _branches(self) -> list[str]:
-        """The layers that feed the joint one."""
-        return [SECOND, *(name for name in self.widths if name != "numbers")]
-
-    def initial_weights(self, typical_price: float, seed: int) -> Weights:
-        """Random weights that price every row at ``typical_price``, the unit of the output."""
-        random, units = np.random.default_rng(seed), self.units
-        fan_in = {
-            **self.widths,
-            FIRST: self.widths["numbers"],
-            SECOND: units[FIRST],
-            JOINT: sum(units[name] for name in self._branches),
-        }
-        zeros, ones = np.zeros(units[FIRST]), np.ones(units[FIRST])
-        weights = {
-            SLOT_ROWS: np.zeros((self.slots, units[FIRST]), np.float32),
-            **{"norm.scale": ones, "norm.shift": zeros, "norm.mean": zeros, "norm.variance": ones},
-            "output.kernel": np.zeros((units[JOINT], 1)),
-            "output.bias": np.ones(1),
-            "output.unit": np.array([typical_price]),
-        }
-        for name, size in units.items():
-            deviation = np.sqrt(2 / (fan_in[name] + size))
-            weights[f"{name}.kernel"] = random.normal(0, deviation, (fan_in[name], size))
-            weights[f"{name}.bias"] = np.zeros(size)
-        return {name: value.astype(np.float32) for name, value in weights.items()}
+    @cached_property
+    def _feeds(self) -> dict[str, list[str]]:
+        """The layers in order, each with those that it reads. The others read an input column."""
+        vectors = {name: [] for name in self.widths if name != "numbers"}
+        head = [*(name for name in self.units if name.startswith(JOINT)), OUTPUT]
+        branches = {FIRST: [], SECOND: [FIRST], **vectors, JOINT: [SECOND, *vectors]}
+        return branches | {later: [earlier] for earlier, later in pairwise(head)}
+
+    def initial_weights(self, typical_price: float, seed: int, floor: float = 0.0) -> Weights:
+        """Random weights for prices of the order of ``typical_price``, and never below ``floor``."""
+        random, units = np.random.default_rng(seed), {**self.units, OUTPUT: 1}
+        weights = {SLOT_ROWS: np.zeros((self.slots, units[FIRST]), np.float32)}
+        for name, feeds in self._feeds.items():
+            width = sum(map(units.get, feeds)) or self.widths.get(name, self.widths["numbers"])
+            shape = width, units[name]
+            weights[f"{name}.kernel"] = random.normal(0, _START_GAIN * (2 / sum(shape)) ** 0.5, shape)
+            parts = {"bias": 0} | (_UNNORMALIZED if name in self.normalized else {})
+            weights |= {f"{name}.{part}": np.full(shape[1], value) for part, value in parts.items()}
+        unit = typical_price / width / _TYPICAL_ACTIVATION
+        if feeds[0] in self.normalized:
+            unit, weights[f"{feeds[0]}.shift"] = typical_price / width, np.ones(width)
+        weights |= {"output.kernel": np.ones(shape), "output.unit": [unit], FLOOR: [floor]}
+        return {name: np.array(value, np.float32) for name, value in weights.items()}
+
+    def constrain(self, weights: Weights) -> None:
+        """Let units only add to a price that starts at the floor, so none can overshoot below 0."""
+        for name, least in (("kernel", 0), ("bias", weights[FLOOR] / weights["output.unit"])):
+            np.maximum(weights[f"output.{name}"], least, out=weights[f"output.{name}"])
 
     def arrays(self, rows: pa.RecordBatch) -> Arrays:
         """The input columns of some rows."""
@@ -84,67 +97,58 @@ class Network:
         return {"hot_slots": slots} | {name: as_matrix(rows[name]) for name in self.widths}
 
     def prices(self, weights: Weights, rows: pa.RecordBatch) -> np.ndarray:
-        """The price of each row, never below 0, computed a bounded number at a time."""
+        """The price of each row, never below the floor, computed a bounded number at a time."""
         starts = range(0, len(rows), _SCORING_ROWS)
         parts = (self.arrays(rows.slice(start, _SCORING_ROWS)) for start in starts)
         outputs = (self.forward(weights, part)["prices"] for part in parts)
-        return np.maximum(np.concatenate([[], *outputs]), 0)
+        return np.maximum(np.concatenate([[], *outputs]), weights[FLOOR])
 
     def forward(
         self, weights: Weights, inputs: Arrays, random: np.random.Generator | None = None
     ) -> Arrays:
         """The ``prices`` and what their gradient needs. ``random`` is given only while training."""
         precision, seen = weights[SLOT_ROWS].dtype, {}
-
-        def dense(name: str, x: np.ndarray, added=0) -> np.ndarray:
-            x = seen[f"{name}.input"] = np.asarray(x, precision)
-            sums = x @ weights[f"{name}.kernel"] + weights[f"{name}.bias"] + added
-            seen[f"{name}.active"] = (sums > 0) | (name == OUTPUT)
-            return sums * seen[f"{name}.active"]
-
-        def dropout(name: str, x: np.ndarray) -> np.ndarray:
-            if random is None:
-                return x
-            kept = random.random(x.shape, np.float32) >= self.dropout[name]
-            seen[f"{name}.kept"] = kept / precision.type(1 - self.dropout[name])
-            return x * seen[f"{name}.kept"]
-
         seen["slots"], seen["indicators"] = _indicators(inputs["hot_slots"], precision)
-        x = dense(FIRST, inputs["numbers"], seen["indicators"] @ weights[SLOT_ROWS][seen["slots"]])
-        seen["norm.mean"] = x.mean(axis=0) if random else weights["norm.mean"]
-        seen["norm.variance"] = x.var(axis=0) if random else weights["norm.variance"]
-        seen["scores"] = (x - seen["norm.mean"]) / np.sqrt(seen["norm.variance"] + _VARIANCE_FLOOR)
-        x = dropout(FIRST, seen["scores"] * weights["norm.scale"] + weights["norm.shift"])
-        ends = [dropout(name, dense(name, inputs.get(name, x))) for name in self._branches]
-        output = dense(OUTPUT, dropout(JOINT, dense(JOINT, np.hstack(ends))))
-        return seen | {"prices": output[:, 0] * weights["output.unit"]}
+        for name, feeds in self._feeds.items():
+            parts = [seen[feed] for feed in feeds] or [inputs.get(name, inputs["numbers"])]
+            seen[f"{name}.input"] = np.concatenate(parts, axis=1, dtype=precision)
+            x = seen[f"{name}.input"] @ weights[f"{name}.kernel"] + weights[f"{name}.bias"]
+            if name == FIRST:
+                x += seen["indicators"] @ weights[SLOT_ROWS][seen["slots"]]
+            seen[f"{name}.active"] = name == OUTPUT or x > 0
+            x *= seen[f"{name}.active"]
+            if name in self.normalized:
+                for part, measure in ((f"{name}.mean", np.mean), (f"{name}.variance", np.var)):
+                    seen[part] = measure(x, axis=0) if random else weights[part]
+                seen[f"{name}.spread"] = np.sqrt(seen[f"{name}.variance"] + _VARIANCE_FLOOR)
+                seen[f"{name}.scores"] = (x - seen[f"{name}.mean"]) / seen[f"{name}.spread"]
+                x = seen[f"{name}.scores"] * weights[f"{name}.scale"] + weights[f"{name}.shift"]
+            if random and (share := self.dropout.get(name)):
+                kept = random.random(x.shape, np.float32) >= share
+                seen[f"{name}.kept"] = kept * precision.type(1 / (1 - share))
+                x *= seen[f"{name}.kept"]
+            seen[name] = x
+        return seen | {"prices": x[:, 0] * weights["output.unit"]}
 
     def gradients(self, weights: Weights, seen: Arrays, labels: np.ndarray) -> Weights:
         """The gradient of a batch's MAPE. That of the slots has rows only for ``seen["slots"]``."""
-        found = {}
-
-        def back(name: str, gradient: np.ndarray) -> np.ndarray:
-            gradient = gradient * seen[f"{name}.active"]
-            found[f"{name}.kernel"] = seen[f"{name}.input"].T @ gradient
-            found[f"{name}.bias"] = gradient.sum(axis=0)
-            return gradient
-
-        def through(name: str, gradient: np.ndarray) -> np.ndarray:
-            return back(name, gradient * seen.get(f"{name}.kept", 1)) @ weights[f"{name}.kernel"].T
-
         slope = np.sign(seen["prices"] - labels) * weights["output.unit"] / labels / len(labels)
-        joined = through(JOINT, through(OUTPUT, slope.astype(seen["prices"].dtype)[:, None]))
-        bounds = np.cumsum([self.units[name] for name in self._branches])
-        second, *others = np.hsplit(joined, bounds[:-1])
-        for name, gradient in zip(self._branches[1:], others):
-            back(name, gradient * seen[f"{name}.kept"])
-
-        gradient, scores = through(SECOND, second) * seen["first.kept"], seen["scores"]
-        found["norm.scale"], found["norm.shift"] = (gradient * scores).sum(0), gradient.sum(0)
-        gradient -= (found["norm.shift"] + scores * found["norm.scale"]) / len(labels)
-        gradient *= weights["norm.scale"] / np.sqrt(seen["norm.variance"] + _VARIANCE_FLOOR)
-        found[SLOT_ROWS] = seen["indicators"].T @ back(FIRST, gradient)
-        return found
+        found, slopes = {}, {OUTPUT: slope.astype(seen["prices"].dtype)[:, None]}
+        for name, feeds in reversed(self._feeds.items()):
+            slope = slopes[name] * seen.get(f"{name}.kept", 1)
+            if name in self.normalized:
+                scores = seen[f"{name}.scores"]
+                scale, shift = (slope * scores).sum(axis=0), slope.sum(axis=0)
+                found |= {f"{name}.scale": scale, f"{name}.shift": shift}
+                slope -= (shift + scores * scale) / len(labels)
+                slope *= weights[f"{name}.scale"] / seen[f"{name}.spread"]
+            slope *= seen[f"{name}.active"]
+            found[f"{name}.kernel"] = seen[f"{name}.input"].T @ slope
+            found[f"{name}.bias"] = slope.sum(axis=0)
+            if feeds:
+                bounds = np.cumsum([self.units[feed] for feed in feeds])[:-1]
+                slopes |= zip(feeds, np.hsplit(slope @ weights[f"{name}.kernel"].T, bounds))
+        return found | {SLOT_ROWS: seen["indicators"].T @ slope}
 
 
 def _indicators(hot_slots: np.ndarray, precision: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -155,22 +159,23 @@ def _indicators(hot_slots: np.ndarray, precision: np.dtype) -> tuple[np.ndarray,
     return used, indicators
 
 
-class NetworkModel(Model):
+class NetworkModel(Model, Persistent):
     """A network with its weights. ``transform`` adds ``prediction`` without a shuffle."""
 
     def __init__(self, network: Network, weights: Weights):
         super().__init__()
         self.network, self.weights = network, weights
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save_files(self, spark: SparkSession, folder: str) -> "NetworkModel":
         """Write the sizes and the weights as one file in the folder."""
         content = io.BytesIO()
         np.savez(content, sizes=json.dumps(asdict(self.network)), **self.weights)
         write_bytes(spark, f"{folder}/network.npz", content.getvalue())
+        return self
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "NetworkModel":
-        """Read a model written by :meth:`save`, to score with or to train further."""
+    def load_files(cls, spark: SparkSession, folder: str) -> "NetworkModel":
+        """Read a model written by :meth:`save_files`, to score with or to train further."""
         stored = dict(np.load(io.BytesIO(read_bytes(spark, f"{folder}/network.npz"))))
         return cls(Network(**json.loads(stored.pop("sizes").item())), stored)
 

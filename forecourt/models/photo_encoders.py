@@ -1,27 +1,31 @@
 """Ways to turn each picture into the vector ``photo`` that the multimodal network reads.
 
-Neither is fitted. ``transform`` replaces a table's picture columns by a vector of ``width``
+No encoder is fitted. Its ``transform`` replaces a table's picture columns by a vector of ``width``
 numbers, where the pictures are read, so only vectors go through the join with the listings.
 """
 
 import hashlib
+import json
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model, Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import as_lists
 from forecourt.functions.pixels import grid_means, resize
-from forecourt.operators.pictures import INPUT_SIZE, Size, map_pictures
-from forecourt.sources.storage import file_size, read_bytes, write_bytes
+from forecourt.operators.joins import lookup
+from forecourt.operators.pictures import INPUT_SIZE, Size, Work, map_pictures
+from forecourt.sources.persistence import Persistent
+from forecourt.sources.photos import is_readable
+from forecourt.sources.storage import file_size, materialize, read_bytes, write_bytes
 from forecourt.sources.tables import read_table
 
 # Every Python worker holds a copy of the backbone.
 MAX_BACKBONE_BYTES = 256 << 20
-_BACKBONE_FILE = "backbone.onnx"
+_BACKBONE_FILE, _SETTINGS_FILE = "backbone.onnx", "photo_input.json"
 
 
 class ColourGrid(Transformer):
@@ -33,9 +37,6 @@ class ColourGrid(Transformer):
         super().__init__()
         self.cells, self.size, self.width = cells, (cells, cells), 3 * cells**2
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """There is nothing to keep: a folder without a backbone stands for the grid."""
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         cells = self.cells
 
@@ -56,6 +57,8 @@ class Backbone(Transformer):
     any. Needs ``onnxruntime`` here and on the executors.
     """
 
+    columns = {"photo": "array<double>"}
+
     def __init__(self, content: bytes, size: Size = INPUT_SIZE):
         super().__init__()
         self.content, self.digest = content, hashlib.sha256(content).hexdigest()
@@ -70,25 +73,85 @@ class Backbone(Transformer):
             raise ValueError(f"{location} is larger than {MAX_BACKBONE_BYTES} bytes")
         return cls(read_bytes(spark, location), size)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Keep a copy in a model's folder, for :func:`saved_photo_encoder`."""
-        write_bytes(spark, f"{folder}/{_BACKBONE_FILE}", self.content)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        shared, size = dataset.sparkSession.sparkContext.broadcast(self.content), self.size
-        pooled = None
+    def work(self, spark: SparkSession) -> Work:
+        """What tasks do with each stack of pictures. Each of them opens the network once."""
+        shared, size, pooled = spark.sparkContext.broadcast(self.content), self.size, None
 
         def vectors(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
             nonlocal pooled
             pooled = pooled or _open(shared.value)[1]
             return {"photo": as_lists(pooled(resize(stack, *size)))}
 
-        return map_pictures(dataset, vectors, {"photo": "array<double>"}, size)
+        return vectors
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return map_pictures(dataset, self.work(dataset.sparkSession), self.columns, self.size)
 
 
 PhotoEncoder = ColourGrid | Backbone
 
 
+class PhotoInput(Model, Persistent):
+    """An encoder, with the ``means`` and ``scales`` that fit its vectors to a network.
+
+    ``transform`` replaces each row's picture columns, which may be null, by ``has_photo`` and
+    ``photo``: the standardized vector, or zeros, and then that flag.
+    """
+
+    def __init__(self, encoder: PhotoEncoder, means: list[float], scales: list[float]):
+        super().__init__()
+        self.encoder, self.means, self.scales = encoder, means, scales
+
+    @classmethod
+    def fit(cls, encoder: PhotoEncoder, pictures: DataFrame) -> tuple["PhotoInput", DataFrame]:
+        """Fit the scaling to some pictures, and also return their stored, unscaled vectors."""
+        vectors = materialize(encoder.transform(pictures))
+        cells = vectors.select(F.posexplode("photo")).groupBy("pos")
+        means, scales = [0.0] * encoder.width, [0.0] * encoder.width
+        for entry, mean, stddev in cells.agg(F.avg("col"), F.stddev_pop("col")).collect():
+            # Together, the entries then vary as much as one attribute does.
+            means[entry], scales[entry] = mean, 1 / max(stddev, 1e-6) / encoder.width**0.5
+        return cls(encoder, means, scales), vectors
+
+    def scaled(self, vector: Column) -> Column:
+        """What the network reads for a vector that may be null."""
+        means, scales = F.lit(np.array(self.means)), F.lit(np.array(self.scales))
+        centred = F.zip_with(F.coalesce(vector, means), means, lambda x, mean: x - mean)
+        scores = F.zip_with(centred, scales, lambda x, scale: F.rint(x * scale * 1e5) / 1e5)
+        return F.array_append(scores, vector.isNotNull().cast("double")).cast("array<float>")
+
+    def attach(self, examples: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Like ``transform``, from a stored table of ``photo`` and the keys that examples share."""
+        return self._with_inputs(lookup(examples, vectors, vectors.drop("photo").columns, "left"))
+
+    def save_files(self, spark: SparkSession, folder: str) -> "PhotoInput":
+        """Write the scaling and the picture size, and keep a copy of any backbone."""
+        if self.encoder.digest:
+            write_bytes(spark, f"{folder}/{_BACKBONE_FILE}", self.encoder.content)
+        encoder = {"backbone_sha256": self.encoder.digest, "size": self.encoder.size}
+        settings = encoder | {"means": self.means, "scales": self.scales}
+        write_bytes(spark, f"{folder}/{_SETTINGS_FILE}", json.dumps(settings).encode())
+        return self
+
+    @classmethod
+    def load_files(cls, spark: SparkSession, folder: str) -> "PhotoInput":
+        """Read what :meth:`save_files` wrote."""
+        settings = json.loads(read_bytes(spark, f"{folder}/{_SETTINGS_FILE}"))
+        if settings["backbone_sha256"]:
+            encoder = Backbone.read(spark, f"{folder}/{_BACKBONE_FILE}", settings["size"])
+        else:
+            encoder = ColourGrid(settings["size"][0])
+        return cls(encoder, settings["means"], settings["scales"])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        usable = dataset.withColumn("pixels", F.when(is_readable(), F.col("pixels")))
+        return self._with_inputs(self.encoder.transform(usable))
+
+    def _with_inputs(self, rows: DataFrame) -> DataFrame:
+        vector = F.col("photo")
+        return rows.withColumns({"has_photo": vector.isNotNull(), "photo": self.scaled(vector)})
+
+
 def find_backbone(
     spark: SparkSession,
     data_dir: str,
@@ -106,12 +169,6 @@ def find_backbone(
     return Backbone(bytes(found["content"]), size)
 
 
-def saved_photo_encoder(spark: SparkSession, folder: str) -> PhotoEncoder:
-    """The backbone that a run has saved, or else the colour grid."""
-    location = f"{folder}/{_BACKBONE_FILE}"
-    return ColourGrid() if file_size(spark, location) is None else Backbone.read(spark, location)
-
-
 def _open(content: bytes) -> tuple[Size | None, Callable[[np.ndarray], np.ndarray]]:
     """The picture size that a network insists on, and a function from pictures to vectors."""
     import onnxruntime

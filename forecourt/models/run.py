@@ -6,39 +6,46 @@ run finished there from the same files and settings is loaded instead of being m
 
 import logging
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import asdict
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model, PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED
 from forecourt.functions.numbers import round_price
 from forecourt.models import designs
 from forecourt.models.baseline import MedianBaseline, MedianBaselineModel
-from forecourt.models.designs import FULL, Budget
-from forecourt.models.photo_encoders import Backbone, ColourGrid, PhotoEncoder
-from forecourt.models.saved import PHOTO_STATISTICS, SavedRun
-from forecourt.models.stages import Design, NetworkRegressor, Variants
+from forecourt.models.designs import FULL, USUAL_VIEW, Budget, Variation
+from forecourt.models.network import FLOOR, NetworkModel
+from forecourt.models.photo_encoders import Backbone, ColourGrid, PhotoInput
+from forecourt.models.photo_views import PhotoViews
+from forecourt.models.saved import SavedRun
+from forecourt.models.shards import Inputs
+from forecourt.models.stages import Design, NetworkRegressor, ShardSupply, TrainedNetwork, View
 from forecourt.models.trees import BoostedTrees
 from forecourt.operators import examples, prices
-from forecourt.operators.augmentation import FULL_RECIPE, augment
+from forecourt.operators.cleaning import combine_listings, with_known_owners
 from forecourt.operators.corpus import clean_corpus, tokenized
-from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import spread
 from forecourt.operators.pictures import read_pictures_for
-from forecourt.operators.splits import HOLDOUT, SCORE, TRAIN, with_holdout
+from forecourt.operators.splits import HOLDOUT, SCORE, TRAIN, with_holdout, with_model_split
 from forecourt.operators.text_vectors import TextVectorizer, TextVectorModel
 from forecourt.operators.training_sets import EXAMPLE_KEY, TrainingSets
 from forecourt.session import computed_once, run_together
 from forecourt.sources import storage
+from forecourt.sources.photo_store import PhotoStore
 from forecourt.sources.price_files import write_price_files
 from forecourt.sources.storage import is_done, mark_done, materialize, save_table
 from forecourt.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+UNSEEN, ALL_SPLITS = (HOLDOUT, SCORE), (TRAIN, HOLDOUT, SCORE)
+
 
 class Fitted(NamedTuple):
     """A fitted model, its name in the run, and the examples in the form in which it reads them."""
@@ -47,10 +54,10 @@ class Fitted(NamedTuple):
     model: Model
     examples: DataFrame
 
-    def predictions(self, splits: Sequence[str] = (HOLDOUT, SCORE)) -> DataFrame:
+    def predictions(self, splits: Sequence[str] = UNSEEN) -> DataFrame:
         """The ``prediction`` and ``rounded`` price of each listing in the given splits."""
-        told = [name for name in ("has_photo", "clean_text") if name in self.examples.columns]
         scored = self.model.transform(self.examples.where(F.col("split").isin(*splits)))
+        told = [name for name in ("has_photo", "clean_text") if name in scored.columns]
         rounded = round_price(F.col("prediction")).alias("rounded")
         return scored.select(*EXAMPLE_KEY, "price", *told, "prediction", rounded)
 
@@ -99,6 +106,11 @@ class TrainingRun:
         rows = self._with_vectors(listings, "description", self.folder)
         return materialize(rows.drop("description"))
 
+    @computed_once
+    def photos(self) -> PhotoStore:
+        """The pictures, in buckets that examples can be joined to."""
+        return PhotoStore.find(self.spark, self.data_dir)
+
     def baseline(self) -> DataFrame:
         """The price guide's ``prediction`` for each held-out listing. It is fitted on raw rows."""
         listings = with_holdout(self.listings[0], seed=self.seed)
@@ -110,17 +122,16 @@ class TrainingRun:
         scored = model.transform(listings.where(F.col("split") == HOLDOUT))
         return scored.select(*EXAMPLE_KEY, "price", "prediction").distinct()
 
-    def trees(self) -> Fitted:
-        """Boosted trees on the attributes."""
-        folder = self.saved.model_folder("trees")
+    def trees(self, name: str = "trees", fitted_on: Column | None = None) -> Fitted:
+        """Boosted trees on the attributes, of all examples or of those that meet a condition."""
+        folder, rows = self.saved.model_folder(name), self.attribute_examples
         if is_done(self.spark, folder):
-            model = self.saved.model("trees")
-        else:
-            booster = BoostedTrees(self._slots, self.budget.trees, self.seed)
-            model = booster.fit(self.attribute_examples)
-            model.save(self.spark, folder)
-            mark_done(self.spark, folder)
-        return Fitted("trees", model, self.attribute_examples)
+            return Fitted(name, self.saved.model(name), rows)
+        booster = BoostedTrees(self._slots, self.budget.trees, self.seed, f"{self.folder}/{name}")
+        model = booster.fit(rows if fitted_on is None else rows.where(fitted_on))
+        model.save_files(self.spark, folder)
+        mark_done(self.spark, folder)
+        return Fitted(name, model, rows)
 
     def dense(self) -> Fitted:
         """A dense network on the attributes."""
@@ -131,6 +142,19 @@ class TrainingRun:
         """A network on attributes and descriptions."""
         return self._fit("text", designs.text_design(self._slots, self.budget), self.text_examples)
 
+    def text_variations(self, variations: Sequence[Variation]) -> list[Fitted]:
+        """Variations of that network, fitted side by side on one set of shards."""
+        rows, standard = self.text_examples, designs.text_design(self._slots, self.budget)
+
+        def fit(variation: Variation) -> Fitted:
+            name = f"designs/{variation.name}"
+            regressor = NetworkRegressor(variation.of(standard), f"{self.folder}/{name}", self.seed)
+            model = regressor.fit_shards(self.spark, supply)
+            return Fitted(name, save_network(self.spark, model, regressor.folder), rows)
+
+        with closing(ShardSupply(lambda view: Inputs(rows), standard, self.seed)) as supply:
+            return run_together(self.spark, *(partial(fit, variation) for variation in variations))
+
     def clean_text(self) -> Fitted:
         """The same network on cleaned and lemmatized descriptions."""
         folder, word_lists = f"{self.folder}/clean_text", ["stopwords", "lemmas"]
@@ -145,63 +169,77 @@ class TrainingRun:
 
         It sees the photos through a pretrained ``backbone``, or else as their colours on a grid.
         """
-        encoder = backbone or ColourGrid()
-        described, (vectors, statistics) = run_together(
-            self.spark, lambda: self.text_examples, lambda: self._pooled("multimodal", encoder)
-        )
-        rows = examples.with_photo_vectors(described, vectors, statistics, encoder.width)
+        encoder, folder = backbone or ColourGrid(), f"{self.folder}/multimodal"
+
+        def pooled() -> tuple[PhotoInput, DataFrame]:
+            self._claim(folder, ["photos"], backbone_sha256=encoder.digest)
+            pictures = read_pictures_for(self.spark, self.data_dir, encoder.size)
+            return PhotoInput.fit(encoder, pictures)
+
+        described, (scaling, vectors) = run_together(self.spark, lambda: self.text_examples, pooled)
+        rows = scaling.save_files(self.spark, folder).attach(described, vectors)
         design = designs.multimodal_design(self._slots, encoder.width, self.budget)
         return self._fit("multimodal", design, rows)
 
-    def augmented(self, backbone: Backbone) -> tuple[Fitted, DataFrame]:
-        """The multimodal network, trained on photos that are augmented before the backbone.
+    def augmented(
+        self, backbone: Backbone, name: str = "augmented", last_view: View = USUAL_VIEW
+    ) -> tuple[Fitted, PhotoViews]:
+        """The multimodal network, on photos that every epoch augments anew before the backbone.
 
-        Also returns the ``photo`` vector that each example had in the first epoch.
+        Its last stage sees them through ``last_view``. Also returns what each view shows.
         """
-        described, (plain, statistics) = run_together(
-            self.spark, lambda: self.text_examples, lambda: self._pooled("augmented", backbone)
+        folder = f"{self.folder}/{name}"
+        self._claim(folder, ["photos"], backbone_sha256=backbone.digest)
+        described, store = run_together(self.spark, lambda: self.text_examples, lambda: self.photos)
+        views = PhotoViews(described, store, backbone, self.seed)
+        views.unaltered(last_view.size)[0].save_files(self.spark, folder)
+        design = designs.multimodal_design(
+            self._slots, backbone.width, self.budget, USUAL_VIEW, last_view
         )
-        trains, keys = F.col("split") == TRAIN, described.select(EXAMPLE_KEY)
-        training = materialize(keys.where(trains))
-        pictures = lookup(self._pictures(backbone), training, ["sell_id"])
-        unaltered = lookup(keys.where(~trains), plain, ["sell_id"])
+        return self._fit(name, design, views.examples(last_view.size), inputs=views.inputs), views
 
-        def vectors(number: int) -> DataFrame:
-            marked = pictures.withColumn("variant", F.lit(number))
-            altered = backbone.transform(augment(marked, FULL_RECIPE, self.seed, backbone.size))
-            return materialize(altered.select(*EXAMPLE_KEY, "photo").unionByName(unaltered))
+    def exported(self, fitted: Fitted) -> Fitted:
+        """Save a model with its encodings as ``pipeline`` in its folder, and read that back.
 
-        def with_photos(own: DataFrame) -> DataFrame:
-            return examples.with_photo_vectors(described, own, statistics, backbone.width)
-
-        def of_pass(number: int) -> DataFrame:
-            return with_photos(first if number == 1 else vectors(number))
-
-        first, passes = vectors(1), Variants(self.budget.photo_pass, of_pass)
-        design = designs.multimodal_design(self._slots, backbone.width, self.budget)
-        return self._fit("augmented", design, with_photos(plain), variants=passes), first
-
-    def evaluate(self, fitted: Fitted, splits: Sequence[str] = (HOLDOUT, SCORE)) -> DataFrame:
+        The examples that come with it are the listings themselves, with their pictures if needed.
+        """
+        location = f"{self.folder}/{fitted.name}/pipeline"
+        self.saved.pipeline(fitted.name).write().overwrite().save(location)
+        listings = with_known_owners(combine_listings(*self.listings))
+        rows = spread(with_model_split(listings, seed=self.seed).dropDuplicates(EXAMPLE_KEY))
+        if "has_photo" in fitted.examples.columns:
+            rows = self.photos.left_join(materialize(rows))
+        return Fitted(fitted.name, PipelineModel.load(location), rows)
+
+    def evaluate(self, fitted: Fitted, splits: Sequence[str] = UNSEEN) -> DataFrame:
         """Write a model's predictions and its hold-out errors, and return the former.
 
-        They come from the model as read back from its files, which are what is handed on.
+        They come from the model as read back from its files, which are what is handed on. Beside
+        the errors, ``n_at_floor`` counts the listings that a network gives its least price.
         """
-        name, folder = fitted.name, f"{self.folder}/{fitted.name}"
-        reloaded = Fitted(name, self.saved.model(name), fitted.examples)
-        scored = save_table(reloaded.predictions(splits), folder, "predictions")
-        report = save_table(holdout_errors(scored), folder, "holdout_errors").head()
-        log.info("%s: hold-out MAPE %s on %s listings", name, report["mape"], report["n_scored"])
+        folder, saved = f"{self.folder}/{fitted.name}", self.saved.model(fitted.name)
+        if not isinstance(fitted.model, PipelineModel):
+            fitted = fitted._replace(model=saved)
+        scored = save_table(fitted.predictions(splits), folder, "predictions")
+        floor = saved.weights[FLOOR].item() if isinstance(saved, NetworkModel) else 0.0
+        n_at_floor = scored.select(F.count_if(F.col("prediction") < floor + 1)).scalar()
+        errors = holdout_errors(scored).withColumn("n_at_floor", n_at_floor)
+        log.info("%s: %s", fitted.name, save_table(errors, folder, "holdout_errors").head())
         return scored
 
-    def submit(self, fitted: Fitted, splits: Sequence[str] = (HOLDOUT, SCORE)) -> DataFrame:
+    def submit(self, fitted: Fitted, splits: Sequence[str] = UNSEEN) -> DataFrame:
         """:meth:`evaluate` a model, and write its raw and rounded price files."""
+        scored = self.evaluate(fitted, splits)
+        self.write_prices(scored, fitted.name)
+        return scored
+
+    def write_prices(self, scored: DataFrame, name: str) -> None:
+        """Write stored predictions as raw and rounded price files, in the folder of that name."""
         template = read_table(self.spark, self.data_dir, "submission_template")
-        name, scored = fitted.name, self.evaluate(fitted, splits)
         files = {"prediction": name, "rounded": f"{name}_rounded"}
         lines = prices.on_template(template, scored.where(F.col("split") == SCORE))
         named = lines.select("sell_id", *files).withColumnsRenamed(files)
         write_price_files(named, f"{self.folder}/{name}", [*files.values()])
-        return scored
 
     @computed_once
     def _slots(self) -> int:
@@ -214,31 +252,21 @@ class TrainingRun:
     def _with_vectors(self, listings: DataFrame, text: str, folder: str) -> DataFrame:
         """Examples with the vector of a text column, whose representation lies in ``folder``."""
         described = examples.described_examples(listings, self.sets.encoding, text)
-        if not TextVectorModel.exists(self.spark, folder):
+        if TextVectorModel.exists(self.spark, folder):
+            vectors = TextVectorModel.load_files(self.spark, folder)
+        else:
             training = tokenized(described.where(F.col("split") == TRAIN), text)
-            TextVectorizer().fit(training).save(folder)
-        return examples.with_text_vectors(described, TextVectorModel.load(self.spark, folder), text)
-
-    def _pictures(self, encoder: PhotoEncoder) -> DataFrame:
-        return read_pictures_for(self.spark, self.data_dir, encoder.size)
-
-    def _pooled(self, name: str, encoder: PhotoEncoder) -> tuple[DataFrame, DataFrame]:
-        """Every photo's vector and their statistics. The model's folder keeps how they are made."""
-        folder = f"{self.folder}/{name}"
-        self._claim(folder, ["photos"], backbone_sha256=encoder.digest)
-        encoder.save(self.spark, folder)
-        vectors = materialize(encoder.transform(self._pictures(encoder)))
-        return vectors, save_table(examples.photo_statistics(vectors), folder, PHOTO_STATISTICS)
+            vectors = TextVectorizer().fit(training).save_files(self.spark, folder)
+        return examples.with_text_vectors(described, vectors, text)
 
     def _fit(self, name: str, design: Design, rows: DataFrame, **options) -> Fitted:
         regressor = NetworkRegressor(design, f"{self.folder}/{name}", self.seed, **options)
-        return Fitted(name, fit_and_save(regressor, rows), rows)
+        return Fitted(name, save_network(self.spark, regressor.fit(rows), regressor.folder), rows)
 
 
-def fit_and_save(regressor: NetworkRegressor, rows: DataFrame) -> Model:
-    """Fit a network, and save its best weights as ``model`` beside the table ``history``."""
-    spark, folder, model = rows.sparkSession, regressor.folder, regressor.fit(rows)
-    model.save(spark, f"{folder}/model")
+def save_network(spark: SparkSession, model: TrainedNetwork, folder: str) -> TrainedNetwork:
+    """Save a network's best weights as ``model``, beside the table ``history``."""
+    model.save_files(spark, f"{folder}/model")
     mark_done(spark, f"{folder}/model")
     save_table(model.epochs(spark).coalesce(1), folder, "history")
     return model

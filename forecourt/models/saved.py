@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.network import NetworkModel
-from forecourt.models.photo_encoders import saved_photo_encoder
+from forecourt.models.photo_encoders import PhotoInput
+from forecourt.models.pipelines import DescriptionTokenizer, ListingParser, NumberAssembler
 from forecourt.models.trees import BoostedTreesModel
 from forecourt.operators import examples
 from forecourt.operators.encoding import FeatureEncoding
@@ -15,8 +16,6 @@ from forecourt.operators.text_vectors import TextVectorModel
 from forecourt.operators.training_sets import with_numbers
 from forecourt.sources.storage import claimed_settings, is_done, load_table, materialize
 
-PHOTO_STATISTICS = "photo_statistics"
-
 
 class SavedRun:
     """The encodings and models in a run's folder. Nothing here is fitted again, or written."""
@@ -41,8 +40,25 @@ class SavedRun:
 
     def model(self, name: str) -> Model:
         """The named model, as read from its files."""
-        kind = BoostedTreesModel if name == "trees" else NetworkModel
-        return kind.load(self.spark, self.model_folder(name))
+        kind = BoostedTreesModel if name.startswith("trees") else NetworkModel
+        return kind.load_files(self.spark, self.model_folder(name))
+
+    def pipeline(self, name: str) -> PipelineModel:
+        """The named model and its encodings as one Spark ML model, to ``save`` and ``load`` anywhere.
+
+        It adds ``prediction`` to raw listings. A model of photos also reads the columns of
+        ``photos``, which may be null.
+        """
+        if name == "clean_text":
+            raise ValueError("Cleaning descriptions takes the whole corpus, so it is no pipeline step")
+        model = self.model(name)
+        inputs = model.network.inputs if isinstance(model, NetworkModel) else []
+        stages = [ListingParser(), self._encoding(), NumberAssembler()]
+        if "photo" in inputs:
+            stages.insert(0, PhotoInput.load_files(self.spark, f"{self.folder}/{name}"))
+        if "vector" in inputs:
+            stages += [DescriptionTokenizer(), self._text_vectors()]
+        return PipelineModel([*stages, model])
 
     def predictions(self, name: str) -> DataFrame:
         """The prices that the named model gave in the run itself."""
@@ -51,8 +67,8 @@ class SavedRun:
     def text_examples(self, train: DataFrame, test: DataFrame) -> DataFrame:
         """The stored examples that the run's encodings make of any two raw listing tables."""
         listings = examples.split_listings(train, test, self.seed)
-        rows = examples.described_examples(listings, FeatureEncoding.load(self.spark, self.folder))
-        vectors = TextVectorModel.load(self.spark, self.folder)
+        rows = examples.described_examples(listings, self._encoding())
+        vectors = self._text_vectors()
         return materialize(examples.with_text_vectors(rows, vectors).drop("description"))
 
     def with_prices(
@@ -63,15 +79,18 @@ class SavedRun:
         The text model also reads their ``description``. The multimodal one reads ``pictures`` too,
         whose other columns are the key by which a listing finds its own, and adds ``has_photo``.
         """
-        rows = with_numbers(FeatureEncoding.load(self.spark, self.folder).transform(listings))
+        rows = with_numbers(self._encoding().transform(listings))
         if {"text", "multimodal"}.intersection(names):
-            rows = examples.with_text_vectors(rows, TextVectorModel.load(self.spark, self.folder))
+            rows = examples.with_text_vectors(rows, self._text_vectors())
         if "multimodal" in names:
-            folder = f"{self.folder}/multimodal"
-            encoder = saved_photo_encoder(self.spark, folder)
-            vectors = materialize(encoder.transform(pictures))
-            statistics = load_table(self.spark, folder, PHOTO_STATISTICS)
-            rows = examples.with_photo_vectors(rows, vectors, statistics, encoder.width)
+            photos = PhotoInput.load_files(self.spark, f"{self.folder}/multimodal")
+            rows = photos.attach(rows, materialize(photos.encoder.transform(pictures)))
         for name in names:
             rows = self.model(name).transform(rows).withColumnRenamed("prediction", name)
         return rows
+
+    def _encoding(self) -> FeatureEncoding:
+        return FeatureEncoding.load_files(self.spark, self.folder)
+
+    def _text_vectors(self) -> TextVectorModel:
+        return TextVectorModel.load_files(self.spark, self.folder)

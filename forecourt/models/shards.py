@@ -1,16 +1,15 @@
-"""Data-parallel training: one Spark job per pass over the examples.
+"""Data-parallel training: every epoch is a few rounds, and every round is one Spark job.
 
-Each task starts from the same weights and runs Adam over its own shard. The shards' results are
-then averaged by their row counts (Zinkevich et al., "Parallelized Stochastic Gradient Descent",
-2010). A shard returns only the slots that it used, and each slot is averaged over those shards. The
-average is formed in a tree of tasks, so only a few copies of the weights ever come back.
+In a round, each task starts from the same weights and runs Adam over one slice of its shard. The
+results are then averaged by their row counts (Stich, "Local SGD Converges Fast and Communicates
+Little", 2019). The shards share each batch among them, so an epoch has as many steps on eight of
+them as on one. A shard returns only the slots that it used, and each is averaged over those shards.
 """
 
 import math
-import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,73 +20,112 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import keep_freed_memory, packed_floats
 from forecourt.models.adam import Adam, State, weights_of
-from forecourt.models.network import SLOT_ROWS, Arrays, Network
+from forecourt.models.network import SLOT_ROWS, Network
+from forecourt.operators.partials import merged_partials
 from forecourt.operators.partitions import unfold_copies
 from forecourt.operators.splits import HOLDOUT, TRAIN
 
 # Every task holds the weights and their moments. A larger model is refused, and never cut down.
 MAX_STATE_BYTES = 1 << 30
 
-_RESULTS_PER_MERGE = 16
-_MAX_COLLECTED_BYTES = 128 << 20
+# The slice of the rows that weights are judged on.
+_JUDGED = -1
+# Prices further below the typical one, in deviations of their logarithm, are taken as mistyped.
+_FLOOR_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
-class Batching:
-    """How the training rows are dealt out to shards and batches.
+class Sharding:
+    """How training rows are dealt out. It depends on their number alone, never on the cluster.
 
-    A table gets one shard per ``min_shard_rows`` until it has ``usual_shards``, and more only when
-    they would exceed ``max_shard_rows``. Every batch but a shard's last has ``batch_size`` rows.
+    A table gets one shard per ``min_shard_rows`` until it has ``usual_shards``. Beyond shards of
+    ``usual_shard_rows``, their number and their size both grow with the root of the rows. So do the
+    rounds of an epoch with a shard's rows, from ``usual_rounds``. A shard's part of a batch is no
+    smaller than ``min_step_rows``, unless the batch is, since normalization needs a few rows.
     """
 
-    batch_size: int = 512
-    min_shard_rows: int = 8192
+    min_shard_rows: int = 256
     usual_shards: int = 8
-    max_shard_rows: int = 200_000
+    usual_shard_rows: int = 4096
+    usual_rounds: int = 2
+    min_step_rows: int = 64
 
     def shards_for(self, rows: int) -> int:
-        """The number of shards. It depends on the rows alone, so no cluster changes the result."""
-        wanted = min(rows // self.min_shard_rows, self.usual_shards)
-        return max(wanted, math.ceil(rows / self.max_shard_rows), 2)
+        """The number of shards."""
+        grown = math.ceil(math.sqrt(rows * self.usual_shards / self.usual_shard_rows))
+        return max(min(rows // self.min_shard_rows, self.usual_shards), grown, 2)
+
+    def rounds_for(self, rows: int) -> int:
+        """How often in an epoch the shards' weights are averaged."""
+        shard_rows = rows / self.shards_for(rows)
+        return math.ceil(self.usual_rounds * math.sqrt(shard_rows / self.usual_shard_rows))
+
+    def step_rows(self, batch_size: int, shards: int) -> int:
+        """The rows that a shard takes one step on."""
+        return max(batch_size // shards, min(batch_size, self.min_step_rows))
+
+
+class Inputs(NamedTuple):
+    """The examples of a stage, and how to alter them for each pass, if that is wanted.
+
+    ``redraw`` takes rows and the pass's number from 1, and computes inputs from the columns in
+    ``sources``. It runs inside the shards and must not move rows, so a pass shuffles nothing.
+    """
+
+    examples: DataFrame
+    sources: Sequence[str] = ()
+    redraw: Callable[[DataFrame, int], DataFrame] | None = None
 
 
 class PassResult(NamedTuple):
-    """The errors of the weights that a pass began with, and the state that it trained from them."""
+    """The ``error`` of the weights that a pass began with, and what it trained from them.
+
+    ``mape`` is that of the training rows as their batches saw them, with dropout.
+    """
 
-    mape: float
-    val_mape: float | None
-    state: State | None
+    error: float
+    mape: float | None
+    state: State
 
 
 @dataclass(frozen=True)
 class Trainer:
-    """What a task does with its shard in every pass."""
+    """What a task does with its rows in one round."""
 
     network: Network
     adam: Adam
-    batch_size: int
+    step_rows: int
+
+    @cached_property
+    def code(self) -> bytes:
+        """The trainer with its classes, which a plain broadcast would only name."""
+        return cloudpickle.dumps(self)
 
     def __call__(
         self, shard: Iterable[pa.RecordBatch], start: State, rate: float | None, seed: tuple
     ) -> dict:
-        """The summed errors of the starting weights and, given a rate, the state trained on."""
+        """The number and the summed errors of trained and of judged rows, and the new state."""
         keep_freed_memory()
-        network, random, sums = self.network, np.random.default_rng(seed), np.zeros(4)
-
-        def measured() -> Iterator[pa.RecordBatch]:
-            for rows in shard:
-                trains, labels = np.asarray(rows["trains"]), np.asarray(rows["price"])
-                errors = abs(network.prices(weights_of(start), rows) / labels - 1)
-                sums[:] += trains.sum(), errors @ trains, (~trains).sum(), errors @ ~trains
-                if rate is not None and trains.any():
-                    yield rows.take(random.permutation(np.flatnonzero(trains)))
+        network, random, sums, parts = self.network, np.random.default_rng(seed), np.zeros(4), []
+        for rows in shard:
+            is_judged = np.asarray(rows["slice"]) == _JUDGED
+            judged = rows.filter(is_judged)
+            errors = abs(network.prices(weights_of(start), judged) / judged["price"].to_numpy() - 1)
+            sums[2:] += len(errors), errors.sum()
+            parts.append(rows.filter(~is_judged))
 
         state = {name: stack.copy() for name, stack in start.items()}
         weights, used = weights_of(state), np.zeros(network.slots, bool)
-        for batch in self._batches(measured()):
-            seen = network.forward(weights, batch, random)
-            self.adam.step(state, network.gradients(weights, seen, batch["price"]), seen, rate)
-            used[seen["slots"]] = True
+        if count := sum(map(len, parts)):
+            rows = pa.concat_batches(parts)
+            columns, labels = network.arrays(rows), rows["price"].to_numpy()
+            steps = math.ceil(count / self.step_rows)
+            for batch in np.array_split(random.permutation(count), steps):
+                seen = network.forward(weights, {n: c[batch] for n, c in columns.items()}, random)
+                self.adam.step(state, network.gradients(weights, seen, labels[batch]), seen, rate)
+                network.constrain(weights)
+                sums[:2] += len(batch), abs(seen["prices"] / labels[batch] - 1).sum()
+                used[seen["slots"]] = True
         return {
             "sums": sums,
             "state": state | {SLOT_ROWS: state[SLOT_ROWS][:, used]},
@@ -95,103 +133,90 @@ class Trainer:
             "votes": np.full(used.sum(), sums[0]),
         }
 
-    def _batches(self, parts: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
-        def columns(rows: pa.RecordBatch) -> Arrays:
-            return self.network.arrays(rows) | {"price": np.asarray(rows["price"])}
-
-        rest = []
-        for part in parts:
-            rows = pa.concat_batches([*rest, part])
-            whole = len(rows) - len(rows) % self.batch_size
-            for start in range(0, whole, self.batch_size):
-                yield columns(rows.slice(start, self.batch_size))
-            rest = [rows[whole:]] if whole < len(rows) else []
-        yield from map(columns, rest)
-
 
 class Shards:
-    """The priced training and hold-out examples, shuffled by key and cached until :meth:`close`.
+    """The priced training and hold-out examples, shuffled once and cached until :meth:`close`.
 
-    ``examples`` should derive from stored tables, from which Spark can rebuild any shard that is
-    lost with its executor. The ``copies`` of a listing all count, and go to different shards.
+    The examples should derive from stored tables, from which Spark can rebuild any shard that is
+    lost with its executor. The ``copies`` of a listing all count, and go to different shards. If
+    nothing is held out, weights are judged on the training rows. Any network that reads the same
+    columns as ``network`` can be trained on the shards, also at the same time.
     """
 
-    def __init__(
-        self, examples: DataFrame, network: Network, adam: Adam, batching: Batching, seed: int
-    ):
-        self._seed, trains = seed, F.col("split") == TRAIN
-        priced = examples.where(F.col("split").isin(TRAIN, HOLDOUT) & (F.col("price") > 0))
-        n_train, log_price = priced.where(trains).agg(F.sum("copies"), F.avg(F.log("price"))).head()
+    def __init__(self, inputs: Inputs, network: Network, sharding: Sharding, seed: int):
+        self._seed, self._redraw, self._columns = seed, inputs.redraw, ["price", *network.inputs]
+        trains, held_out, price = F.col("split") == TRAIN, F.col("split") == HOLDOUT, F.col("price")
+        priced, log_price = inputs.examples.where(price > 0), F.when(trains, F.log(price))
+        n_train, self.has_holdout, *logs = priced.agg(
+            F.sum(F.when(trains, F.col("copies"))),
+            F.bool_or(held_out),
+            *(F.round(statistic(log_price), 3) for statistic in (F.avg, F.stddev_pop, F.min)),
+        ).head()
         if not n_train:
             raise ValueError("There are no training rows with a positive price")
-        self.typical_price = math.exp(round(log_price, 3))
-        self.count = batching.shards_for(n_train)
-        # The code goes to the executors once; each pass then sends only numbers. A plain broadcast
-        # would only name the trainer's classes, which executors without this package cannot load.
-        trainer = cloudpickle.dumps(Trainer(network, adam, batching.batch_size))
-        self._trainer = examples.sparkSession.sparkContext.broadcast(trainer)
+        typical, deviation, least = logs
+        self.typical_price = math.exp(typical)
+        self.floor = math.exp(max(least, typical - _FLOOR_DEVIATIONS * deviation))
+        self.count, self.rounds = sharding.shards_for(n_train), sharding.rounds_for(n_train)
+
         # Every pass hands all rows to Python, which for long vectors would take much of its time.
-        pack = F.arrow_udf(packed_floats, "binary")
-        vectors = {name: pack(name) for name in network.widths if name != "numbers"}
-        order = F.xxhash64(F.lit(seed), "sell_id", "copy", F.when(trains, F.col("price")))
+        pack, unpacked = F.arrow_udf(packed_floats, "binary"), ("numbers", *inputs.sources)
+        vectors = {name: pack(name) for name in network.widths if name not in unpacked}
+        order = F.xxhash64(F.lit(seed), "sell_id", "copy", F.when(trains, price))
+        own = F.when(trains, F.pmod(F.xxhash64(order), F.lit(self.rounds))).otherwise(_JUDGED)
+        slices = F.array(own) if self.has_holdout else F.array(own, F.lit(_JUDGED))
         self._rows = (
-            unfold_copies(priced)
-            .withColumns({"order": order, "trains": trains, **vectors})
+            unfold_copies(priced.where(trains | held_out))
+            .withColumns({"order": order, **vectors})
+            .withColumn("slice", F.explode(slices))
             .repartition(self.count, "order")
-            .sortWithinPartitions("order")
-            .select("trains", "price", *network.inputs)
+            .sortWithinPartitions("slice", "order")
+            .select(*dict.fromkeys(["slice", *self._columns, *inputs.sources]))
             .persist()
         )
 
     def close(self) -> None:
         """Free the cached rows."""
         self._rows.unpersist()
-        self._trainer.destroy()
 
-    def run_pass(self, state: State, rate: float | None, label: tuple[int, ...]) -> PassResult:
-        """Measure the state's weights and, given a ``rate``, train one epoch on in the same pass.
+    def rows(self, slices: Sequence[int], variant: int = 1) -> DataFrame:
+        """Some slices of every shard. Spark skips the cached batches that hold none of them."""
+        rows = self._rows.where(F.col("slice").isin(*slices))
+        return (self._redraw(rows, variant) if self._redraw else rows).select("slice", *self._columns)
 
-        ``label`` seeds the epoch's shuffling and dropout, so a retried task repeats itself.
+    def run_pass(
+        self, trainer: Trainer, state: State, rate: float | None, label: tuple, variant: int = 1
+    ) -> PassResult:
+        """Judge the state's weights and, given a ``rate``, train one epoch on from them.
+
+        The first round does both. ``label`` seeds the order of slices and rows, and the dropout, so
+        a retried task or a resumed run repeats itself.
         """
+        seed, sums = (self._seed, *label), np.zeros(4)
+        turns = np.random.default_rng(seed).permutation(self.rounds if rate else 0).tolist()
+        for number, slices in enumerate([[_JUDGED, *turns[:1]], *([turn] for turn in turns[1:])]):
+            total = self._run_round(self.rows(slices, variant), trainer, state, rate, (*seed, number))
+            slot_rows, sums = state[SLOT_ROWS].copy(), sums + total["sums"]
+            slot_rows[:, total["slots"]] = total["state"][SLOT_ROWS]
+            state = total["state"] | {SLOT_ROWS: slot_rows}
+        n_trained, trained_error, n_judged, judged_error = sums.tolist()
+        return PassResult(judged_error / n_judged, trained_error / n_trained if rate else None, state)
+
+    def _run_round(
+        self, rows: DataFrame, trainer: Trainer, state: State, rate: float | None, seed: tuple
+    ) -> dict:
         if (size := sum(stack.nbytes for stack in state.values())) > MAX_STATE_BYTES:
             raise ValueError(f"Training takes {size} bytes per task; choose a narrower first layer")
-        trainer, seed = self._trainer, (self._seed, *label)
-        shared = self._rows.sparkSession.sparkContext.broadcast(state)
-
-        def pass_over_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own_seed = (*seed, TaskContext.get().partitionId())
-            yield _as_row(cloudpickle.loads(trainer.value)(batches, shared.value, rate, own_seed))
-
-        total = self._merged(self._rows.mapInArrow(pass_over_shard, "result binary"), size)
-        shared.destroy()
-        slot_rows = state[SLOT_ROWS].copy()
-        slot_rows[:, total["slots"]] = total["state"][SLOT_ROWS]
-        n_train, train_error, n_holdout, holdout_error = total["sums"].tolist()
-        return PassResult(
-            train_error / n_train,
-            holdout_error / n_holdout if n_holdout else None,
-            None if rate is None else total["state"] | {SLOT_ROWS: slot_rows},
-        )
-
-    def _merged(self, results: DataFrame, result_bytes: int) -> dict:
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if total := _averaged(batches):
-                yield _as_row(total)
-
-        collected, parts = min(_MAX_COLLECTED_BYTES // result_bytes, _RESULTS_PER_MERGE), self.count
-        while parts > max(collected, 1):
-            parts = math.ceil(parts / _RESULTS_PER_MERGE)
-            results = results.repartition(parts).mapInArrow(merge, results.schema)
-        return _averaged(results.toArrow().to_batches())
-
-
-def _as_row(result: dict) -> pa.RecordBatch:
-    return pa.record_batch({"result": [pickle.dumps(result)]})
+        shared = rows.sparkSession.sparkContext.broadcast((trainer.code, state))
 
+        def train_shard(batches: Iterable[pa.RecordBatch]) -> dict:
+            (code, start), own_seed = shared.value, (*seed, TaskContext.get().partitionId())
+            return cloudpickle.loads(code)(batches, start, rate, own_seed)
 
-def _averaged(batches: Iterable[pa.RecordBatch]) -> dict | None:
-    results = (pickle.loads(cell.as_py()) for batch in batches for cell in batch["result"])
-    return reduce(_average, results, next(results, None))
+        try:
+            return merged_partials(rows, self.count, train_shard, _average, size)
+        finally:
+            shared.destroy()
 
 
 def _average(*pair: dict) -> dict:

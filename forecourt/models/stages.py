@@ -1,9 +1,11 @@
-"""Fitting a network in stages, with early stopping, rate cuts and resumption after a stop."""
+"""Fitting a network in stages, with early stopping, rate cuts and resumption after any epoch."""
 
 import json
 import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack, closing
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -12,27 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.draws import SEED
 from forecourt.models.adam import Adam, State, starting_state, weights_of
+from forecourt.models.checkpoints import Checkpoints
 from forecourt.models.network import Network, NetworkModel, Weights
-from forecourt.models.shards import Batching, PassResult, Shards
-from forecourt.sources.storage import claim, is_done, mark_done, read_bytes, scratch, write_bytes
+from forecourt.models.shards import Inputs, PassResult, Sharding, Shards, Trainer
+from forecourt.operators.augmentation import Recipe
+from forecourt.operators.pictures import Size
+from forecourt.sources.storage import claim, is_done, mark_done, read_bytes, write_bytes
 from forecourt.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 
-class Variants(NamedTuple):
-    """Examples that change while training runs, such as those with augmented pictures.
+class Epoch(NamedTuple):
+    """An epoch's learning rate, the MAPE of its training batches and the hold-out MAPE after it.
 
-    ``number`` tells the variant for a stage and an epoch, and ``examples`` makes that variant.
+    If nothing is held out, ``mape`` is measured after the epoch instead.
     """
 
-    number: Callable[[int, int], int]
-    examples: Callable[[int], DataFrame]
+    epoch: int
+    rate: float
+    mape: float
+    val_mape: float | None
+
+    @property
+    def error(self) -> float:
+        """What the epoch is judged by: the training MAPE stands in if nothing is held out."""
+        return self.mape if self.val_mape is None else self.val_mape
+
+
+@dataclass(frozen=True)
+class View:
+    """The size at which a stage sees pictures, and the recipe that alters its training ones."""
+
+    size: Size
+    recipe: Recipe
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A run of epochs that starts at one learning rate.
+    """A run of epochs that starts at one learning rate, with its own batches and ``view``.
 
     An epoch gains if its hold-out MAPE is the stage's lowest so far. ``patience`` epochs without a
     gain end the stage. ``cut_after`` epochs without a gain or a cut multiply the rate by
@@ -44,6 +64,18 @@ class Stage:
     patience: int = 85
     cut_after: int = 25
     cut_to: float = 0.5
+    batch_size: int = 512
+    view: View | None = None
+
+    def next_rate(self, epochs: Sequence[Epoch]) -> float | None:
+        """The rate of the epoch after these, or None if they end the stage."""
+        rate, lowest, last_gain, last_change = self.rate, float("inf"), 0, 0
+        for epoch in epochs:
+            if epoch.error < lowest:
+                lowest, last_gain, last_change = epoch.error, epoch.epoch, epoch.epoch
+            elif epoch.epoch - last_change >= self.cut_after:
+                rate, last_change = max(rate * self.cut_to, self.rate / 1000), epoch.epoch
+        return rate if len(epochs) < min(self.max_epochs, last_gain + self.patience) else None
 
 
 @dataclass(frozen=True)
@@ -53,28 +85,19 @@ class Design:
     network: Network
     stages: Sequence[Stage] = (Stage(),)
     adam: Adam = Adam()
-    batching: Batching = Batching()
-
-
-class Epoch(NamedTuple):
-    """An epoch's learning rate, and the training and hold-out MAPE after it."""
-
-    epoch: int
-    rate: float
-    mape: float
-    val_mape: float | None
-
-    @property
-    def error(self) -> float:
-        """What the epoch is judged by: the training MAPE stands in if nothing is held out."""
-        return self.mape if self.val_mape is None else self.val_mape
+    sharding: Sharding = Sharding()
 
 
 class StageHistory(NamedTuple):
     """The hold-out MAPE before a stage trained, and its epochs."""
 
-    start_val_mape: float | None
-    epochs: Sequence[Epoch]
+    start_val_mape: float | None = None
+    epochs: Sequence[Epoch] = ()
+
+    @classmethod
+    def restored(cls, start_val_mape: float | None, epochs: list) -> "StageHistory":
+        """A history from the lists that JSON has made of one."""
+        return cls(start_val_mape, [Epoch(*epoch) for epoch in epochs])
 
     @property
     def best(self) -> Epoch:
@@ -86,40 +109,43 @@ def run_stage(
     stage: Stage,
     state: State,
     run_pass: Callable[[State, float | None, int], PassResult],
-    on_gain: Callable[[State], None],
-    name: str = "stage",
+    on_epoch: Callable[[StageHistory, State], None],
+    history: StageHistory = StageHistory(),
+    has_holdout: bool = True,
 ) -> StageHistory:
-    """Train until the stage ends. ``run_pass`` takes a state, a rate and the epoch to train.
+    """Train on from ``history`` until the stage ends. ``run_pass`` takes a state, rate and epoch.
 
-    The pass that measures an epoch also trains the next, which halves the number of passes. Only
-    when that measurement cuts the rate is the next epoch trained over again.
+    The pass that judges an epoch also trains the next, which spares a job. Only when that judgement
+    cuts the rate is the next epoch trained over again.
     """
-    rate, epochs, lowest, last_gain, last_change = stage.rate, [], float("inf"), 0, 0
-    result = run_pass(state, rate, 1)
-    start_val_mape = result.val_mape
-    for number in range(1, stage.max_epochs + 1):
-        state, is_last = result.state, number == stage.max_epochs
-        result = run_pass(state, None if is_last else rate, number + 1)
-        epochs.append(Epoch(number, rate, result.mape, result.val_mape))
-        log.info("%s: %s", name, epochs[-1])
-        if epochs[-1].error < lowest:
-            lowest, last_gain, last_change = epochs[-1].error, number, number
-            on_gain(state)
-        elif is_last or number - last_gain >= stage.patience:
-            break
-        elif number - last_change >= stage.cut_after:
-            rate, last_change = max(rate * stage.cut_to, stage.rate / 1000), number
-            result = run_pass(state, rate, number + 1)
-    return StageHistory(start_val_mape, epochs)
+    (start, epochs), ahead = history, None
+    while rate := stage.next_rate(epochs):
+        number = len(epochs) + 1
+        trained = ahead if ahead and rate == epochs[-1].rate else run_pass(state, rate, number)
+        if number == 1 and has_holdout:
+            start = trained.error
+        state = trained.state
+        ahead = run_pass(state, rate if number < stage.max_epochs else None, number + 1)
+        errors = (trained.mape, ahead.error) if has_holdout else (ahead.error, None)
+        epochs = [*epochs, Epoch(number, rate, *errors)]
+        on_epoch(StageHistory(start, epochs), state)
+    return StageHistory(start, epochs)
 
 
 class TrainedNetwork(NetworkModel):
-    """The best weights of all stages, which ``best_stage`` reached, and each stage's history."""
+    """The weights that ``best_stage`` reached, and each stage's history.
+
+    That is the best of the stages that see their inputs as the last one does.
+    """
 
     def __init__(self, model: NetworkModel, histories: Mapping[int, StageHistory], best_stage: int):
         super().__init__(model.network, model.weights)
         self.histories, self.best_stage = histories, best_stage
 
+    def write(self):
+        """Saved, it is a plain :class:`NetworkModel`."""
+        return NetworkModel(self.network, self.weights).write()
+
     def epochs(self, spark: SparkSession) -> DataFrame:
         """One row per stage and epoch; ``is_best`` marks each stage's best."""
         records = [
@@ -144,12 +170,36 @@ class TrainedNetwork(NetworkModel):
         )
 
 
+class ShardSupply:
+    """The shards for the view in use, made when first asked for. Those of the last view are freed.
+
+    Designs that read the same columns through one view can share a supply.
+    """
+
+    def __init__(self, inputs: Callable[[View | None], Inputs], design: Design, seed: int):
+        self._inputs, self._settings = inputs, (design.network, design.sharding, seed)
+        self._lock, self._view, self._shards = threading.Lock(), None, None
+
+    def of(self, view: View | None) -> Shards:
+        """The shards of the examples as a view shows them."""
+        with self._lock:
+            if self._shards is None or view != self._view:
+                self.close()
+                self._view, self._shards = view, Shards(self._inputs(view), *self._settings)
+            return self._shards
+
+    def close(self) -> None:
+        """Free the shards."""
+        if self._shards:
+            self._shards.close()
+
+
 class NetworkRegressor(Estimator):
     """Fits a design to minimize MAPE, on examples with ``split``, ``price`` and ``copies``.
 
-    Each stage saves its best weights in ``folder/stage_<n>`` and the next starts from that file.
-    Stages that an earlier run finished there are not fitted again. ``initial`` gives the weights to
-    start from, such as those of a saved model. ``variants`` take the place of the given examples.
+    Each stage saves its best weights in ``folder/stage_<n>`` and the next starts from that file. No
+    epoch that an earlier run finished there is trained again. ``initial`` gives the weights to start
+    from, such as those of a saved model. ``inputs`` makes the examples of stages that have a view.
     """
 
     def __init__(
@@ -158,80 +208,79 @@ class NetworkRegressor(Estimator):
         folder: str,
         seed: int = SEED,
         initial: Weights | None = None,
-        variants: Variants | None = None,
+        inputs: Callable[[View], Inputs] | None = None,
     ):
         super().__init__()
         self.design, self.folder, self.seed = design, folder, seed
-        self.initial, self.variants = initial, variants
+        self.initial, self.inputs = initial, inputs
 
-    def _fit(self, dataset: DataFrame) -> TrainedNetwork:
-        spark, design = dataset.sparkSession, self.design
-        stages = dict(enumerate(design.stages, start=1))
+    def stage_folder(self, number: int) -> str:
+        """Where a stage, counted from 1, keeps its best weights."""
+        return f"{self.folder}/stage_{number}"
+
+    def fit_shards(self, spark: SparkSession, supply: ShardSupply) -> TrainedNetwork:
+        """Like ``fit``, on shards that the caller opens and closes."""
+        stages, histories, fitted = dict(enumerate(self.design.stages, start=1)), {}, {}
         for number, stage in stages.items():
-            settings = asdict(design) | {"stages": asdict(stage), "seed": self.seed}
-            claim(spark, self._folder(number), settings)
-        variants = self.variants or Variants(lambda stage, epoch: 1, lambda number: dataset)
-        with closing(_ShardSupply(spark, variants, design, self.seed)) as shards:
-            fitted = {
-                number: self._fit_stage(spark, shards, stage, number)
-                for number, stage in stages.items()
-                if not is_done(spark, self._folder(number))
-            }
-        histories = {number: self._history(spark, number) for number in stages}
-        best = min(histories, key=lambda number: histories[number].best.error)
-        model = fitted.get(best) or NetworkModel.load(spark, self._folder(best))
+            folder = self.stage_folder(number)
+            claim(spark, folder, asdict(self.design) | {"stages": asdict(stage), "seed": self.seed})
+            alike = [earlier for earlier in histories if stages[earlier].view == stage.view]
+            if not is_done(spark, folder):
+                passes = sum(len(histories[earlier].epochs) for earlier in alike)
+                fitted[number] = self._fit_stage(spark, supply.of(stage.view), number, passes)
+            saved = json.loads(read_bytes(spark, f"{folder}/history.json"))
+            histories[number] = StageHistory.restored(*saved)
+        best = min([*alike, number], key=lambda candidate: histories[candidate].best.error)
+        model = fitted.get(best) or NetworkModel.load_files(spark, self.stage_folder(best))
         return TrainedNetwork(model, histories, best)
 
+    def _fit(self, dataset: DataFrame) -> TrainedNetwork:
+        def inputs(view: View | None) -> Inputs:
+            return self.inputs(view) if view else Inputs(dataset)
+
+        with closing(ShardSupply(inputs, self.design, self.seed)) as supply:
+            return self.fit_shards(dataset.sparkSession, supply)
+
     def _fit_stage(
-        self, spark: SparkSession, shards: "_ShardSupply", stage: Stage, number: int
-    ) -> NetworkModel:
-        """Run a stage, saving the weights at each gain, and return the best as it is in memory."""
-        network, folder, best = self.design.network, self._folder(number), None
-        if number == 1:
-            typical_price = shards.of(number, 1).typical_price
-            weights = self.initial or network.initial_weights(typical_price, self.seed)
-        else:
-            weights = NetworkModel.load(spark, self._folder(number - 1)).weights
+        self, spark: SparkSession, shards: Shards, number: int, earlier_passes: int
+    ) -> NetworkModel | None:
+        """Run a stage to its end, and return its best weights if they were reached in this run."""
+        design, folder, best, saving = self.design, self.stage_folder(number), None, None
+        stage, checkpoints = design.stages[number - 1], Checkpoints(spark, folder)
+        step_rows = design.sharding.step_rows(stage.batch_size, shards.count)
+        trainer = Trainer(design.network, design.adam, step_rows)
 
         def run_pass(state: State, rate: float | None, epoch: int) -> PassResult:
-            return shards.of(number, min(epoch, stage.max_epochs)).run_pass(
-                state, rate, (number, epoch)
-            )
+            return shards.run_pass(trainer, state, rate, (number, epoch), earlier_passes + epoch)
 
-        def save(state: State) -> None:
+        def save(history: StageHistory, state: State) -> None:
             nonlocal best
-            best = NetworkModel(network, weights_of(state))
-            best.save(spark, folder)
-
-        history = run_stage(stage, starting_state(weights), run_pass, save, name=folder)
+            # After a stop between the two, the epoch is trained again and gains again.
+            if history.best is history.epochs[-1]:
+                best = NetworkModel(design.network, weights_of(state)).save_files(spark, folder)
+            checkpoints.save(len(history.epochs), history, state)
+
+        def save_meanwhile(history: StageHistory, state: State) -> None:
+            nonlocal saving
+            log.info("%s: %s", folder, history.epochs[-1])
+            if saving:
+                saving.result()
+            saving = writer.submit(save, history, state)
+
+        begun, state = checkpoints.latest() or ((None, []), self._start(spark, shards, number))
+        with ThreadPoolExecutor(1) as writer:
+            history = StageHistory.restored(*begun)
+            history = run_stage(stage, state, run_pass, save_meanwhile, history, shards.has_holdout)
+            if saving:
+                saving.result()
         write_bytes(spark, f"{folder}/history.json", json.dumps(history).encode())
         mark_done(spark, folder)
         return best
 
-    def _history(self, spark: SparkSession, number: int) -> StageHistory:
-        start, epochs = json.loads(read_bytes(spark, f"{self._folder(number)}/history.json"))
-        return StageHistory(start, [Epoch(*epoch) for epoch in epochs])
-
-    def _folder(self, number: int) -> str:
-        return f"{self.folder}/stage_{number}"
-
-
-class _ShardSupply:
-    """The shards of the variant in use. Those of the last one, and its tables, are freed first."""
-
-    def __init__(self, spark: SparkSession, variants: Variants, design: Design, seed: int):
-        self._spark, self._variants = spark, variants
-        self._settings = design.network, design.adam, design.batching, seed
-        self._held, self._number, self._shards = ExitStack(), None, None
-
-    def of(self, stage: int, epoch: int) -> Shards:
-        if (number := self._variants.number(stage, epoch)) != self._number:
-            self.close()
-            self._held.enter_context(scratch(self._spark))
-            self._shards = Shards(self._variants.examples(number), *self._settings)
-            self._held.callback(self._shards.close)
-            self._number = number
-        return self._shards
-
-    def close(self) -> None:
-        self._held.close()
+    def _start(self, spark: SparkSession, shards: Shards, number: int) -> State:
+        if number > 1:
+            weights = NetworkModel.load_files(spark, self.stage_folder(number - 1)).weights
+        elif not (weights := self.initial):
+            network = self.design.network
+            weights = network.initial_weights(shards.typical_price, self.seed, shards.floor)
+        return starting_state(weights)

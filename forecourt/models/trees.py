@@ -1,9 +1,14 @@
-"""Boosted trees on ln(price), stopped and cut back by the hold-out MAPE of the plain prices."""
+"""Boosted trees on ln(price), stopped and cut back by the hold-out MAPE of the plain prices.
+
+Spark ML fits the trees, a block at a time. Each block goes on from a stored column with the sum of
+all earlier trees, so no tree is fitted twice, however long boosting runs or often it is stopped.
+"""
 
 import json
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate, batched
+from dataclasses import asdict, dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -15,22 +20,31 @@ from pyspark.sql import functions as F
 from forecourt.functions.draws import SEED
 from forecourt.operators.splits import HOLDOUT, TRAIN
 from forecourt.operators.training_sets import NUMBER_COLUMNS
-from forecourt.sources.storage import materialize, read_bytes, scratch, shared_folder, write_bytes
+from forecourt.sources import storage
+from forecourt.sources.persistence import Persistent
+from forecourt.sources.storage import read_bytes, save_table, write_bytes
 from forecourt.sources.tables import small_table
 
 _CANDIDATE_SPLITS = 64
-_TREES_PER_PASS = 50
+# Spark holds four bytes for each feature of each row.
+_CELLS_PER_TASK, _LEAST_TASKS = 1 << 25, 4
+# A factor on residuals that leaves no split of them with the least gain, and a weight of no account.
+_SHRINKING, _LEAST_GAIN, _BALLAST_WEIGHT = 2.0**-60, 1e-15, 2.0**-20
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting ends at ``max_trees``, or ``patience`` trees after the lowest hold-out MAPE."""
+    """Boosting ends at ``max_trees``, or ``patience`` trees after the lowest hold-out MAPE.
+
+    A stop costs at most the ``block_trees`` that are fitted together.
+    """
 
     depth: int = 8
     rate: float = 0.019
     max_trees: int = 100_000
     patience: int = 500
     min_leaf_rows: int = 5
+    block_trees: int = 50
 
 
 class CurvePoint(NamedTuple):
@@ -42,7 +56,7 @@ class CurvePoint(NamedTuple):
     mae: float | None = None
 
 
-class BoostedTreesModel(Model):
+class BoostedTreesModel(Model, Persistent):
     """The trees up to the lowest hold-out MAPE, and the ``curve`` of all that were fitted.
 
     ``transform`` adds their ``prediction``, in the JVM and without a shuffle.
@@ -73,14 +87,15 @@ class BoostedTreesModel(Model):
         named = features.join(gains, "feature", "left").fillna({"share": 0.0})
         return named.groupBy("attribute").agg(F.sum("share").alias("importance"))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save_files(self, spark: SparkSession, folder: str) -> "BoostedTreesModel":
         """Write the trees and the curve."""
         self.ensemble.write().overwrite().save(f"{folder}/ensemble")
         write_bytes(spark, f"{folder}/curve.json", json.dumps(self.curve).encode())
+        return self
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "BoostedTreesModel":
-        """Read a model written by :meth:`save`."""
+    def load_files(cls, spark: SparkSession, folder: str) -> "BoostedTreesModel":
+        """Read a model written by :meth:`save_files`."""
         points = json.loads(read_bytes(spark, f"{folder}/curve.json"))
         curve = [CurvePoint(*point) for point in points]
         return cls(GBTRegressionModel.load(f"{folder}/ensemble"), curve)
@@ -92,47 +107,103 @@ class BoostedTreesModel(Model):
 
 
 class BoostedTrees(Estimator):
-    """Fits on examples with ``split``, ``price`` and ``copies``. Every slot is a feature."""
+    """Fits on examples with ``split``, ``price`` and ``copies``. Every slot is a feature.
+
+    Given a ``folder``, it saves each block there and takes up those that an earlier fit has saved.
+    The trees depend on the examples alone, not on their order or partitioning.
+    """
 
-    def __init__(self, slots: int, settings: TreeSettings = TreeSettings(), seed: int = SEED):
+    def __init__(
+        self,
+        slots: int,
+        settings: TreeSettings = TreeSettings(),
+        seed: int = SEED,
+        folder: str | None = None,
+    ):
         super().__init__()
-        self.slots, self.settings, self.seed = slots, settings, seed
+        self.slots, self.settings, self.seed, self.folder = slots, settings, seed, folder
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         settings, spark = self.settings, dataset.sparkSession
         # Boosting cuts its own lineage every few trees, provided that it knows where.
         if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-        # Every fit scans its rows three times before the first tree, so they are assembled once.
-        kept = ["split", "price", "copies", "features", F.log("price").alias("label")]
-        rows = materialize(_with_features(dataset.where("price > 0"), self.slots).select(*kept))
-        training, holdout = (rows.where(F.col("split") == split) for split in (TRAIN, HOLDOUT))
-        if training.isEmpty():
+            spark.sparkContext.setCheckpointDir(storage.shared_folder(spark))
+        priced, is_training = dataset.where("price > 0"), F.col("split") == TRAIN
+        if not (cells := priced.where(is_training).count() * (self.slots + len(NUMBER_COLUMNS))):
             raise ValueError("There are no training rows with a positive price")
+        tasks = max(math.ceil(cells / _CELLS_PER_TASK), _LEAST_TASKS)
+        order = F.xxhash64("price", "copies", "numbers", "hot_slots").alias("order")
+        kept = ["split", "price", "copies", "features", order, F.lit(0.0).alias("margin")]
+        rows = _with_features(priced, self.slots).select(*kept)
+
+        blocks, stored = self._saved_blocks(spark), None
+        curve = [point for block in blocks for point in block.curve]
+        if blocks:
+            rows = _advanced(rows, _joined(spark, [block.ensemble for block in blocks]))
+        while self._goes_on(curve):
+            stale, stored = stored, storage.new_intermediate(spark)
+            rows = save_table(rows, stored, "margins")
+            if stale:
+                storage.delete_own_folder(spark, stale)
+            training = rows.where(is_training).repartition(tasks, "order")
+            ensemble = self._fit_block(training.sortWithinPartitions("order"), len(curve))
+            points = _curve(ensemble, rows.where(F.col("split") == HOLDOUT), len(curve))
+            blocks.append(BoostedTreesModel(ensemble, points))
+            if self.folder and self._goes_on([*curve, *points]):
+                blocks[-1].save_files(spark, self._block_folder(len(blocks)))
+                storage.mark_done(spark, self._block_folder(len(blocks)))
+            rows, curve = _advanced(rows, ensemble), [*curve, *points]
+
+        curve = curve[: stopping_point(curve, settings.patience)]
+        measured = [point for point in curve if point.mape is not None]
+        best = min(measured, key=lambda point: point.mape, default=curve[-1])
+        ensembles = [block.ensemble for block in blocks]
+        return BoostedTreesModel(_joined(spark, ensembles, slice(best.n_trees)), curve)
+
+    def _goes_on(self, curve: Sequence[CurvePoint]) -> bool:
+        settings = self.settings
+        return len(curve) < settings.max_trees and not stopping_point(curve, settings.patience)
+
+    def _fit_block(self, training: DataFrame, earlier_trees: int) -> GBTRegressionModel:
+        """The trees that follow those whose sum is in ``margin``.
+
+        Spark begins every fit with a least-squares tree at full weight, which is right only for the
+        first block. Later ones make that tree a plain 0 and drop it: their residuals are too small
+        to be worth a split, and a nearly weightless row cancels their mean. The other trees see
+        only the residuals' signs, so they are those of one uninterrupted fit.
+        """
+        settings, spark = self.settings, training.sparkSession
+        count = min(settings.block_trees, settings.max_trees - earlier_trees)
         booster = GBTRegressor(
             lossType="absolute",
             weightCol="copies",
             maxDepth=settings.depth,
             maxBins=_CANDIDATE_SPLITS,
-            stepSize=settings.rate,
             minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=_LEAST_GAIN,
             seed=self.seed,
         )
-        # Spark can neither add trees to a model nor wait out a plateau. Doubling the number of
-        # trees until patience runs out costs at most twice the last fit.
-        n_trees = 2 * settings.patience
-        while True:
-            ensemble = booster.setMaxIter(min(n_trees, settings.max_trees)).fit(training)
-            with scratch(spark):
-                curve = _curve(ensemble, holdout)
-            end = stopping_point(curve, settings.patience)
-            if end or n_trees >= settings.max_trees:
-                break
-            n_trees *= 2
-        curve = curve[:end]
-        measured = [point for point in curve if point.mape is not None]
-        best = min(measured, key=lambda point: point.mape, default=curve[-1])
-        return BoostedTreesModel(_first_trees(spark, ensemble, best.n_trees), curve)
+        if not earlier_trees:
+            booster.setParams(maxIter=count, stepSize=settings.rate)
+            return booster.fit(training.withColumn("label", F.log("price")))
+        label = (F.log("price") - F.col("margin")) * _SHRINKING
+        offset = -F.sum(label * F.col("copies")) / _BALLAST_WEIGHT
+        ballast = training.agg(F.min_by("features", "order"), F.lit(_BALLAST_WEIGHT), offset)
+        booster.setParams(maxIter=count + 1, stepSize=settings.rate * _SHRINKING)
+        balanced = training.select("features", "copies", label.alias("label")).union(ballast)
+        return _joined(spark, [booster.fit(balanced)], slice(1, None), 1 / _SHRINKING)
+
+    def _saved_blocks(self, spark: SparkSession) -> list[BoostedTreesModel]:
+        blocks = []
+        if self.folder:
+            settings = asdict(self.settings) | {"slots": self.slots, "seed": self.seed}
+            storage.claim(spark, self.folder, settings)
+            while storage.is_done(spark, folder := self._block_folder(len(blocks) + 1)):
+                blocks.append(BoostedTreesModel.load_files(spark, folder))
+        return blocks
+
+    def _block_folder(self, number: int) -> str:
+        return f"{self.folder}/block_{number}"
 
 
 def stopping_point(curve: Sequence[CurvePoint], patience: int) -> int | None:
@@ -158,28 +229,39 @@ def _with_features(examples: DataFrame, slots: int) -> DataFrame:
     return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
 
 
-def _first_trees(spark: SparkSession, whole: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """An ensemble of the first trees of another. PySpark does not expose that constructor."""
-    trees, weights = whole._java_obj.trees()[:count], whole._java_obj.treeWeights()[:count]
-    constructor = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    return GBTRegressionModel(constructor(whole.uid, trees, weights, whole.numFeatures))
-
-
-def _curve(ensemble: GBTRegressionModel, holdout: DataFrame) -> list[CurvePoint]:
-    """The errors of every prefix of the trees. Each pass adds some trees to the stored sums."""
-    rows, curve = holdout.select("price", "copies", "features", F.lit(0.0).alias("total")), []
-    for some in batched(zip(ensemble.trees, ensemble.treeWeights), _TREES_PER_PASS):
-        rows, terms = materialize(rows) if curve else rows, [F.col("total")]
-        for place, (tree, weight) in enumerate(some):
-            rows = tree.setPredictionCol(f"tree_{place}").transform(rows)
-            terms.append(F.col(f"tree_{place}") * weight)
-        totals = list(accumulate(terms))[1:]
-        staged = rows.select("price", "copies", F.posexplode(F.array(*totals)))
-        miss, copies = F.abs(F.exp("col") - F.col("price")), F.col("copies")
-        kinds = miss / F.col("price"), miss**2, miss
-        mape, squared, mae = (F.sum(copies * error) / F.sum(copies) for error in kinds)
-        errors = staged.groupBy("pos").agg(F.struct(mape, F.sqrt(squared), mae))
-        found, before = dict(errors.collect()), len(curve)
-        curve += [CurvePoint(before + i + 1, *found.get(i, ())) for i in range(len(some))]
-        rows = rows.select("price", "copies", "features", totals[-1].alias("total"))
-    return curve
+def _joined(
+    spark: SparkSession,
+    ensembles: Sequence[GBTRegressionModel],
+    kept: slice = slice(None),
+    factor: float = 1.0,
+) -> GBTRegressionModel:
+    """One ensemble of some trees of several, reweighted. PySpark does not expose that constructor."""
+    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
+    members = [pair for own in ensembles for pair in zip(own._java_obj.trees(), own.treeWeights)]
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(members[kept]))
+    weights = gateway.new_array(spark._jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(members[kept]):
+        trees[place], weights[place] = tree, weight * factor
+    uid, width = ensembles[0].uid, ensembles[0].numFeatures
+    return GBTRegressionModel(regression.GBTRegressionModel(uid, trees, weights, width))
+
+
+def _advanced(rows: DataFrame, ensemble: GBTRegressionModel) -> DataFrame:
+    """The rows with some more trees added to their ``margin``."""
+    margin = F.col("margin") + F.col("prediction")
+    return ensemble.transform(rows).withColumn("margin", margin).select(*rows.columns)
+
+
+def _curve(block: GBTRegressionModel, holdout: DataFrame, earlier_trees: int) -> list[CurvePoint]:
+    """The errors after each tree of a block, from one pass over rows with their ``margin``."""
+    terms = [F.col("margin")]
+    for place, (tree, weight) in enumerate(zip(block.trees, block.treeWeights, strict=True)):
+        holdout = tree.setPredictionCol(f"tree_{place}").transform(holdout)
+        terms.append(F.col(f"tree_{place}") * weight)
+    totals = list(accumulate(terms))[1:]
+    staged = holdout.select("price", "copies", F.posexplode(F.array(*totals)))
+    miss, copies = F.abs(F.exp("col") - F.col("price")), F.col("copies")
+    kinds = miss / F.col("price"), miss**2, miss
+    mape, squared, mae = (F.sum(copies * error) / F.sum(copies) for error in kinds)
+    found = dict(staged.groupBy("pos").agg(F.struct(mape, F.sqrt(squared), mae)).collect())
+    return [CurvePoint(earlier_trees + i + 1, *found.get(i, ())) for i in range(len(totals))]

@@ -19,6 +19,7 @@ from forecourt.functions.draws import SEED, uniform
 from forecourt.operators.pictures import (
     PICTURE_COLUMNS,
     Size,
+    Work,
     as_picture_columns,
     digests,
     map_pictures,
@@ -119,12 +120,23 @@ def augment(
     are there: draws also differ by ``variant``, and rows whose ``augmented`` is false draw no step.
     """
 
+    def kept(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
+        return as_picture_columns(stack)
+
+    return map_augmented(pictures, kept, PICTURE_COLUMNS, recipe, seed, size)
+
+
+def map_augmented(
+    pictures: DataFrame, work: Work, columns: dict, recipe: Recipe, seed: int, size: Size | None
+) -> DataFrame:
+    """:func:`map_pictures` over the result of :func:`augment`, which never leaves the task."""
+
     def altered(stack: np.ndarray, rows: pa.RecordBatch) -> dict:
         resized = pixels.resize(stack, *size) if size else stack
-        return as_picture_columns(_follow(recipe, resized, rows))
+        return work(_follow(recipe, resized, rows), rows)
 
     drawn = _with_draws(pictures, recipe, seed)
-    return map_pictures(drawn, altered, PICTURE_COLUMNS, size or (1, 1), consumed=["_draws"])
+    return map_pictures(drawn, altered, columns, size or (1, 1), consumed=["_draws"])
 
 
 def augment_with_digests(pictures: DataFrame, recipe: Recipe, seed: int, size: Size) -> DataFrame:

@@ -13,6 +13,7 @@ from forecourt.operators.joins import fits_broadcast, lookup
 from forecourt.operators.ordering import ranked
 from forecourt.operators.reshape import category_cells, summary_rows
 from forecourt.session import run_together
+from forecourt.sources.persistence import Persistent
 from forecourt.sources.storage import load_table, materialize, save_table
 
 NUMERIC_FEATURES = (
@@ -81,7 +82,7 @@ def label_encode(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -
     return lookup(cells, dictionary, ["level"]).drop("level")
 
 
-class FeatureEncoding(Model):
+class FeatureEncoding(Model, Persistent):
     """Fitted scaling statistics and slot layout.
 
     ``transform`` adds a ``z_`` column per numeric feature and ``hot_slots``, the ascending slots of
@@ -92,18 +93,18 @@ class FeatureEncoding(Model):
         super().__init__()
         self.statistics, self.layout, self.columns = statistics, layout, columns
 
-    def save(self, folder: str) -> "FeatureEncoding":
+    def save_files(self, spark: SparkSession, folder: str) -> "FeatureEncoding":
         """Write both tables and return the encoding as read back from them."""
         statistics, layout = run_together(
-            self.layout.sparkSession,
+            spark,
             lambda: save_table(self.statistics, folder, "scaler_statistics"),
             lambda: save_table(self.layout, folder, "one_hot_layout"),
         )
         return FeatureEncoding(statistics, layout, self.columns)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoding":
-        """Read an encoding written by :meth:`save`."""
+    def load_files(cls, spark: SparkSession, folder: str) -> "FeatureEncoding":
+        """Read an encoding written by :meth:`save_files`."""
         layout = load_table(spark, folder, "one_hot_layout")
         first_slots = dict(layout.groupBy("column_name").min("slot").collect())
         columns = sorted(first_slots, key=first_slots.get)

@@ -1,4 +1,4 @@
-"""Bringing each listing's features together with its description and its photo.
+"""Bringing each listing's features together with its description.
 
 Copies of a listing are folded into one row before any join and unfolded afterwards, so a listing
 that makes up much of a table still sends one row through each join.
@@ -11,7 +11,6 @@ from forecourt.functions.draws import SEED
 from forecourt.operators.cleaning import combine_listings, with_features, with_known_owners
 from forecourt.operators.corpus import TEXT_KEY, tokenized
 from forecourt.operators.encoding import FeatureEncoding, scaler_statistics, standard_scores
-from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import fold_copies, spread
 from forecourt.operators.splits import TRAIN, with_model_split
 from forecourt.operators.text_vectors import TextVectorModel
@@ -52,29 +51,3 @@ def with_text_vectors(
     """Add the ``vector`` of a text column."""
     words = tokenized(examples.withColumn("_text", F.col(text)), "_text")
     return vectors.transform(words).drop("words")
-
-
-def photo_statistics(vectors: DataFrame) -> DataFrame:
-    """The ``mean`` and the ``stddev`` of each ``entry`` of the vectors in ``photo``."""
-    cells = vectors.select(F.posexplode("photo").alias("entry", "value"))
-    moments = F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev")
-    return cells.groupBy("entry").agg(*moments)
-
-
-def with_photo_vectors(
-    examples: DataFrame, vectors: DataFrame, statistics: DataFrame, width: int
-) -> DataFrame:
-    """Add ``has_photo`` and ``photo``: the standardized vector, or zeros, and then that flag.
-
-    ``vectors`` is a stored table of ``photo`` and the key columns by which examples find theirs.
-    """
-    means, scales = [0.0] * width, [0.0] * width
-    for entry, mean, stddev in statistics.select("entry", "mean", "stddev").collect():
-        # Together, the entries then vary as much as one attribute does.
-        means[entry], scales[entry] = mean, 1 / max(stddev, 1e-6) / width**0.5
-    centred = F.zip_with(F.coalesce("photo", F.lit(means)), F.lit(means), lambda x, mean: x - mean)
-    scores = F.zip_with(centred, F.lit(scales), lambda x, scale: F.round(x * scale, 5))
-    has_photo = F.col("photo").isNotNull()
-    photo = F.array_append(scores, has_photo.cast("double")).cast("array<float>")
-    found = lookup(examples, vectors, vectors.drop("photo").columns, "left")
-    return found.withColumns({"has_photo": has_photo, "photo": photo})

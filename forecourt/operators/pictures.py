@@ -64,7 +64,8 @@ def map_pictures(
 
     ``work`` is given a stack of equally sized three-channel pictures with their rows, and returns
     one value per picture for each column. ``size`` is how large it may make them; it bounds how
-    many are held at once. The rows' other columns are passed through, unless ``consumed``.
+    many are held at once. The rows' other columns are passed through, unless ``consumed``. A row
+    whose ``pixels`` are null gets nulls.
     """
     replaced = {*PICTURE_COLUMNS, *columns, *consumed}
     passed = [name for name in pictures.columns if name not in replaced]
@@ -75,6 +76,11 @@ def map_pictures(
         keep_freed_memory()
         results, held = [], 0
         for batch in batches:
+            if batch["pixels"].null_count:
+                bare = batch.filter(batch["pixels"].is_null())
+                values = [*(bare[name] for name in passed), *[[None] * len(bare)] * len(columns)]
+                yield pa.record_batch(values, schema=arrow_schema)
+                batch = batch.filter(batch["pixels"].is_valid())
             for stack, rows in _stacks(batch, size):
                 made = work(stack, rows)
                 values = [*(rows[name] for name in passed), *(made[name] for name in columns)]

@@ -1,11 +1,16 @@
-"""A fixed-length vector per description, learned from what words say about price.
+"""A fixed-length vector per description, learned from how words go together and with price.
 
 A word is telling if the listings that use it cost clearly more or less than their numeric
-attributes explain. The most telling words get an entry each, in up to half of the vector. All other
-known words share the remaining entries by hashing, so the vocabulary needs no cap.
+attributes explain. The most telling words get an entry each, in the first half of the vector. The
+second half places the text among the corpus's topics: its words, weighted by inverse document
+frequency and scaled to length 1, are projected on the leading singular vectors of all texts
+(Deerwester et al., "Indexing by Latent Semantic Analysis", 1990). No length of text saturates that.
+The commonest words have a term each there and all others share some, so no word is left out.
 """
 
+import io
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,98 +22,175 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import as_lists
 from forecourt.operators.dictionary import Dictionary
-from forecourt.session import computed_once
-from forecourt.sources.storage import is_done, load_table, save_table, table_path
+from forecourt.operators.partials import merged_partials
+from forecourt.session import computed_once, run_together
+from forecourt.sources import storage
+from forecourt.sources.persistence import Persistent
+from forecourt.sources.storage import load_table, materialize, save_table
+from forecourt.sources.tables import small_table
 
 VECTOR_SIZE = 256
-_TABLE = "word_evidence"
+_TABLE, _TOPICS_FILE = "word_evidence", "topics.npy"
 # Mistyped prices must not make a word look telling, so residuals of ln(price) are cut off here.
 _RESIDUAL_LIMIT = math.log(2)
 # Standard errors from zero at which a word counts as telling; chance gives one in 1.7 million.
 _EVIDENCE_NEEDED = 5.0
+# Weights are whole multiples of one over this. Their sums are then exact, so neither the order of
+# the texts nor a text's place in a matrix product changes a digit.
+_STEPS = 4096
+_TEXTS_PER_PRODUCT = 1024
 
 
-class TextVectorModel(Model):
-    """The evidence on every word of a corpus.
+class TextVectorModel(Model, Persistent):
+    """The evidence on every word of a corpus with its ``term`` and ``entry``, and the ``topics``.
 
-    ``transform`` adds ``vector`` to rows that have ``words``. Unknown words add nothing to it.
+    Those have a row per term: its loadings, and last its squared weight. ``transform`` adds
+    ``vector`` to rows that have ``words``. Unknown words add nothing to it.
     """
 
-    def __init__(self, words: DataFrame, size: int = VECTOR_SIZE):
+    def __init__(self, words: DataFrame, topics: np.ndarray):
         super().__init__()
-        self.words, self.size = words, size
+        self.words, self.topics = words, topics
 
     @property
     def telling_words(self) -> DataFrame:
-        """Every telling ``word``, with its ``n_listings``, ``price_effect`` and ``evidence``."""
-        return self.words.where(F.col("evidence") >= _EVIDENCE_NEEDED)
+        """The model's :func:`telling_words`."""
+        return telling_words(self.words)
 
-    def save(self, folder: str) -> "TextVectorModel":
-        """Write the words and return the model as read back from them."""
-        return TextVectorModel(save_table(self.words, folder, _TABLE), self.size)
+    def save_files(self, spark: SparkSession, folder: str) -> "TextVectorModel":
+        """Write the topics and the words, and return the model as read back from them."""
+        content = io.BytesIO()
+        np.save(content, self.topics)
+        storage.write_bytes(spark, f"{folder}/{_TOPICS_FILE}", content.getvalue())
+        return TextVectorModel(save_table(self.words, folder, _TABLE), self.topics)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, size: int = VECTOR_SIZE) -> "TextVectorModel":
-        """Read a model written by :meth:`save`."""
-        return cls(load_table(spark, folder, _TABLE), size)
+    def load_files(cls, spark: SparkSession, folder: str) -> "TextVectorModel":
+        """Read a model written by :meth:`save_files`."""
+        topics = np.load(io.BytesIO(storage.read_bytes(spark, f"{folder}/{_TOPICS_FILE}")))
+        return cls(load_table(spark, folder, _TABLE), topics)
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
-        """Whether :meth:`save` has finished in the folder."""
-        return is_done(spark, table_path(folder, _TABLE))
+        """Whether :meth:`save_files` has finished in the folder."""
+        return storage.is_done(spark, storage.table_path(folder, _TABLE))
 
     @computed_once
-    def _entries(self) -> tuple[Dictionary, int]:
-        """Each word's entry in the vector, and how many of the first entries have one word only."""
-        strongest = self.telling_words.orderBy(F.round("evidence", 6).desc(), "word")
-        own = sorted(row["word"] for row in strongest.head(self.size // 2))
-        place = F.array_position(F.lit(own).cast("array<string>"), F.col("word"))
-        shared = len(own) + F.pmod(F.xxhash64("word"), F.lit(self.size - len(own)))
-        entry = F.when(place > 0, place - 1).otherwise(shared).cast("int")
-        return Dictionary(self.words.select("word", entry.alias("value"))), len(own)
+    def _dictionary(self) -> Dictionary:
+        return _codes(self.words, len(self.topics))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        (dictionary, n_own), size = self._entries, self.size
+        topics = self.topics
+        terms, half = len(topics), topics.shape[1] - 1
 
         @F.arrow_udf("array<float>")
-        def text_vector(entries: pa.Array) -> pa.Array:
-            vectors = np.zeros((len(entries), size), np.float32)
-            vectors[entries.value_parent_indices(), entries.flatten()] = 1
-            shared = vectors[:, n_own:]
-            shared /= np.sqrt(np.maximum(shared.sum(axis=1, keepdims=True), 1))
-            return as_lists(vectors)
-
-        rows = dictionary.translate(dataset, F.col("words"), "vector", unknown="drop")
+        def text_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for uses, entries in (part for codes in batches for part in _presence(codes, terms)):
+                sums, telling = uses @ topics, np.zeros((len(uses), half + 1))
+                telling[entries] = 1
+                placed = sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1 / _STEPS))
+                yield as_lists(np.hstack([telling[:, 1:], placed], dtype=np.float32))
+
+        rows = self._dictionary.translate(dataset, F.col("words"), "vector", unknown="drop")
         return rows.withColumn("vector", text_vector("vector"))
 
 
 class TextVectorizer(Estimator):
-    """Fits a :class:`TextVectorModel` on rows with ``words``, ``numbers`` and ``price``.
+    """Fits a :class:`TextVectorModel` on stored rows with ``words``, ``numbers`` and ``price``.
 
     Each listing should come once, as its copies are no further evidence. A row without a positive
-    price only makes its words known.
+    price only shows how words go together. The topics come from one pass, in which each task counts
+    the texts that hold each pair of ``terms``. ``shared_terms`` of them stand for the rarer words.
     """
 
-    def __init__(self, size: int = VECTOR_SIZE):
+    def __init__(self, size: int = VECTOR_SIZE, terms: int = 1024, shared_terms: int = 32):
         super().__init__()
-        self.size = size
+        self.size, self.terms, self.shared_terms = size, terms, shared_terms
 
     def _fit(self, dataset: DataFrame) -> TextVectorModel:
-        unexplained = F.log("price") - F.col("expected")
-        limited = F.greatest(F.least(unexplained, F.lit(_RESIDUAL_LIMIT)), F.lit(-_RESIDUAL_LIMIT))
-        residual = F.when(F.col("price") > 0, limited).alias("residual")
-        residuals = _with_expected_log_price(dataset).select(residual, "words")
-        centred = F.col("residual") - residuals.select(F.avg("residual")).scalar()
-        uses = residuals.withColumn("residual", centred).select(
-            "residual", F.explode(F.array_distinct("words")).alias("word")
+        words, terms = self._placed(materialize(word_evidence(dataset))), self.terms
+        coded = _codes(words, terms).translate(dataset, F.col("words"), "codes", unknown="drop")
+
+        def count_pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            """The pairs of terms, then a row of each term's texts and one of all texts."""
+            counts = np.zeros((terms + 2, terms))
+            for uses, _ in (part for batch in batches for part in _presence(batch["codes"], terms)):
+                # A long text has many more pairs, but no more say.
+                say = np.ceil(_STEPS / np.maximum(uses.sum(axis=1, keepdims=True), 1))
+                counts += np.vstack([uses.T @ (uses * say), uses.sum(0), np.full(terms, len(uses))])
+            return counts
+
+        nothing, tasks = count_pairs([]), dataset.rdd.getNumPartitions()
+        counts = merged_partials(coded.select("codes"), tasks, count_pairs, np.add, nothing.nbytes)
+        return TextVectorModel(words, _topics(nothing if counts is None else counts, self.size // 2))
+
+    def _placed(self, words: DataFrame) -> DataFrame:
+        """Add each word's ``term``, and its ``entry`` from 1 if it is among the most telling."""
+        spark, own = words.sparkSession, self.terms - self.shared_terms
+        strongest, commonest = run_together(
+            spark,
+            lambda: telling_words(words).orderBy(-F.round("evidence", 6), "word").head(self.size // 2),
+            lambda: words.orderBy(F.desc("n_texts"), "word").head(own),
         )
-        evidence = F.try_divide(F.abs(F.sum("residual")), F.sqrt(F.sum(F.col("residual") ** 2)))
-        words = uses.groupBy("word").agg(
-            F.count("residual").alias("n_listings"),
-            F.expm1(F.avg("residual")).alias("price_effect"),
-            evidence.alias("evidence"),
-        )
-        return TextVectorModel(words, self.size)
+        for name, rows, first in (("entry", strongest, 1), ("term", commonest, 0)):
+            places = enumerate(sorted(row["word"] for row in rows), first)
+            listed = small_table(spark, places, f"{name} int, word string")
+            words = words.join(F.broadcast(listed), "word", "left")
+        shared = own + F.pmod(F.hash("word"), F.lit(self.shared_terms))
+        return words.withColumn("term", F.coalesce("term", shared))
+
+
+def word_evidence(listings: DataFrame) -> DataFrame:
+    """Each ``word``'s ``n_texts``, and the ``n_listings``, ``price_effect`` and ``evidence``.
+
+    The last three come from the rows with a positive price.
+    """
+    unexplained = F.log("price") - F.col("expected")
+    limited = F.greatest(F.least(unexplained, F.lit(_RESIDUAL_LIMIT)), F.lit(-_RESIDUAL_LIMIT))
+    residual = F.when(F.col("price") > 0, limited).alias("residual")
+    residuals = _with_expected_log_price(listings).select(residual, "words")
+    centred = F.col("residual") - residuals.select(F.avg("residual")).scalar()
+    uses = residuals.withColumn("residual", centred).select(
+        "residual", F.explode(F.array_distinct("words")).alias("word")
+    )
+    evidence = F.try_divide(F.abs(F.sum("residual")), F.sqrt(F.sum(F.col("residual") ** 2)))
+    return uses.groupBy("word").agg(
+        F.count("*").alias("n_texts"),
+        F.count("residual").alias("n_listings"),
+        F.expm1(F.avg("residual")).alias("price_effect"),
+        evidence.alias("evidence"),
+    )
+
+
+def telling_words(words: DataFrame) -> DataFrame:
+    """Every telling ``word``, with its ``n_listings``, ``price_effect`` and ``evidence``."""
+    telling = words.where(F.col("evidence") >= _EVIDENCE_NEEDED)
+    return telling.select("word", "n_listings", "price_effect", "evidence")
+
+
+def _codes(words: DataFrame, terms: int) -> Dictionary:
+    """Each word's entry and term as one number."""
+    code = F.zeroifnull("entry") * terms + F.col("term")
+    return Dictionary(words.select("word", code.alias("value")))
+
+
+def _presence(codes: pa.Array, terms: int) -> Iterator[tuple[np.ndarray, tuple]]:
+    """For some texts at a time, which terms each holds, and the text and entry of every word."""
+    for start in range(0, len(codes), _TEXTS_PER_PRODUCT):
+        some = codes.slice(start, _TEXTS_PER_PRODUCT)
+        texts = np.repeat(np.arange(len(some)), some.value_lengths())
+        entries, used = np.divmod(some.flatten().to_numpy(), terms)
+        uses = np.zeros((len(some), terms), np.float32)
+        uses[texts, used] = 1
+        yield uses, (texts, entries)
+
+
+def _topics(counts: np.ndarray, rank: int) -> np.ndarray:
+    pairs, (holders, texts) = counts[:-2], counts[-2:]
+    weights = np.log((texts + 1) / (holders + 0.5))
+    strengths, directions = np.linalg.eigh(pairs * np.outer(weights, weights))
+    leading = (directions * (strengths > 1e-9 * strengths[-1]))[:, : -rank - 1 : -1]
+    return np.round(np.column_stack([leading, weights]) * weights[:, None] * _STEPS) / _STEPS
 
 
 def _with_expected_log_price(listings: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class TrainingSets:
         """
         listings = with_model_split(clean_listings(train, test), seed=seed)
         fitted_on = listings.where(F.col("split") == TRAIN) if fit_on_training_only else listings
-        encoding = FeatureEncoder().fit(fitted_on).save(folder)
+        encoding = FeatureEncoder().fit(fitted_on).save_files(train.sparkSession, folder)
         encoded = encoding.transform(listings).select(
             *EXAMPLE_KEY, "price", *NUMBER_COLUMNS, "hot_slots"
         )
@@ -49,7 +49,7 @@ class TrainingSets:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TrainingSets":
         """Read sets written by :meth:`build`."""
-        return cls(load_table(spark, folder, _TABLE), FeatureEncoding.load(spark, folder))
+        return cls(load_table(spark, folder, _TABLE), FeatureEncoding.load_files(spark, folder))
 
     @staticmethod
     def exist(spark: SparkSession, folder: str) -> bool:

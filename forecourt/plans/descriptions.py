@@ -12,7 +12,7 @@ from forecourt.operators.corpus import RANK_BAND, TEXT_KEY, tokenized
 from forecourt.operators.examples import described_listings
 from forecourt.operators.partitions import spread_scan
 from forecourt.operators.splits import with_model_split
-from forecourt.operators.text_vectors import TextVectorizer
+from forecourt.operators.text_vectors import TextVectorizer, telling_words, word_evidence
 from forecourt.operators.vocabulary import (
     SEQUENCE_LENGTH,
     VOCABULARY_CAP,
@@ -111,7 +111,7 @@ def vocabulary_coverage(
 
 def price_telling_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words whose listings cost clearly more or less than their attributes explain."""
-    return TextVectorizer().fit(described_listings(*read_listings(spark, data_dir))).telling_words
+    return telling_words(word_evidence(described_listings(*read_listings(spark, data_dir))))
 
 
 def description_vectors(
@@ -120,7 +120,7 @@ def description_vectors(
     """Learn and save a text representation, and give each listing its 256-number vector."""
     listings = described_listings(*read_listings(spark, data_dir))
     folder = output_folder(spark, output_dir, "description_vectors")
-    model = TextVectorizer().fit(listings).save(folder)
+    model = TextVectorizer().fit(listings).save_files(spark, folder)
     n_words, vector = F.size("words").alias("n_words"), F.col("vector").cast("array<double>")
     return model.transform(listings).select(*TEXT_KEY, n_words, vector)
 

@@ -2,29 +2,34 @@
 
 They fit the full-size models unless given a smaller ``budget``, which a run logs and records in its
 ``settings.json``. Hold-out prices only steer rates, stopping and the model kept. Run again with the
-same ``output_dir`` and input files, a job resumes after the last finished stage or model.
+same ``output_dir`` and input files, a job resumes after its last saved epoch or block of trees.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.draws import SEED
-from forecourt.models.designs import FULL, Budget
+from forecourt.functions.draws import SEED, fold_of
+from forecourt.models.designs import FULL, LARGE_VIEW, USUAL_VIEW, VARIATIONS, Budget, Variation
+from forecourt.models.network import NetworkModel
 from forecourt.models.photo_encoders import Backbone, find_backbone
-from forecourt.models.run import TrainingRun
-from forecourt.models.saved import SavedRun
+from forecourt.models.run import ALL_SPLITS, Fitted, TrainingRun, holdout_errors
+from forecourt.models.stages import View
 from forecourt.operators import prices
 from forecourt.operators.cleaning import clean_listings
+from forecourt.operators.joins import lookup
 from forecourt.operators.prices import BLEND_COLUMNS, BLENDS, MODELS
 from forecourt.operators.reshape import summary_rows
 from forecourt.operators.splits import HOLDOUT, SCORE, TRAIN, with_model_split
 from forecourt.operators.training_sets import EXAMPLE_KEY
 from forecourt.session import run_together
 from forecourt.sources.price_files import read_price_files, write_price_files
-from forecourt.sources.storage import save_table
-from forecourt.sources.tables import read_table
+from forecourt.sources.storage import materialize, save_table
+from forecourt.sources.tables import LISTING_COLUMNS, read_table, save_and_count, small_table
 
 
 def boosted_trees_submission(
@@ -94,14 +99,15 @@ def model_store_round_trip(
     budget: Budget = FULL,
     seed: int = SEED,
 ) -> DataFrame:
-    """Save the dense network with its encoding, and price listings again from those files alone."""
+    """Save the dense network and its encoding as one model, and price listings again from that."""
     run = TrainingRun(spark, data_dir, output_dir, budget, seed)
-    before = run.dense().predictions().drop("rounded")
+    fitted = run.dense()
     listings = with_model_split(clean_listings(*run.listings), seed=seed)
-    unseen = listings.where(F.col("split") != TRAIN).distinct()
-    after = SavedRun(spark, run.folder).with_prices(unseen, ["dense"])
-    reloaded = after.select(*EXAMPLE_KEY, F.col("dense").alias("reloaded_prediction"))
-    return before.join(reloaded, EXAMPLE_KEY)
+    # Cleaned listings have been through the first step already.
+    _, *steps = run.exported(fitted).model.stages
+    after = PipelineModel(steps).transform(listings.where(F.col("split") != TRAIN).distinct())
+    reloaded = after.select(*EXAMPLE_KEY, F.col("prediction").alias("reloaded_prediction"))
+    return fitted.predictions().drop("rounded").join(reloaded, EXAMPLE_KEY)
 
 
 def text_tabular_submission(
@@ -156,12 +162,137 @@ def augmented_backbone_submission(
     """
     backbone = find_backbone(spark, data_dir, backbone_file)
     run = TrainingRun(spark, data_dir, output_dir, budget, seed)
-    fitted, vectors = run.augmented(backbone)
-    scored = run.submit(fitted, (TRAIN, HOLDOUT, SCORE)).join(vectors, EXAMPLE_KEY, "left")
+    fitted, views = run.augmented(backbone)
+    scored = run.submit(fitted, ALL_SPLITS).join(views.first_pass(USUAL_VIEW), EXAMPLE_KEY, "left")
     photo_vector = F.col("photo").alias("photo_vector")
     return scored.select(*EXAMPLE_KEY, "price", "has_photo", photo_vector, "prediction", "rounded")
 
 
+def large_photo_stage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = FULL,
+    seed: int = SEED,
+    backbone_file: str | None = None,
+    view: View = LARGE_VIEW,
+) -> DataFrame:
+    """Finish the augmented multimodal network with a stage on larger, lightly augmented photos.
+
+    The network is never a light one. ``earlier_prediction`` comes from the stage before, at its own
+    picture size, and both stages' price files are written. ``train_vector`` is a training picture's
+    vector in the last stage's first epoch, and ``photo_vector`` that of any other, unaltered one.
+    """
+    backbone = find_backbone(spark, data_dir, backbone_file)
+    run = TrainingRun(spark, data_dir, output_dir, replace(budget, light=False), seed)
+    fitted, views = run.augmented(backbone, "large_photos", view)
+    folder = f"{run.folder}/{fitted.name}"
+    weights = NetworkModel.load_files(spark, f"{folder}/stage_{len(fitted.model.histories) - 1}")
+    earlier = Fitted("before_large_photos", weights, views.examples(USUAL_VIEW.size))
+
+    def submit_earlier() -> DataFrame:
+        scored = materialize(earlier.predictions(ALL_SPLITS))
+        save_table(holdout_errors(scored), f"{run.folder}/{earlier.name}", "holdout_errors")
+        run.write_prices(scored, earlier.name)
+        return scored.select(*EXAMPLE_KEY, F.col("prediction").alias("earlier_prediction"))
+
+    before, after, vectors = run_together(
+        spark,
+        submit_earlier,
+        lambda: run.submit(run.exported(fitted), ALL_SPLITS),
+        lambda: views.first_pass(view),
+    )
+    both, trains = after.join(before, EXAMPLE_KEY), F.col("split") == TRAIN
+    return both.join(vectors, EXAMPLE_KEY, "left").select(
+        *EXAMPLE_KEY,
+        "price",
+        "has_photo",
+        F.when(~trains, F.col("photo")).alias("photo_vector"),
+        F.when(trains, F.col("photo")).alias("train_vector"),
+        "earlier_prediction",
+        "prediction",
+    )
+
+
+def network_design_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = FULL,
+    seed: int = SEED,
+    designs: Sequence[Variation] = VARIATIONS,
+) -> DataFrame:
+    """Fit several designs of the text network, and write the price files of the best.
+
+    They are variations of the standard network, never of the light one. The best has the lowest
+    hold-out MAPE, or else the first name. It is saved with its encodings as one model, and the
+    prices in ``best_design`` come from that. The table ``design_errors`` compares all designs.
+    """
+    names = [design.name for design in designs]
+    if not names or len(set(names)) < len(names):
+        raise ValueError("Give at least one design, and each its own name")
+    run = TrainingRun(spark, data_dir, output_dir, replace(budget, light=False), seed)
+    fitted = dict(zip(names, run.text_variations(designs), strict=True))
+
+    def judged(name: str) -> tuple[DataFrame, float | None]:
+        rows = run.evaluate(fitted[name])
+        return rows, holdout_errors(rows).head()["mape"]
+
+    results = run_together(spark, *(partial(judged, name) for name in names))
+    scored, errors = (dict(zip(names, column, strict=True)) for column in zip(*results))
+    best = min(names, key=lambda name: (errors[name] or 0.0, name))
+    scored[best] = materialize(run.exported(fitted[best]).predictions())
+    run.write_prices(scored[best], "best_design")
+    verdicts = [(name, errors[name], name == best) for name in names]
+    compared = small_table(spark, verdicts, "design string, val_mape double, is_best boolean")
+    tagged = (rows.withColumn("design", F.lit(name)) for name, rows in scored.items())
+    quotes = reduce(DataFrame.unionByName, tagged).drop("rounded")
+    return lookup(quotes, save_table(compared.coalesce(1), run.folder, "design_errors"), ["design"])
+
+
+def asking_price_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = FULL,
+    seed: int = SEED,
+    folds: int = 5,
+    low: float = 0.5,
+    high: float = 2.0,
+) -> DataFrame:
+    """Value each labelled listing by trees that never saw its price, and flag prices far from that.
+
+    Listings fall into ``folds`` by a hash of their id, and each fold is valued by trees that were
+    fitted and stopped on the others. A price is "low" or "high" if its ``ratio`` to the value is
+    beyond those limits. Writes ``flagged_listings``, with all attributes, and ``fold_errors``.
+    """
+    if folds < 2 or not 0 <= low <= high:
+        raise ValueError("An audit needs two folds or more, and limits with 0 <= low <= high")
+    run = TrainingRun(spark, data_dir, output_dir, budget, seed)
+    fold, price = fold_of(F.col("sell_id"), folds, seed), F.col("price")
+
+    def valued(number: int) -> DataFrame:
+        _, model, examples = run.trees(f"trees_without_{number}_of_{folds}", fold != number)
+        own = examples.where((fold == number) & (F.col("split") != SCORE))
+        return model.transform(own).withColumn("fold", fold)
+
+    parts = run_together(spark, *(partial(valued, number) for number in range(folds)))
+    values = reduce(DataFrame.union, parts)
+    ratio = F.when(price > 0, price / F.col("prediction"))
+    verdict = F.when(ratio.isNull(), "no_price").when(ratio > high, "high").when(ratio < low, "low")
+    judged = values.withColumns({"ratio": ratio, "verdict": verdict.otherwise("plausible")})
+    audit = materialize(
+        judged.select("sell_id", "split", "fold", "price", "prediction", "ratio", "verdict")
+    )
+    suspects = materialize(audit.where(F.col("verdict").isin("low", "high")).drop("price"))
+    flagged = lookup(run.listings[0].select(*LISTING_COLUMNS), suspects, ["sell_id"]).distinct()
+    errors = audit.groupBy("fold").agg(
+        *prices.error_aggregates(F.col("prediction"), F.when(price > 0, price))
+    )
+    save_and_count(spark, {"flagged_listings": flagged, "fold_errors": errors}, run.folder)
+    return audit
+
+
 def clean_text_submission(
     spark: SparkSession,
     data_dir: str,

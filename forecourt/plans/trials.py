@@ -2,22 +2,25 @@
 
 Each is the job of the same name with the budget :data:`forecourt.models.designs.QUICK`. It reads
 all the same rows, words and pixels, but fits narrower layers for fewer epochs, and fewer and
-shallower trees at a higher rate.
+shallower trees at a higher rate. Jobs that augment all photos for every epoch get fewer still.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models.designs import QUICK
+from forecourt.models.designs import QUICK, Budget
 from forecourt.plans import reuse, training
 
+FEW_PASSES = replace(QUICK, epochs=4, refit_epochs=1)
 
-def _trial(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+
+def _trial(job: Callable[..., DataFrame], budget: Budget = QUICK) -> Callable[..., DataFrame]:
     @wraps(job)
     def with_quick_budget(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-        return job(spark, data_dir, budget=QUICK, **options)
+        return job(spark, data_dir, budget=budget, **options)
 
     return with_quick_budget
 
@@ -32,7 +35,10 @@ text_tabular_submission = _trial(training.text_tabular_submission)
 clean_text_submission = _trial(training.clean_text_submission)
 staged_refit = _trial(training.staged_refit)
 multimodal_submission = _trial(training.multimodal_submission)
-augmented_backbone_submission = _trial(training.augmented_backbone_submission)
+augmented_backbone_submission = _trial(training.augmented_backbone_submission, FEW_PASSES)
+large_photo_stage = _trial(training.large_photo_stage, FEW_PASSES)
+network_design_search = _trial(training.network_design_search)
+asking_price_audit = _trial(training.asking_price_audit)
 full_valuation_run = _trial(training.full_valuation_run)
 saved_run_scoring = _trial(reuse.saved_run_scoring)
 delivery_pricing = _trial(reuse.delivery_pricing)

@@ -1,6 +1,8 @@
 """Reading photos through a pretrained network. The networks here are made up for the tests."""
 
+import json
 import shutil
+from contextlib import closing
 from dataclasses import replace
 from functools import partial
 
@@ -9,12 +11,20 @@ import pytest
 
 from forecourt.functions import pixels
 from forecourt.models import photo_encoders
-from forecourt.models.designs import QUICK
+from forecourt.models.designs import QUICK, multimodal_design
 from forecourt.models.photo_encoders import Backbone
-from forecourt.operators.pictures import INPUT_SIZE
-from forecourt.plans import photos, reuse, training
+from forecourt.models.photo_views import PhotoViews
+from forecourt.models.run import TrainingRun
+from forecourt.models.shards import Sharding, Shards
+from forecourt.models.stages import View
+from forecourt.operators.augmentation import FULL_RECIPE
+from forecourt.operators.pictures import INPUT_SIZE, LARGE_SIZE
+from forecourt.plans import photos, reuse, training, trials
+from forecourt.plans.pricing_sql import BASELINE_HOLDOUT_MAPE
+from forecourt.sources.photo_store import PhotoStore
+from forecourt.sources.storage import load_table
 from tests import by_hand
-from tests.support import read_rows, write_table
+from tests.support import physical_plan, read_rows, run_sql, tuples, write_table
 
 # Five colour filters, each a mix of blue, green and red.
 MIXES = np.random.default_rng(0).normal(0, 0.01, (3, 5)).astype(np.float32)
@@ -116,6 +126,60 @@ def test_only_training_photos_are_augmented(spark, tiny_dir):
     assert len(altered) > 0.9 * sum(row["has_photo"] for row in rows if row["split"] == "train")
 
 
+def test_a_pass_alters_pictures_inside_the_shards_and_repeats_under_any_layout(
+    spark, tiny_dir, tmp_path
+):
+    run, view = TrainingRun(spark, tiny_dir, budget=BRIEF), View((6, 9), FULL_RECIPE)
+    views = PhotoViews(run.text_examples, run.photos, Backbone(CHANNELS_FIRST), seed=42)
+    first = views.first_pass(view)
+    other = PhotoStore.write(run.photos.pictures, 100_000, tmp_path)
+    elsewhere = PhotoViews(run.text_examples.repartition(3), other, Backbone(CHANNELS_FIRST), 42)
+    assert other.buckets != run.photos.buckets
+    assert tuples(elsewhere.first_pass(view)) == tuples(first)
+
+    network = multimodal_design(1, 5).network
+    with closing(Shards(views.inputs(view), network, Sharding(), seed=42)) as shards:
+        seen = [tuples(shards.rows([part], n).select("photo")) for part in (0, -1) for n in (1, 2)]
+        above_the_cache, _, _ = physical_plan(shards.rows([0], 3)).partition("InMemoryTableScan")
+    assert "MapInArrow" in above_the_cache and "Exchange" not in above_the_cache
+    trained, again, judged, judged_again = ({tuple(row[0]) for row in rows} for rows in seen)
+    scaled = first.select(views.unaltered(view.size)[0].scaled(first["photo"]))
+    assert trained | judged <= {(0.0,) * 6, *(tuple(row[0]) for row in tuples(scaled))}
+    assert len(trained & again) < 0.1 * len(trained) and judged == judged_again
+
+
+def test_training_on_augmented_photos_beats_the_baseline(spark, small_dir, backbone_file):
+    scored = trials.augmented_backbone_submission(spark, small_dir, backbone_file=backbone_file)
+    rows = scored.where("split = 'holdout' AND price > 0").toPandas()
+    baseline = run_sql(BASELINE_HOLDOUT_MAPE, small_dir)["mape"][0].as_py()
+    assert abs(rows["prediction"] / rows["price"] - 1).mean() < 0.6 * baseline
+
+
+def test_the_last_stage_trains_on_large_lightly_augmented_photos(spark, tiny_dir, tmp_path):
+    rows = training.large_photo_stage(spark, tiny_dir, tmp_path, BRIEF).collect()
+    plain = dict(photos.backbone_features(spark, tiny_dir, size=LARGE_SIZE).collect())
+    photos.augment_large_photos(spark, tiny_dir, tmp_path)
+    backbone = photo_encoders.find_backbone(spark, tiny_dir, size=LARGE_SIZE)
+    pooled = backbone.transform(load_table(spark, tmp_path, "large_photos"))
+    altered = dict(pooled.select("sell_id", "photo").collect())
+    assert len({row[:2] for row in rows}) == len(rows) and len({row[0] for row in rows}) == 3
+    for split, key, _, has_photo, photo_vector, train_vector, before, after in rows:
+        expected = (None, altered.get(key)) if split == "train" else (plain.get(key), None)
+        assert (photo_vector, train_vector) == expected and has_photo == (key in plain)
+        assert before > 0 and after > 0
+    assert np.mean([row["prediction"] != row["earlier_prediction"] for row in rows]) > 0.8
+
+    settings = (tmp_path / f"large_photos/stage_{number}/settings.json" for number in (1, 6, 7))
+    stages = [json.loads(file.read_text())["stages"] for file in settings]
+    found = [(s["batch_size"], *s["view"]["size"], len(s["view"]["recipe"])) for s in stages]
+    assert found == [(30, 240, 320, 11), (20, 240, 320, 11), (10, 336, 448, 7)]
+    history = {row["stage"]: row for row in read_rows(tmp_path / "large_photos", "history")}
+    for stage, name in ((6, "before_large_photos"), (7, "large_photos")):
+        (report,) = read_rows(tmp_path / name, "holdout_errors")
+        assert report["mape"] == pytest.approx(history[stage]["val_mape"], rel=0.05)
+        assert len(list(tmp_path.glob(f"{name}/prices/name={name}*"))) == 2
+
+
 def test_a_missing_network_is_an_error(spark, tiny_dir):
     with pytest.raises(ValueError, match="no image network 'absent'"):
         photos.backbone_features(spark, tiny_dir, network="absent")

@@ -10,19 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import packed_floats
-from forecourt.models import designs, shards
+from forecourt.models import designs
 from forecourt.models.adam import STEPS, Adam, starting_state, weights_of
-from forecourt.models.designs import FULL, QUICK, Budget
-from forecourt.models.network import SLOT_ROWS
-from forecourt.models.shards import Batching, PassResult, Shards, Trainer
-from forecourt.models.stages import NetworkRegressor, Stage, Variants, run_stage
+from forecourt.models.designs import FULL, QUICK, VARIATIONS, Budget
+from forecourt.models.network import FLOOR, SLOT_ROWS
+from forecourt.models.shards import Inputs, PassResult, Sharding, Shards, Trainer
+from forecourt.models.stages import NetworkRegressor, Stage, StageHistory, View, run_stage
+from forecourt.operators import partials
 from forecourt.operators.prices import MapeEvaluator
-from forecourt.sources.storage import file_size, materialize
+from forecourt.sources import storage
+from forecourt.sources.storage import materialize
 
-TINY = Budget(narrower=32, batch_size=64)
+TINY = Budget(narrower=32)
 DESIGNS = {
     "dense": designs.dense_design(9, TINY),
     "multimodal": designs.multimodal_design(9, 48, TINY),
+    **{change.name: change.of(designs.text_design(9, TINY)) for change in VARIATIONS},
 }
 
 
@@ -34,14 +37,15 @@ def random_rows(count=7):
         | {
             "price": random.uniform(0.5, 2, count),
             "hot_slots": [random.permutation(9)[: row % 4].tolist() for row in range(count)],
-            "trains": [True] * count,
+            "slice": [0] * count,
         }
     )
 
 
 def random_weights(network):
     random, start = np.random.default_rng(1), network.initial_weights(1.0, seed=1)
-    return {key: value + random.normal(0, 0.05, value.shape) for key, value in start.items()}
+    moved = {key: value + random.normal(0, 0.05, value.shape) for key, value in start.items()}
+    return moved | {FLOOR: start[FLOOR]}
 
 
 @pytest.mark.parametrize("name", DESIGNS)
@@ -59,7 +63,8 @@ def test_gradients_equal_finite_differences_of_the_mape(name):
 
     seen = forward({})
     gradients = network.gradients(weights, seen, labels)
-    assert set(weights) - set(gradients) == {"norm.mean", "norm.variance", "output.unit"}
+    moments = {f"{layer}.{part}" for layer in network.normalized for part in ("mean", "variance")}
+    assert set(weights) - set(gradients) == {*moments, "output.unit", FLOOR}
     for key, gradient in gradients.items():
         where = seen["slots"] if key == SLOT_ROWS else slice(None)
         step = random.normal(0, 1e-7, weights[key].shape)
@@ -68,10 +73,9 @@ def test_gradients_equal_finite_differences_of_the_mape(name):
 
 
 def test_two_adam_steps_worked_by_hand():
-    start = {"second.kernel": np.ones((1024, 1)), "norm.mean": [0.0], "norm.variance": [1.0]}
-    state = starting_state({name: np.array(value) for name, value in start.items()})
+    state = starting_state({"second.kernel": np.ones((1024, 1))})
     for gradient, expected in ((2.0, 0.99), (-1.0, 0.9873366)):
-        Adam().step(state, {"second.kernel": np.full((1024, 1), gradient)}, start, rate=0.01)
+        Adam().step(state, {"second.kernel": np.full((1024, 1), gradient)}, {}, rate=0.01)
         assert weights_of(state)["second.kernel"] == pytest.approx(np.full((1024, 1), expected))
 
 
@@ -100,26 +104,76 @@ def test_the_full_dense_network_has_its_stated_sizes():
     kernels = [weights[f"{name}.kernel"].shape for name in ("first", "second", "joint", "output")]
     assert kernels == [(11, 1024), (1024, 512), (512, 256), (256, 1)]
     assert list(design.network.dropout.values()) == [0.5, 0.25, 0.5]
-    assert (design.stages, design.batching.batch_size) == ((Stage(0.01, 500, 85, 25, 0.5),), 512)
+    assert design.stages == (Stage(0.01, 500, 85, 25, 0.5, batch_size=512),)
 
 
-def test_a_quick_run_differs_only_in_units_and_epochs():
-    full, quick = (designs.multimodal_design(100, 48, budget) for budget in (FULL, QUICK))
+def layers(design):
+    net = design.network
+    return [(units, net.dropout[name], name in net.normalized) for name, units in net.units.items()]
+
+
+def test_the_full_joint_networks_and_their_variations_have_their_stated_layers():
+    first, second, text, joint = (1024, 0.25, True), (512, 0.5, False), *[(256, 0.5, False)] * 2
+    found = {change.name: layers(change.of(designs.text_design(100))) for change in VARIATIONS}
+    assert found == {
+        "standard": (standard := [first, second, text, joint]),
+        "no_norm": [(1024, 0.25, False), second, text, joint],
+        "half_dropout": [(units, share / 2, norm) for units, share, norm in standard],
+        "narrow": [(units // 2, share, norm) for units, share, norm in standard],
+        "deeper": [*standard, joint],
+    }
+    multimodal = designs.multimodal_design(100, 48)
+    assert layers(multimodal) == [*found["no_norm"][:3], (512, 0.5, False), (256, 0.5, True)]
+    assert [stage.batch_size for stage in multimodal.stages] == [30, 20, 20, 20, 20, 20, 10]
+
+
+def test_a_quick_run_differs_from_a_light_one_only_in_units_and_epochs():
+    light = Budget(light=True)
+    full, quick = (designs.multimodal_design(100, 48, budget) for budget in (light, QUICK))
     network = replace(quick.network, units=full.network.units)
     stages = tuple(replace(stage, max_epochs=100) for stage in quick.stages)
     assert replace(quick, network=network, stages=stages) == full
     assert min(stage.max_epochs for stage in quick.stages) > 1
 
 
-def scripted_stage(stage, errors):
+def test_constrained_weights_cannot_price_below_the_floor():
+    network, rows = DESIGNS["dense"].network, random_rows(500)
+    weights = network.initial_weights(1e6, seed=1, floor=5e4)
+    weights["output.kernel"][::2] = -100
+    assert network.forward(weights, network.arrays(rows))["prices"].min() < 0
+    assert network.prices(weights, rows).min() == 5e4
+    network.constrain(weights)
+    assert network.forward(weights, network.arrays(rows))["prices"].min() > 5e4 - 1
+
+
+def test_shards_and_rounds_both_grow_with_the_rows():
+    sharding, sizes = Sharding(), (200, 2200, 22_000, 2_200_000, 10**9)
+    assert [sharding.shards_for(rows) for rows in sizes] == [2, 8, 8, 66, 1398]
+    assert [sharding.rounds_for(rows) for rows in sizes] == [1, 1, 2, 6, 27]
+    assert [sharding.step_rows(*case) for case in ((512, 2), (512, 66), (20, 8))] == [256, 64, 20]
+
+
+def scripted_stage(stage, errors, history=StageHistory()):
     """Run a stage whose state is the list of rates used so far, with given hold-out errors."""
     saved = []
 
     def run_pass(rates, rate, epoch):
         assert epoch == len(rates) + 1
-        return PassResult(0.0, errors[len(rates)], [*rates, rate])
+        return PassResult(errors[len(rates)], 0.0, [*rates, rate])
+
+    def on_epoch(so_far, rates):
+        if so_far.best is so_far.epochs[-1]:
+            saved.append(rates)
+
+    rates = [epoch.rate for epoch in history.epochs]
+    return run_stage(stage, rates, run_pass, on_epoch, history), saved
+
 
-    return run_stage(stage, [], run_pass, saved.append), saved
+def test_a_stage_goes_on_alike_from_any_of_its_epochs():
+    stage, errors = Stage(1.0, 99, patience=5, cut_after=2), [1, 9, 8, 8, 8, 7, 7, 7, 7, 7, 7, 0]
+    whole, _ = scripted_stage(stage, errors)
+    for done in range(1, len(whole.epochs) + 1):
+        assert scripted_stage(stage, errors, whole._replace(epochs=whole.epochs[:done]))[0] == whole
 
 
 def test_plateaus_cut_the_rate_and_then_end_the_stage():
@@ -153,7 +207,8 @@ def examples(spark):
 
 
 def test_a_real_fit_cuts_its_rate_and_stops_early(examples, tmp_path):
-    design = replace(DESIGNS["dense"], stages=[Stage(0.01, 500, patience=4, cut_after=2)])
+    stage = Stage(0.01, 500, patience=4, cut_after=2, batch_size=64)
+    design = replace(DESIGNS["dense"], stages=[stage], sharding=Sharding(usual_shards=2))
     model = NetworkRegressor(design, str(tmp_path)).fit(examples)
     history = model.histories[1]
     assert len(history.epochs) == history.best.epoch + 4 < 500
@@ -164,41 +219,77 @@ def test_a_real_fit_cuts_its_rate_and_stops_early(examples, tmp_path):
 
 def test_the_batch_size_used_is_the_one_recorded(examples, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
-    design = replace(DESIGNS["dense"], stages=[Stage(max_epochs=1)], batching=Batching())
-    model = NetworkRegressor(design, str(tmp_path)).fit(examples)
-    recorded = json.loads((tmp_path / "stage_1/settings.json").read_text())["batching"]
-    with closing(Shards(examples, design.network, design.adam, Batching(**recorded), 1)) as sharded:
-        trained = sharded.run_pass(starting_state(model.weights), 0.01, (1, 1)).state
-    # Each of the two shards has about 1,375 rows.
-    assert (recorded["batch_size"], trained[STEPS]) == (512, 3)
+    design = replace(DESIGNS["dense"], stages=[Stage(max_epochs=1)])
+    NetworkRegressor(design, str(tmp_path)).fit(examples)
+    recorded = json.loads((tmp_path / "stage_1/settings.json").read_text())["stages"]
+    (steps,) = np.load(tmp_path / "stage_1/epoch_000001.npz")[STEPS]
+    # Eight shards share the batches of about 2,750 rows.
+    assert (recorded["batch_size"], round(steps)) == (512, 6)
+
+
+def test_eight_shards_that_average_often_are_as_accurate_as_two(examples, tmp_path):
+    def error(shards, **settings):
+        sharding = Sharding(usual_shards=shards, **settings)
+        design = replace(designs.dense_design(9, replace(QUICK, epochs=6)), sharding=sharding)
+        many = examples.withColumn("copies", F.lit(16).cast("bigint"))
+        return NetworkRegressor(design, f"{tmp_path}/{shards}").fit(many).histories[1].best.val_mape
+
+    assert error(8) < error(2, usual_shard_rows=10**6) + 0.02
+
+
+def test_every_epoch_redraws_its_inputs_and_each_view_counts_its_own_passes(examples, tmp_path):
+    views, passes = [], set()
+
+    def inputs(view):
+        views.append(view)
+        return Inputs(examples, (), lambda rows, variant: passes.add((view, variant)) or rows)
+
+    small, large = View((1, 1), ()), View((2, 2), ())
+    stages = [Stage(0.01, 2, view=small), Stage(0.01, 1, view=small), Stage(9.0, 1, view=large)]
+    design = replace(DESIGNS["dense"], stages=stages)
+    model = NetworkRegressor(design, str(tmp_path), inputs=inputs).fit(examples)
+    assert views == [small, large] and model.best_stage == 3
+    # The job after a stage's last epoch reads only the hold-out.
+    assert passes == {(small, n) for n in (1, 2, 3, 4)} | {(large, 1), (large, 2)}
+
 
+def test_a_fit_stopped_inside_a_stage_trains_no_saved_epoch_again(examples, tmp_path, monkeypatch):
+    design = replace(DESIGNS["dense"], stages=[Stage(0.05, 6, cut_after=1), Stage(0.01, 1)])
+    undisturbed = NetworkRegressor(design, f"{tmp_path}/undisturbed").fit(examples)
+    publish, run_pass, trained = storage.publish, Shards.run_pass, []
 
-def test_each_variant_is_made_once_and_its_tables_are_freed(spark, examples, tmp_path):
-    files = {}
+    def stop_while_saving_epoch_4(session, draft, location):
+        if location.endswith("4.npz"):
+            raise RuntimeError("stopped by the test")
+        publish(session, draft, location)
 
-    def variant(number):
-        table = materialize(examples)
-        assert files.setdefault(number, table.inputFiles()[0]) in table.inputFiles()
-        return table
+    def recording(shards, trainer, state, rate, label, variant):
+        trained.extend([label] if rate else [])
+        return run_pass(shards, trainer, state, rate, label, variant)
 
-    design = replace(DESIGNS["dense"], stages=[Stage(max_epochs=2)] * 2)
-    variants = Variants(FULL.photo_pass, variant)
-    NetworkRegressor(design, str(tmp_path), variants=variants).fit(examples)
-    assert len(files) == 4 and min(files) == 1
-    assert all(file_size(spark, file) is None for file in files.values())
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(storage, "publish", stop_while_saving_epoch_4)
+        NetworkRegressor(design, str(tmp_path)).fit(examples)
+    assert [file.name for file in tmp_path.glob("stage_1/epoch_*.npz")] == ["epoch_000003.npz"]
+    monkeypatch.setattr(Shards, "run_pass", recording)
+    resumed = NetworkRegressor(design, str(tmp_path)).fit(examples)
+    assert set(trained) == {(1, 4), (1, 5), (1, 6), (2, 1)}
+    assert resumed.histories == undisturbed.histories
+    assert all((resumed.weights[name] == own).all() for name, own in undisturbed.weights.items())
 
 
 def test_results_merged_in_a_tree_equal_those_merged_at_once(examples, monkeypatch):
-    design, batching = DESIGNS["dense"], Batching(max_shard_rows=250)
+    design, sharding = DESIGNS["dense"], Sharding(min_shard_rows=200, usual_shards=11)
+    trainer = Trainer(design.network, design.adam, 512)
     state = starting_state(design.network.initial_weights(7e5, seed=1))
-    with closing(Shards(examples, design.network, design.adam, batching, seed=1)) as sharded:
+    with closing(Shards(Inputs(examples), design.network, sharding, seed=1)) as sharded:
         assert sharded.count == 11
-        at_once = sharded.run_pass(state, 0.01, (1, 1))
-        monkeypatch.setattr(shards, "_RESULTS_PER_MERGE", 3)
-        monkeypatch.setattr(shards, "_MAX_COLLECTED_BYTES", 0)
+        at_once = sharded.run_pass(trainer, state, 0.01, (1, 1))
+        monkeypatch.setattr(partials, "_RESULTS_PER_MERGE", 3)
+        monkeypatch.setattr(partials, "_MAX_COLLECTED_BYTES", 0)
         # As after the loss of every executor, the shards have to be built again.
         examples.sparkSession.catalog.clearCache()
-        in_a_tree = sharded.run_pass(state, 0.01, (1, 1))
+        in_a_tree = sharded.run_pass(trainer, state, 0.01, (1, 1))
     assert in_a_tree[:2] == pytest.approx(at_once[:2])
     for name, stack in at_once.state.items():
         assert in_a_tree.state[name] == pytest.approx(stack, rel=1e-5, abs=1e-7)

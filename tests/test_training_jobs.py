@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.models import designs, trees
+from forecourt.models import designs
 from forecourt.models.designs import QUICK
 from forecourt.models.run import TrainingRun
 from forecourt.models.stages import NetworkRegressor
 from forecourt.models.trees import BoostedTrees, BoostedTreesModel, TreeSettings
 from forecourt.operators.prices import BLENDS, MODELS
 from forecourt.operators.text_vectors import TextVectorizer
-from forecourt.plans import descriptions, reuse, training, trials
+from forecourt.plans import descriptions, pricing, reuse, training, trials
 from forecourt.plans.descriptions_sql import CLEAN_CORPUS
 from forecourt.plans.preparation_sql import TRAINING_SETS
 from forecourt.plans.pricing_sql import BASELINE_HOLDOUT_MAPE
@@ -67,6 +67,24 @@ def test_each_further_input_lowers_the_holdout_error(errors):
         assert errors[blend] <= np.mean([errors[member] for member in members])
 
 
+def test_the_dense_network_beats_the_trees(errors):
+    assert errors["dense"] < errors["trees"]
+
+
+def test_every_model_gives_every_listing_a_believable_price(medium_dir, run_folder, errors):
+    asked = [row["price"] for row in read_rows(medium_dir, "train_listings") if row["price"]]
+    for model in MODELS:
+        quotes = [row["prediction"] for row in read_rows(run_folder / model, "predictions")]
+        assert min(quotes) > min(asked) / 2 > 0
+        assert read_rows(run_folder / model, "holdout_errors")[0]["n_at_floor"] == 0
+
+
+def test_a_run_is_handed_in_as_single_files(spark, medium_dir, run_folder, errors):
+    lines = pricing.submission_package(spark, medium_dir, run_dir=run_folder)
+    blend = lines.where("file_name = 'blend_all_rounded.csv'").select("sell_id", "price")
+    assert dict(blend.collect()) == price_file(run_folder, "blend_all_rounded")
+
+
 def test_price_files_cover_the_template_and_blends_agree_with_them(medium_dir, run_folder, errors):
     template = {row["sell_id"] for row in read_rows(medium_dir, "submission_template")}
     for suffix, column in (("", "prediction"), ("_rounded", "rounded")):
@@ -109,7 +127,8 @@ class TestFromSavedModels:
     def test_the_curve_measures_the_prices_that_spark_predicts(self, spark, medium_dir, run_folder):
         curve = training.boosting_curve(spark, medium_dir, run_folder, QUICK).collect()
         (best,) = (row for row in curve if row["is_best"])
-        assert [row["n_trees"] for row in curve] == list(range(1, QUICK.trees.max_trees + 1))
+        assert [row["n_trees"] for row in curve] == list(range(1, len(curve) + 1))
+        assert 10 < len(curve) == best["n_trees"] + QUICK.trees.patience
         assert best["mape"] == min(row["mape"] for row in curve) < curve[0]["mape"]
         _, model, examples = TrainingRun(spark, medium_dir, run_folder, QUICK).trees()
         held_out = examples.where("split = 'holdout' AND price > 0")
@@ -160,11 +179,11 @@ class TestFromSavedModels:
 def test_a_run_stopped_in_a_stage_resumes_there(spark, tiny_dir, tmp_path, monkeypatch):
     fit_stage, fitted = NetworkRegressor._fit_stage, []
 
-    def stop_once_in_stage_3(regressor, session, shards, stage, number):
+    def stop_once_in_stage_3(regressor, session, shards, number, passes):
         fitted.append(number)
         if fitted == [1, 2, 3]:
             raise RuntimeError("stopped by the test")
-        return fit_stage(regressor, session, shards, stage, number)
+        return fit_stage(regressor, session, shards, number, passes)
 
     undisturbed = training.staged_refit(spark, tiny_dir, budget=BRIEF)
     monkeypatch.setattr(NetworkRegressor, "_fit_stage", stop_once_in_stage_3)
@@ -174,14 +193,12 @@ def test_a_run_stopped_in_a_stage_resumes_there(spark, tiny_dir, tmp_path, monke
     assert fitted == [1, 2, 3, 3, 4, 5, 6]
 
 
-def test_boosting_stops_once_patience_runs_out_and_saves_the_best_trees(
-    spark, tiny_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(trees, "_TREES_PER_PASS", 3)
-    budget = replace(QUICK, trees=TreeSettings(depth=2, rate=0.6, max_trees=1000, patience=2))
+def test_boosting_stops_once_patience_runs_out_and_saves_the_best_trees(spark, tiny_dir, tmp_path):
+    settings = TreeSettings(depth=2, rate=0.6, max_trees=1000, patience=2, block_trees=3)
+    budget = replace(QUICK, trees=settings)
     curve = training.boosting_curve(spark, tiny_dir, tmp_path, budget).collect()
     assert [row["is_best"] for row in curve][-3:] == [True, False, False]
-    saved = BoostedTreesModel.load(spark, f"{tmp_path}/trees/model")
+    saved = BoostedTreesModel.load_files(spark, f"{tmp_path}/trees/model")
     assert len(saved.ensemble.trees) == len(curve) - 2
 
 
@@ -276,6 +293,22 @@ def test_all_telling_words_are_listed_and_unknown_words_add_nothing(spark):
     assert known["vector"] == padded["vector"] != unknown["vector"] == [0.0] * 256
 
 
+def test_topics_are_the_leading_singular_vectors_and_long_texts_saturate_nothing(spark):
+    random = np.random.default_rng(0)
+    chances = np.repeat([[0.5] * 20 + [0.02] * 20, [0.02] * 20 + [0.3] * 20], 150, axis=0)
+    uses = random.random(chances.shape) < chances
+    rows = [([f"w{n:02d}" for n in np.flatnonzero(own)] * 50, [0.0], None) for own in uses]
+    texts = small_table(spark, rows, "words array<string>, numbers array<double>, price double")
+    model = TextVectorizer(size=4, terms=64, shared_terms=8).fit(texts.repartition(20))
+    found = np.array([row["vector"][2:] for row in model.transform(texts).collect()])
+
+    weighted = uses * np.log(301 / (uses.sum(axis=0) + 0.5))
+    _, _, directions = np.linalg.svd(weighted / np.sqrt(uses.sum(axis=1, keepdims=True)))
+    expected = weighted / np.linalg.norm(weighted, axis=1, keepdims=True) @ directions[:2].T
+    assert abs(found) == pytest.approx(abs(expected), abs=0.005)
+    assert (TextVectorizer(4, 64, 8).fit(texts.coalesce(1)).topics == model.topics).all()
+
+
 def test_a_planted_word_is_found_to_tell_the_price(spark, tmp_path):
     listings = [
         {
