@@ -10,7 +10,12 @@ from forecourt.operators import prices
 from forecourt.operators.prices import BLEND_COLUMNS, MODELS
 from forecourt.operators.splits import HOLDOUT, TRAIN, with_holdout
 from forecourt.session import run_together
-from forecourt.sources.price_files import read_price_files, write_price_files
+from forecourt.sources.price_files import (
+    read_price_files,
+    read_single_files,
+    write_price_files,
+    write_single_files,
+)
 from forecourt.sources.storage import materialize, output_folder, save_table
 from forecourt.sources.tables import read_listings, read_table
 
@@ -105,6 +110,25 @@ def blend_submissions(
     return blended.select("sell_id", *BLEND_COLUMNS)
 
 
+def submission_package(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Hand in every model's and blend's prices as one CSV file each, and read their lines back.
+
+    A listing is on the same line in all twelve files. The prices are the latest submitted ones, or
+    those in the price files of the training run in ``run_dir``.
+    """
+    if run_dir:
+        quoted = read_price_files(spark, [f"{run_dir}/{model}" for model in MODELS], MODELS)
+        lines = prices.on_template(read_table(spark, data_dir, "submission_template"), quoted)
+    else:
+        lines = _submitted(spark, data_dir)
+    names = [*MODELS, *prices.rounded_prices(), *BLEND_COLUMNS]
+    folder = output_folder(spark, output_dir, "submission_package")
+    write_single_files(prices.with_blends(lines), folder, names)
+    return read_single_files(spark, folder, names)
+
+
 def _submitted(spark: SparkSession, data_dir: str) -> DataFrame:
     current = prices.current_prices_by_model(read_table(spark, data_dir, "submitted_prices"))
     return prices.on_template(read_table(spark, data_dir, "submission_template"), current)

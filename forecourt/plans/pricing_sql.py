@@ -83,6 +83,16 @@ SELECT sell_id, blend_all, blend_nets, blend_all_rounded, blend_nets_rounded
 FROM submission_template LEFT JOIN ({blends("submitted_prices")}) USING (sell_id)
 """
 
+SUBMISSION_PACKAGE = f"""
+SELECT name || '.csv' AS file_name, line_number, sell_id, price
+FROM (
+    SELECT row_number() OVER (ORDER BY sell_id) + 1 AS line_number, *,
+           {", ".join(f"{rounded(model)} AS {model}_rounded" for model in MODELS)}
+    FROM (SELECT sell_id FROM submission_template)
+    LEFT JOIN ({blends("submitted_prices")}) USING (sell_id))
+UNPIVOT INCLUDE NULLS (price FOR name IN (COLUMNS(* EXCLUDE (line_number, sell_id))))
+"""
+
 _LAYER = """
 layer_{0} AS (
     SELECT sell_id, to_unit AS unit, {2} AS value

@@ -1,12 +1,21 @@
-"""Price files: CSV outputs headed ``sell_id,price``, one folder ``prices/name=<name>`` each."""
+"""Price files: CSV outputs headed ``sell_id,price``.
 
+For other jobs, each is a folder of parts, ``prices/name=<name>``. To be handed in, it is one file.
+"""
+
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.ordering import ranked
+from forecourt.sources import storage
 from forecourt.sources.storage import replacing_writer
+from forecourt.sources.tables import small_table
+
+LINES_PER_BLOCK = 50_000
 
 
 def write_price_files(
@@ -33,6 +42,58 @@ def read_price_files(
     return lines.groupBy("sell_id").agg(*columns)
 
 
+def write_single_files(
+    prices: DataFrame, folder: str, names: Sequence[str], lines_per_block: int = LINES_PER_BLOCK
+) -> None:
+    """Write each named column as the plain file ``<name>.csv``, by ascending, unique ``sell_id``.
+
+    All tasks share the sorting and formatting, and hand on blocks of finished lines. One task per
+    file then only appends its blocks in their order. A file gets its name once it is whole, in place
+    of any earlier one.
+    """
+
+    def text_of(name: str) -> Column:
+        def line(row: Column) -> Column:
+            price = F.coalesce(_plain_number(row[name]), F.lit(""))
+            return F.concat_ws(",", row["sell_id"], price)
+
+        return F.array_join(F.transform("rows", line), "\n").alias(name)
+
+    spark, draft = prices.sparkSession, f"{folder}/_draft-{uuid.uuid4().hex}"
+    numbered = ranked(prices.select("sell_id", *names), [], ["sell_id"])
+    block = F.floor((F.col("rank") - 1) / lines_per_block).alias("block")
+    rows = F.sort_array(F.collect_list(F.struct("sell_id", *names))).alias("rows")
+    blocks = numbered.groupBy(block).agg(rows).select("block", *map(text_of, names))
+    headers = [(-1, name, "sell_id,price") for name in names]
+    texts = small_table(spark, headers, "block bigint, name string, text string").union(
+        blocks.unpivot("block", list(names), "name", "text")
+    )
+    writer = (F.array_position(F.lit(list(names)), F.col("name")) - 1).cast("int")
+    in_order = texts.repartitionById(len(names), writer).sortWithinPartitions("name", "block")
+    try:
+        in_order.drop("block").write.option("maxRecordsPerFile", 0).partitionBy("name").text(draft)
+        for name in names:
+            (part,) = storage.matching_files(spark, f"{draft}/name={name}", "part-*")
+            storage.publish(spark, part, f"{folder}/{name}.csv")
+    finally:
+        storage.delete_own_folder(spark, draft)
+
+
+def read_single_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Every ``sell_id`` and ``price`` in such files, with its ``file_name`` and ``line_number``."""
+    reader = spark.read.schema("sell_id bigint, price double")
+    reader = reader.options(header=True, enforceSchema=False, mode="FAILFAST")
+    lines = reader.csv([f"{folder}/{name}.csv" for name in names]).select(
+        "*",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = ranked(lines, ["file_name"], ["file_block_start", "place"])
+    line_number = (F.col("rank") + 1).alias("line_number")
+    return numbered.select("file_name", line_number, "sell_id", "price")
+
+
 def _plain_number(price: Column) -> Column:
     """Text that reads back as the same double, without the exponent Spark uses from 10 million."""
     digits = F.regexp_replace(price.cast("decimal(38,10)").cast("string"), r"(\.\d+?)0+$", "$1")
