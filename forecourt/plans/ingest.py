@@ -7,15 +7,25 @@ tables, so running it again after a stop doubles nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.cleaning import tag_samples
 from forecourt.operators.joins import lookup
 from forecourt.session import run_together
 from forecourt.sources import archives, jpeg, listing_csv
+from forecourt.sources.csv_chunks import CHUNK_BYTES
+from forecourt.sources.large_zip import BYTES_PER_TASK, LargeZip
+from forecourt.sources.photo_store import PhotoStore
 from forecourt.sources.photos import is_readable, read_pictures
 from forecourt.sources.storage import materialize, output_folder, require_apart, save_table
-from forecourt.sources.tables import TABLES, read_table, save_and_count
+from forecourt.sources.tables import (
+    LISTING_COLUMNS,
+    TABLES,
+    read_listings,
+    read_table,
+    save_and_count,
+)
 
 # The input table that each delivered CSV file fills.
-_DELIVERED_TABLES = {
+DELIVERED_TABLES = {
     "train_listings": listing_csv.TRAIN_FILE,
     "test_listings": listing_csv.TEST_FILE,
     "submission_template": listing_csv.TEMPLATE_FILE,
@@ -41,14 +51,18 @@ def archive_unpack(
 
 
 def listing_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Load the archived CSV files into typed tables, and return the listings.
 
     Writes ``delivered_listings``, ``delivered_template`` and ``quarantined_records``.
     """
     folder = output_folder(spark, output_dir, "listing_csv_ingest")
-    records = materialize(listing_csv.archived_records(read_table(spark, data_dir, "archives")))
+    deliveries = read_table(spark, data_dir, "archives")
+    records = materialize(listing_csv.archived_records(deliveries, chunk_bytes))
     template = listing_csv.good_records(records, listing_csv.TEMPLATE_FILE)
     listings, *_ = run_together(
         spark,
@@ -81,15 +95,18 @@ def photo_store_merge(
 ) -> DataFrame:
     """Write a new ``photos`` table with the JPEG files merged in, and list what each listing got.
 
-    A listing's latest readable file beats its stored picture, so merging twice changes nothing.
+    A listing's latest readable file beats its stored picture, so merging twice changes nothing. The
+    new table is in buckets by listing, which later joins read in place.
     """
     folder = output_folder(spark, output_dir, "photo_store_merge")
     require_apart(spark, folder, data_dir)
     files = read_table(spark, data_dir, "photo_files")
     shots = materialize(jpeg.latest_shots(materialize(jpeg.inspect(files))))
     kept = lookup(read_pictures(spark, data_dir), shots.select("sell_id"), ["sell_id"], "left_anti")
-    save_table(kept.unionByName(jpeg.decode_shots(files, shots)), folder, "photos")
-    stored = read_table(spark, data_dir, "photos").where(is_readable())
+    photos = read_table(spark, data_dir, "photos")
+    merged = kept.unionByName(jpeg.decode_shots(files, shots))
+    PhotoStore.write(merged, photos.count() + shots.count(), folder)
+    stored = photos.where(is_readable())
     return jpeg.merge_actions(stored.select("sell_id", "height", "width").distinct(), shots)
 
 
@@ -110,11 +127,53 @@ def zip_folder_import(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     return _import_archives(archives.read_archive_folder(spark, data_dir), output_dir)
 
 
+def large_zip_import(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    bytes_per_task: int = BYTES_PER_TASK,
+) -> DataFrame:
+    """Load a whole data set from the one big zip file that ``data_dir`` names, with all tasks.
+
+    Writes ``train_listings``, ``test_listings`` and ``submission_template`` with every good record,
+    ``photo_files`` with all other members, ``quarantined_records`` and ``quarantined_files``.
+    Returns the listings, with whether each is ``in_template`` and the ``photo_md5`` of its file
+    ``img/<sell_id>.jpg``.
+    """
+    folder = output_folder(spark, output_dir, "large_zip_import")
+    delivery = LargeZip(spark, data_dir, bytes_per_task)
+
+    def load_records() -> None:
+        records = materialize(listing_csv.zipped_records(delivery, chunk_bytes))
+        tables = {
+            name: listing_csv.good_records(records, file).drop("archive_id")
+            for name, file in DELIVERED_TABLES.items()
+        }
+        tables["quarantined_records"] = records.dropna(subset="problem")
+        save_and_count(spark, tables, folder)
+
+    def load_files() -> DataFrame:
+        members = delivery.members.where(~listing_csv.is_listing_file(F.col("path")))
+        files = save_table(delivery.files(members), folder, "photo_files")
+        save_table(files.select("file_path", "problem").dropna(), folder, "quarantined_files")
+        return materialize(files.select("file_path", F.md5("content").alias("photo_md5")))
+
+    _, digests = run_together(spark, load_records, load_files)
+    wanted = read_table(spark, folder, "submission_template").select("sell_id").distinct()
+    template = materialize(wanted.withColumn("in_template", F.lit(True)))
+    listings = tag_samples(*read_listings(spark, folder))
+    named = listings.withColumn("file_path", F.format_string("img/%d.jpg", "sell_id"))
+    known = lookup(lookup(named, template, ["sell_id"], "left"), digests, ["file_path"], "left")
+    columns = ["sample", *LISTING_COLUMNS, "in_template", "photo_md5"]
+    return known.fillna({"in_template": False}).select(*columns)
+
+
 def unpacked_folder_import(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Turn a folder with the three CSV files and ``img/<sell_id>.jpg`` into the input tables."""
     tables = {
         name: listing_csv.read_csv(spark, f"{data_dir}/{file}", file)
-        for name, file in _DELIVERED_TABLES.items()
+        for name, file in DELIVERED_TABLES.items()
     }
     files = jpeg.read_photo_folder(spark, f"{data_dir}/img")
     return save_and_count(spark, tables | _photo_tables(files), output_dir)
@@ -124,7 +183,7 @@ def _import_archives(deliveries: DataFrame, folder: str) -> DataFrame:
     def listing_tables() -> dict[str, DataFrame]:
         records = materialize(listing_csv.archived_records(deliveries))
         tables = {"quarantined_records": records.dropna(subset="problem")}
-        for name, file in _DELIVERED_TABLES.items():
+        for name, file in DELIVERED_TABLES.items():
             latest = F.max(F.struct("archive_id", *TABLES[name])).alias("latest")
             versions = listing_csv.good_records(records, file).groupBy("sell_id").agg(latest)
             tables[name] = versions.select("latest.*").drop("archive_id")
