@@ -25,11 +25,17 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.partitions import spread
 
 UNDETERMINED = "und"
+# Every task holds a matrix with a row per n-gram slot. A larger one is refused, and never cut down.
+MAX_MATRIX_BYTES = 1 << 30
 
 # N-grams are told apart by a hash of so many bits, which bounds the model whatever the texts are.
 _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
 _TEXTS_PER_PRODUCT = 32
+# A score weighs so many of the likeliest languages. All the others only add noise, the more of it
+# the more there are.
+_RIVALS = 4
+_LEAST_LANDMARKS, _LANDMARKS_PER_LANGUAGE = 256, 4
 _LETTER = r"\p{L}"
 
 
@@ -45,8 +51,8 @@ class LanguageClassifier:
     def predict(self, spark: SparkSession, text: Column) -> Column:
         """A struct of the likeliest ``lang`` of a whole text and a ``score`` from 0 to 1.
 
-        The score is that language's share of all positive regression outputs, and ties go to the
-        first language by name. A text that is null or has no letter gets ``und`` and 0, as does
+        The score is that language's share of the four highest regression outputs, and ties go to
+        the first language by name. A text that is null or has no letter gets ``und`` and 0, as does
         every text if no language was learned.
         """
         names, longest = pa.array([*self.languages, UNDETERMINED]), self.longest_gram
@@ -58,7 +64,8 @@ class LanguageClassifier:
                 outputs = _presence_product(texts, longest, *shared.value).astype(float)
                 lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
                 # A little mass for every language keeps a text unlike all landmarks undecided.
-                support = np.maximum(outputs, 0) + 0.05 / outputs.shape[1]
+                leading = np.sort(outputs, axis=1)[:, -_RIVALS:]
+                support = np.maximum(leading, 0) + 0.05 / leading.shape[1]
                 best = np.where(lettered, outputs.argmax(axis=1), best)
                 score = lettered * (support.max(axis=1) / support.sum(axis=1)).round(4)
             return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
@@ -69,20 +76,21 @@ class LanguageClassifier:
 def fit_languages(
     docs: DataFrame,
     rows_per_language: int = 2000,
-    landmarks: int = 256,
+    landmarks: int | None = None,
     longest_gram: int = 4,
     ridge: float = 1e-5,
 ) -> LanguageClassifier:
     """Fit on ``text`` and ``lang`` of about ``rows_per_language`` rows, drawn by ``doc_id``.
 
     Rows without a language or a letter teach nothing. The languages take turns in supplying the
-    ``landmarks``, so there should be some dozens for each.
+    ``landmarks``, which by default are 256, or four for each language if that is more.
     """
     sample = _sample(docs, rows_per_language)
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
         return LanguageClassifier((), longest_gram, np.empty(0, int), np.empty((0, 0), np.float32))
-    slots, presence = _landmarks(sample, landmarks, longest_gram)
+    wanted = landmarks or max(_LEAST_LANDMARKS, _LANDMARKS_PER_LANGUAGE * len(languages))
+    slots, presence = _landmarks(sample, wanted, longest_gram)
     gram, targets = _normal_equations(sample, languages, longest_gram, slots, presence)
 
     parts, scales = np.array_split(presence, 64), 1 / np.sqrt(presence.sum(axis=0))
@@ -100,7 +108,11 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, replacing columns of those names."""
+    """Add ``lang_pred`` and ``score`` to every row, replacing columns of those names.
+
+    Repeated rows get the same values, and an empty table stays empty. A text is read whole, and
+    takes a task about 100 bytes per character.
+    """
     found = model.predict(docs.sparkSession, F.col("text"))
     return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})
 
@@ -140,6 +152,8 @@ def _landmarks(sample: DataFrame, count: int, longest: int) -> tuple[np.ndarray,
     grams = per_text(slots_of, "array<int>", F.col("text")).alias("slots")
     held = chosen.limit(count).select(grams).toArrow()["slots"].combine_chunks()
     slots, rows = np.unique(held.flatten().to_numpy(), return_inverse=True)
+    if len(slots) * count > MAX_MATRIX_BYTES:
+        raise ValueError(f"{count} landmarks hold {len(slots)} n-grams; choose fewer of them")
     presence = np.zeros((len(slots), len(held)), bool)
     presence[rows, held.value_parent_indices().to_numpy()] = True
     return slots, presence

@@ -1,6 +1,9 @@
 """Language identification: the kernel, the regression and its held-out accuracy."""
 
+import random
 import re
+import string
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
@@ -74,3 +77,22 @@ def test_held_out_labels_change_no_prediction(spark, tmp_path):
         write_corpus_table(tmp_path, "documents", rows)
         results.append(jobs.languages(spark, str(tmp_path)).toArrow())
     assert_same_rows(*results)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = replace(model, weights=np.ones_like(model.weights))
+    (row,) = identify_languages(documents(spark, [prose(1)]), undecided).collect()
+    assert row[2:] == (LANGUAGES[0], 0.3333)
+
+
+def test_among_120_languages_the_texts_that_are_identified_are_kept(spark):
+    draw, rows = random.Random(0), []
+    for language in range(120):
+        syllables = ["".join(draw.choices(string.ascii_lowercase, k=2)) for _ in range(20)]
+        for _ in range(35):
+            made = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(40))
+            rows.append((len(rows), " ".join(made), f"made_up_{language}"))
+    docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    many, unseen = fit_languages(docs.where("doc_id % 7 > 0")), docs.where("doc_id % 7 = 0")
+    assert identify_languages(unseen, many).where("lang_pred = lang").count() == 600
+    assert keep_identified(unseen, many).count() >= 594
