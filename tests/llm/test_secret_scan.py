@@ -40,6 +40,69 @@ def random_finds(spark, texts):
     return [[r.text[s.start : s.end] for s in r.spans if s.kind == "random"] for r in rows]
 
 
+def plain_p_value(token):
+    alphabet = next(own for _, pattern, own in ENCODINGS if re.fullmatch(pattern, token))
+    n, size = len(token), len(alphabet)
+
+    def chi_squared(groups):
+        counts = np.array([sum(map(token.count, group)) for group in groups])
+        expected = np.array([len(group) for group in groups]) * n / size
+        return ((counts - expected) ** 2 / expected).sum()
+
+    def normal_score(ratio, freedom):
+        return (np.cbrt(ratio) - 1 + 2 / 9 / freedom) / (2 / 9 / freedom) ** 0.5
+
+    kinds = (re.findall(kind, alphabet) for kind in ("[0-9]", "[a-z]", "[A-Z]", "[+/_-]"))
+    classes, values = list(filter(None, kinds)), np.array([*map(alphabet.index, token)])
+    products = (values[1:] - (size - 1) / 2) * (values[:-1] - (size - 1) / 2)
+    runs, serial = -np.sign(products).sum(), products.sum() / np.arange(size).var()
+    uniformity = normal_score(chi_squared(alphabet) / (size - 1), size - 1)
+    statistic = chi_squared(classes) + uniformity**2
+    statistic += (runs**2 + (serial + 0.75 * runs) ** 2 / (1 - 0.75**2)) / (n - 1)
+    mean = len(classes) + 2 + min(n, 64)
+    z = normal_score(statistic / mean, mean**2 / (mean + min(n, 64)))
+    return 1 / (1 + np.exp(-1.5976 * z - 0.070566 * z**3))
+
+
+def plain_finds(text):
+    patterns = (f"[A-Za-z0-9{marks}]{{16,}}={{0,2}}" for marks in ("", "+/", "_-"))
+    runs = {run.span(): run[0].rstrip("=") for own in patterns for run in re.finditer(own, text)}
+    runs = {span: run for span, run in runs.items() if not re.fullmatch("[A-Z]?[a-z]+", run)}
+    weights = {(start, end): np.log2(end - start) for start, end in runs}
+    total, spans = sum(weights.values()), []
+    tests = sorted((plain_p_value(run) * total / weights[span], span) for span, run in runs.items())
+    passed = max((n for n, (value, _) in enumerate(tests, 1) if value <= 0.02 * n), default=0)
+    for start, end in sorted(span for _, span in tests[:passed]):
+        if spans and start < spans[-1][1]:
+            start, end = spans[-1][0], max(end, spans.pop()[1])
+        spans.append((start, end))
+    return [text[start:end] for start, end in spans]
+
+
+def test_random_spans_are_those_of_a_plain_version(spark):
+    draw = random.Random(2)
+    fillers = [" ", " ", "/", "-", "== ", "é", "/api-v2/hooks/", "Wordy" * 4]
+
+    def piece():
+        key = draw.choices(draw.choice(ENCODINGS)[2], k=draw.randint(8, 48))
+        return "".join(sorted(key) if draw.random() < 0.3 else key) + draw.choice(fillers)
+
+    texts = ["".join(piece() for _ in range(n % 7)) for n in range(300)]
+    assert random_finds(spark, texts) == list(map(plain_finds, texts))
+
+
+@pytest.mark.parametrize(
+    ("layout", "length", "least_share"),
+    [("https://chat.example/api-v2/hooks/{}/send_now?x=1", 40, 0.9), ("Use {} here", 16, 0.5)],
+)
+def test_keys_in_url_paths_and_short_keys_are_found(spark, layout, length, least_share):
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(own, k=length)) for *_, own in ENCODINGS for _ in range(100)]
+    found = random_finds(spark, [layout.format(key) for key in keys])
+    hits = [any(key in span for span in own) for own, key in zip(found, keys)]
+    assert np.reshape(hits, (len(ENCODINGS), -1)).mean(axis=1).min() >= least_share
+
+
 def test_patterns_match_as_in_python_and_their_spans_all_stay(spark, tmp_path):
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=80)) for _ in range(400)]
