@@ -26,6 +26,7 @@ from forecourt.sources.storage import load_table
 GOOD_QUALITY = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
+MIX_TOLERANCE = 0.01
 MAX_EPOCHS = 2
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -100,7 +101,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many words the training mix takes from each document."""
+    """Tell how many words the training mix takes from each document, and where they go."""
     return plan_corpus_mix(_documents(spark, data_dir)).report()
 
 
@@ -141,10 +142,10 @@ def fit_corpus_languages(docs: DataFrame) -> language_id.LanguageClassifier:
     return language_id.fit_languages(docs.where(~_language_fold()))
 
 
-def plan_corpus_mix(docs: DataFrame) -> mixing.Mix:
+def plan_corpus_mix(docs: DataFrame, tolerance: float = MIX_TOLERANCE) -> mixing.Mix:
     """Plan a mix of one and a half times the corpus, in which nothing comes more than twice."""
     weigh = partial(mixing.cycled_weights, weights=SOURCE_WEIGHTS)
-    return mixing.plan_mix(docs, weigh, MIX_BUDGET, MAX_EPOCHS)
+    return mixing.plan_mix(docs, weigh, MIX_BUDGET, MAX_EPOCHS, tolerance=tolerance)
 
 
 def encode_corpus(docs: DataFrame, model_file: str | None = None) -> DataFrame:

@@ -28,8 +28,9 @@ class Mix:
     """A plan, as stored tables without texts.
 
     ``sizes`` has each input row's ``document`` and ``size``; ``sources`` has each ``origin``'s
-    ``source_size`` and ``target``; ``placements`` has the ``shard`` and ``position`` of every copy
-    of a ``document`` that is taken. Documents and origins are structs, which match on null fields.
+    ``source_size`` and ``target``; ``placements`` has the ``shard``, ``position`` and ``block`` of
+    every copy of a ``document``, and the ``share`` of it that is taken. Documents and origins are
+    structs, which match on null fields.
     """
 
     sizes: DataFrame
@@ -38,18 +39,36 @@ class Mix:
     shards: int
 
     def report(self) -> DataFrame:
-        """Each row's ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
-        copies = self.placements.groupBy("document").count()
-        counted = self.sizes.join(copies, "document", "left")
-        rows = lookup(counted.withColumn("origin", _origin()), self.sources, ["origin"])
-        taken = (F.coalesce("count", F.lit(0)) * F.col("size")).alias("taken")
-        return rows.select("document.doc_id", "size", "source_size", "target", taken)
+        """Each row's ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``.
+
+        ``copies`` tells where they go: the ``shard``, the ``position`` that orders it, the source's
+        ``block`` that the shard drew, and the ``words`` of each copy.
+        """
+
+        def counted(copy: Column) -> Column:
+            return copy.withField("words", _part(copy["share"], F.col("size"))).dropFields("share")
+
+        place = F.struct("shard", "position", "block", "share")
+        placed = self.placements.groupBy("document").agg(F.collect_list(place).alias("copies"))
+        own = self.sizes.join(placed, "document", "left").withColumn("origin", _origin())
+        copies = F.transform(F.sort_array(F.coalesce("copies", F.array())), counted)
+        rows = lookup(own, self.sources, ["origin"]).withColumn("copies", copies)
+        taken = F.aggregate("copies.words", F.lit(0).cast("bigint"), lambda a, b: a + b)
+        facts = ["document.doc_id", "size", "source_size", "target"]
+        return rows.select(*facts, taken.alias("taken"), "copies")
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` as often as they are taken, in one shuffled partition per shard."""
+        """The rows of ``docs`` as often as they are taken, in one shuffled partition per shard.
+
+        A copy that is taken in part has that many of its first words as its ``text``.
+        """
         rows = docs.select(_document(), F.struct("*").alias("row"))
         placed = lookup(rows, self.placements, ["document"]).repartitionById(self.shards, "shard")
-        return placed.sortWithinPartitions("position").select("row.*")
+        words = F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), 0)
+        first = F.array_join(F.slice(words, 1, _part(F.col("share"), F.size(words))), "")
+        text = F.when(F.col("share") < 1, first).otherwise(F.col("row.text"))
+        cut = placed.withColumn("row", F.col("row").withField("text", text))
+        return cut.sortWithinPartitions("position").select("row.*")
 
 
 def plan_mix(
@@ -61,14 +80,18 @@ def plan_mix(
     shard_words: int = 1 << 22,
     min_shards: int = 8,
     seed: int = SEED,
+    tolerance: float = 0.01,
 ) -> Mix:
     """Plan a mix of ``budget`` times the words of ``docs`` (``doc_id``, ``source``, ``text``).
 
     ``weigh`` adds a ``weight`` to a table with a row per ``source``, of which null is one. No
     source gives more than ``max_epochs`` times its words, and what it cannot give is shared among
-    the others by weight. Documents are taken whole, so a source misses its target by at most half
-    of one. Those without words are never taken. Rows that agree in id, source and text are taken
-    together. The plan depends on the rows and the seed alone, not on their order or partitioning.
+    the others by weight. Documents are taken whole, unless a source would then miss its target by
+    more than the share ``tolerance``; its last copy is then cut to fit. At 1, none is ever cut.
+
+    Texts that are null or have no words are never taken. Counting words takes no memory per word.
+    Rows that agree in id, source and text are taken together, and an empty table gives an empty
+    plan. The plan depends on the rows and the seed alone, not on their order or partitioning.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sizes = store(docs.select(_document(), size.alias("size")))
@@ -84,9 +107,10 @@ def plan_mix(
     blocks = sources.agg(F.sum("quota")).head()[0] or 0
     shards = max(math.ceil(blocks * block_words / shard_words), min_shards)
     drawn = store(_draw_blocks(sources, blocks, shards, seed))
-    copies = _cut_into_blocks(sizes, sources, max_epochs, block_words, seed)
+    copies = _cut_into_blocks(sizes, sources, max_epochs, block_words, tolerance, seed)
     position = F.xxhash64(F.lit(seed), "epoch", "document").alias("position")
-    placements = lookup(copies, drawn, ["stream", "block"]).select("document", "shard", position)
+    placed = lookup(copies, drawn, ["stream", "block"])
+    placements = placed.select("document", "shard", position, "block", "share")
     return Mix(sizes, sources, store(placements), shards)
 
 
@@ -122,20 +146,32 @@ def _origin() -> Column:
     return F.struct(F.col("document.source").alias("source"))
 
 
+def _part(share: Column, words: Column) -> Column:
+    return F.rint(share * words).cast("bigint")
+
+
 def _cut_into_blocks(
-    sizes: DataFrame, sources: DataFrame, max_epochs: int, block_words: int, seed: int
+    sizes: DataFrame,
+    sources: DataFrame,
+    max_epochs: int,
+    block_words: int,
+    tolerance: float,
+    seed: int,
 ) -> DataFrame:
-    """Each copy of a document whose middle lies within the target, and the block of that middle."""
+    """Each copy of a document with the ``share`` that is taken, and the block of its middle."""
     units = sizes.where(F.col("size") > 0).groupBy("document").agg(F.sum("size").alias("words"))
     turn = F.xxhash64(F.lit(seed), "document")
     shuffled = store(units.withColumns({"origin": _origin(), "turn": turn}))
     lined_up = running_totals(shuffled, ["origin"], ["turn", "document"], "words")
     rows = lookup(with_known_size(lined_up), sources, ["origin"])
     copies = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    middle = F.col("epoch") * F.col("source_size") + F.col("preceding") + F.col("words") / 2
-    return copies.where(middle < F.round(F.col("target"))).select(
-        "document", "epoch", "stream", F.floor(middle / block_words).alias("block")
-    )
+    start = F.col("epoch") * F.col("source_size") + F.col("preceding")
+    words, room = F.col("words"), F.round(F.col("target")) - start
+    is_cut = F.least(room, words - room) > tolerance * F.round(F.col("target"))
+    share = F.when(is_cut, room / words).when(room > words / 2, 1.0)
+    block = F.floor((start + words * F.col("share") / 2) / block_words).alias("block")
+    taken = copies.withColumn("share", share).where(F.col("share").isNotNull())
+    return taken.select("document", "epoch", "stream", block, "share")
 
 
 def _draw_blocks(sources: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:

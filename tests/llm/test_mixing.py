@@ -63,20 +63,23 @@ def test_shards_get_equal_shares_and_disjoint_slots_that_fill_every_quota(spark)
     assert sorted(loads) == list(range(75)) and set(loads.values()) == {66, 67}
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_corpus"])
-def test_every_source_comes_within_half_a_document_of_its_target(spark, request, folder):
+@pytest.mark.parametrize("folder", ["tiny_dir", "small_dir", "odd_corpus"])
+def test_every_source_comes_within_a_percent_of_its_target(spark, request, folder):
     folder = request.getfixturevalue(folder)
     docs, sizes, taken, largest = read_rows(folder, "documents"), Counter(), Counter(), Counter()
     sources = {(doc["doc_id"], len(words(doc["text"]))): doc["source"] for doc in docs}
     for doc in docs:
         sizes[doc["source"]] += len(words(doc["text"]))
-    targets = plain_targets(sizes)
+    targets, cuts = plain_targets(sizes), Counter()
     for row in jobs.source_mix(spark, folder).collect():
         source = sources[row.doc_id, row.size]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
-        assert row.taken in (0, row.size, 2 * row.size)
+        assert 0 <= row.taken <= 2 * row.size
+        cuts[source] += row.taken not in (0, row.size, 2 * row.size)
         taken[source], largest[source] = taken[source] + row.taken, max(largest[source], row.size)
     assert all(abs(taken[name] - targets[name]) <= largest[name] / 2 + 1 for name in sizes)
+    assert all(abs(taken[name] - targets[name]) <= targets[name] / 100 + 1 for name in sizes)
+    assert max(cuts.values()) <= 1
 
 
 def test_what_full_sources_cannot_give_is_shared_among_the_others(spark):
@@ -114,3 +117,26 @@ def test_shards_are_even_shuffled_and_the_same_under_any_layout(spark, request,
 
     request.getfixturevalue("as_if_large")
     assert tuples(plan(docs.repartition(5)).placements) == tuples(mix.placements)
+
+
+def test_the_report_shows_the_quotas_that_the_tree_dealt_and_the_words_that_are_written(
+    spark, tiny_dir, as_if_large
+):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    mix = mixing.plan_mix(docs, WEIGH, 1.5, block_words=4000, min_shards=3)
+    sources = {row.origin.source: row for row in mix.sources.collect()}
+    given = {row.doc_id: row for row in docs.collect()}
+    copies = sorted((*copy, row.doc_id) for row in mix.report().collect() for copy in row.copies)
+    streams = {key: sources[row.source].stream for key, row in given.items()}
+    drawn = {(shard, streams[key], block) for shard, _, block, _, key in copies}
+    blocks = sum(row.quota for row in sources.values())
+    dealt = deal_quotas(mix.sources, blocks, 3, seed=42).collect()
+    quotas = Counter({(shard, stream): count for shard, stream, _, count in dealt})
+    # A source's last block may be too short for any document to have its middle there.
+    used = Counter(block[:2] for block in drawn)
+    assert used <= quotas and (quotas - used).total() <= len(sources) < len(drawn)
+    assert len({block[1:] for block in drawn}) == len(drawn)
+
+    written = mix.documents(docs).collect()
+    assert [(len(words(row.text)), row.doc_id) for row in written] == [copy[3:] for copy in copies]
+    assert all(given[row.doc_id].text.startswith(row.text) for row in written)

@@ -40,3 +40,11 @@ def test_each_stage_takes_effect_on_an_odd_corpus(spark, odd_corpus):
 def test_an_empty_corpus_gives_no_ids(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and result.isEmpty()
+
+
+def test_the_sample_tables_give_ids_that_decode_by_the_paths_of_large_tables(
+    spark, small_dir, as_if_large
+):
+    rows = corpus_pipeline.run(spark, small_dir).select("doc_id", "round_trip").collect()
+    copies = Counter(row.doc_id for row in rows)
+    assert all(row.round_trip for row in rows) and max(copies.values()) == 2 and len(copies) > 500
