@@ -1,6 +1,7 @@
 """Reading one page of possibly broken HTML as a tree of layout elements and blocks of text."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -37,8 +38,13 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
-# Deeper elements count as part of the one at this depth. Their text is kept.
-_MAX_DEPTH = 128
+# Words that say where or how furniture is shown. Any other may give a name another sense, as in
+# "share-price" or "cookie-recipe".
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container inline item items left link links "
+    "list main page panel post posts primary right section site slot top unit wrap wrapper".split()
+)
+_VOID_TAGS = frozenset("area base br col embed img input link meta source track wbr".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -57,14 +63,19 @@ _REMARK = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]*"
 
 @dataclass(slots=True)
 class Element:
-    """A node of the page's layout. Its ``style`` is the sequence of its children's labels."""
+    """A node of the page's layout. Its ``style`` is the sequence of its children's labels.
+
+    It ``is_furniture`` if its tag or a whole name says so, and ``is_suspect`` if just a word of a
+    name does. ``heading`` is the level of the highest heading directly in it, or 7 without one.
+    """
 
     parent: int
     label: str
     is_furniture: bool = False
+    is_suspect: bool = False
     is_landmark: bool = False
     in_landmark: bool = False
-    has_headline: bool = False
+    heading: int = 7
     style: list[str] = field(default_factory=list)
 
     @property
@@ -73,18 +84,22 @@ class Element:
 
 
 class TextBlock(NamedTuple):
-    """A run of text, the number of the element that holds it, and its characters inside links."""
+    """A run of text, the number of the element that holds it, and its characters inside links.
+
+    Headings, list items and table cells are ``is_entry``: articles of one kind may well share them.
+    """
 
     element: int
     text: str
     linked: int
+    is_entry: bool
 
 
 def read_page(html: str) -> tuple[list[Element], list[TextBlock]]:
     """The elements, each after its parent, and the blocks in page order.
 
-    Comments, scripts, styles and titles hold no text. Character references are decoded, and white
-    space and line breaks inside a block become one space.
+    Comments, scripts, styles, titles and furniture within a line hold no text. Character references
+    are decoded, and white space and line breaks inside a block become one space.
     """
     reader, place = _Reader(), 0
     for tag in _MARKUP.finditer(html):
@@ -99,81 +114,111 @@ def read_page(html: str) -> tuple[list[Element], list[TextBlock]]:
     return reader.elements, reader.blocks
 
 
+class _Names(NamedTuple):
+    """The words of an element's role, id and classes, without the numbers that differ by page."""
+
+    words: tuple[str, ...] = ()
+    is_furniture: bool = False
+
+
 class _Reader:
     def __init__(self):
         self.elements, self.blocks = [Element(-1, "body")], []
-        self._open_tags, self._open_elements = [""], [0]
+        self._open_tags, self._open_elements, self._open_counts = [""], [0], Counter()
         self._parts, self._linked, self._in_link = [], 0, False
+        # The tag of furniture within a line, how often it is open, and the blocks around it.
+        self._skipped, self._skipped_times, self._skipped_depth = "", 0, 0
 
     def add_text(self, text: str) -> None:
-        self._parts.append(unescape(_HUGE_NUMBER.sub("\ufffd", text)))
-        if self._in_link:
-            self._linked += len(self._parts[-1].strip())
+        if not self._skipped_times:
+            self._parts.append(unescape(_HUGE_NUMBER.sub("\ufffd", text)))
+            if self._in_link:
+                self._linked += len(self._parts[-1].strip())
 
     def add_tag(self, name: str, closes: bool, attributes: str) -> None:
-        if name == "a":
-            self._in_link = not closes and "href" in attributes.lower()
-        elif name == "br":
-            self._parts.append(" ")
-        elif name in _BLOCKS:
+        if name in _BLOCKS:
             self.end_block()
             if closes:
                 self._close(name)
             elif name != "hr" and not (name == "svg" and attributes.endswith("/")):
                 self._open(name, attributes)
+        elif name == "br":
+            self._parts.append(" ")
+        elif name not in _VOID_TAGS and name not in ("body", "html"):
+            self._add_inline_tag(name, closes, attributes)
 
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(TextBlock(self._open_elements[-1], text, self._linked))
+                is_entry = self._open_tags[-1] in _HEADINGS or self._open_tags[-1] in _ENDED_BY
+                self.blocks.append(TextBlock(self._open_elements[-1], text, self._linked, is_entry))
             self._parts, self._linked = [], 0
 
+    def _add_inline_tag(self, name: str, closes: bool, attributes: str) -> None:
+        if name == "a":
+            self._in_link = not closes and "href" in attributes.lower()
+        if self._skipped_times:
+            self._skipped_times += (name == self._skipped) * (-1 if closes else 1)
+        # In a listing, "comment" is the name of a colour.
+        elif not (closes or attributes.endswith("/") or self._open_counts["pre"]):
+            if _names(name, attributes).is_furniture:
+                self._skipped, self._skipped_times = name, 1
+                self._skipped_depth = len(self._open_tags)
+
     def _close(self, name: str) -> None:
         self._in_link = False
         if name in _HEADINGS and self._open_tags[-1] in _HEADINGS:
             name = self._open_tags[-1]
-        if name in self._open_tags:
-            while self._open_tags.pop() != name:
-                pass
-            del self._open_elements[len(self._open_tags) :]
+        still_open = self._open_counts[name] - 1
+        while self._open_counts[name] > still_open >= 0:
+            self._open_counts[self._open_tags.pop()] -= 1
+            self._open_elements.pop()
+        if len(self._open_tags) < self._skipped_depth:
+            self._skipped_times = 0
 
     def _open(self, name: str, attributes: str) -> None:
         while self._open_tags[-1] == "p" or self._open_tags[-1] in _ENDED_BY.get(name, ()):
             self._close(self._open_tags[-1])
-        if len(self._open_tags) > _MAX_DEPTH:
-            return
         number = self._open_elements[-1]
-        parent, words = self.elements[number], _name_words(name, attributes) if attributes else ()
-        label = ".".join((name, *words))
+        parent, names = self.elements[number], _names(name, attributes)
+        label = ".".join((name, *names.words))
         if parent.style[-1:] != [label]:
             parent.style.append(label)
-        if name in _CONTAINERS or words:
-            element = _element(number, parent, label, name, words)
-            # A table in the main content holds data, and stays or goes as a whole.
-            if element.is_furniture or not (name in _TABLE_PARTS and parent.in_landmark):
+        if name in _HEADINGS:
+            parent.heading = min(parent.heading, int(name[1]))
+        if name in _CONTAINERS or names.words:
+            element = _element(number, parent, label, names)
+            # A heading belongs to the text around it. A table in the main content holds data.
+            is_part = name in _HEADINGS or (name in _TABLE_PARTS and parent.in_landmark)
+            if element.is_furniture or not is_part:
                 self.elements.append(element)
                 number = len(self.elements) - 1
-        self.elements[number].has_headline |= name == "h1"
         self._open_tags.append(name)
         self._open_elements.append(number)
+        self._open_counts[name] += 1
 
 
-def _element(number: int, parent: Element, label: str, tag: str, words: tuple) -> Element:
-    cues = _FURNITURE_TAGS & {tag} | _FURNITURE_WORDS.intersection(words)
+def _element(number: int, parent: Element, label: str, names: _Names) -> Element:
+    tag = label.partition(".")[0]
+    by_tag, by_word = _FURNITURE_TAGS & {tag}, _FURNITURE_WORDS.intersection(names.words)
     if parent.in_landmark:
         # An article's own header holds its headline.
-        cues -= {"header"}
-    is_landmark = tag in ("article", "main") or words == ("main",)
-    is_furniture = bool(cues) or words == ("hidden",)
-    return Element(number, label, is_furniture, is_landmark, is_landmark or parent.in_landmark)
+        by_tag, by_word = by_tag - {"header"}, by_word - {"header"}
+    is_furniture = bool(by_tag or (names.is_furniture and by_word)) or names.words == ("hidden",)
+    is_landmark = tag in ("article", "main") or names.words == ("main",)
+    in_landmark = is_landmark or parent.in_landmark
+    return Element(number, label, is_furniture, bool(by_word), is_landmark, in_landmark)
 
 
-def _name_words(tag: str, attributes: str) -> tuple[str, ...]:
-    """The words in an element's role, id and classes, without the numbers that differ by page."""
+def _names(tag: str, attributes: str) -> _Names:
+    if not attributes and "-" not in tag:
+        return _Names()
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return ("hidden",)
-    # A heading's id is an anchor that repeats its text.
+        return _Names(("hidden",), True)
+    # A heading's id is an anchor that repeats its text, and a custom element's tag is a name.
     naming = ("role", "class") if tag in _HEADINGS else ("role", "id", "class")
-    names = _REMARK.sub("", " ".join(values.get(name, "") for name in naming))
-    return tuple(sorted({word.lower() for word in _NAME_WORD.findall(names)}))
+    given = " ".join([tag * ("-" in tag), *(values.get(name, "") for name in naming)])
+    names = [{*map(str.lower, _NAME_WORD.findall(name))} for name in _REMARK.sub("", given).split()]
+    is_furniture = any(set() < words - _LAYOUT_WORDS <= _FURNITURE_WORDS for words in names)
+    return _Names(tuple(sorted(set().union(*names))), is_furniture)

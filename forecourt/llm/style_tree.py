@@ -3,7 +3,8 @@
 The pages of a host are merged into one tree, held as a table with a row per node (Yi, Liu and Li,
 *Eliminating Noisy Information in Web Pages for Data Mining*, 2003). A node that looks and reads
 alike on many pages is template. Its importance is the entropy of its styles and of its text blocks
-over the pages that have it. Each page then loses its branches of low importance.
+over the pages that have it, and the blocks are leaves with an importance of their own. Each page
+then loses its branches and leaves of low importance, also inside its article.
 
 Counting is done by plain aggregations, so a host with a third of all pages is no larger a task.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from forecourt.llm.html_blocks import Element, read_page
+from forecourt.llm.html_blocks import Element, TextBlock, read_page
 from forecourt.llm.stages import store
 from forecourt.llm.texts import chunks, per_text, readable
 from forecourt.operators.joins import lookup
@@ -29,6 +30,10 @@ _CONTENT_WEIGHT = 0.9
 _LEAST_IMPORTANCE = 0.05
 # The factor on text that lies outside the article, on pages whose layout shows where that is.
 _OUTSIDE_ARTICLE = 0.25
+# The factor on text outside any landmark whose name only hints at furniture.
+_SUSPECT = 0.5
+# A block that fewer pages share may be a passage that one article quotes from another.
+_LEAST_TEMPLATE_PAGES = 5
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _TRAIT = pa.struct({"path": pa.int64(), "trait": pa.int64(), "chars": pa.int32()})
 
@@ -42,12 +47,14 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Add or replace ``text``: the blocks of each page's article, joined by empty lines.
 
     ``pages`` has ``url`` and ``html``. A branch goes if its importance is below ``threshold`` times
-    that of the page's most informative element. Entropy cannot expose what differs on every page,
-    such as readers' comments, so links and elements marked as page furniture count for nothing,
-    and text outside the branch that holds the headline and its story counts for little.
-
-    Null HTML gives an empty text. A page without a host is a site of its own. Equal pages of a host
-    count once in its tree, and every row comes back with all its columns.
+    that of the page's most informative element, and a paragraph if nearly all pages with its
+    element repeat it. Entropy cannot expose what differs on every page, such as readers' comments,
+    so links and plainly marked furniture count for nothing, and text outside the branch that holds
+    the headline and its story counts for little.
+
+    Null HTML gives an empty text. A page is read whole, at any depth, and takes a task up to 100
+    times its size. A page without a host is a site of its own. Equal pages of a host count once in
+    its tree. Every row comes back with all its columns, and an empty table stays empty.
     """
     html = readable(F.col("html"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
@@ -72,10 +79,11 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 def site_trees(outlines: DataFrame) -> DataFrame:
     """The ``presentation`` and ``content`` importance, from 0 to 1, of each ``node``.
 
-    Both are entropies to the base of the node's number of pages. A node that only one page has gets
-    no row, and counts as fully important.
+    Both are entropies to the base of the node's number of pages, but a leaf's presentation is the
+    share of those pages that lack it. A node that only one page has, or a leaf that few have, gets
+    no row and counts as fully important.
     """
-    seen = _node_traits(outlines).groupBy("node", "trait", "chars").count()
+    seen = store(_node_traits(outlines).groupBy("node", "trait", "chars").count())
     is_style = F.col("chars") == 0
     style_weight = F.when(is_style, F.col("count"))
     text_weight = F.when(~is_style, F.col("count") * F.col("chars"))
@@ -89,7 +97,16 @@ def site_trees(outlines: DataFrame) -> DataFrame:
         entropy(style_weight).alias("presentation"),
         entropy(text_weight).alias("content"),
     )
-    return nodes.where(F.col("pages") > 1).drop("pages")
+    shared = store(nodes.where(F.col("pages") > 1))
+    repeated = seen.where(~is_style & (F.col("count") >= _LEAST_TEMPLATE_PAGES))
+    leaves = lookup(repeated, shared.select("node", "pages"), ["node"]).select(
+        _leaf(), 1 - F.col("count") / F.col("pages"), 1 - F.log("count") / F.log("pages")
+    )
+    return shared.drop("pages").union(leaves)
+
+
+def _leaf() -> Column:
+    return F.xxhash64("node", "trait")
 
 
 def _node_traits(outlines: DataFrame) -> DataFrame:
@@ -99,13 +116,13 @@ def _node_traits(outlines: DataFrame) -> DataFrame:
 
 
 def _rate_pages(outlines: DataFrame, trees: DataFrame) -> DataFrame:
-    """For each page, the ``ratings`` of its elements in their order, in two bytes each.
+    """For each page, the ``ratings`` of its traits in their order, in two bytes each.
 
     Stored, they would compress to next to nothing. Left as they are, they count as large as the
     outlines when :func:`lookup` decides whether to broadcast them.
     """
-    elements = _node_traits(outlines).where(F.col("chars") == 0).select("page", "place", "node")
-    rated = lookup(elements, trees, ["node"], "left")
+    node = F.when(F.col("chars") == 0, F.col("node")).otherwise(_leaf()).alias("node")
+    rated = lookup(_node_traits(outlines).select("page", "place", node), trees, ["node"], "left")
     presentation, content = (
         F.round(F.coalesce(name, F.lit(1.0)) * 255).cast("int") for name in _Rating._fields
     )
@@ -128,85 +145,143 @@ def _traits(sources: pa.Array) -> pa.Array:
             siblings[kin] += 1
             paths.append(digest(f"{element.label} {siblings[kin]}", paths[element.parent]))
         styles = [(path, digest(" ".join(e.style)), 0) for path, e in zip(paths, elements)]
-        texts = {(paths[block.element], digest(block.text), len(block.text)) for block in blocks}
+        texts = [(paths[element], digest(text), len(text)) for element, text in _leaves(blocks)]
         return [*styles, *texts]
 
     return pa.array([of_page(html) for html in sources.to_pylist()], pa.list_(_TRAIT))
 
 
+def _leaves(blocks: list[TextBlock]) -> list[tuple[int, str]]:
+    return list(dict.fromkeys(block[:2] for block in blocks))
+
+
 def _prune(html: str, packed: bytes, threshold: float) -> str:
     ratings = [_Rating(first / 255, second / 255) for first, second in batched(packed, 2)]
     elements, blocks = read_page(html)
-    chars, linked = [0] * len(elements), [0] * len(elements)
+    chars, linked, counts = ([0] * len(elements) for _ in range(3))
     for block in blocks:
         chars[block.element] += len(block.text)
         linked[block.element] += min(block.linked, len(block.text))
-    own = _text_importances(elements, ratings, chars, linked)
-    kept = _important_elements(elements, ratings, chars, own, threshold)
-    return "\n\n".join(block.text for block in blocks if kept[block.element])
+        counts[block.element] += 1
+    own, lead = _text_importances(elements, ratings, chars, linked, counts)
+    kept = _important_elements(elements, ratings, chars, own, lead, threshold)
+
+    leaves = dict(zip(_leaves(blocks), ratings[len(elements) :], strict=True))
+    stale = [not block.is_entry and max(leaves[block[:2]]) < threshold for block in blocks]
+    n_stale = Counter(block.element for block, is_stale in zip(blocks, stale) if is_stale)
+    # Where most blocks are the same on all pages, those are copies of an article.
+    return "\n\n".join(
+        text
+        for (number, text, *_), is_stale in zip(blocks, stale)
+        if kept[number] and not (is_stale and 2 * n_stale[number] <= counts[number])
+    )
 
 
 def _text_importances(
-    elements: list[Element], ratings: list[_Rating], chars: list[int], linked: list[int]
-) -> list[float]:
-    """The importance of the text that lies directly in each element."""
-    mass = _branch_sums(elements, chars)
-    headlines = _branch_sums(elements, [element.has_headline for element in elements])
-    muted = [False]
-    for number, element in enumerate(elements[1:], 1):
-        # A wrapper of the headline and most of the text is no furniture, whatever it is called.
-        wraps_page = headlines[number] and 2 * mass[number] > mass[0]
-        muted.append(muted[element.parent] or (element.is_furniture and not wraps_page))
-    worth = [
-        0 if is_muted else max(rating.content, _LEAST_IMPORTANCE) * (n - in_links)
-        for is_muted, rating, n, in_links in zip(muted, ratings, chars, linked)
+    elements: list[Element], ratings: list[_Rating], chars: list, linked: list, counts: list
+) -> tuple[list[float], int]:
+    """The importance of the text directly in each element, and the article's weightiest element."""
+    worth = []
+    for element, prior, rating, n, in_links in zip(
+        elements, _priors(elements, chars), ratings, chars, linked
+    ):
+        is_prose = element.in_landmark and (element.is_landmark or element.tag == "p")
+        counted = n if is_prose or (element.in_landmark and element.heading == 1) else n - in_links
+        worth.append(prior * max(rating.content, _LEAST_IMPORTANCE) * counted)
+    places = _in_article(elements, worth, _in_records(elements, counts))
+    importances = [
+        own / max(n, 1) * (1 if inside else _OUTSIDE_ARTICLE)
+        for own, n, inside in zip(worth, chars, places)
     ]
+    return importances, max(range(len(elements)), key=lambda n: (places[n] * worth[n], worth[n]))
+
 
-    importances = []
-    for number, (element, inside) in enumerate(zip(elements, _in_article(elements, worth))):
-        if muted[number] or not chars[number]:
-            importances.append(0.0)
-        elif inside and (element.is_landmark or (element.in_landmark and element.has_headline)):
-            importances.append(1.0)
-        else:
-            importances.append(worth[number] / chars[number] * (1 if inside else _OUTSIDE_ARTICLE))
-    return importances
+def _priors(elements: list[Element], chars: list[int]) -> list[float]:
+    """What the markup says each element's text is worth, from 0 to 1.
 
+    Whatever wraps the story is no furniture, whatever it is called, nor is the story's own header.
+    """
+
+    def inherited(spared: set[int]) -> list[float]:
+        priors = [1.0]
+        for number, element in enumerate(elements[1:], 1):
+            doubted = element.is_suspect and not element.in_landmark
+            own = 0.0 if element.is_furniture else _SUSPECT if doubted else 1.0
+            above = priors[element.parent]
+            above = float(above > 0) if element.is_landmark else above
+            priors.append(min(above, 1.0 if number in spared else own))
+        return priors
+
+    headers = {
+        number
+        for number, element in enumerate(elements)
+        if element.tag == "header" and element.heading == 1 and element.parent
+    }
+    priors, mass = inherited(headers), _branch_sums(elements, chars)
+    headings = _branch_sums(elements, [element.heading <= 2 for element in elements])
+    stories = [
+        number
+        for number, element in enumerate(elements)
+        if (element.is_landmark and headings[number]) or (element.heading <= 2 and number)
+    ]
+    if not stories or any(priors[number] and elements[number].is_landmark for number in stories):
+        return priors
+    story = max(stories, key=lambda number: (elements[number].is_landmark, mass[number]))
+    around = _trunk(elements, story)
+    is_aside = any(elements[number].tag in ("aside", "footer", "nav") for number in around)
+    is_named = elements[story].is_landmark and not any(priors[number] for number in stories)
+    outweighs = mass[story] > sum(n for n, prior in zip(chars, priors) if prior)
+    is_second = any(priors[number] and elements[number].heading == 1 for number in (0, *stories))
+    is_story = (is_named or outweighs) and not (is_aside or is_second)
+    return inherited(headers | around) if is_story else priors
+
+
+def _in_records(elements: list[Element], counts: list[int]) -> list[bool]:
+    """Whether each element lies in one of some like siblings with several blocks and no title."""
+    blocks = _branch_sums(elements, counts)
+    headings = _branch_sums(elements, [element.heading <= 3 for element in elements])
+    kinds = [
+        (element.parent, element.label) if n_blocks > 1 and not n_headings else None
+        for element, n_blocks, n_headings in zip(elements, blocks, headings)
+    ]
+    kin, inside = Counter(filter(None, kinds)), [False]
+    for element, kind in zip(elements[1:], kinds[1:]):
+        inside.append(inside[element.parent] or kin[kind] > 1)
+    return inside
 
-def _in_article(elements: list[Element], worth: list[float]) -> list[bool]:
+
+def _in_article(elements: list[Element], worth: list[float], in_records: list[bool]) -> list[bool]:
     """Whether each element may be part of the article, given the ``worth`` of its own text.
 
     Beside an ``article`` with a headline, other landmarks hold comments or teasers. A page without
     landmarks has its article where the headline, paragraphs and most of the worth lie together, and
-    in that element's siblings of the same label. Failing that, it may be anywhere.
+    in that element's like siblings. Failing that, it may be anywhere. Rows of like
+    records, such as comments, are no rival to it however long they are.
     """
     landmarks = [0]
     for number, element in enumerate(elements[1:], 1):
         landmarks.append(number if element.is_landmark else landmarks[element.parent])
-    headed = [n for n, element in enumerate(elements) if n and element.has_headline and worth[n]]
+    headed = [n for n, element in enumerate(elements) if n and element.heading == 1 and worth[n]]
     if filled := {landmark for landmark, own in zip(landmarks, worth) if landmark and own}:
         stories = {landmarks[n] for n in headed if elements[landmarks[n]].tag == "article"}
         return [landmark in (stories or filled) for landmark in landmarks]
 
     lead = max((n for n in headed if "p" in elements[n].style), key=worth.__getitem__, default=0)
-    story, inside = elements[lead], [not lead or 2 * worth[lead] <= sum(worth)]
+    rivals = sum(own for own, in_record in zip(worth, in_records) if not in_record)
+    story, inside = elements[lead], [not lead or 2 * worth[lead] <= rivals]
     for element in elements[1:]:
-        continues = element.parent == story.parent and element.label == story.label
+        is_alike = element.parent == story.parent and element.label == story.label
+        continues = is_alike and (element.label != element.tag or "p" in element.style)
         inside.append(inside[element.parent] or continues)
     return inside
 
 
 def _important_elements(
-    elements: list[Element], ratings: list[_Rating], chars: list[int], own: list, share: float
+    elements: list[Element], ratings: list[_Rating], chars: list, own: list, lead: int, share: float
 ) -> list[bool]:
     """Whether each element's text stays: it and every branch around it must be important enough."""
     worth = [n * importance for n, importance in zip(chars, own)]
-    lead = max(range(len(elements)), key=worth.__getitem__)
-    bar, trunk = share * own[lead], set()
-    while lead >= 0:
-        trunk.add(lead)
-        lead = elements[lead].parent
-
+    bar, trunk = share * own[lead], _trunk(elements, lead)
     mass, worth, stands = _branch_sums(elements, chars), _branch_sums(elements, worth), []
     for number, element in enumerate(elements):
         composite = _CONTENT_WEIGHT * worth[number] / max(mass[number], 1)
@@ -215,6 +290,15 @@ def _important_elements(
     return [standing and importance > bar for standing, importance in zip(stands, own)]
 
 
+def _trunk(elements: list[Element], number: int) -> set[int]:
+    """An element and all above it."""
+    trunk = set()
+    while number >= 0:
+        trunk.add(number)
+        number = elements[number].parent
+    return trunk
+
+
 def _branch_sums(elements: list[Element], values: list) -> list:
     """For each element, the sum of its own value and those of all elements below it."""
     sums = list(values)

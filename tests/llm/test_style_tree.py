@@ -1,12 +1,14 @@
 """Extracting articles from pages. The sites, articles and comments here are made up."""
 
 import html
+import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from forecourt.llm import jobs
+from forecourt.llm import jobs, style_tree
 from forecourt.llm.html_blocks import read_page
 from forecourt.llm.style_tree import extract_main_text
 from forecourt.sources.tables import small_table
@@ -125,15 +127,103 @@ def test_an_article_survives_its_copies_and_a_misnamed_wrapper(spark):
     assert found == [*[prose(0)] * 30, f"Title\n\n{prose(1)}", ""]
 
 
-def test_sample_pages_give_their_articles(spark, medium_dir):
+def plain_ratings(sources):
+    """Each page's ratings, from one tree in memory whose nodes are paths of labels."""
+    styles, texts, pages = defaultdict(list), defaultdict(Counter), []
+    for elements, blocks in map(read_page, sources):
+        paths = [()]
+        for number, element in enumerate(elements[1:], 1):
+            kin = [(earlier.parent, earlier.label) for earlier in elements[:number]]
+            step = element.label, kin.count((element.parent, element.label))
+            paths.append((*paths[element.parent], step))
+        leaves = list(dict.fromkeys((paths[block.element], block.text) for block in blocks))
+        for path, element in zip(paths, elements):
+            styles[path].append(tuple(element.style))
+        for path, text in leaves:
+            texts[path][text] += 1
+        pages.append((paths, leaves))
+
+    def of_leaf(path, text):
+        count, n = texts[path][text], len(styles[path])
+        return 1 - count / n, 1 - math.log(count, n)
+
+    def of_element(path):
+        if (n := len(styles[path])) == 1:
+            return 1, 1
+        sizes = {text: count * len(text) for text, count in texts[path].items()}
+        content = sum(size * of_leaf(path, text)[1] for text, size in sizes.items())
+        shares = [count / n for count in Counter(styles[path]).values()]
+        variety = -sum(share * math.log(share, n) for share in shares)
+        return variety, content / sum(sizes.values()) if sizes else 1
+
+    def of_block(leaf):
+        return of_leaf(*leaf) if texts[leaf[0]][leaf[1]] >= 5 else (1, 1)
+
+    return [[*map(of_element, paths), *map(of_block, leaves)] for paths, leaves in pages]
+
+
+def test_ratings_are_those_of_a_tree_in_memory_and_decide_inside_the_article(spark, monkeypatch):
+    def page(n):
+        notice, box = prose("notice", 20), f"<div>{prose(f'box{n == 0}', 30)}</div>"
+        quoted = f"<blockquote>{prose('quoted')}</blockquote>" * (n % 3 == 0)
+        return f"<article><h1>Title {n}</h1><p>{prose(n)}</p>{quoted}<p>{notice}</p>{box}</article>"
+
+    rate, found, sources = style_tree._rate_pages, [], list(map(page, range(30)))
+    monkeypatch.setattr(style_tree, "_rate_pages", lambda *t: found.append(rate(*t)) or found[0])
+    texts = extracted(spark, [("//one.example", source) for source in sources])
+    quotes = [f"\n\n{prose('quoted')}" * (n % 3 == 0) for n in range(30)]
+    assert texts == [f"Title {n}\n\n{prose(n)}{quotes[n]}" for n in range(30)]
+
+    plain = [bytes(round(255 * x) for pair in own for x in pair) for own in plain_ratings(sources)]
+    assert sorted(bytes(row.ratings) for row in found[0].collect()) == sorted(plain)
+    assert [style_tree._prune(*pair, 0.3) for pair in zip(sources, plain)] == texts
+    scrambled = (random.Random(n).randbytes(len(own)) for n, own in enumerate(plain))
+    others = [style_tree._prune(*pair, 0.3) for pair in zip(sources, scrambled)]
+    assert sum(other == text for other, text in zip(others, texts)) < 5
+
+
+def test_lone_pages_keep_their_story_whatever_its_parts_are_called(spark):
+    comment = f"<div><b>Reader</b><p>{prose('comment', 200)}</p></div>"
+    layouts = [
+        '<article><h1>{}</h1><p>{}<section id="related-work"><p>{}</section></article>',
+        '<article><h1>{}</h1><section id="social-history">{}</section><p class="share-price">{}',
+        '<h1>{}</h1><div class="cookie-recipe"><p>{}<p>{}</div>',
+        '<div class="sidebar-wrap"><article><h2>{}</h2><p>{}<p>{}</article></div>',
+        '<div class="content-sidebar-wrap"><article><h1>{}</h1><p>{}<p>{}</article></div>{more}',
+        "<form><nav>Menu</nav><h2>{}</h2><p>{}<p>{}</form>",
+        '<div class="post"><header><h1>{}</h1></header><p>{}<p>{}</div>',
+        '<article><h1>{}</h1><p>{}<p class="source"><a href="/">{}</a></article>',
+        '<article><h1>{}</h1><p>{}<span class="ad">Buy <span>it</span> now</span><p>{}<i hidden>x',
+        "<cookie-banner><p>We use cookies</p></cookie-banner><h1>{}</h1><p>{}<p>{}",
+        '<div class="qa"><h1>{}</h1><p>{}<p>{}</div><div class="zk">{more}{more}</div>',
+        '<div><h1>{}</h1><p>{}<p>{}</div><div id="comments"><h2>Replies</h2>{more}</div>',
+        "<header><h1>Site</h1></header><p>{}<p>{}<p>{}<aside><h2>About</h2>{more}</aside>",
+        "<div>" * 1000 + "<nav>Menu</nav><article><h1>{}</h1><p>{}<p>{}</article><footer>End",
+    ]
+    blocks = "Title", prose(0, 90), "The end"
+    found = extracted(spark, [(None, layout.format(*blocks, more=comment)) for layout in layouts])
+    assert found == ["\n\n".join(blocks)] * len(layouts)
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "small_dir", "medium_dir"])
+def test_sample_pages_give_their_articles(spark, request, folder):
     def article(page):
         parts = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         blocks = (" ".join(html.unescape(re.sub("<br?>", " ", part)).split()) for part in parts)
         text = "\n\n".join(filter(None, blocks))
         return page["page_id"], page["url"], text, len(text)
 
-    expected = sorted(map(article, read_rows(medium_dir, "pages")))
-    assert sorted(jobs.page_texts(spark, medium_dir).collect()) == expected
+    folder = request.getfixturevalue(folder)
+    expected = sorted(map(article, read_rows(folder, "pages")))
+    assert sorted(jobs.page_texts(spark, folder).collect()) == expected
+
+    def unmarked(page):
+        marks = '(</?)(article|nav|footer|div class="ad")'
+        return page["url"], re.sub(marks, r"\1div", page["html"])
+
+    pages = read_rows(folder, "pages")
+    texts = extracted(spark, map(unmarked, pages))
+    assert sum(text == article(page)[2] for text, page in zip(texts, pages)) >= 0.9 * len(pages)
 
 
 def test_every_odd_page_gets_one_row(spark, odd_corpus):
