@@ -1,12 +1,13 @@
 """Searching vectors tile by tile: every block of queries meets every shard of the collection.
 
-A task holds one block and one shard at a time, and hands on a short list for each query. The lists
-are merged in a tree, so no step holds more than a few of them for any query.
+A task loads one shard and streams the blocks past it, so a shard moves once however many queries
+there are. It hands on a short list for each query. The lists are merged in a tree, so no step holds
+more than a few of them for any query.
 """
 
 import io
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,6 @@ Arrays = dict[str, np.ndarray]
 TileSearch = Callable[[Arrays, Arrays], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _LISTS_PER_MERGE = 32
-_TILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -68,38 +68,23 @@ def search_tiles(
     Higher scores come first, and ties go to the smaller id.
     """
 
-    def search_tile(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        if not (len(asking) and len(shard)):
-            return pa.table({})
-        block = _load(asking)
-        rows, ids, scores = search(block, _load(shard))
-        # Negated scores make the plain order of the structs the order wanted.
-        hits = pa.StructArray.from_arrays([-scores, ids], ["cost", "id"])
-        offsets = offsets_of(np.bincount(rows, minlength=len(block["ids"]))).astype(np.int32)
-        return pa.table(
-            {
-                "query_id": block["ids"],
-                "branch": pa.repeat(shard["block"][0], len(block["ids"])),
-                "hits": pa.ListArray.from_arrays(offsets, hits),
-            }
-        )
-
-    tiles = queries.count * shards.count
-    cores = queries.table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(tiles / _TILES_PER_TASK), min(tiles, 2 * cores))
-
-    def by_tile(blocks: Blocks, own_step: int, partners: int, partner_step: int):
-        first = F.col("block").cast("bigint") * own_step
-        numbers = F.sequence(first, first + (partners - 1) * partner_step, F.lit(partner_step))
-        copies = blocks.table.withColumn("tile", F.explode(numbers))
-        dealt = copies.withColumn("task", (F.col("tile") % tasks).cast("int"))
-        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
+        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            if not row["asks"][0].as_py():
+                shard, branch = _load(row), row["block"][0]
+            elif shard:
+                block = _load(row)
+                rows, ids, scores = search(block, shard)
+                # Negated scores make the plain order of the structs the order wanted.
+                hits = pa.StructArray.from_arrays([-scores, ids], ["cost", "id"])
+                offsets = offsets_of(np.bincount(rows, minlength=len(block["ids"])))
+                lists = pa.ListArray.from_arrays(offsets.astype(np.int32), hits)
+                found = [block["ids"], pa.repeat(branch, len(lists)), lists]
+                yield pa.record_batch(found, ["query_id", "branch", "hits"])
 
-    paired = by_tile(queries, shards.count, shards.count, 1).cogroup(
-        by_tile(shards, 1, queries.count, shards.count)
-    )
     schema = f"query_id bigint, branch int, hits array<struct<cost: {score_type}, id: bigint>>"
-    best = _merge(paired.applyInArrow(search_tile, schema), shards.count, k)
+    best = _merge(meetings(queries, shards).mapInArrow(search_shard, schema), shards.count, k)
     return best.select("query_id", F.posexplode("hits")).select(
         "query_id",
         (F.col("pos") + 1).alias("rank"),
@@ -108,6 +93,23 @@ def search_tiles(
     )
 
 
+def meetings(queries: Blocks, shards: Blocks) -> DataFrame:
+    """One partition per task, with a shard and then the blocks that ``asks`` marks as queries.
+
+    Only if there are fewer shards than cores do several tasks share the queries of one.
+    """
+    cores = queries.table.sparkSession.sparkContext.defaultParallelism
+    lanes, block = max(min(cores // shards.count, queries.count), 1), F.col("block")
+    tasks = shards.count * lanes
+
+    def dealt(blocks: Blocks, to: Column, asks: bool) -> DataFrame:
+        return blocks.table.select("*", F.explode(to).alias("task"), F.lit(asks).alias("asks"))
+
+    held = dealt(shards, F.sequence(block * lanes, block * lanes + lanes - 1), False)
+    asking = dealt(queries, F.sequence(block % lanes, F.lit(tasks - 1), F.lit(lanes)), True)
+    return held.union(asking).repartitionById(tasks, "task").sortWithinPartitions("asks")
+
+
 def _merge(lists: DataFrame, branches: int, k: int) -> DataFrame:
     def best(hits: Column) -> Column:
         return F.slice(F.sort_array(hits), 1, k).alias("hits")
@@ -132,5 +134,5 @@ def _as_arrays(members: pa.Table) -> Arrays:
     return {"ids": ids, "vectors": vectors}
 
 
-def _load(block: pa.Table) -> Arrays:
+def _load(block: pa.RecordBatch) -> Arrays:
     return dict(np.load(io.BytesIO(block["arrays"][0].as_py())))
