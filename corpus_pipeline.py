@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage works on all that the one before it kept, and is stored before the next begins, so a lost
-executor costs one stage's work at most. All stages but the last return the columns they were given.
+executor costs one stage's work at most. All stages but the last return the columns they were given,
+and each makes no rows of an empty table.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -31,16 +32,17 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and recount ``n_chars``. All rows stay."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace every secret by a placeholder, and recount any ``n_chars``. All rows stay."""
+    redacted = redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return redacted if "n_chars" in docs.columns else redacted.drop("n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until the sources have their weights, and shuffle them into shards.
 
-    A repeated document keeps its id, and one without words is dropped.
+    A repeated document keeps its id, one without words is dropped, and none is cut.
     """
-    return plan_corpus_mix(docs).documents(docs)
+    return plan_corpus_mix(docs, tolerance=1).documents(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
