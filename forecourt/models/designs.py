@@ -39,7 +39,8 @@ class Budget:
 
     Layers have ``narrower`` times fewer units. If given, ``epochs`` limits a first stage and
     ``refit_epochs`` each later one. The ``light`` text and multimodal networks suit narrow layers:
-    they have :data:`LIGHT_DROPOUT`, and normalize their first layer.
+    they have :data:`LIGHT_DROPOUT` and normalize their first layer. Unless pictures are augmented,
+    which makes epochs dear, they take batches of 512.
     """
 
     narrower: int = 1
@@ -70,7 +71,7 @@ QUICK = Budget(
 
 @dataclass(frozen=True)
 class Variation:
-    """A named change to a network: factors on its units and dropout, its depth and normalization."""
+    """A named change to a network: factors on units and dropout, and its depth and normalization."""
 
     name: str
     width: float = 1.0
@@ -122,12 +123,14 @@ def multimodal_design(
 ) -> Design:
     """The text network with a third branch for the photo's vector and the flag for having one.
 
-    With a ``view``, its stages train on augmented pictures, and the last may have a view of its own.
+    With a ``view``, its stages train on augmented pictures, and the last may have a view of its
+    own.
     """
     vectors = {"vector": VECTOR_SIZE, "photo": photo_width + 1}
     dropout, normalized = (LIGHT_DROPOUT, FIRST) if budget.light else (JOINT_DROPOUT, JOINT)
     network = replace(_network(slots, vectors, dropout, budget), normalized=(normalized,))
-    *earlier, last = (replace(stage, view=view) for stage in MULTIMODAL_STAGES)
+    changes = {"batch_size": Stage().batch_size} if budget.light and not view else {"view": view}
+    *earlier, last = (replace(stage, **changes) for stage in MULTIMODAL_STAGES)
     return budget.design(network, [*earlier, replace(last, view=last_view or view)])
 
 

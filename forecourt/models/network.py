@@ -46,9 +46,9 @@ class Network:
     """The sizes of a network.
 
     It reads ``hot_slots`` and the columns in ``widths``: ``numbers`` and any further vectors.
-    ``units`` and ``dropout`` are keyed by layer. A vector's layer has the vector's name, and further
-    joint layers have names that start like the first. All hidden layers are rectified, and those in
-    ``normalized`` are then batch-normalized (Ioffe and Szegedy, 2015).
+    ``units`` and ``dropout`` are keyed by layer. A vector's layer has the vector's name, and
+    further joint layers have names that start like the first. All hidden layers are rectified, and
+    those in ``normalized`` are then batch-normalized (Ioffe and Szegedy, 2015).
     """
 
     slots: int
@@ -71,13 +71,13 @@ class Network:
         return branches | {later: [earlier] for earlier, later in pairwise(head)}
 
     def initial_weights(self, typical_price: float, seed: int, floor: float = 0.0) -> Weights:
-        """Random weights for prices of the order of ``typical_price``, and never below ``floor``."""
+        """Random weights for prices like ``typical_price``, which are never below ``floor``."""
         random, units = np.random.default_rng(seed), {**self.units, OUTPUT: 1}
         weights = {SLOT_ROWS: np.zeros((self.slots, units[FIRST]), np.float32)}
         for name, feeds in self._feeds.items():
             width = sum(map(units.get, feeds)) or self.widths.get(name, self.widths["numbers"])
-            shape = width, units[name]
-            weights[f"{name}.kernel"] = random.normal(0, _START_GAIN * (2 / sum(shape)) ** 0.5, shape)
+            shape, deviation = (width, units[name]), np.sqrt(2 / (width + units[name]))
+            weights[f"{name}.kernel"] = random.normal(0, _START_GAIN * deviation, shape)
             parts = {"bias": 0} | (_UNNORMALIZED if name in self.normalized else {})
             weights |= {f"{name}.{part}": np.full(shape[1], value) for part, value in parts.items()}
         unit = typical_price / width / _TYPICAL_ACTIVATION

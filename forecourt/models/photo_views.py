@@ -21,7 +21,7 @@ from forecourt.sources.storage import materialize
 
 
 class PhotoViews:
-    """Adds what a frozen ``backbone`` sees in the ``store`` to the stored examples ``described``."""
+    """Adds what a frozen ``backbone`` sees in a ``store`` to stored, ``described`` examples."""
 
     def __init__(self, described: DataFrame, store: PhotoStore, backbone: Backbone, seed: int):
         self._described, self._store, self._backbone, self._seed = described, store, backbone, seed

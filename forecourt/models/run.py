@@ -204,7 +204,9 @@ class TrainingRun:
         The examples that come with it are the listings themselves, with their pictures if needed.
         """
         location = f"{self.folder}/{fitted.name}/pipeline"
-        self.saved.pipeline(fitted.name).write().overwrite().save(location)
+        if not is_done(self.spark, location):
+            self.saved.pipeline(fitted.name).write().overwrite().save(location)
+            mark_done(self.spark, location)
         listings = with_known_owners(combine_listings(*self.listings))
         rows = spread(with_model_split(listings, seed=self.seed).dropDuplicates(EXAMPLE_KEY))
         if "has_photo" in fitted.examples.columns:

@@ -44,13 +44,13 @@ class SavedRun:
         return kind.load_files(self.spark, self.model_folder(name))
 
     def pipeline(self, name: str) -> PipelineModel:
-        """The named model and its encodings as one Spark ML model, to ``save`` and ``load`` anywhere.
+        """The named model and its encodings as one Spark ML model, which can be saved anywhere.
 
         It adds ``prediction`` to raw listings. A model of photos also reads the columns of
         ``photos``, which may be null.
         """
         if name == "clean_text":
-            raise ValueError("Cleaning descriptions takes the whole corpus, so it is no pipeline step")
+            raise ValueError("Cleaning descriptions takes the whole corpus, not one row at a time")
         model = self.model(name)
         inputs = model.network.inputs if isinstance(model, NetworkModel) else []
         stages = [ListingParser(), self._encoding(), NumberAssembler()]

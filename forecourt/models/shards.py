@@ -182,7 +182,8 @@ class Shards:
     def rows(self, slices: Sequence[int], variant: int = 1) -> DataFrame:
         """Some slices of every shard. Spark skips the cached batches that hold none of them."""
         rows = self._rows.where(F.col("slice").isin(*slices))
-        return (self._redraw(rows, variant) if self._redraw else rows).select("slice", *self._columns)
+        drawn = self._redraw(rows, variant) if self._redraw else rows
+        return drawn.select("slice", *self._columns)
 
     def run_pass(
         self, trainer: Trainer, state: State, rate: float | None, label: tuple, variant: int = 1
@@ -195,12 +196,14 @@ class Shards:
         seed, sums = (self._seed, *label), np.zeros(4)
         turns = np.random.default_rng(seed).permutation(self.rounds if rate else 0).tolist()
         for number, slices in enumerate([[_JUDGED, *turns[:1]], *([turn] for turn in turns[1:])]):
-            total = self._run_round(self.rows(slices, variant), trainer, state, rate, (*seed, number))
+            rows = self.rows(slices, variant)
+            total = self._run_round(rows, trainer, state, rate, (*seed, number))
             slot_rows, sums = state[SLOT_ROWS].copy(), sums + total["sums"]
             slot_rows[:, total["slots"]] = total["state"][SLOT_ROWS]
             state = total["state"] | {SLOT_ROWS: slot_rows}
         n_trained, trained_error, n_judged, judged_error = sums.tolist()
-        return PassResult(judged_error / n_judged, trained_error / n_trained if rate else None, state)
+        mape = trained_error / n_trained if rate else None
+        return PassResult(judged_error / n_judged, mape, state)
 
     def _run_round(
         self, rows: DataFrame, trainer: Trainer, state: State, rate: float | None, seed: tuple

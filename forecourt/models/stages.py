@@ -198,8 +198,9 @@ class NetworkRegressor(Estimator):
     """Fits a design to minimize MAPE, on examples with ``split``, ``price`` and ``copies``.
 
     Each stage saves its best weights in ``folder/stage_<n>`` and the next starts from that file. No
-    epoch that an earlier run finished there is trained again. ``initial`` gives the weights to start
-    from, such as those of a saved model. ``inputs`` makes the examples of stages that have a view.
+    epoch that an earlier run finished there is trained again. ``initial`` gives the weights to
+    start from, such as those of a saved model. ``inputs`` makes the examples of stages that have a
+    view.
     """
 
     def __init__(

@@ -28,7 +28,7 @@ from forecourt.sources.tables import small_table
 _CANDIDATE_SPLITS = 64
 # Spark holds four bytes for each feature of each row.
 _CELLS_PER_TASK, _LEAST_TASKS = 1 << 25, 4
-# A factor on residuals that leaves no split of them with the least gain, and a weight of no account.
+# A factor on residuals that leaves no split with the least gain, and a weight of no account.
 _SHRINKING, _LEAST_GAIN, _BALLAST_WEIGHT = 2.0**-60, 1e-15, 2.0**-20
 
 
@@ -235,7 +235,7 @@ def _joined(
     kept: slice = slice(None),
     factor: float = 1.0,
 ) -> GBTRegressionModel:
-    """One ensemble of some trees of several, reweighted. PySpark does not expose that constructor."""
+    """Some trees of several ensembles as one. PySpark does not expose that constructor."""
     regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
     members = [pair for own in ensembles for pair in zip(own._java_obj.trees(), own.treeWeights)]
     trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(members[kept]))

@@ -1,4 +1,4 @@
-"""Merging one partial result per task, such as weights or a matrix of counts, in a tree of tasks."""
+"""Merging one partial result per task, such as weights or counts, in a tree of tasks."""
 
 import math
 import pickle

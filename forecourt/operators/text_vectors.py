@@ -122,14 +122,16 @@ class TextVectorizer(Estimator):
 
         nothing, tasks = count_pairs([]), dataset.rdd.getNumPartitions()
         counts = merged_partials(coded.select("codes"), tasks, count_pairs, np.add, nothing.nbytes)
-        return TextVectorModel(words, _topics(nothing if counts is None else counts, self.size // 2))
+        topics = _topics(nothing if counts is None else counts, self.size // 2)
+        return TextVectorModel(words, topics)
 
     def _placed(self, words: DataFrame) -> DataFrame:
         """Add each word's ``term``, and its ``entry`` from 1 if it is among the most telling."""
         spark, own = words.sparkSession, self.terms - self.shared_terms
+        by_evidence = telling_words(words).orderBy(-F.round("evidence", 6), "word")
         strongest, commonest = run_together(
             spark,
-            lambda: telling_words(words).orderBy(-F.round("evidence", 6), "word").head(self.size // 2),
+            lambda: by_evidence.head(self.size // 2),
             lambda: words.orderBy(F.desc("n_texts"), "word").head(own),
         )
         for name, rows, first in (("entry", strongest, 1), ("term", commonest, 0)):

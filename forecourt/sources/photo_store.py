@@ -38,14 +38,14 @@ class PhotoStore:
         This is the one time that they are shuffled, into one file per bucket.
         """
         spark, path = pictures.sparkSession, storage.table_path(folder, "photos")
-        wanted = max(count / _PICTURES_PER_BUCKET, storage.stored_bytes(pictures) / _BYTES_PER_BUCKET)
-        cores = spark.sparkContext.defaultParallelism
+        size, cores = storage.stored_bytes(pictures), spark.sparkContext.defaultParallelism
+        wanted = max(count / _PICTURES_PER_BUCKET, size / _BYTES_PER_BUCKET)
         limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         buckets = min(max(math.ceil(wanted / cores), 1) * cores, limit)
         dealt = pictures.select(*PHOTO_COLUMNS).repartition(buckets, "sell_id")
-        writer = storage.replacing_writer(dealt).bucketBy(buckets, "sell_id")
+        writer = storage.replacing_writer(dealt).bucketBy(buckets, "sell_id").format("parquet")
         with _passing_name(spark) as name:
-            writer.saveAsTable(name, "parquet", path=storage.qualified(spark, path), **PICTURE_FILES)
+            writer.saveAsTable(name, path=storage.qualified(spark, path), **PICTURE_FILES)
         storage.write_bytes(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(buckets).encode())
         return cls(spark, path, buckets)
 

@@ -48,8 +48,8 @@ def write_single_files(
     """Write each named column as the plain file ``<name>.csv``, by ascending, unique ``sell_id``.
 
     All tasks share the sorting and formatting, and hand on blocks of finished lines. One task per
-    file then only appends its blocks in their order. A file gets its name once it is whole, in place
-    of any earlier one.
+    file then only appends its blocks in their order. A file gets its name once it is whole, in
+    place of any earlier one.
     """
 
     def text_of(name: str) -> Column:

@@ -43,7 +43,8 @@ def test_a_quote_that_is_never_closed_costs_only_its_line(monkeypatch):
 
 
 def test_many_tasks_parse_one_member_into_the_same_records(spark, tmp_path):
-    deliveries = read_table(spark, write_archives(tmp_path, zipped({"train.csv": TRAIN})), "archives")
+    data = write_archives(tmp_path, zipped({"train.csv": TRAIN}))
+    deliveries = read_table(spark, data, "archives")
     whole, shared = (listing_csv.archived_records(deliveries, size) for size in (1 << 20, 1000))
     assert tuples(shared) == tuples(whole)
     assert tuples(shared.dropna(subset="problem").select("record")) == [(601,), (604,)]
@@ -91,12 +92,13 @@ def test_one_big_zip_file_becomes_tables_and_damage_costs_only_its_member(spark,
     assert files["img/1.jpg"]["written_at"].timetuple()[:6] == (2020, 2, 29, 23, 59, 58)
     assert len(list(tmp_path.glob("photo_files.parquet/part-*"))) > 10
     assert [row["file_path"] for row in read_rows(tmp_path, "quarantined_files")] == ["img/7.jpg"]
-    problems = [row["problem"].partition(":")[0] for row in read_rows(tmp_path, "quarantined_records")]
+    reported = read_rows(tmp_path, "quarantined_records")
+    problems = [row["problem"].partition(":")[0] for row in reported]
     assert sorted(problems) == ["no sell_id", "unreadable member", "wrong number of fields"]
     assert read_table(spark, tmp_path, "photo_files").count() == 201
 
 
-def test_wide_entries_and_leading_bytes_are_read_as_zipfile_reads_them(spark, tmp_path, monkeypatch):
+def test_wide_entries_and_leading_bytes_are_read_as_by_zipfile(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 300)
     file = write_delivery(tmp_path / "wide.zip", prefix=b"#!/bin/sh\n")
     listed = LargeZip(spark, file).members.select("member", "offset", "size_bytes", "packed_bytes")
@@ -156,7 +158,7 @@ def test_listings_go_to_their_pictures_and_no_pixel_moves(
     assert store.path == f"{tmp_path}/photos.parquet" and not spark.catalog.listTables()
 
     plans, save = [], photos.save_pictures
-    monkeypatch.setattr(photos, "save_pictures", lambda *given: plans.append(given[0]) or save(*given))
+    monkeypatch.setattr(photos, "save_pictures", lambda *own: plans.append(own[0]) or save(*own))
     for name in ("train_listings", "test_listings"):
         write_table(tmp_path, name, read_rows(awkward_dir, name))
     rows = photos.multimodal_examples(spark, tmp_path, size=(6, 5))

@@ -77,8 +77,8 @@ def audit(spark, small_dir, tmp_path_factory):
 
 def test_the_audit_judges_every_labelled_listing_and_reports_the_suspects(small_dir, audit):
     rows, folder = audit
-    labelled = f"SELECT DISTINCT sell_id, split, price FROM ({TRAINING_SETS}) WHERE split <> 'score'"
-    expected = tuples(run_sql(labelled, small_dir))
+    known = f"SELECT DISTINCT sell_id, split, price FROM ({TRAINING_SETS}) WHERE split <> 'score'"
+    expected = tuples(run_sql(known, small_dir))
     assert len(rows) == len(expected) and {(*r[:2], r.price) for r in rows} == set(expected)
     for row in rows:
         ratio = row.price / row.prediction if (row.price or 0) > 0 else None
@@ -90,7 +90,7 @@ def test_the_audit_judges_every_labelled_listing_and_reports_the_suspects(small_
     assert {"brand", "prediction"} <= flagged[0].keys()
     baseline = run_sql(BASELINE_HOLDOUT_MAPE, small_dir)["mape"][0].as_py()
     for report in read_rows(folder, "fold_errors"):
-        errors = [abs(1 / row.ratio - 1) for row in rows if row.ratio and row.fold == report["fold"]]
+        errors = [abs(1 / r.ratio - 1) for r in rows if r.ratio and r.fold == report["fold"]]
         assert baseline > report["mape"] == pytest.approx(np.mean(errors))
 
 
