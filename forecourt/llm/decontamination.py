@@ -10,6 +10,7 @@ Texts are read twice and stay where they are. Only confirmed hits are shuffled,
 too large to broadcast, the few words around each fingerprint that passes a Bloom filter.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import let
 from forecourt.llm.stages import store
-from forecourt.llm.terms import count_terms, over_runs, terms
+from forecourt.llm.terms import count_terms, term_keys
 from forecourt.operators.joins import lookup, sparse_lookup
 
 # A mark has a k-gram's place in these bits, below its hash.
@@ -40,22 +41,16 @@ class Winnowing:
     def minima(self, words: Column) -> Column:
         """The mark of the least k-gram, or the first of equals, in each run of ``span`` words."""
 
-        def mark(start: Column, *run: Column) -> Column:
-            return F.xxhash64(*run).bitwiseAND(~_PLACE_BITS).bitwiseOR(start)
+        def chained(earlier: Column, later: Column, covered: int) -> Column:
+            return earlier.bitwiseXOR(F.shiftleft(later, covered))
 
-        def least(start: Column, *marks: Column) -> Column:
-            return F.least(*marks)
-
-        marks, window = over_runs(words, self.gram, mark), self.span - self.gram + 1
-        return let(marks, lambda bound: over_runs(bound, window, least)) if window > 1 else marks
+        grams = _sliding(F.transform(words, lambda word: F.xxhash64(word)), self.gram, chained)
+        marks = F.transform(grams, lambda gram, i: gram.bitwiseAND(~_PLACE_BITS).bitwiseOR(i))
+        return _sliding(marks, self.span - self.gram + 1, lambda a, b, _: F.least(a, b))
 
     def fingerprints(self, words: Column) -> Column:
         """The distinct :meth:`minima`, which are about ``2 / (span - gram + 2)`` of all k-grams."""
-
-        def changes(minima: Column) -> Column:
-            return F.filter(minima, lambda mark, i: ~mark.eqNullSafe(F.get(minima, i - 1)))
-
-        return let(self.minima(words), changes)
+        return F.array_distinct(self.minima(words))
 
 
 def find_contamination(
@@ -133,10 +128,10 @@ def _windows(items: DataFrame, scheme: Winnowing) -> DataFrame:
     """Each window's ``passage``, its ``fingerprint``, and the words that ``lead`` up to that."""
     words, size = F.col("words"), F.size("words")
 
-    def by_tier(value) -> Column:
+    def by_tier(value: Callable) -> Column:
         return F.coalesce(*(F.when(size >= tier.span, value(tier)) for tier in scheme.tiers))
 
-    marked = items.select("item_id", terms(F.col("text")).alias("words")).select(
+    marked = items.select("item_id", term_keys(F.col("text")).alias("words")).select(
         "*",
         F.least(size, F.lit(scheme.span)).alias("length"),
         by_tier(lambda tier: tier.span).alias("tier"),
@@ -155,7 +150,7 @@ def _windows(items: DataFrame, scheme: Winnowing) -> DataFrame:
 
 def _fingerprinted(docs: DataFrame, scheme: Winnowing, tiers: list[Winnowing]) -> DataFrame:
     """Each fingerprint's ``place``, and the words ``around`` it from the ``first`` in reach."""
-    worded = docs.select(_row_key(), terms(F.col("text")).alias("words"))
+    worded = docs.select(_row_key(), term_keys(F.col("text")).alias("words"))
     marks = [tier.fingerprints(F.col("words")) for tier in tiers or scheme.tiers[:1]]
     winnowed = worded.withColumn("marks", F.concat(*marks))
     # An inner explode would make Spark winnow twice, to skip texts without fingerprints.
@@ -171,6 +166,18 @@ def _fingerprinted(docs: DataFrame, scheme: Winnowing, tiers: list[Winnowing]) -
     )
 
 
+def _sliding(values: Column, length: int, combine: Callable, covered: int = 1) -> Column:
+    """One value for each run of ``length``. Every pass combines two runs, which may overlap."""
+    step = min(covered, length - covered)
+
+    def combined(bound: Column) -> Column:
+        pairs = F.greatest(F.size(bound) - step, F.lit(0))
+        earlier, later = F.slice(bound, 1, pairs), F.slice(bound, step + 1, pairs)
+        return F.zip_with(earlier, later, lambda a, b: combine(a, b, covered + step))
+
+    return _sliding(let(values, combined), length, combine, covered + step) if step else values
+
+
 def _hash_of(mark: Column) -> Column:
     return F.shiftright(mark, _PLACE_BITS.bit_length())
 

@@ -1,12 +1,43 @@
-"""Terms: the runs of letters and digits by which documents are compared with benchmark items."""
+"""Terms: the runs of letters and digits by which documents are compared with benchmark items.
+
+Every other ASCII character ends a term, and only A to Z are put in lower case.
+"""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every ASCII character but a letter or a digit ends a term.
+_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+_SPACED_AND_LOWERED = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
+# Java looks listed characters up in a table, but tries ranges one after the other.
+_LISTED = "".join(rf"\x{code:02x}" for code in _SEPARATORS)
+
+
+def split_terms(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The terms of one text after the other, in UTF-8. A null text has none."""
+    for text in texts.cast(pa.large_binary()):
+        yield (text.as_py() or b"").translate(_SPACED_AND_LOWERED).split()
+
+
+def term_keys(text: Column) -> Column:
+    """A string for each term, equal exactly where the terms are equal. A null text has none.
+
+    Translating A to Z takes Spark twenty times as long as ``lower``, which would also change other
+    capitals. So the UTF-8 bytes are read as Latin-1 first. Lowering then merges only the first
+    bytes of characters that differ in their length anyway.
+    """
+    lowered = F.lower(F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1"))
+    return F.regexp_extract_all(lowered, F.lit(f"[^{_LISTED}]+"), 0)
+
+
+def count_terms(text: Column) -> Column:
+    """The number of a text's terms, and 0 if it is null."""
+    return F.zeroifnull(F.regexp_count(text, F.lit(f"[^{_LISTED}]+"))).cast("bigint")
+
+
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -20,11 +51,6 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(TERM), 0)
 
 
-def count_terms(text: Column) -> Column:
-    """The number of :func:`terms`."""
-    return F.coalesce(F.regexp_count(text, F.lit(TERM)), F.lit(0)).cast("bigint")
-
-
 def over_runs(values: Column, length: int, body: Callable[..., Column]) -> Column:
     """``body(start, *run)`` for every run of ``length`` neighbours in a stored or bound array."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import decontamination, jobs
 from forecourt.llm.decontamination import Winnowing, drop_contaminated, find_contamination
 from forecourt.llm.jobs_sql import BENCHMARK_OVERLAP
-from forecourt.llm.terms import terms as term_column
+from forecourt.llm.terms import term_keys
 from tests.llm.corpus import assert_runs_in_the_jvm, documents, items, prose, terms
 from tests.support import assert_same_rows, physical_plan, run_sql
 
@@ -67,12 +67,19 @@ def test_ten_shared_words_count_at_every_offset_and_nine_never(spark):
 
 
 def test_two_in_seven_k_grams_are_kept(spark):
-    words = documents(spark, [prose(1, 20_000)]).select(term_column(F.col("text")).alias("words"))
+    words = documents(spark, [prose(1, 20_000)]).select(term_keys(F.col("text")).alias("words"))
     sizes = words.select(F.size(Winnowing().fingerprints(F.col("words"))), F.size("words"))
     kept, total = sizes.head()
     assert kept / total == pytest.approx(2 / 7, rel=0.03)
 
 
+def test_only_the_capitals_of_ascii_share_a_key_with_another_character(spark):
+    characters = [chr(code) for code in range(0x11000) if not 0xD800 <= code < 0xE000]
+    text = " ".join(characters)
+    (keys,) = documents(spark, [text]).select(term_keys(F.col("text"))).head()
+    assert len(set(keys)) == len(set(zip(keys, terms(text), strict=True))) == len(keys) - 26
+
+
 def test_every_step_runs_in_the_jvm_and_no_text_is_shuffled(spark, tiny_dir, monkeypatch):
     plans, store = [], decontamination.store
 
