@@ -8,15 +8,20 @@ kept in whole thousandths, so no order of summation changes a result.
 Texts are read twice, to count and to score, and are never shuffled or stored.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.expressions import let
+from forecourt.functions.arrays import as_lists
 from forecourt.llm.quickselect import kth_key
-from forecourt.llm.stages import store
-from forecourt.llm.terms import over_runs, terms
+from forecourt.llm.stages import store, sum_arrays
+from forecourt.llm.terms import split_terms
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordering import ranked
 
@@ -30,69 +35,52 @@ class Features:
     longest: int = 2
     buckets: int = 10_000
 
-    def of(self, words: Column) -> Column:
-        """The bucket of every feature, repeats included, of a stored or bound array of terms."""
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """The bucket of every feature, repeats included."""
+        runs = [list(map(crc32, words))]
+        for earlier in range(1, self.longest):
+            # A checksum goes on from that of the shorter run, so no feature is ever spelled out.
+            runs.append(list(map(crc32, words[earlier:], map(crc32, repeat(b" "), runs[-1]))))
+        return np.concatenate([np.array(sums, np.int64) for sums in runs]) % self.buckets
 
-        def bucket(start: Column, *run: Column) -> Column:
-            feature = F.concat_ws(" ", *run) if len(run) > 1 else run[0]
-            return (F.crc32(feature) % self.buckets).cast("int")
 
-        return F.concat(*(over_runs(words, n, bucket) for n in range(1, self.longest + 1)))
+def count_features(texts: DataFrame, features: Features = Features()) -> np.ndarray:
+    """How many features of the column ``text`` fall in each bucket. A task hands on one array."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(features.buckets, np.int64)
+        for batch in batches:
+            for words in split_terms(batch["text"]):
+                np.add.at(counts, features.of(words), 1)
+        yield pa.record_batch({"sums": as_lists(counts[None])})
 
-def bucket_gains(docs: DataFrame, target: DataFrame, features: Features = Features()) -> DataFrame:
-    """Each ``bucket``'s ``gain``: how much likelier the target makes it than ``docs`` do.
+    partials = texts.select("text").mapInArrow(count, "sums array<bigint>")
+    return sum_arrays(partials, (features.buckets,))
 
-    Both are tables with ``text``. Every count is raised by one, so either may be empty.
-    """
-
-    def counted(texts: DataFrame, name: str) -> DataFrame:
-        buckets = texts.select(let(terms(F.col("text")), features.of).alias("buckets"))
-        # An inner explode would make Spark compute the array again, to skip empty ones.
-        uses = buckets.select(F.explode_outer("buckets").alias("bucket")).dropna()
-        return uses.groupBy("bucket").agg(F.count("*").alias(name))
-
-    every = docs.sparkSession.range(features.buckets).toDF("bucket")
-    both = every.join(counted(docs, "raw"), "bucket", "left")
-    both = both.join(counted(target, "wanted"), "bucket", "left")
-    counts = store(both.fillna(0))
-
-    def smoothed_total(name: str) -> Column:
-        return (counts.select(F.sum(name)).scalar() + features.buckets).cast("double")
 
-    likely = (F.col("wanted") + 1) * smoothed_total("raw")
-    ratio = likely / ((F.col("raw") + 1) * smoothed_total("wanted"))
-    return counts.select("bucket", F.floor(_STEPS * F.log(ratio)).alias("gain"))
+def bucket_gains(raw: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How much likelier the ``wanted`` counts make each bucket. All counts are raised by one."""
+    raw, wanted = raw + 1.0, wanted + 1.0
+    return np.floor(_STEPS * np.log(wanted * raw.sum() / (raw * wanted.sum()))).astype(np.int64)
 
 
 def weigh_documents(
-    docs: DataFrame, gains: DataFrame, features: Features = Features()
+    docs: DataFrame, gains: np.ndarray, features: Features = Features()
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words``, ``n_features`` and ``weight``, its mean gain, floored.
+    """Each row's ``doc_id``, ``n_words``, ``n_features`` and ``weight``: its mean gain, floored."""
 
-    Tasks get the gains as one array with an entry per bucket.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "gain")))["gain"]
-    by_bucket = F.col("gains")
-
-    def weighed(buckets: Column) -> Column:
-        zero, size = F.lit(0).cast("bigint"), F.size(buckets).cast("bigint")
-        total = F.aggregate(buckets, zero, lambda so_far, bucket: so_far + by_bucket[bucket])
-        return F.struct(size.alias("n_features"), total.alias("total"))
-
-    words = docs.select(
-        "doc_id",
-        terms(F.col("text")).alias("words"),
-        gains.select(in_order).scalar().alias("gains"),
-    )
-    sums = words.select(
-        "doc_id",
-        F.size("words").cast("bigint").alias("n_words"),
-        F.inline(F.transform(F.array(features.of(F.col("words"))), weighed)),
-    )
-    total, size = F.col("total"), F.greatest("n_features", F.lit(1))
-    weight = F.call_function("div", total - F.pmod(total, size), size)
-    return sums.select("doc_id", "n_words", "n_features", weight.alias("weight"))
+    def weighed(words: list[bytes]) -> tuple[int, int, int]:
+        own = gains[features.of(words)]
+        return len(words), len(own), own.sum() // max(len(own), 1)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.fromiter(map(weighed, split_terms(batch["text"])), (np.int64, 3))
+            yield pa.record_batch([batch["doc_id"], *found.T], names)
+
+    names = ["doc_id", "n_words", "n_features", "weight"]
+    schema = ", ".join(f"{name} bigint" for name in names)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(weigh, schema)
 
 
 def resample(
@@ -110,13 +98,14 @@ def resample(
     to the smaller id. Only the drawn rows are sorted.
 
     A null or empty text has no features and weighs 0. A text is scored whole, and takes a task
-    about 100 bytes per word. Repeated rows are documents of their own, with neighbouring ranks. A
+    about 150 bytes per word. Repeated rows are documents of their own, with neighbouring ranks. A
     null id is the smallest, and has the noise of an empty one. Other columns are ignored, and an
     empty table gives no rows.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie between 0 and 100")
-    weighed = weigh_documents(docs, bucket_gains(docs, target, features), features)
+    gains = bucket_gains(count_features(docs, features), count_features(target, features))
+    weighed = weigh_documents(docs, gains, features)
     noisy = weighed.withColumn("score", F.col("weight") + _gumbel_noise(F.col("doc_id"), seed))
     # Numbered rows leave no equal keys, so even copies of one row are sorted by many tasks.
     scored = store(noisy.withColumn("row", F.monotonically_increasing_id()))
