@@ -1,5 +1,6 @@
 """Whole-number BM25 scores of a block of items against a tile of documents, by matrix products."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,22 +48,22 @@ class ItemBlock(NamedTuple):
     columns: np.ndarray
 
 
-def document_tile(
-    ids: np.ndarray, lengths: np.ndarray, owners: np.ndarray, uses: np.ndarray
-) -> DocumentTile:
-    """The tile of documents in which ``owners`` gives the place of each used term's document."""
-    order = np.argsort(ids, kind="stable")
-    cells, tf = np.unique(uses * len(ids) + np.argsort(order)[owners], return_counts=True)
-    terms, df = np.unique(cells // len(ids), return_counts=True)
-    holders = _narrow(cells % len(ids))
-    return DocumentTile(ids[order], lengths[order], terms, df, holders, _narrow(tf))
+def document_tile(documents: Iterable[tuple]) -> DocumentTile:
+    """The tile of documents, each given as its id, its length, its terms and their frequencies."""
+    ids, lengths, held, counts = zip(*sorted(documents, key=lambda document: document[0]))
+    uses, holders = np.concatenate(held), owners_of(offsets_of(list(map(len, held))))
+    order = np.argsort(uses, kind="stable")
+    postings = _narrow(holders[order]), _narrow(np.concatenate(counts)[order])
+    terms, df = np.unique(uses, return_counts=True)
+    return DocumentTile(np.array(ids), np.array(lengths), terms, df, *postings)
 
 
-def item_block(items: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> ItemBlock:
-    """The block of distinct pairs of an item and a weighted term."""
-    members, rows = np.unique(items, return_inverse=True)
-    vocabulary, firsts, columns = np.unique(terms, return_index=True, return_inverse=True)
-    return ItemBlock(members, vocabulary, weights[firsts], _narrow(rows), columns.astype(np.int32))
+def item_block(wanted: Mapping[int, set[int]], weights: np.ndarray) -> ItemBlock:
+    """The block of some items, given the terms of each and the weights of all terms."""
+    uses = np.array([term for terms in wanted.values() for term in terms], np.int32)
+    rows = owners_of(offsets_of(list(map(len, wanted.values()))))
+    terms, columns = np.unique(uses, return_inverse=True)
+    return ItemBlock(np.array(list(wanted)), terms, weights[terms], _narrow(rows), _narrow(columns))
 
 
 def impacts(tile: DocumentTile, n_docs: int, n_terms: int, bm25: Bm25) -> np.ndarray:

@@ -8,10 +8,11 @@ shuffled, so a term that most documents hold makes no task larger. Only each til
 import io
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +26,16 @@ from forecourt.llm.impact_tiles import (
     item_block,
     scores,
 )
-from forecourt.llm.runs import run_offsets
 from forecourt.llm.stages import store
-from forecourt.llm.terms import terms
-from forecourt.operators.dictionary import Dictionary
+from forecourt.llm.terms import split_terms
 from forecourt.operators.joins import lookup
-from forecourt.operators.ordering import ranked, running_totals
+from forecourt.operators.ordering import running_totals
 
 DOCUMENTS_PER_TILE = 1024
 # The fewer items a block has, the fewer of its vocabulary's columns are zero for each.
 ITEMS_PER_BLOCK = 64
-# A sent term takes at most 21 bytes.
-TERMS_PER_SCAN = 1_000_000
+# With so much item text, some 20,000 questions, the products cost far more than reading the corpus.
+BYTES_PER_SCAN = 4 << 20
 _TASKS_PER_MERGE = 256
 
 
@@ -46,97 +45,98 @@ def search_documents(
     k: int = 10,
     bm25: Bm25 = Bm25(),
     tile_size: int = DOCUMENTS_PER_TILE,
-    terms_per_scan: int = TERMS_PER_SCAN,
+    bytes_per_scan: int = BYTES_PER_SCAN,
 ) -> DataFrame:
     """Each item's ``k`` best documents, as ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
     A score adds up, over the item's distinct terms, the term's weight in thousandths times its
-    impact in millionths. Only scores above 0 are hits, and ties go to the smaller ``doc_id``. Items
-    go past the tiles in as many scans as it takes to send about ``terms_per_scan`` at a time.
+    impact in millionths. Only scores above 0 are hits, and ties go to the smaller ``doc_id``. The
+    corpus is scanned once per ``bytes_per_scan`` of item text, which bounds all that is broadcast.
 
     Null and empty texts have no terms and take no part, nor do rows without an id. A text counts
     whole, and takes a task about 100 bytes per term. Repeated documents each count and can each be
     listed, while rows that share an ``item_id`` are one item. Other columns are ignored. If either
     table is empty, so is the result.
     """
-    named = items.where(F.col("item_id").isNotNull())
-    asked = store(named.select("item_id", F.explode(terms(F.col("text"))).alias("word")).distinct())
-    numbered = ranked(asked.select("word").distinct(), [], ["word"])
-    vocabulary = store(numbered.select("word", F.col("rank").alias("term")))
-    tiles = store(_tiles(docs, Dictionary(vocabulary.toDF("word", "value")), tile_size))
-    n_docs, n_terms = tiles.agg(*(F.zeroifnull(F.sum(n)) for n in ("n_docs", "n_terms"))).head()
-
-    holdings = tiles.select(F.inline(F.arrays_zip("terms", "df"))).toDF("term", "df")
-    weight = F.floor(1000 * F.log((2 * n_docs + 2) / (2 * F.sum("df") + 1))).alias("weight")
-    weights = store(holdings.groupBy("term").agg(weight).join(vocabulary, "term"))
-    # An item's number is the count of all terms before it, which also tells its scan.
-    sizes = running_totals(asked.groupBy("item_id").count(), [], ["item_id"], "count")
-    numbers = store(sizes.select("item_id", F.col("preceding").alias("item")))
-    pairs = lookup(lookup(asked, weights, ["word"]), numbers, ["item_id"])
-    pairs = store(pairs.select("item", "term", "weight"))
+    texts = store(items.select("item_id", "text").dropna().distinct())
+    sizes = texts.groupBy("item_id").agg(F.sum(F.octet_length("text") + 1).alias("size"))
+    # An item's number is the count of all bytes before it, which also tells its scan.
+    placed = running_totals(sizes, [], ["item_id"], "size")
+    numbers = store(placed.select("item_id", F.col("preceding").alias("item")))
+    numbered = lookup(texts, numbers, ["item_id"]).select("item", "text")
 
     def scan(first: int) -> DataFrame:
-        sent = pairs.where(F.col("item").between(first, first + terms_per_scan - 1))
-        return _scan(tiles, _blocks(sent.toArrow()), (n_docs, n_terms, bm25), k)
+        asked = numbered.where(F.col("item").between(first, first + bytes_per_scan - 1))
+        return _scan(docs, asked.toArrow(), k, bm25, tile_size)
 
-    found = reduce(DataFrame.union, map(scan, range(0, max(asked.count(), 1), terms_per_scan)))
+    last = numbers.agg(F.max("item")).head()[0] or 0
+    found = reduce(DataFrame.union, map(scan, range(0, last + 1, bytes_per_scan)))
     return found.join(numbers, "item").select("item_id", "rank", "doc_id", "score")
 
 
-def _tiles(docs: DataFrame, vocabulary: Dictionary, tile_size: int) -> DataFrame:
-    """One row per tile: its ``postings``, and the counts that corpus statistics are summed from."""
+def _scan(docs: DataFrame, asked: pa.Table, k: int, bm25: Bm25, tile_size: int) -> DataFrame:
+    """The stored best hits of the numbered items in ``asked``."""
+    context, vocabulary, wanted = docs.sparkSession.sparkContext, {}, {}
+    for item, words in zip(asked["item"].to_pylist(), split_terms(asked["text"])):
+        numbers = (vocabulary.setdefault(word, len(vocabulary)) for word in words)
+        wanted.setdefault(item, set()).update(numbers)
+    shared_vocabulary = context.broadcast(vocabulary)
+    tiles = store(_tiles(docs, shared_vocabulary, tile_size))
+    shared_vocabulary.destroy()
 
-    def to_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            worded = batch.filter(batch["length"].to_numpy() > 0)
-            for start in range(0, len(worded), tile_size):
-                ids, lengths, uses = worded.slice(start, tile_size).columns
-                owners = np.repeat(np.arange(len(ids)), uses.value_lengths())
-                tile = document_tile(*map(np.asarray, (ids, lengths, owners, uses.flatten())))
-                content = io.BytesIO()
-                np.savez(content, **tile._asdict())
-                row = len(ids), tile.lengths.sum(), tile.terms, tile.df, content.getvalue()
-                yield pa.record_batch([pa.array([cell]) for cell in row], names)
+    n_docs, n_terms = tiles.agg(*(F.zeroifnull(F.sum(n)) for n in ("n_docs", "n_terms"))).head()
+    held = tiles.select(F.inline(F.arrays_zip("terms", "df"))).groupBy("terms").sum("df").toArrow()
+    df = np.bincount(held[0].to_numpy(), held[1].to_numpy(), len(vocabulary))
+    weights = np.floor(1000 * np.log((2 * n_docs + 2) / (2 * df + 1))).astype(np.int64)
+    # Plain tuples load on executors that lack this package.
+    groups = batched(wanted.items(), ITEMS_PER_BLOCK)
+    blocks = context.broadcast([tuple(item_block(dict(some), weights)) for some in groups])
+    found = store(_best(_tile_hits(tiles, blocks, (n_docs, n_terms, bm25), k), k))
+    blocks.destroy()
+    return found
 
-    names = ["n_docs", "n_terms", "terms", "df", "postings"]
-    named = docs.where(F.col("doc_id").isNotNull())
-    words = named.select(F.col("doc_id").cast("bigint"), terms(F.col("text")).alias("words"))
-    known = vocabulary.translate(words, F.col("words"), "uses", unknown="drop")
-    return known.select("doc_id", F.size("words").alias("length"), "uses").mapInArrow(
-        to_tiles,
-        "n_docs bigint, n_terms bigint, terms array<bigint>, df array<bigint>, postings binary",
-    )
 
+def _tiles(docs: DataFrame, vocabulary: Broadcast, tile_size: int) -> DataFrame:
+    """One row per tile: its ``postings``, and the counts that corpus statistics are summed from."""
 
-def _blocks(pairs: pa.Table) -> list[tuple]:
-    """The fields of the item blocks. Plain tuples load on executors that lack this package."""
-    columns = [column.to_numpy() for column in pairs.sort_by("item").columns]
-    bounds = [*run_offsets(columns[0])[:-1:ITEMS_PER_BLOCK], len(pairs)]
-    parts = ([column[start:stop] for column in columns] for start, stop in pairwise(bounds))
-    return [tuple(item_block(*part)) for part in parts]
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for doc_id, words in zip(batch["doc_id"].to_pylist(), split_terms(batch["text"])):
+                if words and doc_id is not None:
+                    uses = np.fromiter(map(vocabulary.value.get, words, repeat(-1)), np.int32)
+                    yield doc_id, len(words), *np.unique(uses[uses >= 0], return_counts=True)
 
+    def to_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in map(document_tile, batched(counted(batches), tile_size)):
+            content = io.BytesIO()
+            np.savez(content, **tile._asdict())
+            row = len(tile.ids), tile.lengths.sum(), tile.terms, tile.df, content.getvalue()
+            yield pa.record_batch([pa.array([cell]) for cell in row], names)
+
+    names = ["n_docs", "n_terms", "terms", "df", "postings"]
+    schema = "n_docs bigint, n_terms bigint, terms array<int>, df array<bigint>, postings binary"
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(to_tiles, schema)
 
-def _scan(tiles: DataFrame, blocks: list[tuple], corpus: tuple, k: int) -> DataFrame:
-    """The stored best hits of some items, merged first among neighbouring tasks."""
-    shared = tiles.sparkSession.sparkContext.broadcast(blocks)
 
+def _tile_hits(tiles: DataFrame, blocks: Broadcast, corpus: tuple, k: int) -> DataFrame:
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in (cell for batch in batches for cell in batch["postings"]):
             tile = DocumentTile(**np.load(io.BytesIO(cell.as_py())))
             impact = impacts(tile, *corpus)
-            for block in map(ItemBlock._make, shared.value):
+            for block in map(ItemBlock._make, blocks.value):
                 matrix = scores(block, tile, impact)
                 rows, columns = best_cells(matrix, k)
                 hits = [block.items[rows], tile.ids[columns], matrix[rows, columns]]
                 yield pa.record_batch(hits, ["item", "doc_id", "score"])
 
-    def best(hits: DataFrame, *groups: str) -> DataFrame:
-        order = Window.partitionBy(*groups).orderBy(F.desc("score"), "doc_id")
-        return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
     schema = "item bigint, doc_id bigint, score bigint"
-    branch = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
-    hits = tiles.select("postings").mapInArrow(search_tiles, schema).withColumn("branch", branch)
-    found = store(best(best(hits, "item", "branch"), "item"))
-    shared.destroy()
-    return found
+    return tiles.select("postings").mapInArrow(search_tiles, schema)
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    """Rank each item's hits, first among neighbouring tasks so that no group grows large."""
+    hits = hits.withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    for groups in (["item", "branch"], ["item"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), "doc_id")
+        hits = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return hits

@@ -23,7 +23,7 @@ def test_odd_rows_give_the_ranks_of_sql(spark, odd_corpus, either_size):
 
 def test_small_tiles_and_several_scans_change_nothing(spark, tiny_dir):
     docs, asked = (load_table(spark, tiny_dir, name) for name in ("documents", "benchmark"))
-    found = search_documents(docs.repartition(5), asked, tile_size=7, terms_per_scan=500)
+    found = search_documents(docs.repartition(5), asked, tile_size=7, bytes_per_scan=5000)
     assert_same_rows(found, run_sql(LEXICAL_MATCHES, tiny_dir))
 
 
@@ -49,16 +49,16 @@ def test_nothing_in_common_gives_no_rows(spark, texts, asked):
 
 
 def test_scores_stay_exact_beyond_what_a_double_holds():
-    terms, one = np.arange(5000), np.zeros(5000, np.int64)
+    terms = np.arange(5000)
     weights, impact = 10**8 + 2 * terms + 1, 999_999 - 2 * terms
-    tile = impact_tiles.document_tile(np.array([7]), np.array([5000]), one, terms)
-    (found,) = impact_tiles.scores(impact_tiles.item_block(one, terms, weights), tile, impact)[0]
+    tile = impact_tiles.document_tile([(7, 5000, terms, np.ones_like(terms))])
+    ((found,),) = impact_tiles.scores(impact_tiles.item_block({0: {*terms}}, weights), tile, impact)
     expected = sum(int(w) * int(i) for w, i in zip(weights, impact))
     assert int(found) == expected > 2**53
 
 
 def test_length_norms_survive_a_corpus_of_any_size():
-    tile = impact_tiles.document_tile(*map(np.array, ([1], [10**8], [0], [0])))
+    tile = impact_tiles.document_tile([(1, 10**8, [0], [1])])
     impact = impact_tiles.impacts(tile, 10**11, 10**17, impact_tiles.Bm25())
     assert impact.tolist() == [10**9 // (1000 + 8 * 9010)]
 
