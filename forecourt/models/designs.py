@@ -71,7 +71,7 @@ QUICK = Budget(
 
 @dataclass(frozen=True)
 class Variation:
-    """A named change to a network: factors on units and dropout, and its depth and normalization."""
+    """A named change to a network: factors on units and dropout, its depth and its norms."""
 
     name: str
     width: float = 1.0
