@@ -174,6 +174,7 @@ class Shards:
             .select(*dict.fromkeys(["slice", *self._columns, *inputs.sources]))
             .persist()
         )
+        self._slices = {}
 
     def close(self) -> None:
         """Free the cached rows."""
@@ -181,9 +182,11 @@ class Shards:
 
     def rows(self, slices: Sequence[int], variant: int = 1) -> DataFrame:
         """Some slices of every shard. Spark skips the cached batches that hold none of them."""
-        rows = self._rows.where(F.col("slice").isin(*slices))
-        drawn = self._redraw(rows, variant) if self._redraw else rows
-        return drawn.select("slice", *self._columns)
+        if (key := tuple(slices)) not in self._slices:
+            self._slices[key] = self._rows.where(F.col("slice").isin(*slices))
+        if not self._redraw:
+            return self._slices[key]
+        return self._redraw(self._slices[key], variant).select("slice", *self._columns)
 
     def run_pass(
         self, trainer: Trainer, state: State, rate: float | None, label: tuple, variant: int = 1
