@@ -23,7 +23,7 @@ from tests.test_ingest import csv_text, write_archives, zipped
 
 PROSE = ' Первая строка,\r\n"вторая" \\ 3\n4,"\r '
 RECORDS = [{"sell_id": n, "description": PROSE * (n % 4), "price": n / 7} for n in range(600)]
-TRAIN = csv_text("train.csv", *RECORDS, {"sell_id": "none"}, *RECORDS[:2]) + 'a 5" wheel,too few\n'
+TRAIN = csv_text("train.csv", *RECORDS, {"sell_id": "null"}, *RECORDS[:2]) + 'a 5" wheel,too few\n'
 
 
 @given(st.lists(st.sampled_from(['"', '""', ",", "\n", "\r\n", "я", " "])), st.integers(1, 9))
