@@ -45,7 +45,7 @@ def random_rows(count=7):
 def random_weights(network):
     random, start = np.random.default_rng(1), network.initial_weights(1.0, seed=1)
     moved = {key: value + random.normal(0, 0.05, value.shape) for key, value in start.items()}
-    return moved | {FLOOR: start[FLOOR]}
+    return moved | {fixed: start[fixed] for fixed in (FLOOR, "output.unit")}
 
 
 @pytest.mark.parametrize("name", DESIGNS)
