@@ -69,11 +69,11 @@ def search_tiles(
     """
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = None
+        task = None
         for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
             if not row["asks"][0].as_py():
-                shard, branch = _load(row), row["block"][0]
-            elif shard:
+                shard, branch, task = _load(row), row["block"][0], row["task"][0]
+            elif row["task"][0] == task:
                 block = _load(row)
                 rows, ids, scores = search(block, shard)
                 # Negated scores make the plain order of the structs the order wanted.
@@ -107,7 +107,7 @@ def meetings(queries: Blocks, shards: Blocks) -> DataFrame:
 
     held = dealt(shards, F.sequence(block * lanes, block * lanes + lanes - 1), False)
     asking = dealt(queries, F.sequence(block % lanes, F.lit(tasks - 1), F.lit(lanes)), True)
-    return held.union(asking).repartitionById(tasks, "task").sortWithinPartitions("asks")
+    return held.union(asking).repartitionById(tasks, "task").sortWithinPartitions("task", "asks")
 
 
 def _merge(lists: DataFrame, branches: int, k: int) -> DataFrame:
