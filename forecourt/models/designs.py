@@ -128,7 +128,9 @@ def multimodal_design(
     """
     vectors = {"vector": VECTOR_SIZE, "photo": photo_width + 1}
     dropout, normalized = (LIGHT_DROPOUT, FIRST) if budget.light else (JOINT_DROPOUT, JOINT)
-    network = replace(_network(slots, vectors, dropout, budget), normalized=(normalized,))
+    network = _network(slots, vectors, dropout, budget)
+    # What photos tell is faint, and is found sooner by weights that start at their usual size.
+    network = replace(network, normalized=(normalized,), start_gain=1.0)
     changes = {"batch_size": Stage().batch_size} if budget.light and not view else {"view": view}
     *earlier, last = (replace(stage, **changes) for stage in MULTIMODAL_STAGES)
     return budget.design(network, [*earlier, replace(last, view=last_view or view)])

@@ -36,8 +36,6 @@ _UNNORMALIZED = {"scale": 1, "shift": 0, "mean": 0, "variance": 1}
 _VARIANCE_FLOOR = 1e-3
 # The last layer has to grow this large, beside which Adam's steps of a fixed size shake it little.
 _TYPICAL_ACTIVATION = 10
-# Random weights are noise that training has to undo, so they start at this share of the usual size.
-_START_GAIN = 0.3
 _SCORING_ROWS = 512
 
 
@@ -48,7 +46,8 @@ class Network:
     It reads ``hot_slots`` and the columns in ``widths``: ``numbers`` and any further vectors.
     ``units`` and ``dropout`` are keyed by layer. A vector's layer has the vector's name, and
     further joint layers have names that start like the first. All hidden layers are rectified, and
-    those in ``normalized`` are then batch-normalized (Ioffe and Szegedy, 2015).
+    those in ``normalized`` are then batch-normalized (Ioffe and Szegedy, 2015). Random weights are
+    noise that training has to undo, so they start at ``start_gain`` times their usual size.
     """
 
     slots: int
@@ -56,6 +55,7 @@ class Network:
     units: Mapping[str, int]
     dropout: Mapping[str, float]
     normalized: Sequence[str] = (FIRST,)
+    start_gain: float = 0.3
 
     @property
     def inputs(self) -> list[str]:
@@ -77,7 +77,7 @@ class Network:
         for name, feeds in self._feeds.items():
             width = sum(map(units.get, feeds)) or self.widths.get(name, self.widths["numbers"])
             shape, deviation = (width, units[name]), np.sqrt(2 / (width + units[name]))
-            weights[f"{name}.kernel"] = random.normal(0, _START_GAIN * deviation, shape)
+            weights[f"{name}.kernel"] = random.normal(0, self.start_gain * deviation, shape)
             parts = {"bias": 0} | (_UNNORMALIZED if name in self.normalized else {})
             weights |= {f"{name}.{part}": np.full(shape[1], value) for part, value in parts.items()}
         unit = typical_price / width / _TYPICAL_ACTIVATION

@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ MAX_STATE_BYTES = 1 << 30
 
 # The slice of the rows that weights are judged on.
 _JUDGED = -1
+# At a rate this low, shards drift apart so slowly that every other averaging can be left out.
+_CALM_RATE = 0.002
 # Prices further below the typical one, in deviations of their logarithm, are taken as mistyped.
 _FLOOR_DEVIATIONS = 4
 
@@ -198,7 +201,8 @@ class Shards:
         """
         seed, sums = (self._seed, *label), np.zeros(4)
         turns = np.random.default_rng(seed).permutation(self.rounds if rate else 0).tolist()
-        for number, slices in enumerate([[_JUDGED, *turns[:1]], *([turn] for turn in turns[1:])]):
+        first, *later = batched(turns, 1 if rate > _CALM_RATE else 2) if rate else [()]
+        for number, slices in enumerate([(_JUDGED, *first), *later]):
             rows = self.rows(slices, variant)
             total = self._run_round(rows, trainer, state, rate, (*seed, number))
             slot_rows, sums = state[SLOT_ROWS].copy(), sums + total["sums"]

@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import as_lists
+from forecourt.functions.arrays import as_lists, keep_freed_memory
 from forecourt.operators.dictionary import Dictionary
 from forecourt.operators.partials import merged_partials
 from forecourt.session import computed_once, run_together
@@ -113,11 +113,14 @@ class TextVectorizer(Estimator):
 
         def count_pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             """The pairs of terms, then a row of each term's texts and one of all texts."""
+            keep_freed_memory()
             counts = np.zeros((terms + 2, terms))
             for uses, _ in (part for batch in batches for part in _presence(batch["codes"], terms)):
                 # A long text has many more pairs, but no more say.
                 say = np.ceil(_STEPS / np.maximum(uses.sum(axis=1, keepdims=True), 1))
-                counts += np.vstack([uses.T @ (uses * say), uses.sum(0), np.full(terms, len(uses))])
+                counts[:-2] += uses.T @ (uses * say)
+                counts[-2] += uses.sum(axis=0)
+                counts[-1] += len(uses)
             return counts
 
         nothing, tasks = count_pairs([]), dataset.rdd.getNumPartitions()
