@@ -40,10 +40,13 @@ def score_documents(
 
     Tokens are the words, with A to Z in lower case, and one end; a null text has only the end. All
     unknown words count as one. Repeated rows are counted and scored as often as they come, and a
-    null ``doc_id`` is passed on. With nothing to learn from, both scores are 0.
+    null ``doc_id`` is passed on. With nothing to learn from, all scores are 0. Other columns are
+    ignored, and an empty table gives no rows.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (the log10 probability under add-half unigrams) and ``score`` (under the model).
+    The model knows its training texts by heart, so ``deleted_score`` leaves a row's own counts out.
+    That makes all rows comparable, and texts that the corpus repeats stand out by their high value.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
@@ -87,31 +90,40 @@ def score_corpus(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
     """The result of :func:`score_documents`, for given counts and weights."""
     documents, tokens, outcomes = corpus.documents, corpus.tokens, corpus.vocabulary + 1
 
-    def score(block: Block, counted: Counted) -> pa.Table:
-        counts, starts = [found for _, found in counted], block.offsets[:-1]
+    def mixed(block: Block, counts, documents, tokens) -> np.ndarray:
         buckets, estimates = _estimates(block, counts, documents, tokens)
         components = zip(weights.T, [1 / outcomes, *estimates])
-        mixed = sum(weight[buckets] * estimate for weight, estimate in components)
+        chances = sum(weight[buckets] * estimate for weight, estimate in components)
+        return np.add.reduceat(np.log10(chances), block.offsets[:-1])
+
+    def score(block: Block, counted: Counted) -> pa.Table:
+        starts, lengths = block.offsets[:-1], np.diff(block.offsets)
+        owners, counts, others = owners_of(block.offsets), [], []
+        for groups, found in counted:
+            counts.append(found)
+            others.append(found - _own_counts(groups, owners) * block.trains[owners])
+        other_tokens = (tokens - lengths * block.trains)[owners]
         base = (counts[0] + 0.5) / (tokens + 0.5 * outcomes)
         return pa.table(
             {
                 "doc_id": block.ids,
-                "n_tokens": np.diff(block.offsets),
+                "n_tokens": lengths,
                 "n_known": np.add.reduceat(counts[0] > 0, starts, dtype=np.int64),
                 "train_tokens": np.full(len(starts), tokens),
                 "base_score": np.add.reduceat(np.log10(base), starts),
-                "score": np.add.reduceat(np.log10(mixed), starts),
+                "score": mixed(block, counts, documents, tokens),
+                "deleted_score": mixed(block, others, documents - block.trains, other_tokens),
             }
         )
 
     return corpus.per_block(
         score,
         "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
-        "base_score double, score double",
+        "base_score double, score double, deleted_score double",
     )
 
 
-def _estimates(block: Block, counts, documents: int, tokens) -> tuple[np.ndarray, list[np.ndarray]]:
+def _estimates(block: Block, counts, documents, tokens) -> tuple[np.ndarray, list[np.ndarray]]:
     """Every token's bucket, and its maximum-likelihood estimate under each order.
 
     A context is seen as often as the n-gram that ends one token earlier, so it needs no lookup.

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -68,7 +69,23 @@ def test_counts_and_scores_equal_those_from_dictionaries(fitted):
         mixtures = (components(token, counts, contexts, outcomes) for token in grams(text))
         score = sum(math.log10(weights[bucket] @ parts) for bucket, parts in mixtures)
         assert row[1:4] == (len(known), np.count_nonzero(known), total)
-        assert row[4:] == pytest.approx((base, score))
+        assert (row.base_score, row.score) == pytest.approx((base, score))
+
+
+def test_the_deleted_score_comes_from_the_counts_of_all_other_documents(fitted):
+    corpus, weights = fitted
+    rows, outcomes = sorted(score_corpus(corpus, weights).collect()), corpus.vocabulary + 1
+    for row, text in zip(rows, TEXTS, strict=True):
+        others = counts_of(other for i, other in enumerate(TEXTS) if trains(i) and i != row.doc_id)
+        mixtures = (components(token, *others, outcomes) for token in grams(text))
+        expected = sum(math.log10(weights[bucket] @ parts) for bucket, parts in mixtures)
+        assert row.deleted_score == pytest.approx(expected)
+        assert trains(row.doc_id) or row.deleted_score == row.score
+
+
+def test_without_other_documents_the_deleted_score_is_that_of_the_uniform_distribution(spark):
+    (row,) = score_documents(documents(spark, ["a b a"]), F.lit(True)).collect()
+    assert row.deleted_score == pytest.approx(4 * math.log10(1 / 4))
 
 
 def test_weights_maximise_the_likelihood_of_each_deleted_document(fitted):
@@ -97,9 +114,9 @@ def test_no_weight_goes_to_a_context_that_was_never_seen(fitted):
     assert ((weights > 0) == (np.arange(4) <= np.arange(len(weights))[:, None] // 64)).all()
 
 
-def test_with_nothing_to_learn_from_both_scores_are_zero(spark):
+def test_with_nothing_to_learn_from_all_scores_are_zero(spark):
     rows = score_documents(documents(spark, ["a b", None]), F.lit(None), order=2).collect()
-    assert sorted(rows) == [(0, 3, 0, 0, 0.0, 0.0), (1, 1, 0, 0, 0.0, 0.0)]
+    assert sorted(rows) == [(0, 3, 0, 0, 0.0, 0.0, 0.0), (1, 1, 0, 0, 0.0, 0.0, 0.0)]
 
 
 def test_the_model_beats_unigrams_on_held_out_documents(spark, small_dir):
@@ -107,5 +124,6 @@ def test_the_model_beats_unigrams_on_held_out_documents(spark, small_dir):
     sizes = {doc["doc_id"]: len(words(doc["text"])) + 1 for doc in docs}
     rows = jobs.language_model_scores(spark, small_dir).collect()
     assert {row.doc_id: row.n_tokens for row in rows} == sizes
+    assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 1) for row in rows)
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9
