@@ -127,7 +127,8 @@ class TrainingRun:
         folder, rows = self.saved.model_folder(name), self.attribute_examples
         if is_done(self.spark, folder):
             return Fitted(name, self.saved.model(name), rows)
-        booster = BoostedTrees(self._slots, self.budget.trees, self.seed, f"{self.folder}/{name}")
+        blocks = f"{self.folder}/{name}"
+        booster = BoostedTrees(self._slots, self.budget.trees, self.seed, blocks, self._first_slots)
         model = booster.fit(rows if fitted_on is None else rows.where(fitted_on))
         model.save_files(self.spark, folder)
         mark_done(self.spark, folder)
@@ -247,6 +248,11 @@ class TrainingRun:
     def _slots(self) -> int:
         return self.sets.encoding.layout.count()
 
+    @computed_once
+    def _first_slots(self) -> list[int]:
+        firsts = self.sets.encoding.layout.groupBy("column_name").min("slot").collect()
+        return sorted(slot for _, slot in firsts)
+
     def _claim(self, folder: str, tables: Sequence[str], **settings) -> None:
         files = storage.fingerprint(self.spark, self.data_dir, tables)
         storage.claim(self.spark, folder, settings | {"tables": tables, "files": files})

@@ -12,12 +12,12 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED
+from forecourt.models.slot_bundles import SLOTS_PER_BUNDLE, SlotBundles
 from forecourt.operators.splits import HOLDOUT, TRAIN
 from forecourt.operators.training_sets import NUMBER_COLUMNS
 from forecourt.sources import storage
@@ -25,7 +25,7 @@ from forecourt.sources.persistence import Persistent
 from forecourt.sources.storage import read_bytes, save_table, write_bytes
 from forecourt.sources.tables import small_table
 
-_CANDIDATE_SPLITS = 64
+_CANDIDATE_SPLITS = SLOTS_PER_BUNDLE + 1
 # Spark holds four bytes for each feature of each row.
 _CELLS_PER_TASK, _LEAST_TASKS = 1 << 25, 4
 # A factor on residuals that leaves no split with the least gain, and a weight of no account.
@@ -36,7 +36,8 @@ _SHRINKING, _LEAST_GAIN, _BALLAST_WEIGHT = 2.0**-60, 1e-15, 2.0**-20
 class TreeSettings:
     """Boosting ends at ``max_trees``, or ``patience`` trees after the lowest hold-out MAPE.
 
-    A stop costs at most the ``block_trees`` that are fitted together.
+    A stop costs at most the ``block_trees`` that are fitted together. Of each attribute's levels,
+    the ``common_levels`` commonest have indicators of their own, and the others share features.
     """
 
     depth: int = 8
@@ -45,6 +46,7 @@ class TreeSettings:
     patience: int = 500
     min_leaf_rows: int = 5
     block_trees: int = 50
+    common_levels: int = 256
 
 
 class CurvePoint(NamedTuple):
@@ -62,9 +64,11 @@ class BoostedTreesModel(Model, Persistent):
     ``transform`` adds their ``prediction``, in the JVM and without a shuffle.
     """
 
-    def __init__(self, ensemble: GBTRegressionModel, curve: Sequence[CurvePoint]):
+    def __init__(
+        self, ensemble: GBTRegressionModel, curve: Sequence[CurvePoint], bundles: SlotBundles
+    ):
         super().__init__()
-        self.ensemble, self.curve = ensemble, curve
+        self.ensemble, self.curve, self.bundles = ensemble, curve, bundles
 
     def curve_table(self, spark: SparkSession) -> DataFrame:
         """The curve, with ``is_best`` marking the number of trees kept."""
@@ -76,21 +80,24 @@ class BoostedTreesModel(Model, Persistent):
         )
 
     def importances(self, layout: DataFrame) -> DataFrame:
-        """Each ``attribute``'s share of the trees' gain. A category's indicators are added up."""
+        """Each ``attribute``'s share of the trees' gain. A category's bundles are added up."""
         spark, used = layout.sparkSession, self.ensemble.featureImportances
         shares = zip(used.indices.tolist(), used.values.tolist(), strict=True)
         gains = small_table(spark, shares, "feature int, share double")
         numbers = enumerate(name.removeprefix("z_") for name in NUMBER_COLUMNS)
+        leading = enumerate((slots[0] for slots in self.bundles.slots), start=len(NUMBER_COLUMNS))
+        bundled = layout.join(small_table(spark, leading, "feature int, slot int"), "slot", "left")
         features = small_table(spark, numbers, "feature int, attribute string").union(
-            layout.select(F.col("slot") + len(NUMBER_COLUMNS), "column_name")
+            bundled.select("feature", "column_name")
         )
         named = features.join(gains, "feature", "left").fillna({"share": 0.0})
         return named.groupBy("attribute").agg(F.sum("share").alias("importance"))
 
     def save_files(self, spark: SparkSession, folder: str) -> "BoostedTreesModel":
-        """Write the trees and the curve."""
+        """Write the trees, the curve and the bundles."""
         self.ensemble.write().overwrite().save(f"{folder}/ensemble")
         write_bytes(spark, f"{folder}/curve.json", json.dumps(self.curve).encode())
+        write_bytes(spark, f"{folder}/bundles.json", json.dumps(self.bundles.slots).encode())
         return self
 
     @classmethod
@@ -98,16 +105,20 @@ class BoostedTreesModel(Model, Persistent):
         """Read a model written by :meth:`save_files`."""
         points = json.loads(read_bytes(spark, f"{folder}/curve.json"))
         curve = [CurvePoint(*point) for point in points]
-        return cls(GBTRegressionModel.load(f"{folder}/ensemble"), curve)
+        bundles = SlotBundles(json.loads(read_bytes(spark, f"{folder}/bundles.json")))
+        return cls(GBTRegressionModel.load(f"{folder}/ensemble"), curve, bundles)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = _with_features(dataset, self.ensemble.numFeatures - len(NUMBER_COLUMNS))
+        rows = self.bundles.with_features(dataset)
         price = F.exp("prediction").alias("prediction")
         return self.ensemble.transform(rows).select(*dataset.columns, price)
 
 
 class BoostedTrees(Estimator):
-    """Fits on examples with ``split``, ``price`` and ``copies``. Every slot is a feature.
+    """Fits on examples with ``split``, ``price`` and ``copies``.
+
+    ``first_slots`` tells where each attribute's run of slots begins, of which a row has at most
+    one. Without it, no two slots share a feature. A level too rare to fill a leaf counts as unseen.
 
     Given a ``folder``, it saves each block there and takes up those that an earlier fit has saved.
     The trees depend on the examples alone, not on their order or partitioning.
@@ -119,9 +130,11 @@ class BoostedTrees(Estimator):
         settings: TreeSettings = TreeSettings(),
         seed: int = SEED,
         folder: str | None = None,
+        first_slots: Sequence[int] | None = None,
     ):
         super().__init__()
         self.slots, self.settings, self.seed, self.folder = slots, settings, seed, folder
+        self.first_slots = first_slots
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         settings, spark = self.settings, dataset.sparkSession
@@ -129,12 +142,19 @@ class BoostedTrees(Estimator):
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(storage.shared_folder(spark))
         priced, is_training = dataset.where("price > 0"), F.col("split") == TRAIN
-        if not (cells := priced.where(is_training).count() * (self.slots + len(NUMBER_COLUMNS))):
+        if not (n_rows := priced.where(is_training).count()):
             raise ValueError("There are no training rows with a positive price")
-        tasks = max(math.ceil(cells / _CELLS_PER_TASK), _LEAST_TASKS)
+        bundles = SlotBundles.fit(
+            priced.where(is_training),
+            n_rows,
+            self.first_slots or range(self.slots),
+            settings.common_levels,
+            settings.min_leaf_rows,
+        )
+        tasks = max(math.ceil(n_rows * bundles.width / _CELLS_PER_TASK), _LEAST_TASKS)
         order = F.xxhash64("price", "copies", "numbers", "hot_slots").alias("order")
         kept = ["split", "price", "copies", "features", order, F.lit(0.0).alias("margin")]
-        rows = _with_features(priced, self.slots).select(*kept)
+        rows = bundles.with_features(priced).select(*kept)
 
         blocks, stored = self._saved_blocks(spark), None
         curve = [point for block in blocks for point in block.curve]
@@ -145,10 +165,10 @@ class BoostedTrees(Estimator):
             rows = save_table(rows, stored, "margins")
             if stale:
                 storage.delete_own_folder(spark, stale)
-            training = rows.where(is_training).repartition(tasks, "order")
+            training = bundles.declared(rows.where(is_training)).repartition(tasks, "order")
             ensemble = self._fit_block(training.sortWithinPartitions("order"), len(curve))
             points = _curve(ensemble, rows.where(F.col("split") == HOLDOUT), len(curve))
-            blocks.append(BoostedTreesModel(ensemble, points))
+            blocks.append(BoostedTreesModel(ensemble, points, bundles))
             if self.folder and self._goes_on([*curve, *points]):
                 blocks[-1].save_files(spark, self._block_folder(len(blocks)))
                 storage.mark_done(spark, self._block_folder(len(blocks)))
@@ -158,7 +178,7 @@ class BoostedTrees(Estimator):
         measured = [point for point in curve if point.mape is not None]
         best = min(measured, key=lambda point: point.mape, default=curve[-1])
         ensembles = [block.ensemble for block in blocks]
-        return BoostedTreesModel(_joined(spark, ensembles, slice(best.n_trees)), curve)
+        return BoostedTreesModel(_joined(spark, ensembles, slice(best.n_trees)), curve, bundles)
 
     def _goes_on(self, curve: Sequence[CurvePoint]) -> bool:
         settings = self.settings
@@ -196,8 +216,8 @@ class BoostedTrees(Estimator):
     def _saved_blocks(self, spark: SparkSession) -> list[BoostedTreesModel]:
         blocks = []
         if self.folder:
-            settings = asdict(self.settings) | {"slots": self.slots, "seed": self.seed}
-            storage.claim(spark, self.folder, settings)
+            layout = {"slots": self.slots, "first_slots": self.first_slots}
+            storage.claim(spark, self.folder, asdict(self.settings) | layout | {"seed": self.seed})
             while storage.is_done(spark, folder := self._block_folder(len(blocks) + 1)):
                 blocks.append(BoostedTreesModel.load_files(spark, folder))
         return blocks
@@ -217,18 +237,6 @@ def stopping_point(curve: Sequence[CurvePoint], patience: int) -> int | None:
     return None
 
 
-def _with_features(examples: DataFrame, slots: int) -> DataFrame:
-    """Add the sparse vector ``features``: the numbers, then an indicator for each slot."""
-    numbers = {name: F.col("numbers")[place] for place, name in enumerate(NUMBER_COLUMNS)}
-    rows = examples.withColumns(numbers | {"_slots": F.col("hot_slots").cast("array<string>")})
-    parts = list(numbers)
-    if slots:
-        names = list(map(str, range(slots)))
-        rows = CountVectorizerModel.from_vocabulary(names, "_slots", "_indicators").transform(rows)
-        parts.append("_indicators")
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
-
-
 def _joined(
     spark: SparkSession,
     ensembles: Sequence[GBTRegressionModel],
