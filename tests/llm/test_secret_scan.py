@@ -27,7 +27,7 @@ FRAGMENTS = [
 
 def by_patterns(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -120,6 +120,16 @@ def test_patterns_match_as_in_python_and_their_spans_all_stay(spark, tmp_path):
         assert [s for s in row.spans.split(",") if s and not s.startswith("random")] == spans
 
 
+def test_an_assignment_spans_its_name_and_only_its_value_is_redacted(spark):
+    docs = documents(spark, ["😀 Token = 'hunter22'", "0" * 23 + "apikey:abcdef"])
+    assert [row.spans for row in sorted(scan_secrets(docs).collect())] == [
+        [(2, 19, "assign", 11)],
+        [(0, 24, "hex", 0), (23, 36, "assign", 30)],
+    ]
+    redacted = [row.text for row in sorted(redact_secrets(docs).collect())]
+    assert redacted == ["😀 Token = '[REDACTED]'", "[REDACTED]pikey:[REDACTED]"]
+
+
 def test_the_battery_computes_the_textbook_statistics(spark):
     token = "9f3a07c1be52d8460fa9e1375c0b2d68e4a7"
     result = spark.range(1).select(run_battery(F.lit(token))).head()[0]
