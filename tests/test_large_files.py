@@ -3,8 +3,10 @@
 import csv
 import hashlib
 import io
+import random
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -52,6 +54,18 @@ def test_many_tasks_parse_one_member_into_the_same_records(spark, tmp_path):
     assert tasks[0] == 1 < tasks[1]
 
 
+def test_a_large_member_is_stored_in_row_groups_of_a_few_chunks(spark, tmp_path):
+    noise, file = random.Random(0), tmp_path / "delivery.zip"
+    records = ({"sell_id": n, "description": noise.randbytes(20_000).hex()} for n in range(1000))
+    with zipfile.ZipFile(file, "w") as archive:
+        archive.writestr("train.csv", csv_text("train.csv", *records))
+    found = listing_csv.zipped_records(LargeZip(spark, str(file)))
+    stored = [pq.read_metadata(location) for location in found.inputFiles()]
+    sizes = [own.row_group(n).total_byte_size for own in stored for n in range(own.num_row_groups)]
+    assert max(sizes) < 16 << 20 < sum(sizes) / 2
+    assert found.where("problem is null").count() == 1000
+
+
 def write_delivery(file, prefix=b""):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
