@@ -14,7 +14,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from forecourt.plans import ingest, photos, pricing
-from forecourt.sources import csv_chunks, listing_csv, price_files, storage
+from forecourt.sources import csv_chunks, listing_csv, photo_store, price_files, storage
 from forecourt.sources.csv_chunks import cut_records, split_fields
 from forecourt.sources.large_zip import LargeZip
 from forecourt.sources.photo_store import PhotoStore
@@ -181,6 +181,25 @@ def test_listings_go_to_their_pictures_and_no_pixel_moves(
     assert "sell_id" in moved_columns(plans[0]) and "pixels" not in moved_columns(plans[0])
 
 
+def test_well_packed_pictures_are_split_by_their_decoded_size(spark, tmp_path, monkeypatch):
+    picture = {"height": 100, "width": 100, "channels": 1, "pixels": bytes(10_000)}
+    write_table(tmp_path, "photos", [{"sell_id": n} | picture for n in range(400)])
+    file, setting = tmp_path / "photos.parquet", "spark.sql.files.maxPartitionBytes"
+    pq.write_table(pq.read_table(file), file, row_group_size=10, write_statistics=False)
+    write, before, per_task = PhotoStore.write, spark.conf.get(setting), []
+
+    def watched(pictures, *arguments):
+        tasks = pictures.groupBy(F.spark_partition_id()).count()
+        per_task.extend(count for _, count in tasks.collect())
+        return write(pictures, *arguments)
+
+    monkeypatch.setattr(PhotoStore, "write", watched)
+    monkeypatch.setattr(photo_store, "_PIXEL_BYTES_PER_SPLIT", 200_000)
+    store = PhotoStore.copy_of(spark, tmp_path, tmp_path / "store")
+    assert sum(per_task) == store.pictures.count() == 400 and max(per_task) <= 60
+    assert store.spark is spark and spark.conf.get(setting) == before
+
+
 def moved_columns(rows):
     """The names of all columns that a plan shuffles, broadcasts or sorts."""
     names, steps = set(), [rows._jdf.queryExecution().executedPlan().initialPlan()]
