@@ -4,12 +4,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions import pixels
 from forecourt.operators.augmentation import FULL_RECIPE, LIGHT_RECIPE, only_steps
-from forecourt.operators.pictures import LARGE_SIZE, spread_by_work
+from forecourt.operators.pictures import LARGE_SIZE, map_pictures, spread_by_work
 from forecourt.plans import descriptions_sql, photos, preparation_sql
 from forecourt.sources.photos import first_copies, read_pictures
 from forecourt.sources.tables import read_table
@@ -60,6 +61,20 @@ def test_tasks_grow_in_number_with_the_pixels_to_be_made(spark, awkward_dir):
     assert many.rdd.getNumPartitions() > 3000
 
 
+def test_a_task_takes_in_all_its_pictures_before_it_returns_any(spark, monkeypatch):
+    def arriving():
+        for number in range(3):
+            sizes = {"height": [1, 1], "width": [1, 1], "channels": [1, 1]}
+            yield pa.record_batch(sizes | {"pixels": [None, bytes([number])]})
+
+    table, batches = spark.range(0).drop("id"), arriving()
+    monkeypatch.setattr(type(table), "mapInArrow", lambda rows, task, schema: task(batches))
+    results = map_pictures(table, lambda stack, rows: {"blue": stack[:, 0, 0, 0]}, {"blue": "int"})
+    first = next(results)
+    assert next(batches, None) is None
+    assert [own["blue"][0].as_py() for own in (first, *results)] == [None, 0, None, 1, None, 2]
+
+
 def test_the_default_size_is_320_by_240(spark, awkward_dir, stored):
     row = photos.resize_photos(spark, awkward_dir).where("sell_id = 7777").head()
     assert row["pixels_md5"] == digest(pixels.resize(stored[7777][None], 240, 320))
