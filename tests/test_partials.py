@@ -1,5 +1,7 @@
 """What many short tasks cost the driver and their workers."""
 
+import gc
+
 from pyspark import TaskContext
 
 from forecourt.operators.partials import merged_partials
@@ -11,3 +13,11 @@ def test_of_many_results_just_one_reaches_the_driver(spark):
 
     rows = spark.range(1000, numPartitions=40)
     assert merged_partials(rows, 40, lambda own: sum(map(len, own)), added_in_a_task, 8) == 1000
+
+
+def test_workers_do_not_go_through_their_modules_after_every_task(spark):
+    def tracked_objects(batches):
+        list(batches)
+        return len(gc.get_objects())
+
+    assert merged_partials(spark.range(2, numPartitions=2), 2, tracked_objects, max, 8) < 35_000
