@@ -72,7 +72,7 @@ def test_a_task_takes_in_all_its_pictures_before_it_returns_any(spark, monkeypat
     results = map_pictures(table, lambda stack, rows: {"blue": stack[:, 0, 0, 0]}, {"blue": "int"})
     first = next(results)
     assert next(batches, None) is None
-    assert [own["blue"][0].as_py() for own in (first, *results)] == [None, 0, None, 1, None, 2]
+    assert pa.concat_batches([first, *results])["blue"].to_pylist() == [None, None, None, 0, 1, 2]
 
 
 def test_the_default_size_is_320_by_240(spark, awkward_dir, stored):
