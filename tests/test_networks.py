@@ -79,6 +79,23 @@ def test_two_adam_steps_worked_by_hand():
         assert weights_of(state)["second.kernel"] == pytest.approx(np.full((1024, 1), expected))
 
 
+@pytest.mark.parametrize("name", DESIGNS)
+def test_a_step_moves_two_arrays_and_ends_where_moving_each_would(name, monkeypatch):
+    network, rows, random = DESIGNS[name].network, random_rows(), np.random.default_rng((1,))
+    weights, step, moved = network.initial_weights(1.0, seed=1), Adam.step, []
+    expected = starting_state(weights)
+    for batch in map(rows.take, np.array_split(random.permutation(7), 2)):
+        seen = network.forward(weights_of(expected), network.arrays(batch), random)
+        gradients = network.gradients(weights_of(expected), seen, batch["price"].to_numpy())
+        Adam().step(expected, gradients, seen, 0.01)
+        network.constrain(weights_of(expected))
+    monkeypatch.setattr(Adam, "step", lambda *given: moved.append(len(given[2])) or step(*given))
+    result = Trainer(network, Adam(), 4)([rows], starting_state(weights), 0.01, (1,))
+    expected[SLOT_ROWS] = expected[SLOT_ROWS][:, result["slots"]]
+    assert moved == [2, 2]
+    np.testing.assert_equal(result["state"], expected)
+
+
 def test_packed_vectors_give_the_same_prices():
     network, rows = DESIGNS["multimodal"].network, random_rows()
     packed = {name: packed_floats(rows[name]) for name in ("vector", "photo")}
