@@ -312,6 +312,19 @@ def test_results_merged_in_a_tree_equal_those_merged_at_once(examples, monkeypat
         assert in_a_tree.state[name] == pytest.approx(stack, rel=1e-5, abs=1e-7)
 
 
+def test_cached_blocks_spare_converting_rows_and_train_as_those_do(examples, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "150"})
+    design, results, handed_over = DESIGNS["dense"], [], []
+    trainer = Trainer(design.network, design.adam, 64)
+    state = starting_state(design.network.initial_weights(7e5, seed=1))
+    for inputs in (Inputs(examples), Inputs(examples, (), lambda rows, variant: rows)):
+        with closing(Shards(inputs, design.network, Sharding(usual_rounds=8), seed=1)) as sharded:
+            results.append(sharded.run_pass(trainer, state, 0.001, (1, 1)))
+            handed_over.append(sharded.rows(range(sharded.rounds)).count())
+    assert handed_over[0] < 60 and handed_over[1] == 1750 + 999
+    np.testing.assert_equal(*results)
+
+
 def test_every_copy_counts_and_training_needs_no_holdout(examples, tmp_path):
     design = replace(DESIGNS["dense"], stages=[Stage(max_epochs=1)])
     training = examples.where("split = 'train'")
