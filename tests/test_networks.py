@@ -325,6 +325,26 @@ def test_cached_blocks_spare_converting_rows_and_train_as_those_do(examples, con
     np.testing.assert_equal(*results)
 
 
+def test_many_shards_share_tasks_and_still_train_apart(spark, examples, monkeypatch):
+    cores, design = spark.sparkContext.defaultParallelism, DESIGNS["dense"]
+    sharding = Sharding(min_shard_rows=1, usual_shards=32 + cores)
+    trainer = Trainer(design.network, design.adam, 16)
+    state = starting_state(design.network.initial_weights(7e5, seed=1))
+
+    def trained():
+        with closing(Shards(Inputs(examples), design.network, sharding, seed=1)) as sharded:
+            result = sharded.run_pass(trainer, state, 0.01, (1, 1))
+            return result, sharded.rows([0]).rdd.getNumPartitions()
+
+    together, tasks = trained()
+    assert tasks < sharding.usual_shards / 4 + cores
+    monkeypatch.setattr("forecourt.models.shards._FEW_SHARDS", sharding.usual_shards)
+    alone, tasks = trained()
+    assert tasks == sharding.usual_shards and together[:2] == pytest.approx(alone[:2])
+    for name, stack in alone.state.items():
+        assert together.state[name] == pytest.approx(stack, rel=1e-5, abs=1e-7)
+
+
 def test_every_copy_counts_and_training_needs_no_holdout(examples, tmp_path):
     design = replace(DESIGNS["dense"], stages=[Stage(max_epochs=1)])
     training = examples.where("split = 'train'")
