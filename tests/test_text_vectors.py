@@ -5,6 +5,7 @@ import numpy as np
 from forecourt.operators import text_vectors
 from forecourt.operators.text_vectors import TextVectorizer
 from forecourt.sources.tables import small_table
+from tests.support import physical_plan
 
 
 def test_listed_pairs_are_the_upper_half_of_the_matrix_product():
@@ -24,3 +25,13 @@ def test_short_and_long_texts_add_up_to_all_pairs(spark):
     say = np.ceil(4096 / np.maximum(uses.sum(axis=1, keepdims=True), 1))
     counts = np.vstack([uses.T @ (uses * say), uses.sum(axis=0), np.full(64, 90)])
     assert (TextVectorizer(8, 64, 1).fit(texts).topics == text_vectors._topics(counts, 4)).all()
+
+
+def test_counting_pairs_takes_one_python_process_per_task(spark, monkeypatch):
+    read, merged = [], text_vectors.merged_partials
+    monkeypatch.setattr(
+        text_vectors, "merged_partials", lambda *given: read.append(given[0]) or merged(*given)
+    )
+    schema = "words array<string>, numbers array<double>, price double"
+    TextVectorizer(4, 16, 2).fit(small_table(spark, [(["one", "owner"], [0.0], None)], schema))
+    assert "Python" not in physical_plan(read[0])
