@@ -3,10 +3,18 @@
 import numpy as np
 
 from forecourt.operators import text_vectors
+from forecourt.operators.corpus import tokenized
+from forecourt.operators.examples import with_text_vectors
 from forecourt.operators.text_vectors import TextVectorizer
 from forecourt.sources.tables import small_table
 from tests.support import physical_plan
 
+# Made up for the test, with the marks and letters on which splitting and lower-casing could differ.
+DESCRIPTIONS = [
+    None, "", " ,, ", "Один ВЛАДЕЛЕЦ, не бит!", "one_owner's\tcar\r\nno\u00a0rust\x00 ", "ΟΔΟΣ.Α ΟΔΟΣ",
+    "İ 🚗~бит`car{one}", " ".join(map(chr, range(1, 256))),
+]
+
 
 def test_listed_pairs_are_the_upper_half_of_the_matrix_product():
     random, upper = np.random.default_rng(0), np.zeros((40, 40))
@@ -35,3 +43,14 @@ def test_counting_pairs_takes_one_python_process_per_task(spark, monkeypatch):
     schema = "words array<string>, numbers array<double>, price double"
     TextVectorizer(4, 16, 2).fit(small_table(spark, [(["one", "owner"], [0.0], None)], schema))
     assert "Python" not in physical_plan(read[0])
+
+
+def test_examples_carry_the_vectors_of_their_words_as_bytes(spark, either_size, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    schema = "description string, numbers array<double>, price double"
+    texts = small_table(spark, [(text, [0.0], None) for text in DESCRIPTIONS], schema).coalesce(1)
+    words = tokenized(texts.withColumn("text", texts["description"]), "text")
+    model = TextVectorizer(8, 32, 4).fit(words.where("description NOT LIKE 'Один%'"))
+    plain = model.transform(words).select("description", "vector").collect()
+    packed = with_text_vectors(texts, model).select("description", "vector").collect()
+    assert dict(packed) == {text: np.float32(vector).tobytes() for text, vector in plain}
