@@ -6,8 +6,9 @@ from forecourt.operators import text_vectors
 from forecourt.operators.corpus import tokenized
 from forecourt.operators.examples import with_text_vectors
 from forecourt.operators.text_vectors import TextVectorizer
+from forecourt.sources.storage import materialize
 from forecourt.sources.tables import small_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 # Made up for the test, with the marks and letters on which splitting and lower-casing could differ.
 DESCRIPTIONS = [
@@ -54,3 +55,13 @@ def test_examples_carry_the_vectors_of_their_words_as_bytes(spark, either_size,
     plain = model.transform(words).select("description", "vector").collect()
     packed = with_text_vectors(texts, model).select("description", "vector").collect()
     assert dict(packed) == {text: np.float32(vector).tobytes() for text, vector in plain}
+
+
+def test_texts_reach_the_tasks_whole_and_give_the_model_of_their_words(spark):
+    schema = "description string, numbers array<double>, price double"
+    texts = materialize(small_table(spark, [(text, [0.0], None) for text in DESCRIPTIONS], schema))
+    expected = TextVectorizer(8, 32, 4).fit(tokenized(texts))
+    model = TextVectorizer(8, 32, 4, text="description").fit(texts)
+    assert_same_rows(model.words, expected.words)
+    assert (model.topics == expected.topics).all()
+    assert "split(" not in physical_plan(with_text_vectors(texts, model))
