@@ -4,10 +4,13 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from forecourt.operators import dictionary
 from forecourt.operators.dictionary import Dictionary
+from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from forecourt.sources.storage import materialize
+from forecourt.sources.tables import small_table
 
 
 def test_a_task_makes_no_python_object_for_each_word_of_a_dictionary(spark):
@@ -28,3 +31,16 @@ def test_words_of_equal_hash_stay_apart(monkeypatch):
     index = dictionary._indexed(pa.table({"word": ["a", None, "b", "c"], "value": [1, 2, 3, 4]}))
     values = dictionary._translate(pa.array([["c", "d", "a", None, "b"]]), index, "null")
     assert values.to_pylist() == [[4, None, 1, None, 3]]
+
+
+def test_of_a_large_dictionary_only_the_rare_words_are_joined(spark, configure, monkeypatch):
+    configure({BROADCAST_LIMIT_SETTING: "70"})
+    joined, words = [], [("a", 1, 900), ("b", 2, 40), ("c", 3, 2), ("d", 4, 1)]
+    monkeypatch.setattr(dictionary, "lookup", lambda *own: joined.append(own[0]) or lookup(*own))
+    entries = small_table(spark, words, "word string, value int, n int")
+    texts = ["A, b a", "d a c x", "d a c x", "c", "", None]
+    rows = small_table(spark, enumerate(texts), "id int, text string")
+    rows, translated = Dictionary(entries, F.col("n")).for_task(rows, "text", "values")
+    (values,) = translated([rows.toArrow().sort_by("id")["values"].combine_chunks()])
+    assert list(map(set, values.to_pylist())) == [{1, 2}, {1, 3, 4}, {1, 3, 4}, {3}, set(), set()]
+    assert sorted(row["word"] for row in joined[0].collect()) == ["c", "c", "d", "x"]
