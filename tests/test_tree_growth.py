@@ -1,5 +1,6 @@
 """Trees grown from sparse tallies, held against those that Spark ML fits on whole vectors."""
 
+import gc
 from contextlib import closing
 
 import pytest
@@ -58,3 +59,20 @@ def test_a_row_takes_one_cell_per_attribute_however_many_features_there_are(exam
         held = binned._blocks.map(lambda block: sum(part.nbytes for part in block)).sum()
     assert held == 12_000 * (2 * (11 + 2) + 1 + 8 + 8)
     assert not binned._blocks.is_cached
+
+
+def test_workers_do_not_go_through_their_modules_after_every_level(examples):
+    def thawed(blocks):
+        gc.unfreeze()
+        return blocks
+
+    def checked(block):
+        if not gc.get_freeze_count():
+            raise RuntimeError("The modules are still tracked")
+        return block
+
+    rows = examples.withColumn("margin", F.lit(0.0))
+    with closing(BinnedRows(rows, SlotBundles([[0]]), FIRST_SLOTS, seed=1)) as binned:
+        binned._blocks = binned._blocks.mapPartitions(thawed).map(checked)
+        sums, _ = binned.grow(depth=1, min_leaf_rows=5, on_signs=False)
+    assert sums[0][:2] == [12_000, 24_000]
