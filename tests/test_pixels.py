@@ -104,3 +104,12 @@ def test_clahe_raises_contrast_as_far_as_its_limit_allows():
     gentle, strong, free = (apply(pixels.clahe, dull, clip).std() for clip in (2, 8, 256))
     assert dull.std() < gentle < strong < free
     assert free == pytest.approx(256 / 12**0.5, rel=0.03)
+
+
+@pytest.mark.parametrize("step", FULL_RECIPE, ids=lambda step: step.name)
+def test_results_do_not_depend_on_how_the_channels_lie_in_memory(step):
+    apart, random = pixels.flip(random_stack(21, 34, count=3)), np.random.default_rng(1)
+    values = [random.uniform(low, high, len(apart)) for low, high in step.ranges]
+    together = pixels.interleaved(apart)
+    assert apart[..., 0].flags.c_contiguous and together.flags.c_contiguous
+    assert (step.alter(apart, *values) == step.alter(together, *values)).all()
