@@ -4,6 +4,7 @@ import gc
 from contextlib import closing
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -76,3 +77,19 @@ def test_workers_do_not_go_through_their_modules_after_every_level(examples):
         binned._blocks = binned._blocks.mapPartitions(thawed).map(checked)
         sums, _ = binned.grow(depth=1, min_leaf_rows=5, on_signs=False)
     assert sums[0][:2] == [12_000, 24_000]
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_tallied(examples, monkeypatch):
+    reduce_by_key, tallied = RDD.reduceByKey, []
+
+    def counting(tallies, *given, **options):
+        tallied.append(tallies.map(lambda pair: pair[1][0].sum()).sum())
+        return reduce_by_key(tallies, *given, **options)
+
+    monkeypatch.setattr(RDD, "reduceByKey", counting)
+    monkeypatch.setattr(tree_growth, "_MOST_TASK_ROWS", 6000)
+    rows = examples.withColumn("margin", F.log(F.lit(1e6)))
+    with closing(BinnedRows(rows, SlotBundles([[0]]), FIRST_SLOTS, seed=1)) as binned:
+        _, splits = binned.grow(depth=3, min_leaf_rows=5, on_signs=True)
+    assert len(splits) == 7 and len(tallied) == 3
+    assert max(tallied[1:]) <= tallied[0] / 2
