@@ -1,6 +1,7 @@
 """Trees grown from sparse tallies, held against those that Spark ML fits on whole vectors."""
 
 import gc
+import threading
 from contextlib import closing
 
 import pytest
@@ -93,3 +94,24 @@ def test_below_the_root_at_most_half_of_the_rows_are_tallied(examples, monkeypat
         _, splits = binned.grow(depth=3, min_leaf_rows=5, on_signs=True)
     assert len(splits) == 7 and len(tallied) == 3
     assert max(tallied[1:]) <= tallied[0] / 2
+
+
+def test_a_tree_is_handed_to_the_jvm_while_the_next_one_grows(examples, monkeypatch):
+    grow, member, both = BinnedRows.grow, BinnedRows.member, threading.Barrier(2, timeout=60)
+    built = []
+
+    def growing(binned, *given, on_signs):
+        if on_signs:
+            both.wait()
+        return grow(binned, *given, on_signs=on_signs)
+
+    def building(binned, tree):
+        if not built:
+            both.wait()
+        built.append(tree)
+        return member(binned, tree)
+
+    monkeypatch.setattr(BinnedRows, "grow", growing)
+    monkeypatch.setattr(BinnedRows, "member", building)
+    booster = BoostedTrees(47, TreeSettings(depth=1, max_trees=2), first_slots=FIRST_SLOTS)
+    assert booster.fit(examples).ensemble.getNumTrees == len(built) == 2
