@@ -15,8 +15,9 @@ from tests.test_backbone import CHANNELS_FIRST
 
 
 def test_the_first_pass_is_made_once(spark, tmp_path):
-    random, shape = np.random.default_rng(0), {"height": 4, "width": 5, "channels": 3}
-    pictures = [shape | {"sell_id": key, "pixels": random.bytes(60)} for key in range(4)]
+    random = np.random.default_rng(0)
+    shapes = [{"height": height, "width": 20 // height, "channels": 3} for height in (4, 5, 4, 5)]
+    pictures = [shapes[key] | {"sell_id": key, "pixels": random.bytes(60)} for key in range(4)]
     write_table(tmp_path, "photos", pictures)
     keys = [*(("train", key) for key in (0, 1, 1, 2, 9, None)), ("holdout", 3), ("score", 0)]
     described = materialize(small_table(spark, keys, "split string, sell_id bigint"))
@@ -24,7 +25,10 @@ def test_the_first_pass_is_made_once(spark, tmp_path):
     view = View((6, 9), FULL_RECIPE)
     inputs, first = views.inputs(view), views.first_pass(view)
     seen = inputs.redraw(inputs.examples, 1).select(*described.columns, "photo")
-    assert "MapInArrow" not in physical_plan(seen) and views.first_pass(view) is first
+    assert "_draws" not in physical_plan(seen) and views.first_pass(view) is first
     scaled = views.unaltered(view.size)[0].scaled(F.col("photo"))
     expected = described.join(first.distinct(), described.columns, "left")
     assert tuples(seen) == tuples(expected.withColumn("photo", scaled))
+    rows = inputs.examples.coalesce(1).sortWithinPartitions("sell_id", "split")
+    passes = [inputs.redraw(rows, variant).select(*described.columns) for variant in (1, 2)]
+    assert "_draws" in physical_plan(passes[1]) and passes[0].collect() == passes[1].collect()
